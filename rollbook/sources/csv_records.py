@@ -1,0 +1,104 @@
+"""Reading one CSV file with many tasks although its cells may hold line breaks.
+
+Spark's own reader gives such a file to a single task and cannot skip a preamble. Here the file is
+read as lines, which any task can do for any block. A line starts a record exactly when an even
+number of quotes comes before it, and that follows from a running count within each block plus one
+summary row per block. The same counts give every record its position in the file.
+
+Quotes must be used as RFC 4180 has it; one in the middle of an unquoted cell is an error.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are data.
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+_IN_BLOCK = "PARTITION BY block ORDER BY place"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def read_records(spark: SparkSession, path: str, skip_lines: int = 0) -> DataFrame:
+    """The text of each ``record`` after the header, and its ``row_order``, counted from 1."""
+    lines = _lines(spark, path, skip_lines)
+    starts_record = "NOT is_blank AND flipped = starts_quoted"
+    numbered = lines.join(_blocks(lines), "block").selectExpr(
+        *("block", "place", "line", "is_odd"),
+        "flipped != starts_quoted AS is_continuation",
+        f"records_before + count_if({starts_record}) OVER ({_IN_BLOCK}) - 1 AS row_order",
+        f"flipped != starts_quoted OR {starts_record} AS is_content",
+    )
+    content = numbered.where("is_content AND row_order > 0")
+    opens_a_cell = """regexp_replace(line, '"[^"]*"', '') RLIKE '(^|,)"'"""
+    pieces = content.where(
+        f"""CASE WHEN is_continuation THEN true WHEN NOT is_odd THEN false
+                 WHEN {opens_a_cell} THEN true
+                 ELSE raise_error(concat('stray quote in CSV row ', row_order)) END"""
+    )
+    mended = pieces.groupBy("row_order").agg(
+        F.expr(
+            r"""CASE WHEN count_if(is_odd) % 2 = 0
+                THEN array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')
+                ELSE raise_error(concat('unclosed quote in CSV row ', row_order)) END AS line"""
+        )
+    )
+    whole = content.where("NOT (is_continuation OR is_odd)").select("row_order", "line")
+    return whole.unionByName(mended).selectExpr(
+        "row_order", r"trim(TRAILING '\r' FROM line) AS record"
+    )
+
+
+def split_cells(records: DataFrame, width: int) -> DataFrame:
+    """Each record's cells as columns ``_c0``, ``_c1``, ..."""
+    parsed = records.select("row_order", F.inline(F.array(_cells("record", width + 1))))
+    return parsed.where(_refuse(F.col(f"_c{width}"))).drop(f"_c{width}")
+
+
+def has_no_surplus(record: str, width: int) -> Column:
+    """True for a null record or one of at most ``width`` cells; an error for any other."""
+    return F.isnull(record) | _refuse(_cells(record, width + 1)[f"_c{width}"])
+
+
+def _cells(record: str, width: int) -> Column:
+    schema = ", ".join(f"_c{position} string" for position in range(width))
+    return F.from_csv(record, schema, DIALECT)
+
+
+def _refuse(surplus: Column) -> Column:
+    problem = F.lit("a CSV row has more cells than its header")
+    return F.when(surplus.isNull(), True).otherwise(F.raise_error(problem))
+
+
+def _lines(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
+    """The lines past the preamble. ``flipped``: an odd number of quotes precedes it in its block."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS line",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
+        r"value IN ('', '\r') AS is_blank",
+    )
+    body = lines.selectExpr("*", f"row_number() OVER ({_IN_BLOCK}) AS line_no").where(
+        f"block > 0 OR line_no > {skip_lines:d}"
+    )
+    return body.selectExpr("*", f"count_if(is_odd) OVER ({_IN_BLOCK} {_EARLIER}) % 2 = 1 flipped")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Whether each block starts inside quotes, and how many records start before it."""
+    summaries = lines.groupBy("block").agg(
+        F.expr("count_if(is_odd) AS odd_lines"),
+        F.expr("count_if(NOT is_blank AND flipped) AS starts_if_quoted"),
+        F.expr("count_if(NOT is_blank AND NOT flipped) AS starts_if_not"),
+    )
+    # These windows hold one row per block of the file, which is one per scan task.
+    before = f"OVER (ORDER BY block {_EARLIER})"
+    starts = "if(starts_quoted, starts_if_quoted, starts_if_not)"
+    return summaries.selectExpr(
+        "*", f"coalesce(sum(odd_lines) {before}, 0) % 2 = 1 AS starts_quoted"
+    ).selectExpr("block", "starts_quoted", f"coalesce(sum({starts}) {before}, 0) AS records_before")
