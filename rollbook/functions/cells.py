@@ -38,7 +38,8 @@ INTEGER_TYPES = ("smallint", "int", "bigint")
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_WHOLE = r"^ *[+-]?\d+(?:\.0*)? *\z"
-_UNUSUAL_WHOLE = r"^ *[+-]?(?:\.0+|(?:\d+(?:\.\d*)?|\.\d+)[eE][+-]?0*\d{1,3}) *\z"
+# Zero in any form, or a number whose exponent is small enough to work out as a decimal.
+_UNUSUAL_WHOLE = r"^ *[+-]?(?:[0.]+(?:[eE][+-]?\d+)?|[\d.]+[eE][+-]?0*\d\d?) *\z"
 # Groups 1-3 are an ISO day and groups 4-6 a month-first one; any other text matches neither.
 _DAY = (
     r"(?s)^(?: *(?:(?!0000)(\d{4})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/(?!0000)(\d{4}))(?:[ T].*)?|.*)\z"
@@ -64,7 +65,7 @@ def whole_number(name: str, sql_type: str = "bigint") -> Column:
 
     Digits never pass through a double, so ids beyond 2**53 stay exact.
     """
-    rounded = f"try_cast(`{name}` AS DECIMAL(19, 0))"
+    rounded = f"coalesce(try_cast(`{name}` AS DECIMAL(19, 0)), 0)"
     return F.expr(
         f"""CASE
             WHEN `{name}` RLIKE r'{_PLAIN_WHOLE}'

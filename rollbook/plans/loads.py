@@ -252,10 +252,9 @@ class Loader:
         )
 
     def _replace_years(self, entry: LogEntry, table: Table, batch: DataFrame) -> int:
-        counts = self.warehouse.replace_years(table, batch)
-        entry.counts["rows_deleted"] = sum(counts.deleted.values())
-        entry.counts["rows_inserted"] = sum(counts.inserted.values())
-        return entry.counts["rows_inserted"]
+        replaced = self.warehouse.replace_years(table, batch)
+        entry.counts.update(rows_deleted=replaced.rows_deleted, rows_inserted=replaced.rows_inserted)
+        return replaced.rows_inserted
 
     def _quarantine(self, table: Table, rows: DataFrame) -> None:
         staging.quarantine(self.warehouse, table, rows)

@@ -86,14 +86,10 @@ def student_estimates(marks: DataFrame) -> DataFrame:
 
     The raw marks are sketched once per track. The totals merge those sketches.
     """
-    per_student = (
-        filled(marks, "suniq", "school_year", "trkuniq")
-        .groupBy("school_year", F.expr("trkuniq AS track_id"), "suniq")
-        .agg(F.expr("bool_or(inclass = 0) AS was_absent"))
-    )
-    sketches = per_student.groupBy("school_year", "track_id").agg(
+    placed = filled(marks, "suniq", "school_year", "trkuniq")
+    sketches = placed.groupBy("school_year", F.expr("trkuniq AS track_id")).agg(
         F.expr(f"hll_sketch_agg(suniq, {_SKETCH_SIZE}) AS students"),
-        F.expr(f"hll_sketch_agg(if(was_absent, suniq, NULL), {_SKETCH_SIZE}) AS absent_students"),
+        F.expr(f"hll_sketch_agg(if(inclass = 0, suniq, NULL), {_SKETCH_SIZE}) AS absent_students"),
     )
     return sketches.rollup("school_year", "track_id").agg(
         *(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.assessments import READING_MEASURES
 from rollbook.operators.asof import greatest_so_far, least_after
-from rollbook.operators.columns import filled, stack
+from rollbook.operators.columns import filled
 from rollbook.warehouse.tables import MONITORING, READING
 from rollbook.warehouse.views import benchmark_points, series_points, student_names
 
@@ -25,10 +25,7 @@ def chart_lines(
     A line has about one point per day at most. Names are attached to the finished lines, so a
     state id that many students share does not multiply the points that are shuffled.
     """
-    points = stack(
-        series_points(subject, fact, monitoring).selectExpr("*", f"'{subject}' AS subject")
-        for subject, fact in benchmarks.items()
-    )
+    points = series_points(benchmarks, monitoring)
     lines = points.groupBy("subject", "ssid", "measure", "series").agg(
         F.expr("sort_array(collect_set(struct(assessment_date, score IS NULL, score))) AS points"),
         F.expr("max(struct(assessment_date, score)) FILTER (WHERE score IS NOT NULL) AS latest"),

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 
+_STEPS_AT_ONCE = 16
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -70,7 +72,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end; the first error is raised after that.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

@@ -70,7 +70,7 @@ def _cells(record: str, width: int) -> Column:
 
 
 def _refuse(surplus: Column) -> Column:
-    problem = F.lit("a CSV row has more cells than its header")
+    problem = F.format_string("the CSV row that starts with %s has more cells than its header", "_c0")
     return F.when(surplus.isNull(), True).otherwise(F.raise_error(problem))
 
 

@@ -25,11 +25,13 @@ from rollbook.warehouse.versions import YEAR_FOLDER, Change, Receipt, TableFolde
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class YearCounts(NamedTuple):
-    """What replacing years did: rows by school year."""
+class Replaced(NamedTuple):
+    """What replacing years did: the numbers of rows, and the rows themselves."""
 
-    deleted: dict[int | None, int]
-    inserted: dict[int | None, int]
+    rows_deleted: int
+    rows_inserted: int
+    deleted: DataFrame
+    inserted: DataFrame
 
 
 class Warehouse:
@@ -127,20 +129,20 @@ class Warehouse:
             change.publish(added, touched)
         return row_count
 
-    def replace_years(self, table: Table, batch: DataFrame) -> YearCounts:
+    def replace_years(self, table: Table, batch: DataFrame) -> Replaced:
         """Replace every school year that the batch has rows for; null counts as one year."""
         with self.change(table) as change:
             incoming, row_count = self._write_checked(change, table, batch)
-            inserted = _rows_per_year(incoming.rows) if row_count else {}
             touched = change.before.folders_of(incoming.years)
-            stored = _rows_per_year(change.stored(touched)) if touched else {}
-            added = incoming.folders
-            if not stored.keys() <= inserted.keys():
-                old, new = change.stored(touched), incoming.rows.select("school_year").distinct()
-                same_year = old.school_year.eqNullSafe(new.school_year)
-                added = [*added, *change.write(old.join(new, same_year, "left_anti")).folders]
+            deleted, added = change.stored(touched), incoming.folders
+            if touched and None in incoming.years:
+                # Null and irregular years share a folder, so only a part of that one may go.
+                stored, years = deleted, incoming.rows.select("school_year").distinct()
+                same_year = stored.school_year.eqNullSafe(years.school_year)
+                deleted = stored.join(years, same_year, "left_semi")
+                added = [*added, *change.write(stored.join(years, same_year, "left_anti")).folders]
             change.publish(added, touched)
-        return YearCounts({year: stored[year] for year in inserted if year in stored}, inserted)
+        return Replaced(deleted.count() if touched else 0, row_count, deleted, incoming.rows)
 
     def append(self, table: Table, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows to a table without a key; columns that are new to it are added too."""
@@ -213,7 +215,3 @@ class Warehouse:
             scope = change.stored(before.folders).join(scope, scope.columns, "left_semi")
         years = scope.selectExpr(f"string({YEAR_FOLDER}) AS year").distinct()
         return {row.year for row in years.collect()}
-
-
-def _rows_per_year(rows: DataFrame) -> dict[int | None, int]:
-    return dict(rows.groupBy("school_year").count().collect())

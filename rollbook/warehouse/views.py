@@ -1,6 +1,6 @@
 """The three reporting views that dashboards read."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.assessments import MATH_MEASURES, READING_MEASURES, Measure
 from rollbook.functions.text import full_name, has_code
+from rollbook.operators.columns import stack
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import ENROLLMENT, MATH, MONITORING, READING, STUDENTS, Table
@@ -36,12 +37,20 @@ def latest_year(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("school_year") == fact.agg(F.max("school_year")).scalar())
 
 
-def series_points(subject: str, benchmarks: DataFrame, monitoring: DataFrame) -> DataFrame:
-    """The latest year's benchmark scores and monitoring probes of a subject, by state id."""
-    screenings = benchmark_points(latest_year(benchmarks), _MEASURES[subject])
-    probes = latest_year(monitoring).where(F.col("subject") == subject).select(screenings.columns)
-    return screenings.selectExpr("*", "'Benchmark' AS series").unionByName(
-        probes.selectExpr("*", "'Progress Monitoring' AS series")
+def series_points(benchmarks: Mapping[str, DataFrame], monitoring: DataFrame) -> DataFrame:
+    """The latest year's benchmark scores and monitoring probes, by subject and state id.
+
+    ``benchmarks`` maps each wanted subject, ``reading`` or ``math``, to its fact.
+    """
+    screenings = stack(
+        benchmark_points(latest_year(fact), _MEASURES[subject]).selectExpr(
+            "*", f"'{subject}' AS subject", "'Benchmark' AS series"
+        )
+        for subject, fact in benchmarks.items()
+    )
+    probes = latest_year(monitoring).where(F.col("subject").isin(*benchmarks))
+    return screenings.unionByName(
+        probes.selectExpr("*", "'Progress Monitoring' AS series").selectExpr(*screenings.columns)
     )
 
 
@@ -54,10 +63,8 @@ def score_series(
     subject: str, benchmarks: DataFrame, monitoring: DataFrame, students: DataFrame
 ) -> DataFrame:
     """:func:`series_points` with names. Students who share a state id each get its points."""
-    named = series_points(subject, benchmarks, monitoring).join(
-        student_names(students), "ssid", "left"
-    )
-    return named.selectExpr(
+    points = series_points({subject: benchmarks}, monitoring)
+    return points.join(student_names(students), "ssid", "left").selectExpr(
         "ssid", "student_name", "school_year", "assessment_date", "measure", "series", "score"
     )
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.session import start_session
+from rollbook.sources.database import Database
 from rollbook.sources.extracts import Extract
 
 
@@ -40,6 +42,13 @@ def sample_extracts(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def embedded_database(spark: SparkSession) -> Database:
+    """A new, empty database inside the session's own JVM."""
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+    spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return Database(url, connections=3)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given tuples."""
     struct = StructType.fromDDL(schema)
