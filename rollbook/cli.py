@@ -17,19 +17,14 @@ from rollbook.quality import jobs as quality_jobs
 from rollbook.reports import jobs as report_jobs
 from rollbook.session import start_session
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.database import Database
-from rollbook.sources.extracts import Sources
-from rollbook.sources.landed import LandedSources
-from rollbook.sources.live import LiveSources
-from rollbook.sources.student_system import StudentSystem
+from rollbook.sources.opening import open_sources
 from rollbook.warehouse import jobs as warehouse_jobs
+from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.dashboards import Dashboards
 from rollbook.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
-STUDENT_SYSTEM_CONF = "spark.rollbook.source"
-
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (load_jobs, warehouse_jobs, quality_jobs, report_jobs, model_jobs)
@@ -52,20 +47,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
     settings = replace(_settings(options), school_year=options.year)
-    refresh(_sources(spark, options), warehouse, settings, options.skip, options.run_id)
+    with open_sources(spark, options.input) as sources:
+        refresh(sources, _warehouse(spark, options), settings, options.skip, options.run_id)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    loader = Loader(_sources(spark, options), warehouse, _settings(options))
-    if "attendance" in options.sources:
-        loader.attendance(options.years)
-    if "enrollment" in options.sources:
-        loader.enrollment(options.years)
-    if "acadience" in options.sources:
-        loader.benchmark_history()
+    with open_sources(spark, options.input) as sources:
+        loader = Loader(sources, _warehouse(spark, options), _settings(options))
+        if "attendance" in options.sources:
+            loader.attendance(options.years)
+        if "enrollment" in options.sources:
+            loader.enrollment(options.years)
+        if "acadience" in options.sources:
+            loader.benchmark_history()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,14 +83,11 @@ def _hand_over(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
-    if options.extracts:
-        return LandedSources(spark, options.extracts)
-    if not spark.conf.get(f"{STUDENT_SYSTEM_CONF}.url", None):
-        return LiveSources(spark, options.exports)
-    database = Database.from_conf(spark, STUDENT_SYSTEM_CONF)
-    relations = dict(relation.split("=", 1) for relation in options.relation)
-    return LiveSources(spark, options.exports, StudentSystem(spark, database, relations))
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.catalog is not None:
+        publish_to_catalog(warehouse, options.catalog)
+    return warehouse
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -113,16 +105,14 @@ def _skip_list(text: str) -> set[str]:
 
 def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
-    origin = loading.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--extracts", help="folder of extracts landed as Parquet")
-    origin.add_argument("--exports", help="folder of the vendors' CSV files")
+    loading.add_argument("--input", required=True, help="folder of CSV files or Parquet extracts")
     loading.add_argument("--warehouse", required=True, help="folder of the warehouse")
     loading.add_argument(
-        "--relation",
-        action="append",
-        default=[],
-        metavar="EXTRACT=VIEW",
-        help=f"where an extract is in the database that {STUDENT_SYSTEM_CONF}.url names",
+        "--catalog",
+        nargs="?",
+        const="",
+        metavar="PREFIX",
+        help="also list the tables and views in the metastore, in databases with this prefix",
     )
     loading.add_argument("--workbooks", nargs="+", default=DEFAULTS.fluency_workbooks)
     loading.add_argument("--strict-attendance", action="store_true")
@@ -145,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("run", parents=[showing], help="run one load, report or check")
     command.add_argument("job", choices=sorted(JOBS), metavar="JOB", help=", ".join(sorted(JOBS)))
-    command.add_argument("location", help="a warehouse, or a folder of landed extracts")
+    command.add_argument("location", help="a warehouse, or an input folder")
     command.add_argument("--warehouse", help="where a job that stores something does so")
     command.set_defaults(command=_run)
 

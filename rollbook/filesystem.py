@@ -4,7 +4,9 @@ Everything goes through the session's Hadoop client, so HDFS, object stores and
 behave alike. Data itself is only ever read and written by Spark jobs.
 """
 
+import re
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -33,13 +35,17 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """Everything that matches, in path order."""
-        return sorted(map(_entry, self._fs.globStatus(self._path(pattern)) or ()))
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
-    def last_match(self, pattern: str) -> Entry | None:
+    def glob(self, folder: str, pattern: str) -> list[Entry]:
+        """Everything below a folder that matches, in path order."""
+        return sorted(map(_entry, self._matches(folder, pattern)))
+
+    def last_match(self, folder: str, pattern: str) -> Entry | None:
         """The last match in path order, without fetching the others."""
-        matches = self._fs.globStatus(self._path(pattern))
+        matches = self._matches(folder, pattern)
         return _entry(matches[-1]) if matches else None
 
     def read_bytes(self, path: str, limit: int = 2**31 - 16) -> bytes:
@@ -67,6 +73,9 @@ class FileSystem:
         """Reserve a folder that no one else uses, named ``prefix`` plus a random suffix."""
         return OwnFolder(self, prefix)
 
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{as_glob(folder.rstrip('/'))}/{pattern}")) or ()
+
 
 class OwnFolder:
     """A folder named by this run. It is the only kind that the library ever removes."""
@@ -80,5 +89,10 @@ class OwnFolder:
         self._files._fs.delete(self._files._path(self.path), True)
 
 
+def as_glob(path: str) -> str:
+    """The glob that matches just this path. Spark's readers take every path for a glob."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def _entry(status) -> Entry:
     return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())

@@ -1,4 +1,4 @@
-"""Names, program flags and test ids."""
+"""Names and test ids."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +35,6 @@ def full_name(last: Column | str, first: Column | str) -> Column:
     return F.concat(last, F.lit(", "), first)
 
 
-def has_code(value: Column | str) -> Column:
-    """Whether a program field holds anything but spaces. Any code means taking part."""
-    return F.coalesce(F.trim(value) != "", F.lit(False))
-
-
 def plain_id(value: Column | str) -> Column:
     """Undo what spreadsheets do to numeric ids (``007.0`` is ``7``); other ids stay."""
     return F.regexp_replace(value, r"^0*(0|[1-9]\d*)(?:\.0)?\z", "$1")

@@ -18,10 +18,11 @@ ACT_SCALE = (1.0, 36.0)
 def act_composite(aspire_plus: DataFrame, sittings: DataFrame) -> Forecast:
     """Each student's college-test composite, forecast from their latest grade 9-10 scale scores.
 
-    Every student is scored. One in five, by state id, is held out to judge the fit.
+    Every student is scored. One in five, by state id, is held out to measure the fit.
     """
     features = [f"{subject}_scale_score" for subject in ("reading", "math", "science")]
-    latest = keep_first(filled(aspire_plus, "ssid", *features), ["ssid"], "school_year DESC, local_id")
+    complete = filled(aspire_plus, "ssid", *features)
+    latest = keep_first(complete, ["ssid"], "school_year DESC, local_id")
     best = sittings.groupBy("ssid").agg(F.expr("max(composite_score) AS actual"))
     examples = latest.join(best, "ssid", "left").selectExpr(
         "ssid", "ssid % 5 = 0 AS held_out", "actual", *features
@@ -54,7 +55,8 @@ def spring_proficiency(reading: DataFrame, rise_ela: DataFrame) -> Forecast:
     examples = _latest_year_held_out(materialize(examples, "proficiency-examples"))
     grade_means = dict(examples.where("NOT held_out").groupBy("grade").avg("score").collect())
     above_mean = [
-        F.when(F.col("grade") == grade, F.col("score") - mean) for grade, mean in grade_means.items()
+        F.when(F.col("grade") == grade, F.col("score") - mean)
+        for grade, mean in grade_means.items()
     ]
     examples = examples.withColumn("above_grade", F.coalesce(*above_mean, F.lit(0.0)))
     probability = regression.logistic(examples, ["above_grade"], "proficient")

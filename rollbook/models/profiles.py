@@ -36,7 +36,8 @@ def skill_profiles(levels: DataFrame, profiles: int = 4, seed: int = 0) -> Profi
     points = materialize(
         levels.where(on_scale).select("local_id", "school_year", *WIDA_SKILLS), "skill-points"
     )
-    cells, weights = _group_means(points, *(f"floor({s} * {_CELLS_PER_LEVEL})" for s in WIDA_SKILLS))
+    grid = (f"floor({skill} * {_CELLS_PER_LEVEL})" for skill in WIDA_SKILLS)
+    cells, weights = _group_means(points, *grid)
     if len(cells):
         centres = _best_start(cells, weights, profiles, np.random.default_rng(seed))
         centres, means, sizes = _refined(points, centres, profiles)

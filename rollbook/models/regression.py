@@ -1,4 +1,4 @@
-"""Fitting and judging the small linear models behind the forecasts.
+"""Fitting and measuring the small linear models behind the forecasts.
 
 ``examples`` have feature columns without nulls, a label that may be null, and ``held_out``. MLlib
 fits the labelled rows that are not held out, and the result is a plain column expression, so

@@ -38,7 +38,7 @@ def adjusted_scores(
     stays = checkpoint(_stays(scores, student_penalty))
     movers, system = run_together(
         results.sparkSession,
-        lambda: checkpoint(stays.where("has_moved").select("ssid", "school_name", "rows", "shrink")),
+        lambda: checkpoint(stays.where("has_moved").drop("excess", "student_excess")),
         lambda: checkpoint(_school_system(stays, school_penalty)),
     )
     # Each row of the matrix has a diagonal that exceeds the rest by at least the school penalty,

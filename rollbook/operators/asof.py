@@ -42,13 +42,14 @@ def _sweep(
     extreme: str,
     order: str,
 ) -> DataFrame:
-    daily = filled(events, *key, day).groupBy(*key, day).agg(F.expr(f"{extreme}({value}) {value}"))
+    best = f"{extreme}({value})"
+    daily = filled(events, *key, day).groupBy(*key, day).agg(F.expr(f"{best} AS {value}"))
     timeline = stack(
         [rows.selectExpr("*", "false AS _is_event"), daily.selectExpr("*", "true AS _is_event")]
     )
     so_far = f"PARTITION BY {', '.join(key)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     return (
-        timeline.withColumn(value, F.expr(f"{extreme}({value}) OVER ({so_far})"))
+        timeline.withColumn(value, F.expr(f"{best} OVER ({so_far})"))
         .where("NOT _is_event")
         .drop("_is_event")
     )

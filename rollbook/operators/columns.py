@@ -36,8 +36,8 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return rows
     return rows.selectExpr(
         *(
-            f"`{name}`" if present[name] == sql_type else f"CAST(`{name}` AS {sql_type}) `{name}`"
-            for name, sql_type in wanted
+            f"`{name}`" if present[name] == kind else f"CAST(`{name}` AS {kind}) AS `{name}`"
+            for name, kind in wanted
         )
     )
 

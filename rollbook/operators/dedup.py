@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.lookup import lookup
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The first whole row of each key; ``order`` is an ``ORDER BY`` list that breaks every tie.
@@ -26,4 +28,4 @@ def sole_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def rows_sharing_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row, the first included, whose non-null key comes more than once."""
     repeated = rows.groupBy(*key).count().where("count > 1")
-    return rows.join(repeated, list(key), "left_semi")
+    return lookup(rows, repeated, key, "left_semi")

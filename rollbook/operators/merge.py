@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def overlay(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,9 +16,5 @@ def overlay(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     incoming = batch.selectExpr(
         *key, "true AS _in_batch", *(f"`{name}` AS `_new_{name}`" for name in changed)
     )
-    return stored.join(incoming, list(key), "full").selectExpr(
-        *(
-            f"if(_in_batch, `_new_{name}`, `{name}`) `{name}`" if name in changed else f"`{name}`"
-            for name in stored.columns
-        )
-    )
+    merged = {name: F.expr(f"if(_in_batch, `_new_{name}`, `{name}`)") for name in changed}
+    return stored.join(incoming, list(key), "full").withColumns(merged).select(stored.columns)

@@ -18,14 +18,14 @@ from rollbook.operators.columns import filled
 
 
 def standings(rows: DataFrame, score: str, cohort: Sequence[str]) -> DataFrame:
-    """``class_rank``, ``pct_rank`` and ``quartile`` of each distinct score of each cohort."""
+    """The standing of each distinct score of each cohort."""
     tally = filled(rows, *cohort, score).groupBy(*cohort, score).agg(F.expr("count(*) AS _tied"))
     from_top = f"PARTITION BY {', '.join(cohort)} ORDER BY {score} DESC"
     since_top = f"{from_top} ROWS BETWEEN UNBOUNDED PRECEDING"
     positions = tally.selectExpr(
         "*",
         f"sum(_tied) OVER ({since_top} AND CURRENT ROW) AS _last",
-        f"sum(_tied) OVER ({since_top} AND UNBOUNDED FOLLOWING) AS _scored",
+        f"sum(_tied) OVER ({since_top} AND UNBOUNDED FOLLOWING) AS cohort_size",
     )
     # Twice the mean position is a whole number, so quartile borders are decided exactly.
     twice_mean = "(2 * _last - _tied + 1)"
@@ -33,15 +33,16 @@ def standings(rows: DataFrame, score: str, cohort: Sequence[str]) -> DataFrame:
         *cohort,
         score,
         "_last - _tied + 1 AS class_rank",
-        f"{twice_mean} / (2 * _scored) AS pct_rank",
-        f"4 - (2 * {twice_mean} - 1) DIV _scored AS quartile",
+        f"{twice_mean} / (2 * cohort_size) AS pct_rank",
+        f"4 - (2 * {twice_mean} - 1) DIV cohort_size AS quartile",
+        "cohort_size",
     )
 
 
 def with_standing(
     rows: DataFrame, score: str, cohort: Sequence[str], among: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``class_rank``, ``pct_rank`` and ``quartile``.
+    """Add ``class_rank``, ``pct_rank``, ``quartile`` and ``cohort_size``, the number scored.
 
     ``among`` holds the full cohorts where ``rows`` are only the part of them that is kept.
     """

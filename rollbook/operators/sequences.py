@@ -12,12 +12,9 @@ def with_previous(rows: DataFrame, key: Sequence[str], block: str, value: str) -
     This is ``lag`` in two levels. Each block is sorted on its own, and only the blocks' first and
     last values meet in a window over the key. A key's first value gives no row.
     """
-    keys = ", ".join(key)
-    inside = rows.selectExpr(
-        *key, value, f"lag({value}) OVER (PARTITION BY {keys}, {block} ORDER BY {value}) previous"
-    )
+    in_block = f"PARTITION BY {', '.join(key)}, {block} ORDER BY {value}"
+    of_blocks = f"PARTITION BY {', '.join(key)} ORDER BY {block}"
+    inside = rows.selectExpr(*key, value, f"lag({value}) OVER ({in_block}) AS previous")
     ends = rows.groupBy(*key, block).agg(F.min(value).alias(value), F.max(value).alias("_last"))
-    across = ends.selectExpr(
-        *key, value, f"lag(_last) OVER (PARTITION BY {keys} ORDER BY {block}) previous"
-    )
+    across = ends.selectExpr(*key, value, f"lag(_last) OVER ({of_blocks}) AS previous")
     return inside.unionByName(across).where("previous IS NOT NULL")

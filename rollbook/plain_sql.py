@@ -58,7 +58,8 @@ def plain_sql(name: str) -> str:
 
 def spelled_out(statement: str) -> str:
     """A statement with the others that it uses put before it, and its shorthands replaced."""
-    used = [f"{name} AS (\n{STATEMENTS[name].read_text()})" for name in dict.fromkeys(_uses(statement))]
+    names = dict.fromkeys(_uses(statement))
+    used = [f"{name} AS (\n{STATEMENTS[name].read_text()})" for name in names]
     if used:
         statement = f"WITH {', '.join(used)}\nSELECT * FROM (\n{statement}\n)"
     replaced = 1

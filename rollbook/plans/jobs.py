@@ -1,12 +1,13 @@
-"""Entry points that load landed extracts into a warehouse and return what is stored.
+"""Entry points that load sources into a warehouse and return what is stored.
 
-``data_dir`` holds the extracts. Without a ``warehouse_dir`` a job is a trial run into a new,
-empty warehouse in the scratch folder.
+``data_dir`` holds the vendors' CSV files, or extracts landed as Parquet. Without a
+``warehouse_dir`` a job is a trial run into a new, empty warehouse in the scratch folder.
 """
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -20,7 +21,7 @@ from rollbook.plans.preview import Preview
 from rollbook.plans.refresh import refresh
 from rollbook.session import run_together
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.landed import LandedSources
+from rollbook.sources.opening import open_sources
 from rollbook.transforms.benchmarks import COHORT, COMPOSITES
 from rollbook.warehouse import tables, views
 from rollbook.warehouse.store import Warehouse
@@ -28,17 +29,19 @@ from rollbook.warehouse.store import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def load_students(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_students(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Catch the student dimension up on all student exports: one row per student."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.students(latest_only=False)
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.students(latest_only=False)
     return loader.warehouse.read(tables.STUDENTS)
 
 
 def load_schools(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Catch the school dimension alone up on all student exports: one row per school."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.schools(latest_only=False)
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.schools(latest_only=False)
     return loader.warehouse.read(tables.SCHOOLS)
 
 
@@ -49,8 +52,8 @@ def load_homeroom(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store each student's homeroom course and teacher for the current year."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.homerooms()
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.homerooms()
     return loader.warehouse.read(tables.HOMEROOM)
 
 
@@ -61,8 +64,8 @@ def load_attendance_daily(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Roll the current year's period marks up to student-days and replace that year."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.attendance()
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.attendance()
     stored = loader.warehouse.read(tables.ATTENDANCE)
     return stored.where(F.col("school_year") == settings.school_year)
 
@@ -74,8 +77,8 @@ def backfill_attendance(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rebuild several years of daily attendance, all of them or none."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.attendance(settings.backfill_years)
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.attendance(settings.backfill_years)
     return loader.warehouse.read(tables.ATTENDANCE)
 
 
@@ -86,8 +89,8 @@ def load_enrollment(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replace the current year's enrollment spells, flagging those that make a full year."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.enrollment()
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.enrollment()
     stored = loader.warehouse.read(tables.ENROLLMENT)
     return stored.where(F.col("school_year") == settings.school_year)
 
@@ -99,15 +102,15 @@ def backfill_enrollment(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rebuild several years of enrollment spells, all of them or none."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.enrollment(settings.backfill_years)
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.enrollment(settings.backfill_years)
     return loader.warehouse.read(tables.ENROLLMENT)
 
 
 def load_wida(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store English-proficiency levels, one wide row per student and year."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.wida()
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.wida()
     return loader.warehouse.read(tables.WIDA)
 
 
@@ -115,8 +118,8 @@ def load_acadience_reading(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Catch both benchmark facts up on this year's exports and return the reading fact."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.benchmarks(latest_only=False)
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.benchmarks(latest_only=False)
     return loader.warehouse.read(tables.READING)
 
 
@@ -124,8 +127,8 @@ def load_acadience_math(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Catch both benchmark facts up on this year's exports and return the math fact."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.benchmarks(latest_only=False)
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.benchmarks(latest_only=False)
     return loader.warehouse.read(tables.MATH)
 
 
@@ -133,8 +136,8 @@ def backfill_acadience_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load past years' benchmark files; returns the stored composites of both subjects."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.benchmark_history()
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.benchmark_history()
     return stack(
         loader.warehouse.read(table).selectExpr(
             f"'{composite.removesuffix('_composite')}' AS subject",
@@ -151,15 +154,15 @@ def load_acadience_monitoring(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store progress-monitoring probes as one median score per student, day and measure."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.monitoring()
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.monitoring()
     return loader.warehouse.read(tables.MONITORING)
 
 
 def load_act(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the college-test sittings of the latest roster, with state ids and ranks."""
-    loader = _loader(spark, data_dir, warehouse_dir)
-    loader.act()
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.act()
     return loader.warehouse.read(tables.ACT)
 
 
@@ -170,35 +173,37 @@ def load_aspire_plus(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the state test of grades 9 and 10, with each of its scale scores ranked."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.aspire_plus()
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.aspire_plus()
     return loader.warehouse.read(tables.ASPIRE_PLUS)
 
 
-def load_rise_ela(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_rise_ela(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the state language-arts test of grades 3-8, with strand levels and ranks."""
-    return _load_rise(_loader(spark, data_dir, warehouse_dir), "ela")
+    return _load_rise(spark, data_dir, warehouse_dir, "ela")
 
 
 def load_rise_math(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the state math test of grades 3-8, with strand levels and ranks."""
-    return _load_rise(_loader(spark, data_dir, warehouse_dir), "math")
+    return _load_rise(spark, data_dir, warehouse_dir, "math")
 
 
 def load_rise_science(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the state science test of grades 4-8, with strand levels and ranks."""
-    return _load_rise(_loader(spark, data_dir, warehouse_dir), "science")
+    return _load_rise(spark, data_dir, warehouse_dir, "science")
 
 
 def load_rise_writing(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the state writing test of grades 5 and 8, old and new rubric in one table."""
-    return _load_rise(_loader(spark, data_dir, warehouse_dir), "writing")
+    return _load_rise(spark, data_dir, warehouse_dir, "writing")
 
 
 def load_toscrf(
@@ -208,8 +213,8 @@ def load_toscrf(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the reading-fluency workbooks, ranked within school, grade and window."""
-    loader = _loader(spark, data_dir, warehouse_dir, settings)
-    loader.toscrf()
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        loader.toscrf()
     return loader.warehouse.read(tables.TOSCRF)
 
 
@@ -228,7 +233,8 @@ def refresh_warehouse(
     warehouse, run_id = Warehouse(spark, warehouse_dir), uuid.uuid4().hex
     settings = replace(DEFAULTS, school_year=school_year)
     try:
-        refresh(LandedSources(spark, data_dir), warehouse, settings, skip, run_id)
+        with open_sources(spark, data_dir) as sources:
+            refresh(sources, warehouse, settings, skip, run_id)
     except RefreshFailed as failure:
         if raise_on_failure:
             raise
@@ -239,43 +245,49 @@ def refresh_warehouse(
 
 def view_reading_series(spark: SparkSession, location: str) -> DataFrame:
     """Publish the latest year's reading scores as benchmark and progress-monitoring series."""
-    return _published(spark, location, views.READING_SERIES)
+    return _published(spark, location, views.score_series("reading"))
 
 
 def view_math_series(spark: SparkSession, location: str) -> DataFrame:
     """Publish the latest year's math scores as benchmark and progress-monitoring series."""
-    return _published(spark, location, views.MATH_SERIES)
+    return _published(spark, location, views.score_series("math"))
 
 
 def view_students_accountability(spark: SparkSession, location: str) -> DataFrame:
     """Publish active students with their subgroups and full-year status at their school."""
-    return _published(spark, location, views.ACCOUNTABILITY)
+    return _published(spark, location, views.students_accountability())
 
 
+@contextmanager
 def _loader(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, settings: Settings = DEFAULTS
-) -> Loader:
-    return Loader(LandedSources(spark, data_dir), Warehouse(spark, warehouse_dir), settings)
+) -> Iterator[Loader]:
+    with open_sources(spark, data_dir) as sources:
+        yield Loader(sources, Warehouse(spark, warehouse_dir), settings)
 
 
-def _load_rise(loader: Loader, subject: str) -> DataFrame:
-    loader.rise([subject])
+def _load_rise(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, subject: str
+) -> DataFrame:
+    with _loader(spark, data_dir, warehouse_dir) as loader:
+        loader.rise([subject])
     return loader.warehouse.read(tables.RISE[subject])
 
 
 def _published(spark: SparkSession, location: str, view: views.View) -> DataFrame:
     """A view over the warehouse at ``location``.
 
-    Given landed extracts instead, the view's tables are first stored in a new warehouse, since
+    Given an input folder instead, the view's tables are first stored in a new warehouse, since
     dashboards ask far too often to clean the extracts each time.
     """
     warehouse = Warehouse(spark, location)
     if not warehouse.exists():
-        preview, warehouse = Preview(LandedSources(spark, location)), Warehouse(spark)
+        warehouse = Warehouse(spark)
+        with open_sources(spark, location) as sources:
 
-        def store(table: tables.Table) -> None:
-            warehouse.replace(table, preview.read(table))
+            def store(table: tables.Table) -> None:
+                warehouse.replace(table, Preview(sources).read(table))
 
-        run_together(spark, *(partial(store, table) for table in view.inputs))
+            run_together(spark, *(partial(store, table) for table in view.inputs))
     views.publish_views(warehouse, [view])
     return spark.table(view.name)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rollbook.errors import InvalidBatch
-from rollbook.session import run_together
+from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.extracts import Sources
 from rollbook.sources.landed import latest
@@ -113,9 +113,10 @@ class Loader:
                 incomplete = attendance.days_without_values(marks).count()
                 if incomplete:
                     raise InvalidBatch(f"{incomplete} student-days lack a term, a track or a flag")
+            days = attendance.student_days(marks)
             self._run(
                 entry,
-                lambda: self._replace_years(entry, tables.ATTENDANCE, attendance.student_days(marks)),
+                lambda: self._replace_years(entry, tables.ATTENDANCE, days),
                 attendance.screen(marks).counts,
             )
 
@@ -151,27 +152,27 @@ class Loader:
             newest = exports if latest_only else latest(exports, "file_name")
             self._store_benchmarks(
                 entry,
-                benchmarks.export_batches(exports),
+                exports,
                 lambda: staging.archive_benchmarks(self.warehouse, newest, entry.started_at),
             )
 
     def benchmark_history(self) -> None:
         """Upsert past years' screenings. The files are their own archive, so none is made."""
         with self._load("acadience") as entry:
-            history = benchmarks.history_batch(self.sources.benchmark_history())
-            self._store_benchmarks(entry, history)
+            self._store_benchmarks(entry, self.sources.benchmark_history())
 
     def monitoring(self) -> None:
         """Upsert the daily median of each student's progress-monitoring probes."""
         with self._load("acadience_pm") as entry:
             raw = self.sources.probes()
             probes = monitoring.cleaned(raw, self.sources.school_aliases())
-            self._run(
-                entry,
-                lambda: self.warehouse.upsert(tables.MONITORING, monitoring.daily_scores(probes)),
-                lambda: self._quarantine(tables.MONITORING, monitoring.conflicts(probes)),
-                lambda: monitoring.screen(raw).counts(monitoring.KEY),
-            )
+            with materialized(monitoring.medians(probes), "medians") as days:
+                self._run(
+                    entry,
+                    lambda: self.warehouse.upsert(tables.MONITORING, monitoring.undisputed(days)),
+                    lambda: self._quarantine(tables.MONITORING, monitoring.disputed(days)),
+                    lambda: monitoring.screen(raw).counts(monitoring.KEY),
+                )
 
     def act(self) -> None:
         """Upsert the sittings of the latest college-test roster."""
@@ -237,8 +238,8 @@ class Loader:
         for counts in filter(None, findings):
             entry.counts.update(counts)
 
-    def _store_benchmarks(self, entry: LogEntry, batches: DataFrame, *side_steps: SideStep) -> None:
-        rows = benchmarks.cleaned(batches, self.sources.school_aliases())
+    def _store_benchmarks(self, entry: LogEntry, files: DataFrame, *side_steps: SideStep) -> None:
+        rows = benchmarks.cleaned(files, self.sources.school_aliases())
 
         def store(table: Table) -> int:
             return self.warehouse.upsert(table, benchmarks.fact(rows, table))
@@ -247,13 +248,14 @@ class Loader:
             entry,
             lambda: store(tables.READING),
             lambda: {"math_rows": store(tables.MATH)},
-            lambda: benchmarks.screen(batches).counts(["batch", *benchmarks.KEY]),
+            lambda: benchmarks.screen(files).counts(["batch", *benchmarks.KEY]),
             *side_steps,
         )
 
     def _replace_years(self, entry: LogEntry, table: Table, batch: DataFrame) -> int:
         replaced = self.warehouse.replace_years(table, batch)
-        entry.counts.update(rows_deleted=replaced.rows_deleted, rows_inserted=replaced.rows_inserted)
+        entry.counts["rows_deleted"] = replaced.rows_deleted
+        entry.counts["rows_inserted"] = replaced.rows_inserted
         return replaced.rows_inserted
 
     def _quarantine(self, table: Table, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.columns import conform
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.extracts import Sources
-from rollbook.sources.landed import LandedSources
+from rollbook.sources.opening import open_sources
 from rollbook.transforms import (
     act,
     aspire_plus,
@@ -62,10 +62,11 @@ class Preview:
             case tables.WIDA:
                 return wida.levels(sources.wida_scores())
             case tables.READING | tables.MATH:
-                return benchmarks.fact(self._benchmark_rows(), table)
+                files = sources.benchmark_files if self.backfilled else sources.benchmark_exports
+                return benchmarks.fact(benchmarks.cleaned(files(), sources.school_aliases()), table)
             case tables.MONITORING:
                 probes = monitoring.cleaned(sources.probes(), sources.school_aliases())
-                return monitoring.daily_scores(probes)
+                return monitoring.undisputed(monitoring.medians(probes))
             case tables.ACT:
                 return act.sittings(sources.act_roster(), sources.act_crosswalks())
             case tables.ASPIRE_PLUS:
@@ -80,19 +81,12 @@ class Preview:
                 return toscrf.ranked(toscrf.entries(sheets))
         raise ValueError(f"no source fills {table.name}")
 
-    def _benchmark_rows(self) -> DataFrame:
-        batches = benchmarks.export_batches(self.sources.benchmark_exports())
-        if self.backfilled:
-            history = benchmarks.history_batch(self.sources.benchmark_history())
-            batches = batches.unionByName(history, allowMissingColumns=True)
-        return benchmarks.cleaned(batches, self.sources.school_aliases())
-
 
 def open_tables(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, *, backfilled: bool = True
 ) -> Tables:
-    """The warehouse stored at ``location`` or, for a folder of landed extracts, its preview."""
+    """The warehouse stored at ``location`` or, for an input folder, its preview."""
     warehouse = Warehouse(spark, location)
     if warehouse.exists():
         return warehouse
-    return Preview(LandedSources(spark, location, allow_missing=True), settings, backfilled)
+    return Preview(open_sources(spark, location, allow_missing=True), settings, backfilled)

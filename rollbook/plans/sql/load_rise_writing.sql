@@ -5,7 +5,8 @@ WITH prompts AS (
            @number{@cell{'Informative: Composition'}} AS informative,
            coalesce(@number{@cell{'Argument: Conventions'}},
                     @number{@cell{'Informative: Conventions'}}) AS conventions,
-           coalesce(@text{@cell{title || ' Score'}}, @text{@cell{title || ' Scale Score'}}) AS total,
+           coalesce(@text{@cell{title || ' Score'}},
+                    @text{@cell{title || ' Scale Score'}}) AS total,
            ': Conventions of Standard English' AS trait_1,
            ': Evidence and Elaboration' AS trait_2,
            ': Purpose, Focus, and Organization' AS trait_3

@@ -10,5 +10,6 @@ WITH strands AS (
     GROUP BY ALL
 )
 SELECT * FROM first_rise_rows LEFT JOIN (
-    SELECT row_id, map_from_entries(list((strand, @level{label}))) AS level FROM strands GROUP BY ALL
+    SELECT row_id, map_from_entries(list((strand, @level{label}))) AS level
+    FROM strands GROUP BY ALL
 ) USING (row_id)

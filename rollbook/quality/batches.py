@@ -80,10 +80,11 @@ def student_changes(exports: DataFrame) -> DataFrame:
                 WHEN stored <=> incoming THEN 'unchanged' ELSE 'changed' END AS effect""",
     )
     # An export of which no row is loaded still gets its line.
+    kinds = ("inserted", "changed", "unchanged")
     per_export = (
         stack([effects, exports.select("exported_at")])
         .groupBy("exported_at")
-        .agg(*(F.expr(f"count_if(effect = '{e}') {e}") for e in ("inserted", "changed", "unchanged")))
+        .agg(*(F.expr(f"count_if(effect = '{kind}') AS {kind}") for kind in kinds))
     )
     # This window has one row per export.
     size = "sum(inserted) OVER (ORDER BY exported_at)"

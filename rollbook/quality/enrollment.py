@@ -15,13 +15,15 @@ def overlapping_spells(spells: DataFrame) -> DataFrame:
     and with all that are open already.
     """
     key = ["local_id", "school_year"]
+    new_pairs = "opened * (opened - 1) DIV 2 + opened * (depth - opened)"
+    length = "datediff(last_day, first_day) + 1"
     overlaps = (
         depth_changes(as_intervals(full_time(spells)), key)
         .groupBy(*key)
         .agg(
             F.expr("sum(opened) AS spell_count"),
-            F.expr("sum(opened * (depth - opened) + opened * (opened - 1) DIV 2) overlapping_pairs"),
-            F.expr("sum(datediff(last_day, first_day) + 1) FILTER (WHERE depth > 1) overlap_days"),
+            F.expr(f"sum({new_pairs}) AS overlapping_pairs"),
+            F.expr(f"sum({length}) FILTER (WHERE depth > 1) AS overlap_days"),
             F.expr("min(first_day) FILTER (WHERE depth > 1) AS first_overlap"),
         )
     )
@@ -29,12 +31,12 @@ def overlapping_spells(spells: DataFrame) -> DataFrame:
 
 
 def days_outside_enrollment(days: DataFrame, spells: DataFrame) -> DataFrame:
-    """Student-days that no spell covers (``not_enrolled``) or none on their track (``other_track``).
+    """Student-days that no spell covers, or only a spell on another track.
 
     A day is covered when, of the spells begun by then, the one that ends last has not ended.
     Nearly all days are covered on their own track, so few reach the second check.
     """
-    intervals = as_intervals(spells).selectExpr("local_id", "track_id", "first_day date", "last_day")
+    intervals = as_intervals(spells).withColumnRenamed("first_day", "date")
     marked = days.selectExpr("local_id", "date", "school_id AS track_id", "periods", "absences")
     is_covered = "coalesce(last_day >= date, false)"
     off_track = (
@@ -45,5 +47,6 @@ def days_outside_enrollment(days: DataFrame, spells: DataFrame) -> DataFrame:
     return (
         greatest_so_far(off_track, intervals, ["local_id"], "date", "last_day")
         .where(f"NOT {is_covered} OR track_id IS NOT NULL")
-        .selectExpr("* EXCEPT (last_day)", f"if({is_covered}, 'other_track', 'not_enrolled') reason")
+        .withColumn("reason", F.expr(f"if({is_covered}, 'other_track', 'not_enrolled')"))
+        .drop("last_day")
     )

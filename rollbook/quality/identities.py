@@ -7,6 +7,7 @@ from rollbook.functions.cells import date, text, typed, whole_number
 from rollbook.functions.text import folded, plain_id
 from rollbook.operators.columns import filled, stack
 from rollbook.operators.components import connected_components, relabelled
+from rollbook.operators.lookup import lookup
 from rollbook.session import materialize
 from rollbook.transforms import act, students, toscrf
 
@@ -27,6 +28,20 @@ def dual_enrolled(exports: DataFrame) -> DataFrame:
     return listings.where("row_count > 1")
 
 
+def silent_leavers(exports: DataFrame) -> DataFrame:
+    """Students whom the latest export no longer lists although their last row had no exit code.
+
+    The load deletes nobody, so these stay active in the dimension and in accountability counts.
+    """
+    listed = students.newest_students(students.screen(exports).passed())
+    is_gone = F.col("exported_at") < exports.agg(F.max("exported_at")).scalar()
+    return (
+        students.described(listed, "exported_at")
+        .where(F.col("is_active") & is_gone)
+        .selectExpr("local_id", "ssid", "school_id", "grade", "exported_at AS last_listed_at")
+    )
+
+
 def crosswalk_lookup(crosswalks: DataFrame) -> DataFrame:
     """The mapping in force for each test id. More than one of ``distinct_ssids`` is a conflict."""
     per_pair = (
@@ -67,19 +82,16 @@ def matches_by_name(sheets: DataFrame, dimension: DataFrame) -> DataFrame:
         F.expr("count(*) AS candidates"), F.expr("min(local_id) AS candidate")
     )
     unidentified = toscrf.screen(sheets).with_reason().where("reason = 'no_id'")
-    return (
-        unidentified.select(
-            "row_id",
-            date("birthday").alias("birthday"),
-            folded("last_name").alias("last"),
-            folded("first_name").alias("first"),
-        )
-        .join(namesakes, person, "left")
-        .selectExpr(
-            "row_id",
-            "coalesce(candidates, 0) AS candidates",
-            "if(candidates = 1, candidate, NULL) AS matched_local_id",
-        )
+    named = unidentified.select(
+        "row_id",
+        date("birthday").alias("birthday"),
+        folded("last_name").alias("last"),
+        folded("first_name").alias("first"),
+    )
+    return lookup(named, namesakes, person).selectExpr(
+        "row_id",
+        "coalesce(candidates, 0) AS candidates",
+        "if(candidates = 1, candidate, NULL) AS matched_local_id",
     )
 
 
@@ -111,7 +123,7 @@ def identity_groups(links: DataFrame) -> DataFrame:
     """
     links = materialize(links, "id-links")
     anchors = filled(links, "id").groupBy("id").agg(F.expr("min(ssid) AS anchor"))
-    shared = links.join(anchors, "id").selectExpr("ssid AS a", "anchor AS b")
+    shared = lookup(links, anchors, ["id"], "inner").selectExpr("ssid AS a", "anchor AS b")
     state_ids = filled(links, "ssid").select("ssid").distinct()
     ids = anchors.unionByName(state_ids.selectExpr("concat('ssid:', ssid) AS id", "ssid AS anchor"))
     members = relabelled(ids, "anchor", connected_components(shared)).selectExpr(
@@ -124,7 +136,7 @@ def identity_groups(links: DataFrame) -> DataFrame:
         F.expr("count(*) AS group_size"),
         F.expr(f"greatest({kinds}) > 1 AS is_conflict"),
     )
-    return members.join(groups, "component").selectExpr(
+    return lookup(members, groups, ["component"]).selectExpr(
         "id_kind",
         "substr(id, length(id_kind) + 2) AS id_value",
         "group_id",

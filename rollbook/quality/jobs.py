@@ -145,6 +145,11 @@ def dq_dual_enrolled_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.dual_enrolled(LandedSources(spark, data_dir).student_exports())
 
 
+def dq_silent_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students who still count as active although they have dropped out of the exports."""
+    return identities.silent_leavers(LandedSources(spark, data_dir).student_exports())
+
+
 def read_crosswalk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All crosswalk files as one lookup from test id to state id, showing where they disagree."""
     return identities.crosswalk_lookup(LandedSources(spark, data_dir).act_crosswalks())

@@ -21,7 +21,7 @@ def rows_per_reason(screened: Mapping[str, Screened]) -> DataFrame:
 
 
 def repeats_per_file(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """How often keys come again within each ``file_name``. Rows with a null in the key are left out."""
+    """How often the non-null keys come again within each ``file_name``."""
     per_key = filled(rows, *key).groupBy("file_name", *key).count()
     return per_key.groupBy("file_name").agg(
         F.expr("count(*) AS key_count"),
@@ -45,13 +45,13 @@ def cell_readability(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         )
         for sql_type in dict.fromkeys(types.values())
     ]
-    judged = (
+    classified = (
         cells.groupBy("file_name", "column_name", "cell")
         .count()
         .withColumns({"missing": F.isnull(text("cell")), "readable": F.coalesce(*readers)})
         .selectExpr("*", "NOT (missing OR readable) AS unreadable")
     )
-    return judged.groupBy("file_name", "column_name").agg(
+    return classified.groupBy("file_name", "column_name").agg(
         *(
             F.expr(f"sum(if({kind}, count, 0)) AS {kind}_cells")
             for kind in ("missing", "readable", "unreadable")
@@ -63,7 +63,10 @@ def cell_readability(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def unknown_school_names(
     benchmarks: DataFrame, monitoring: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """School spellings that the alias list misses, with the name that differs only in case or padding."""
+    """School spellings that the alias list misses.
+
+    A name is suggested where a known spelling differs only in case or padding.
+    """
     mentions = stack(
         [
             benchmarks.selectExpr("school_name", "true AS is_benchmark"),

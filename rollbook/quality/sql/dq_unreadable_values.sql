@@ -2,7 +2,7 @@ WITH cells AS (
     FROM acadience_benchmarks UNPIVOT INCLUDE NULLS (
         cell FOR column_name IN (COLUMNS('^ssid\z|_score\z|_national_percentile\z|_date\z'))
     )
-), judged AS (
+), classified AS (
     SELECT file_name, column_name, cell, count(*) AS times,
            CASE WHEN @text{cell} IS NULL THEN NULL
                 WHEN column_name = 'ssid' THEN @bigint{cell} IS NOT NULL
@@ -15,4 +15,4 @@ SELECT file_name, column_name,
        coalesce(sum(times) FILTER (readable), 0)::BIGINT AS readable_cells,
        coalesce(sum(times) FILTER (NOT readable), 0)::BIGINT AS unreadable_cells,
        first(cell ORDER BY times DESC, cell) FILTER (NOT readable) AS top_unreadable
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -14,13 +14,13 @@ _SKETCH_SIZE = 14
 
 def attendance_totals(days: DataFrame, *by: str) -> DataFrame:
     """``periods`` and ``absences`` added up."""
-    return days.groupBy(*by).agg(F.expr("sum(periods) periods"), F.expr("sum(absences) absences"))
+    return days.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("periods", "absences")))
 
 
 def chronic_absence(days: DataFrame) -> DataFrame:
     """Chronic absence per year and track; a null track stands for the whole year.
 
-    A student who moved is judged once at each track, and once on the whole year.
+    A student who moved is assessed once at each track, and once on the whole year.
     """
     at_track = attendance_totals(_on_tracks(days), "school_year", "local_id", "track_id")
     both_scopes = at_track.selectExpr(

@@ -12,18 +12,18 @@ SUPERSCORE_SECTIONS = ("english", "math", "reading", "science")
 
 def best_scores(sittings: DataFrame) -> DataFrame:
     """Each student's first, latest and best composite, and the mean of their best sections."""
-    scored = "FILTER (WHERE composite_score IS NOT NULL)"
-    best_sections = " + ".join(f"int(max({section}_score))" for section in SUPERSCORE_SECTIONS)
+    in_time = F.struct(month_index("test_date"), "composite_score")
+    total = " + ".join(f"int(max({section}_score))" for section in SUPERSCORE_SECTIONS)
     return (
-        sittings.withColumn("month", month_index("test_date"))
+        sittings.withColumn("place", F.when(F.isnotnull("composite_score"), in_time))
         .groupBy("act_id")
         .agg(
             F.expr("max(ssid) AS ssid"),
             F.expr("count(*) AS sittings"),
-            F.expr(f"min_by(composite_score, (month, composite_score)) {scored} first_composite"),
-            F.expr(f"max_by(composite_score, (month, composite_score)) {scored} latest_composite"),
+            F.expr("min_by(composite_score, place) AS first_composite"),
+            F.expr("max_by(composite_score, place) AS latest_composite"),
             F.expr("max(composite_score) AS best_composite"),
-            F.expr(f"smallint(round(({best_sections}) / {len(SUPERSCORE_SECTIONS)})) superscore"),
+            F.expr(f"smallint(round(({total}) / {len(SUPERSCORE_SECTIONS)})) AS superscore"),
         )
     )
 

@@ -20,10 +20,9 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.transforms.students import students_per_export
-from rollbook.warehouse import tables
+from rollbook.warehouse import tables, views
 from rollbook.warehouse.staging import STUDENT_SNAPSHOTS
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.views import ACCOUNTABILITY, Tables
 
 
 def chronic_absence_by_track(spark: SparkSession, location: str) -> DataFrame:
@@ -85,10 +84,19 @@ def homeroom_summary(
     return students.homeroom_standing(*inputs, settings.school_year)
 
 
+def early_warning_roster(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, min_signs: int = 2
+) -> DataFrame:
+    """The students whom a counselor should see first: those with several warning signs."""
+    warehouse = open_tables(spark, location, settings, backfilled=False)
+    return students.warning_signs(warehouse, settings.school_year, min_signs)
+
+
 def proficiency_by_subgroup(spark: SparkSession, location: str) -> DataFrame:
     """The accountability report: state-test proficiency of full-year students by subgroup."""
     warehouse = open_tables(spark, location)
-    return state_tests.subgroup_proficiency(ACCOUNTABILITY.over(warehouse), _rise(warehouse))
+    accountability = views.students_accountability().over(warehouse)
+    return state_tests.subgroup_proficiency(accountability, _rise(warehouse))
 
 
 def rise_participation(spark: SparkSession, location: str) -> DataFrame:
@@ -102,11 +110,16 @@ def rise_weakest_strands(spark: SparkSession, location: str) -> DataFrame:
     return state_tests.weakest_strands(_rise(open_tables(spark, location)))
 
 
+def rise_growth_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    """Each school's growth on the state test, among students with like scores the year before."""
+    return state_tests.growth_percentiles(_rise(open_tables(spark, location)))
+
+
 def progress_chart_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every line of the per-student charts that dashboards draw from the two series views."""
-    read = open_tables(spark, location).read
-    benchmarks = {"reading": read(tables.READING), "math": read(tables.MATH)}
-    return progress.chart_lines(benchmarks, read(tables.MONITORING), read(tables.STUDENTS))
+    warehouse = open_tables(spark, location)
+    points = views.series_points("reading", "math").over(warehouse)
+    return progress.chart_lines(points, warehouse.read(tables.STUDENTS))
 
 
 def benchmark_quartile_moves(spark: SparkSession, location: str) -> DataFrame:
@@ -152,5 +165,5 @@ def wida_yearly_growth(spark: SparkSession, location: str) -> DataFrame:
     return language.yearly_growth(open_tables(spark, location).read(tables.WIDA))
 
 
-def _rise(warehouse: Tables) -> dict[str, DataFrame]:
+def _rise(warehouse: views.Tables) -> dict[str, DataFrame]:
     return {subject: warehouse.read(table) for subject, table in tables.RISE_SCALED.items()}

@@ -1,7 +1,5 @@
 """Reports on early reading and math progress, from the benchmark and monitoring facts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +7,26 @@ from rollbook.assessments import READING_MEASURES
 from rollbook.operators.asof import greatest_so_far, least_after
 from rollbook.operators.columns import filled
 from rollbook.warehouse.tables import MONITORING, READING
-from rollbook.warehouse.views import benchmark_points, series_points, student_names
+from rollbook.warehouse.views import STUDENT_NAME, measure_rows
 
 CUT_POINTS = (10, 25, 50, 75, 90)
 
 # A cut point lies within a thousandth of its group's size from the true position.
-_QUANTILE_ACCURACY = 1000
+_ACCURACY = 1000
 
 
-def chart_lines(
-    benchmarks: Mapping[str, DataFrame], monitoring: DataFrame, students: DataFrame
-) -> DataFrame:
-    """The lines of each student's progress charts; ``benchmarks`` maps a subject to its fact.
+def chart_lines(points: DataFrame, students: DataFrame) -> DataFrame:
+    """The lines of each student's progress charts, from the points of the series views.
 
     A line has about one point per day at most. Names are attached to the finished lines, so a
     state id that many students share does not multiply the points that are shuffled.
     """
-    points = series_points(benchmarks, monitoring)
     lines = points.groupBy("subject", "ssid", "measure", "series").agg(
         F.expr("sort_array(collect_set(struct(assessment_date, score IS NULL, score))) AS points"),
         F.expr("max(struct(assessment_date, score)) FILTER (WHERE score IS NOT NULL) AS latest"),
     )
-    return lines.join(student_names(students).distinct(), "ssid", "left").selectExpr(
+    names = students.selectExpr("ssid", STUDENT_NAME).distinct()
+    return lines.join(names, "ssid", "left").selectExpr(
         *("subject", "ssid", "student_name", "measure", "series"),
         "points.assessment_date AS dates",
         "points.score AS scores",
@@ -83,9 +79,8 @@ def growth_rates(monitoring: DataFrame, min_probes: int = 3) -> DataFrame:
 
 def gains_since_benchmark(reading: DataFrame, monitoring: DataFrame) -> DataFrame:
     """Each reading probe beside the year's latest benchmark, up to that day, on its measure."""
-    points = filled(benchmark_points(reading, READING_MEASURES), "score").selectExpr(
-        "*", "struct(assessment_date, score) AS benchmark"
-    )
+    measures = reading.selectExpr("ssid", "school_year", measure_rows(READING_MEASURES))
+    points = filled(measures, "score").withColumn("benchmark", F.struct("assessment_date", "score"))
     probes = _reading_probes(monitoring).selectExpr(*MONITORING.key, "score")
     key = ["ssid", "school_year", "measure"]
     return greatest_so_far(probes, points, key, "assessment_date", "benchmark").selectExpr(
@@ -97,7 +92,7 @@ def gains_since_benchmark(reading: DataFrame, monitoring: DataFrame) -> DataFram
 
 
 def unmonitored_readers(reading: DataFrame, monitoring: DataFrame, days: int = 30) -> DataFrame:
-    """Autumn and winter benchmarks in the bottom quartile that no reading probe followed in time."""
+    """Bottom-quartile autumn and winter benchmarks that no reading probe followed in time."""
     at_risk = reading.where(
         "benchmark_period IN ('Beginning', 'Middle') AND reading_composite_quartile = 1"
         " AND reading_composite_date IS NOT NULL"
@@ -125,7 +120,7 @@ def score_cut_points(reading: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS scored"),
-            F.percentile_approx("reading_composite_score", shares, _QUANTILE_ACCURACY).alias("cuts"),
+            F.percentile_approx("reading_composite_score", shares, _ACCURACY).alias("cuts"),
         )
     )
     cuts = (f"cuts[{place}] AS p{percent}" for place, percent in enumerate(CUT_POINTS))

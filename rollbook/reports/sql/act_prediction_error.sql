@@ -1,7 +1,8 @@
 -- uses: load_aspire_plus, load_act
 WITH outcomes AS (
     SELECT *, (SELECT max(composite_score) FROM load_act sitting
-               WHERE sitting.ssid = early.ssid AND sitting.school_year > early.school_year) AS actual
+               WHERE sitting.ssid = early.ssid
+                 AND sitting.school_year > early.school_year) AS actual
     FROM load_aspire_plus early
     WHERE school_number IS NOT NULL AND grade IS NOT NULL AND composite_predicted_act IS NOT NULL
 )

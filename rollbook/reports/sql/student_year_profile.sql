@@ -14,7 +14,8 @@ SELECT local_id, school_year, ssid, membership, periods, absences,
        (SELECT max(scale_score) FROM first_rise_rows t
         WHERE subject = 'ela' AND t.ssid = years.ssid AND t.school_year = label) AS rise_ela_score,
        (SELECT max(scale_score) FROM first_rise_rows t
-        WHERE subject = 'math' AND t.ssid = years.ssid AND t.school_year = label) AS rise_math_score,
+        WHERE subject = 'math' AND t.ssid = years.ssid AND t.school_year = label)
+           AS rise_math_score,
        (SELECT max(composite_score) FROM load_act t
         WHERE t.ssid = years.ssid AND t.school_year = label) AS act_composite
 FROM years LEFT JOIN (

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.assessments import PROFICIENT_LEVEL, RISE_GRADES, RISE_STRANDS
 from rollbook.functions.school_years import label_of_year
 from rollbook.operators.columns import filled, stack
+from rollbook.operators.lookup import lookup
+from rollbook.operators.ranking import with_standing
 
 
 def subgroup_proficiency(accountability: DataFrame, results: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,8 +63,7 @@ def participation(spells: DataFrame, results: Mapping[str, DataFrame]) -> DataFr
     )
     group = ("school_code", "school_year", "subject")
     students = (
-        filled(due, "subject")
-        .join(scored, ["ssid", "label", "subject"], "left")
+        lookup(filled(due, "subject"), scored, ["ssid", "label", "subject"])
         .groupBy(*group, "local_id")
         .agg(F.expr("bool_or(tested) AS tested"))
     )
@@ -105,6 +106,38 @@ def weakest_strands(results: Mapping[str, DataFrame], places: int = 2) -> DataFr
     ).where(F.col("place") <= places)
 
 
+def growth_percentiles(results: Mapping[str, DataFrame], band_width: int = 10) -> DataFrame:
+    """How much each school's students grew, beside others who started from the same place.
+
+    A student's peers took the same test after scoring in the same band of ``band_width`` points
+    a year and a grade earlier. Their growth percentile is the share of those peers whom they
+    outscored, ties and themselves counting half, so 50 is typical growth at any level.
+    """
+    scores = stack(
+        filled(fact, "scale_score").selectExpr(
+            f"'{subject}' AS subject", "ssid", "school_year", "grade", "school_name", "scale_score"
+        )
+        for subject, fact in results.items()
+    )
+    starts = scores.select(
+        "subject",
+        "ssid",
+        label_of_year(F.expr("try_cast(right(school_year, 2) AS INT) + 1")).alias("school_year"),
+        F.expr("grade + 1 AS grade"),
+        F.floor(F.col("scale_score") / band_width).alias("band"),
+    )
+    followed = scores.join(starts, ["subject", "ssid", "school_year", "grade"])
+    ranked = with_standing(followed, "scale_score", ["subject", "school_year", "grade", "band"])
+    return (
+        filled(ranked, "school_name")
+        .groupBy("subject", "school_year", "school_name")
+        .agg(
+            F.expr("count(*) AS students"),
+            F.expr("100 * avg(1 - pct_rank + 0.5 / cohort_size) AS mean_growth_percentile"),
+        )
+    )
+
+
 def _all_subjects(results: Mapping[str, DataFrame], figure: str) -> DataFrame:
     return stack(
         fact.selectExpr("ssid", "school_year AS label", f"'{subject}' AS subject", figure)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.assessments import BENCHMARK_PERIODS
+from rollbook.assessments import BENCHMARK_PERIODS, TOSCRF_WINDOWS
+from rollbook.functions.cells import whole_number
 from rollbook.functions.school_years import label_of_year, span_of_year
 from rollbook.operators.columns import filled, stack
-from rollbook.reports.attendance import attendance_totals
+from rollbook.operators.lookup import lookup
+from rollbook.reports.attendance import IS_CHRONIC, attendance_totals
+from rollbook.transforms.enrollment import full_time
 from rollbook.warehouse import tables
 from rollbook.warehouse.tables import Table
 from rollbook.warehouse.views import Tables
@@ -41,10 +44,11 @@ def year_profile(warehouse: Tables) -> DataFrame:
 
     def best_scores(student_id: str, **scores: tuple[Table, str]) -> DataFrame:
         results = stack(
-            warehouse.read(table).selectExpr(student_id, "school_year AS label", f"{score} {name}")
+            warehouse.read(table).selectExpr(student_id, "school_year", f"{score} AS {name}")
             for name, (table, score) in scores.items()
         )
-        return results.groupBy(student_id, "label").agg(*(F.max(n).alias(n) for n in scores))
+        per_year = results.groupBy(student_id, F.expr("school_year AS label"))
+        return per_year.agg(*(F.max(name).alias(name) for name in scores))
 
     by_local_id = best_scores(
         "local_id",
@@ -59,25 +63,23 @@ def year_profile(warehouse: Tables) -> DataFrame:
     )
     student_year = ["local_id", "school_year"]
     enrolled = warehouse.read(tables.ENROLLMENT).groupBy(*student_year)
-    return (
+    attended = attendance_totals(warehouse.read(tables.ATTENDANCE), *student_year)
+    profiles = (
         enrolled.agg(F.expr("sum(membership) AS membership"))
-        .join(attendance_totals(warehouse.read(tables.ATTENDANCE), *student_year), student_year, "left")
+        .join(attended, student_year, "left")
         .join(warehouse.read(tables.STUDENTS).select("local_id", "ssid"), "local_id")
         .withColumn("label", label_of_year(F.col("school_year")))
         .join(by_local_id, ["local_id", "label"], "left")
-        .join(by_ssid, ["ssid", "label"], "left")
-        .selectExpr(*student_year, "* EXCEPT (local_id, school_year, label)")
+    )
+    return lookup(profiles, by_ssid, ["ssid", "label"]).selectExpr(
+        *student_year, "* EXCEPT (local_id, school_year, label)"
     )
 
 
-def homeroom_standing(
-    homerooms: DataFrame, days: DataFrame, reading: DataFrame, school_year: int
-) -> DataFrame:
-    """Size, absence rate and latest reading results of each teacher's homeroom in one year."""
-    this_year = F.col("school_year") == school_year
-    attended = attendance_totals(days.where(this_year), "local_id")
+def latest_benchmarks(reading: DataFrame, school_year: int) -> DataFrame:
+    """Each state id's last reading ``composite`` of a year, with its ``quartile``."""
     period_no = F.array_position(F.lit(list(BENCHMARK_PERIODS)), F.col("benchmark_period"))
-    latest_benchmark = (
+    return (
         filled(reading, "reading_composite_score")
         .where((F.col("school_year") == span_of_year(school_year)) & (period_no > 0))
         .groupBy("ssid")
@@ -86,10 +88,18 @@ def homeroom_standing(
             F.max_by("reading_composite_quartile", period_no).alias("quartile"),
         )
     )
+
+
+def homeroom_standing(
+    homerooms: DataFrame, days: DataFrame, reading: DataFrame, school_year: int
+) -> DataFrame:
+    """Size, absence rate and latest reading results of each teacher's homeroom in one year."""
+    this_year = F.col("school_year") == school_year
+    classes = filled(homerooms.where(this_year), "school_id", "homeroom_teacher").join(
+        attendance_totals(days.where(this_year), "local_id"), "local_id", "left"
+    )
     return (
-        filled(homerooms.where(this_year), "school_id", "homeroom_teacher")
-        .join(attended, "local_id", "left")
-        .join(latest_benchmark, "ssid", "left")
+        lookup(classes, latest_benchmarks(reading, school_year), ["ssid"])
         .groupBy("school_id", "homeroom_teacher")
         .agg(
             F.expr("count(*) AS students"),
@@ -99,3 +109,43 @@ def homeroom_standing(
             F.expr("avg(composite) AS mean_composite"),
         )
     )
+
+
+def warning_signs(warehouse: Tables, school_year: int, min_signs: int = 2) -> DataFrame:
+    """Active students who show several warning signs in one year, with the list of ``signs``.
+
+    The signs are chronic absence, a change of school, and the bottom quartile on the latest
+    reading benchmark (younger students) or the latest fluency test (older ones).
+    """
+    this_year = F.col("school_year") == school_year
+    days = warehouse.read(tables.ATTENDANCE).where(this_year)
+    absent = attendance_totals(days, "local_id").where(IS_CHRONIC)
+    school = whole_number("school_code")
+    moved = (
+        full_time(warehouse.read(tables.ENROLLMENT).where(this_year))
+        .groupBy("local_id")
+        .agg((F.min(school) != F.max(school)).alias("has_moved"))
+        .where("has_moved")
+    )
+    window_no = F.array_position(F.lit(list(TOSCRF_WINDOWS)), F.col("assessment_window"))
+    halting = (
+        filled(warehouse.read(tables.TOSCRF), "index_score")
+        .where(F.col("school_year") == label_of_year(F.lit(school_year)))
+        .groupBy("local_id")
+        .agg(F.max_by("quartile", window_no).alias("quartile"))
+        .where("quartile = 1")
+    )
+    found = {"chronic_absence": absent, "changed_school": moved, "low_fluency": halting}
+    signs = (
+        stack(rows.selectExpr("local_id", f"'{sign}' AS sign") for sign, rows in found.items())
+        .groupBy("local_id")
+        .agg(F.expr("collect_list(sign) AS signs"))
+    )
+    active = warehouse.read(tables.STUDENTS).where("is_active").join(signs, "local_id", "left")
+    benchmarks = latest_benchmarks(warehouse.read(tables.READING), school_year)
+    all_signs = "coalesce(signs, array()) || if(quartile = 1, array('low_benchmark'), array())"
+    return (
+        lookup(active, benchmarks, ["ssid"])
+        .selectExpr("local_id", "school_id", "grade", f"sort_array({all_signs}) AS signs")
+        .where(F.size("signs") >= min_signs)
+    )

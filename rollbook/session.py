@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
+from rollbook.filesystem import FileSystem
 
 _STEPS_AT_ONCE = 16
 
@@ -21,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a larger method, and typing a wide export would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +36,15 @@ def start_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings ``{prefix}.{name}``, by name."""
+    return {
+        key.removeprefix(f"{prefix}."): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(f"{prefix}.")
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
 
@@ -61,10 +74,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, as Parquet in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for rows that are needed only inside the block, and removed after it."""
+    root = shared_folder(rows.sparkSession)
+    folder = FileSystem(rows.sparkSession, root).new_folder(f"{root}/{purpose}-")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

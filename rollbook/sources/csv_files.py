@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import SourceError
-from rollbook.filesystem import FileSystem
+from rollbook.filesystem import FileSystem, as_glob
 from rollbook.functions.cells import typed
 from rollbook.operators.columns import require_columns, stack
 from rollbook.sources import csv_records
@@ -58,14 +58,13 @@ def find_csv(
     files = FileSystem(spark, folder)
     depth = pattern.count("/") + 1
     matches = {
-        "/".join(entry.path.split("/")[-depth:]): entry
-        for entry in files.glob(f"{folder.rstrip('/')}/{pattern}")
+        "/".join(entry.path.split("/")[-depth:]): entry for entry in files.glob(folder, pattern)
     }
     names = sorted(name for name in matches if only is None or name in only)
     found = []
     for name in names[-1:] if last_only else names:
         entry = matches[name]
-        sample = files.last_match(f"{entry.path}/part-*") if entry.is_folder else entry
+        sample = files.last_match(entry.path, "part-*") if entry.is_folder else entry
         start = files.read_bytes(sample.path, _HEADER_BYTES) if sample else b""
         header, line_end = _header(start, skip_lines, name)
         found.append(
@@ -119,7 +118,7 @@ def scan_by_header(
         if file.has_parts or (not file.skip_lines and file.size <= one_task_bytes):
             alike[file.header, file.line_end, file.has_parts, file.name.count("/")].append(file)
         else:
-            records = csv_records.read_records(spark, file.path, file.skip_lines)
+            records = csv_records.read_records(spark, as_glob(file.path), file.skip_lines)
             cells = csv_records.split_cells(records, len(file.header))
             yield file.header, [file.name], cells.withColumn("file_name", F.lit(file.name))
     for group in alike.values():
@@ -133,6 +132,7 @@ def _scan_whole_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFram
     checked = model.has_parts and distinct
     positions = [f"_c{position}" for position in range(width)]
     names = [heading.replace("`", "``") for heading in model.header] if checked else positions
+    schema = ", ".join(f"`{name}` string" for name in (*names, "_uneven"))
     rows = spark.read.options(
         **csv_records.DIALECT,
         header=True,
@@ -140,7 +140,7 @@ def _scan_whole_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFram
         lineSep=model.line_end,
         enforceSchema=not checked,
         columnNameOfCorruptRecord="_uneven",
-    ).csv([file.path for file in files], ", ".join(f"`{n}` string" for n in (*names, "_uneven")))
+    ).csv([as_glob(file.path) for file in files], schema)
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     if model.has_parts:
         path = f"regexp_replace({path}, '/[^/]*$', '')"
@@ -161,4 +161,6 @@ def _header(start: bytes, skip_lines: int, name: str) -> tuple[tuple[str, ...],
         header = next(filter(None, csv.reader(iter(lines.readline, ""), strict=True)))
     except (UnicodeDecodeError, csv.Error, StopIteration) as error:
         raise SourceError(f"{name} is not a UTF-8 CSV file with a header") from error
+    if len(start) == _HEADER_BYTES and not lines.getvalue().endswith("\n", 0, lines.tell()):
+        raise SourceError(f"the header of {name} does not end within {_HEADER_BYTES} bytes")
     return tuple(header), "\r\n" if lines.getvalue().endswith("\r\n", 0, lines.tell()) else "\n"

@@ -70,12 +70,12 @@ def _cells(record: str, width: int) -> Column:
 
 
 def _refuse(surplus: Column) -> Column:
-    problem = F.format_string("the CSV row that starts with %s has more cells than its header", "_c0")
+    problem = F.format_string("the CSV row starting with %s has more cells than its header", "_c0")
     return F.when(surplus.isNull(), True).otherwise(F.raise_error(problem))
 
 
 def _lines(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
-    """The lines past the preamble. ``flipped``: an odd number of quotes precedes it in its block."""
+    """The lines past the preamble; ``flipped`` after an odd number of quotes in their block."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS line",
         "_metadata.file_block_start AS block",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rollbook.errors import SourceError
 from rollbook.operators.columns import stack
+from rollbook.session import settings_under
 from rollbook.settings import checked_years
 
 _FETCH_ROWS = 10_000
@@ -28,12 +29,8 @@ class Database:
 
     @classmethod
     def from_conf(cls, spark: SparkSession, prefix: str) -> "Database":
-        """The database that the session's settings ``{prefix}.url``, ``{prefix}.user``, ... name."""
-        options = {
-            key.removeprefix(f"{prefix}."): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(f"{prefix}.")
-        }
+        """The database of the session's settings ``{prefix}.url``, ``{prefix}.user`` and so on."""
+        options = settings_under(spark, prefix)
         if "url" not in options:
             raise SourceError(f"{prefix}.url is not set")
         url, connections = options.pop("url"), int(options.pop("connections", cls.connections))

@@ -7,11 +7,14 @@ orders files, and ``row_id`` rises with a row's place in its file.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from rollbook.assessments import ACT_SECTIONS
+from rollbook.operators.columns import stack
 from rollbook.warehouse import tables
 from rollbook.warehouse.tables import alike
 
@@ -121,7 +124,19 @@ SCHOOL_ALIASES = Extract("school_aliases", ("alias_name", "canonical_name"))
 
 
 class Sources(ABC):
-    """The eleven sources of the warehouse. Nothing is read until a method is called."""
+    """The eleven sources of the warehouse. Nothing is read until a method is called.
+
+    Leaving a ``with`` block removes any working copies, after which their rows cannot be read.
+    """
+
+    def __init__(self) -> None:
+        self._working_copies = ExitStack()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._working_copies.close()
 
     @abstractmethod
     def student_exports(self, latest_only: bool = False) -> DataFrame:
@@ -145,11 +160,15 @@ class Sources(ABC):
 
     @abstractmethod
     def benchmark_exports(self, latest_only: bool = False) -> DataFrame:
-        """Full exports of this year's screenings; a greater ``file_name`` is a later export."""
+        """Full exports of this year's screenings, ``export/*``; a greater name is a later one."""
 
     @abstractmethod
     def benchmark_history(self) -> DataFrame:
-        """The screenings of past years; no rows if there are no such files."""
+        """The screenings of past years, ``history/*``; no rows if there are no such files."""
+
+    def benchmark_files(self) -> DataFrame:
+        """The history and every export."""
+        return stack([self.benchmark_exports(), self.benchmark_history()])
 
     @abstractmethod
     def probes(self) -> DataFrame:

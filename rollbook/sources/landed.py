@@ -36,6 +36,7 @@ class LandedSources(Sources):
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, allow_missing: bool = False):
+        super().__init__()
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._allow_missing = allow_missing
@@ -72,6 +73,10 @@ class LandedSources(Sources):
     def benchmark_history(self) -> DataFrame:
         return self._files(extracts.BENCHMARK_FILES, "history/")
 
+    def benchmark_files(self) -> DataFrame:
+        files = self.whole(extracts.BENCHMARK_FILES)
+        return files.where("file_name LIKE 'export/%' OR file_name LIKE 'history/%'")
+
     def probes(self) -> DataFrame:
         return self.whole(extracts.PROBES)
 

@@ -14,7 +14,6 @@ see the same rows in the same order, and put no further strain on the source.
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +24,10 @@ from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem
 from rollbook.operators.columns import require_columns, stack
 from rollbook.operators.constraints import check_keys
-from rollbook.session import materialize, small_frame
+from rollbook.session import materialized, small_frame
 from rollbook.sources import extracts, headings
 from rollbook.sources.csv_files import CsvFile, find_csv, read_csv, scan_by_header
-from rollbook.sources.extracts import Extract, Sources
+from rollbook.sources.extracts import Sources
 from rollbook.sources.student_system import StudentSystem
 
 # A roster starts with two lines about the report and a blank one.
@@ -56,48 +55,51 @@ def read_year_files(
     return read_csv(spark, files, columns, optional=optional)
 
 
-@dataclass(frozen=True)
 class LiveSources(Sources):
     """The exports under ``folder`` and, if it is given, the student system."""
 
-    spark: SparkSession
-    folder: str
-    student_system: StudentSystem | None = None
+    def __init__(
+        self, spark: SparkSession, folder: str, student_system: StudentSystem | None = None
+    ):
+        super().__init__()
+        self.spark = spark
+        self.folder = folder
+        self.student_system = student_system
 
     def student_exports(self, latest_only: bool = False) -> DataFrame:
         files = self._find("students", "*.csv", "student export", last_only=latest_only)
         times = (part for file in files for part in (file.name, _export_time(file)))
         exported_at = F.create_map(*map(F.lit, times))[F.col("file_name")].cast("timestamp_ntz")
         rows = self._with_other_columns(files, headings.STUDENTS)
-        return self._landed(rows.withColumn("exported_at", exported_at), extracts.STUDENT_EXPORTS)
+        return self._landed(rows.withColumn("exported_at", exported_at))
 
     def homerooms(self) -> DataFrame:
-        return self._landed(self._database().homerooms(), extracts.HOMEROOMS)
+        return self._landed(self._database().homerooms())
 
     def marks(self, years: Sequence[int]) -> DataFrame:
-        return self._landed(self._database().marks(years), extracts.MARKS)
+        return self._landed(self._database().marks(years))
 
     def spells(self, years: Sequence[int]) -> DataFrame:
-        return self._landed(self._database().spells(years), extracts.SPELLS)
+        return self._landed(self._database().spells(years))
 
     def wida_scores(self) -> DataFrame:
-        return self._landed(self._database().wida_scores(), extracts.WIDA_SCORES)
+        return self._landed(self._database().wida_scores())
 
     def benchmark_exports(self, latest_only: bool = False) -> DataFrame:
         files = self._find("acadience", "export/*.csv", "benchmark export", last_only=latest_only)
         rows = self._with_other_columns(files, headings.BENCHMARKS)
-        return self._landed(rows, extracts.BENCHMARK_FILES)
+        return self._landed(rows)
 
     def benchmark_history(self) -> DataFrame:
         files = find_csv(self.spark, f"{self.folder}/acadience", "history/*.csv")
         if not files:
             return small_frame(self.spark, [], extracts.BENCHMARK_FILES.schema)
         rows = read_csv(self.spark, files, headings.BENCHMARKS, optional=_MEASURE_COLUMNS)
-        return self._landed(rows, extracts.BENCHMARK_FILES)
+        return self._landed(rows)
 
     def probes(self) -> DataFrame:
         files = self._find("acadience", "monitoring.csv", "monitoring export")
-        return self._landed(read_csv(self.spark, files, headings.PROBES), extracts.PROBES)
+        return self._landed(read_csv(self.spark, files, headings.PROBES))
 
     def act_roster(self) -> DataFrame:
         return self._landed(read_latest_roster(self.spark, f"{self.folder}/act"))
@@ -109,20 +111,19 @@ class LiveSources(Sources):
     def aspire_files(self, years: Sequence[str] | None = None) -> DataFrame:
         folder, optional = f"{self.folder}/aspire_plus", extracts.ASPIRE_SCORE_COLUMNS
         rows = read_year_files(self.spark, folder, headings.ASPIRE_PLUS, optional, years)
-        return self._landed(rows, extracts.ASPIRE_FILES)
+        return self._landed(rows)
 
     def rise_files(self, years: Sequence[str] | None = None) -> DataFrame:
         folder = f"{self.folder}/rise"
-        listed = FileSystem(self.spark, folder).glob(f"{folder}/*")
+        listed = FileSystem(self.spark, folder).glob(folder, "*")
         found = [e.name for e in listed if e.is_folder and (years is None or e.name in years)]
-        manifest = [
-            f"{year}/{name}" for year in _some(found, "year folder", folder) for name in RISE_MANIFEST
-        ]
+        _some(found, "year folder", folder)
+        manifest = [f"{year}/{name}" for year in found for name in RISE_MANIFEST]
         scans = scan_by_header(self.spark, find_csv(self.spark, folder, "*/*.csv", only=manifest))
         frames = [_with_cells(*scan) for scan in scans]
         if not frames:
             return small_frame(self.spark, [], extracts.RISE_FILES.schema)
-        return self._landed(stack(frames), extracts.RISE_FILES)
+        return self._landed(stack(frames))
 
     def fluency_sheets(self, workbooks: Sequence[str]) -> DataFrame:
         tabs = [f"{year}/{window}.csv" for year in workbooks for window in TOSCRF_WINDOWS]
@@ -137,7 +138,7 @@ class LiveSources(Sources):
             "substring_index(file_name, '/', 1) AS workbook_year",
             "regexp_extract(file_name, '/(.*)[.]csv') AS tab_name",
         )
-        return self._landed(rows, extracts.FLUENCY_SHEETS)
+        return self._landed(rows)
 
     def school_aliases(self) -> DataFrame:
         extract = extracts.SCHOOL_ALIASES
@@ -145,7 +146,7 @@ class LiveSources(Sources):
         if not files:
             return small_frame(self.spark, [], extract.schema)
         rows = read_csv(self.spark, files, {name: name for name in extract.required})
-        aliases = self._landed(rows, extract)
+        aliases = self._landed(rows)
         check_keys(aliases, ["alias_name"], ["canonical_name"]).enforce(extract.name)
         return aliases
 
@@ -169,11 +170,9 @@ class LiveSources(Sources):
             others[name] = heading
         return read_csv(self.spark, files, {**known, **others}, optional=others)
 
-    def _landed(self, rows: DataFrame, extract: Extract | None = None) -> DataFrame:
+    def _landed(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("row_order", "row_id")
-        if extract:
-            require_columns(rows.columns, extract.required, extract.name)
-        return materialize(rows, "extract")
+        return self._working_copies.enter_context(materialized(rows, "extract"))
 
 
 # Measures come and go over the years, so a single history file may lack any of these.
@@ -196,13 +195,14 @@ def _export_time(file: CsvFile) -> str:
 def _with_cells(header: Sequence[str], names: Sequence[str], rows: DataFrame) -> DataFrame:
     """State test rows with their three fixed columns, and the others as ``cells``."""
     require_columns(header, headings.RISE.values(), ", ".join(names))
-    others = [place for place, heading in enumerate(header) if heading not in headings.RISE.values()]
+    fixed = {name: header.index(heading) for name, heading in headings.RISE.items()}
+    others = [place for place in range(len(header)) if place not in fixed.values()]
     cells = F.arrays_zip(
         F.lit([header[place] for place in others]), F.array(*(f"_c{place}" for place in others))
     )
     return rows.select(
         "file_name",
         "row_order",
-        *(F.col(f"_c{header.index(heading)}").alias(name) for name, heading in headings.RISE.items()),
+        *(F.col(f"_c{place}").alias(name) for name, place in fixed.items()),
         cells.cast(extracts.RISE_FILES.columns["cells"]).alias("cells"),
     )

@@ -37,12 +37,10 @@ LATE_MARKS = Table(
     key=("track_id", "week_start"),
 )
 
-# Looked up by day of entry only. With the year under another name it is not split by year.
-_SEEN_COLUMNS = {
-    **{"year" if name == "school_year" else name: kind for name, kind in MARKS.columns.items()},
-    "entered_on": "date",
-}
-SEEN_MARKS = Table("seen_marks", {**_SEEN_COLUMNS, "delivery": "string"}, namespace=STAGING)
+_SEEN_COLUMNS = {**MARKS.columns, "entered_on": "date"}
+SEEN_MARKS = Table(
+    "seen_marks", {**_SEEN_COLUMNS, "delivery": "string"}, namespace=STAGING, by_year=False
+)
 
 
 def follow_daily_attendance(
@@ -124,14 +122,15 @@ def follow_late_marks(marks: DataFrame, warehouse: Warehouse, checkpoint: str) -
             .where("times_seen = 0")
         )
         tag = "/".join(receipt)
-        warehouse.append(SEEN_MARKS, new.select(*_SEEN_COLUMNS, F.lit(tag).alias("delivery")), receipt)
+        tagged = new.select(*_SEEN_COLUMNS, F.lit(tag).alias("delivery"))
+        warehouse.append(SEEN_MARKS, tagged, receipt)
         added = weekly_delays(warehouse.read(SEEN_MARKS).where(F.col("delivery") == tag))
         warehouse.upsert(LATE_MARKS, added, combine=_add_weeks, receipt=receipt)
 
     dated = filled(marks, "trkuniq", "ddate", "entered_at").selectExpr(
-        "*", "school_year AS year", "date(entered_at) AS entered_on"
+        *MARKS.columns, "date(entered_at) AS entered_on"
     )
-    return for_each_delivery(dated.selectExpr(*_SEEN_COLUMNS), checkpoint, apply)
+    return for_each_delivery(dated, checkpoint, apply)
 
 
 def _add_weeks(stored: DataFrame, later: DataFrame) -> DataFrame:

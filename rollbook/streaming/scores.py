@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.session import run_together
+from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.landed import window_tabs
 from rollbook.streaming.deliveries import for_each_delivery
@@ -21,7 +21,9 @@ from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table
 from rollbook.warehouse.versions import Receipt
 
 SINGLE_PROBES = Table(
-    "single_probes", {**MONITORING.columns, "score": "double", "row_id": "bigint"}, namespace=STAGING
+    "single_probes",
+    {**MONITORING.columns, "score": "double", "row_id": "bigint"},
+    namespace=STAGING,
 )
 MONITORING_CONFLICTS = quarantine_of(MONITORING).extended(**MONITORING.columns)
 FLUENCY_ENTRIES = Table("fluency_entries", toscrf.ENTRY_COLUMNS, TOSCRF.key, namespace=STAGING)
@@ -38,14 +40,16 @@ def follow_monitoring(
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
         arrived = monitoring.cleaned(delivery, aliases)
         warehouse.append(SINGLE_PROBES, arrived, receipt)
-        keys = arrived.select(*MONITORING.key).distinct()
-        touched = warehouse.read(SINGLE_PROBES).join(keys, list(MONITORING.key), "left_semi")
-        scores, conflicts = monitoring.daily_scores(touched), monitoring.conflicts(touched)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace_matching(MONITORING, keys, scores),
-            lambda: warehouse.replace_matching(MONITORING_CONFLICTS, keys, conflicts),
-        )
+        new_keys = arrived.select(*MONITORING.key).distinct()
+        touched = warehouse.read(SINGLE_PROBES).join(new_keys, list(MONITORING.key), "left_semi")
+        with materialized(monitoring.medians(touched), "medians") as days:
+            keys = days.select(*MONITORING.key)
+            settled, disputed = monitoring.undisputed(days), monitoring.disputed(days)
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.replace_matching(MONITORING, keys, settled),
+                lambda: warehouse.replace_matching(MONITORING_CONFLICTS, keys, disputed),
+            )
 
     return for_each_delivery(probes, checkpoint, apply)
 
@@ -66,7 +70,7 @@ def follow_fluency_ranks(
         left = warehouse.read(TOSCRF).join(arrived, list(TOSCRF.key), "left_semi")
         cohorts = left.select(*toscrf.COHORT).union(arrived.select(*toscrf.COHORT)).distinct()
         entries = warehouse.read(FLUENCY_ENTRIES)
-        in_cohort = reduce(and_, (entries[name].eqNullSafe(cohorts[name]) for name in toscrf.COHORT))
-        warehouse.upsert(TOSCRF, toscrf.ranked(entries.join(cohorts, in_cohort, "left_semi")))
+        same = reduce(and_, (entries[name].eqNullSafe(cohorts[name]) for name in toscrf.COHORT))
+        warehouse.upsert(TOSCRF, toscrf.ranked(entries.join(cohorts, same, "left_semi")))
 
     return for_each_delivery(window_tabs(sheets, settings.fluency_workbooks), checkpoint, apply)

@@ -19,7 +19,8 @@ COHORT = ("school_year", "school_org_number")
 def screen(roster: DataFrame) -> Screened:
     """A sitting needs an id and a test date like ``March 2025``."""
     rows = roster.withColumn("act_id", plain_id(text("act_id")))
-    return Screened(rows, {"no_id": "act_id IS NULL", "no_date": F.isnull(month_index("test_date"))})
+    undated = F.isnull(month_index("test_date"))
+    return Screened(rows, {"no_id": "act_id IS NULL", "no_date": undated})
 
 
 def mappings(crosswalks: DataFrame) -> DataFrame:

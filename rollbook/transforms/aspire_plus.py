@@ -15,7 +15,7 @@ COHORT = ("school_year", "school_number", "grade")
 
 def with_school_year(files: DataFrame) -> DataFrame:
     """The year stands nowhere but in the name of the file: ``24-25.csv``."""
-    return files.selectExpr("*", "left(file_name, length(file_name) - length('.csv')) school_year")
+    return files.selectExpr("*", r"regexp_replace(file_name, r'\.csv\z', '') AS school_year")
 
 
 def screen(files: DataFrame) -> Screened:

@@ -53,7 +53,7 @@ def days_without_values(marks: DataFrame) -> DataFrame:
     The usual load stores a null or a zero there. ``null_columns`` names them for a strict one.
     """
     origins = {"term": "termnum", "school_id": "trkuniq", **_FLAG_COUNTS}
-    empty = ", ".join(f"if(count({origin}) = 0, '{name}', NULL)" for name, origin in origins.items())
+    empty = ", ".join(f"if(count({raw}) = 0, '{name}', NULL)" for name, raw in origins.items())
     days = _by_student_day(marks).agg(
         F.expr("max(school_year) AS school_year"),
         _count("true", "periods"),

@@ -22,21 +22,15 @@ COMPOSITES = {READING: "reading_composite", MATH: "math_composite"}
 
 _FILE_ORDER = "file_name, row_id"
 
+# Each export repeats the whole year, so each is a batch of its own. The history files are one
+# batch together, which comes before every export.
+_BATCH = "if(startswith(file_name, 'history/'), '', file_name) AS batch"
 
-def export_batches(exports: DataFrame) -> DataFrame:
-    """Each export repeats the whole year, so each is a batch of its own."""
-    return exports.selectExpr("*", "file_name AS batch")
 
-
-def history_batch(history: DataFrame) -> DataFrame:
-    """The history files are one batch together, which comes before every export."""
-    return history.selectExpr("*", "'' AS batch")
-
-
-def screen(raw: DataFrame) -> Screened:
+def screen(files: DataFrame) -> Screened:
     """A row needs its key and a school. It has no period until the student has been assessed."""
     return Screened(
-        typed(raw, READING.types("ssid", *COHORT)),
+        typed(files.selectExpr("*", _BATCH), READING.types("ssid", *COHORT)),
         {
             "no_period": "benchmark_period IS NULL",
             "no_id": "ssid IS NULL",
@@ -46,9 +40,9 @@ def screen(raw: DataFrame) -> Screened:
     )
 
 
-def cleaned(batches: DataFrame, aliases: DataFrame) -> DataFrame:
+def cleaned(files: DataFrame, aliases: DataFrame) -> DataFrame:
     """The rows that both facts are built from."""
-    return with_canonical_school(screen(batches).passed(), aliases)
+    return with_canonical_school(screen(files).passed(), aliases)
 
 
 def fact(rows: DataFrame, table: Table) -> DataFrame:

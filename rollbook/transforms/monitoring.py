@@ -1,25 +1,17 @@
 """Progress monitoring. A student often reads several passages a day; their median is the score."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import typed
 from rollbook.functions.text import is_blank
+from rollbook.operators.dedup import rows_sharing_key, sole_rows
 from rollbook.operators.screening import Screened
 from rollbook.transforms.school_names import with_canonical_school
 from rollbook.warehouse.tables import MONITORING
 
 KEY = MONITORING.key
 
-# Probes of one key must agree on these. If they do not, no one can say which of them are right.
-_CONTEXT = ("school_name", "grade", "subject")
-_CONTEXT_RANGE = (
-    f"min(struct({', '.join(_CONTEXT)})) AS context",
-    f"max(struct({', '.join(_CONTEXT)})) AS last_context",
-)
-
 
 def screen(raw: DataFrame) -> Screened:
     """A probe needs its key and a school; it need not have a score."""
@@ -41,28 +33,24 @@ def cleaned(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return probes.selectExpr(*MONITORING.columns, "row_id")
 
 
-def daily_scores(probes: DataFrame) -> DataFrame:
-    """One row per student, day and measure from :func:`cleaned` probes, without the conflicts."""
-    days = _collapse(probes, KEY, *_CONTEXT_RANGE).where("context = last_context")
-    return days.selectExpr(*KEY, "context.*", "monitor_level", "score")
-
-
-def conflicts(probes: DataFrame) -> DataFrame:
-    """What :func:`daily_scores` leaves out: a row per school, grade and subject of a shared key."""
-    contexts = probes.groupBy(*KEY).agg(*map(F.expr, _CONTEXT_RANGE))
-    disputed = probes.join(contexts.where("context != last_context"), list(KEY), "left_semi")
-    return _collapse(disputed, [*KEY, *_CONTEXT]).selectExpr("*", "'shared_key' AS reason")
-
-
-def _collapse(probes: DataFrame, by: Sequence[str], *further: str) -> DataFrame:
-    """The exact median, rounded half to even, and the first level that the source gives.
+def medians(probes: DataFrame) -> DataFrame:
+    """One row per key, school, grade and subject, from :func:`cleaned` probes.
 
+    It has the exact median, rounded half to even, and the first level that the source gives.
     Spark's median tallies distinct scores before the shuffle, so a hot key stays small.
     """
-    return probes.groupBy(*by).agg(
-        F.expr("min_by(monitor_level, row_id) FILTER (WHERE monitor_level IS NOT NULL)").alias(
-            "monitor_level"
-        ),
+    first_level = "min_by(monitor_level, row_id) FILTER (WHERE monitor_level IS NOT NULL)"
+    return probes.groupBy(*KEY, "school_name", "grade", "subject").agg(
+        F.expr(f"{first_level} AS monitor_level"),
         F.expr("try_cast(rint(median(score)) AS INT) AS score"),
-        *map(F.expr, further),
     )
+
+
+def undisputed(days: DataFrame) -> DataFrame:
+    """The :func:`medians` that go into the fact: those that have their key to themselves."""
+    return sole_rows(days, KEY)
+
+
+def disputed(days: DataFrame) -> DataFrame:
+    """The others. Their probes disagree on school, grade or subject, and any may be right."""
+    return rows_sharing_key(days, KEY).selectExpr("*", "'shared_key' AS reason")

@@ -68,8 +68,10 @@ def _writing(rows: DataFrame) -> DataFrame:
     )
     merged = scores.withColumn("total", F.coalesce(text("total"), text("scaled_total"))).selectExpr(
         "*",
-        "coalesce(argument_prompt_composition, informative_prompt_composition) composition_score",
-        "coalesce(argument_prompt_conventions, informative_prompt_conventions) conventions_score",
+        *(
+            f"coalesce(argument_prompt_{trait}, informative_prompt_{trait}) AS {trait}_score"
+            for trait in ("composition", "conventions")
+        ),
         """CASE WHEN informative_prompt_composition IS NOT NULL THEN 'informative'
                 WHEN argument_prompt_composition IS NOT NULL THEN 'argument'
            END AS writing_prompt_type""",

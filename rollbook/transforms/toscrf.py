@@ -7,14 +7,12 @@ from rollbook.operators.columns import conform
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.ranking import with_standing
 from rollbook.operators.screening import Screened
+from rollbook.sources.extracts import SHEET_COLUMNS
 from rollbook.warehouse.tables import TOSCRF
 
 COHORT = ("school_year", "assessment_window", "school_name", "grade")
 
-ENTRY_COLUMNS = {
-    **{name: kind for name, kind in TOSCRF.columns.items() if name not in ("class_rank", "quartile")},
-    "row_id": "bigint",
-}
+ENTRY_COLUMNS = {**TOSCRF.types(*TOSCRF.key, *SHEET_COLUMNS), "row_id": "bigint"}
 
 
 def screen(sheets: DataFrame) -> Screened:

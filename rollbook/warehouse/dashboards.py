@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.errors import SourceError
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import STAR_SCHEMA, Table
-from rollbook.warehouse.views import VIEWS
+from rollbook.warehouse.tables import Table
+from rollbook.warehouse.views import reporting_views
 
 
 class Dashboards:
@@ -22,9 +22,8 @@ class Dashboards:
         self._warehouse = Warehouse(self.spark, root)
         if not self._warehouse.exists():
             raise SourceError(f"there is no warehouse at {root}")
-        self._settings = settings
-        self._tables = {t.name: t for t in (*STAR_SCHEMA, *self._warehouse.stored_tables())}
-        self._views = {view.name: view for view in VIEWS}
+        self._tables = {table.name: table for table in self._warehouse.tables()}
+        self._views = {view.name: view for view in reporting_views(settings)}
         self._bound: dict[str, list[int]] = {}
 
     def names(self) -> list[str]:
@@ -44,7 +43,7 @@ class Dashboards:
             elif name in self._views:
                 view = self._views[name]
                 if self._has_changed(name, *view.inputs):
-                    view.over(self._warehouse, self._settings).createOrReplaceTempView(name)
+                    view.over(self._warehouse).createOrReplaceTempView(name)
             elif self._has_changed(name, self._tables[name]):
                 self._warehouse.read(self._tables[name]).createOrReplaceTempView(name)
 

@@ -1,5 +1,6 @@
 """The staging area: raw snapshots for audits, and rows that a load had to set aside."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from rollbook.warehouse.versions import Receipt
 _SNAPSHOT_COLUMNS = {"snapshot_at": "timestamp", "row_id": "bigint"}
 
 # A snapshot takes its other columns from the export, whatever they are.
-STUDENT_SNAPSHOTS = Table("sis_students", _SNAPSHOT_COLUMNS, namespace=STAGING)
-BENCHMARK_SNAPSHOT = Table("acadience_benchmarks", _SNAPSHOT_COLUMNS, namespace=STAGING)
+STUDENT_SNAPSHOTS = Table("sis_students", _SNAPSHOT_COLUMNS, namespace=STAGING, by_year=False)
+BENCHMARK_SNAPSHOT = replace(STUDENT_SNAPSHOTS, name="acadience_benchmarks")
 
 
 def archive_students(
@@ -49,7 +50,7 @@ def snapshot_inventory(warehouse: Warehouse) -> DataFrame:
 
 def quarantine_of(table: Table) -> Table:
     """The staging table for rows that ``table`` could not take."""
-    return Table(f"quarantine_{table.name}", {"reason": "string"}, namespace=STAGING)
+    return Table(f"quarantine_{table.name}", {"reason": "string"}, namespace=STAGING, by_year=False)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:

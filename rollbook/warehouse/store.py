@@ -19,8 +19,8 @@ from rollbook.operators.constraints import check_keys, orphan_values
 from rollbook.operators.merge import overlay
 from rollbook.session import scratch_folder
 from rollbook.warehouse.run_log import RunLog
-from rollbook.warehouse.tables import STAGING, WAREHOUSE, Table
-from rollbook.warehouse.versions import YEAR_FOLDER, Change, Receipt, TableFolder, Written
+from rollbook.warehouse.tables import STAGING, STAR_SCHEMA, WAREHOUSE, Table
+from rollbook.warehouse.versions import FIRST_VERSION, Change, Receipt, TableFolder, Written
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,10 +51,13 @@ class Warehouse:
     def folder(self, table: Table) -> TableFolder:
         return TableFolder(self.spark, self.files, self.root, table)
 
-    def stored_tables(self) -> list[Table]:
-        """Handles for reading every table that has been published here."""
-        places = (entry.path.split("/")[-3:-1] for entry in self.files.glob(f"{self.root}/*/*/versions"))
-        return [Table(name, {}, namespace=namespace) for namespace, name in places]
+    def tables(self) -> list[Table]:
+        """The star schema, and a handle for reading each further table that is stored here."""
+        known = {table.name: table for table in STAR_SCHEMA}
+        for entry in self.files.glob(self.root, f"*/*/versions/{FIRST_VERSION}"):
+            namespace, name = entry.path.split("/")[-4:-2]
+            known.setdefault(name, Table(name, {}, namespace=namespace))
+        return list(known.values())
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later loads do not disturb the returned rows."""
@@ -71,9 +74,10 @@ class Warehouse:
         """Begin an all-or-nothing change of one table."""
         with self.folder(table).change() as change:
             yield change
-        with self._notifying:
-            for listener in self._listeners.values():
-                listener(table)
+        if change.is_published:
+            with self._notifying:
+                for listener in self._listeners.values():
+                    listener(table)
 
     def upsert(
         self,
@@ -99,7 +103,7 @@ class Warehouse:
             incoming, row_count = self._write_checked(change, table, batch)
             years = incoming.years
             if "school_year" not in key:
-                years |= self._years_holding(change, incoming.rows.select(*key))
+                years |= change.years_holding(incoming.rows.select(*key))
             touched = before.folders_of(years) if row_count else []
             is_partial = len(incoming.rows.columns) < len(before.columns)
             added = incoming.folders
@@ -121,7 +125,7 @@ class Warehouse:
         """Delete the stored rows that match a row of ``scope`` and insert the batch instead."""
         with self.change(table) as change:
             incoming, row_count = self._write_checked(change, table, batch)
-            touched = change.before.folders_of(incoming.years | self._years_holding(change, scope))
+            touched = change.before.folders_of(incoming.years | change.years_holding(scope))
             added = incoming.folders
             if touched:
                 untouched = change.stored(touched).join(scope, scope.columns, "left_anti")
@@ -178,9 +182,9 @@ class Warehouse:
         folder = self.folder(table)
         in_use = set(folder.current().folders)
         unused = []
-        for load in self.files.glob(f"{folder.data}/load=*"):
+        for load in self.files.glob(folder.data, "load=*"):
             if load.name not in in_use:
-                years = self.files.glob(f"{load.path}/year_folder=*")
+                years = self.files.glob(load.path, "year_folder=*")
                 old = [year.path for year in years if f"{load.name}/{year.name}" not in in_use]
                 unused += [load.path] if len(old) == len(years) else old
         return unused
@@ -205,13 +209,3 @@ class Warehouse:
                     problem = f"{column} {orphan[column]}, which is not in {parent.name}"
                     raise InvalidBatch(f"{table.name} refuses {problem}", check.rows)
         return incoming, check.rows
-
-    def _years_holding(self, change: Change, scope: DataFrame) -> set[str | None]:
-        """The year folders in which a stored row may match a row of ``scope``."""
-        before = change.before
-        if not before.folders or "school_year" not in before.columns:
-            return {None}
-        if "school_year" not in scope.columns:
-            scope = change.stored(before.folders).join(scope, scope.columns, "left_semi")
-        years = scope.selectExpr(f"string({YEAR_FOLDER}) AS year").distinct()
-        return {row.year for row in years.collect()}

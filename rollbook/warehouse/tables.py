@@ -18,7 +18,7 @@ WAREHOUSE = "warehouse"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table as it is declared. One with a ``school_year`` column is partitioned by it.
+    """A table as it is declared.
 
     Attributes:
         columns: SQL type by column name, in order.
@@ -27,6 +27,7 @@ class Table:
         parents: for a column, the table in which each of its values must exist.
         defaults: for a column, the value that stored rows get when a migration adds it.
         retired: columns that a migration removes.
+        by_year: whether the table is partitioned by its ``school_year``, if it has one.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     retired: tuple[str, ...] = ()
     namespace: str = WAREHOUSE
+    by_year: bool = True
 
     def types(self, *names: str) -> dict[str, str]:
         """The types of some of the columns."""

@@ -25,9 +25,12 @@ from rollbook.filesystem import FileSystem, OwnFolder
 from rollbook.operators.columns import stack
 from rollbook.warehouse.tables import Table
 
+_VERSION_FILE = "{:010d}.json"
+FIRST_VERSION = _VERSION_FILE.format(1)
+
 # Some sources hold free text as their year. Text that makes no safe folder name shares the
 # folder that Spark gives to null.
-YEAR_FOLDER = r"CASE WHEN string(school_year) RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
+_YEAR_FOLDER = r"CASE WHEN string(school_year) RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,6 +51,10 @@ class Version:
     folders: Sequence[str] = ()
     receipts: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> str:
+        return _schema(self.columns)
+
     def has_applied(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer) == receipt.delivery
 
@@ -72,6 +79,10 @@ def year_of(folder: str) -> str | None:
     return None if year in ("", _NULL_FOLDER) else year
 
 
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 class TableFolder:
     """The place where one table is stored."""
 
@@ -83,7 +94,7 @@ class TableFolder:
         self.versions = f"{root}/{table.namespace}/{table.name}/versions"
 
     def current(self) -> Version:
-        latest = self.files.last_match(f"{self.versions}/*.json")
+        latest = self.files.last_match(self.versions, "*.json")
         if latest is None:
             return Version(0, dict(self.table.columns), self.table.key)
         return Version(**json.loads(self.files.read_bytes(latest.path)))
@@ -93,7 +104,7 @@ class TableFolder:
         if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
             return self.spark.range(0).selectExpr(*nulls)
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+        schema = _schema(columns)
         by_year = [f"{self.data}/{folder}" for folder in folders if year_of(folder)]
         others = [f"{self.data}/{folder}" for folder in folders if not year_of(folder)]
         scans = []
@@ -125,20 +136,30 @@ class Change:
         self._folder = folder
         self._unpublished: list[OwnFolder] = []
         self.before = folder.current()
+        self.is_published = False
 
     def stored(self, folders: Sequence[str]) -> DataFrame:
         """The rows that some of the table's folders hold before the change."""
         return self._folder.scan(self.before.columns, folders)
 
+    def years_holding(self, scope: DataFrame) -> set[str | None]:
+        """The year folders in which a stored row may match a row of ``scope``."""
+        if not any(map(year_of, self.before.folders)):
+            return {None}
+        if "school_year" not in scope.columns:
+            scope = self.stored(self.before.folders).join(scope, scope.columns, "left_semi")
+        years = scope.selectExpr(f"string({_YEAR_FOLDER}) AS year").distinct()
+        return {row.year for row in years.collect()}
+
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
         files = self._folder.files
         load = files.new_folder(f"{self._folder.data}/load=")
         self._unpublished.append(load)
-        if "school_year" in rows.columns:
-            by_year = rows.selectExpr("*", f"{YEAR_FOLDER} AS year_folder")
+        if self._folder.table.by_year and "school_year" in rows.columns:
+            by_year = rows.selectExpr("*", f"{_YEAR_FOLDER} AS year_folder")
             by_year.write.partitionBy("year_folder").parquet(load.path)
-            years = files.glob(f"{load.path}/year_folder=*")
+            years = files.glob(load.path, "year_folder=*")
             folders = [f"{load.name}/{year.name}" for year in years]
         else:
             rows.write.parquet(load.path)
@@ -167,11 +188,12 @@ class Change:
         # From here on the version file may exist even if its write reports an error.
         added = {folder.partition("/")[0] for folder in add}
         self._unpublished = [load for load in self._unpublished if load.name not in added]
-        path = f"{self._folder.versions}/{after.number:010d}.json"
+        path = f"{self._folder.versions}/{_VERSION_FILE.format(after.number)}"
         try:
             self._folder.files.create(path, json.dumps(asdict(after)))
         except FileExistsError as error:
             raise WriteConflict(f"{self._folder.table.name} changed during the load") from error
+        self.is_published = True
 
     def discard_unpublished(self) -> None:
         while self._unpublished:

@@ -1,19 +1,23 @@
-"""The three reporting views that dashboards read."""
+"""The three reporting views that dashboards read.
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+They are SQL, with a ``{placeholder}`` for each table, so that one definition serves both as a
+view in the catalog and as a DataFrame over any rows.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.assessments import MATH_MEASURES, READING_MEASURES, Measure
-from rollbook.functions.text import full_name, has_code
-from rollbook.operators.columns import stack
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import ENROLLMENT, MATH, MONITORING, READING, STUDENTS, Table
 
-_MEASURES = {"reading": READING_MEASURES, "math": MATH_MEASURES}
+STUDENT_NAME = "concat(display_last, ', ', display_first) AS student_name"
+
+_SUBJECTS = {"reading": (READING, READING_MEASURES), "math": (MATH, MATH_MEASURES)}
 
 
 class Tables(Protocol):
@@ -22,116 +26,95 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
-def benchmark_points(benchmarks: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """A wide benchmark fact in long form: a row for each measure that has a date."""
-    points = ", ".join(f"'{measure.label}', {measure.date}, {measure.score}" for measure in measures)
-    return benchmarks.selectExpr(
-        "ssid",
-        "school_year",
-        f"stack({len(measures)}, {points}) AS (measure, assessment_date, score)",
-    ).where("assessment_date IS NOT NULL")
+class View(NamedTuple):
+    """A named query and the tables that it reads."""
+
+    name: str
+    inputs: tuple[Table, ...]
+    sql: str
+
+    def over(self, tables: Tables) -> DataFrame:
+        rows = {table.name: tables.read(table) for table in self.inputs}
+        return rows[self.inputs[0].name].sparkSession.sql(self.sql, **rows)
 
 
-def latest_year(fact: DataFrame) -> DataFrame:
-    """The rows of the greatest school year in the whole fact."""
-    return fact.where(F.col("school_year") == fact.agg(F.max("school_year")).scalar())
+def measure_rows(measures: Sequence[Measure]) -> str:
+    """A select item that turns a wide benchmark row into one row per measure, in one scan."""
+    triples = ", ".join(f"'{label}', {date}, {score}" for label, score, date in measures)
+    return f"stack({len(measures)}, {triples}) AS (measure, assessment_date, score)"
 
 
-def series_points(benchmarks: Mapping[str, DataFrame], monitoring: DataFrame) -> DataFrame:
-    """The latest year's benchmark scores and monitoring probes, by subject and state id.
+def series_points(*subjects: str) -> View:
+    """The latest year's dated benchmark scores and monitoring probes, by subject and state id.
 
-    ``benchmarks`` maps each wanted subject, ``reading`` or ``math``, to its fact.
+    Each fact has its own latest year, and that of the probes is taken over all subjects.
     """
-    screenings = stack(
-        benchmark_points(latest_year(fact), _MEASURES[subject]).selectExpr(
-            "*", f"'{subject}' AS subject", "'Benchmark' AS series"
-        )
-        for subject, fact in benchmarks.items()
-    )
-    probes = latest_year(monitoring).where(F.col("subject").isin(*benchmarks))
-    return screenings.unionByName(
-        probes.selectExpr("*", "'Progress Monitoring' AS series").selectExpr(*screenings.columns)
-    )
-
-
-def student_names(students: DataFrame) -> DataFrame:
-    """The name by which charts know each student, with their state id."""
-    return students.select("ssid", full_name("display_last", "display_first").alias("student_name"))
-
-
-def score_series(
-    subject: str, benchmarks: DataFrame, monitoring: DataFrame, students: DataFrame
-) -> DataFrame:
-    """:func:`series_points` with names. Students who share a state id each get its points."""
-    points = series_points({subject: benchmarks}, monitoring)
-    return points.join(student_names(students), "ssid", "left").selectExpr(
-        "ssid", "student_name", "school_year", "assessment_date", "measure", "series", "score"
-    )
-
-
-def students_accountability(
-    students: DataFrame, enrollment: DataFrame, full_year_days: int = DEFAULTS.full_year_days
-) -> DataFrame:
+
+    def latest_year(table: Table) -> str:
+        rows = f"{{{table.name}}}"
+        return f"{rows} WHERE school_year = (SELECT max(school_year) FROM {rows})"
+
+    screenings = [
+        f"""SELECT '{subject}', 'Benchmark', *
+            FROM (SELECT ssid, school_year, {measure_rows(measures)} FROM {latest_year(fact)})
+            WHERE assessment_date IS NOT NULL"""
+        for subject, (fact, measures) in _SUBJECTS.items()
+        if subject in subjects
+    ]
+    probes = f"""
+        SELECT subject, 'Progress Monitoring' AS series,
+               ssid, school_year, measure, assessment_date, double(score) AS score
+        FROM {latest_year(MONITORING)} AND subject IN ({", ".join(map(repr, subjects))})"""
+    facts = (_SUBJECTS[subject][0] for subject in subjects)
+    return View("series_points", (*facts, MONITORING), " UNION ALL ".join([probes, *screenings]))
+
+
+def score_series(subject: str) -> View:
+    """A subject's :func:`series_points` with names. Students who share a state id each get them."""
+    points = series_points(subject)
+    sql = f"""
+        SELECT ssid, {STUDENT_NAME}, school_year, assessment_date, measure, series, score
+        FROM ({points.sql}) LEFT JOIN {{dim_students}} USING (ssid)"""
+    return View(f"v_acadience_{subject}", (*points.inputs, STUDENTS), sql)
+
+
+def students_accountability(full_year_days: int = DEFAULTS.full_year_days) -> View:
     """Active students with their subgroups, once per year spent at their current school.
 
     ``enrolled_160_days`` adds up all of that year's spells there. A student without any gets one
-    row with no year. Privacy opt-outs are stored in the dimension but filter nothing here.
+    row with no year. Any program code means taking part. Privacy opt-outs filter nothing here.
     """
-    membership = enrollment.groupBy("local_id", "school_code", "school_year").agg(
-        F.expr("sum(membership) AS membership")
-    )
-    active = students.where("is_active").selectExpr("*", "string(school_id) AS school_code")
-    return active.join(membership, ["local_id", "school_code"], "left").select(
-        *"local_id ssid display_last display_first grade school_id race".split(),
-        has_code("iep_disability").alias("has_iep"),
-        has_code("ell").alias("is_ml"),
-        "school_year",
-        F.coalesce(F.col("membership") >= full_year_days, F.lit(False)).alias("enrolled_160_days"),
-    )
-
-
-class View(NamedTuple):
-    """A view's name, the tables it reads, and how it is built from settings and their rows."""
-
-    name: str
-    inputs: tuple[Table, ...]
-    build: Callable[..., DataFrame]
-
-    def over(self, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-        return self.build(settings, *map(tables.read, self.inputs))
-
-
-READING_SERIES = View(
-    "v_acadience_reading",
-    (READING, MONITORING, STUDENTS),
-    lambda settings, *inputs: score_series("reading", *inputs),
-)
-MATH_SERIES = View(
-    "v_acadience_math",
-    (MATH, MONITORING, STUDENTS),
-    lambda settings, *inputs: score_series("math", *inputs),
-)
-ACCOUNTABILITY = View(
-    "v_students_accountability",
-    (STUDENTS, ENROLLMENT),
-    lambda settings, *inputs: students_accountability(*inputs, settings.full_year_days),
-)
-VIEWS = (READING_SERIES, MATH_SERIES, ACCOUNTABILITY)
-
-
-def publish_views(
-    warehouse: Warehouse, views: Iterable[View] = VIEWS, settings: Settings = DEFAULTS
-) -> None:
+    sql = f"""
+        SELECT student.local_id, ssid, display_last, display_first, grade, school_id, race,
+               coalesce(trim(iep_disability) != '', false) AS has_iep,
+               coalesce(trim(ell) != '', false) AS is_ml,
+               school_year,
+               coalesce(membership >= {full_year_days:d}, false) AS enrolled_160_days
+        FROM {{dim_students}} student
+        LEFT JOIN (
+            SELECT local_id, school_code, school_year, sum(membership) AS membership
+            FROM {{fact_enrollment}}
+            GROUP BY local_id, school_code, school_year
+        ) total ON total.local_id = student.local_id AND school_code = string(school_id)
+        WHERE is_active"""
+    return View("v_students_accountability", (STUDENTS, ENROLLMENT), sql)
+
+
+def reporting_views(settings: Settings = DEFAULTS) -> list[View]:
+    return [*map(score_series, _SUBJECTS), students_accountability(settings.full_year_days)]
+
+
+def publish_views(warehouse: Warehouse, views: Iterable[View]) -> None:
     """Register the views in the session, replacing earlier ones, and keep them current.
 
     A view is bound again whenever ``warehouse`` loads one of its tables. Other sessions follow
-    the loads through :class:`rollbook.warehouse.dashboards.Dashboards`.
+    the loads through :mod:`rollbook.warehouse.catalog` or :mod:`rollbook.warehouse.dashboards`.
     """
-    for view in views:
 
-        def bind(changed: Table, view: View = view) -> None:
-            if any(changed.name == table.name for table in view.inputs):
-                view.over(warehouse, settings).createOrReplaceTempView(view.name)
+    def bind(view: View, changed: Table | None = None) -> None:
+        if changed is None or changed.name in (table.name for table in view.inputs):
+            view.over(warehouse).createOrReplaceTempView(view.name)
 
-        bind(view.inputs[0])
-        warehouse.on_change(view.name, bind)
+    for view in views:
+        bind(view)
+        warehouse.on_change(view.name, partial(bind, view))

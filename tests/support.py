@@ -3,7 +3,8 @@
 import math
 import os
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,7 @@ def local_session(scratch: Path) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
@@ -37,6 +39,18 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+def run_ahead(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start the check for each selected ``name`` of a test module, a few at a time.
+
+    Small Spark jobs mostly wait for planning and scheduling, so this saves much of their time.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def sample_extracts(size: str) -> str:
     """The folder of sample extracts of one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

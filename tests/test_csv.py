@@ -16,7 +16,9 @@ from tests.support import frame, in_order, rows_of
 ABC = {name: name.upper() for name in "abc"}
 PIECES = ('"', '""', ",", "\n", "\n\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "x", "é読", "NA")
 
-both_readers = pytest.mark.parametrize("one_task_bytes", [ONE_TASK_BYTES, 0], ids=["whole", "split"])
+both_readers = pytest.mark.parametrize(
+    "one_task_bytes", [ONE_TASK_BYTES, 0], ids=["whole", "split"]
+)
 
 
 def awkward_rows(count: int, pieces=PIECES) -> list[tuple[str, ...]]:
@@ -70,11 +72,12 @@ def test_any_text_comes_back_in_order(spark, tmp_path, one_task_bytes, start, li
 def test_a_folder_of_parts_is_one_export(spark, tmp_path):
     rows = awkward_rows(300)
     written = frame(spark, "A string, B string, C string", rows).repartition(4)
-    written.write.options(**DIALECT, header=True).csv(str(tmp_path / "a b+c.csv"))
+    written.write.options(**DIALECT, header=True).csv(str(tmp_path / "a b+[c].csv"))
 
     read = read_csv(spark, find_csv(spark, str(tmp_path), "*.csv"), ABC)
 
-    assert rows_of(read, "file_name", *ABC) == in_order(("a b+c.csv", *r) for r in as_read(rows))
+    expected = in_order(("a b+[c].csv", *row) for row in as_read(rows))
+    assert rows_of(read, "file_name", *ABC) == expected
 
 
 def test_parts_must_share_their_header(spark, tmp_path):

@@ -89,11 +89,6 @@ def test_names(spark):
     assert evaluate(spark, text.full_name(F.lit("Lee"), "x"), joined) == joined
 
 
-def test_any_program_code_counts(spark):
-    expected = {None: False, "": False, " ": False, "N": True, "\t": True}
-    assert evaluate(spark, text.has_code("x"), expected) == expected
-
-
 def test_numeric_ids_lose_their_padding(spark):
     expected = {"007.0": "7", "000": "0", "100": "100", "0" + "9" * 30: "9" * 30}
     expected |= {other: other for other in ("R007", "7.00", " 07", "07\n")}

@@ -9,13 +9,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from rollbook.errors import InvalidBatch, SourceError
 from rollbook.plans.loads import Loader
 from rollbook.plans.refresh import refresh
 from rollbook.sources import extracts, headings
 from rollbook.sources.live import LiveSources
-from rollbook.sources.student_system import StudentSystem
+from rollbook.sources.opening import open_sources
 from rollbook.warehouse import staging, tables
 from rollbook.warehouse.store import Warehouse
 from tests.support import embedded_database, frame, rows_of
@@ -52,7 +53,8 @@ def write_exports(folder: Path) -> None:
     write(folder / "acadience/monitoring.csv", probes)
 
     sitting = {"ACT ID": "007", "Test Date": "July 2025", "School Org Number": 9}
-    roster = [sitting | {"ACT STEM score": 30}] * 2 + [sitting | {"ACT ID": 8, "ACT STEM score": 20}]
+    twice, once = sitting | {"ACT STEM score": 30}, sitting | {"ACT ID": 8, "ACT STEM score": 20}
+    roster = [twice, twice, once]
     write(folder / "act/act_2026.csv", roster, headings.ROSTER.values(), "Roster\nToday\n\n")
     write(folder / "act/crosswalk_2026.csv", [{"ID_StateAssign": 72, "ID_ACT": 7}])
     write(folder / "act/crosswalk_2025.csv", [{"ID_ACT": "7.0", "Name": "x", "ID_StateAssign": 71}])
@@ -73,7 +75,8 @@ def write_exports(folder: Path) -> None:
     write(folder / "toscrf/25-26/MOY.csv", [entry, {"ID": 2}], headings.FLUENCY_SHEETS.values())
 
 
-def fill_student_system(spark) -> StudentSystem:
+def with_student_system(spark: SparkSession) -> SparkSession:
+    """A session whose settings name a database that has just been filled."""
     database = embedded_database(spark)
 
     def fill(extract: extracts.Extract, table: str, *rows: dict) -> None:
@@ -99,14 +102,18 @@ def fill_student_system(spark) -> StudentSystem:
            CAST("ShortTitle" AS VARCHAR(99)) AS "ShortTitle" FROM scores""",
     )
     per_year = '(SELECT * FROM spells WHERE "schyear" = {year}) one_year'
-    return StudentSystem(spark, database, {"enrollment_spells": per_year})
+    session = spark.newSession()
+    session.conf.set("spark.rollbook.source.url", database.url)
+    session.conf.set("spark.rollbook.relation.enrollment_spells", per_year)
+    return session
 
 
 @pytest.fixture(scope="module")
 def refreshed(spark, tmp_path_factory) -> Warehouse:
     folder, warehouse = tmp_path_factory.mktemp("exports"), Warehouse(spark)
     write_exports(folder)
-    refresh(LiveSources(spark, str(folder), fill_student_system(spark)), warehouse)
+    with open_sources(with_student_system(spark), str(folder)) as sources:
+        refresh(sources, warehouse)
     return warehouse
 
 
@@ -128,7 +135,8 @@ def refreshed(spark, tmp_path_factory) -> Warehouse:
         (tables.RISE_ELA, "school_year scale_score language_performance", [("25-26", 410, 3)]),
         (tables.RISE_MATH, "ssid", []),
         (tables.RISE_WRITING, "writing_score writing_prompt_type", [(6, "informative")]),
-        (tables.TOSCRF, "assessment_window grade percentile_rank class_rank", [("MOY", "", None, 1)]),
+        (tables.TOSCRF, "assessment_window grade class_rank", [("MOY", "", 1)]),
+        (tables.TOSCRF, "percentile_rank descriptive_term", [(None, "#N/A")]),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -163,6 +171,16 @@ def test_history_files_may_differ_and_the_first_by_name_wins(spark, tmp_path, wa
     assert warehouse.read(staging.BENCHMARK_SNAPSHOT).isEmpty()
 
 
+def test_working_copies_are_removed_and_the_exports_are_not(spark, tmp_path):
+    write(tmp_path / "act/crosswalk_2026.csv", [{"ID_ACT": 7, "ID_StateAssign": 71}])
+
+    with open_sources(spark, str(tmp_path)) as sources:
+        copy = Path(sources.act_crosswalks().inputFiles()[0].removeprefix("file://"))
+        assert copy.exists()
+
+    assert not copy.exists() and (tmp_path / "act/crosswalk_2026.csv").exists()
+
+
 def test_an_alias_may_be_listed_only_once(spark, tmp_path):
     aliases = [{"alias_name": "M", "canonical_name": name} for name in ("Mesa", "Moab")]
     write(tmp_path / "school_aliases.csv", aliases)

@@ -12,7 +12,7 @@ from rollbook.settings import Settings
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import staging, tables
-from rollbook.warehouse.views import ACCOUNTABILITY, publish_views
+from rollbook.warehouse.views import publish_views, students_accountability
 from tests.support import land, rows_of
 
 
@@ -36,10 +36,11 @@ def last_counts(warehouse) -> dict[str, int]:
 
 
 def test_student_exports_pile_up_and_leavers_stay(spark, loader, warehouse):
-    publish_views(warehouse, [ACCOUNTABILITY])
+    publish_views(warehouse, [students_accountability()])
     first = {"exported_at": datetime(2026, 1, 1), "school_id": "104", "school_name": "Mesa"}
     second = first | {"exported_at": datetime(2026, 2, 1), "local_id": 1}
-    loader(extracts.STUDENT_EXPORTS, first | {"local_id": 1, "ell": "Y"}, first | {"local_id": 2}).students()
+    listed = (first | {"local_id": 1, "ell": "Y"}, first | {"local_id": 2})
+    loader(extracts.STUDENT_EXPORTS, *listed).students()
 
     loader(
         extracts.STUDENT_EXPORTS,
@@ -49,8 +50,10 @@ def test_student_exports_pile_up_and_leavers_stay(spark, loader, warehouse):
         second | {"local_id": 3, "grade": "-1", "school_id": "900"},
     ).students()
 
-    assert rows_of(spark.table(ACCOUNTABILITY.name), "local_id", "is_ml") == [(1, False), (2, False)]
-    assert rows_of(staging.snapshot_inventory(warehouse), "snapshot_no", "row_count") == [(1, 2), (2, 4)]
+    view = spark.table("v_students_accountability")
+    assert rows_of(view, "local_id", "is_ml") == [(1, False), (2, False)]
+    snapshots = staging.snapshot_inventory(warehouse)
+    assert rows_of(snapshots, "snapshot_no", "row_count") == [(1, 2), (2, 4)]
     assert last_counts(warehouse) == {
         **{"preschool": 1, "no_id": 1, "passed": 2, "repeated_keys": 1, "surplus_rows": 1},
         "schools_with_several_names": 1,
@@ -74,8 +77,10 @@ def test_attendance_replaces_only_its_year_and_reports_it(loader, warehouse):
 
     loader(extracts.MARKS, old, old, new, new, new | {"ddate": None}).attendance()
 
-    assert rows_of(warehouse.read(tables.ATTENDANCE), "school_year", "periods") == [(2025, 1), (2026, 2)]
-    assert last_counts(warehouse) == {"rows_deleted": 2, "rows_inserted": 1, "no_date": 1, "passed": 2}
+    stored = rows_of(warehouse.read(tables.ATTENDANCE), "school_year", "periods")
+    assert stored == [(2025, 1), (2026, 2)]
+    counts = last_counts(warehouse)
+    assert counts == {"rows_deleted": 2, "rows_inserted": 1, "no_date": 1, "passed": 2}
 
 
 def test_a_strict_load_fails_before_writing(loader, warehouse):
@@ -94,8 +99,8 @@ def test_a_backfill_needs_a_year(loader):
 
 def test_a_language_domain_missing_from_the_batch_keeps_its_values(loader, warehouse):
     def level(local_id, domain, score):
-        test = {"test_year": 2026, "short_title": "WIDA ACCESS"}
-        return test | {"local_id": local_id, "title": f"Proficiency Level - {domain}", "score": score}
+        test = {"local_id": local_id, "test_year": 2026, "short_title": "WIDA ACCESS"}
+        return test | {"title": f"Proficiency Level - {domain}", "score": score}
 
     loader(extracts.WIDA_SCORES, level(1, "Oral", "2"), level(1, "Reading", "2")).wida()
     overall = (level(1, "Overall", score) for score in ("NA", "3.5", "4"))
@@ -110,7 +115,8 @@ def test_probes_that_disagree_are_quarantined(loader, warehouse):
     probe |= {"measure": "PSF", "school_name": "Mesa", "score": "11"}
     other = probe | {"ssid": "2"}
 
-    loader(extracts.PROBES, probe, probe | {"score": "12"}, other, other | {"grade": "K"}).monitoring()
+    probes = (probe, probe | {"score": "12"}, other, other | {"grade": "K"})
+    loader(extracts.PROBES, *probes).monitoring()
 
     assert rows_of(warehouse.read(tables.MONITORING), "ssid", "score") == [(1, 12)]
     held = warehouse.read(staging.quarantine_of(tables.MONITORING))

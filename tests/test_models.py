@@ -103,7 +103,8 @@ def test_the_absence_forecast_ranks_as_well_as_last_years_rate(spark):
     key = ["local_id", "school_year"]
     years = sample_table("backfill_attendance").groupby(key)[["periods", "absences"]].sum()
     years = years.reset_index()
-    pairs = years.merge(years.assign(school_year=years.school_year + 1), on=key, suffixes=("", "_0"))
+    shifted = years.assign(school_year=years.school_year + 1)
+    pairs = years.merge(shifted, on=key, suffixes=("", "_0"))
     rows = pairs.merge(found, on=key, validate="1:1")
     assert len(rows) == len(found) == len(pairs) and rows.probability.between(0, 1).all()
     assert rows.chronic.equals(10 * rows.absences >= rows.periods)
@@ -169,7 +170,8 @@ def test_there_are_as_many_profiles_as_the_points_allow(spark, levels, sizes):
 
 
 def test_profiles_of_the_sample_are_settled_ordered_and_stored(spark, warehouse):
-    found = jobs.cluster_language_profiles(spark, sample_extracts("sf0.01"), warehouse.root).toPandas()
+    sample = sample_extracts("sf0.01")
+    found = jobs.cluster_language_profiles(spark, sample, warehouse.root).toPandas()
 
     means = found.groupby("profile")[list(WIDA_SKILLS)].mean()
     gaps = np.linalg.norm(found[list(WIDA_SKILLS)].to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -199,9 +201,11 @@ def test_cut_points_lie_near_their_positions(spark):
     chance = random.Random(8)
     groups = {"K": [7.0], "1": [1.0, 2.0], "2": [chance.expovariate(0.1) for _ in range(30_000)]}
     rows = [(grade, score) for grade, scores in groups.items() for score in scores]
-    reading = frame(spark, "grade string, reading_composite_score double", [*rows, ("K", None), (None, 1.0)])
+    unusable = [("K", None), (None, 1.0)]
+    scores = frame(spark, "grade string, reading_composite_score double", rows + unusable)
+    reading = scores.selectExpr("*", "'2025-2026' AS school_year", "'End' AS benchmark_period")
 
-    cuts = score_cut_points(reading.selectExpr("*", "'y' school_year", "'End' benchmark_period")).collect()
+    cuts = score_cut_points(reading).collect()
 
     assert {row.grade: row.scored for row in cuts} == {g: len(s) for g, s in groups.items()}
     for row, percent in itertools.product(cuts, CUT_POINTS):

@@ -111,9 +111,8 @@ def test_as_of_joins_agree_with_all_pairs(spark, join, extreme, applies):
     rows = [(chance.choice([*keys, 4]), chance.choice(days)) for _ in range(150)]
     events = [tuple(map(chance.choice, (keys, days, values))) for _ in range(60)]
 
-    joined = join(
-        frame(spark, "k int, d int", rows), frame(spark, "k int, d int, v int", events), "k", "d", "v"
-    )
+    left, right = frame(spark, "k int, d int", rows), frame(spark, "k int, d int, v int", events)
+    joined = join(left, right, ["k"], "d", "v")
 
     def match(key, on):
         usable = (event for event in events if None not in (*event, on))
@@ -156,7 +155,7 @@ def test_disjoint_intervals_cover_each_day_once(spark, spans):
 
 def test_previous_value_crosses_blocks(spark):
     chance = random.Random(13)
-    rows = sorted({(chance.randrange(3), chance.randrange(6), chance.randrange(9)) for _ in range(50)})
+    rows = sorted({tuple(map(chance.randrange, (3, 6, 9))) for _ in range(50)})
 
     paired = with_previous(frame(spark, "k int, block int, v int", rows), ["k"], "block", "v")
 
@@ -173,7 +172,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     cycle = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
     edges = [*pairwise(chain), *hub, *cycle, (3000, 3000), (3001, None)]
 
-    labels = rows_of(connected_components(frame(spark, "a long, b long", edges)), "component", "node")
+    components = connected_components(frame(spark, "a long, b long", edges))
+    labels = rows_of(components, "component", "node")
 
     groups = {label: [node for _, node in rows] for label, rows in groupby(labels, lambda r: r[0])}
     assert sorted(groups.values()) == [sorted(chain), [*range(1000, 1200)], [2000, 2001, 2002]]

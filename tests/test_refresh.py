@@ -12,6 +12,7 @@ from rollbook.reports import jobs as reports
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import tables
+from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.dashboards import Dashboards
 from rollbook.warehouse.jobs import serve_dashboard_queries
 from rollbook.warehouse.store import Warehouse
@@ -81,6 +82,29 @@ def test_dashboards_follow_later_loads(spark, warehouse):
     assert rows_of(dashboards.sql(query)) == [(1,), (2,)]
 
 
+def test_the_catalog_shows_each_load_to_other_sessions(spark, warehouse):
+    publish_to_catalog(warehouse, "north_")
+    reader = spark.newSession()
+    query = "SELECT local_id, school_year FROM north_warehouse.v_students_accountability"
+    assert reader.sql(query).isEmpty()
+
+    def spells(*years):
+        schema = "local_id long, school_code string, school_year int"
+        return frame(spark, schema, [(1, "104", year) for year in years])
+
+    student = frame(spark, "local_id long, school_id int, is_active boolean", [(1, 104, True)])
+    warehouse.upsert(tables.SCHOOLS, student.select("school_id"))
+    warehouse.upsert(tables.STUDENTS, student)
+    with warehouse.log.record("enrollment"):
+        warehouse.replace_years(tables.ENROLLMENT, spells(None, 2025, 2026, 2026))
+        warehouse.replace_years(tables.ENROLLMENT, spells(2026))
+
+    assert rows_of(reader.sql(query)) == [(1, None), (1, 2025), (1, 2026)]
+    assert reader.table("north_warehouse.fact_enrollment").where("school_year = 2026").count() == 1
+    assert rows_of(reader.table("north_staging.etl_runs"), "source") == [("enrollment",)]
+    assert warehouse.read(tables.ENROLLMENT).count() == 3
+
+
 def test_an_unknown_name_to_skip_stops_everything(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="cannot skip atendance"):
         refresh(LandedSources(spark, str(tmp_path)), warehouse, skip="sis,atendance")
@@ -95,7 +119,7 @@ def test_a_failed_source_spares_the_rest_and_a_restart_loads_only_it(spark, tmp_
     land(tmp_path, extracts.HOMEROOMS, [{"local_id": 1}])
     with pytest.raises(RefreshFailed, match="failed sources: enrollment$"):
         run()
-    assert len([t for t in warehouse.stored_tables() if t.namespace == "warehouse"]) == 16
+    assert all(warehouse.folder(table).current().number for table in tables.STAR_SCHEMA)
 
     land(tmp_path, extracts.SPELLS, [{"local_id": 1, "school_year": 2026}])
     outcomes = run()
@@ -111,7 +135,7 @@ def test_a_failed_source_spares_the_rest_and_a_restart_loads_only_it(spark, tmp_
 def test_the_command_line(spark, tmp_path, warehouse, capsys):
     spell = {"local_id": 1, "school_year": 2022, "school_code": "104"}
     land(tmp_path, extracts.SPELLS, [spell, spell | {"school_year": 2026}])
-    places = ["--extracts", str(tmp_path), "--warehouse", warehouse.root]
+    places = ["--input", str(tmp_path), "--warehouse", warehouse.root]
     report = str(tmp_path / "report")
 
     assert cli.main(["refresh", *places, "--skip", ALL_BUT_TWO]) == 1

@@ -18,7 +18,7 @@ class Stream:
         self._inbox, self._checkpoint = folder / "inbox", folder / "checkpoint"
         self._inbox.mkdir()
         self._extract = extract
-        writer = follow(arrivals(spark, str(self._inbox), extract), checkpoint=str(self._checkpoint))
+        writer = follow(arrivals(spark, str(self._inbox), extract), str(self._checkpoint))
         self._writer = writer.trigger(availableNow=True)
         self._deliveries = 0
 
@@ -49,7 +49,8 @@ def stream(spark, tmp_path, warehouse):
 
 def mark(day: int, **values) -> dict:
     when = datetime(2026, 3, day)
-    return {"suniq": 1, "ddate": when, "entered_at": when, "school_year": 2026, "trkuniq": 5, **values}
+    usual = {"suniq": 1, "ddate": when, "entered_at": when, "school_year": 2026, "trkuniq": 5}
+    return usual | values
 
 
 def test_late_marks_update_their_day_even_across_years(stream, warehouse):
@@ -59,7 +60,8 @@ def test_late_marks_update_their_day_even_across_years(stream, warehouse):
     marks.deliver(mark(2, inclass=0), mark(2, inclass=0), mark(2, suniq=None))
     marks.replay_last()
 
-    stored = rows_of(warehouse.read(tables.ATTENDANCE), "date", "school_year", "term", "periods", "absences")
+    days = warehouse.read(tables.ATTENDANCE)
+    stored = rows_of(days, "date", "school_year", "term", "periods", "absences")
     assert stored == [(date(2026, 3, 2), 2026, 3, 3, 2), (date(2026, 3, 3), 2026, None, 1, 0)]
 
 
@@ -89,8 +91,8 @@ def test_a_mark_sent_again_counts_once(stream, warehouse):
 
 def test_an_older_export_never_overwrites_a_newer_one(stream, warehouse):
     exports = stream(extracts.STUDENT_EXPORTS, students.follow_students)
-    old = {"exported_at": datetime(2026, 1, 1), "school_id": "704", "school_name": "Old", "ell": "Y"}
     new = {"exported_at": datetime(2026, 2, 1), "school_id": "704", "school_name": "New"}
+    old = new | {"exported_at": datetime(2026, 1, 1), "school_name": "Old", "ell": "Y"}
 
     exports.deliver(new | {"local_id": 1}, new | {"local_id": 2})
     exports.deliver(old | {"local_id": 1}, new | {"local_id": 2, "school_id": "104"})
@@ -113,8 +115,10 @@ def test_a_median_is_over_all_deliveries_and_a_conflict_withdraws_it(spark, stre
     probes.deliver(probe(3, "1", "90", school_name="Mesa Elem"), probe(4, "2", "9", grade="K"))
     probes.replay_last()
 
-    assert rows_of(warehouse.read(tables.MONITORING), "ssid", "score", "monitor_level") == [(1, 2, 3)]
-    assert rows_of(warehouse.read(scores.MONITORING_CONFLICTS), "ssid", "grade") == [(2, None), (2, "K")]
+    stored = warehouse.read(tables.MONITORING)
+    assert rows_of(stored, "ssid", "score", "monitor_level") == [(1, 2, 3)]
+    held = warehouse.read(scores.MONITORING_CONFLICTS)
+    assert rows_of(held, "ssid", "grade") == [(2, None), (2, "K")]
 
 
 def test_a_student_who_changes_cohort_changes_the_ranks_of_both(stream, warehouse):
