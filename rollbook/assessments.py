@@ -59,6 +59,7 @@ MATH_MEASURES = (
 
 # The subjects of the state test of grades 3-8: their names in headings, and the grades tested.
 RISE_TITLES = {"ela": "ELA", "math": "Math", "science": "Science", "writing": "Writing"}
+RISE_SUBJECTS = tuple(RISE_TITLES)
 RISE_GRADES = {
     "ela": (3, 4, 5, 6, 7, 8),
     "math": (3, 4, 5, 6, 7, 8),

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 from rollbook.operators.columns import filled, stack
-from rollbook.session import checkpoint, run_together
+from rollbook.session import checkpoint
 
 _MAX_ITERATIONS = 1000
+_BROADCAST_BYTES = 8 * 2**20
 _STATE = ("diagonal", "own_weight", "effect", "residual", "direction", "direction_image")
 
 
@@ -36,14 +37,15 @@ def adjusted_scores(
         )
     )
     stays = checkpoint(_stays(scores, student_penalty))
-    movers, system = run_together(
-        results.sparkSession,
-        lambda: checkpoint(stays.where("has_moved").drop("excess", "student_excess")),
-        lambda: checkpoint(_school_system(stays, school_penalty)),
-    )
-    # Each row of the matrix has a diagonal that exceeds the rest by at least the school penalty,
-    # so no effect is further from the optimum than the largest residual over that penalty.
-    effects = _solve(system, movers, tolerance * school_penalty)
+    # Every iteration reads these, so they stay on the executors, already grouped by student.
+    movers = stays.where("has_moved").select("ssid", "school_name", "rows", "shrink")
+    movers = movers.repartition("ssid").sortWithinPartitions("ssid").persist()
+    try:
+        # In each row of the matrix the diagonal exceeds the rest by at least the school penalty,
+        # so no effect is further from the optimum than the largest residual over that penalty.
+        effects = _solve(_school_system(stays, school_penalty), movers, tolerance * school_penalty)
+    finally:
+        movers.unpersist()
     overall_mean = scores.agg(F.avg("scale_score")).scalar()
     return (
         scores.groupBy("school_name")
@@ -82,10 +84,10 @@ def _school_system(stays: DataFrame, school_penalty: float) -> DataFrame:
     )
 
 
-def _with_trial_image(state: DataFrame, movers: DataFrame) -> DataFrame:
+def _with_trial_image(state: DataFrame, movers: DataFrame, is_small: bool) -> DataFrame:
     """Add ``trial``, the residual over the diagonal, and ``trial_image``, the matrix times it."""
     trials = state.selectExpr("school_name", "residual / diagonal AS trial")
-    absorbed = movers.join(trials, "school_name").selectExpr(
+    absorbed = movers.join(F.broadcast(trials) if is_small else trials, "school_name").selectExpr(
         "school_name", "rows * shrink * sum(rows * trial) OVER (PARTITION BY ssid) AS absorbed"
     )
     merged = stack([state, absorbed]).groupBy("school_name").agg(
@@ -104,9 +106,12 @@ def _solve(state: DataFrame, movers: DataFrame, largest_residual: float) -> Data
 
     See Chronopoulos and Gear, "s-step iterative methods for symmetric linear systems" (1989).
     """
+    state = checkpoint(state)
+    # Few schools are sent to the students; many are joined by a shuffle.
+    size = state.selectExpr("coalesce(sum(octet_length(school_name) + 32), 0)").first()[0]
     last_energy = step = None
     for _ in range(_MAX_ITERATIONS):
-        state = checkpoint(_with_trial_image(state, movers))
+        state = checkpoint(_with_trial_image(state, movers, size <= _BROADCAST_BYTES))
         worst, energy, curvature = state.selectExpr(
             "max(abs(residual))", "sum(residual * trial)", "sum(trial_image * trial)"
         ).first()

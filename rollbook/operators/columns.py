@@ -1,7 +1,6 @@
 """Choosing, renaming and aligning columns."""
 
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +43,12 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name, with null where a frame lacks a column."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Halving keeps Spark from analyzing an ever longer union once for each frame.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def filled(rows: DataFrame, *names: str) -> DataFrame:

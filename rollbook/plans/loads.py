@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
 from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
@@ -69,7 +70,7 @@ class Loader:
             self._run(
                 entry,
                 lambda: self.warehouse.upsert(tables.SCHOOLS, students.schools(exports)),
-                lambda: _misnamed_schools(exports),
+                lambda: self._report_misnamed_schools(exports),
             )
 
     def students(self, latest_only: bool = True) -> None:
@@ -91,7 +92,7 @@ class Loader:
                 store,
                 lambda: staging.archive_students(self.warehouse, exports, entry.started_at, once),
                 lambda: students.screen(exports).counts(["exported_at", "local_id"]),
-                lambda: _misnamed_schools(exports),
+                lambda: self._report_misnamed_schools(exports),
             )
 
     def homerooms(self) -> None:
@@ -197,10 +198,10 @@ class Loader:
                 lambda: aspire_plus.screen(files).counts(tables.ASPIRE_PLUS.key),
             )
 
-    def rise(self, subjects: Sequence[str] = tuple(tables.RISE)) -> None:
+    def rise(self, subjects: Sequence[str] = RISE_SUBJECTS) -> None:
         """Upsert subjects of the state test of grades 3-8. One without rows changes nothing."""
         with self._load("rise", [tables.RISE[subject] for subject in subjects]) as entry:
-            files = self.sources.rise_files(self.settings.state_test_years)
+            files = self.sources.rise_files(self.settings.state_test_years, subjects)
 
             def store(subject: str) -> int:
                 return self.warehouse.upsert(tables.RISE[subject], rise.results(files, subject))
@@ -258,12 +259,12 @@ class Loader:
         entry.counts["rows_inserted"] = replaced.rows_inserted
         return replaced.rows_inserted
 
+    def _report_misnamed_schools(self, exports: DataFrame) -> None:
+        misnamed = students.schools_with_several_names(exports)
+        self.warehouse.replace(staging.MISNAMED_SCHOOLS, misnamed)
+
     def _quarantine(self, table: Table, rows: DataFrame) -> None:
         staging.quarantine(self.warehouse, table, rows)
 
     def _years(self, years: Sequence[int] | None) -> Sequence[int]:
         return [self.settings.school_year] if years is None else years
-
-
-def _misnamed_schools(exports: DataFrame) -> dict[str, int]:
-    return {"schools_with_several_names": students.schools_with_several_names(exports).count()}

@@ -74,8 +74,9 @@ class Preview:
                 absent = {name: F.lit(None) for name in table.columns.keys() - set(rows.columns)}
                 return conform(rows.withColumns(absent), table.columns)
             case tables.RISE_ELA | tables.RISE_MATH | tables.RISE_SCIENCE | tables.RISE_WRITING:
-                files = sources.rise_files(settings.state_test_years)
-                return rise.results(files, _RISE_SUBJECTS[table])
+                subject = _RISE_SUBJECTS[table]
+                files = sources.rise_files(settings.state_test_years, [subject])
+                return rise.results(files, subject)
             case tables.TOSCRF:
                 sheets = sources.fluency_sheets(settings.fluency_workbooks)
                 return toscrf.ranked(toscrf.entries(sheets))

@@ -38,25 +38,31 @@ def cell_readability(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     pairs = ", ".join(f"'{name}', `{name}`" for name in types)
     cells = rows.selectExpr("file_name", f"stack({len(types)}, {pairs}) AS (column_name, cell)")
-    readers = [
+    is_readable = [
         F.when(
-            F.expr(f"column_name IN ({', '.join(repr(n) for n in types if types[n] == sql_type)})"),
+            F.col("column_name").isin([name for name in types if types[name] == sql_type]),
             read_as("cell", sql_type).isNotNull(),
         )
         for sql_type in dict.fromkeys(types.values())
     ]
-    classified = (
-        cells.groupBy("file_name", "column_name", "cell")
+    texts = (
+        filled(cells, "cell")
+        .groupBy("file_name", "column_name", "cell")
         .count()
-        .withColumns({"missing": F.isnull(text("cell")), "readable": F.coalesce(*readers)})
-        .selectExpr("*", "NOT (missing OR readable) AS unreadable")
+        .withColumn("readable", F.when(F.isnotnull(text("cell")), F.coalesce(*is_readable)))
     )
-    return classified.groupBy("file_name", "column_name").agg(
-        *(
-            F.expr(f"sum(if({kind}, count, 0)) AS {kind}_cells")
-            for kind in ("missing", "readable", "unreadable")
-        ),
-        F.expr("min_by(cell, (-count, cell)) FILTER (WHERE unreadable) AS top_unreadable"),
+    # Most cells are null. They are not counted one by one but follow from the file's size.
+    sizes = rows.groupBy("file_name").agg(F.expr("count(*) AS file_rows"))
+    columns = sizes.withColumn("column_name", F.explode(F.lit(list(types))))
+    return (
+        stack([texts, columns])
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.expr("sum(file_rows) - sum(if(readable IS NULL, 0, count)) AS missing_cells"),
+            F.expr("sum(if(readable, count, 0)) AS readable_cells"),
+            F.expr("sum(if(NOT readable, count, 0)) AS unreadable_cells"),
+            F.expr("min_by(cell, (-count, cell)) FILTER (WHERE NOT readable) AS top_unreadable"),
+        )
     )
 
 

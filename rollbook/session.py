@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, and typing a wide export would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The refresh runs more plans at once than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,14 +6,14 @@ orders files, and ``row_id`` rises with a row's place in its file.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from rollbook.assessments import ACT_SECTIONS
+from rollbook.assessments import ACT_SECTIONS, RISE_SUBJECTS
 from rollbook.operators.columns import stack
 from rollbook.warehouse import tables
 from rollbook.warehouse.tables import alike
@@ -187,10 +187,13 @@ class Sources(ABC):
         """The yearly files, named like ``24-25.csv``, of the state test of grades 9 and 10."""
 
     @abstractmethod
-    def rise_files(self, years: Sequence[str] | None = None) -> DataFrame:
+    def rise_files(
+        self, years: Sequence[str] | None = None, subjects: Collection[str] = RISE_SUBJECTS
+    ) -> DataFrame:
         """Files of the state test of grades 3-8, named like ``24-25/ela3.csv``.
 
         Their columns differ by grade and year, so they come as ``cells`` of heading and text.
+        Files of other than the given ``subjects`` may be left out.
         """
 
     @abstractmethod

@@ -1,11 +1,11 @@
 """Raw extracts that have been landed as Parquet, one ``{name}.parquet`` for each."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.assessments import TOSCRF_WINDOWS, WIDA_TEST
+from rollbook.assessments import RISE_SUBJECTS, TOSCRF_WINDOWS, WIDA_TEST
 from rollbook.errors import SourceError
 from rollbook.operators.columns import require_columns
 from rollbook.settings import checked_years
@@ -96,7 +96,9 @@ class LandedSources(Sources):
             files = files.where(F.col("file_name").isin([f"{year}.csv" for year in years]))
         return self._delivered(files, "yearly file of the grade 9-10 test")
 
-    def rise_files(self, years: Sequence[str] | None = None) -> DataFrame:
+    def rise_files(
+        self, years: Sequence[str] | None = None, subjects: Collection[str] = RISE_SUBJECTS
+    ) -> DataFrame:
         files = self.whole(extracts.RISE_FILES).where(F.col("file_name").rlike(RISE_PATH))
         if years is not None:
             files = files.where(F.substring_index("file_name", "/", 1).isin(list(years)))

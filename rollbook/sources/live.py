@@ -13,13 +13,13 @@ see the same rows in the same order, and put no further strain on the source.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.assessments import RISE_MANIFEST, TOSCRF_WINDOWS
+from rollbook.assessments import RISE_MANIFEST, RISE_SUBJECTS, TOSCRF_WINDOWS
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem
 from rollbook.operators.columns import require_columns, stack
@@ -113,12 +113,15 @@ class LiveSources(Sources):
         rows = read_year_files(self.spark, folder, headings.ASPIRE_PLUS, optional, years)
         return self._landed(rows)
 
-    def rise_files(self, years: Sequence[str] | None = None) -> DataFrame:
+    def rise_files(
+        self, years: Sequence[str] | None = None, subjects: Collection[str] = RISE_SUBJECTS
+    ) -> DataFrame:
         folder = f"{self.folder}/rise"
         listed = FileSystem(self.spark, folder).glob(folder, "*")
         found = [e.name for e in listed if e.is_folder and (years is None or e.name in years)]
         _some(found, "year folder", folder)
-        manifest = [f"{year}/{name}" for year in found for name in RISE_MANIFEST]
+        names = [name for name, (subject, _) in RISE_MANIFEST.items() if subject in subjects]
+        manifest = {f"{year}/{name}" for year in found for name in names}
         scans = scan_by_header(self.spark, find_csv(self.spark, folder, "*/*.csv", only=manifest))
         frames = [_with_cells(*scan) for scan in scans]
         if not frames:

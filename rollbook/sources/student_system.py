@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_TEST
-from rollbook.operators.columns import select_renamed
-from rollbook.settings import checked_years
+from rollbook.operators.columns import select_renamed, stack
+from rollbook.settings import DEFAULTS, Settings, checked_years
 from rollbook.sources.database import Database
 from rollbook.sources.extracts import HOMEROOMS, MARKS, SPELLS, WIDA_SCORES, Extract
 from rollbook.sources.headings import DATABASE_COLUMNS
@@ -51,6 +51,25 @@ class StudentSystem:
     def marks(self, years: Sequence[int]) -> DataFrame:
         return self._extract(MARKS, "suniq", checked_years(years))
 
+    def control_totals(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """Rows and students per source and year of a backfill, to reconcile the loads with."""
+        years = settings.backfill_years
+        extracted = {
+            "homeroom": (self.homerooms(), settings.school_year, "local_id"),
+            "wida": (self.wida_scores(), "test_year", "local_id"),
+            "enrollment": (self.spells(years), "school_year", "local_id"),
+            "attendance": (self.marks(years), "school_year", "suniq"),
+        }
+        students = stack(
+            rows.selectExpr(
+                f"'{source}' AS source", f"int({year}) AS school_year", f"string({id_column}) AS id"
+            )
+            for source, (rows, year, id_column) in extracted.items()
+        )
+        return students.groupBy("source", "school_year").agg(
+            F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS student_count")
+        )
+
     def _extract(self, extract: Extract, student: str, years: Sequence[int] = ()) -> DataFrame:
         """Only the columns that a load needs, read in ranges of the student id."""
         relation = self.relations.get(extract.name, extract.name)

@@ -70,6 +70,7 @@ def schools(exports: DataFrame) -> DataFrame:
 
 
 def schools_with_several_names(exports: DataFrame) -> DataFrame:
-    """The school ids that one export names in more than one way, with the ``count`` of names."""
+    """The school ids that one export names in more than one way, with the number of ``names``."""
     names = school_mentions(exports).drop("row_id").distinct()
-    return names.groupBy("exported_at", "school_id").count().where("count > 1")
+    counted = names.groupBy("exported_at", "school_id").agg(F.expr("count(*) AS names"))
+    return counted.where("names > 1")

@@ -17,6 +17,13 @@ _SNAPSHOT_COLUMNS = {"snapshot_at": "timestamp", "row_id": "bigint"}
 STUDENT_SNAPSHOTS = Table("sis_students", _SNAPSHOT_COLUMNS, namespace=STAGING, by_year=False)
 BENCHMARK_SNAPSHOT = replace(STUDENT_SNAPSHOTS, name="acadience_benchmarks")
 
+# The school ids that the last loaded exports name in more than one way, with the number of ways.
+MISNAMED_SCHOOLS = Table(
+    "schools_with_several_names",
+    {"exported_at": "timestamp_ntz", "school_id": "int", "names": "bigint"},
+    namespace=STAGING,
+)
+
 
 def archive_students(
     warehouse: Warehouse, raw: DataFrame, at: datetime, receipt: Receipt | None = None

@@ -6,7 +6,7 @@ table as it was, and years that a batch does not touch are neither read nor rewr
 """
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -101,24 +101,15 @@ class Warehouse:
             if not key:
                 raise ValueError(f"{table.name} has no key to upsert by")
             incoming, row_count = self._write_checked(change, table, batch)
+            if not row_count:
+                change.publish(receipt=receipt)
+                return 0
             years = incoming.years
             if "school_year" not in key:
                 years |= change.years_holding(incoming.rows.select(*key))
-            touched = before.folders_of(years) if row_count else []
-            is_partial = len(incoming.rows.columns) < len(before.columns)
-            added = incoming.folders
-            if touched:
-                stored = change.stored(touched)
-                untouched = stored.join(incoming.rows, key, "left_anti")
-                if combine:
-                    combined = combine(stored.join(incoming.rows, key, "left_semi"), incoming.rows)
-                    merged = untouched.unionByName(conform(combined, before.columns))
-                    added = change.write(merged).folders
-                elif is_partial:
-                    added = change.write(overlay(stored, incoming.rows, key)).folders
-                else:
-                    added = [*added, *change.write(untouched).folders]
-            change.publish(added if row_count else (), touched, receipt=receipt)
+            touched = before.folders_of(years)
+            added = _merged(change, touched, incoming, combine) if touched else incoming.folders
+            change.publish(added, touched, receipt=receipt)
         return row_count
 
     def replace_matching(self, table: Table, scope: DataFrame, batch: DataFrame) -> int:
@@ -135,17 +126,13 @@ class Warehouse:
 
     def replace_years(self, table: Table, batch: DataFrame) -> Replaced:
         """Replace every school year that the batch has rows for; null counts as one year."""
+        if not table.by_year or table.columns.get("school_year") != "int":
+            raise ValueError(f"{table.name} does not have a folder for each integer year")
         with self.change(table) as change:
-            incoming, row_count = self._write_checked(change, table, batch)
+            incoming, row_count = self._write_checked(change, table, batch, needs=["school_year"])
             touched = change.before.folders_of(incoming.years)
-            deleted, added = change.stored(touched), incoming.folders
-            if touched and None in incoming.years:
-                # Null and irregular years share a folder, so only a part of that one may go.
-                stored, years = deleted, incoming.rows.select("school_year").distinct()
-                same_year = stored.school_year.eqNullSafe(years.school_year)
-                deleted = stored.join(years, same_year, "left_semi")
-                added = [*added, *change.write(stored.join(years, same_year, "left_anti")).folders]
-            change.publish(added, touched)
+            change.publish(incoming.folders, touched)
+        deleted = change.stored(touched)
         return Replaced(deleted.count() if touched else 0, row_count, deleted, incoming.rows)
 
     def append(self, table: Table, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -189,13 +176,15 @@ class Warehouse:
                 unused += [load.path] if len(old) == len(years) else old
         return unused
 
-    def _write_checked(self, change: Change, table: Table, batch: DataFrame) -> tuple[Written, int]:
+    def _write_checked(
+        self, change: Change, table: Table, batch: DataFrame, needs: Sequence[str] = ()
+    ) -> tuple[Written, int]:
         """Stage a batch and enforce the table's rules on it; returns it with its size."""
         before, offered = change.before, batch.columns
         unknown = [name for name in offered if name not in before.columns]
         if unknown:
             raise InvalidBatch(f"{table.name} has no columns {', '.join(unknown)}; migrate it")
-        absent = [name for name in (*before.key, *table.required) if name not in offered]
+        absent = [name for name in (*before.key, *table.required, *needs) if name not in offered]
         if absent:
             raise InvalidBatch(f"{table.name} needs the columns {', '.join(absent)}")
 
@@ -209,3 +198,18 @@ class Warehouse:
                     problem = f"{column} {orphan[column]}, which is not in {parent.name}"
                     raise InvalidBatch(f"{table.name} refuses {problem}", check.rows)
         return incoming, check.rows
+
+
+def _merged(
+    change: Change, touched: Sequence[str], incoming: Written, combine: Combine | None
+) -> list[str]:
+    """Write what takes the place of the touched folders after an upsert; returns its folders."""
+    stored, batch, key = change.stored(touched), incoming.rows, list(change.before.key)
+    untouched = stored.join(batch, key, "left_anti")
+    if combine:
+        combined = combine(stored.join(batch, key, "left_semi"), batch)
+        return change.write(untouched.unionByName(conform(combined, change.before.columns))).folders
+    if len(batch.columns) < len(stored.columns):
+        return change.write(overlay(stored, batch, key)).folders
+    # Whole rows are published as they were staged, so the batch is written only once.
+    return [*incoming.folders, *change.write(untouched).folders]

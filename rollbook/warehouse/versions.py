@@ -27,10 +27,6 @@ from rollbook.warehouse.tables import Table
 
 _VERSION_FILE = "{:010d}.json"
 FIRST_VERSION = _VERSION_FILE.format(1)
-
-# Some sources hold free text as their year. Text that makes no safe folder name shares the
-# folder that Spark gives to null.
-_YEAR_FOLDER = r"CASE WHEN string(school_year) RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -79,6 +75,17 @@ def year_of(folder: str) -> str | None:
     return None if year in ("", _NULL_FOLDER) else year
 
 
+def _year_folder(sql_type: str) -> str:
+    """The expression that picks a row's folder.
+
+    Some sources hold free text as their year. Text that makes no safe folder name shares the
+    folder that Spark gives to null.
+    """
+    if sql_type != "string":
+        return "school_year"
+    return r"CASE WHEN school_year RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
+
+
 def _schema(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
@@ -148,23 +155,23 @@ class Change:
             return {None}
         if "school_year" not in scope.columns:
             scope = self.stored(self.before.folders).join(scope, scope.columns, "left_semi")
-        years = scope.selectExpr(f"string({_YEAR_FOLDER}) AS year").distinct()
-        return {row.year for row in years.collect()}
+        years = scope.selectExpr(f"string({_year_folder(self.before.columns['school_year'])})")
+        return {year for (year,) in years.distinct().collect()}
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
-        files = self._folder.files
+        files, columns = self._folder.files, dict(rows.dtypes)
         load = files.new_folder(f"{self._folder.data}/load=")
         self._unpublished.append(load)
-        if self._folder.table.by_year and "school_year" in rows.columns:
-            by_year = rows.selectExpr("*", f"{_YEAR_FOLDER} AS year_folder")
+        if self._folder.table.by_year and "school_year" in columns:
+            by_year = rows.selectExpr("*", f"{_year_folder(columns['school_year'])} AS year_folder")
             by_year.write.partitionBy("year_folder").parquet(load.path)
             years = files.glob(load.path, "year_folder=*")
             folders = [f"{load.name}/{year.name}" for year in years]
         else:
             rows.write.parquet(load.path)
             folders = [load.name]
-        return Written(self._folder.scan(dict(rows.dtypes), folders), folders)
+        return Written(self._folder.scan(columns, folders), folders)
 
     def publish(
         self,

@@ -15,17 +15,18 @@ from tests.support import frame, in_order, rows_of
 
 ABC = {name: name.upper() for name in "abc"}
 PIECES = ('"', '""', ",", "\n", "\n\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "x", "é読", "NA")
+PIECES += tuple(map(chr, (0, 0x1A, 0x85, 0x2028, 0xFEFF, 0x1F600)))
 
 both_readers = pytest.mark.parametrize(
     "one_task_bytes", [ONE_TASK_BYTES, 0], ids=["whole", "split"]
 )
 
 
-def awkward_rows(count: int, pieces=PIECES) -> list[tuple[str, ...]]:
+def awkward_rows(count: int) -> list[tuple[str, ...]]:
     chance = random.Random(count)
 
     def cell():
-        return "".join(chance.choices(pieces, k=chance.choice([0, 1, 1, 2, 3, 9, 400])))
+        return "".join(chance.choices(PIECES, k=chance.choice([0, 1, 1, 2, 3, 9, 400])))
 
     return [(cell(), cell(), cell()) for _ in range(count)]
 

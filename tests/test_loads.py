@@ -54,10 +54,9 @@ def test_student_exports_pile_up_and_leavers_stay(spark, loader, warehouse):
     assert rows_of(view, "local_id", "is_ml") == [(1, False), (2, False)]
     snapshots = staging.snapshot_inventory(warehouse)
     assert rows_of(snapshots, "snapshot_no", "row_count") == [(1, 2), (2, 4)]
-    assert last_counts(warehouse) == {
-        **{"preschool": 1, "no_id": 1, "passed": 2, "repeated_keys": 1, "surplus_rows": 1},
-        "schools_with_several_names": 1,
-    }
+    assert rows_of(warehouse.read(staging.MISNAMED_SCHOOLS), "school_id", "names") == [(104, 2)]
+    dropped, dual_enrolled = {"preschool": 1, "no_id": 1}, {"repeated_keys": 1, "surplus_rows": 1}
+    assert last_counts(warehouse) == {"passed": 2, **dropped, **dual_enrolled}
 
 
 def test_homerooms_without_a_clear_key_are_quarantined(loader, warehouse):

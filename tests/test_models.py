@@ -31,7 +31,9 @@ def sample_table(name: str) -> pd.DataFrame:
     return run_sql(plain_sql(name), sample_extracts("sf0.01")).to_pandas()
 
 
-def test_school_effects_are_the_exact_ridge_solution(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["few schools", "many schools"])
+def test_school_effects_are_the_exact_ridge_solution(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("rollbook.models.school_effects._BROADCAST_BYTES", broadcast_bytes)
     chance, schools = random.Random(2), [*"abcdef", "online", "online", "online"]
     students = [*range(1, 50), *[0] * 20]
     usable = [

@@ -127,7 +127,7 @@ def test_a_student_needs_a_known_school_or_none(spark, warehouse):
     assert warehouse.upsert(STUDENTS, students.where("local_id < 3")) == 2
 
 
-@pytest.mark.parametrize("mode", [Warehouse.upsert, Warehouse.replace_years, Warehouse.replace])
+@pytest.mark.parametrize("mode", [Warehouse.upsert, Warehouse.replace])
 def test_a_write_that_fails_half_way_changes_nothing(loaded, scores, mode):
     batch = failing(scores((1, "25-26", 0, 0), (2, "25-26", 0, 0)).repartition(2), "a")
 
@@ -175,6 +175,20 @@ def test_replacing_years(warehouse, spells):
     assert rows_of(warehouse.read(SPELLS)) == [(1, 2025), (4, -1), (5, 2026), (5, 2026), (6, None)]
 
 
+def test_a_failed_replacement_keeps_the_stored_year(warehouse, spells):
+    warehouse.replace_years(SPELLS, spells((7, 2026)))
+
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_years(SPELLS, failing(spells((1, 2026), (2, 2026)).repartition(2), "id"))
+
+    assert rows_of(warehouse.read(SPELLS)) == [(7, 2026)]
+
+
+def test_years_of_free_text_cannot_be_replaced(warehouse, scores):
+    with pytest.raises(ValueError, match="integer year"):
+        warehouse.replace_years(SCORES, scores())
+
+
 def test_replace_matching_can_delete(loaded, scores):
     scope = scores(*STORED[:2]).select(*SCORES.key)
 
