@@ -15,6 +15,7 @@ from rollbook.operators.columns import filled, stack
 from rollbook.session import checkpoint
 
 _MAX_ITERATIONS = 1000
+_ROWS_PER_TASK = 100_000
 _BROADCAST_BYTES = 8 * 2**20
 _STATE = ("diagonal", "own_weight", "effect", "residual", "direction", "direction_image")
 
@@ -39,7 +40,8 @@ def adjusted_scores(
     stays = checkpoint(_stays(scores, student_penalty))
     # Every iteration reads these, so they stay on the executors, already grouped by student.
     movers = stays.where("has_moved").select("ssid", "school_name", "rows", "shrink")
-    movers = movers.repartition("ssid").sortWithinPartitions("ssid").persist()
+    tasks = movers.count() // _ROWS_PER_TASK + 1
+    movers = movers.repartition(tasks, "ssid").sortWithinPartitions("ssid").persist()
     try:
         # In each row of the matrix the diagonal exceeds the rest by at least the school penalty,
         # so no effect is further from the optimum than the largest residual over that penalty.

@@ -24,6 +24,7 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.opening import open_sources
 from rollbook.transforms.benchmarks import COHORT, COMPOSITES
 from rollbook.warehouse import tables, views
+from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -225,13 +226,17 @@ def refresh_warehouse(
     school_year: int = DEFAULTS.school_year,
     skip: str | Iterable[str] = (),
     raise_on_failure: bool = False,
+    catalog_prefix: str | None = None,
 ) -> DataFrame:
     """Run the nightly refresh and return its rows of the run log, one per source.
 
     A failed source shows in its ``status``; with ``raise_on_failure`` it is an error as well.
+    With a ``catalog_prefix``, even an empty one, both namespaces also appear in Spark's catalog.
     """
     warehouse, run_id = Warehouse(spark, warehouse_dir), uuid.uuid4().hex
     settings = replace(DEFAULTS, school_year=school_year)
+    if catalog_prefix is not None:
+        publish_to_catalog(warehouse, catalog_prefix, settings)
     try:
         with open_sources(spark, data_dir) as sources:
             refresh(sources, warehouse, settings, skip, run_id)

@@ -11,8 +11,8 @@ from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
 from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.exports import latest_export
 from rollbook.sources.extracts import Sources
-from rollbook.sources.landed import latest
 from rollbook.transforms import (
     act,
     aspire_plus,
@@ -150,7 +150,7 @@ class Loader:
         """
         with self._load("acadience") as entry:
             exports = self.sources.benchmark_exports(latest_only)
-            newest = exports if latest_only else latest(exports, "file_name")
+            newest = exports if latest_only else latest_export(exports, "file_name")
             self._store_benchmarks(
                 entry,
                 exports,

@@ -10,17 +10,13 @@ from rollbook.errors import SourceError
 from rollbook.operators.columns import require_columns
 from rollbook.settings import checked_years
 from rollbook.sources import extracts
+from rollbook.sources.exports import latest_export
 from rollbook.sources.extracts import Extract, Sources
 
 # The file name of a state test result: one year folder, and the file in it.
 RISE_PATH = r"^([^/]+)/([^/]*)\z"
 
 
-def latest(rows: DataFrame, by: str) -> DataFrame:
-    """The rows that hold the greatest value of a column: those of the newest export."""
-    return rows.where(F.col(by) == rows.agg(F.max(by)).scalar())
-
-
 def window_tabs(sheets: DataFrame, workbooks: Sequence[str]) -> DataFrame:
     """The rows of the chosen workbooks' window tabs; teachers add tabs of their own."""
     return sheets.where(
@@ -52,7 +48,7 @@ class LandedSources(Sources):
 
     def student_exports(self, latest_only: bool = False) -> DataFrame:
         exports = self.whole(extracts.STUDENT_EXPORTS)
-        return latest(exports, "exported_at") if latest_only else exports
+        return latest_export(exports, "exported_at") if latest_only else exports
 
     def homerooms(self) -> DataFrame:
         return self.whole(extracts.HOMEROOMS).selectExpr(*extracts.HOMEROOMS.required)
@@ -68,7 +64,7 @@ class LandedSources(Sources):
 
     def benchmark_exports(self, latest_only: bool = False) -> DataFrame:
         exports = self._files(extracts.BENCHMARK_FILES, "export/")
-        return latest(exports, "file_name") if latest_only else exports
+        return latest_export(exports, "file_name") if latest_only else exports
 
     def benchmark_history(self) -> DataFrame:
         return self._files(extracts.BENCHMARK_FILES, "history/")
@@ -82,7 +78,7 @@ class LandedSources(Sources):
 
     def act_roster(self) -> DataFrame:
         rosters = self._delivered(self._files(extracts.ACT_FILES, "act_", ".csv"), "roster file")
-        newest = latest(rosters, "file_name")
+        newest = latest_export(rosters, "file_name")
         return newest.selectExpr("file_name", "row_id", *extracts.ROSTER_COLUMNS)
 
     def act_crosswalks(self) -> DataFrame:

@@ -12,6 +12,7 @@ from rollbook.operators.dedup import rows_sharing_key
 from rollbook.operators.lookup import lookup
 from rollbook.operators.ranking import with_standing
 from rollbook.reports import jobs as reports
+from rollbook.sources.landed import LandedSources
 from tests.support import sample_extracts
 
 ROWS = 90_000
@@ -67,6 +68,12 @@ def test_attendance_reports_push_years_down_and_skip_unused_columns(spark, capsy
     assert "istardy" not in plan and "entered_at" not in plan
 
 
+def test_the_nightly_load_skips_older_exports(spark, capsys):
+    latest = LandedSources(spark, sample_extracts("sf0.001")).student_exports(latest_only=True)
+
+    assert "GreaterThanOrEqual(row_id" in plan_of(latest, capsys)
+
+
 def test_a_report_that_reads_no_rank_computes_none(spark, capsys):
     plan = plan_of(reports.approx_score_cut_points(spark, sample_extracts("sf0.001")), capsys)
 
