@@ -109,7 +109,7 @@ def scan_by_header(
 ) -> Iterator[tuple[tuple[str, ...], list[str], DataFrame]]:
     """Scans of the files, each with its header and file names. Cells are ``_c0``, ``_c1``, ...
 
-    A short row has nulls at its end. A row with too many cells fails the job that reads it.
+    A short row has nulls at its end. Too many cells, or broken quoting, fail the job that reads it.
     """
     alike = defaultdict(list)
     for file in files:
@@ -137,19 +137,21 @@ def _scan_whole_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFram
         **csv_records.DIALECT,
         header=True,
         multiLine=True,
+        unescapedQuoteHandling="RAISE_ERROR",
         lineSep=model.line_end,
         enforceSchema=not checked,
         columnNameOfCorruptRecord="_uneven",
     ).csv([as_glob(file.path) for file in files], schema)
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    # One task reads a whole file, so its row counter, the low 33 bits of this id, keeps the order.
+    order = "monotonically_increasing_id()"
     if model.has_parts:
         path = f"regexp_replace({path}, '/[^/]*$', '')"
-    numbered = rows.selectExpr(
-        "*",
-        f"substring_index({path}, '/', {-model.name.count('/') - 1})",
-        "monotonically_increasing_id()",
-    ).toDF(*positions, "_uneven", "file_name", "row_order")
-    return numbered.where(csv_records.has_no_surplus("_uneven", width)).drop("_uneven")
+        part = "bigint('0' || regexp_extract(_metadata.file_name, '^part-([0-9]{0,9})'))"
+        order = f"shiftleft({part}, 33) + {order} % shiftleft(1L, 33)"
+    name = f"substring_index({path}, '/', {-model.name.count('/') - 1})"
+    rows = rows.selectExpr("*", name, order).toDF(*positions, "_uneven", "file_name", "row_order")
+    return rows.where(csv_records.is_at_most_short("_uneven", width)).drop("_uneven")
 
 
 def _header(start: bytes, skip_lines: int, name: str) -> tuple[tuple[str, ...], str]:

@@ -60,9 +60,18 @@ def split_cells(records: DataFrame, width: int) -> DataFrame:
     return parsed.where(_refuse(F.col(f"_c{width}"))).drop(f"_c{width}")
 
 
-def has_no_surplus(record: str, width: int) -> Column:
-    """True for a null record or one of at most ``width`` cells; an error for any other."""
-    return F.isnull(record) | _refuse(_cells(record, width + 1)[f"_c{width}"])
+def is_at_most_short(record: str, width: int) -> Column:
+    """True for a null record or one that merely lacks cells; an error for any other."""
+    unclosed = F.raise_error(F.lit("unclosed quote in a CSV row"))
+    return (
+        F.when(F.isnull(record), True)
+        .when(F.expr(_has_odd_quotes(record)), unclosed)
+        .otherwise(_refuse(_cells(record, width + 1)[f"_c{width}"]))
+    )
+
+
+def _has_odd_quotes(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
 
 
 def _cells(record: str, width: int) -> Column:
@@ -81,7 +90,7 @@ def _lines(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
         "value AS line",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
+        f"{_has_odd_quotes('value')} AS is_odd",
         r"value IN ('', '\r') AS is_blank",
     )
     body = lines.selectExpr("*", f"row_number() OVER ({_IN_BLOCK}) AS line_no").where(

@@ -38,9 +38,11 @@ class StudentSystem:
         A view need not have a row order. Without one, repeats that disagree are settled by a hash
         of the score, which is arbitrary but the same every night.
         """
-        scores = self._extract(WIDA_SCORES, "local_id").where(F.col("short_title") == WIDA_TEST)
-        # The database may ignore case and trailing spaces, so Spark compares the bytes as well.
-        scores = scores.where(F.encode("short_title", "utf-8") == F.lit(WIDA_TEST.encode()))
+        # A database may ignore case and trailing spaces, so it only narrows the rows down and
+        # Spark compares the bytes.
+        is_near = F.col("short_title").startswith(WIDA_TEST)
+        is_exact = F.col("short_title").cast("binary") == F.lit(WIDA_TEST.encode())
+        scores = self._extract(WIDA_SCORES, "local_id").where(is_near & is_exact)
         if "row_id" in scores.columns:
             return scores
         return scores.withColumn("row_id", F.xxhash64("score"))

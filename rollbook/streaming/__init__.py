@@ -4,4 +4,6 @@ Each ``follow_*`` function takes a streaming DataFrame and returns a writer for
 a trigger and start. Rows may come in any order and none is ever too late, so there are no
 watermarks. What has to be remembered therefore lives in warehouse tables, where it costs no
 executor memory, except for the absence alerts, whose state is small.
+
+A table is fed either by its stream or by the nightly refresh, so skip a streamed source there.
 """

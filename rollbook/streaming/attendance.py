@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollbook.operators.columns import filled, stack
 from rollbook.settings import DEFAULTS, checked_years
 from rollbook.sources.extracts import MARKS
-from rollbook.streaming.deliveries import for_each_delivery
+from rollbook.streaming.deliveries import for_each_delivery, within_days_of
 from rollbook.transforms.attendance import add_days, student_days
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import ATTENDANCE, STAGING, Table, alike
@@ -109,12 +109,11 @@ def follow_late_marks(marks: DataFrame, warehouse: Warehouse, checkpoint: str) -
     """Keep :func:`weekly_delays` current, counting a mark that is sent again only once.
 
     A repeat has the same time of entry, so a delivery is compared only with the earlier marks of
-    its own span of days, and Parquet's statistics skip the rest of the history.
+    its own span of days.
     """
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
-        first, last = delivery.selectExpr("min(entered_on)", "max(entered_on)").first()
-        seen = warehouse.read(SEEN_MARKS).where(F.col("entered_on").between(first, last))
+        seen = within_days_of(warehouse.read(SEEN_MARKS), delivery, "entered_on")
         new = (
             stack([seen, delivery])
             .groupBy(*_SEEN_COLUMNS)

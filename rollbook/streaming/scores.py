@@ -10,10 +10,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.operators.lookup import lookup
 from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.landed import window_tabs
-from rollbook.streaming.deliveries import for_each_delivery
+from rollbook.streaming.deliveries import for_each_delivery, within_days_of
 from rollbook.transforms import monitoring, toscrf
 from rollbook.warehouse.staging import quarantine_of
 from rollbook.warehouse.store import Warehouse
@@ -41,7 +42,8 @@ def follow_monitoring(
         arrived = monitoring.cleaned(delivery, aliases)
         warehouse.append(SINGLE_PROBES, arrived, receipt)
         new_keys = arrived.select(*MONITORING.key).distinct()
-        touched = warehouse.read(SINGLE_PROBES).join(new_keys, list(MONITORING.key), "left_semi")
+        recent = within_days_of(warehouse.read(SINGLE_PROBES), arrived, "assessment_date")
+        touched = lookup(recent, new_keys, MONITORING.key, "left_semi")
         with materialized(monitoring.medians(touched), "medians") as days:
             keys = days.select(*MONITORING.key)
             settled, disputed = monitoring.undisputed(days), monitoring.disputed(days)

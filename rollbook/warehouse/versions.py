@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import WriteConflict
-from rollbook.filesystem import FileSystem, OwnFolder
+from rollbook.filesystem import FileSystem, OwnFolder, as_glob
 from rollbook.operators.columns import stack
 from rollbook.warehouse.tables import Table
 
@@ -112,8 +112,8 @@ class TableFolder:
             nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
             return self.spark.range(0).selectExpr(*nulls)
         schema = _schema(columns)
-        by_year = [f"{self.data}/{folder}" for folder in folders if year_of(folder)]
-        others = [f"{self.data}/{folder}" for folder in folders if not year_of(folder)]
+        by_year = [as_glob(f"{self.data}/{folder}") for folder in folders if year_of(folder)]
+        others = [as_glob(f"{self.data}/{folder}") for folder in folders if not year_of(folder)]
         scans = []
         if by_year:
             partitioned = f"{schema}, load string, year_folder {columns['school_year']}"

@@ -81,6 +81,16 @@ def test_a_folder_of_parts_is_one_export(spark, tmp_path):
     assert rows_of(read, "file_name", *ABC) == expected
 
 
+def test_parts_come_in_the_order_of_their_numbers(spark, tmp_path):
+    parts = {"part-9": ["111"], "part-10": ["222", "333", "444"], "part-11": ["555", "666"]}
+    for name, rows in parts.items():
+        write(tmp_path / "export.csv" / name, ["ABC", *rows])
+
+    read = read_csv(spark, find_csv(spark, str(tmp_path), "*.csv"), ABC)
+
+    assert [a for a, b, c in in_file_order(read)] == list("123456")
+
+
 def test_parts_must_share_their_header(spark, tmp_path):
     write(tmp_path / "export.csv" / "part-0", ["ABC", "123"])
     write(tmp_path / "export.csv" / "part-1", ["CBA", "321"])
@@ -130,6 +140,8 @@ def test_blank_lines_are_skipped_and_short_rows_padded(spark, tmp_path, one_task
     [
         (ONE_TASK_BYTES, "1,2,3,4\n", "more cells than its header"),
         (0, "1,2,3,4\n", "more cells than its header"),
+        (ONE_TASK_BYTES, '1,"2,3\n4,5,6\n', "unclosed quote"),
+        (ONE_TASK_BYTES, '1,2,"3\n4,"5",6\n', "Unescaped quote"),
         (0, '1,"2,3\n4,5,6\n', "unclosed quote"),
         (0, '1,2",3\n4,5",6\n', "stray quote"),
     ],

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from rollbook.errors import InvalidBatch, SourceError
 from rollbook.plans.loads import Loader
 from rollbook.plans.refresh import refresh
+from rollbook.settings import Settings
 from rollbook.sources import extracts, headings
 from rollbook.sources.live import LiveSources
 from rollbook.sources.opening import open_sources
@@ -144,6 +145,17 @@ def test_vendor_data_reaches_its_table(refreshed, table, columns, expected):
     assert rows_of(refreshed.read(table), *columns.split()) == expected
 
 
+def test_control_totals_count_what_a_backfill_extracts(spark, tmp_path):
+    system = open_sources(with_student_system(spark), str(tmp_path)).student_system
+
+    assert rows_of(system.control_totals(Settings(backfill_years=(2026,)))) == [
+        ("attendance", 2026, 3, 1),
+        ("enrollment", 2026, 2, 1),
+        ("homeroom", 2026, 1, 1),
+        ("wida", 2026, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize(
     "load",
     [Loader.students, Loader.act, Loader.aspire_plus, Loader.rise, Loader.toscrf, Loader.wida],

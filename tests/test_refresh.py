@@ -7,16 +7,17 @@ from rollbook.errors import RefreshFailed, SourceError
 from rollbook.plain_sql import plain_sql
 from rollbook.plans.jobs import refresh_warehouse
 from rollbook.plans.loads import SOURCE_TABLES
-from rollbook.plans.refresh import NIGHTLY_LOADS, refresh
+from rollbook.plans.refresh import NIGHTLY_LOADS, refresh, refresh_summary
 from rollbook.reports import jobs as reports
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import tables
 from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.dashboards import Dashboards
-from rollbook.warehouse.jobs import serve_dashboard_queries
+from rollbook.warehouse.jobs import serve_dashboard_queries, write_database_batches
+from rollbook.warehouse.ledgers import table_sizes
 from rollbook.warehouse.store import Warehouse
-from tests.support import assert_matches_sql, frame, land, rows_of
+from tests.support import assert_matches_sql, embedded_database, frame, land, rows_of
 
 ALL_BUT_TWO = " " + ", ".join(NIGHTLY_LOADS.keys() - {"homeroom", "enrollment"}) + ",,"
 
@@ -68,6 +69,16 @@ def test_reports_run_on_the_stored_warehouse(spark, run_log, root, rough_extract
     assert_matches_sql(report(spark, root), plain_sql(report.__name__), rough_extracts)
 
 
+def test_stored_facts_are_delivered_to_a_database(spark, run_log, root):
+    totals = write_database_batches(spark, root, embedded_database(spark))
+
+    loaded = dict(rows_of(run_log, "source", "row_count"))
+    assert rows_of(totals, "table_name", "row_count") == [
+        ("fact_attendance_daily", loaded["attendance"]),
+        ("fact_enrollment", loaded["enrollment"]),
+    ]
+
+
 def test_dashboards_follow_later_loads(spark, warehouse):
     with pytest.raises(SourceError, match="no warehouse"):
         Dashboards(spark, warehouse.root)
@@ -130,6 +141,9 @@ def test_a_failed_source_spares_the_rest_and_a_restart_loads_only_it(spark, tmp_
         ("enrollment", "success"),
         ("homeroom", "success"),
     ]
+    summary = refresh_summary(warehouse, outcomes).where("source IN ('act', 'enrollment')")
+    assert rows_of(summary) == [("act", "skipped", 0, 0), ("enrollment", "success", 2, 1)]
+    assert rows_of(table_sizes(warehouse), "row_count") == [(0,)] * 14 + [(1,)] * 2
 
 
 def test_the_command_line(spark, tmp_path, warehouse, capsys):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidBatch, WriteConflict
+from rollbook.warehouse.ledgers import offer_batch, year_ledger
 from rollbook.warehouse.migrations import migrate
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import SCHOOLS, STUDENTS, Table
@@ -175,6 +176,26 @@ def test_replacing_years(warehouse, spells):
     assert rows_of(warehouse.read(SPELLS)) == [(1, 2025), (4, -1), (5, 2026), (5, 2026), (6, None)]
 
 
+def test_the_year_ledger_balances(warehouse, spells):
+    warehouse.replace_years(SPELLS, spells((1, 2025), (2, 2026)))
+    before = warehouse.read(SPELLS)
+
+    load = warehouse.replace_years(SPELLS, spells((3, 2026), (4, 2026), (5, 2027)))
+
+    ledger = rows_of(year_ledger(before, [load], warehouse.read(SPELLS), "id"))
+    assert ledger == [(2025, 1, 0, 0, 1, 1), (2026, 1, 1, 2, 2, 7), (2027, 0, 0, 1, 1, 5)]
+
+
+def test_an_offered_batch_gets_a_verdict(warehouse, scores):
+    refused = offer_batch(warehouse, SCORES, scores(*STORED, STORED[0], (None, "25-26", 0, 0)))
+    assert not data_files(warehouse)
+    accepted = offer_batch(warehouse, SCORES, scores(*STORED))
+
+    assert rows_of(refused) == [("scores", 5, 1, 2, False, 0)]
+    assert rows_of(accepted) == [("scores", 3, 0, 0, True, 3)]
+    assert rows_of(warehouse.log.read(), "status", "row_count") == [("failure", 5), ("success", 3)]
+
+
 def test_a_failed_replacement_keeps_the_stored_year(warehouse, spells):
     warehouse.replace_years(SPELLS, spells((7, 2026)))
 
