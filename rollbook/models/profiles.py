@@ -2,9 +2,10 @@
 
 k-means is only as good as its start. Levels lie between 1 and 6, so Spark can sum any number of
 students into a grid of at most 11**4 cells, on which many starts are tried at no cost. The best
-is then refined on all the points, one aggregation per pass, until no student changes profile.
+is then refined on all the points, one aggregation per pass, until the means stop moving.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -65,19 +66,17 @@ def _refined(
     points: DataFrame, centres: np.ndarray, wanted: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lloyd's passes over all points: the final centres, with their groups' means and sizes."""
-    passes = 0
-    while True:
-        passes += 1
+    for passes in count(1):
         means, sizes = _group_means(points, _nearest(centres))
-        outlier = _farthest_point(points, means) if len(means) < wanted else None
+        is_last = passes >= _MAX_PASSES
+        outlier = _farthest_point(points, means) if len(means) < wanted and not is_last else None
         if outlier is not None:
             centres = np.vstack([means, outlier])
-        elif len(means) == len(centres) and (
-            passes >= _MAX_PASSES or np.abs(means - centres).max() <= _SETTLED
-        ):
-            return centres, means, sizes
+        elif len(means) == len(centres) and (is_last or np.abs(means - centres).max() <= _SETTLED):
+            break
         else:
             centres = means
+    return centres, means, sizes
 
 
 def _group_means(points: DataFrame, *groups: str) -> tuple[np.ndarray, np.ndarray]:

@@ -136,12 +136,12 @@ class Loader:
         """Upsert English-proficiency levels. A domain missing from the batch is left as stored."""
         with self._load("wida") as entry:
             scores = self.sources.wida_scores()
-
-            def store() -> int:
-                levels = wida.levels(scores, wida.domains_present(scores))
-                return self.warehouse.upsert(tables.WIDA, levels)
-
-            self._run(entry, store, lambda: wida.screen(scores).counts([*tables.WIDA.key, "title"]))
+            levels = wida.levels(scores)
+            self._run(
+                entry,
+                lambda: self.warehouse.upsert(tables.WIDA, levels, combine=wida.updated),
+                lambda: wida.screen(scores).counts([*tables.WIDA.key, "title"]),
+            )
 
     def benchmarks(self, latest_only: bool = True) -> None:
         """Archive the latest screening export and upsert the reading and math facts.

@@ -1,13 +1,12 @@
 """English-proficiency levels: from a row per language domain to a row per student and year."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_DOMAINS, WIDA_TEST
 from rollbook.functions.cells import number, typed
 from rollbook.functions.school_years import label_of_year
+from rollbook.operators.merge import overlay
 from rollbook.operators.screening import Screened
 from rollbook.warehouse.tables import WIDA
 
@@ -31,23 +30,20 @@ def screen(scores: DataFrame) -> Screened:
     )
 
 
-def domains_present(scores: DataFrame) -> list[str]:
-    """The domains in which the batch has at least one level."""
-    titles = {row.title for row in screen(scores).passed().select("title").distinct().collect()}
-    return [domain for domain, title in WIDA_DOMAINS.items() if title in titles]
-
-
-def levels(scores: DataFrame, domains: Collection[str] = tuple(WIDA_DOMAINS)) -> DataFrame:
+def levels(scores: DataFrame) -> DataFrame:
     """A column per domain with its first readable level.
 
     One aggregation both drops the repeats and pivots.
     """
-    rows = screen(scores).passed()
-    if not domains:
-        return rows.select(*WIDA.key).distinct()
-    return rows.groupBy(*WIDA.key).agg(
-        *(
-            F.expr(f"min_by(level, row_id) FILTER (WHERE title = '{WIDA_DOMAINS[name]}') AS {name}")
-            for name in domains
-        )
+    firsts = (
+        F.expr(f"min_by(level, row_id) FILTER (WHERE title = '{title}') AS {domain}")
+        for domain, title in WIDA_DOMAINS.items()
     )
+    return screen(scores).passed().groupBy(*WIDA.key).agg(*firsts)
+
+
+def updated(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows after a batch of :func:`levels`. A domain that the whole batch lacks stays."""
+    sizes = batch.selectExpr(*(f"count({domain})" for domain in WIDA_DOMAINS)).first()
+    absent = [domain for domain, size in zip(WIDA_DOMAINS, sizes) if not size]
+    return overlay(stored, batch.drop(*absent), WIDA.key)

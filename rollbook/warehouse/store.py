@@ -104,10 +104,10 @@ class Warehouse:
             if not row_count:
                 change.publish(receipt=receipt)
                 return 0
-            years = incoming.years
-            if "school_year" not in key:
-                years |= change.years_holding(incoming.rows.select(*key))
-            touched = before.folders_of(years)
+            if "school_year" in key:
+                touched = before.folders_of(incoming.years)
+            else:
+                touched = change.folders_holding(incoming.rows.select(*key), incoming.years)
             added = _merged(change, touched, incoming, combine) if touched else incoming.folders
             change.publish(added, touched, receipt=receipt)
         return row_count
@@ -116,7 +116,7 @@ class Warehouse:
         """Delete the stored rows that match a row of ``scope`` and insert the batch instead."""
         with self.change(table) as change:
             incoming, row_count = self._write_checked(change, table, batch)
-            touched = change.before.folders_of(incoming.years | change.years_holding(scope))
+            touched = change.folders_holding(scope, incoming.years)
             added = incoming.folders
             if touched:
                 untouched = change.stored(touched).join(scope, scope.columns, "left_anti")

@@ -12,7 +12,7 @@ version and is never read. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -149,14 +149,15 @@ class Change:
         """The rows that some of the table's folders hold before the change."""
         return self._folder.scan(self.before.columns, folders)
 
-    def years_holding(self, scope: DataFrame) -> set[str | None]:
-        """The year folders in which a stored row may match a row of ``scope``."""
-        if not any(map(year_of, self.before.folders)):
-            return {None}
+    def folders_holding(self, scope: DataFrame, years: Set[str | None]) -> list[str]:
+        """The folders of ``years``, and of any other year in which a row may match ``scope``."""
+        others = [folder for folder in self.before.folders if year_of(folder) not in years]
+        if not any(map(year_of, others)):
+            return list(self.before.folders)
         if "school_year" not in scope.columns:
-            scope = self.stored(self.before.folders).join(scope, scope.columns, "left_semi")
-        years = scope.selectExpr(f"string({_year_folder(self.before.columns['school_year'])})")
-        return {year for (year,) in years.distinct().collect()}
+            scope = self.stored(others).join(scope, scope.columns, "left_semi")
+        found = scope.selectExpr(f"string({_year_folder(self.before.columns['school_year'])})")
+        return self.before.folders_of(years | {year for (year,) in found.distinct().collect()})
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
