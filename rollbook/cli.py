@@ -1,4 +1,4 @@
-"""The command line: ``python -m rollbook {refresh,backfill,run,sql}``."""
+"""The command line: ``python -m rollbook {refresh,backfill,follow,run,sql,tidy}``."""
 
 import argparse
 import inspect
@@ -18,6 +18,7 @@ from rollbook.reports import jobs as report_jobs
 from rollbook.session import start_session
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.opening import open_sources
+from rollbook.streaming.jobs import STREAMS, start_stream
 from rollbook.warehouse import jobs as warehouse_jobs
 from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.dashboards import Dashboards
@@ -63,6 +64,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
             loader.benchmark_history()
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    start_stream(spark, options.stream, options.input, warehouse, options.every).awaitTermination()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, target = JOBS[options.job], {}
     if options.warehouse:
@@ -76,6 +82,18 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _hand_over(Dashboards(spark, options.warehouse).sql(options.query), options.output)
 
 
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    tables = {table.name: table for table in warehouse.tables()}
+    for name in options.compact:
+        if name not in tables:
+            raise RollbookError(f"there is no table {name}")
+        warehouse.compact(tables[name])
+    for table in tables.values():
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
+
+
 def _hand_over(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -104,16 +122,17 @@ def _skip_list(text: str) -> set[str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--input", required=True, help="folder of CSV files or Parquet extracts")
-    loading.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    loading.add_argument(
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    writing.add_argument(
         "--catalog",
         nargs="?",
         const="",
         metavar="PREFIX",
         help="also list the tables and views in the metastore, in databases with this prefix",
     )
+    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
+    loading.add_argument("--input", required=True, help="folder of CSV files or Parquet extracts")
     loading.add_argument("--workbooks", nargs="+", default=DEFAULTS.fluency_workbooks)
     loading.add_argument("--strict-attendance", action="store_true")
     showing = argparse.ArgumentParser(add_help=False)
@@ -133,6 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--years", type=int, nargs="+", default=DEFAULTS.backfill_years)
     command.set_defaults(command=_backfill)
 
+    command = commands.add_parser("follow", parents=[writing], help="apply rows as they land")
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("--input", required=True, help="folder of Parquet extracts")
+    command.add_argument("--every", help="an interval like '10 minutes'; else stop when caught up")
+    command.set_defaults(command=_follow)
+
     command = commands.add_parser("run", parents=[showing], help="run one load, report or check")
     command.add_argument("job", choices=sorted(JOBS), metavar="JOB", help=", ".join(sorted(JOBS)))
     command.add_argument("location", help="a warehouse, or an input folder")
@@ -143,4 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", required=True, help="folder of the warehouse")
     command.add_argument("query")
     command.set_defaults(command=_sql)
+
+    command = commands.add_parser("tidy", parents=[writing], help="list folders that may expire")
+    command.add_argument("--compact", nargs="+", default=(), metavar="TABLE")
+    command.set_defaults(command=_tidy)
     return parser

@@ -1,6 +1,7 @@
 """A relational database, reached through JDBC by the executors themselves."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -75,15 +76,20 @@ class Database:
             url=self.url, dbtable=table, batchsize=batch_rows, numPartitions=self.connections
         ).save()
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
         properties = spark._jvm.java.util.Properties()
         properties.update(self.options)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": _FETCH_ROWS, "preferTimestampNTZ": True}

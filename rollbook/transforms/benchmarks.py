@@ -49,7 +49,7 @@ def fact(rows: DataFrame, table: Table) -> DataFrame:
     """The reading or the math fact from :func:`cleaned` rows, ranked on its composite."""
     composite = COMPOSITES[table]
     score = f"{composite}_score"
-    peers = keep_first(rows, ["batch", *KEY], _FILE_ORDER)
+    peers = keep_first(rows, [*KEY, "batch"], _FILE_ORDER)
     current = keep_first(rows, KEY, f"batch DESC, {_FILE_ORDER}")
     ranked = with_standing(
         typed(current, table.types(score)),

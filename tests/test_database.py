@@ -86,6 +86,26 @@ def test_delivery_appends_exactly_the_rows(spark, database, facts):
     assert rows_of(database.read(spark, "facts")) == rows_of(facts.union(facts))
 
 
+def test_a_delivery_can_replace_what_it_matches(spark, database):
+    def send(*rows):
+        deliver(frame(spark, "id int, year int", rows), database, "years", 500, replacing=["year"])
+
+    send((1, 2025), (2, 2026))
+    send((3, 2026), (3, 2026))
+
+    assert rows_of(database.read(spark, "years")) == [(1, 2025), (3, 2026), (3, 2026)]
+
+
+def test_a_refused_insert_takes_its_delete_back(spark, database):
+    database.execute(spark, 'CREATE TABLE strict ("id" INT NOT NULL, "year" INT)')
+    database.execute(spark, "INSERT INTO strict VALUES (1, 2026)")
+
+    with pytest.raises(Exception, match="NULL value"):
+        deliver(frame(spark, "id int, year int", [(None, 2026)]), database, "strict", 9, ["year"])
+
+    assert rows_of(database.read(spark, "strict")) == [(1, 2026)]
+
+
 def repeating(database: Database, times: int) -> Database:
     """A database to which the first writes go twice, as when tasks rerun after their commit."""
     left = iter(range(times))

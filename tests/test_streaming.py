@@ -1,9 +1,11 @@
 """Streams, stopped after every delivery and made to replay it. All rows are made up."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from rollbook import cli
 from rollbook.sources import extracts
 from rollbook.streaming import attendance, scores, students
 from rollbook.streaming.deliveries import arrivals
@@ -134,3 +136,18 @@ def test_a_student_who_changes_cohort_changes_the_ranks_of_both(stream, warehous
 
     ranks = rows_of(warehouse.read(tables.TOSCRF), "local_id", "grade", "class_rank")
     assert ranks == [(1, "8", 1), (2, "7", 1), (3, "8", 2), (4, None, None)]
+
+
+def test_the_command_line_resumes_a_stream_and_tidies_after_it(tmp_path, warehouse, capsys):
+    where = ["--warehouse", warehouse.root]
+    for delivery in ("monday", "tuesday"):
+        folder = tmp_path / "attendance_periods.parquet" / delivery
+        folder.mkdir(parents=True)
+        land(folder, extracts.MARKS, [mark(2)])
+        assert cli.main(["follow", "attendance", "--input", str(tmp_path), *where]) == 0
+
+    assert cli.main(["tidy", *where, "--compact", tables.ATTENDANCE.name]) == 0
+
+    days, expired = warehouse.read(tables.ATTENDANCE), capsys.readouterr().out.split()
+    assert rows_of(days, "periods") == [(2,)] and len(expired) == 2
+    assert not any(Path(old).name in path for old in expired for path in days.inputFiles())
