@@ -35,8 +35,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def qualified(self, path: str) -> str:
-        """The path in full, with its scheme."""
+    def make_folder(self, path: str) -> str:
+        """Create a folder if it is absent; returns its path in full, with the scheme."""
+        self._fs.mkdirs(self._path(path))
         return self._fs.makeQualified(self._path(path)).toString()
 
     def glob(self, folder: str, pattern: str) -> list[Entry]:

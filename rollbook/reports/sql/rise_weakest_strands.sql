@@ -10,7 +10,9 @@ WITH results AS (
     WHERE school_name IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5
 )
-SELECT *, (row_number() OVER (
-    PARTITION BY subject, school_year, school_name, grade ORDER BY below_share DESC, strand
-))::INTEGER AS place
+SELECT subject, school_year, school_name, grade,
+       (row_number() OVER (
+           PARTITION BY subject, school_year, school_name, grade ORDER BY below_share DESC, strand
+       ))::INTEGER AS place,
+       strand, scored, below_standard, below_share
 FROM shares QUALIFY place <= 2

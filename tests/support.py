@@ -98,9 +98,8 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     """The same columns and rows as the statement gives, floats within rounding."""
     expected = run_sql(statement, folder)
-    columns = result.columns
-    assert sorted(columns) == sorted(expected.column_names)
-    expected_rows = zip(*(expected[name].to_pylist() for name in columns))
+    assert result.columns == expected.column_names
+    expected_rows = zip(*(column.to_pylist() for column in expected.columns))
     assert_same_rows(map(tuple, result.collect()), expected_rows)
 
 
