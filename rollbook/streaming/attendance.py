@@ -10,11 +10,15 @@ from rollbook.operators.columns import filled, stack
 from rollbook.settings import DEFAULTS, checked_years
 from rollbook.sources.extracts import MARKS
 from rollbook.streaming.deliveries import for_each_delivery, within_days_of
-from rollbook.transforms.attendance import add_days, student_days
+from rollbook.transforms.attendance import student_days
+from rollbook.warehouse.migrations import provision
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import ATTENDANCE, STAGING, Table, alike
+from rollbook.warehouse.tables import ATTENDANCE, ATTENDANCE_COUNTS, STAGING, Table, alike
 from rollbook.warehouse.versions import Receipt
 
+# The raw term number is kept too: one too large for ``term`` still outranks later, smaller ones.
+LIVE_ATTENDANCE = ATTENDANCE.extended(termnum="int")
+
 ABSENCE_ALERTS = Table(
     "absence_alerts",
     {
@@ -50,9 +54,11 @@ def follow_daily_attendance(
     years: Sequence[int] = DEFAULTS.backfill_years,
 ) -> DataStreamWriter:
     """Add each delivery's marks to the student-days of the attendance fact."""
+    provision(warehouse, [LIVE_ATTENDANCE])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
-        warehouse.upsert(ATTENDANCE, student_days(delivery), combine=add_days, receipt=receipt)
+        days = student_days(delivery, F.expr("max(termnum) AS termnum"))
+        warehouse.upsert(LIVE_ATTENDANCE, days, combine=_add_days, receipt=receipt)
 
     chosen = marks.where(F.col("school_year").isin(checked_years(years)))
     return for_each_delivery(chosen, checkpoint, apply)
@@ -132,6 +138,20 @@ def follow_late_marks(marks: DataFrame, warehouse: Warehouse, checkpoint: str) -
     return for_each_delivery(dated, checkpoint, apply)
 
 
+def _add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(later)
+        .groupBy(*ATTENDANCE.key)
+        .agg(
+            F.expr("max(school_year) AS school_year"),
+            F.expr("max(school_id) AS school_id"),
+            F.expr("max(coalesce(termnum, term)) AS termnum"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ATTENDANCE_COUNTS),
+        )
+        .selectExpr("*", "try_cast(termnum AS SMALLINT) AS term")
+    )
+
+
 def _add_weeks(stored: DataFrame, later: DataFrame) -> DataFrame:
     return (
         stored.unionByName(later)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import filled
 from rollbook.operators.screening import Screened
-from rollbook.warehouse.tables import ATTENDANCE, ATTENDANCE_COUNTS
 
 _FLAG_COUNTS = {
     "excused_absences": "excused_absence_flag",
@@ -23,8 +22,11 @@ def screen(marks: DataFrame) -> Screened:
     return Screened(marks, {"no_id": "suniq IS NULL", "no_date": "ddate IS NULL"})
 
 
-def student_days(marks: DataFrame) -> DataFrame:
-    """One row per student and day. Where a day's marks disagree, the greatest value counts."""
+def student_days(marks: DataFrame, *further: Column) -> DataFrame:
+    """One row per student and day, with any ``further`` aggregates at its end.
+
+    Where a day's marks disagree, the greatest value counts.
+    """
     return _by_student_day(marks).agg(
         F.expr("max(school_year) AS school_year"),
         F.expr("bigint(max(trkuniq)) AS school_id"),
@@ -32,18 +34,7 @@ def student_days(marks: DataFrame) -> DataFrame:
         _count("true", "periods"),
         _count("inclass = 0", "absences"),
         *(_count(flag, name) for name, flag in _FLAG_COUNTS.items()),
-    )
-
-
-def add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine student-days that were rolled up from different marks."""
-    return (
-        stored.unionByName(later)
-        .groupBy(*ATTENDANCE.key)
-        .agg(
-            *(F.expr(f"max({name}) AS {name}") for name in ("school_year", "school_id", "term")),
-            *(F.expr(f"int(sum({name})) AS {name}") for name in ATTENDANCE_COUNTS),
-        )
+        *further,
     )
 
 

@@ -4,6 +4,8 @@ All the junk below is made up for the tests.
 """
 
 import random
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +19,25 @@ JUNK = (
     *("40000", "3000000000", "9007199254740993", "Infinity", "1,204", "x/y", "back\\slash"),
     *("2025-09-30", "9/30/2025 8:00", "2/30/2025", "9/4/25", "march 2025", "March  2025"),
 )
+# Values at or past the edge of what a column is expected to hold, by column name.
+DAYS = (datetime(1500, 3, 1), datetime(1969, 12, 31, 23, 59), datetime(2031, 1, 1, 0, 0, 0, 1))
+EXTREMES = {
+    **dict.fromkeys(("suniq", "trkuniq", "track_id"), (0, -1, 2**63 - 1, -(2**63))),
+    **dict.fromkeys(("ddate", "entered_at", "entry_date", "exit_date"), DAYS),
+    "exported_at": DAYS[:2],
+    "termnum": (-1, 40_000),
+    "inclass": (-1, 2),
+    "test_year": (1924, 2000, 2100),
+    "membership": (Decimal("-5"), Decimal("159.999999"), Decimal("999999999999.999999")),
+    "membership_multiplier": (float("nan"), 1e300),
+    "tab_name": ("boy", "BOY ", "Notes"),
+}
+STRAY_FILES = {
+    extracts.BENCHMARK_FILES: ("export/0.csv", "history/é.csv", "Export/9.csv", "exports.csv"),
+    extracts.ACT_FILES: ("act_.csv", "ACT_9.csv", "actx9.csv", "crosswalk_.csv", "crosswalk_1.txt"),
+    extracts.ASPIRE_FILES: ("24-25 (1).csv", "24-25.CSV", "é [old].csv.csv", "notes.txt"),
+    extracts.RISE_FILES: ("ela3.csv", "a/b/ela3.csv", "old/math4.csv", "24-25/science3.csv"),
+}
 STUDENT_COLUMNS = ("local_id", "suniq", "ssid", "act_id", "id_act")
 SCHOOL_COLUMNS = ("school_name", "school_id", "school_code", "school_number", "trkuniq")
 NEVER_NULL = ("row_id", "file_name", "exported_at", "entered_at", "workbook_year", "tab_name")
@@ -46,6 +67,8 @@ def roughen(source: str, target: Path, seed: int = 1) -> None:
         hot = rows[len(rows) // 2]
         spoiled = [_spoiled(row, rows, hot, table.schema, chance) for row in rows]
         spoiled += [dict(row) for row in chance.sample(spoiled, len(rows) // 10)]
+        for name in STRAY_FILES.get(extract, ()) * 2:
+            chance.choice(spoiled)["file_name"] = name
         chance.shuffle(spoiled)
         for row, row_id in zip(spoiled, chance.sample(range(3 * len(spoiled)), len(spoiled))):
             row["row_id"] = row_id
@@ -59,16 +82,19 @@ def _spoiled(row: dict, rows: list[dict], hot: dict, schema: pa.Schema, chance)
         if chance.random() < share:
             row.update({name: hot[name] for name in columns if name in row})
     for field in schema:
-        luck = chance.random()
+        luck, is_text = chance.random(), field.type in (pa.string(), pa.large_string())
+        extremes = [x for x in EXTREMES.get(field.name, ()) if isinstance(x, str) == is_text]
         if field.name == "cells":
             row["cells"] = _spoiled_cells(row["cells"], chance)
+        elif extremes and luck > 0.98:
+            row[field.name] = chance.choice(extremes)
         elif field.name in NEVER_NULL:
             continue
         elif luck < 0.02:
             row[field.name] = None
         elif luck < 0.04:
             row[field.name] = chance.choice(rows)[field.name]
-        elif luck < 0.08 and field.type in (pa.string(), pa.large_string()):
+        elif luck < 0.08 and is_text:
             row[field.name] = chance.choice(JUNK)
     return row
 

@@ -57,14 +57,15 @@ def mark(day: int, **values) -> dict:
 
 def test_late_marks_update_their_day_even_across_years(stream, warehouse):
     marks = stream(extracts.MARKS, attendance.follow_daily_attendance)
+    unusable = (mark(2, suniq=None), mark(4, school_year=2020))
 
-    marks.deliver(mark(2, school_year=2025, termnum=3), mark(3), mark(4, school_year=2020))
-    marks.deliver(mark(2, inclass=0), mark(2, inclass=0), mark(2, suniq=None))
+    marks.deliver(mark(2, school_year=2025, termnum=3), mark(3, termnum=40_000))
+    marks.deliver(mark(2, inclass=0), mark(2, inclass=0), mark(3, termnum=1), *unusable)
     marks.replay_last()
 
     days = warehouse.read(tables.ATTENDANCE)
     stored = rows_of(days, "date", "school_year", "term", "periods", "absences")
-    assert stored == [(date(2026, 3, 2), 2026, 3, 3, 2), (date(2026, 3, 3), 2026, None, 1, 0)]
+    assert stored == [(date(2026, 3, 2), 2026, 3, 3, 2), (date(2026, 3, 3), 2026, None, 2, 0)]
 
 
 def test_an_alert_comes_with_the_third_day_and_can_move_earlier(stream, warehouse):
