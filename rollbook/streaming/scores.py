@@ -1,21 +1,20 @@
 """Streams over scores whose results depend on rows of other deliveries: medians and ranks.
 
-Neither can be updated from the new rows alone. So the rows are kept in staging, and each delivery
-recomputes just the keys or cohorts that it touches.
+Neither can be updated from the new rows alone. So each delivery fetches the earlier rows of just
+the keys or cohorts that it touches, and recomputes those.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.operators.columns import conform
 from rollbook.operators.lookup import lookup
 from rollbook.session import materialized, run_together
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.landed import window_tabs
 from rollbook.streaming.deliveries import for_each_delivery, within_days_of
 from rollbook.transforms import monitoring, toscrf
+from rollbook.warehouse.migrations import provision
 from rollbook.warehouse.staging import quarantine_of
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table
@@ -27,7 +26,9 @@ SINGLE_PROBES = Table(
     namespace=STAGING,
 )
 MONITORING_CONFLICTS = quarantine_of(MONITORING).extended(**MONITORING.columns)
-FLUENCY_ENTRIES = Table("fluency_entries", toscrf.ENTRY_COLUMNS, TOSCRF.key, namespace=STAGING)
+
+# Each row remembers its place in the sheet, since the topmost row of a student is the one to keep.
+LIVE_FLUENCY = TOSCRF.extended(row_id="bigint")
 
 
 def follow_monitoring(
@@ -60,19 +61,18 @@ def follow_fluency_ranks(
     sheets: DataFrame, warehouse: Warehouse, checkpoint: str, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep fluency ranks right for whole cohorts while teachers are still entering scores."""
+    provision(warehouse, [LIVE_FLUENCY])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
         arrived = toscrf.entries(delivery)
-        warehouse.upsert(
-            FLUENCY_ENTRIES,
-            arrived,
-            combine=lambda stored, later: toscrf.first_entries(stored.unionByName(later)),
-        )
+        stored = conform(warehouse.read(LIVE_FLUENCY), toscrf.ENTRY_COLUMNS)
         # A row can displace a student's earlier one, so the cohort that they leave changes too.
-        left = warehouse.read(TOSCRF).join(arrived, list(TOSCRF.key), "left_semi")
-        cohorts = left.select(*toscrf.COHORT).union(arrived.select(*toscrf.COHORT)).distinct()
-        entries = warehouse.read(FLUENCY_ENTRIES)
-        same = reduce(and_, (entries[name].eqNullSafe(cohorts[name]) for name in toscrf.COHORT))
-        warehouse.upsert(TOSCRF, toscrf.ranked(entries.join(cohorts, same, "left_semi")))
+        moving = stored.join(arrived, list(TOSCRF.key), "left_semi").unionByName(arrived)
+        cohort = f"struct({', '.join(toscrf.COHORT)}) AS cohort"
+        touched = moving.selectExpr(cohort).distinct()
+        classmates = lookup(stored.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
+        survivors = toscrf.first_entries(classmates.drop("cohort").unionByName(arrived))
+        with materialized(survivors, "cohorts") as cohorts:
+            warehouse.upsert(LIVE_FLUENCY, toscrf.ranked(cohorts, LIVE_FLUENCY))
 
     return for_each_delivery(window_tabs(sheets, settings.fluency_workbooks), checkpoint, apply)

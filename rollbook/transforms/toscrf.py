@@ -8,7 +8,7 @@ from rollbook.operators.dedup import keep_first
 from rollbook.operators.ranking import with_standing
 from rollbook.operators.screening import Screened
 from rollbook.sources.extracts import SHEET_COLUMNS
-from rollbook.warehouse.tables import TOSCRF
+from rollbook.warehouse.tables import TOSCRF, Table
 
 COHORT = ("school_year", "assessment_window", "school_name", "grade")
 
@@ -34,6 +34,6 @@ def entries(sheets: DataFrame) -> DataFrame:
     return first_entries(conform(screen(sheets).passed(), ENTRY_COLUMNS))
 
 
-def ranked(rows: DataFrame) -> DataFrame:
+def ranked(rows: DataFrame, table: Table = TOSCRF) -> DataFrame:
     """Whole cohorts of :func:`entries`, ranked on the index score."""
-    return conform(with_standing(rows, "index_score", COHORT), TOSCRF.columns)
+    return conform(with_standing(rows, "index_score", COHORT), table.columns)
