@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 from rollbook.operators.columns import filled, stack
+from rollbook.operators.lookup import lookup
 from rollbook.session import checkpoint
 
 _MAX_ITERATIONS = 1000
@@ -62,7 +63,7 @@ def _stays(scores: DataFrame, student_penalty: float) -> DataFrame:
     """One row per student and school, with the figures from which the student's effect follows."""
     means = scores.groupBy("school_year", "grade").agg(F.expr("avg(scale_score) AS expected"))
     stays = (
-        scores.join(means, ["school_year", "grade"])
+        lookup(scores, means, ["school_year", "grade"])
         .groupBy("ssid", "school_name")
         .agg(F.expr("double(count(*)) AS rows"), F.expr("sum(scale_score - expected) AS excess"))
     )
