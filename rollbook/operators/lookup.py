@@ -1,9 +1,12 @@
-"""Joining many rows to few, when one key may hold a large share of the many."""
+"""Joins in which one key may hold a large share of a side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# How many tasks share a hot key on the right of a left join.
+SLICES = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was just aggregated by ``key``, so that a hot key can be split.
@@ -17,3 +20,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     hashed = f"xxhash64({', '.join(key)}) AS _key_hash"
     many, few = rows.selectExpr("*", hashed), table.selectExpr("*", hashed)
     return many.join(few, [*key, "_key_hash"], how).drop("_key_hash")
+
+
+def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join rows to a table of distinct rows in which one key may be hot.
+
+    Adaptive execution never splits the right side of a left join, so it is salted. A row first
+    learns which slices of the table hold its key, and only rows of a shared key are copied.
+    """
+    sliced = table.selectExpr("*", f"pmod(xxhash64(*), {SLICES}) AS _slice")
+    directed = rows.join(sliced.select(*key, "_slice").distinct(), list(key), "left")
+    return directed.join(sliced, [*key, "_slice"], "left").drop("_slice")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.assessments import READING_MEASURES
 from rollbook.operators.asof import greatest_so_far, least_after
 from rollbook.operators.columns import filled
+from rollbook.operators.lookup import fan_out
 from rollbook.warehouse.tables import MONITORING, READING
 from rollbook.warehouse.views import STUDENT_NAME, measure_rows
 
@@ -26,7 +27,7 @@ def chart_lines(points: DataFrame, students: DataFrame) -> DataFrame:
         F.expr("max(struct(assessment_date, score)) FILTER (WHERE score IS NOT NULL) AS latest"),
     )
     names = students.selectExpr("ssid", STUDENT_NAME).distinct()
-    return lines.join(names, "ssid", "left").selectExpr(
+    return fan_out(lines, names, ["ssid"]).selectExpr(
         *("subject", "ssid", "student_name", "measure", "series"),
         "points.assessment_date AS dates",
         "points.score AS scores",

@@ -11,6 +11,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 
 from rollbook.assessments import MATH_MEASURES, READING_MEASURES, Measure
+from rollbook.operators.lookup import SLICES
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import ENROLLMENT, MATH, MONITORING, READING, STUDENTS, Table
@@ -70,11 +71,20 @@ def series_points(*subjects: str) -> View:
 
 
 def score_series(subject: str) -> View:
-    """A subject's :func:`series_points` with names. Students who share a state id each get them."""
+    """A subject's :func:`series_points` with names. Students who share a state id each get them.
+
+    Those students are spread over slices, as in :func:`rollbook.operators.lookup.fan_out`.
+    """
     points = series_points(subject)
     sql = f"""
-        SELECT ssid, {STUDENT_NAME}, school_year, assessment_date, measure, series, score
-        FROM ({points.sql}) LEFT JOIN {{dim_students}} USING (ssid)"""
+        WITH named AS (
+            SELECT ssid, pmod(xxhash64(local_id), {SLICES}) AS slice, {STUDENT_NAME}
+            FROM {{dim_students}}
+        )
+        SELECT ssid, student_name, school_year, assessment_date, measure, series, score
+        FROM ({points.sql})
+        LEFT JOIN (SELECT DISTINCT ssid, slice FROM named) USING (ssid)
+        LEFT JOIN named USING (ssid, slice)"""
     return View(f"v_acadience_{subject}", (*points.inputs, STUDENTS), sql)
 
 

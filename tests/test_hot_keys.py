@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import rows_sharing_key
-from rollbook.operators.lookup import lookup
+from rollbook.operators.lookup import fan_out, lookup
 from rollbook.operators.ranking import with_standing
 from rollbook.reports import jobs as reports
 from rollbook.sources.landed import LandedSources
@@ -48,6 +48,13 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(crowded):
     assert largest_share(lookup(crowded, sizes, ["school"])) < 1 / 6
 
 
+def test_a_hot_key_on_the_right_is_split_where_a_plain_join_is_not(crowded):
+    schools = crowded.sparkSession.range(-1, 5000).toDF("school")
+
+    assert largest_share(schools.join(crowded, "school", "left")) > 1 / 3
+    assert largest_share(fan_out(schools, crowded, ["school"])) < 1 / 6
+
+
 def test_a_hot_cohort_is_ranked_by_many_tasks(crowded):
     assert largest_share(with_standing(crowded, "score", ["school"])) < 1 / 6
 
