@@ -15,10 +15,12 @@ from rollbook.llm.exact_dedup import exact_duplicates
 from rollbook.llm.licenses import scan_licenses
 from rollbook.llm.simhash import near_duplicates
 from rollbook.llm.suffix_dedup import remove_repeats
+from rollbook.llm.toxicity import score_toxicity
 from rollbook.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -65,6 +67,28 @@ def mixture_schedule(spark: SparkSession, location: str) -> DataFrame:
     return placed.select("row.doc_id", "row.source", "*").drop("row")
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ids whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's toxicity with its evidence, learnt without the held-out labels."""
+    docs = read_table(spark, location, "documents")
+    return score_toxicity(docs, training_labels(spark, location)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        "cues",
+        "neighbours",
+    )
+
+
 def exact_copies(spark: SparkSession, location: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
     return exact_duplicates(read_table(spark, location, "documents")).drop("row_key")
