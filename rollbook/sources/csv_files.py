@@ -1,42 +1,39 @@
 """Reading CSV files by header name.
 
 Spark's reader goes by position, and silently puts values under the wrong column when the files
-of one scan differ in their headers. So headers are read first, files with the same header share
-a scan, and the scans are aligned by name.
+of one scan differ in their headers. So headers are read first, and each row's cells are picked by
+the header of its own file. Files of every size take the same route, in one scan.
 """
 
 import codecs
 import csv
 import io
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+import json
+import re
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem, as_glob
 from rollbook.functions.cells import typed
-from rollbook.operators.columns import require_columns, stack
-from rollbook.sources import csv_records
-
-# A file up to this size is read by one task. A larger one is split, which costs two shuffles.
-ONE_TASK_BYTES = 256 * 2**20
+from rollbook.operators.columns import require_columns
+from rollbook.sources.csv_records import DIALECT, records_of
 
 _HEADER_BYTES = 2**16
+_PARTS = "part-*"
 
 
 class CsvFile(NamedTuple):
-    """One export: a single file, or a folder of ``part-*`` files that share a header."""
+    """One export: a single file, or a folder of ``part-*`` files that each start with the header."""
 
     name: str
     path: str
     header: tuple[str, ...]
-    line_end: str
     skip_lines: int
     has_parts: bool
-    size: int
 
 
 def find_csv(
@@ -53,7 +50,7 @@ def find_csv(
     Args:
         only: the names to take; the other files are not even opened.
         last_only: take just the greatest name, whatever the modification times.
-        skip_lines: physical lines of preamble before the header.
+        skip_lines: physical lines of preamble before the header; in a folder, of part 0 only.
     """
     files = FileSystem(spark, folder)
     depth = pattern.count("/") + 1
@@ -64,12 +61,11 @@ def find_csv(
     found = []
     for name in names[-1:] if last_only else names:
         entry = matches[name]
-        sample = files.last_match(entry.path, "part-*") if entry.is_folder else entry
+        sample = files.last_match(entry.path, _PARTS) if entry.is_folder else entry
         start = files.read_bytes(sample.path, _HEADER_BYTES) if sample else b""
-        header, line_end = _header(start, skip_lines, name)
-        found.append(
-            CsvFile(name, entry.path, header, line_end, skip_lines, entry.is_folder, entry.size)
-        )
+        is_later_part = entry.is_folder and sample and re.match("part-0*[1-9]", sample.name)
+        header = _header(start, 0 if is_later_part else skip_lines, name)
+        found.append(CsvFile(name, entry.path, header, skip_lines, entry.is_folder))
     return found
 
 
@@ -80,82 +76,87 @@ def read_csv(
     *,
     optional: Collection[str] = (),
     blanks_as_text: bool = False,
-    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
-    """The files' rows as text, with ``file_name`` and a ``row_order`` that rises within a file.
+    """The files' rows as text, with ``file_name`` and a ``row_order`` that counts a file's rows.
 
     Args:
-        headings: for each wanted column, its heading. Other columns are not read.
-        optional: columns that a file may lack. One that every file lacks is left out.
+        headings: for each wanted column, its heading. Other columns are not kept.
+        optional: columns that a file may lack; it gives nulls. One that all lack is left out.
         blanks_as_text: read as a spreadsheet does, where a blank cell is empty text and ``NA``
             is a word. Otherwise both are null.
     """
-    frames = []
-    for header, names, rows in scan_by_header(spark, files, one_task_bytes):
-        needed = (heading for name, heading in headings.items() if name not in optional)
-        require_columns(header, needed, ", ".join(names))
-        cell = "coalesce(_c{}, '')" if blanks_as_text else "_c{}"
-        cells = [
-            f"{cell.format(header.index(heading))} AS `{name}`"
-            for name, heading in headings.items()
-            if heading in header
-        ]
-        frames.append(rows.selectExpr("file_name", "row_order", *cells))
-    return typed(stack(frames), dict.fromkeys(headings, "string"), csv=not blanks_as_text)
-
-
-def scan_by_header(
-    spark: SparkSession, files: Sequence[CsvFile], one_task_bytes: int = ONE_TASK_BYTES
-) -> Iterator[tuple[tuple[str, ...], list[str], DataFrame]]:
-    """Scans of the files, each with its header and file names. Cells are ``_c0``, ``_c1``, ...
-
-    A short row has nulls at its end. Too many cells, or broken quoting, fail the job that reads it.
-    """
-    alike = defaultdict(list)
+    needed = [heading for name, heading in headings.items() if name not in optional]
     for file in files:
-        if file.has_parts and file.skip_lines:
-            raise SourceError(f"{file.name} has a preamble, so it must be a single file")
-        if file.has_parts or (not file.skip_lines and file.size <= one_task_bytes):
-            alike[file.header, file.line_end, file.has_parts, file.name.count("/")].append(file)
-        else:
-            records = csv_records.read_records(spark, as_glob(file.path), file.skip_lines)
-            cells = csv_records.split_cells(records, len(file.header))
-            yield file.header, [file.name], cells.withColumn("file_name", F.lit(file.name))
-    for group in alike.values():
-        yield group[0].header, [file.name for file in group], _scan_whole_files(spark, group)
-
-
-def _scan_whole_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    model, width = files[0], len(files[0].header)
-    # The parts of a folder have not all been looked at, so Spark compares their headers.
-    distinct = len({heading.lower() for heading in model.header} - {""}) == width
-    checked = model.has_parts and distinct
-    positions = [f"_c{position}" for position in range(width)]
-    names = [heading.replace("`", "``") for heading in model.header] if checked else positions
-    schema = ", ".join(f"`{name}` string" for name in (*names, "_uneven"))
-    rows = spark.read.options(
-        **csv_records.DIALECT,
-        header=True,
-        multiLine=True,
-        unescapedQuoteHandling="RAISE_ERROR",
-        lineSep=model.line_end,
-        enforceSchema=not checked,
-        columnNameOfCorruptRecord="_uneven",
-    ).csv([as_glob(file.path) for file in files], schema)
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    # One task reads a whole file, so its row counter, the low 33 bits of this id, keeps the order.
-    order = "monotonically_increasing_id()"
-    if model.has_parts:
-        path = f"regexp_replace({path}, '/[^/]*$', '')"
-        part = "bigint('0' || regexp_extract(_metadata.file_name, '^part-([0-9]{0,9})'))"
-        order = f"shiftleft({part}, 33) + {order} % shiftleft(1L, 33)"
-    name = f"substring_index({path}, '/', {-model.name.count('/') - 1})"
-    rows = rows.selectExpr("*", name, order).toDF(*positions, "_uneven", "file_name", "row_order")
-    return rows.where(csv_records.is_at_most_short("_uneven", width)).drop("_uneven")
-
-
-def _header(start: bytes, skip_lines: int, name: str) -> tuple[tuple[str, ...], str]:
-    """The headings and the line ending, from the first bytes of a file."""
+        require_columns(file.header, needed, file.name)
+    present = {n: h for n, h in headings.items() if any(h in file.header for file in files)}
+    places = {
+        file.name: [file.header.index(h) if h in file.header else None for h in present.values()]
+        for file in files
+    }
+    rows = scan_cells(spark, files).withColumn("places", per_file(places, "array<int>"))
+    cell = "get(cells, places[{0}])"
+    if blanks_as_text:
+        cell = f"if(places[{{0}}] IS NULL, NULL, coalesce({cell}, ''))"
+    cells = (f"{cell.format(number)} AS `{name}`" for number, name in enumerate(present))
+    named = rows.selectExpr("file_name", "row_order", *cells)
+    return typed(named, dict.fromkeys(present, "string"), csv=not blanks_as_text)
+
+
+def scan_cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The ``file_name``, ``row_order`` and ``cells`` of each row of files that were found together.
+
+    A short row has nulls at its end. Too many cells, broken quoting, bytes that are not UTF-8 and
+    a part with another header each fail the job that reads them.
+    """
+    paths = [as_glob(file.path) + f"/{_PARTS}" * file.has_parts for file in files]
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+    )
+    depth = -files[0].name.count("/") - 1
+    own_name = F.substring_index("path", "/", depth)
+    is_single = own_name.isin([file.name for file in files if not file.has_parts])
+    folder_name = F.substring_index(F.substring_index("path", "/", depth - 1), "/", -depth)
+    part_no = F.expr("bigint('0' || regexp_extract(substring_index(path, '/', -1), '-([0-9]{0,18})'))")
+    records = records_of(
+        lines.withColumns(
+            {
+                "file_name": F.when(is_single, own_name).otherwise(folder_name),
+                "part": F.when(is_single, 0).otherwise(part_no),
+            }
+        ),
+        files[0].skip_lines,
+    )
+
+    positions = [f"_c{position}" for position in range(max(len(f.header) for f in files) + 1)]
+    parsed = F.from_csv("record", ", ".join(f"{name} string" for name in positions), DIALECT)
+    rows = records.select("file_name", "row_order", F.inline(F.array(parsed))).select(
+        "file_name",
+        "row_order",
+        F.expr(f"array({', '.join(positions)}) AS cells"),
+        per_file({file.name: file.header for file in files}, "array<string>").alias("header"),
+    )
+    return rows.where(
+        """CASE
+            WHEN cells[size(header)] IS NOT NULL
+            THEN raise_error('a row of ' || file_name || ' has more cells than its header')
+            WHEN row_order IS NOT NULL THEN true
+            WHEN array_join(slice(cells, 1, size(header)), ',', '') = array_join(header, ',')
+            THEN false
+            ELSE raise_error('the header of a part of ' || file_name || ' differs')
+        END"""
+    ).drop("header")
+
+
+def per_file(values: Mapping[str, object], sql_type: str) -> Column:
+    """The value that belongs to each row's ``file_name``."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {sql_type}>")[F.col("file_name")]
+
+
+def _header(start: bytes, skip_lines: int, name: str) -> tuple[str, ...]:
+    """The headings, from the first bytes of a file."""
     try:
         lines = io.StringIO(codecs.getincrementaldecoder("utf-8-sig")().decode(start), "\n")
         for _ in range(skip_lines):
@@ -165,4 +166,4 @@ def _header(start: bytes, skip_lines: int, name: str) -> tuple[tuple[str, ...],
         raise SourceError(f"{name} is not a UTF-8 CSV file with a header") from error
     if len(start) == _HEADER_BYTES and not lines.getvalue().endswith("\n", 0, lines.tell()):
         raise SourceError(f"the header of {name} does not end within {_HEADER_BYTES} bytes")
-    return tuple(header), "\r\n" if lines.getvalue().endswith("\r\n", 0, lines.tell()) else "\n"
+    return tuple(header)

@@ -1,14 +1,14 @@
-"""Reading one CSV file with many tasks although its cells may hold line breaks.
+"""Reading CSV files with many tasks although their cells may hold line breaks.
 
-Spark's own reader gives such a file to a single task and cannot skip a preamble. Here the file is
-read as lines, which any task can do for any block. A line starts a record exactly when an even
-number of quotes comes before it, and that follows from a running count within each block plus one
-summary row per block. The same counts give every record its position in the file.
+Spark's own reader gives such a file to a single task and cannot skip a preamble. Here files are
+read as lines, which any task can do for any block. A task cannot know whether its block starts
+inside a quoted cell, so it follows both cases, and one summary row per block then settles which
+holds. The same summaries give every record its position.
 
-Quotes must be used as RFC 4180 has it; one in the middle of an unquoted cell is an error.
+A quote opens a cell only at the cell's start, and a line ends with LF or CRLF.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are data.
@@ -20,95 +20,108 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_IN_BLOCK = "PARTITION BY block ORDER BY place"
+_OPENED = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_WELL_QUOTED = rf'^(?:(?:{_OPENED}"|(?!")[^,]*+)(?:,|\z))++\z'
+
+_IN_BLOCK = "PARTITION BY path, block ORDER BY place"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def read_records(spark: SparkSession, path: str, skip_lines: int = 0) -> DataFrame:
-    """The text of each ``record`` after the header, and its ``row_order``, counted from 1."""
-    lines = _lines(spark, path, skip_lines)
-    starts_record = "NOT is_blank AND flipped = starts_quoted"
-    numbered = lines.join(_blocks(lines), "block").selectExpr(
-        *("block", "place", "line", "is_odd"),
-        "flipped != starts_quoted AS is_continuation",
-        f"records_before + count_if({starts_record}) OVER ({_IN_BLOCK}) - 1 AS row_order",
-        f"flipped != starts_quoted OR {starts_record} AS is_content",
+def records_of(lines: DataFrame, skip_lines: int = 0) -> DataFrame:
+    """Each ``record`` with its ``file_name`` and ``row_order``, which is null for a header.
+
+    A ``line`` comes with its ``file_name``, the ``path`` and number of its ``part``, the offset of
+    its ``block`` and a ``place`` that rises within the block. Every part starts with a header, and
+    part 0 has ``skip_lines`` of preamble before it. Rows are counted from 1 through all parts.
+    """
+    body = _followed_through_blocks(lines, skip_lines)
+    placed = body.join(_blocks(body), ["path", "block"]).selectExpr(
+        *("file_name", "path", "block", "place", "line", "is_blank", "opens", "rows_before"),
+        "if(starts_quoted, inside_if_quoted, inside_if_not) AS is_continuation",
+        "records_before + if(starts_quoted, starts_if_quoted, starts_if_not) AS record_no",
     )
-    content = numbered.where("is_content AND row_order > 0")
-    opens_a_cell = """regexp_replace(line, '"[^"]*"', '') RLIKE '(^|,)"'"""
-    pieces = content.where(
-        f"""CASE WHEN is_continuation THEN true WHEN NOT is_odd THEN false
-                 WHEN {opens_a_cell} THEN true
-                 ELSE raise_error(concat('stray quote in CSV row ', row_order)) END"""
+    where = ["file_name", "path", "rows_before", "record_no"]
+    in_order = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') AS line"
+    mended = placed.where("is_continuation OR opens").groupBy(*where).agg(F.expr(in_order))
+    whole = placed.where("NOT (is_continuation OR opens OR is_blank)").select(*where, "line")
+    records = whole.unionByName(mended).selectExpr(
+        "file_name",
+        "if(record_no > 1, rows_before + record_no - 1, NULL) AS row_order",
+        r"trim(TRAILING '\r' FROM line) AS record",
     )
-    mended = pieces.groupBy("row_order").agg(
-        F.expr(
-            r"""CASE WHEN count_if(is_odd) % 2 = 0
-                THEN array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')
-                ELSE raise_error(concat('unclosed quote in CSV row ', row_order)) END AS line"""
-        )
+    problem = "concat(' in row ', coalesce(row_order, 0), ' of ', file_name)"
+    return records.where(
+        f"""CASE WHEN NOT is_valid_utf8(record) THEN raise_error('text is not UTF-8' || {problem})
+                 WHEN NOT contains(record, '"') OR record RLIKE r'{_WELL_QUOTED}' THEN true
+                 ELSE raise_error('text after a closing quote' || {problem}) END"""
     )
-    whole = content.where("NOT (is_continuation OR is_odd)").select("row_order", "line")
-    return whole.unionByName(mended).selectExpr(
-        "row_order", r"trim(TRAILING '\r' FROM line) AS record"
-    )
-
 
-def split_cells(records: DataFrame, width: int) -> DataFrame:
-    """Each record's cells as columns ``_c0``, ``_c1``, ..."""
-    parsed = records.select("row_order", F.inline(F.array(_cells("record", width + 1))))
-    return parsed.where(_refuse(F.col(f"_c{width}"))).drop(f"_c{width}")
 
-
-def is_at_most_short(record: str, width: int) -> Column:
-    """True for a null record or one that merely lacks cells; an error for any other."""
-    unclosed = F.raise_error(F.lit("unclosed quote in a CSV row"))
-    return (
-        F.when(F.isnull(record), True)
-        .when(F.expr(_has_odd_quotes(record)), unclosed)
-        .otherwise(_refuse(_cells(record, width + 1)[f"_c{width}"]))
+def _followed_through_blocks(lines: DataFrame, skip_lines: int) -> DataFrame:
+    """For both starts of a block: whether each line begins in quotes, and the records so far."""
+    has_quote = """contains(line, '"')"""
+    marked = lines.selectExpr(
+        "*",
+        r"line IN ('', '\r') AS is_blank",
+        f"{has_quote} AND line RLIKE r'{_ENDS_IN_QUOTES}' AS opens",
+        f"""NOT {has_quote} OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}' AS stays_open""",
+    )
+    if skip_lines:
+        numbered = marked.selectExpr("*", f"row_number() OVER ({_IN_BLOCK}) AS line_no")
+        marked = numbered.where(f"part > 0 OR block > 0 OR line_no > {skip_lines:d}")
+    return _with_state(marked, _IN_BLOCK).selectExpr(
+        "*",
+        *(
+            f"count_if(NOT (is_blank OR inside_{case})) OVER ({_IN_BLOCK}) AS starts_{case}"
+            for case in ("if_quoted", "if_not")
+        ),
     )
 
 
-def _has_odd_quotes(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
-
-
-def _cells(record: str, width: int) -> Column:
-    schema = ", ".join(f"_c{position} string" for position in range(width))
-    return F.from_csv(record, schema, DIALECT)
-
-
-def _refuse(surplus: Column) -> Column:
-    problem = F.format_string("the CSV row starting with %s has more cells than its header", "_c0")
-    return F.when(surplus.isNull(), True).otherwise(F.raise_error(problem))
-
-
-def _lines(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
-    """The lines past the preamble; ``flipped`` after an odd number of quotes in their block."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value AS line",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        f"{_has_odd_quotes('value')} AS is_odd",
-        r"value IN ('', '\r') AS is_blank",
+def _blocks(body: DataFrame) -> DataFrame:
+    """Whether each block starts in quotes, and the records before it in its part and in others."""
+    summaries = body.groupBy("file_name", "part", "path", "block").agg(
+        F.expr("max_by(if(inside_if_not, stays_open, opens), place) AS opens"),
+        F.expr("max_by(if(inside_if_quoted, stays_open, opens), place) AS stays_open"),
+        *(F.max(name).alias(name) for name in ("starts_if_quoted", "starts_if_not")),
+    )
+    # These windows hold one row per block of an export, which is one per scan task.
+    in_part = "PARTITION BY file_name, path ORDER BY block"
+    settled = _with_state(summaries.repartition("file_name"), in_part).selectExpr(
+        *("file_name", "part", "path", "block", "inside_if_not AS starts_quoted"),
+        "if(inside_if_not, starts_if_quoted, starts_if_not) AS starts",
+        "if(inside_if_not, stays_open, opens) AS ends_quoted",
     )
-    body = lines.selectExpr("*", f"row_number() OVER ({_IN_BLOCK}) AS line_no").where(
-        f"block > 0 OR line_no > {skip_lines:d}"
+    counted = settled.selectExpr(
+        "*",
+        f"coalesce(sum(starts) OVER ({in_part} {_EARLIER}), 0) AS records_before",
+        "max_by(ends_quoted, block) OVER (PARTITION BY file_name, path) AS is_unclosed",
     )
-    return body.selectExpr("*", f"count_if(is_odd) OVER ({_IN_BLOCK} {_EARLIER}) % 2 = 1 flipped")
+    # Raised here, before the rest of the file could be gathered as one record.
+    closed = counted.where("if(is_unclosed, raise_error('unclosed quote in ' || file_name), true)")
+    rows = "greatest(starts - int(records_before = 0), 0)"
+    earlier_rows = f"sum({rows}) OVER (PARTITION BY file_name ORDER BY part, path, block {_EARLIER})"
+    return closed.selectExpr(
+        *("path", "block", "starts_quoted", "records_before"),
+        f"coalesce({earlier_rows}, 0) - greatest(records_before - 1, 0) AS rows_before",
+    )
+
 
+def _with_state(steps: DataFrame, window: str) -> DataFrame:
+    """Whether each line or block begins in quotes, if the window's first does and if it does not.
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Whether each block starts inside quotes, and how many records start before it."""
-    summaries = lines.groupBy("block").agg(
-        F.expr("count_if(is_odd) AS odd_lines"),
-        F.expr("count_if(NOT is_blank AND flipped) AS starts_if_quoted"),
-        F.expr("count_if(NOT is_blank AND NOT flipped) AS starts_if_not"),
+    A step ends in quotes if it ``opens`` them from outside, or ``stays_open`` from inside. So it
+    keeps the state, flips it, or sets it whatever it was.
+    """
+    flipped = f"count_if(opens AND NOT stays_open) OVER ({window} {_EARLIER}) % 2 = 1 AS flipped"
+    last_set = f"last(if(opens = stays_open, opens != flipped, NULL), true) OVER ({window} {_EARLIER})"
+    return (
+        steps.selectExpr("*", flipped)
+        .selectExpr("*", f"{last_set} AS last_set")
+        .selectExpr(
+            "*",
+            "coalesce(last_set, true) != flipped AS inside_if_quoted",
+            "coalesce(last_set, false) != flipped AS inside_if_not",
+        )
     )
-    # These windows hold one row per block of the file, which is one per scan task.
-    before = f"OVER (ORDER BY block {_EARLIER})"
-    starts = "if(starts_quoted, starts_if_quoted, starts_if_not)"
-    return summaries.selectExpr(
-        "*", f"coalesce(sum(odd_lines) {before}, 0) % 2 = 1 AS starts_quoted"
-    ).selectExpr("block", "starts_quoted", f"coalesce(sum({starts}) {before}, 0) AS records_before")

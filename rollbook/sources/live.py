@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from rollbook.assessments import RISE_MANIFEST, RISE_SUBJECTS, TOSCRF_WINDOWS
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem
-from rollbook.operators.columns import require_columns, stack
+from rollbook.operators.columns import require_columns
 from rollbook.operators.constraints import check_keys
 from rollbook.session import materialized, small_frame
 from rollbook.sources import extracts, headings
-from rollbook.sources.csv_files import CsvFile, find_csv, read_csv, scan_by_header
+from rollbook.sources.csv_files import CsvFile, find_csv, per_file, read_csv, scan_cells
 from rollbook.sources.extracts import Sources
 from rollbook.sources.student_system import StudentSystem
 
@@ -122,11 +122,7 @@ class LiveSources(Sources):
         _some(found, "year folder", folder)
         names = [name for name, (subject, _) in RISE_MANIFEST.items() if subject in subjects]
         manifest = {f"{year}/{name}" for year in found for name in names}
-        scans = scan_by_header(self.spark, find_csv(self.spark, folder, "*/*.csv", only=manifest))
-        frames = [_with_cells(*scan) for scan in scans]
-        if not frames:
-            return small_frame(self.spark, [], extracts.RISE_FILES.schema)
-        return self._landed(stack(frames))
+        return self._with_cells(find_csv(self.spark, folder, "*/*.csv", only=manifest))
 
     def fluency_sheets(self, workbooks: Sequence[str]) -> DataFrame:
         tabs = [f"{year}/{window}.csv" for year in workbooks for window in TOSCRF_WINDOWS]
@@ -173,6 +169,28 @@ class LiveSources(Sources):
             others[name] = heading
         return read_csv(self.spark, files, {**known, **others}, optional=others)
 
+    def _with_cells(self, files: Sequence[CsvFile]) -> DataFrame:
+        """State test rows with their three fixed columns, and the others as ``cells``."""
+        if not files:
+            return small_frame(self.spark, [], extracts.RISE_FILES.schema)
+        layouts = {}
+        for file in files:
+            require_columns(file.header, headings.RISE.values(), file.name)
+            fixed = [file.header.index(heading) for heading in headings.RISE.values()]
+            layouts[file.name] = {"header": file.header, "fixed": fixed}
+        layout = per_file(layouts, "struct<header: array<string>, fixed: array<int>>")
+        named = "transform(layout.header, (heading, at) -> struct(heading, cells[at] AS cell))"
+        others = f"filter({named}, (cell, at) -> NOT array_contains(layout.fixed, at))"
+        rows = scan_cells(self.spark, files).withColumn("layout", layout)
+        return self._landed(
+            rows.selectExpr(
+                "file_name",
+                "row_order",
+                *(f"cells[layout.fixed[{at}]] AS {name}" for at, name in enumerate(headings.RISE)),
+                f"CAST({others} AS {extracts.RISE_FILES.columns['cells']}) AS cells",
+            )
+        )
+
     def _landed(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("row_order", "row_id")
         return self._working_copies.enter_context(materialized(rows, "extract"))
@@ -193,19 +211,3 @@ def _export_time(file: CsvFile) -> str:
         return datetime.fromisoformat(file.name.removesuffix(".csv")).isoformat(" ")
     except ValueError as error:
         raise SourceError(f"student export {file.name} is not named by its date") from error
-
-
-def _with_cells(header: Sequence[str], names: Sequence[str], rows: DataFrame) -> DataFrame:
-    """State test rows with their three fixed columns, and the others as ``cells``."""
-    require_columns(header, headings.RISE.values(), ", ".join(names))
-    fixed = {name: header.index(heading) for name, heading in headings.RISE.items()}
-    others = [place for place in range(len(header)) if place not in fixed.values()]
-    cells = F.arrays_zip(
-        F.lit([header[place] for place in others]), F.array(*(f"_c{place}" for place in others))
-    )
-    return rows.select(
-        "file_name",
-        "row_order",
-        *(F.col(f"_c{place}").alias(name) for name, place in fixed.items()),
-        cells.cast(extracts.RISE_FILES.columns["cells"]).alias("cells"),
-    )

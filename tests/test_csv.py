@@ -2,14 +2,14 @@
 
 import csv
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
 from rollbook.errors import SourceError
 from rollbook.functions.cells import MISSING_TOKENS
 from rollbook.sources import live
-from rollbook.sources.csv_files import ONE_TASK_BYTES, find_csv, read_csv
+from rollbook.sources.csv_files import find_csv, read_csv
 from rollbook.sources.csv_records import DIALECT
 from tests.support import frame, in_order, rows_of
 
@@ -17,10 +17,6 @@ ABC = {name: name.upper() for name in "abc"}
 PIECES = ('"', '""', ",", "\n", "\n\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "x", "é読", "NA")
 PIECES += tuple(map(chr, (0, 0x1A, 0x85, 0x2028, 0xFEFF, 0x1F600)))
 
-both_readers = pytest.mark.parametrize(
-    "one_task_bytes", [ONE_TASK_BYTES, 0], ids=["whole", "split"]
-)
-
 
 def awkward_rows(count: int) -> list[tuple[str, ...]]:
     chance = random.Random(count)
@@ -57,19 +53,38 @@ def small_blocks(spark):
         spark.conf.unset("spark.sql.files.maxPartitionNum")
 
 
-@both_readers
+at_both_sizes = pytest.mark.parametrize("blocks", [nullcontext, small_blocks], ids=["one", "many"])
+
+
+def read_all(spark, folder, content: bytes):
+    (folder / "export.csv").write_bytes(content)
+    return in_file_order(read_csv(spark, find_csv(spark, str(folder), "*.csv"), ABC))
+
+
+@at_both_sizes
 @pytest.mark.parametrize("start, line_end", [("", "\n"), ("\N{BYTE ORDER MARK}", "\r\n")])
-def test_any_text_comes_back_in_order(spark, tmp_path, one_task_bytes, start, line_end):
+def test_any_text_comes_back_in_order(spark, tmp_path, blocks, start, line_end):
     rows = awkward_rows(200)
     write(tmp_path / "export.csv", ["ABC", *rows], start, line_end)
 
-    with small_blocks(spark):
-        files = find_csv(spark, str(tmp_path), "*.csv")
-        read = in_file_order(read_csv(spark, files, ABC, one_task_bytes=one_task_bytes))
+    with blocks(spark):
+        read = in_file_order(read_csv(spark, find_csv(spark, str(tmp_path), "*.csv"), ABC))
 
     assert read == as_read(rows)
 
 
+@at_both_sizes
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_inner_quotes_and_mixed_line_ends_read_alike(spark, tmp_path, blocks, header_end):
+    body = '1,5\'10" tall,x\r\n2","two\n""lines""",y\n3,,6" by 9"\n'
+
+    with blocks(spark):
+        read = read_all(spark, tmp_path, f"A,B,C{header_end}{body * 100}".encode())
+
+    rows = [("1", "5'10\" tall", "x"), ('2"', 'two\n"lines"', "y"), ("3", None, '6" by 9"')]
+    assert read == rows * 100
+
+
 def test_a_folder_of_parts_is_one_export(spark, tmp_path):
     rows = awkward_rows(300)
     written = frame(spark, "A string, B string, C string", rows).repartition(4)
@@ -95,7 +110,7 @@ def test_parts_must_share_their_header(spark, tmp_path):
     write(tmp_path / "export.csv" / "part-0", ["ABC", "123"])
     write(tmp_path / "export.csv" / "part-1", ["CBA", "321"])
 
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match="header of a part of export.csv differs"):
         read_csv(spark, find_csv(spark, str(tmp_path), "*.csv"), ABC).collect()
 
 
@@ -125,33 +140,24 @@ def test_spreadsheets_keep_blanks_and_tokens(spark, tmp_path):
     assert in_file_order(read) == [("", "#N/A", " ")]
 
 
-@both_readers
-def test_blank_lines_are_skipped_and_short_rows_padded(spark, tmp_path, one_task_bytes):
-    (tmp_path / "export.csv").write_text("\nA,B,C\n\n1,2\n,,\n\n4,5,6")
+def test_blank_lines_are_skipped_and_short_rows_padded(spark, tmp_path):
+    read = read_all(spark, tmp_path, b"\nA,B,C\n\n1,2\n,,\n\n4,5,6")
 
-    files = find_csv(spark, str(tmp_path), "*.csv")
-    read = read_csv(spark, files, ABC, one_task_bytes=one_task_bytes)
-
-    assert in_file_order(read) == [("1", "2", None), (None, None, None), ("4", "5", "6")]
+    assert read == [("1", "2", None), (None, None, None), ("4", "5", "6")]
 
 
 @pytest.mark.parametrize(
-    "one_task_bytes, body, problem",
+    "body, problem",
     [
-        (ONE_TASK_BYTES, "1,2,3,4\n", "more cells than its header"),
-        (0, "1,2,3,4\n", "more cells than its header"),
-        (ONE_TASK_BYTES, '1,"2,3\n4,5,6\n', "unclosed quote"),
-        (ONE_TASK_BYTES, '1,2,"3\n4,"5",6\n', "Unescaped quote"),
-        (0, '1,"2,3\n4,5,6\n', "unclosed quote"),
-        (0, '1,2",3\n4,5",6\n', "stray quote"),
+        (b"1,2,3,4\n", "more cells than its header"),
+        (b'1,"2,3\n4,5,6\n', "unclosed quote"),
+        (b'1,2,"3\n4,"5",6\n', "text after a closing quote in row 20001"),
+        ("1,Muñoz,3\n".encode("latin-1"), "not UTF-8 in row 20001"),
     ],
 )
-def test_broken_rows_are_an_error(spark, tmp_path, one_task_bytes, body, problem):
-    (tmp_path / "export.csv").write_text("A,B,C\n" + body)
-    files = find_csv(spark, str(tmp_path), "*.csv")
-
-    with pytest.raises(Exception, match=problem):
-        read_csv(spark, files, ABC, one_task_bytes=one_task_bytes).collect()
+def test_a_broken_row_is_an_error_however_far_down(spark, tmp_path, body, problem):
+    with pytest.raises(Exception, match=problem), small_blocks(spark):
+        read_all(spark, tmp_path, b"A,B,C\n" + b"1,2,3\n" * 20_000 + body)
 
 
 @pytest.mark.parametrize("content", [b"", b"\xff\xfeA\x00"])
@@ -174,6 +180,16 @@ def test_the_last_roster_by_name_is_read_past_its_preamble(spark, tmp_path):
     assert roster == [(position, *row) for position, row in enumerate(as_read(rows), 1)]
 
 
+def test_a_roster_in_parts_has_its_preamble_in_the_first(spark, tmp_path):
+    write(tmp_path / "act_1.csv/part-0", ["ABC", "111"], "Roster\nToday\n\n")
+    write(tmp_path / "act_1.csv/part-1", ["ABC"])
+    write(tmp_path / "act_1.csv/part-2", ["ABC", "222", "333"])
+
+    roster = live.read_latest_roster(spark, str(tmp_path), ABC)
+
+    assert rows_of(roster, "row_order", "a") == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_no_roster_is_an_error(spark, tmp_path):
     with pytest.raises(SourceError, match="no roster file"):
         live.read_latest_roster(spark, str(tmp_path / "nowhere"))
