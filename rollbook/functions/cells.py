@@ -38,8 +38,9 @@ INTEGER_TYPES = ("smallint", "int", "bigint")
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_WHOLE = r"^ *[+-]?\d+(?:\.0*)? *\z"
-# Zero in any form, or a number whose exponent is small enough to work out as a decimal.
-_UNUSUAL_WHOLE = r"^ *[+-]?(?:[0.]+(?:[eE][+-]?\d+)?|[\d.]+[eE][+-]?0*\d\d?) *\z"
+_ZERO = r"^ *[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?\d+)? *\z"
+# A number whose exponent is small enough to work out as a decimal.
+_SMALL_EXPONENT = r"^ *[+-]?(?=\.?\d)(\d*+)\.?(\d*+)[eE]([+-]?0*\d\d?) *\z"
 # Groups 1-3 are an ISO day and groups 4-6 a month-first one; any other text matches neither.
 _DAY = (
     r"(?s)^(?: *(?:(?!0000)(\d{4})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/(?!0000)(\d{4}))(?:[ T].*)?|.*)\z"
@@ -65,13 +66,17 @@ def whole_number(name: str, sql_type: str = "bigint") -> Column:
 
     Digits never pass through a double, so ids beyond 2**53 stay exact.
     """
-    rounded = f"coalesce(try_cast(`{name}` AS DECIMAL(19, 0)), 0)"
+    # There is no fraction if the exponent moves the point past the last digit that is not zero.
+    whole, fraction, exponent = (f"regexp_extract(`{name}`, r'{_SMALL_EXPONENT}', {n})" for n in "123")
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    point = f"length({whole}) + try_cast({exponent} AS INT)"
     return F.expr(
         f"""CASE
             WHEN `{name}` RLIKE r'{_PLAIN_WHOLE}'
             THEN try_cast(substring_index(`{name}`, '.', 1) AS {sql_type})
-            WHEN `{name}` RLIKE r'{_UNUSUAL_WHOLE}' AND {rounded} = try_cast(`{name}` AS DOUBLE)
-            THEN try_cast({rounded} AS {sql_type})
+            WHEN `{name}` RLIKE r'{_ZERO}' THEN CAST(0 AS {sql_type})
+            WHEN {point} >= length({digits})
+            THEN try_cast(try_cast(`{name}` AS DECIMAL(19, 0)) AS {sql_type})
         END"""
     )
 

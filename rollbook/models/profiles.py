@@ -5,7 +5,6 @@ students into a grid of at most 11**4 cells, on which many starts are tried at n
 is then refined on all the points, one aggregation per pass, until the means stop moving.
 """
 
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_SKILLS
+from rollbook.errors import RollbookError
 from rollbook.session import materialize, small_frame
 
 _CELLS_PER_LEVEL = 2
@@ -66,17 +66,16 @@ def _refined(
     points: DataFrame, centres: np.ndarray, wanted: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lloyd's passes over all points: the final centres, with their groups' means and sizes."""
-    for passes in count(1):
+    for _ in range(_MAX_PASSES):
         means, sizes = _group_means(points, _nearest(centres))
-        is_last = passes >= _MAX_PASSES
-        outlier = _farthest_point(points, means) if len(means) < wanted and not is_last else None
+        outlier = _farthest_point(points, means) if len(means) < wanted else None
         if outlier is not None:
             centres = np.vstack([means, outlier])
-        elif len(means) == len(centres) and (is_last or np.abs(means - centres).max() <= _SETTLED):
-            break
+        elif len(means) == len(centres) and np.abs(means - centres).max() <= _SETTLED:
+            return centres, means, sizes
         else:
             centres = means
-    return centres, means, sizes
+    raise RollbookError(f"the skill profiles did not settle in {_MAX_PASSES} passes")
 
 
 def _group_means(points: DataFrame, *groups: str) -> tuple[np.ndarray, np.ndarray]:

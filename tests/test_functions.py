@@ -33,6 +33,8 @@ def test_whole_numbers_are_exact(spark):
     expected = {"12": 12, "012": 12, " 12.00 ": 12, "+12.": 12, "1.2e1": 12, ".0": 0, "-0": 0}
     expected |= {"9007199254740993.0": 2**53 + 1, "-9223372036854775808": -(2**63)}
     expected |= dict.fromkeys(("12.5", "12.0000000000000000000001", "1e-30", "1e-999999999"))
+    expected |= {"9007199254740993e0": 2**53 + 1, "1200e-2": 12, "0e999": 0}
+    expected |= dict.fromkeys(("9007199254740993.5e0", "1.00000000000000000001e0", "120e-2"))
     expected |= dict.fromkeys(("9223372036854775808", "1e19", "twelve", "", None))
     assert evaluate(spark, cells.whole_number("x"), expected) == expected
 

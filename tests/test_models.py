@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_SKILLS
+from rollbook.errors import RollbookError
 from rollbook.models import forecasts, jobs
 from rollbook.models.profiles import skill_profiles
 from rollbook.models.school_effects import adjusted_scores
@@ -171,6 +172,14 @@ def test_there_are_as_many_profiles_as_the_points_allow(spark, levels, sizes):
     assert rows_of(found.summary, "profile", "students") == list(enumerate(sizes, 1))
 
 
+def test_profiles_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.models.profiles._MAX_PASSES", 1)
+    rows = [(n, "x", *[3 + n / 100] * 4) for n in range(4)]
+
+    with pytest.raises(RollbookError, match="did not settle"):
+        skill_profiles(frame(spark, LEVELS, rows))
+
+
 def test_profiles_of_the_sample_are_settled_ordered_and_stored(spark, warehouse):
     sample = sample_extracts("sf0.01")
     found = jobs.cluster_language_profiles(spark, sample, warehouse.root).toPandas()
