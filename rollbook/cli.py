@@ -4,11 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.errors import RollbookError
+from rollbook.errors import RefreshFailed, RollbookError
 from rollbook.models import jobs as model_jobs
 from rollbook.plans import jobs as load_jobs
 from rollbook.plans.loads import Loader
@@ -48,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = replace(_settings(options), school_year=options.year)
+    settings = _settings(options)
     with open_sources(spark, options.input) as sources:
         refresh(sources, _warehouse(spark, options), settings, options.skip, options.run_id)
 
@@ -56,10 +55,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     with open_sources(spark, options.input) as sources:
         loader = Loader(sources, _warehouse(spark, options), _settings(options))
+        years = options.years or loader.settings.backfill_years
         if "attendance" in options.sources:
-            loader.attendance(options.years)
+            loader.attendance(years)
         if "enrollment" in options.sources:
-            loader.enrollment(options.years)
+            loader.enrollment(years)
         if "acadience" in options.sources:
             loader.benchmark_history()
 
@@ -70,12 +70,20 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, target = JOBS[options.job], {}
+    job, arguments = JOBS[options.job], {}
+    parameters = inspect.signature(job).parameters
     if options.warehouse:
-        if "warehouse_dir" not in inspect.signature(job).parameters:
+        if "warehouse_dir" not in parameters:
             raise RollbookError(f"{options.job} stores nothing, so it takes no --warehouse")
-        target["warehouse_dir"] = options.warehouse
-    _hand_over(job(spark, options.location, **target), options.output)
+        arguments["warehouse_dir"] = options.warehouse
+    by_year = {"settings": Settings(school_year=options.year), "school_year": options.year}
+    arguments |= {name: value for name, value in by_year.items() if name in parameters}
+    result = job(spark, options.location, **arguments)
+    _hand_over(result, options.output)
+    if job is load_jobs.refresh_warehouse:
+        failure = RefreshFailed(dict(result.select("source", "status").collect()))
+        if failure.failed:
+            raise failure
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,9 +117,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(
-        fluency_workbooks=tuple(options.workbooks), strict_attendance=options.strict_attendance
-    )
+    return Settings(school_year=options.year, strict_attendance=options.strict_attendance)
 
 
 def _skip_list(text: str) -> set[str]:
@@ -131,9 +137,10 @@ def _parser() -> argparse.ArgumentParser:
         metavar="PREFIX",
         help="also list the tables and views in the metastore, in databases with this prefix",
     )
-    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--year", type=int, default=DEFAULTS.school_year, help="the current end year")
+    loading = argparse.ArgumentParser(add_help=False, parents=[writing, dated])
     loading.add_argument("--input", required=True, help="folder of CSV files or Parquet extracts")
-    loading.add_argument("--workbooks", nargs="+", default=DEFAULTS.fluency_workbooks)
     loading.add_argument("--strict-attendance", action="store_true")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="new folder for the whole result; else it is previewed")
@@ -142,14 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     command = commands.add_parser("refresh", parents=[loading], help="run the nightly refresh")
-    command.add_argument("--year", type=int, default=DEFAULTS.school_year, help="the end year")
     command.add_argument("--skip", type=_skip_list, default=set(), help="sources, with commas")
     command.add_argument("--run-id", help="give the same id again to resume a stopped run")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("backfill", parents=[loading], help="load past years")
     command.add_argument("sources", nargs="+", choices=("attendance", "enrollment", "acadience"))
-    command.add_argument("--years", type=int, nargs="+", default=DEFAULTS.backfill_years)
+    command.add_argument("--years", type=int, nargs="+", help="by default, all up to --year")
     command.set_defaults(command=_backfill)
 
     command = commands.add_parser("follow", parents=[writing], help="apply rows as they land")
@@ -158,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="an interval like '10 minutes'; else stop when caught up")
     command.set_defaults(command=_follow)
 
-    command = commands.add_parser("run", parents=[showing], help="run one load, report or check")
+    command = commands.add_parser("run", parents=[showing, dated], help="run one job")
     command.add_argument("job", choices=sorted(JOBS), metavar="JOB", help=", ".join(sorted(JOBS)))
     command.add_argument("location", help="a warehouse, or an input folder")
     command.add_argument("--warehouse", help="where a job that stores something does so")

@@ -19,6 +19,14 @@ class InvalidBatch(RollbookError):
         self.rows_attempted = rows_attempted
 
 
+class KeyClash(InvalidBatch):
+    """A batch has keys that the table already holds under a year that the batch does not replace."""
+
+
+class WrongWriter(RollbookError):
+    """A table is fed either by a stream or by batch loads, and the other tried to write to it."""
+
+
 class WriteConflict(RollbookError):
     """Another writer changed the table first; run the load again."""
 

@@ -35,10 +35,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def in_full(self, path: str) -> str:
+        """The one spelling of a path: absolute, and with the scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> str:
-        """Create a folder if it is absent; returns its path in full, with the scheme."""
+        """Create a folder if it is absent; returns its path in full."""
         self._fs.mkdirs(self._path(path))
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self.in_full(path)
 
     def glob(self, folder: str, pattern: str) -> list[Entry]:
         """Everything below a folder that matches, in path order."""

@@ -12,6 +12,7 @@ from rollbook.models import forecasts, profiles, school_effects
 from rollbook.models.regression import Forecast
 from rollbook.plans.preview import open_tables
 from rollbook.session import small_frame
+from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse import tables
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import Table
@@ -52,10 +53,11 @@ def predict_rise_proficiency(
 
 
 def predict_chronic_absence(
-    spark: SparkSession, location: str, warehouse_dir: str | None = None
+    spark: SparkSession, location: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Who is likely to be chronically absent in a year, going by their earlier attendance."""
-    forecast = forecasts.chronic_absence(open_tables(spark, location).read(tables.ATTENDANCE))
+    days = open_tables(spark, location, settings).read(tables.ATTENDANCE)
+    forecast = forecasts.chronic_absence(days)
     return _reported(forecast, "chronic_absence", Warehouse(spark, warehouse_dir))
 
 

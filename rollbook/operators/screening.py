@@ -41,15 +41,30 @@ class Screened:
         """The rows that some rule drops, with their ``reason``."""
         return self.with_reason().where(f"reason != '{PASSED}'")
 
-    def counts(self, key: Sequence[str] = ()) -> dict[str, int]:
-        """Rows per reason. Given a key, also the repeats among the rows that pass."""
-        per_key = self.with_reason().groupBy("reason", *key).count()
+    def firsts(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """The first row of each ``reason`` and key, and the ``count`` of rows that it stands for.
+
+        One pass over the source thus serves both the load and its :meth:`counts_of`.
+        """
+        first = F.min_by(F.struct(*self.rows.columns), F.struct(*order))
+        per_key = self.with_reason().groupBy("reason", *key)
+        return per_key.agg(first.alias("row"), F.count("*").alias("count")).select(
+            "row.*", "reason", "count"
+        )
+
+    def counts(self, key: Sequence[str] = (), weight: str = "1") -> dict[str, int]:
+        """Rows per reason, each as ``weight`` rows. Given a key, also the repeats that pass."""
+        per_key = self.with_reason().groupBy("reason", *key).agg(F.expr(f"sum({weight}) AS count"))
+        return self.counts_of(per_key, with_repeats=bool(key))
+
+    def counts_of(self, per_key: DataFrame, with_repeats: bool = True) -> dict[str, int]:
+        """:meth:`counts` from one row per ``reason`` and key with its ``count``."""
         per_reason = per_key.groupBy("reason").agg(
             F.expr("sum(count) AS total"),
             F.expr("count_if(count > 1) AS repeated_keys"),
             F.expr("sum(count - 1) AS surplus_rows"),
         )
-        repeats = ("repeated_keys", "surplus_rows") if key else ()
+        repeats = ("repeated_keys", "surplus_rows") if with_repeats else ()
         counts = dict.fromkeys((*self._rules, PASSED, *repeats), 0)
         for row in per_reason.collect():
             counts[row.reason] = row.total

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import RefreshFailed
+from rollbook.errors import KeyClash, RefreshFailed
 from rollbook.operators.columns import stack
 from rollbook.plans.loads import Loader
 from rollbook.plans.preview import Preview
@@ -23,7 +23,7 @@ from rollbook.session import run_together
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.opening import open_sources
 from rollbook.transforms.benchmarks import COHORT, COMPOSITES
-from rollbook.warehouse import tables, views
+from rollbook.warehouse import staging, tables, views
 from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.store import Warehouse
 
@@ -83,6 +83,31 @@ def backfill_attendance(
     return loader.warehouse.read(tables.ATTENDANCE)
 
 
+def enforce_attendance_key(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Load attendance year by year, oldest first, never storing a student-day twice.
+
+    A year that brings a day stored under another is refused, which the log records, and is then
+    loaded without those rows. Returns the stored and the quarantined rows, with their ``status``.
+    """
+    with _loader(spark, data_dir, warehouse_dir, settings) as loader:
+        for year in settings.backfill_years:
+            try:
+                loader.attendance([year], refuse_clashes=True)
+            except KeyClash:
+                loader.attendance([year])
+    stored = loader.warehouse.read(tables.ATTENDANCE).withColumn("stored_year", F.col("school_year"))
+    states = {"stored": stored, "quarantined": loader.warehouse.read(staging.CLASHING_DAYS)}
+    return stack(
+        rows.selectExpr(*tables.ATTENDANCE.columns, f"'{status}' AS status", "stored_year")
+        for status, rows in states.items()
+    )
+
+
 def load_enrollment(
     spark: SparkSession,
     data_dir: str,
@@ -258,9 +283,12 @@ def view_math_series(spark: SparkSession, location: str) -> DataFrame:
     return _published(spark, location, views.score_series("math"))
 
 
-def view_students_accountability(spark: SparkSession, location: str) -> DataFrame:
+def view_students_accountability(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish active students with their subgroups and full-year status at their school."""
-    return _published(spark, location, views.students_accountability())
+    view = views.students_accountability(settings.full_year_days)
+    return _published(spark, location, view, settings)
 
 
 @contextmanager
@@ -279,7 +307,9 @@ def _load_rise(
     return loader.warehouse.read(tables.RISE[subject])
 
 
-def _published(spark: SparkSession, location: str, view: views.View) -> DataFrame:
+def _published(
+    spark: SparkSession, location: str, view: views.View, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A view over the warehouse at ``location``.
 
     Given an input folder instead, the view's tables are first stored in a new warehouse, since
@@ -291,7 +321,7 @@ def _published(spark: SparkSession, location: str, view: views.View) -> DataFram
         with open_sources(spark, location) as sources:
 
             def store(table: tables.Table) -> None:
-                warehouse.replace(table, Preview(sources).read(table))
+                warehouse.replace(table, Preview(sources, settings).read(table))
 
             run_together(spark, *(partial(store, table) for table in view.inputs))
     views.publish_views(warehouse, [view])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
-from rollbook.session import materialized, run_together
+from rollbook.session import materialized, run_together, small_frame
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.exports import latest_export
+from rollbook.sources.exports import each_export, latest_export
 from rollbook.sources.extracts import Sources
 from rollbook.transforms import (
     act,
@@ -27,11 +27,10 @@ from rollbook.transforms import (
     wida,
 )
 from rollbook.warehouse import staging, tables
-from rollbook.warehouse.migrations import provision
+from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.run_log import LogEntry
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import Table
-from rollbook.warehouse.versions import Receipt
 
 # The sources, by their names in the run log, and the tables that each of them fills.
 SOURCE_TABLES = {
@@ -53,7 +52,7 @@ SideStep = Callable[[], Mapping[str, int] | None]
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads sources into a warehouse. Each method is one load and one row of the run log.
+    """Loads sources into a warehouse. Each load is one row of the run log.
 
     Every load can be repeated without harm, and none depends on another.
     """
@@ -80,20 +79,13 @@ class Loader:
         deleted, so a student who drops out of the exports stays as last listed.
         """
         with self._load("sis") as entry:
-            exports = self.sources.student_exports(latest_only)
+            self._store_students(entry, self.sources.student_exports(latest_only))
 
-            def store() -> int:
-                self.warehouse.upsert(tables.SCHOOLS, students.schools(exports))
-                return self.warehouse.upsert(tables.STUDENTS, students.students(exports))
-
-            once = Receipt("run", entry.run_id)
-            self._run(
-                entry,
-                store,
-                lambda: staging.archive_students(self.warehouse, exports, entry.started_at, once),
-                lambda: students.screen(exports).counts(["exported_at", "local_id"]),
-                lambda: self._report_misnamed_schools(exports),
-            )
+    def each_student_export(self) -> None:
+        """Load all student exports, oldest first, each as a load of its own."""
+        for export in each_export(self.sources.student_exports(), "exported_at"):
+            with self._load("sis") as entry:
+                self._store_students(entry, export)
 
     def homerooms(self) -> None:
         """Store the current homerooms under the current year."""
@@ -106,19 +98,24 @@ class Loader:
                 lambda: homeroom.screen(raw, year).counts(["local_id"]),
             )
 
-    def attendance(self, years: Sequence[int] | None = None) -> None:
-        """Replace the current year, or the given ones, since any past day can be corrected."""
+    def attendance(self, years: Sequence[int] | None = None, refuse_clashes: bool = False) -> None:
+        """Replace the current year, or the given ones, since any past day can be corrected.
+
+        A mark with a wrong year can bring a student-day that is stored under another year. Such
+        rows are quarantined and counted in the log or, with ``refuse_clashes``, fail the load.
+        """
         with self._load("attendance") as entry:
-            marks = self.sources.marks(self._years(years))
+            years = self._years(years)
+            tallies = self.sources.attendance(years)
             if self.settings.strict_attendance:
-                incomplete = attendance.days_without_values(marks).count()
+                incomplete = attendance.days_without_values(tallies).count()
                 if incomplete:
                     raise InvalidBatch(f"{incomplete} student-days lack a term, a track or a flag")
-            days = attendance.student_days(marks)
+            days = attendance.student_days(tallies)
             self._run(
                 entry,
-                lambda: self._replace_years(entry, tables.ATTENDANCE, days),
-                attendance.screen(marks).counts,
+                lambda: self._store_attendance(entry, days, years, refuse_clashes),
+                lambda: attendance.screen(tallies).counts(weight="periods"),
             )
 
     def enrollment(self, years: Sequence[int] | None = None) -> None:
@@ -151,11 +148,13 @@ class Loader:
         with self._load("acadience") as entry:
             exports = self.sources.benchmark_exports(latest_only)
             newest = exports if latest_only else latest_export(exports, "file_name")
-            self._store_benchmarks(
-                entry,
-                exports,
-                lambda: staging.archive_benchmarks(self.warehouse, newest, entry.started_at),
-            )
+            self._store_benchmarks(entry, exports, archived=newest)
+
+    def each_benchmark_export(self) -> None:
+        """Load all screening exports, oldest first, each as a load of its own."""
+        for export in each_export(self.sources.benchmark_exports(), "file_name"):
+            with self._load("acadience") as entry:
+                self._store_benchmarks(entry, export, archived=export)
 
     def benchmark_history(self) -> None:
         """Upsert past years' screenings. The files are their own archive, so none is made."""
@@ -180,12 +179,20 @@ class Loader:
         with self._load("act") as entry:
             roster, crosswalks = self.sources.act_roster(), self.sources.act_crosswalks()
             screened = act.screen(roster)
+
+            def count_unlinked(staged: DataFrame) -> None:
+                entry.counts["without_ssid"] = staged.where("ssid IS NULL").count()
+
+            def store() -> int:
+                with materialized(act.listed_sittings(roster), "sittings") as listed:
+                    sittings = act.sittings(listed, crosswalks)
+                    return self.warehouse.upsert(tables.ACT, sittings, inspect=count_unlinked)
+
             self._run(
                 entry,
-                lambda: self.warehouse.upsert(tables.ACT, act.sittings(roster, crosswalks)),
+                store,
                 lambda: self._quarantine(tables.ACT, screened.dropped()),
                 lambda: screened.counts(tables.ACT.key),
-                lambda: {"without_ssid": act.unlinked_sittings(roster, crosswalks).count()},
             )
 
     def aspire_plus(self) -> None:
@@ -230,7 +237,7 @@ class Loader:
     @contextmanager
     def _load(self, source: str, targets: Sequence[Table] = ()) -> Iterator[LogEntry]:
         with self.warehouse.log.record(source, self.run_id) as entry:
-            provision(self.warehouse, targets or SOURCE_TABLES[source])
+            claim(self.warehouse, targets or SOURCE_TABLES[source])
             yield entry
 
     def _run(self, entry: LogEntry, store: Callable[[], int], *side_steps: SideStep) -> None:
@@ -239,22 +246,62 @@ class Loader:
         for counts in filter(None, findings):
             entry.counts.update(counts)
 
-    def _store_benchmarks(self, entry: LogEntry, files: DataFrame, *side_steps: SideStep) -> None:
-        rows = benchmarks.cleaned(files, self.sources.school_aliases())
-
-        def store(table: Table) -> int:
-            return self.warehouse.upsert(table, benchmarks.fact(rows, table))
+    def _store_students(self, entry: LogEntry, exports: DataFrame) -> None:
+        def store() -> int:
+            self.warehouse.upsert(tables.SCHOOLS, students.schools(exports))
+            return self.warehouse.upsert(tables.STUDENTS, students.students(exports))
 
         self._run(
             entry,
-            lambda: store(tables.READING),
-            lambda: {"math_rows": store(tables.MATH)},
-            lambda: benchmarks.screen(files).counts(["batch", *benchmarks.KEY]),
-            *side_steps,
+            store,
+            lambda: staging.archive_students(self.warehouse, exports, entry.started_at),
+            lambda: students.screen(exports).counts(["exported_at", "local_id"]),
+            lambda: self._report_misnamed_schools(exports),
         )
 
-    def _replace_years(self, entry: LogEntry, table: Table, batch: DataFrame) -> int:
-        replaced = self.warehouse.replace_years(table, batch)
+    def _store_benchmarks(
+        self, entry: LogEntry, files: DataFrame, archived: DataFrame | None = None
+    ) -> None:
+        """Screen and deduplicate the wide files once; both facts and the counts come from that."""
+        screened, aliases = benchmarks.screen(files), self.sources.school_aliases()
+
+        def upsert(firsts: DataFrame, table: Table) -> int:
+            return self.warehouse.upsert(table, benchmarks.fact_of_firsts(firsts, aliases, table))
+
+        def store() -> int:
+            with materialized(benchmarks.firsts(screened), "screenings") as firsts:
+                reading_rows, math_rows, counts = run_together(
+                    self.warehouse.spark,
+                    partial(upsert, firsts, tables.READING),
+                    partial(upsert, firsts, tables.MATH),
+                    partial(screened.counts_of, firsts),
+                )
+            entry.counts.update(counts, math_rows=math_rows)
+            return reading_rows
+
+        def archive() -> None:
+            if archived is not None:
+                staging.archive_benchmarks(self.warehouse, archived, entry.started_at)
+
+        self._run(entry, store, archive)
+
+    def _store_attendance(
+        self, entry: LogEntry, days: DataFrame, years: Sequence[int], refuse_clashes: bool
+    ) -> int:
+        warehouse, held = self.warehouse, staging.CLASHING_DAYS
+        loaded = small_frame(warehouse.spark, ({"school_year": y} for y in years), "school_year int")
+
+        def quarantine(rows: DataFrame) -> None:
+            entry.counts["clashing_rows"] = warehouse.replace_matching(held, loaded, rows)
+
+        set_aside = None if refuse_clashes else quarantine
+        row_count = self._replace_years(entry, tables.ATTENDANCE, days, set_aside=set_aside)
+        if "clashing_rows" not in entry.counts and warehouse.folder(held).current().folders:
+            quarantine(warehouse.read(held).limit(0))
+        return row_count
+
+    def _replace_years(self, entry: LogEntry, table: Table, batch: DataFrame, **options) -> int:
+        replaced = self.warehouse.replace_years(table, batch, **options)
         entry.counts["rows_deleted"] = replaced.rows_deleted
         entry.counts["rows_inserted"] = replaced.rows_inserted
         return replaced.rows_inserted

@@ -56,7 +56,7 @@ class Preview:
             case tables.HOMEROOM:
                 return homeroom.homerooms(sources.homerooms(), settings.school_year)
             case tables.ATTENDANCE:
-                return attendance.student_days(sources.marks(years))
+                return attendance.student_days(sources.attendance(years))
             case tables.ENROLLMENT:
                 return enrollment.spells(sources.spells(years), settings.full_year_days)
             case tables.WIDA:
@@ -68,7 +68,8 @@ class Preview:
                 probes = monitoring.cleaned(sources.probes(), sources.school_aliases())
                 return monitoring.undisputed(monitoring.medians(probes))
             case tables.ACT:
-                return act.sittings(sources.act_roster(), sources.act_crosswalks())
+                listed = act.listed_sittings(sources.act_roster())
+                return act.sittings(listed, sources.act_crosswalks())
             case tables.ASPIRE_PLUS:
                 rows = aspire_plus.results(sources.aspire_files(settings.state_test_years))
                 absent = {name: F.lit(None) for name in table.columns.keys() - set(rows.columns)}

@@ -1,6 +1,6 @@
 """Entry points of the quality checks.
 
-``data_dir`` is a folder of landed extracts. ``location`` may also be a stored warehouse.
+``data_dir`` holds the vendors' CSV files or landed extracts. ``location`` may also be a warehouse.
 """
 
 from functools import cache
@@ -13,7 +13,7 @@ from rollbook.plans.preview import open_tables
 from rollbook.quality import batches, enrollment, identities, manifest, raw_rows
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources import extracts
-from rollbook.sources.landed import LandedSources
+from rollbook.sources.opening import open_sources
 from rollbook.transforms import (
     aspire_plus,
     attendance,
@@ -28,7 +28,7 @@ from rollbook.warehouse import tables
 
 _SCREENS = {
     extracts.STUDENT_EXPORTS: students.screen,
-    extracts.MARKS: attendance.screen,
+    extracts.MARKS: lambda marks: attendance.screen(attendance.as_tallies(marks)),
     extracts.BENCHMARK_FILES: benchmarks.screen,
     extracts.PROBES: monitoring.screen,
     extracts.WIDA_SCORES: wida.screen,
@@ -91,7 +91,7 @@ _LINKS = {
 
 def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each cleaning rule removes from each source."""
-    sources = LandedSources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return raw_rows.rows_per_reason(
         {extract.name: screen(sources.whole(extract)) for extract, screen in _SCREENS.items()}
     )
@@ -99,7 +99,7 @@ def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in each assessment file, of which a load keeps only the first row."""
-    sources = LandedSources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
 
     def repeats(extract: extracts.Extract) -> DataFrame:
         rows = _SCREENS[extract](sources.whole(extract)).rows
@@ -115,13 +115,13 @@ def dq_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers and dates in the benchmark files that lenient typing silently turns into null."""
     types = {**tables.READING.columns, **tables.MATH.columns}
     checked = {name: types[name] for name in extracts.BENCHMARK_COLUMNS if types[name] != "string"}
-    raw = LandedSources(spark, data_dir).whole(extracts.BENCHMARK_FILES)
+    raw = open_sources(spark, data_dir).whole(extracts.BENCHMARK_FILES)
     return raw_rows.cell_readability(raw, checked)
 
 
 def dq_unknown_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """School spellings missing from the alias list, each of which splits a ranking cohort."""
-    sources = LandedSources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return raw_rows.unknown_school_names(
         sources.whole(extracts.BENCHMARK_FILES), sources.probes(), sources.school_aliases()
     )
@@ -129,30 +129,30 @@ def dq_unknown_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rise_manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year folder of the state test checked against the files that it should hold."""
-    return manifest.coverage(LandedSources(spark, data_dir).whole(extracts.RISE_FILES))
+    return manifest.coverage(open_sources(spark, data_dir).whole(extracts.RISE_FILES))
 
 
 def check_strict_types(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The student-days over which a strict attendance backfill would fail."""
-    marks = LandedSources(spark, data_dir).marks(settings.backfill_years)
-    return attendance.days_without_values(marks)
+    tallies = open_sources(spark, data_dir).attendance(settings.backfill_years)
+    return attendance.days_without_values(tallies)
 
 
 def dq_dual_enrolled_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who appear more than once in an export, with the school that the load keeps."""
-    return identities.dual_enrolled(LandedSources(spark, data_dir).student_exports())
+    return identities.dual_enrolled(open_sources(spark, data_dir).student_exports())
 
 
 def dq_silent_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who still count as active although they have dropped out of the exports."""
-    return identities.silent_leavers(LandedSources(spark, data_dir).student_exports())
+    return identities.silent_leavers(open_sources(spark, data_dir).student_exports())
 
 
 def read_crosswalk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All crosswalk files as one lookup from test id to state id, showing where they disagree."""
-    return identities.crosswalk_lookup(LandedSources(spark, data_dir).act_crosswalks())
+    return identities.crosswalk_lookup(open_sources(spark, data_dir).act_crosswalks())
 
 
 def dq_unmatched_act_ids(spark: SparkSession, location: str) -> DataFrame:
@@ -162,34 +162,41 @@ def dq_unmatched_act_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def match_sheet_rows_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose fluency scores were dropped for a bad id, going by name and birthday."""
-    sources = LandedSources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     dimension = students.students(sources.student_exports())
     return identities.matches_by_name(sources.whole(extracts.FLUENCY_SHEETS), dimension)
 
 
 def link_student_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """District, state and test ids grouped by person, exposing merged and split students."""
-    sources = LandedSources(spark, data_dir, allow_missing=True)
+    sources = open_sources(spark, data_dir, allow_missing=True)
     links = identities.id_links(
         sources.student_exports(), sources.whole(extracts.SPELLS), sources.act_crosswalks()
     )
     return identities.identity_groups(links)
 
 
-def dq_overlapping_spells(spark: SparkSession, location: str) -> DataFrame:
+def dq_overlapping_spells(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Full-time enrollment spells that overlap, since they can count membership days twice."""
-    return enrollment.overlapping_spells(open_tables(spark, location).read(tables.ENROLLMENT))
+    spells = open_tables(spark, location, settings).read(tables.ENROLLMENT)
+    return enrollment.overlapping_spells(spells)
 
 
-def dq_attendance_outside_enrollment(spark: SparkSession, location: str) -> DataFrame:
+def dq_attendance_outside_enrollment(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Student-days that have attendance marks although no enrollment spell covers them."""
-    read = open_tables(spark, location).read
+    read = open_tables(spark, location, settings).read
     return enrollment.days_outside_enrollment(read(tables.ATTENDANCE), read(tables.ENROLLMENT))
 
 
-def dq_batch_profile(spark: SparkSession, location: str) -> DataFrame:
+def dq_batch_profile(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rows, students, years and periods, measures or grades of each cleaned batch."""
-    read = open_tables(spark, location).read
+    read = open_tables(spark, location, settings).read
     profiled = {
         _JOBS[table]: read(table).selectExpr(
             f"{student} AS student",
@@ -205,9 +212,11 @@ def dq_batch_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def dq_orphan_rows(spark: SparkSession, location: str) -> DataFrame:
+def dq_orphan_rows(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rows whose school or student is not in the dimensions."""
-    read = cache(open_tables(spark, location).read)
+    read = cache(open_tables(spark, location, settings).read)
     return stack(
         batches.orphans({_JOBS[child]: read(child) for child in children}, read(parent), column)
         for column, (parent, children) in _LINKS.items()
@@ -216,7 +225,7 @@ def dq_orphan_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students each export inserts, changes, leaves alike or no longer lists."""
-    return batches.student_changes(LandedSources(spark, data_dir).student_exports())
+    return batches.student_changes(open_sources(spark, data_dir).student_exports())
 
 
 def rerank_stored_cohorts(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Entry points of the reports.
 
-``location`` is a stored warehouse, or a folder of landed extracts whose tables are then worked
+``location`` is a stored warehouse, or an input folder whose tables are then worked
 out on the fly. Reports that need raw rows take such a folder as ``data_dir``.
 """
 
@@ -18,46 +18,64 @@ from rollbook.reports import (
 )
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources import extracts
-from rollbook.sources.landed import LandedSources
+from rollbook.sources.opening import open_sources
 from rollbook.transforms.students import students_per_export
 from rollbook.warehouse import tables, views
 from rollbook.warehouse.staging import STUDENT_SNAPSHOTS
 from rollbook.warehouse.store import Warehouse
 
 
-def chronic_absence_by_track(spark: SparkSession, location: str) -> DataFrame:
+def chronic_absence_by_track(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Students who miss a tenth of their periods, per track and year, with yearly totals."""
-    return attendance.chronic_absence(open_tables(spark, location).read(tables.ATTENDANCE))
+    days = open_tables(spark, location, settings).read(tables.ATTENDANCE)
+    return attendance.chronic_absence(days)
 
 
-def absence_streaks(spark: SparkSession, location: str, min_days: int = 3) -> DataFrame:
+def absence_streaks(
+    spark: SparkSession, location: str, min_days: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Runs of school days in a row on which a student missed every period."""
-    return attendance.streaks(open_tables(spark, location).read(tables.ATTENDANCE), min_days)
+    days = open_tables(spark, location, settings).read(tables.ATTENDANCE)
+    return attendance.streaks(days, min_days)
 
 
-def attendance_trend(spark: SparkSession, location: str) -> DataFrame:
+def attendance_trend(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each track's daily attendance rate, with a two-week and a year-to-date rate."""
-    return attendance.trend(open_tables(spark, location).read(tables.ATTENDANCE))
+    days = open_tables(spark, location, settings).read(tables.ATTENDANCE)
+    return attendance.trend(days)
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of students, and of absent ones, per track, per year and overall."""
-    return attendance.student_estimates(LandedSources(spark, data_dir).whole(extracts.MARKS))
+    return attendance.student_estimates(open_sources(spark, data_dir).whole(extracts.MARKS))
 
 
-def membership_totals(spark: SparkSession, location: str) -> DataFrame:
+def membership_totals(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Membership days per student, school and year; shows who needs several spells for a year."""
-    return enrollment.membership(open_tables(spark, location).read(tables.ENROLLMENT))
+    spells = open_tables(spark, location, settings).read(tables.ENROLLMENT)
+    return enrollment.membership(spells)
 
 
-def daily_enrollment_headcount(spark: SparkSession, location: str) -> DataFrame:
+def daily_enrollment_headcount(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number of students enrolled at each school on every calendar day."""
-    return enrollment.daily_headcount(open_tables(spark, location).read(tables.ENROLLMENT))
+    spells = open_tables(spark, location, settings).read(tables.ENROLLMENT)
+    return enrollment.daily_headcount(spells)
 
 
-def school_transfer_flows(spark: SparkSession, location: str) -> DataFrame:
+def school_transfer_flows(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Mid-year moves between each pair of schools, and the days lost in between."""
-    return enrollment.transfer_flows(open_tables(spark, location).read(tables.ENROLLMENT))
+    spells = open_tables(spark, location, settings).read(tables.ENROLLMENT)
+    return enrollment.transfer_flows(spells)
 
 
 def student_change_history(spark: SparkSession, location: str) -> DataFrame:
@@ -66,13 +84,15 @@ def student_change_history(spark: SparkSession, location: str) -> DataFrame:
     if warehouse.exists():
         exports = warehouse.read(STUDENT_SNAPSHOTS)
     else:
-        exports = LandedSources(spark, location).student_exports()
+        exports = open_sources(spark, location).student_exports()
     return students.change_history(students_per_export(exports))
 
 
-def student_year_profile(spark: SparkSession, location: str) -> DataFrame:
+def student_year_profile(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per student and enrolled year, with attendance and every test's result."""
-    return students.year_profile(open_tables(spark, location))
+    return students.year_profile(open_tables(spark, location, settings))
 
 
 def homeroom_summary(
@@ -92,16 +112,20 @@ def early_warning_roster(
     return students.warning_signs(warehouse, settings.school_year, min_signs)
 
 
-def proficiency_by_subgroup(spark: SparkSession, location: str) -> DataFrame:
+def proficiency_by_subgroup(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The accountability report: state-test proficiency of full-year students by subgroup."""
-    warehouse = open_tables(spark, location)
-    accountability = views.students_accountability().over(warehouse)
+    warehouse = open_tables(spark, location, settings)
+    accountability = views.students_accountability(settings.full_year_days).over(warehouse)
     return state_tests.subgroup_proficiency(accountability, _rise(warehouse))
 
 
-def rise_participation(spark: SparkSession, location: str) -> DataFrame:
+def rise_participation(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many full-year students in the tested grades have a state-test score."""
-    warehouse = open_tables(spark, location)
+    warehouse = open_tables(spark, location, settings)
     return state_tests.participation(warehouse.read(tables.ENROLLMENT), _rise(warehouse))
 
 
@@ -127,6 +151,12 @@ def benchmark_quartile_moves(spark: SparkSession, location: str) -> DataFrame:
     return progress.quartile_moves(open_tables(spark, location).read(tables.READING))
 
 
+def benchmark_status_rates(spark: SparkSession, location: str) -> DataFrame:
+    """The screening report: students below, at and above benchmark per measure, grade and school."""
+    read = open_tables(spark, location).read
+    return progress.status_rates({"reading": read(tables.READING), "math": read(tables.MATH)})
+
+
 def monitoring_growth_rates(spark: SparkSession, location: str) -> DataFrame:
     """Each monitored student's weekly rate of improvement per measure."""
     return progress.growth_rates(open_tables(spark, location).read(tables.MONITORING))

@@ -1,17 +1,27 @@
 """Reports on early reading and math progress, from the benchmark and monitoring facts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.assessments import READING_MEASURES
 from rollbook.operators.asof import greatest_so_far, least_after
-from rollbook.operators.columns import filled
+from rollbook.operators.columns import filled, stack
 from rollbook.operators.lookup import fan_out
 from rollbook.warehouse.tables import MONITORING, READING
 from rollbook.warehouse.views import STUDENT_NAME, measure_rows
 
 CUT_POINTS = (10, 25, 50, 75, 90)
 
+# The vendor's four statuses, by the column that counts each.
+_STATUSES = {
+    "well_below": "Well Below Benchmark",
+    "below": "Below Benchmark",
+    "at_benchmark": "At Benchmark",
+    "above": "Above Benchmark",
+}
+
 # A cut point lies within a thousandth of its group's size from the true position.
 _ACCURACY = 1000
 
@@ -59,6 +69,32 @@ def quartile_moves(reading: DataFrame) -> DataFrame:
     )
 
 
+def status_rates(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Students at each status per subject, measure, period, grade and school.
+
+    A row without a school covers all of them. Any other text than the four statuses is left out.
+    """
+
+    def statuses(subject: str) -> DataFrame:
+        names = [name for name in facts[subject].columns if name.endswith("_status")]
+        pairs = ", ".join(f"'{name.removesuffix('_status')}', {name}" for name in names)
+        return facts[subject].selectExpr(
+            f"'{subject}' AS subject",
+            *("school_year", "benchmark_period", "grade", "school_name"),
+            f"stack({len(names)}, {pairs}) AS (measure, status)",
+        )
+
+    group = ["subject", "measure", "school_year", "benchmark_period", "grade"]
+    counts = (F.count_if(F.col("status") == text).alias(name) for name, text in _STATUSES.items())
+    return (
+        stack(map(statuses, facts))
+        .where(F.col("status").isin(*_STATUSES.values()))
+        .groupingSets([[*group, "school_name"], group], *group, "school_name")
+        .agg(F.expr("count(*) AS assessed"), *counts)
+        .selectExpr("*", "(at_benchmark + above) / assessed AS at_or_above_share")
+    )
+
+
 def growth_rates(monitoring: DataFrame, min_probes: int = 3) -> DataFrame:
     """Each student's weekly gain on a measure: the least-squares slope through their probes."""
     weekly_gain = "7 * regr_slope(score, unix_date(assessment_date))"

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -74,25 +74,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, as Parquet in the shared folder, where they outlive any executor."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> DataFrame:
+    """Compute rows once, as Parquet in the shared folder, where they outlive any executor.
+
+    They are removed when ``until`` is closed, and otherwise stay.
+    """
+    spark = rows.sparkSession
+    root = shared_folder(spark)
+    folder = FileSystem(spark, root).new_folder(f"{root}/{purpose}-")
+    if until:
+        until.callback(folder.remove)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """:func:`materialize` for rows that are needed only inside the block, and removed after it."""
-    root = shared_folder(rows.sparkSession)
-    folder = FileSystem(rows.sparkSession, root).new_folder(f"{root}/{purpose}-")
-    try:
-        yield _written(rows, folder.path)
-    finally:
-        folder.remove()
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """:func:`materialize` for rows that are needed only inside the block."""
+    with ExitStack() as block:
+        yield materialize(rows, purpose, until=block)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

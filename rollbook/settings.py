@@ -9,24 +9,39 @@ class Settings:
     """Parameters of the loads. Integer years are end years: 2026 is 2025-26.
 
     Attributes:
-        school_year: the year that nightly loads of attendance, enrollment and homerooms cover.
-        backfill_years: the years that a backfill of attendance or enrollment rebuilds.
+        school_year: the current year. Nightly loads cover it, and every list of years ends with it.
+        first_year: the earliest year that a backfill of attendance or enrollment rebuilds.
+        first_fluency_year: the year of the earliest reading-fluency workbook to load.
         state_test_years: labels (``"24-25"``) of the state test years to load; ``None`` is all.
-        fluency_workbooks: labels of the reading-fluency workbooks to load.
         full_year_days: membership days from which a student counts for accountability.
         strict_attendance: refuse a load in which a student-day has no term, track or flags.
     """
 
     school_year: int = 2026
-    backfill_years: tuple[int, ...] = (2021, 2022, 2023, 2024, 2025, 2026)
+    first_year: int = 2021
+    first_fluency_year: int = 2025
     state_test_years: tuple[str, ...] | None = None
-    fluency_workbooks: tuple[str, ...] = ("24-25", "25-26")
     full_year_days: int = 160
     strict_attendance: bool = False
 
+    @property
+    def backfill_years(self) -> tuple[int, ...]:
+        return self._years_from(self.first_year)
+
+    @property
+    def fluency_workbooks(self) -> tuple[str, ...]:
+        years = self._years_from(self.first_fluency_year)
+        return tuple(f"{(year - 1) % 100:02}-{year % 100:02}" for year in years)
+
+    def _years_from(self, first: int) -> tuple[int, ...]:
+        return tuple(range(min(first, self.school_year), self.school_year + 1))
+
 
 DEFAULTS = Settings()
 
+# A stream cannot go back for rows that it has passed over, so it takes the years to come as well.
+OPEN_ENDED = Settings(school_year=2099)
+
 
 def checked_years(years: Iterable[int]) -> list[int]:
     """The distinct years in order. No year at all, or one that is no integer, is an error."""

@@ -1,6 +1,6 @@
 """A relational database, reached through JDBC by the executors themselves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
@@ -37,13 +37,21 @@ class Database:
         url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
         return cls(url, options, connections)
 
-    def read(self, spark: SparkSession, relation: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        relation: str,
+        split_by: str | None = None,
+        through: Callable[[str], str] | None = None,
+    ) -> DataFrame:
         """A table, view or table function. Filters and column choices are pushed to the database.
 
         If ``split_by`` names an integer column, ranges of it are read side by side. The outer
-        ranges are open and include null, so every row is read exactly once.
+        ranges are open and include null, so every row is read exactly once. ``through`` makes a
+        query of the relation, which the database runs in its place; it must keep that column.
         """
-        reader = self._reader(spark).option("dbtable", relation)
+        asked = f"({through(relation)}) asked" if through else relation
+        reader = self._reader(spark).option("dbtable", asked)
         if split_by and self.connections > 1:
             column = quoted(split_by)
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}"
@@ -58,14 +66,19 @@ class Database:
         return reader.load()
 
     def read_per_year(
-        self, spark: SparkSession, relation: str, years: Sequence[int], split_by: str | None = None
+        self,
+        spark: SparkSession,
+        relation: str,
+        years: Sequence[int],
+        split_by: str | None = None,
+        through: Callable[[str], str] | None = None,
     ) -> DataFrame:
         """The rows of a relation with ``{year}`` in it, such as a table function, for each year.
 
         The years make up one DataFrame, so if one of them fails, the whole extract does.
         """
         return stack(
-            self.read(spark, relation.replace("{year}", str(year)), split_by)
+            self.read(spark, relation.replace("{year}", str(year)), split_by, through)
             for year in checked_years(years)
         )
 

@@ -65,6 +65,8 @@ ASPIRE_SCORE_COLUMNS = _supplied(
 )
 SHEET_COLUMNS = _supplied(tables.TOSCRF.columns, "school_year assessment_window")
 SHEET_NAME_COLUMNS = ("last_name", "first_name", "birthday")
+# What a sheet may lack: all that neither identifies a result nor goes into its rank.
+SHEET_DETAIL_COLUMNS = _supplied(SHEET_COLUMNS, "local_id school_name grade index_score descriptive_term")
 
 STUDENT_EXPORTS = Extract(
     "sis_students",
@@ -118,7 +120,9 @@ RISE_FILES = Extract(
     types={"cells": "array<struct<heading:string,cell:string>>"},
 )
 FLUENCY_SHEETS = Extract(
-    "toscrf_sheets", ("row_id", "workbook_year", "tab_name", *SHEET_COLUMNS), SHEET_NAME_COLUMNS
+    "toscrf_sheets",
+    ("row_id", "workbook_year", "tab_name", *(c for c in SHEET_COLUMNS if c not in SHEET_DETAIL_COLUMNS)),
+    (*SHEET_DETAIL_COLUMNS, *SHEET_NAME_COLUMNS),
 )
 SCHOOL_ALIASES = Extract("school_aliases", ("alias_name", "canonical_name"))
 
@@ -138,6 +142,10 @@ class Sources(ABC):
     def __exit__(self, *error: object) -> None:
         self._working_copies.close()
 
+    @abstractmethod
+    def whole(self, extract: Extract) -> DataFrame:
+        """Every row of an extract, stray files and other years included, for the quality checks."""
+
     @abstractmethod
     def student_exports(self, latest_only: bool = False) -> DataFrame:
         """Full exports of the student list, told apart by ``exported_at``."""
@@ -147,8 +155,8 @@ class Sources(ABC):
         """Each student's current homeroom."""
 
     @abstractmethod
-    def marks(self, years: Sequence[int]) -> DataFrame:
-        """Attendance marks, one per student and class period, of the given years."""
+    def attendance(self, years: Sequence[int]) -> DataFrame:
+        """Tallies of the given years' marks, as :mod:`rollbook.transforms.attendance` has them."""
 
     @abstractmethod
     def spells(self, years: Sequence[int]) -> DataFrame:

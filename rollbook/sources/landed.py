@@ -12,6 +12,7 @@ from rollbook.settings import checked_years
 from rollbook.sources import extracts
 from rollbook.sources.exports import latest_export
 from rollbook.sources.extracts import Extract, Sources
+from rollbook.transforms.attendance import as_tallies
 
 # The file name of a state test result: one year folder, and the file in it.
 RISE_PATH = r"^([^/]+)/([^/]*)\z"
@@ -39,7 +40,6 @@ class LandedSources(Sources):
         self._opened: dict[str, DataFrame] = {}
 
     def whole(self, extract: Extract) -> DataFrame:
-        """Every row and column of an extract, stray files included."""
         if extract.name not in self._opened:
             rows = self._spark.read.parquet(f"{self._folder}/{extract.name}.parquet")
             require_columns(rows.columns, extract.required, extract.name)
@@ -53,8 +53,8 @@ class LandedSources(Sources):
     def homerooms(self) -> DataFrame:
         return self.whole(extracts.HOMEROOMS).selectExpr(*extracts.HOMEROOMS.required)
 
-    def marks(self, years: Sequence[int]) -> DataFrame:
-        return self._of_years(extracts.MARKS, years)
+    def attendance(self, years: Sequence[int]) -> DataFrame:
+        return as_tallies(self._of_years(extracts.MARKS, years))
 
     def spells(self, years: Sequence[int]) -> DataFrame:
         return self._of_years(extracts.SPELLS, years)

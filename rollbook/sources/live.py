@@ -12,6 +12,7 @@ Each source is read once and landed as Parquet in the shared folder. A load's se
 see the same rows in the same order, and put no further strain on the source.
 """
 
+import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
@@ -22,14 +23,16 @@ from pyspark.sql import functions as F
 from rollbook.assessments import RISE_MANIFEST, RISE_SUBJECTS, TOSCRF_WINDOWS
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem
-from rollbook.operators.columns import require_columns
+from rollbook.operators.columns import require_columns, stack
 from rollbook.operators.constraints import check_keys
-from rollbook.session import materialized, small_frame
+from rollbook.session import materialize, small_frame
 from rollbook.sources import extracts, headings
 from rollbook.sources.csv_files import CsvFile, find_csv, per_file, read_csv, scan_cells
-from rollbook.sources.extracts import Sources
+from rollbook.sources.extracts import Extract, Sources
 from rollbook.sources.student_system import StudentSystem
 
+logger = logging.getLogger(__name__)
+
 # A roster starts with two lines about the report and a blank one.
 ROSTER_PREAMBLE_LINES = 3
 
@@ -66,6 +69,28 @@ class LiveSources(Sources):
         self.folder = folder
         self.student_system = student_system
 
+    def whole(self, extract: Extract) -> DataFrame:
+        match extract:
+            case extracts.HOMEROOMS | extracts.MARKS | extracts.SPELLS | extracts.WIDA_SCORES:
+                if self.student_system is None:
+                    logger.warning("%s is left out: there is no database to ask", extract.name)
+                    return small_frame(self.spark, [], extract.schema)
+                return self._landed(self.student_system.whole(extract))
+            case extracts.RISE_FILES:
+                return self._with_cells(self._find("rise", "*/*.csv", "year folder"))
+            case extracts.FLUENCY_SHEETS:
+                return self._tabs(self._find("toscrf", "*/*.csv", "workbook tab"))
+            case extracts.ACT_FILES:
+                return stack([self.act_roster(), self.act_crosswalks()])
+        readers = {
+            extracts.STUDENT_EXPORTS: self.student_exports,
+            extracts.BENCHMARK_FILES: self.benchmark_files,
+            extracts.PROBES: self.probes,
+            extracts.ASPIRE_FILES: self.aspire_files,
+            extracts.SCHOOL_ALIASES: self.school_aliases,
+        }
+        return readers[extract]()
+
     def student_exports(self, latest_only: bool = False) -> DataFrame:
         files = self._find("students", "*.csv", "student export", last_only=latest_only)
         times = (part for file in files for part in (file.name, _export_time(file)))
@@ -76,8 +101,8 @@ class LiveSources(Sources):
     def homerooms(self) -> DataFrame:
         return self._landed(self._database().homerooms())
 
-    def marks(self, years: Sequence[int]) -> DataFrame:
-        return self._landed(self._database().marks(years))
+    def attendance(self, years: Sequence[int]) -> DataFrame:
+        return self._landed(self._database().attendance_days(years))
 
     def spells(self, years: Sequence[int]) -> DataFrame:
         return self._landed(self._database().spells(years))
@@ -126,18 +151,8 @@ class LiveSources(Sources):
 
     def fluency_sheets(self, workbooks: Sequence[str]) -> DataFrame:
         tabs = [f"{year}/{window}.csv" for year in workbooks for window in TOSCRF_WINDOWS]
-        rows = read_csv(
-            self.spark,
-            self._find("toscrf", "*/*.csv", "window tab of the chosen workbooks", only=tabs),
-            headings.FLUENCY_SHEETS,
-            optional=extracts.SHEET_NAME_COLUMNS,
-            blanks_as_text=True,
-        ).selectExpr(
-            "*",
-            "substring_index(file_name, '/', 1) AS workbook_year",
-            "regexp_extract(file_name, '/(.*)[.]csv') AS tab_name",
-        )
-        return self._landed(rows)
+        what = "window tab of the chosen workbooks"
+        return self._tabs(self._find("toscrf", "*/*.csv", what, only=tabs))
 
     def school_aliases(self) -> DataFrame:
         extract = extracts.SCHOOL_ALIASES
@@ -169,6 +184,18 @@ class LiveSources(Sources):
             others[name] = heading
         return read_csv(self.spark, files, {**known, **others}, optional=others)
 
+    def _tabs(self, files: Sequence[CsvFile]) -> DataFrame:
+        columns, optional = headings.FLUENCY_SHEETS, extracts.FLUENCY_SHEETS.optional
+        rows = read_csv(self.spark, files, columns, optional=optional, blanks_as_text=True)
+        return self._landed(
+            rows.selectExpr(
+                "* EXCEPT (file_name)",
+                *(f"string(NULL) AS {name}" for name in optional if name not in rows.columns),
+                "substring_index(file_name, '/', 1) AS workbook_year",
+                "regexp_extract(file_name, '/(.*)[.]csv') AS tab_name",
+            )
+        )
+
     def _with_cells(self, files: Sequence[CsvFile]) -> DataFrame:
         """State test rows with their three fixed columns, and the others as ``cells``."""
         if not files:
@@ -193,7 +220,7 @@ class LiveSources(Sources):
 
     def _landed(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("row_order", "row_id")
-        return self._working_copies.enter_context(materialized(rows, "extract"))
+        return materialize(rows, "extract", until=self._working_copies)
 
 
 # Measures come and go over the years, so a single history file may lack any of these.

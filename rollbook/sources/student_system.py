@@ -1,17 +1,19 @@
 """The four extracts that come from the student system's database."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_TEST
-from rollbook.operators.columns import select_renamed, stack
+from rollbook.operators.columns import conform, select_renamed, stack
 from rollbook.settings import DEFAULTS, Settings, checked_years
-from rollbook.sources.database import Database
+from rollbook.sources.database import Database, quoted
 from rollbook.sources.extracts import HOMEROOMS, MARKS, SPELLS, WIDA_SCORES, Extract
 from rollbook.sources.headings import DATABASE_COLUMNS
+from rollbook.transforms.attendance import FLAG_COUNTS
+from rollbook.warehouse.tables import ATTENDANCE
 
 
 @dataclass(frozen=True)
@@ -29,58 +31,103 @@ class StudentSystem:
     relations: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[Extract, Mapping[str, str]] = field(default_factory=DATABASE_COLUMNS.copy)
 
+    def whole(self, extract: Extract, settings: Settings = DEFAULTS) -> DataFrame:
+        """All rows of an extract; a relation that needs a year is asked for those of a backfill.
+
+        A view of scores need not have a row order. Without one, repeats that disagree are settled
+        by a hash of the score, which is arbitrary but the same every night.
+        """
+        needs_year = "{year}" in self._relation(extract)
+        rows = self._extract(extract, settings.backfill_years if needs_year else ())
+        if extract is WIDA_SCORES and "row_id" not in rows.columns:
+            return rows.withColumn("row_id", F.xxhash64("score"))
+        return rows
+
     def homerooms(self) -> DataFrame:
-        return self._extract(HOMEROOMS, "local_id")
+        return self.whole(HOMEROOMS)
 
     def wida_scores(self) -> DataFrame:
-        """Results of the one test.
-
-        A view need not have a row order. Without one, repeats that disagree are settled by a hash
-        of the score, which is arbitrary but the same every night.
-        """
+        """Results of the one test."""
         # A database may ignore case and trailing spaces, so it only narrows the rows down and
         # Spark compares the bytes.
         is_near = F.col("short_title").startswith(WIDA_TEST)
         is_exact = F.col("short_title").cast("binary") == F.lit(WIDA_TEST.encode())
-        scores = self._extract(WIDA_SCORES, "local_id").where(is_near & is_exact)
-        if "row_id" in scores.columns:
-            return scores
-        return scores.withColumn("row_id", F.xxhash64("score"))
+        return self.whole(WIDA_SCORES).where(is_near & is_exact)
 
     def spells(self, years: Sequence[int]) -> DataFrame:
-        return self._extract(SPELLS, "local_id", checked_years(years))
+        return self._extract(SPELLS, checked_years(years))
+
+    def attendance_days(self, years: Sequence[int]) -> DataFrame:
+        """One tally per year, student and day, rolled up by the database so that no mark travels.
 
-    def marks(self, years: Sequence[int]) -> DataFrame:
-        return self._extract(MARKS, "suniq", checked_years(years))
+        Nothing is cleaned yet: a null student or day is a value like any other, and the count of a
+        flag is null if the flag is in all of the marks.
+        """
+        years, names = checked_years(years), self._names(MARKS)
+        column = {name: quoted(theirs) for name, theirs in names.items()}
+        key = column["suniq"], f"CAST({column['ddate']} AS DATE)", column["school_year"]
+        figures = [
+            f"MAX({column['termnum']})",
+            f"MAX({column['trkuniq']})",
+            "COUNT(*)",
+            f"SUM(CASE WHEN {column['inclass']} = 0 THEN 1 ELSE 0 END)",
+            *(
+                f"SUM(CASE WHEN {column[flag]} = 'true' THEN 1 WHEN {column[flag]} = 'false' THEN 0 END)"
+                for flag in FLAG_COUNTS.values()
+            ),
+        ]
+        named = ", ".join(f"{value} AS c{at}" for at, value in enumerate([*key[1:], *figures]))
+
+        def rolled_up(marks: str) -> str:
+            chosen = f"{column['school_year']} IN ({', '.join(map(str, years))})"
+            return f"SELECT {key[0]}, {named} FROM {marks} WHERE {chosen} GROUP BY {', '.join(key)}"
+
+        days = self._read(MARKS, years, rolled_up).toDF(*ATTENDANCE.columns)
+        return conform(days, {**ATTENDANCE.columns, "term": "int"})
 
     def control_totals(self, settings: Settings = DEFAULTS) -> DataFrame:
         """Rows and students per source and year of a backfill, to reconcile the loads with."""
         years = settings.backfill_years
         extracted = {
-            "homeroom": (self.homerooms(), settings.school_year, "local_id"),
-            "wida": (self.wida_scores(), "test_year", "local_id"),
-            "enrollment": (self.spells(years), "school_year", "local_id"),
-            "attendance": (self.marks(years), "school_year", "suniq"),
+            "homeroom": (self.homerooms(), settings.school_year, 1),
+            "wida": (self.wida_scores(), "test_year", 1),
+            "enrollment": (self.spells(years), "school_year", 1),
+            "attendance": (self.attendance_days(years), "school_year", "periods"),
         }
         students = stack(
             rows.selectExpr(
-                f"'{source}' AS source", f"int({year}) AS school_year", f"string({id_column}) AS id"
+                f"'{source}' AS source",
+                f"int({year}) AS school_year",
+                "string(local_id) AS id",
+                f"{source_rows} AS source_rows",
             )
-            for source, (rows, year, id_column) in extracted.items()
+            for source, (rows, year, source_rows) in extracted.items()
         )
         return students.groupBy("source", "school_year").agg(
-            F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS student_count")
+            F.expr("sum(source_rows) AS row_count"), F.expr("count(DISTINCT id) AS student_count")
         )
 
-    def _extract(self, extract: Extract, student: str, years: Sequence[int] = ()) -> DataFrame:
-        """Only the columns that a load needs, read in ranges of the student id."""
-        relation = self.relations.get(extract.name, extract.name)
+    def _extract(self, extract: Extract, years: Sequence[int] = ()) -> DataFrame:
+        """Only the columns that a load needs."""
+        relation = self._relation(extract)
+        rows = select_renamed(self._read(extract, years), self._names(extract), relation, ["row_id"])
+        if years and "{year}" not in relation:
+            return rows.where(F.col("school_year").isin(*years))
+        return rows
+
+    def _read(
+        self, extract: Extract, years: Sequence[int], through: Callable[[str], str] | None = None
+    ) -> DataFrame:
+        """An extract's relation, read in ranges of the student id."""
+        relation = self._relation(extract)
+        student = self._names(extract)["suniq" if extract is MARKS else "local_id"]
+        if "{year}" in relation:
+            return self.database.read_per_year(self.spark, relation, years, student, through)
+        return self.database.read(self.spark, relation, student, through)
+
+    def _relation(self, extract: Extract) -> str:
+        return self.relations.get(extract.name, extract.name)
+
+    def _names(self, extract: Extract) -> dict[str, str]:
         renamed = self.column_names.get(extract, {})
-        names = {name: renamed.get(name, name) for name in extract.required}
-        per_year = "{year}" in relation
-        if per_year:
-            rows = self.database.read_per_year(self.spark, relation, years, names[student])
-        else:
-            rows = self.database.read(self.spark, relation, names[student])
-        rows = select_renamed(rows, names, relation, optional=["row_id"])
-        return rows.where(F.col("school_year").isin(years)) if years and not per_year else rows
+        return {name: renamed.get(name, name) for name in extract.required}

@@ -1,23 +1,28 @@
 """Streams over attendance marks, some of which are entered weeks after their day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.columns import filled, stack
-from rollbook.settings import DEFAULTS, checked_years
+from rollbook.settings import OPEN_ENDED, Settings
 from rollbook.sources.extracts import MARKS
-from rollbook.streaming.deliveries import for_each_delivery, within_days_of
-from rollbook.transforms.attendance import student_days
-from rollbook.warehouse.migrations import provision
+from rollbook.streaming.deliveries import for_each_delivery
+from rollbook.transforms.attendance import as_tallies, student_days
+from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import ATTENDANCE, ATTENDANCE_COUNTS, STAGING, Table, alike
+from rollbook.warehouse.tables import (
+    ATTENDANCE,
+    ATTENDANCE_COUNTS,
+    STAGING,
+    Table,
+    alike,
+    buckets_of,
+)
 from rollbook.warehouse.versions import Receipt
 
 # The raw term number is kept too: one too large for ``term`` still outranks later, smaller ones.
-LIVE_ATTENDANCE = ATTENDANCE.extended(termnum="int")
+LIVE_ATTENDANCE = ATTENDANCE.streamed("date", termnum="int")
 
 ABSENCE_ALERTS = Table(
     "absence_alerts",
@@ -28,6 +33,16 @@ ABSENCE_ALERTS = Table(
         "unexcused_days": "bigint",
     },
     key=("local_id", "school_year"),
+    parts=buckets_of("local_id"),
+)
+
+# Each student's set of such days in a year, which the calendar bounds.
+UNEXCUSED_DAYS = Table(
+    "unexcused_days",
+    {**ABSENCE_ALERTS.types(*ABSENCE_ALERTS.key), "days": "array<date>"},
+    key=ABSENCE_ALERTS.key,
+    namespace=STAGING,
+    parts=ABSENCE_ALERTS.parts,
 )
 
 LATE_MARKS = Table(
@@ -39,44 +54,45 @@ LATE_MARKS = Table(
         "max_delay_days": "int",
     },
     key=("track_id", "week_start"),
+    parts="week_start",
 )
 
 _SEEN_COLUMNS = {**MARKS.columns, "entered_on": "date"}
 SEEN_MARKS = Table(
-    "seen_marks", {**_SEEN_COLUMNS, "delivery": "string"}, namespace=STAGING, by_year=False
+    "seen_marks",
+    {**_SEEN_COLUMNS, "delivery": "string"},
+    namespace=STAGING,
+    by_year=False,
+    parts="entered_on",
 )
 
 
 def follow_daily_attendance(
-    marks: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
-    years: Sequence[int] = DEFAULTS.backfill_years,
+    marks: DataFrame, warehouse: Warehouse, checkpoint: str, settings: Settings = OPEN_ENDED
 ) -> DataStreamWriter:
     """Add each delivery's marks to the student-days of the attendance fact."""
-    provision(warehouse, [LIVE_ATTENDANCE])
+    claim(warehouse, [LIVE_ATTENDANCE])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
-        days = student_days(delivery, F.expr("max(termnum) AS termnum"))
+        days = student_days(as_tallies(delivery), F.max("term").alias("termnum"))
         warehouse.upsert(LIVE_ATTENDANCE, days, combine=_add_days, receipt=receipt)
 
-    chosen = marks.where(F.col("school_year").isin(checked_years(years)))
+    chosen = marks.where(F.col("school_year").isin(*settings.backfill_years))
     return for_each_delivery(chosen, checkpoint, apply)
 
 
-def absence_alerts(marks: DataFrame, days: int = 3) -> DataFrame:
-    """A row per student and year whose unexcused absences fall on at least ``days`` days.
-
-    On a stream, the state is each student's set of such days, which the calendar bounds.
-    """
-    if days < 1:
-        raise ValueError("an alert needs at least one day of absence")
-    absent_days = (
+def unexcused_days(marks: DataFrame) -> DataFrame:
+    """The sorted ``days`` with an unexcused absence, per student and year."""
+    return (
         filled(marks.where("unexcused_absence_flag"), "suniq", "ddate", "school_year")
         .groupBy(F.expr("suniq AS local_id"), "school_year")
         .agg(F.expr("sort_array(collect_set(date(ddate))) AS days"))
     )
-    return absent_days.where(F.size("days") >= days).selectExpr(
+
+
+def absence_alerts(absent: DataFrame, days: int = 3) -> DataFrame:
+    """An alert for each row of :func:`unexcused_days` that has at least ``days`` of them."""
+    return absent.where(F.size("days") >= days).selectExpr(
         "local_id",
         "school_year",
         "array_min(days) AS first_date",
@@ -90,11 +106,17 @@ def follow_absence_alerts(
     marks: DataFrame, warehouse: Warehouse, checkpoint: str, days: int = 3
 ) -> DataStreamWriter:
     """Store an alert with the delivery that reaches the threshold, and keep it up to date."""
-    return for_each_delivery(
-        absence_alerts(marks, days),
-        checkpoint,
-        lambda alerts, receipt: warehouse.upsert(ABSENCE_ALERTS, alerts),
-    )
+    if days < 1:
+        raise ValueError("an alert needs at least one day of absence")
+
+    def apply(delivery: DataFrame, receipt: Receipt) -> None:
+        arrived = unexcused_days(delivery)
+        warehouse.upsert(UNEXCUSED_DAYS, arrived, combine=_unite_days)
+        nearby = warehouse.read(UNEXCUSED_DAYS, near=arrived)
+        touched = nearby.join(arrived, list(UNEXCUSED_DAYS.key), "left_semi")
+        warehouse.upsert(ABSENCE_ALERTS, absence_alerts(touched, days))
+
+    return for_each_delivery(marks, checkpoint, apply)
 
 
 def weekly_delays(marks: DataFrame) -> DataFrame:
@@ -115,11 +137,11 @@ def follow_late_marks(marks: DataFrame, warehouse: Warehouse, checkpoint: str) -
     """Keep :func:`weekly_delays` current, counting a mark that is sent again only once.
 
     A repeat has the same time of entry, so a delivery is compared only with the earlier marks of
-    its own span of days.
+    its own days.
     """
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
-        seen = within_days_of(warehouse.read(SEEN_MARKS), delivery, "entered_on")
+        seen = warehouse.read(SEEN_MARKS, near=delivery)
         new = (
             stack([seen, delivery])
             .groupBy(*_SEEN_COLUMNS)
@@ -129,8 +151,8 @@ def follow_late_marks(marks: DataFrame, warehouse: Warehouse, checkpoint: str) -
         tag = "/".join(receipt)
         tagged = new.select(*_SEEN_COLUMNS, F.lit(tag).alias("delivery"))
         warehouse.append(SEEN_MARKS, tagged, receipt)
-        added = weekly_delays(warehouse.read(SEEN_MARKS).where(F.col("delivery") == tag))
-        warehouse.upsert(LATE_MARKS, added, combine=_add_weeks, receipt=receipt)
+        added = warehouse.read(SEEN_MARKS, near=delivery).where(F.col("delivery") == tag)
+        warehouse.upsert(LATE_MARKS, weekly_delays(added), combine=_add_weeks, receipt=receipt)
 
     dated = filled(marks, "trkuniq", "ddate", "entered_at").selectExpr(
         *MARKS.columns, "date(entered_at) AS entered_on"
@@ -152,6 +174,11 @@ def _add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def _unite_days(stored: DataFrame, later: DataFrame) -> DataFrame:
+    united = F.expr("sort_array(array_distinct(flatten(collect_list(days)))) AS days")
+    return stored.unionByName(later).groupBy(*UNEXCUSED_DAYS.key).agg(united)
+
+
 def _add_weeks(stored: DataFrame, later: DataFrame) -> DataFrame:
     return (
         stored.unionByName(later)

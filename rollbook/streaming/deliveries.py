@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.sources.extracts import Extract
@@ -35,12 +34,3 @@ def for_each_delivery(
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(on_batch)
-
-
-def within_days_of(history: DataFrame, delivery: DataFrame, day: str) -> DataFrame:
-    """The part of a stream's history that lies within a delivery's span of ``day``.
-
-    Rows mostly arrive in time order, so Parquet's statistics skip nearly all of the older files.
-    """
-    first, last = delivery.selectExpr(f"min({day})", f"max({day})").first()
-    return history.where(F.col(day).between(first, last))

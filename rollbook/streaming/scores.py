@@ -5,30 +5,35 @@ the keys or cohorts that it touches, and recomputes those.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.operators.columns import conform
+from rollbook.operators.columns import conform, stack
 from rollbook.operators.lookup import lookup
 from rollbook.session import materialized, run_together
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.settings import OPEN_ENDED, Settings
 from rollbook.sources.landed import window_tabs
-from rollbook.streaming.deliveries import for_each_delivery, within_days_of
+from rollbook.streaming.deliveries import for_each_delivery
 from rollbook.transforms import monitoring, toscrf
-from rollbook.warehouse.migrations import provision
+from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.staging import quarantine_of
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table
+from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table, buckets_of
 from rollbook.warehouse.versions import Receipt
 
 SINGLE_PROBES = Table(
     "single_probes",
     {**MONITORING.columns, "score": "double", "row_id": "bigint"},
     namespace=STAGING,
+    parts="assessment_date",
+)
+LIVE_MONITORING = MONITORING.streamed("assessment_date")
+MONITORING_CONFLICTS = (
+    quarantine_of(MONITORING).extended(**MONITORING.columns).streamed("assessment_date")
 )
-MONITORING_CONFLICTS = quarantine_of(MONITORING).extended(**MONITORING.columns)
 
 # Each row remembers its place in the sheet, since the topmost row of a student is the one to keep.
-LIVE_FLUENCY = TOSCRF.extended(row_id="bigint")
+LIVE_FLUENCY = TOSCRF.streamed(buckets_of(*toscrf.COHORT), row_id="bigint")
 
 
 def follow_monitoring(
@@ -38,19 +43,20 @@ def follow_monitoring(
 
     A key whose probes come to disagree moves from the fact to quarantine.
     """
+    claim(warehouse, [LIVE_MONITORING, MONITORING_CONFLICTS])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
         arrived = monitoring.cleaned(delivery, aliases)
         warehouse.append(SINGLE_PROBES, arrived, receipt)
         new_keys = arrived.select(*MONITORING.key).distinct()
-        recent = within_days_of(warehouse.read(SINGLE_PROBES), arrived, "assessment_date")
+        recent = warehouse.read(SINGLE_PROBES, near=arrived)
         touched = lookup(recent, new_keys, MONITORING.key, "left_semi")
         with materialized(monitoring.medians(touched), "medians") as days:
             keys = days.select(*MONITORING.key)
             settled, disputed = monitoring.undisputed(days), monitoring.disputed(days)
             run_together(
                 warehouse.spark,
-                lambda: warehouse.replace_matching(MONITORING, keys, settled),
+                lambda: warehouse.replace_matching(LIVE_MONITORING, keys, settled),
                 lambda: warehouse.replace_matching(MONITORING_CONFLICTS, keys, disputed),
             )
 
@@ -58,21 +64,24 @@ def follow_monitoring(
 
 
 def follow_fluency_ranks(
-    sheets: DataFrame, warehouse: Warehouse, checkpoint: str, settings: Settings = DEFAULTS
+    sheets: DataFrame, warehouse: Warehouse, checkpoint: str, settings: Settings = OPEN_ENDED
 ) -> DataStreamWriter:
     """Keep fluency ranks right for whole cohorts while teachers are still entering scores."""
-    provision(warehouse, [LIVE_FLUENCY])
+    claim(warehouse, [LIVE_FLUENCY])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
         arrived = toscrf.entries(delivery)
-        stored = conform(warehouse.read(LIVE_FLUENCY), toscrf.ENTRY_COLUMNS)
+        years = [year for (year,) in arrived.select("school_year").distinct().collect()]
+        of_years = warehouse.read(LIVE_FLUENCY).where(F.col("school_year").isin(years))
         # A row can displace a student's earlier one, so the cohort that they leave changes too.
-        moving = stored.join(arrived, list(TOSCRF.key), "left_semi").unionByName(arrived)
+        leaving = of_years.join(arrived, list(TOSCRF.key), "left_semi")
         cohort = f"struct({', '.join(toscrf.COHORT)}) AS cohort"
-        touched = moving.selectExpr(cohort).distinct()
-        classmates = lookup(stored.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
-        survivors = toscrf.first_entries(classmates.drop("cohort").unionByName(arrived))
-        with materialized(survivors, "cohorts") as cohorts:
-            warehouse.upsert(LIVE_FLUENCY, toscrf.ranked(cohorts, LIVE_FLUENCY))
+        with materialized(stack([leaving, arrived]).selectExpr(cohort).distinct(), "touched") as touched:
+            nearby = warehouse.read(LIVE_FLUENCY, near=touched.select("cohort.*"))
+            classmates = lookup(nearby.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
+            stored = conform(classmates, toscrf.ENTRY_COLUMNS)
+            with materialized(toscrf.first_entries(stored.unionByName(arrived)), "cohorts") as rows:
+                ranked = toscrf.ranked(rows, LIVE_FLUENCY)
+                warehouse.replace_matching(LIVE_FLUENCY, stored, ranked, on=TOSCRF.key)
 
     return for_each_delivery(window_tabs(sheets, settings.fluency_workbooks), checkpoint, apply)

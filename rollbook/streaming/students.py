@@ -5,20 +5,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.streaming.deliveries import for_each_delivery
 from rollbook.transforms import students
-from rollbook.warehouse.migrations import provision
+from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import SCHOOLS, STUDENTS
+from rollbook.warehouse.tables import SCHOOLS, STUDENTS, buckets_of
 from rollbook.warehouse.versions import Receipt
 
 # Each row remembers where it came from, so that an older export never overwrites a newer one.
 _ORIGIN = {"exported_at": "timestamp_ntz", "row_id": "bigint"}
-LIVE_SCHOOLS = SCHOOLS.extended(**_ORIGIN)
-LIVE_STUDENTS = STUDENTS.extended(**_ORIGIN)
+LIVE_SCHOOLS = SCHOOLS.streamed(buckets_of("school_id", count=1), **_ORIGIN)
+LIVE_STUDENTS = STUDENTS.streamed(buckets_of("local_id"), **_ORIGIN)
 
 
 def follow_students(exports: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """Apply export rows to the school and student dimensions, in whatever order they arrive."""
-    provision(warehouse, [LIVE_SCHOOLS, LIVE_STUDENTS])
+    claim(warehouse, [LIVE_SCHOOLS, LIVE_STUDENTS])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
         warehouse.upsert(

@@ -40,21 +40,19 @@ def state_ids(crosswalks: DataFrame) -> DataFrame:
     return first.select("act_id", "ssid")
 
 
-def sittings(roster: DataFrame, crosswalks: DataFrame) -> DataFrame:
-    """One row per student and test date.
+def listed_sittings(roster: DataFrame) -> DataFrame:
+    """The roster's usable rows, typed and with their school year; repeats are still among them."""
+    return typed(screen(roster).passed(), ACT.columns, csv=False).withColumn(
+        "school_year", label_of_year(year_of_month(month_index("test_date")))
+    )
+
+
+def sittings(listed: DataFrame, crosswalks: DataFrame) -> DataFrame:
+    """One row per student and test date, from :func:`listed_sittings`.
 
     A sitting that the roster lists twice is stored once, but both rows count in the ranks.
     """
-    listed = typed(screen(roster).passed(), ACT.columns, csv=False).withColumn(
-        "school_year", label_of_year(year_of_month(month_index("test_date")))
-    )
     scores = {section: f"{section}_score" for section in ACT_SECTIONS}
     kept = keep_first(listed, ACT.key, "row_id")
     ranked = with_standings(kept, scores, COHORT, ACT.key, among=listed)
     return conform(ranked.join(state_ids(crosswalks), "act_id", "left"), ACT.columns)
-
-
-def unlinked_sittings(roster: DataFrame, crosswalks: DataFrame) -> DataFrame:
-    """The keys of the sittings that end up without a state id."""
-    linked = state_ids(crosswalks).where("ssid IS NOT NULL")
-    return screen(roster).passed().select(*ACT.key).distinct().join(linked, "act_id", "left_anti")

@@ -1,6 +1,8 @@
 """Daily attendance, rolled up from one mark per class period.
 
-This is by far the largest source. The roll-up is a single hash aggregation over fixed-width
+This is by far the largest source. Marks are first read as *tallies*, which count the marks of a
+student, day and year and can be added up. A database hands over one tally per student-day, and a
+single mark is a tally of one. The roll-up is then a single hash aggregation over fixed-width
 columns, and a day's marks lie close together, so most of it happens before the shuffle.
 """
 
@@ -9,45 +11,58 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import filled
 from rollbook.operators.screening import Screened
+from rollbook.warehouse.tables import ATTENDANCE_COUNTS
 
-_FLAG_COUNTS = {
+FLAG_COUNTS = {
     "excused_absences": "excused_absence_flag",
     "unexcused_absences": "unexcused_absence_flag",
     "tardies": "istardy",
 }
 
 
-def screen(marks: DataFrame) -> Screened:
+def as_tallies(marks: DataFrame) -> DataFrame:
+    """Each mark as a tally. The count of a flag is null where the flag is."""
+    return marks.selectExpr(
+        "bigint(suniq) AS local_id",
+        "date(ddate) AS date",
+        "school_year",
+        "termnum AS term",
+        "bigint(trkuniq) AS school_id",
+        "1 AS periods",
+        "int(inclass <=> 0) AS absences",
+        *(f"int({flag}) AS {name}" for name, flag in FLAG_COUNTS.items()),
+    )
+
+
+def screen(tallies: DataFrame) -> Screened:
     """Marks without a student or a day belong to no student-day."""
-    return Screened(marks, {"no_id": "suniq IS NULL", "no_date": "ddate IS NULL"})
+    return Screened(tallies, {"no_id": "local_id IS NULL", "no_date": "date IS NULL"})
 
 
-def student_days(marks: DataFrame, *further: Column) -> DataFrame:
+def student_days(tallies: DataFrame, *further: Column) -> DataFrame:
     """One row per student and day, with any ``further`` aggregates at its end.
 
     Where a day's marks disagree, the greatest value counts.
     """
-    return _by_student_day(marks).agg(
+    return _by_student_day(tallies).agg(
         F.expr("max(school_year) AS school_year"),
-        F.expr("bigint(max(trkuniq)) AS school_id"),
-        F.expr("try_cast(max(termnum) AS SMALLINT) AS term"),
-        _count("true", "periods"),
-        _count("inclass = 0", "absences"),
-        *(_count(flag, name) for name, flag in _FLAG_COUNTS.items()),
+        F.expr("max(school_id) AS school_id"),
+        F.expr("try_cast(max(term) AS SMALLINT) AS term"),
+        *map(_total, ATTENDANCE_COUNTS),
         *further,
     )
 
 
-def days_without_values(marks: DataFrame) -> DataFrame:
+def days_without_values(tallies: DataFrame) -> DataFrame:
     """Student-days for which no mark gives the term, the track or one of the flags.
 
     The usual load stores a null or a zero there. ``null_columns`` names them for a strict one.
     """
-    origins = {"term": "termnum", "school_id": "trkuniq", **_FLAG_COUNTS}
-    empty = ", ".join(f"if(count({raw}) = 0, '{name}', NULL)" for name, raw in origins.items())
-    days = _by_student_day(marks).agg(
+    names = ("term", "school_id", *FLAG_COUNTS)
+    empty = ", ".join(f"if(count({name}) = 0, '{name}', NULL)" for name in names)
+    days = _by_student_day(tallies).agg(
         F.expr("max(school_year) AS school_year"),
-        _count("true", "periods"),
+        _total("periods"),
         F.expr(f"array({empty}) AS null_columns"),
     )
     return days.where("array_max(null_columns) IS NOT NULL").withColumn(
@@ -55,11 +70,9 @@ def days_without_values(marks: DataFrame) -> DataFrame:
     )
 
 
-def _by_student_day(marks: DataFrame) -> GroupedData:
-    return filled(marks, "suniq", "ddate").groupBy(
-        F.expr("bigint(suniq) AS local_id"), F.expr("date(ddate) AS date")
-    )
+def _by_student_day(tallies: DataFrame) -> GroupedData:
+    return filled(tallies, "local_id", "date").groupBy("local_id", "date")
 
 
-def _count(condition: str, name: str) -> Column:
-    return F.expr(f"int(count_if({condition})) AS {name}")
+def _total(name: str) -> Column:
+    return F.expr(f"int(coalesce(sum({name}), 0)) AS {name}")

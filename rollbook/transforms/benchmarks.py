@@ -12,7 +12,7 @@ from rollbook.functions.text import is_blank
 from rollbook.operators.columns import conform
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.ranking import with_standing
-from rollbook.operators.screening import Screened
+from rollbook.operators.screening import PASSED, Screened
 from rollbook.transforms.school_names import with_canonical_school
 from rollbook.warehouse.tables import MATH, READING, Table
 
@@ -45,12 +45,28 @@ def cleaned(files: DataFrame, aliases: DataFrame) -> DataFrame:
     return with_canonical_school(screen(files).passed(), aliases)
 
 
+def firsts(screened: Screened) -> DataFrame:
+    """Each key's first row in each batch. That of the last batch ``is_current``."""
+    rows = screened.firsts([*KEY, "batch"], ["file_name", "row_id"])
+    last = f"max(batch) OVER (PARTITION BY reason, {', '.join(KEY)})"
+    return rows.selectExpr("*", f"batch = {last} AS is_current")
+
+
+def fact_of_firsts(rows: DataFrame, aliases: DataFrame, table: Table) -> DataFrame:
+    """:func:`fact` from stored :func:`firsts`, for a load, which needs every column twice."""
+    peers = with_canonical_school(rows.where(f"reason = '{PASSED}'"), aliases)
+    return _ranked(peers.where("is_current"), peers, table)
+
+
 def fact(rows: DataFrame, table: Table) -> DataFrame:
     """The reading or the math fact from :func:`cleaned` rows, ranked on its composite."""
+    peers = keep_first(rows, [*KEY, "batch"], _FILE_ORDER)
+    return _ranked(keep_first(rows, KEY, f"batch DESC, {_FILE_ORDER}"), peers, table)
+
+
+def _ranked(current: DataFrame, peers: DataFrame, table: Table) -> DataFrame:
     composite = COMPOSITES[table]
     score = f"{composite}_score"
-    peers = keep_first(rows, [*KEY, "batch"], _FILE_ORDER)
-    current = keep_first(rows, KEY, f"batch DESC, {_FILE_ORDER}")
     ranked = with_standing(
         typed(current, table.types(score)),
         score,

@@ -1,13 +1,14 @@
 """Silent-reading fluency, from workbooks that teachers fill in by hand."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.cells import typed
 from rollbook.operators.columns import conform
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.ranking import with_standing
 from rollbook.operators.screening import Screened
-from rollbook.sources.extracts import SHEET_COLUMNS
+from rollbook.sources.extracts import SHEET_COLUMNS, SHEET_DETAIL_COLUMNS
 from rollbook.warehouse.tables import TOSCRF, Table
 
 COHORT = ("school_year", "assessment_window", "school_name", "grade")
@@ -31,7 +32,8 @@ def first_entries(entries: DataFrame) -> DataFrame:
 
 def entries(sheets: DataFrame) -> DataFrame:
     """One unranked row per student and window. Names and birthdays stay behind."""
-    return first_entries(conform(screen(sheets).passed(), ENTRY_COLUMNS))
+    absent = {name: F.lit(None) for name in SHEET_DETAIL_COLUMNS if name not in sheets.columns}
+    return first_entries(conform(screen(sheets).passed().withColumns(absent), ENTRY_COLUMNS))
 
 
 def ranked(rows: DataFrame, table: Table = TOSCRF) -> DataFrame:

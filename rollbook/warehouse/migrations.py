@@ -1,6 +1,6 @@
 """Bringing stored tables in line with their declarations."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import functions as F
 
@@ -16,7 +16,8 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
     No row is ever lost. A column without a default is added without touching the data; a
     default, a retired column or a changed type rewrites it. A new key is checked first, and a
     migration that fails leaves the table as it was. Stored columns that the declaration does not
-    mention are kept. Returns whether there was anything to do.
+    mention are kept, and only an empty table can be given a stream's parts.
+    Returns whether there was anything to do.
     """
     with warehouse.change(table) as change:
         before = change.before
@@ -26,7 +27,8 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
             if name not in table.columns and name not in table.retired
         }
         same_key = tuple(before.key) == table.key
-        if before.number and columns == before.columns and same_key:
+        layout = table if table.parts and not before.folders else before
+        if before.number and columns == before.columns and same_key and layout.parts == before.parts:
             return False
 
         added, replaced = [], []
@@ -42,7 +44,9 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
             keeps_old_columns = before.columns.items() <= columns.items()
             if not keeps_old_columns or new_columns.keys() & table.defaults.keys():
                 added, replaced = change.write(rows).folders, before.folders
-        change.publish(added, replaced, columns=columns, key=table.key)
+        private = sorted({*before.private, *table.private})
+        declared = {"columns": columns, "key": table.key, "parts": layout.parts, "private": private}
+        change.publish(added, replaced, **declared)
     return True
 
 
@@ -50,3 +54,10 @@ def provision(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     """Create or migrate each of the tables. Safe to repeat before every load."""
     for table in tables:
         migrate(warehouse, table)
+
+
+def claim(warehouse: Warehouse, tables: Collection[Table]) -> None:
+    """Provision the tables for a load or a stream, unless the other kind of writer feeds one."""
+    for table in tables:
+        warehouse.check_writer(table)
+    provision(warehouse, tables)

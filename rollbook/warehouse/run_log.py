@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -17,6 +17,7 @@ from rollbook.session import small_frame
 
 logger = logging.getLogger(__name__)
 
+NAME = "etl_runs"
 SUCCESS = "success"
 FAILURE = "failure"
 
@@ -53,9 +54,12 @@ class RunLog:
     and a failure is recorded even when the cluster is what failed.
     """
 
-    def __init__(self, spark: SparkSession, files: FileSystem, path: str):
+    def __init__(
+        self, spark: SparkSession, files: FileSystem, path: str, on_append: Callable[[str], None]
+    ):
         self._spark = spark
         self._files = files
+        self._on_append = on_append
         self.path = path
 
     @contextmanager
@@ -90,5 +94,6 @@ class RunLog:
         line = json.dumps(asdict(entry), default=datetime.isoformat)
         try:
             self._files.create(f"{self.path}/{entry.id}.json", line + "\n")
+            self._on_append(self.path)
         except Exception:
             logger.warning("could not write the run log for %s", entry.source, exc_info=True)

@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import stack
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import STAGING, Table
+from rollbook.warehouse.tables import ATTENDANCE, STAGING, Table
 from rollbook.warehouse.versions import Receipt
 
 _SNAPSHOT_COLUMNS = {"snapshot_at": "timestamp", "row_id": "bigint"}
@@ -24,12 +25,27 @@ MISNAMED_SCHOOLS = Table(
     namespace=STAGING,
 )
 
+# Student-days that a load left out because the fact holds them under another year.
+CLASHING_DAYS = Table(
+    f"quarantine_{ATTENDANCE.name}", {**ATTENDANCE.columns, "stored_year": "int"}, namespace=STAGING
+)
+
 
-def archive_students(
-    warehouse: Warehouse, raw: DataFrame, at: datetime, receipt: Receipt | None = None
-) -> None:
-    """Keep every student export, since the dimension itself keeps no history."""
-    warehouse.append(STUDENT_SNAPSHOTS, raw.withColumn("snapshot_at", F.lit(at)), receipt)
+def archive_students(warehouse: Warehouse, raw: DataFrame, at: datetime) -> None:
+    """Keep every student export, since the dimension itself keeps no history.
+
+    Each export is a snapshot of its own, stamped a microsecond after the one before it. One that
+    is archived already is passed over, unless it has been sent again with other content.
+    """
+    content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))).cast("string")
+    exports = raw.groupBy(F.col("exported_at").cast("string")).agg(content).collect()
+    archive = warehouse.folder(STUDENT_SNAPSHOTS).current()
+    new = sorted(filterfalse(archive.has_applied, (Receipt(*export) for export in exports)))
+    if new:
+        names = F.lit([receipt.writer for receipt in new])
+        number = F.array_position(names, F.col("exported_at").cast("string"))
+        stamp = F.timestamp_add("MICROSECOND", number - 1, F.lit(at))
+        warehouse.append(STUDENT_SNAPSHOTS, raw.where(number > 0).withColumn("snapshot_at", stamp), *new)
 
 
 def archive_benchmarks(warehouse: Warehouse, raw: DataFrame, at: datetime) -> None:

@@ -8,21 +8,36 @@ table as it was, and years that a batch does not touch are neither read nor rewr
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.errors import InvalidBatch
+from rollbook.errors import InvalidBatch, KeyClash, WrongWriter
 from rollbook.filesystem import FileSystem
 from rollbook.operators.columns import conform
 from rollbook.operators.constraints import check_keys, orphan_values
 from rollbook.operators.merge import overlay
 from rollbook.session import scratch_folder
-from rollbook.warehouse.run_log import RunLog
+from rollbook.warehouse import run_log
+from rollbook.warehouse.listing import Listings
 from rollbook.warehouse.tables import STAGING, STAR_SCHEMA, WAREHOUSE, Table
-from rollbook.warehouse.versions import FIRST_VERSION, Change, Receipt, TableFolder, Written
+from rollbook.warehouse.versions import (
+    FIRST_VERSION,
+    Change,
+    Receipt,
+    TableFolder,
+    Version,
+    Written,
+)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Listener = Callable[[Table], None]
+
+# By session and name, the root that a listener follows. Each job has a ``Warehouse`` of its own.
+_listeners: dict[tuple[SparkSession, str], tuple[str, Listener]] = {}
+_notifying = threading.RLock()
 
 
 class Replaced(NamedTuple):
@@ -41,9 +56,10 @@ class Warehouse:
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.files = FileSystem(spark, self.root)
-        self.log = RunLog(spark, self.files, f"{self.root}/{STAGING}/etl_runs")
-        self._listeners: dict[str, Callable[[Table], None]] = {}
-        self._notifying = threading.Lock()
+        self._full_root = self.files.in_full(self.root)
+        self.listings = Listings(spark, self.files, self._full_root)
+        log_folder = f"{self.root}/{STAGING}/{run_log.NAME}"
+        self.log = run_log.RunLog(spark, self.files, log_folder, self.listings.update_log)
 
     def exists(self) -> bool:
         return self.files.exists(f"{self.root}/{WAREHOUSE}")
@@ -59,15 +75,25 @@ class Warehouse:
             known.setdefault(name, Table(name, {}, namespace=namespace))
         return list(known.values())
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later loads do not disturb the returned rows."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later loads do not disturb the returned rows.
+
+        With ``near``, only the years and parts in which such rows are stored.
+        """
         folder = self.folder(table)
         version = folder.current()
-        return folder.scan(version.columns, version.folders)
+        folders = version.folders
+        if near is not None and folders:
+            folders = version.folders_at(folder.places_of(version, near))
+        return folder.scan(version.columns, folders).drop(*{*version.private} - {*table.private})
 
-    def on_change(self, name: str, listener: Callable[[Table], None]) -> None:
-        """Call ``listener`` with each table that is loaded through this object from now on."""
-        self._listeners[name] = listener
+    def on_change(self, name: str, listener: Listener) -> None:
+        """Call ``listener`` with each table that any job of this application loads here from now on.
+
+        It takes the place of the session's earlier listener of that name, wherever that listened.
+        """
+        with _notifying:
+            _listeners[self.spark, name] = self._full_root, listener
 
     @contextmanager
     def change(self, table: Table) -> Iterator[Change]:
@@ -75,9 +101,18 @@ class Warehouse:
         with self.folder(table).change() as change:
             yield change
         if change.is_published:
-            with self._notifying:
-                for listener in self._listeners.values():
-                    listener(table)
+            self.listings.update_table(self.folder(table))
+            with _notifying:
+                for (session, _), (root, listener) in _listeners.items():
+                    if root == self._full_root and session.sparkContext is self.spark.sparkContext:
+                        listener(table)
+
+    def check_writer(self, table: Table, version: Version | None = None) -> None:
+        """Refuse a stream over rows that batch loads stored, or the reverse: both would count."""
+        version = version or self.folder(table).current()
+        if (version.folders or version.parts) and bool(version.parts) != bool(table.parts):
+            owner = "a stream" if version.parts else "batch loads"
+            raise WrongWriter(f"{table.name} is fed by {owner}, and takes no other writer")
 
     def upsert(
         self,
@@ -86,12 +121,14 @@ class Warehouse:
         *,
         combine: Combine | None = None,
         receipt: Receipt | None = None,
+        inspect: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Insert new keys, overwrite stored ones and keep the rest; returns the batch's size.
 
         Columns that the batch lacks keep their stored values. ``combine(stored, batch)`` takes
         the place of overwriting where a stored row and a new one must be merged otherwise; it
         gets the stored rows of the batch's keys. A ``receipt`` seen before makes this a no-op.
+        ``inspect`` gets the batch once it is staged, to count in it without computing it again.
         """
         with self.change(table) as change:
             before = change.before
@@ -101,50 +138,80 @@ class Warehouse:
             if not key:
                 raise ValueError(f"{table.name} has no key to upsert by")
             incoming, row_count = self._write_checked(change, table, batch)
+            if inspect:
+                inspect(incoming.rows)
             if not row_count:
-                change.publish(receipt=receipt)
+                change.publish(receipts=[receipt])
                 return 0
-            if "school_year" in key:
-                touched = before.folders_of(incoming.years)
-            else:
-                touched = change.folders_holding(incoming.rows.select(*key), incoming.years)
+            touched = change.folders_with_keys_of(incoming)
             added = _merged(change, touched, incoming, combine) if touched else incoming.folders
-            change.publish(added, touched, receipt=receipt)
+            change.publish(added, touched, [receipt])
         return row_count
 
-    def replace_matching(self, table: Table, scope: DataFrame, batch: DataFrame) -> int:
-        """Delete the stored rows that match a row of ``scope`` and insert the batch instead."""
+    def replace_matching(
+        self, table: Table, scope: DataFrame, batch: DataFrame, on: Sequence[str] = ()
+    ) -> int:
+        """Delete the stored rows that match a row of ``scope`` and insert the batch instead.
+
+        Rows match ``on`` some columns, or on all of the scope's. It must have those that say in
+        which year and part such rows are stored.
+        """
         with self.change(table) as change:
             incoming, row_count = self._write_checked(change, table, batch)
-            touched = change.folders_holding(scope, incoming.years)
+            touched = change.folders_holding(scope, incoming)
             added = incoming.folders
             if touched:
-                untouched = change.stored(touched).join(scope, scope.columns, "left_anti")
+                untouched = change.stored(touched).join(scope, [*on] or scope.columns, "left_anti")
                 added = [*added, *change.write(untouched).folders]
             change.publish(added, touched)
         return row_count
 
-    def replace_years(self, table: Table, batch: DataFrame) -> Replaced:
-        """Replace every school year that the batch has rows for; null counts as one year."""
+    def replace_years(
+        self,
+        table: Table,
+        batch: DataFrame,
+        *,
+        set_aside: Callable[[DataFrame], None] | None = None,
+        key_spans_years: bool = True,
+    ) -> Replaced:
+        """Replace every school year that the batch has rows for; null counts as one year.
+
+        A row whose key is stored under a year that stays refuses the batch. With ``set_aside``,
+        such rows are handed to it with that ``stored_year`` instead, and the rest is loaded. With
+        ``key_spans_years=False``, the key need only be unique within the batch.
+        """
         if not table.by_year or table.columns.get("school_year") != "int":
             raise ValueError(f"{table.name} does not have a folder for each integer year")
         with self.change(table) as change:
             incoming, row_count = self._write_checked(change, table, batch, needs=["school_year"])
             touched = change.before.folders_of(incoming.years)
+            staying = sorted({*change.before.folders} - {*touched})
+            if key_spans_years and table.key and row_count and staying:
+                clashing = _clashing(incoming.rows, change.stored(staying), table.key)
+                if clashes := clashing.count():
+                    if not set_aside:
+                        problem = f"{clashes} rows whose key is stored under another year"
+                        raise KeyClash(f"{table.name} refuses {problem}", row_count)
+                    set_aside(clashing)
+                    rest = incoming.rows.join(clashing.select(*table.key), [*table.key], "left_anti")
+                    incoming, row_count = change.write(rest), row_count - clashes
             change.publish(incoming.folders, touched)
         deleted = change.stored(touched)
         return Replaced(deleted.count() if touched else 0, row_count, deleted, incoming.rows)
 
-    def append(self, table: Table, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows to a table without a key; columns that are new to it are added too."""
+    def append(self, table: Table, rows: DataFrame, *receipts: Receipt) -> None:
+        """Add rows to a table without a key; columns that are new to it are added too.
+
+        A receipt seen before makes this a no-op.
+        """
         with self.change(table) as change:
             if change.before.key:
                 raise ValueError(f"{table.name} has a key, so it takes upserts, not appends")
-            if not change.before.has_applied(receipt):
+            if not any(map(change.before.has_applied, receipts)):
                 columns = dict(change.before.columns)
                 columns |= {name: sql_type for name, sql_type in rows.dtypes if name not in columns}
                 added = change.write(conform(rows, columns)).folders
-                change.publish(added, columns=columns, receipt=receipt)
+                change.publish(added, receipts=receipts, columns=columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, with whatever columns they have, the whole content of the table."""
@@ -156,9 +223,11 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered into well-sized files."""
-        rows = self.read(table)
-        by_year = ["school_year"] if "school_year" in rows.columns else []
-        self.replace(table, rows.hint("rebalance", *by_year))
+        with self.change(table) as change:
+            rows = change.stored(change.before.folders)
+            by_year = ["school_year"] if "school_year" in rows.columns else []
+            written = change.write(rows.hint("rebalance", *by_year))
+            change.publish(written.folders, change.before.folders)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to expire.
@@ -168,19 +237,23 @@ class Warehouse:
         """
         folder = self.folder(table)
         in_use = set(folder.current().folders)
-        unused = []
-        for load in self.files.glob(folder.data, "load=*"):
-            if load.name not in in_use:
-                years = self.files.glob(load.path, "year_folder=*")
-                old = [year.path for year in years if f"{load.name}/{year.name}" not in in_use]
-                unused += [load.path] if len(old) == len(years) else old
-        return unused
+        partly_used = {str(parent) for name in in_use for parent in PurePosixPath(name).parents}
+
+        def unused(above: str) -> Iterator[str]:
+            for entry in self.files.glob(f"{folder.data}/{above}", "*=*"):
+                if (name := f"{above}{entry.name}") in partly_used:
+                    yield from unused(f"{name}/")
+                elif name not in in_use:
+                    yield entry.path
+
+        return list(unused(""))
 
     def _write_checked(
         self, change: Change, table: Table, batch: DataFrame, needs: Sequence[str] = ()
     ) -> tuple[Written, int]:
         """Stage a batch and enforce the table's rules on it; returns it with its size."""
         before, offered = change.before, batch.columns
+        self.check_writer(table, before)
         unknown = [name for name in offered if name not in before.columns]
         if unknown:
             raise InvalidBatch(f"{table.name} has no columns {', '.join(unknown)}; migrate it")
@@ -200,6 +273,16 @@ class Warehouse:
         return incoming, check.rows
 
 
+def _clashing(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose key is stored, each with that row's ``stored_year``."""
+    # Years hardly overlap in time, so this lets Parquet skip nearly all of the stored ones.
+    for day in (name for name, sql_type in batch.dtypes if name in key and sql_type == "date"):
+        first, last = batch.selectExpr(f"unix_date(min({day}))", f"unix_date(max({day}))").first()
+        stored = stored.where(F.col(day).between(*(F.date_from_unix_date(F.lit(n)) for n in (first, last))))
+    shared = stored.join(batch.select(*key), [*key], "left_semi").groupBy(*key)
+    return batch.join(shared.agg(F.min("school_year").alias("stored_year")), [*key])
+
+
 def _merged(
     change: Change, touched: Sequence[str], incoming: Written, combine: Combine | None
 ) -> list[str]:

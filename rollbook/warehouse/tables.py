@@ -28,6 +28,9 @@ class Table:
         defaults: for a column, the value that stored rows get when a migration adds it.
         retired: columns that a migration removes.
         by_year: whether the table is partitioned by its ``school_year``, if it has one.
+        parts: for a table that a stream feeds, the SQL expression by which it is partitioned
+            further, so that a delivery rewrites little.
+        private: columns that a stream keeps for itself and that readers do not see.
     """
 
     name: str
@@ -39,6 +42,8 @@ class Table:
     retired: tuple[str, ...] = ()
     namespace: str = WAREHOUSE
     by_year: bool = True
+    parts: str | None = None
+    private: tuple[str, ...] = ()
 
     def types(self, *names: str) -> dict[str, str]:
         """The types of some of the columns."""
@@ -48,6 +53,15 @@ class Table:
         """The same table with further columns."""
         return replace(self, columns={**self.columns, **columns})
 
+    def streamed(self, parts: str, **private: str) -> "Table":
+        """The same table as a stream writes it: in ``parts``, and with columns of its own."""
+        return replace(self.extended(**private), parts=parts, private=tuple(private))
+
+
+def buckets_of(*names: str, count: int = 32) -> str:
+    """The ``parts`` of a streamed table that has no day to go by."""
+    return f"pmod(xxhash64({', '.join(names)}), {count})"
+
 
 def alike(sql_type: str, names: Iterable[str] | str) -> dict[str, str]:
     """Columns of one type; ``names`` may be one text with spaces between the names."""

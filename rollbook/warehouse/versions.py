@@ -8,11 +8,12 @@ folders that make up the table::
     fact_wida/versions/0000000002.json
 
 Readers follow the last version file. Whatever a stopped load leaves behind is named by no
-version and is never read. A table has one writer at a time.
+version and is never read. A table has one writer at a time. One that a stream feeds has a
+further level of folders, ``part_folder=...``.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence, Set
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -37,6 +38,13 @@ class Receipt(NamedTuple):
     delivery: str
 
 
+class Place(NamedTuple):
+    """The year and the part that name a data folder, as far as any do."""
+
+    year: str | None
+    part: str | None
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that is not stored yet."""
@@ -46,6 +54,12 @@ class Version:
     key: Sequence[str]
     folders: Sequence[str] = ()
     receipts: Mapping[str, str] = field(default_factory=dict)
+    parts: str | None = None
+    private: Sequence[str] = ()
+
+    @property
+    def public(self) -> list[str]:
+        return [name for name in self.columns if name not in self.private]
 
     @property
     def schema(self) -> str:
@@ -57,6 +71,9 @@ class Version:
     def folders_of(self, years: Collection[str | None]) -> list[str]:
         return [folder for folder in self.folders if year_of(folder) in years]
 
+    def folders_at(self, places: Collection[Place]) -> list[str]:
+        return [folder for folder in self.folders if place_of(folder) in places]
+
 
 class Written(NamedTuple):
     """Rows that are on disk but not yet part of the table."""
@@ -68,11 +85,19 @@ class Written(NamedTuple):
     def years(self) -> set[str | None]:
         return {year_of(folder) for folder in self.folders}
 
+    @property
+    def places(self) -> set[Place]:
+        return set(map(place_of, self.folders))
+
+
+def place_of(folder: str) -> Place:
+    levels = dict(level.split("=") for level in folder.split("/"))
+    names = levels.get("year_folder"), levels.get("part_folder")
+    return Place(*(None if name == _NULL_FOLDER else name for name in names))
+
 
 def year_of(folder: str) -> str | None:
-    """The school year that names a data folder, if one does."""
-    year = folder.partition("/year_folder=")[2]
-    return None if year in ("", _NULL_FOLDER) else year
+    return place_of(folder).year
 
 
 def _year_folder(sql_type: str) -> str:
@@ -103,7 +128,8 @@ class TableFolder:
     def current(self) -> Version:
         latest = self.files.last_match(self.versions, "*.json")
         if latest is None:
-            return Version(0, dict(self.table.columns), self.table.key)
+            table = self.table
+            return Version(0, {**table.columns}, table.key, parts=table.parts, private=table.private)
         return Version(**json.loads(self.files.read_bytes(latest.path)))
 
     def scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
@@ -119,11 +145,27 @@ class TableFolder:
             partitioned = f"{schema}, load string, year_folder {columns['school_year']}"
             rows = self.spark.read.schema(partitioned).option("basePath", self.data)
             rows = rows.parquet(*by_year).withColumn("school_year", F.expr("year_folder"))
-            scans.append(rows.drop("load", "year_folder"))
+            scans.append(rows.drop("load", "year_folder", "part_folder"))
         if others:
             scans.append(self.spark.read.schema(schema).parquet(*others))
         return stack(scans)
 
+    def levels(self, version: Version, columns: Mapping[str, str]) -> dict[str, str]:
+        """For each level of folders, the expression that picks one for a row with these columns."""
+        levels = {}
+        if self.table.by_year and "school_year" in columns:
+            levels["year_folder"] = _year_folder(columns["school_year"])
+        if version.parts:
+            levels["part_folder"] = version.parts
+        return levels
+
+    def places_of(self, version: Version, rows: DataFrame) -> set[Place]:
+        """Where in the table rows like these are stored."""
+        if not (levels := self.levels(version, version.columns)):
+            return {Place(None, None)}
+        names = (f"string({levels.get(level, 'NULL')})" for level in ("year_folder", "part_folder"))
+        return {Place(*row) for row in rows.selectExpr(*names).toDF(*Place._fields).distinct().collect()}
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Begin a change. What it writes but does not publish is removed at the end."""
@@ -149,26 +191,33 @@ class Change:
         """The rows that some of the table's folders hold before the change."""
         return self._folder.scan(self.before.columns, folders)
 
-    def folders_holding(self, scope: DataFrame, years: Set[str | None]) -> list[str]:
-        """The folders of ``years``, and of any other year in which a row may match ``scope``."""
-        others = [folder for folder in self.before.folders if year_of(folder) not in years]
-        if not any(map(year_of, others)):
-            return list(self.before.folders)
-        if "school_year" not in scope.columns:
-            scope = self.stored(others).join(scope, scope.columns, "left_semi")
-        found = scope.selectExpr(f"string({_year_folder(self.before.columns['school_year'])})")
-        return self.before.folders_of(years | {year for (year,) in found.distinct().collect()})
+    def folders_holding(self, rows: DataFrame, incoming: Written) -> list[str]:
+        """The folders in which rows like these, or like the incoming ones, are stored."""
+        if not self.before.folders:
+            return []
+        return self.before.folders_at(incoming.places | self._folder.places_of(self.before, rows))
+
+    def folders_with_keys_of(self, incoming: Written) -> list[str]:
+        """The folders that take the incoming rows, and any other that holds one of their keys."""
+        before, key = self.before, list(self.before.key)
+        own, parts = before.folders_at(incoming.places), {part for _, part in incoming.places}
+        others = [name for name in {*before.folders} - {*own} if place_of(name).part in parts]
+        if "school_year" in key or not others:
+            return own
+        return self.folders_holding(self.stored(others).join(incoming.rows, key, "left_semi"), incoming)
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
         files, columns = self._folder.files, dict(rows.dtypes)
         load = files.new_folder(f"{self._folder.data}/load=")
         self._unpublished.append(load)
-        if self._folder.table.by_year and "school_year" in columns:
-            by_year = rows.selectExpr("*", f"{_year_folder(columns['school_year'])} AS year_folder")
-            by_year.write.partitionBy("year_folder").parquet(load.path)
-            years = files.glob(load.path, "year_folder=*")
-            folders = [f"{load.name}/{year.name}" for year in years]
+        if levels := self._folder.levels(self.before, columns):
+            rows = rows.selectExpr("*", *(f"{pick} AS {level}" for level, pick in levels.items()))
+            if self.before.parts:
+                rows = rows.hint("rebalance", *levels)
+            rows.write.partitionBy(*levels).parquet(load.path)
+            made = files.glob(load.path, "/".join(f"{level}=*" for level in levels))
+            folders = ["/".join(entry.path.split("/")[-1 - len(levels) :]) for entry in made]
         else:
             rows.write.parquet(load.path)
             folders = [load.name]
@@ -178,20 +227,17 @@ class Change:
         self,
         add: Sequence[str] = (),
         remove: Collection[str] = (),
-        *,
-        columns: Mapping[str, str] | None = None,
-        key: Sequence[str] | None = None,
-        receipt: Receipt | None = None,
+        receipts: Iterable[Receipt | None] = (),
+        **declared: object,
     ) -> None:
-        """Make the whole change visible at once."""
-        before = self.before
+        """Make the whole change visible at once, with any newly ``declared`` columns, key or parts."""
+        before, remove = self.before, set(remove)
         after = replace(
             before,
             number=before.number + 1,
-            columns=dict(before.columns if columns is None else columns),
-            key=before.key if key is None else key,
             folders=[*(folder for folder in before.folders if folder not in remove), *add],
-            receipts={**before.receipts, **dict([receipt] if receipt else [])},
+            receipts={**before.receipts, **dict(filter(None, receipts))},
+            **declared,
         )
         # From here on the version file may exist even if its write reports an error.
         added = {folder.partition("/")[0] for folder in add}

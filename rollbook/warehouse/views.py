@@ -117,8 +117,8 @@ def reporting_views(settings: Settings = DEFAULTS) -> list[View]:
 def publish_views(warehouse: Warehouse, views: Iterable[View]) -> None:
     """Register the views in the session, replacing earlier ones, and keep them current.
 
-    A view is bound again whenever ``warehouse`` loads one of its tables. Other sessions follow
-    the loads through :mod:`rollbook.warehouse.catalog` or :mod:`rollbook.warehouse.dashboards`.
+    A view is bound again whenever any job of this application loads one of its tables. Other
+    applications use :mod:`rollbook.warehouse.catalog` or :mod:`rollbook.warehouse.dashboards`.
     """
 
     def bind(view: View, changed: Table | None = None) -> None:

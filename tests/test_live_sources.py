@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from rollbook.errors import InvalidBatch, SourceError
 from rollbook.plans.loads import Loader
 from rollbook.plans.refresh import refresh
+from rollbook.quality import jobs as quality
 from rollbook.settings import Settings
 from rollbook.sources import extracts, headings
 from rollbook.sources.live import LiveSources
@@ -73,7 +74,8 @@ def write_exports(folder: Path) -> None:
     (folder / "rise/25-26/ela5_draft.csv").write_bytes(b"\xff")
 
     entry = {"ID": 1, "Index Score": 99, "Percentile Rank": "<1", "Descriptive Term": "#N/A"}
-    write(folder / "toscrf/25-26/MOY.csv", [entry, {"ID": 2}], headings.FLUENCY_SHEETS.values())
+    cohort = (headings.FLUENCY_SHEETS[name] for name in ("school_name", "grade"))
+    write(folder / "toscrf/25-26/MOY.csv", [entry, {"ID": 2}], cohort)
 
 
 def with_student_system(spark: SparkSession) -> SparkSession:
@@ -137,7 +139,7 @@ def refreshed(spark, tmp_path_factory) -> Warehouse:
         (tables.RISE_MATH, "ssid", []),
         (tables.RISE_WRITING, "writing_score writing_prompt_type", [(6, "informative")]),
         (tables.TOSCRF, "assessment_window grade class_rank", [("MOY", "", 1)]),
-        (tables.TOSCRF, "percentile_rank descriptive_term", [(None, "#N/A")]),
+        (tables.TOSCRF, "form percentile_rank descriptive_term", [(None, None, "#N/A")]),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -145,10 +147,30 @@ def test_vendor_data_reaches_its_table(refreshed, table, columns, expected):
     assert rows_of(refreshed.read(table), *columns.split()) == expected
 
 
+def test_raw_row_checks_read_the_vendors_files(spark, tmp_path):
+    write_exports(tmp_path)
+    rise, folder = tmp_path / "rise/25-26", str(tmp_path)
+    (rise / "ela5_draft.csv").write_text((rise / "ela5.csv").read_text())
+
+    assert rows_of(quality.read_crosswalk_files(spark, folder)) == [("7", 71, "crosswalk_2025.csv", 2, 2)]
+    assert rows_of(quality.dq_dropped_rows(with_student_system(spark), folder)) == [
+        ("acadience_benchmarks", "passed", 1),
+        ("acadience_monitoring", "passed", 2),
+        ("aspire_plus_results", "passed", 2),
+        ("attendance_periods", "passed", 4),
+        ("rise_results", "passed", 3),
+        ("sis_students", "passed", 3),
+        ("toscrf_sheets", "no_term", 1),
+        ("toscrf_sheets", "passed", 1),
+        ("wida_scores", "other_test", 1),
+        ("wida_scores", "passed", 1),
+    ]
+
+
 def test_control_totals_count_what_a_backfill_extracts(spark, tmp_path):
     system = open_sources(with_student_system(spark), str(tmp_path)).student_system
 
-    assert rows_of(system.control_totals(Settings(backfill_years=(2026,)))) == [
+    assert rows_of(system.control_totals(Settings(first_year=2026))) == [
         ("attendance", 2026, 3, 1),
         ("enrollment", 2026, 2, 1),
         ("homeroom", 2026, 1, 1),

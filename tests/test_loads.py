@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook.errors import InvalidBatch, SourceError
+from rollbook.errors import InvalidBatch, KeyClash, SourceError
 from rollbook.plans.loads import Loader
 from rollbook.settings import Settings
 from rollbook.sources import extracts
@@ -59,6 +59,17 @@ def test_student_exports_pile_up_and_leavers_stay(spark, loader, warehouse):
     assert last_counts(warehouse) == {"passed": 2, **dropped, **dual_enrolled}
 
 
+def test_each_student_export_is_archived_once(loader, warehouse):
+    first, second = ({"exported_at": datetime(2026, month, 1), "local_id": 1} for month in (1, 2))
+
+    def snapshots_after(*rows):
+        loader(extracts.STUDENT_EXPORTS, *rows).students(latest_only=False)
+        return rows_of(staging.snapshot_inventory(warehouse), "snapshot_no", "row_count")
+
+    assert snapshots_after(first, first, second) == [(1, 2), (2, 1)]
+    assert snapshots_after(first, first, second | {"ell": "Y"}) == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_homerooms_without_a_clear_key_are_quarantined(loader, warehouse):
     ids = (1, 2, 2, None)
     loader(extracts.HOMEROOMS, {"local_id": 9}, school_year=2025).homerooms()
@@ -82,6 +93,26 @@ def test_attendance_replaces_only_its_year_and_reports_it(loader, warehouse):
     assert counts == {"rows_deleted": 2, "rows_inserted": 1, "no_date": 1, "passed": 2}
 
 
+def test_a_day_stored_under_another_year_is_refused_or_quarantined(loader, warehouse):
+    old = {"suniq": 1, "ddate": datetime(2025, 1, 6), "school_year": 2025}
+    wrong, right = old | {"school_year": 2026}, old | {"suniq": 2, "school_year": 2026}
+    marks = loader(extracts.MARKS, old, wrong, right)
+    marks.attendance([2025])
+
+    with pytest.raises(KeyClash, match="1 rows"):
+        marks.attendance(refuse_clashes=True)
+    assert rows_of(warehouse.read(tables.ATTENDANCE), "school_year") == [(2025,)]
+
+    marks.attendance()
+    stored = warehouse.read(tables.ATTENDANCE)
+    assert rows_of(stored, "local_id", "school_year") == [(1, 2025), (2, 2026)]
+    assert rows_of(warehouse.read(staging.CLASHING_DAYS), "local_id", "stored_year") == [(1, 2025)]
+    assert last_counts(warehouse) == {"passed": 2, "clashing_rows": 1, "rows_inserted": 1}
+
+    loader(extracts.MARKS, right).attendance()
+    assert warehouse.read(staging.CLASHING_DAYS).isEmpty()
+
+
 def test_a_strict_load_fails_before_writing(loader, warehouse):
     mark = {"suniq": 1, "ddate": datetime(2026, 1, 6), "school_year": 2026}
 

@@ -1,14 +1,17 @@
 """The nightly refresh, and reading the warehouse that it leaves."""
 
+from datetime import datetime
+
 import pytest
 
 from rollbook import cli
 from rollbook.errors import RefreshFailed, SourceError
 from rollbook.plain_sql import plain_sql
-from rollbook.plans.jobs import refresh_warehouse
+from rollbook.plans import jobs
 from rollbook.plans.loads import SOURCE_TABLES
-from rollbook.plans.refresh import NIGHTLY_LOADS, refresh, refresh_summary
+from rollbook.plans.refresh import NIGHTLY_LOADS, refresh, refresh_summary, roll_over
 from rollbook.reports import jobs as reports
+from rollbook.settings import Settings
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import tables
@@ -17,6 +20,7 @@ from rollbook.warehouse.dashboards import Dashboards
 from rollbook.warehouse.jobs import serve_dashboard_queries, write_database_batches
 from rollbook.warehouse.ledgers import table_sizes
 from rollbook.warehouse.store import Warehouse
+from rollbook.warehouse.views import publish_views, reporting_views
 from tests.support import assert_matches_sql, embedded_database, frame, land, rows_of
 
 ALL_BUT_TWO = " " + ", ".join(NIGHTLY_LOADS.keys() - {"homeroom", "enrollment"}) + ",,"
@@ -29,7 +33,7 @@ def root(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def run_log(spark, rough_extracts, root):
-    return refresh_warehouse(spark, rough_extracts, root)
+    return jobs.refresh_warehouse(spark, rough_extracts, root)
 
 
 def test_every_table_has_a_source():
@@ -116,6 +120,45 @@ def test_the_catalog_shows_each_load_to_other_sessions(spark, warehouse):
     assert warehouse.read(tables.ENROLLMENT).count() == 3
 
 
+def test_views_follow_loads_that_other_jobs_run(spark, tmp_path, warehouse):
+    screening = {"ssid": "70", "school_year": "2025-2026", "school_name": "Mesa"}
+    screening |= {"file_name": "export/1", "benchmark_period": "End"}
+    land(tmp_path, extracts.BENCHMARK_FILES, [screening | dict.fromkeys(("fsf_date", "nif_date"), "5/4/2026")])
+    land(tmp_path, extracts.STUDENT_EXPORTS, [{"exported_at": datetime(2026, 5, 1), "local_id": 1}])
+    land(tmp_path, extracts.SCHOOL_ALIASES, [])
+    publish_views(warehouse, reporting_views())
+    publish_to_catalog(warehouse, "south_")
+    reader = spark.newSession()
+
+    def sizes():
+        in_session = [spark.table(view.name) for view in reporting_views()]
+        in_catalog = [reader.table(f"south_warehouse.{view.name}") for view in reporting_views()]
+        return [rows.count() for rows in (*in_session, *in_catalog, reader.table("south_staging.etl_runs"))]
+
+    assert sizes() == [0] * 7
+    jobs.load_acadience_reading(spark, str(tmp_path), f"file://{warehouse.root}/")
+    jobs.load_students(spark, str(tmp_path), warehouse.root)
+    assert sizes() == [1] * 6 + [2]
+
+
+def test_a_new_year_brings_its_workbook_and_keeps_the_old_rows(spark, tmp_path, warehouse):
+    entry = {"tab_name": "BOY", "local_id": "1", "descriptive_term": "Average"}
+    land(tmp_path, extracts.FLUENCY_SHEETS, [entry | {"workbook_year": y} for y in ("25-26", "26-27")])
+    spell = {"local_id": 1, "school_code": "104"}
+    land(tmp_path, extracts.SPELLS, [spell | {"school_year": y} for y in (2026, 2027, 2027)])
+    sources, skip = LandedSources(spark, str(tmp_path)), NIGHTLY_LOADS.keys() - {"toscrf", "enrollment"}
+    refresh(sources, warehouse, skip=skip)
+
+    assert rows_of(roll_over(sources, warehouse, 2027, skip=skip)) == [
+        ("fact_enrollment", "2026", 1, 1, 1),
+        ("fact_enrollment", "2027", 0, 2, 0),
+        ("fact_toscrf", "25-26", 1, 1, 1),
+        ("fact_toscrf", "26-27", 0, 1, 0),
+    ]
+    previewed = reports.membership_totals(spark, str(tmp_path), Settings(school_year=2027))
+    assert rows_of(previewed, "school_year") == [(2026,), (2027,)]
+
+
 def test_an_unknown_name_to_skip_stops_everything(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="cannot skip atendance"):
         refresh(LandedSources(spark, str(tmp_path)), warehouse, skip="sis,atendance")
@@ -153,6 +196,7 @@ def test_the_command_line(spark, tmp_path, warehouse, capsys):
     report = str(tmp_path / "report")
 
     assert cli.main(["refresh", *places, "--skip", ALL_BUT_TWO]) == 1
+    assert cli.main(["run", "refresh_warehouse", str(tmp_path)]) == 1
     assert cli.main(["backfill", "enrollment", *places, "--years", "2022"]) == 0
     assert cli.main(["run", "membership_totals", warehouse.root, "--output", report]) == 0
     assert cli.main(["sql", *places[2:], "SELECT sum(school_year) FROM fact_enrollment"]) == 0

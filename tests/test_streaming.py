@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 
 from rollbook import cli
+from rollbook.errors import WrongWriter
+from rollbook.plans.jobs import backfill_attendance
 from rollbook.sources import extracts
 from rollbook.streaming import attendance, scores, students
 from rollbook.streaming.deliveries import arrivals
+from rollbook.streaming.jobs import start_stream
 from rollbook.warehouse import tables
+from rollbook.warehouse.store import Warehouse
 from tests.support import frame, land, rows_of
 
 
@@ -68,6 +72,43 @@ def test_late_marks_update_their_day_even_across_years(stream, warehouse):
     assert stored == [(date(2026, 3, 2), 2026, 3, 3, 2), (date(2026, 3, 3), 2026, None, 2, 0)]
 
 
+def test_a_delivery_reads_and_rewrites_only_its_own_day(stream, warehouse):
+    marks = stream(extracts.MARKS, attendance.follow_daily_attendance)
+    marks.deliver(mark(2), mark(3), mark(4, school_year=2025))
+    table = warehouse.folder(tables.ATTENDANCE)
+    before = set(table.current().folders)
+    others = {folder for folder in before if not folder.endswith("=2026-03-02")}
+    # The other days' files are spoiled on purpose, so that reading any of them would fail.
+    for file in (file for folder in others for file in Path(table.data, folder).glob("part-*")):
+        file.write_text("unreadable")
+
+    marks.deliver(mark(2))
+
+    after = set(table.current().folders)
+    assert len(others) == 2 and before & after == others and len(after) == 3
+    assert rows_of(table.scan(tables.ATTENDANCE.columns, [*after - others]), "periods") == [(2,)]
+
+
+def test_a_stream_takes_years_to_come_and_hides_its_own_columns(stream, warehouse):
+    stream(extracts.MARKS, attendance.follow_daily_attendance).deliver(mark(2, school_year=2027))
+
+    days = warehouse.read(tables.ATTENDANCE)
+    assert days.dtypes == list(tables.ATTENDANCE.columns.items())
+    assert rows_of(days, "school_year") == [(2027,)]
+
+
+def test_a_table_takes_either_a_stream_or_batch_loads(spark, tmp_path, stream, warehouse):
+    land(tmp_path, extracts.MARKS, [mark(2)])
+    stream(extracts.MARKS, attendance.follow_daily_attendance)
+    with pytest.raises(WrongWriter, match="fed by a stream"):
+        backfill_attendance(spark, str(tmp_path), warehouse.root)
+
+    other = Warehouse(spark)
+    backfill_attendance(spark, str(tmp_path), other.root)
+    with pytest.raises(WrongWriter, match="fed by batch loads"):
+        start_stream(spark, "attendance", str(tmp_path), other)
+
+
 def test_an_alert_comes_with_the_third_day_and_can_move_earlier(stream, warehouse):
     marks = stream(extracts.MARKS, attendance.follow_absence_alerts)
 
