@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         help="also list the tables and views in the metastore, in databases with this prefix",
     )
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--year", type=int, default=DEFAULTS.school_year, help="the current end year")
+    dated.add_argument("--year", type=int, default=DEFAULTS.school_year, help="the end year")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing, dated])
     loading.add_argument("--input", required=True, help="folder of CSV files or Parquet extracts")
     loading.add_argument("--strict-attendance", action="store_true")

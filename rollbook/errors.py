@@ -20,7 +20,7 @@ class InvalidBatch(RollbookError):
 
 
 class KeyClash(InvalidBatch):
-    """A batch has keys that the table already holds under a year that the batch does not replace."""
+    """A batch has keys that the table holds under a year that the batch does not replace."""
 
 
 class WrongWriter(RollbookError):

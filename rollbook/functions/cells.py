@@ -67,7 +67,9 @@ def whole_number(name: str, sql_type: str = "bigint") -> Column:
     Digits never pass through a double, so ids beyond 2**53 stay exact.
     """
     # There is no fraction if the exponent moves the point past the last digit that is not zero.
-    whole, fraction, exponent = (f"regexp_extract(`{name}`, r'{_SMALL_EXPONENT}', {n})" for n in "123")
+    whole, fraction, exponent = (
+        f"regexp_extract(`{name}`, r'{_SMALL_EXPONENT}', {n})" for n in "123"
+    )
     digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
     point = f"length({whole}) + try_cast({exponent} AS INT)"
     return F.expr(

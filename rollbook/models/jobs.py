@@ -53,7 +53,10 @@ def predict_rise_proficiency(
 
 
 def predict_chronic_absence(
-    spark: SparkSession, location: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Who is likely to be chronically absent in a year, going by their earlier attendance."""
     days = open_tables(spark, location, settings).read(tables.ATTENDANCE)

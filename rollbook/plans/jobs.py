@@ -100,7 +100,9 @@ def enforce_attendance_key(
                 loader.attendance([year], refuse_clashes=True)
             except KeyClash:
                 loader.attendance([year])
-    stored = loader.warehouse.read(tables.ATTENDANCE).withColumn("stored_year", F.col("school_year"))
+    stored = loader.warehouse.read(tables.ATTENDANCE).withColumn(
+        "stored_year", F.col("school_year")
+    )
     states = {"stored": stored, "quarantined": loader.warehouse.read(staging.CLASHING_DAYS)}
     return stack(
         rows.selectExpr(*tables.ATTENDANCE.columns, f"'{status}' AS status", "stored_year")

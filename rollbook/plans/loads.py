@@ -289,7 +289,9 @@ class Loader:
         self, entry: LogEntry, days: DataFrame, years: Sequence[int], refuse_clashes: bool
     ) -> int:
         warehouse, held = self.warehouse, staging.CLASHING_DAYS
-        loaded = small_frame(warehouse.spark, ({"school_year": y} for y in years), "school_year int")
+        loaded = small_frame(
+            warehouse.spark, ({"school_year": y} for y in years), "school_year int"
+        )
 
         def quarantine(rows: DataFrame) -> None:
             entry.counts["clashing_rows"] = warehouse.replace_matching(held, loaded, rows)

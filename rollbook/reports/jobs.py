@@ -152,7 +152,7 @@ def benchmark_quartile_moves(spark: SparkSession, location: str) -> DataFrame:
 
 
 def benchmark_status_rates(spark: SparkSession, location: str) -> DataFrame:
-    """The screening report: students below, at and above benchmark per measure, grade and school."""
+    """The screening report: students below, at and above benchmark on each measure."""
     read = open_tables(spark, location).read
     return progress.status_rates({"reading": read(tables.READING), "math": read(tables.MATH)})
 

@@ -27,7 +27,7 @@ _PARTS = "part-*"
 
 
 class CsvFile(NamedTuple):
-    """One export: a single file, or a folder of ``part-*`` files that each start with the header."""
+    """One export: a single file, or a folder of ``part-*`` files that each have the header."""
 
     name: str
     path: str
@@ -119,7 +119,9 @@ def scan_cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     own_name = F.substring_index("path", "/", depth)
     is_single = own_name.isin([file.name for file in files if not file.has_parts])
     folder_name = F.substring_index(F.substring_index("path", "/", depth - 1), "/", -depth)
-    part_no = F.expr("bigint('0' || regexp_extract(substring_index(path, '/', -1), '-([0-9]{0,18})'))")
+    part_no = F.expr(
+        "bigint('0' || regexp_extract(substring_index(path, '/', -1), '-([0-9]{0,18})'))"
+    )
     records = records_of(
         lines.withColumns(
             {

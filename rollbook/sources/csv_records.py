@@ -42,8 +42,9 @@ def records_of(lines: DataFrame, skip_lines: int = 0) -> DataFrame:
         "records_before + if(starts_quoted, starts_if_quoted, starts_if_not) AS record_no",
     )
     where = ["file_name", "path", "rows_before", "record_no"]
-    in_order = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') AS line"
-    mended = placed.where("is_continuation OR opens").groupBy(*where).agg(F.expr(in_order))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    pieces = placed.where("is_continuation OR opens").groupBy(*where)
+    mended = pieces.agg(F.array_join(in_order, "\n").alias("line"))
     whole = placed.where("NOT (is_continuation OR opens OR is_blank)").select(*where, "line")
     records = whole.unionByName(mended).selectExpr(
         "file_name",
@@ -101,7 +102,8 @@ def _blocks(body: DataFrame) -> DataFrame:
     # Raised here, before the rest of the file could be gathered as one record.
     closed = counted.where("if(is_unclosed, raise_error('unclosed quote in ' || file_name), true)")
     rows = "greatest(starts - int(records_before = 0), 0)"
-    earlier_rows = f"sum({rows}) OVER (PARTITION BY file_name ORDER BY part, path, block {_EARLIER})"
+    in_export = "PARTITION BY file_name ORDER BY part, path, block"
+    earlier_rows = f"sum({rows}) OVER ({in_export} {_EARLIER})"
     return closed.selectExpr(
         *("path", "block", "starts_quoted", "records_before"),
         f"coalesce({earlier_rows}, 0) - greatest(records_before - 1, 0) AS rows_before",
@@ -114,8 +116,9 @@ def _with_state(steps: DataFrame, window: str) -> DataFrame:
     A step ends in quotes if it ``opens`` them from outside, or ``stays_open`` from inside. So it
     keeps the state, flips it, or sets it whatever it was.
     """
-    flipped = f"count_if(opens AND NOT stays_open) OVER ({window} {_EARLIER}) % 2 = 1 AS flipped"
-    last_set = f"last(if(opens = stays_open, opens != flipped, NULL), true) OVER ({window} {_EARLIER})"
+    before = f"OVER ({window} {_EARLIER})"
+    flipped = f"count_if(opens AND NOT stays_open) {before} % 2 = 1 AS flipped"
+    last_set = f"last(if(opens = stays_open, opens != flipped, NULL), true) {before}"
     return (
         steps.selectExpr("*", flipped)
         .selectExpr("*", f"{last_set} AS last_set")

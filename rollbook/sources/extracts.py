@@ -65,8 +65,9 @@ ASPIRE_SCORE_COLUMNS = _supplied(
 )
 SHEET_COLUMNS = _supplied(tables.TOSCRF.columns, "school_year assessment_window")
 SHEET_NAME_COLUMNS = ("last_name", "first_name", "birthday")
-# What a sheet may lack: all that neither identifies a result nor goes into its rank.
-SHEET_DETAIL_COLUMNS = _supplied(SHEET_COLUMNS, "local_id school_name grade index_score descriptive_term")
+# A sheet needs what identifies a result and what goes into its rank; it may lack the details.
+_SHEET_ESSENTIALS = ("local_id", "school_name", "grade", "index_score", "descriptive_term")
+SHEET_DETAIL_COLUMNS = tuple(name for name in SHEET_COLUMNS if name not in _SHEET_ESSENTIALS)
 
 STUDENT_EXPORTS = Extract(
     "sis_students",
@@ -121,7 +122,7 @@ RISE_FILES = Extract(
 )
 FLUENCY_SHEETS = Extract(
     "toscrf_sheets",
-    ("row_id", "workbook_year", "tab_name", *(c for c in SHEET_COLUMNS if c not in SHEET_DETAIL_COLUMNS)),
+    ("row_id", "workbook_year", "tab_name", *_SHEET_ESSENTIALS),
     (*SHEET_DETAIL_COLUMNS, *SHEET_NAME_COLUMNS),
 )
 SCHOOL_ALIASES = Extract("school_aliases", ("alias_name", "canonical_name"))

@@ -12,8 +12,7 @@ from rollbook.settings import DEFAULTS, Settings, checked_years
 from rollbook.sources.database import Database, quoted
 from rollbook.sources.extracts import HOMEROOMS, MARKS, SPELLS, WIDA_SCORES, Extract
 from rollbook.sources.headings import DATABASE_COLUMNS
-from rollbook.transforms.attendance import FLAG_COUNTS
-from rollbook.warehouse.tables import ATTENDANCE
+from rollbook.transforms.attendance import FLAG_COUNTS, TALLY_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -63,27 +62,28 @@ class StudentSystem:
         Nothing is cleaned yet: a null student or day is a value like any other, and the count of a
         flag is null if the flag is in all of the marks.
         """
-        years, names = checked_years(years), self._names(MARKS)
-        column = {name: quoted(theirs) for name, theirs in names.items()}
-        key = column["suniq"], f"CAST({column['ddate']} AS DATE)", column["school_year"]
-        figures = [
-            f"MAX({column['termnum']})",
-            f"MAX({column['trkuniq']})",
-            "COUNT(*)",
-            f"SUM(CASE WHEN {column['inclass']} = 0 THEN 1 ELSE 0 END)",
-            *(
-                f"SUM(CASE WHEN {column[flag]} = 'true' THEN 1 WHEN {column[flag]} = 'false' THEN 0 END)"
-                for flag in FLAG_COUNTS.values()
-            ),
-        ]
-        named = ", ".join(f"{value} AS c{at}" for at, value in enumerate([*key[1:], *figures]))
+        years = checked_years(years)
+        mark = {name: quoted(theirs) for name, theirs in self._names(MARKS).items()}
+        key = {"date": f"CAST({mark['ddate']} AS DATE)", "school_year": mark["school_year"]}
+        if_set = "SUM(CASE WHEN {0} = 'true' THEN 1 WHEN {0} = 'false' THEN 0 END)"
+        figures = {
+            "term": f"MAX({mark['termnum']})",
+            "school_id": f"MAX({mark['trkuniq']})",
+            "periods": "COUNT(*)",
+            "absences": f"SUM(CASE WHEN {mark['inclass']} = 0 THEN 1 ELSE 0 END)",
+            **{name: if_set.format(mark[flag]) for name, flag in FLAG_COUNTS.items()},
+        }
+        named = ", ".join(f"{value} AS {quoted(name)}" for name, value in (key | figures).items())
 
         def rolled_up(marks: str) -> str:
-            chosen = f"{column['school_year']} IN ({', '.join(map(str, years))})"
-            return f"SELECT {key[0]}, {named} FROM {marks} WHERE {chosen} GROUP BY {', '.join(key)}"
+            return (
+                f"SELECT {mark['suniq']}, {named} FROM {marks}"
+                f" WHERE {mark['school_year']} IN ({', '.join(map(str, years))})"
+                f" GROUP BY {mark['suniq']}, {', '.join(key.values())}"
+            )
 
-        days = self._read(MARKS, years, rolled_up).toDF(*ATTENDANCE.columns)
-        return conform(days, {**ATTENDANCE.columns, "term": "int"})
+        days = self._read(MARKS, years, rolled_up)
+        return conform(days.toDF("local_id", *key, *figures), TALLY_COLUMNS)
 
     def control_totals(self, settings: Settings = DEFAULTS) -> DataFrame:
         """Rows and students per source and year of a backfill, to reconcile the loads with."""
@@ -110,7 +110,9 @@ class StudentSystem:
     def _extract(self, extract: Extract, years: Sequence[int] = ()) -> DataFrame:
         """Only the columns that a load needs."""
         relation = self._relation(extract)
-        rows = select_renamed(self._read(extract, years), self._names(extract), relation, ["row_id"])
+        rows = select_renamed(
+            self._read(extract, years), self._names(extract), relation, ["row_id"]
+        )
         if years and "{year}" not in relation:
             return rows.where(F.col("school_year").isin(*years))
         return rows

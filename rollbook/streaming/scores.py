@@ -76,7 +76,8 @@ def follow_fluency_ranks(
         # A row can displace a student's earlier one, so the cohort that they leave changes too.
         leaving = of_years.join(arrived, list(TOSCRF.key), "left_semi")
         cohort = f"struct({', '.join(toscrf.COHORT)}) AS cohort"
-        with materialized(stack([leaving, arrived]).selectExpr(cohort).distinct(), "touched") as touched:
+        moving = stack([leaving, arrived])
+        with materialized(moving.selectExpr(cohort).distinct(), "touched") as touched:
             nearby = warehouse.read(LIVE_FLUENCY, near=touched.select("cohort.*"))
             classmates = lookup(nearby.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
             stored = conform(classmates, toscrf.ENTRY_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import filled
 from rollbook.operators.screening import Screened
-from rollbook.warehouse.tables import ATTENDANCE_COUNTS
+from rollbook.warehouse.tables import ATTENDANCE, ATTENDANCE_COUNTS
 
 FLAG_COUNTS = {
     "excused_absences": "excused_absence_flag",
@@ -19,6 +19,12 @@ FLAG_COUNTS = {
     "tardies": "istardy",
 }
 
+TALLY_COLUMNS = {
+    **ATTENDANCE.types("local_id", "date", "school_year"),
+    "term": "int",
+    **ATTENDANCE.types("school_id", *ATTENDANCE_COUNTS),
+}
+
 
 def as_tallies(marks: DataFrame) -> DataFrame:
     """Each mark as a tally. The count of a flag is null where the flag is."""

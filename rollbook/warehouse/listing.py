@@ -46,7 +46,9 @@ class Listings:
     def update_log(self, path: str) -> None:
         def create(files: str) -> str:
             location = _literal(self._files.make_folder(path))
-            self._spark.sql(f"CREATE TABLE {files} ({run_log.SCHEMA}) USING json LOCATION {location}")
+            self._spark.sql(
+                f"CREATE TABLE {files} ({run_log.SCHEMA}) USING json LOCATION {location}"
+            )
             return f"SELECT * FROM {files}"
 
         for prefix in self._prefixes():
@@ -93,7 +95,9 @@ class Listings:
 
         self._repoint(prefix, folder.table.namespace, folder.table.name, create)
 
-    def _repoint(self, prefix: str, namespace: str, name: str, create: Callable[[str], str]) -> None:
+    def _repoint(
+        self, prefix: str, namespace: str, name: str, create: Callable[[str], str]
+    ) -> None:
         """Have ``create`` make a new external table, and point the name at the query it returns."""
         staging, files = f"`{prefix}{STAGING}`", f"{name}__v{uuid.uuid4().hex[:12]}"
         older = self._spark.sql(f"SHOW TABLES IN {staging} LIKE '{name}__v*'").collect()

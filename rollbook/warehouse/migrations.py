@@ -28,7 +28,7 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
         }
         same_key = tuple(before.key) == table.key
         layout = table if table.parts and not before.folders else before
-        if before.number and columns == before.columns and same_key and layout.parts == before.parts:
+        if before.number and same_key and (columns, layout.parts) == (before.columns, before.parts):
             return False
 
         added, replaced = [], []

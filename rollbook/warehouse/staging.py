@@ -45,7 +45,9 @@ def archive_students(warehouse: Warehouse, raw: DataFrame, at: datetime) -> None
         names = F.lit([receipt.writer for receipt in new])
         number = F.array_position(names, F.col("exported_at").cast("string"))
         stamp = F.timestamp_add("MICROSECOND", number - 1, F.lit(at))
-        warehouse.append(STUDENT_SNAPSHOTS, raw.where(number > 0).withColumn("snapshot_at", stamp), *new)
+        warehouse.append(
+            STUDENT_SNAPSHOTS, raw.where(number > 0).withColumn("snapshot_at", stamp), *new
+        )
 
 
 def archive_benchmarks(warehouse: Warehouse, raw: DataFrame, at: datetime) -> None:

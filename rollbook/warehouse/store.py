@@ -88,7 +88,7 @@ class Warehouse:
         return folder.scan(version.columns, folders).drop(*{*version.private} - {*table.private})
 
     def on_change(self, name: str, listener: Listener) -> None:
-        """Call ``listener`` with each table that any job of this application loads here from now on.
+        """Call ``listener`` with each table that any job of this application goes on to load here.
 
         It takes the place of the session's earlier listener of that name, wherever that listened.
         """
@@ -193,7 +193,9 @@ class Warehouse:
                         problem = f"{clashes} rows whose key is stored under another year"
                         raise KeyClash(f"{table.name} refuses {problem}", row_count)
                     set_aside(clashing)
-                    rest = incoming.rows.join(clashing.select(*table.key), [*table.key], "left_anti")
+                    rest = incoming.rows.join(
+                        clashing.select(*table.key), [*table.key], "left_anti"
+                    )
                     incoming, row_count = change.write(rest), row_count - clashes
             change.publish(incoming.folders, touched)
         deleted = change.stored(touched)
@@ -277,8 +279,9 @@ def _clashing(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     """The rows of the batch whose key is stored, each with that row's ``stored_year``."""
     # Years hardly overlap in time, so this lets Parquet skip nearly all of the stored ones.
     for day in (name for name, sql_type in batch.dtypes if name in key and sql_type == "date"):
-        first, last = batch.selectExpr(f"unix_date(min({day}))", f"unix_date(max({day}))").first()
-        stored = stored.where(F.col(day).between(*(F.date_from_unix_date(F.lit(n)) for n in (first, last))))
+        span = batch.selectExpr(f"unix_date(min({day}))", f"unix_date(max({day}))").first()
+        first, last = (F.date_from_unix_date(F.lit(number)) for number in span)
+        stored = stored.where(F.col(day).between(first, last))
     shared = stored.join(batch.select(*key), [*key], "left_semi").groupBy(*key)
     return batch.join(shared.agg(F.min("school_year").alias("stored_year")), [*key])
 

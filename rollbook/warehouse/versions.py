@@ -129,7 +129,9 @@ class TableFolder:
         latest = self.files.last_match(self.versions, "*.json")
         if latest is None:
             table = self.table
-            return Version(0, {**table.columns}, table.key, parts=table.parts, private=table.private)
+            return Version(
+                0, {**table.columns}, table.key, parts=table.parts, private=table.private
+            )
         return Version(**json.loads(self.files.read_bytes(latest.path)))
 
     def scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
@@ -164,7 +166,8 @@ class TableFolder:
         if not (levels := self.levels(version, version.columns)):
             return {Place(None, None)}
         names = (f"string({levels.get(level, 'NULL')})" for level in ("year_folder", "part_folder"))
-        return {Place(*row) for row in rows.selectExpr(*names).toDF(*Place._fields).distinct().collect()}
+        places = rows.selectExpr(*names).toDF(*Place._fields).distinct()
+        return {Place(*row) for row in places.collect()}
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -204,7 +207,9 @@ class Change:
         others = [name for name in {*before.folders} - {*own} if place_of(name).part in parts]
         if "school_year" in key or not others:
             return own
-        return self.folders_holding(self.stored(others).join(incoming.rows, key, "left_semi"), incoming)
+        return self.folders_holding(
+            self.stored(others).join(incoming.rows, key, "left_semi"), incoming
+        )
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
@@ -230,7 +235,7 @@ class Change:
         receipts: Iterable[Receipt | None] = (),
         **declared: object,
     ) -> None:
-        """Make the whole change visible at once, with any newly ``declared`` columns, key or parts."""
+        """Make the whole change visible at once, with newly ``declared`` columns, key or parts."""
         before, remove = self.before, set(remove)
         after = replace(
             before,

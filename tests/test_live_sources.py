@@ -94,6 +94,7 @@ def with_student_system(spark: SparkSession) -> SparkSession:
     spells = [spell | {"Membership": Decimal(days)} for days in (90, 70)]
     fill(extracts.SPELLS, "spells", *spells, spell | {"schyear": 2025})
     mark = {"suniq": 1, "ddate": datetime(2026, 2, 3, 23, 30), "SchoolYear": 2026}
+    mark |= {"termnum": 3, "trkuniq": 55}
     marks = [mark | {"inclass": state} for state in (0, 1, None)]
     fill(extracts.MARKS, "attendance_periods", *marks, mark | {"SchoolYear": 2025})
     level = {"StudentID": 1, "Year": 2026, "Title": "Proficiency Level - Oral", "Score": "3.5"}
@@ -128,6 +129,7 @@ def refreshed(spark, tmp_path_factory) -> Warehouse:
         (staging.STUDENT_SNAPSHOTS, "other_locker_no_", [("12",), ("12",)]),
         (tables.HOMEROOM, "school_year school_id homeroom_teacher", [(2026, 104, "Ray, Jo")]),
         (tables.ATTENDANCE, "date periods absences tardies", [(date(2026, 2, 3), 3, 1, 0)]),
+        (tables.ATTENDANCE, "term school_id", [(3, 55)]),
         (tables.ENROLLMENT, "membership enrolled_160_days", [(70, False), (90, False)]),
         (tables.WIDA, "local_id school_year oral overall", [(1, "25-26", 3.5, None)]),
         (tables.READING, "school_name nwf_cls_score reading_composite_quartile", [("Mesa", 40, 1)]),
@@ -152,7 +154,9 @@ def test_raw_row_checks_read_the_vendors_files(spark, tmp_path):
     rise, folder = tmp_path / "rise/25-26", str(tmp_path)
     (rise / "ela5_draft.csv").write_text((rise / "ela5.csv").read_text())
 
-    assert rows_of(quality.read_crosswalk_files(spark, folder)) == [("7", 71, "crosswalk_2025.csv", 2, 2)]
+    assert rows_of(quality.read_crosswalk_files(spark, folder)) == [
+        ("7", 71, "crosswalk_2025.csv", 2, 2)
+    ]
     assert rows_of(quality.dq_dropped_rows(with_student_system(spark), folder)) == [
         ("acadience_benchmarks", "passed", 1),
         ("acadience_monitoring", "passed", 2),

@@ -123,7 +123,11 @@ def test_the_catalog_shows_each_load_to_other_sessions(spark, warehouse):
 def test_views_follow_loads_that_other_jobs_run(spark, tmp_path, warehouse):
     screening = {"ssid": "70", "school_year": "2025-2026", "school_name": "Mesa"}
     screening |= {"file_name": "export/1", "benchmark_period": "End"}
-    land(tmp_path, extracts.BENCHMARK_FILES, [screening | dict.fromkeys(("fsf_date", "nif_date"), "5/4/2026")])
+    land(
+        tmp_path,
+        extracts.BENCHMARK_FILES,
+        [screening | dict.fromkeys(("fsf_date", "nif_date"), "5/4/2026")],
+    )
     land(tmp_path, extracts.STUDENT_EXPORTS, [{"exported_at": datetime(2026, 5, 1), "local_id": 1}])
     land(tmp_path, extracts.SCHOOL_ALIASES, [])
     publish_views(warehouse, reporting_views())
@@ -133,7 +137,10 @@ def test_views_follow_loads_that_other_jobs_run(spark, tmp_path, warehouse):
     def sizes():
         in_session = [spark.table(view.name) for view in reporting_views()]
         in_catalog = [reader.table(f"south_warehouse.{view.name}") for view in reporting_views()]
-        return [rows.count() for rows in (*in_session, *in_catalog, reader.table("south_staging.etl_runs"))]
+        return [
+            rows.count()
+            for rows in (*in_session, *in_catalog, reader.table("south_staging.etl_runs"))
+        ]
 
     assert sizes() == [0] * 7
     jobs.load_acadience_reading(spark, str(tmp_path), f"file://{warehouse.root}/")
@@ -143,10 +150,16 @@ def test_views_follow_loads_that_other_jobs_run(spark, tmp_path, warehouse):
 
 def test_a_new_year_brings_its_workbook_and_keeps_the_old_rows(spark, tmp_path, warehouse):
     entry = {"tab_name": "BOY", "local_id": "1", "descriptive_term": "Average"}
-    land(tmp_path, extracts.FLUENCY_SHEETS, [entry | {"workbook_year": y} for y in ("25-26", "26-27")])
+    land(
+        tmp_path,
+        extracts.FLUENCY_SHEETS,
+        [entry | {"workbook_year": y} for y in ("25-26", "26-27")],
+    )
     spell = {"local_id": 1, "school_code": "104"}
     land(tmp_path, extracts.SPELLS, [spell | {"school_year": y} for y in (2026, 2027, 2027)])
-    sources, skip = LandedSources(spark, str(tmp_path)), NIGHTLY_LOADS.keys() - {"toscrf", "enrollment"}
+    sources, skip = LandedSources(spark, str(tmp_path)), NIGHTLY_LOADS.keys() - {
+        "toscrf", "enrollment"
+    }
     refresh(sources, warehouse, skip=skip)
 
     assert rows_of(roll_over(sources, warehouse, 2027, skip=skip)) == [

@@ -48,7 +48,9 @@ def march(day):
 def test_proficiency_by_subgroup(stored):
     students = [(1, 70, "SLD", "A"), (2, 70, " ", None), (3, 71, None, "A"), (4, 72, None, "B")]
     students += [(5, None, None, "B"), (6, 73, None, "B")]
-    stored.put(tables.STUDENTS, "local_id ssid iep_disability race", *students, school_id=9, is_active=True)
+    stored.put(
+        tables.STUDENTS, "local_id ssid iep_disability race", *students, school_id=9, is_active=True
+    )
     days = [(1, 90), (1, 70), (2, 160), (3, 180), (4, 159), (5, 180), (6, 180)]
     spells = ((local_id, Decimal(count)) for local_id, count in days)
     stored.put(tables.ENROLLMENT, "local_id membership", *spells, school_code="9", school_year=2026)
@@ -84,7 +86,13 @@ def test_rise_participation(stored):
 def test_rise_weakest_strands(stored):
     names = "school_name language_performance listening_comprehension_performance"
     results = [("Mesa", 1, 2, 1), ("Mesa", 3, 1, None), ("Moab", None, 2, None), (None, 1, 1, 1)]
-    stored.put(tables.RISE_ELA, f"{names} reading_literature_performance", *results, school_year=LABEL, grade=5)
+    stored.put(
+        tables.RISE_ELA,
+        f"{names} reading_literature_performance",
+        *results,
+        school_year=LABEL,
+        grade=5,
+    )
 
     stored.expect(
         jobs.rise_weakest_strands,
@@ -103,7 +111,9 @@ def test_student_year_profile(stored):
     stored.put(tables.WIDA, "local_id school_year overall", (1, LABEL, 3.5), (2, "24-25", 2))
     stored.put(tables.ASPIRE_PLUS, "local_id composite_scale_score", (3, 200), school_year=LABEL)
     stored.put(tables.RISE_ELA, "ssid scale_score", (70, 400), (70, 410), school_year=LABEL)
-    stored.put(tables.ACT, "ssid composite_score", (70, 22), (70, None), (None, 30), school_year=LABEL)
+    stored.put(
+        tables.ACT, "ssid composite_score", (70, 22), (70, None), (None, 30), school_year=LABEL
+    )
 
     stored.expect(
         jobs.student_year_profile,
@@ -115,18 +125,32 @@ def test_student_year_profile(stored):
 
 def test_homeroom_summary(stored):
     classes = [(1, 70, "Ray"), (2, 70, "Ray"), (3, 71, "Ray"), (4, None, "Oh"), (5, 70, None)]
-    stored.put(tables.HOMEROOM, "local_id ssid homeroom_teacher", *classes, school_id=9, school_year=2026)
-    stored.put(tables.ATTENDANCE, "local_id periods absences", (1, 6, 0), (2, 2, 2), school_year=2026)
+    stored.put(
+        tables.HOMEROOM, "local_id ssid homeroom_teacher", *classes, school_id=9, school_year=2026
+    )
+    stored.put(
+        tables.ATTENDANCE, "local_id periods absences", (1, 6, 0), (2, 2, 2), school_year=2026
+    )
     names = "ssid benchmark_period reading_composite_score reading_composite_quartile"
     scores = [(70, "Beginning", 50, 4), (70, "Middle", 100, 1), (70, "End", None, None)]
-    stored.put(tables.READING, names, *scores, (71, "End", 400, 4), (71, "Summer", 9, 1), school_year=SPAN)
+    stored.put(
+        tables.READING, names, *scores, (71, "End", 400, 4), (71, "Summer", 9, 1), school_year=SPAN
+    )
 
-    stored.expect(jobs.homeroom_summary, (9, "Oh", 1, None, 0, 0, None), (9, "Ray", 3, 0.25, 3, 2, 200.0))
+    stored.expect(
+        jobs.homeroom_summary, (9, "Oh", 1, None, 0, 0, None), (9, "Ray", 3, 0.25, 3, 2, 200.0)
+    )
 
 
 def test_attendance_trend(stored):
     days = [(5, march(1), 4, 4), (5, march(1), 4, 0), (5, march(14), 2, 0), (5, march(15), 2, 1)]
-    stored.put(tables.ATTENDANCE, "school_id date periods absences", *days, (None, march(1), 4, 4), school_year=2026)
+    stored.put(
+        tables.ATTENDANCE,
+        "school_id date periods absences",
+        *days,
+        (None, march(1), 4, 4),
+        school_year=2026,
+    )
 
     stored.expect(
         jobs.attendance_trend,
@@ -139,15 +163,23 @@ def test_attendance_trend(stored):
 def test_act_prediction_error(stored):
     names = "ssid composite_predicted_act composite_predicted_act_low composite_predicted_act_high"
     predicted = [(70, 20, 18, 24), (70, 26, None, 28), (71, 20, 1, 36), (None, 20, 1, 36)]
-    stored.put(tables.ASPIRE_PLUS, names, *predicted, school_year="23-24", school_number=9, grade=10)
-    sittings = [(70, "24-25", 24), (70, LABEL, 21), (70, "23-24", 36), (71, "23-24", 20), (71, LABEL, None)]
+    stored.put(
+        tables.ASPIRE_PLUS, names, *predicted, school_year="23-24", school_number=9, grade=10
+    )
+    sittings = [
+        (70, "24-25", 24), (70, LABEL, 21), (70, "23-24", 36), (71, "23-24", 20), (71, LABEL, None)
+    ]
     stored.put(tables.ACT, "ssid school_year composite_score", *sittings)
 
     stored.expect(jobs.act_prediction_error, ("23-24", 9, 10, 2, 1.0, 3.0, 1))
 
 
 def test_wida_yearly_growth(stored):
-    levels = [("22-23", 2.0, 3.0, 1.5, 1.5), ("23-24", None, 1.0, 1.0, 1.0), (LABEL, 3.5, None, None, None)]
+    levels = [
+        ("22-23", 2.0, 3.0, 1.5, 1.5),
+        ("23-24", None, 1.0, 1.0, 1.0),
+        (LABEL, 3.5, None, None, None),
+    ]
     stored.put(tables.WIDA, "school_year overall listening speaking reading", *levels, local_id=1)
 
     stored.expect(
@@ -159,11 +191,15 @@ def test_wida_yearly_growth(stored):
 
 def test_benchmark_quartile_moves(stored):
     names = "ssid school_name reading_composite_score reading_composite_quartile"
-    autumn = [(70, "Moab", 100, 1), (71, "Mesa", 110, 1), (72, "Mesa", 90, None), (73, "Mesa", 90, 1)]
+    autumn = [
+        (70, "Moab", 100, 1), (71, "Mesa", 110, 1), (72, "Mesa", 90, None), (73, "Mesa", 90, 1)
+    ]
     spring = [(70, "Mesa", 200, 3), (71, "Mesa", 190, 3), (72, "Mesa", 300, 4)]
     stored.put(tables.READING, names, *autumn, school_year=SPAN, benchmark_period="Beginning")
     stored.put(tables.READING, names, *spring, school_year=SPAN, benchmark_period="End")
-    stored.put(tables.READING, names, (73, "Mesa", 150, 2), school_year=SPAN, benchmark_period="end")
+    stored.put(
+        tables.READING, names, (73, "Mesa", 150, 2), school_year=SPAN, benchmark_period="end"
+    )
 
     stored.expect(jobs.benchmark_quartile_moves, (SPAN, "Mesa", 1, 3, 2, 90.0))
 
@@ -171,7 +207,9 @@ def test_benchmark_quartile_moves(stored):
 def test_benchmark_status_rates(stored):
     statuses = [("Mesa", "At Benchmark"), ("Mesa", "Well Below Benchmark"), ("Mesa", None)]
     statuses += [("Moab", "Above Benchmark"), ("Moab", "at benchmark"), ("Page", "At Benchmark ")]
-    stored.put(tables.MATH, "school_name ca_status", *statuses, school_year=SPAN, benchmark_period="End")
+    stored.put(
+        tables.MATH, "school_name ca_status", *statuses, school_year=SPAN, benchmark_period="End"
+    )
 
     stored.expect(
         jobs.benchmark_status_rates,
@@ -184,7 +222,9 @@ def test_benchmark_status_rates(stored):
 def test_progress_chart_lines(stored):
     names = [(1, "Lee", "Ana"), (2, "Lee", "Ana"), (3, "Ito", None)]
     stored.put(tables.STUDENTS, "local_id display_last display_first", *names, ssid=70)
-    points = [(SPAN, march(9), None), (SPAN, march(9), 12), (SPAN, march(1), 30), (SPAN, march(1), 30)]
+    points = [
+        (SPAN, march(9), None), (SPAN, march(9), 12), (SPAN, march(1), 30), (SPAN, march(1), 30)
+    ]
     points += [(SPAN, None, 99), ("2024-2025", march(2), 5)]
     stored.put(tables.READING, "school_year fsf_date fsf_score", *points, ssid=70)
     probe = {"school_year": SPAN, "subject": "math", "measure": "NIF"}
@@ -204,7 +244,14 @@ def test_monitoring_since_benchmark(stored):
     stored.put(tables.READING, "psf_date psf_score", *benchmarks, ssid=70, school_year=SPAN)
     probes = [(march(4), "reading", 18), (march(5), "reading", 22), (march(9), "reading", None)]
     probes.append((march(10), "Reading", 40))
-    stored.put(tables.MONITORING, "assessment_date subject score", *probes, ssid=70, school_year=SPAN, measure="PSF")
+    stored.put(
+        tables.MONITORING,
+        "assessment_date subject score",
+        *probes,
+        ssid=70,
+        school_year=SPAN,
+        measure="PSF",
+    )
 
     stored.expect(
         jobs.monitoring_since_benchmark,
@@ -215,10 +262,16 @@ def test_monitoring_since_benchmark(stored):
 
 
 def test_students_missing_monitoring(stored):
-    readers = [(70, "Middle", 1), (71, "Middle", 1), (72, "Middle", 1), (73, "Middle", 2), (74, "End", 1)]
+    readers = [
+        (70, "Middle", 1), (71, "Middle", 1), (72, "Middle", 1), (73, "Middle", 2), (74, "End", 1)
+    ]
     alike = {"school_year": SPAN, "reading_composite_score": 9, "reading_composite_date": march(1)}
-    stored.put(tables.READING, "ssid benchmark_period reading_composite_quartile", *readers, **alike)
-    probes = [(70, march(31), "reading"), (71, date(2026, 4, 1), "reading"), (72, march(1), "reading")]
+    stored.put(
+        tables.READING, "ssid benchmark_period reading_composite_quartile", *readers, **alike
+    )
+    probes = [
+        (70, march(31), "reading"), (71, date(2026, 4, 1), "reading"), (72, march(1), "reading")
+    ]
     stored.put(tables.MONITORING, "ssid assessment_date subject", *probes, (72, march(2), "math"))
 
     stored.expect(
@@ -231,12 +284,26 @@ def test_students_missing_monitoring(stored):
 def test_early_warning_roster(stored):
     students = [(1, 70, True), (2, 70, True), (3, None, True), (4, 70, False)]
     stored.put(tables.STUDENTS, "local_id ssid is_active", *students, school_id=9, grade=6)
-    stored.put(tables.ATTENDANCE, "local_id periods", (1, 10), (2, 11), (4, 1), school_year=2026, absences=1)
+    stored.put(
+        tables.ATTENDANCE,
+        "local_id periods",
+        (1, 10),
+        (2, 11),
+        (4, 1),
+        school_year=2026,
+        absences=1,
+    )
     spells = [(2, "9"), (2, "09"), (3, "8"), (3, "9")]
     stay = {"school_year": 2026, "entry_date": march(1), "exit_date": march(20)}
     stored.put(tables.ENROLLMENT, "local_id school_code", *spells, **stay)
     fluency = [(2, "BOY", 1), (2, "MOY", 2), (3, "MOY", 1)]
-    stored.put(tables.TOSCRF, "local_id assessment_window quartile", *fluency, school_year=LABEL, index_score=80)
+    stored.put(
+        tables.TOSCRF,
+        "local_id assessment_window quartile",
+        *fluency,
+        school_year=LABEL,
+        index_score=80,
+    )
     names = "ssid benchmark_period reading_composite_score reading_composite_quartile"
     stored.put(tables.READING, names, (70, "End", 50, 1), school_year=SPAN)
 
@@ -248,7 +315,9 @@ def test_early_warning_roster(stored):
 
 
 def test_student_change_history(spark, tmp_path):
-    listed = [(1, JANUARY, "9", None), (1, MARCH, "9", None), (1, MARCH, "12", "Y"), (1, MAY, "9", "Y")]
+    listed = [
+        (1, JANUARY, "9", None), (1, MARCH, "9", None), (1, MARCH, "12", "Y"), (1, MAY, "9", "Y")
+    ]
     listed += [(2, JANUARY, None, "NA"), (2, MAY, None, None)]
     names = "local_id", "exported_at", "school_id", "ell"
     land(tmp_path, extracts.STUDENT_EXPORTS, (dict(zip(names, row)) for row in listed))
@@ -264,7 +333,9 @@ def test_student_change_history(spark, tmp_path):
 
 
 def test_silent_leavers(spark, tmp_path):
-    listed = [(1, JANUARY, None), (1, MAY, None), (2, JANUARY, "W1"), (2, MARCH, None), (3, MARCH, "W1")]
+    listed = [
+        (1, JANUARY, None), (1, MAY, None), (2, JANUARY, "W1"), (2, MARCH, None), (3, MARCH, "W1")
+    ]
     names = "local_id", "exported_at", "exit_code"
     rows = (dict(zip(names, row), ssid="70") for row in [*listed, (None, JANUARY, None)])
     land(tmp_path, extracts.STUDENT_EXPORTS, rows)
@@ -279,7 +350,9 @@ def test_match_sheet_rows_by_name(spark, tmp_path):
     names, born = ("local_id", "legal_last", "legal_first", "preferred_first"), "2012-03-04"
     students = (dict(zip(names, row), exported_at=MAY, date_of_birth=born) for row in people)
     land(tmp_path, extracts.STUDENT_EXPORTS, students)
-    typed = [("?", " PEÑA\t", "ana"), (None, "Peña", "Anabel"), ("", "Pena", "Ana"), ("", "Ito", "Kai")]
+    typed = [
+        ("?", " PEÑA\t", "ana"), (None, "Peña", "Anabel"), ("", "Pena", "Ana"), ("", "Ito", "Kai")
+    ]
     entry = {"birthday": "3/4/2012", "descriptive_term": "Average"}
     names = "local_id", "last_name", "first_name"
     sheets = [entry | dict(zip(names, row)) for row in [*typed, ("1", "Peña", "Ana")]]
