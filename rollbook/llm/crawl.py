@@ -29,7 +29,9 @@ def archive_pages(
     response. Other columns are ignored, and no rows give no archives.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha"))
+    rows = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha")
+    )
     rows = with_leader(rows, ["sha"], "page_id", ties=["url"])
 
     size = F.length("payload")
@@ -89,4 +91,6 @@ def page_index(chunks: DataFrame) -> DataFrame:
 def _record_id(page_id: Column, copy: Column) -> Column:
     """A name-based UUID, so that a revisit can work out that of its response."""
     name = F.md5(F.concat_ws(" ", "sha", copy, page_id))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

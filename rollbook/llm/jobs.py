@@ -1,7 +1,7 @@
 """Entry points of the form ``job(spark, location)``, over a folder of Parquet tables.
 
-The tables are ``documents``, ``labels``, ``pages`` and ``embeddings``. Each job applies one operator
-with its production settings to a whole table and reports on every row.
+The tables are ``documents``, ``labels``, ``pages`` and ``embeddings``. Each job applies one
+operator with its production settings to a whole table and reports on every row.
 """
 
 import os
@@ -57,7 +57,9 @@ def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and a checksum of it."""
     pieces = packing.unpack(training_sequences(read_table(spark, location, "documents")))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def mixture_schedule(spark: SparkSession, location: str) -> DataFrame:
@@ -96,12 +98,13 @@ def exact_copies(spark: SparkSession, location: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Archive all pages in the shared folder, and index the records as they are read back."""
-    archives = crawl.archive_pages(read_table(spark, location, "pages"), scratch_folder(spark, "warc"))
+    pages = read_table(spark, location, "pages")
+    archives = crawl.archive_pages(pages, scratch_folder(spark, "warc"))
     return crawl.page_index(warc.read_archives(archives))
 
 
 def license_labels(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's license labels, the places of the literal phrases, and its best containment."""
+    """Each document's license labels, the places of its phrases, and its best containment."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(F.col(matches)["label"])), ",")

@@ -19,7 +19,9 @@ _QUERIES_AT_ONCE = 256
 _LARGEST_SEGMENT = 4096
 _NO_SCORE = -(2**62)
 _ROUNDING = 1e-9
-_HITS = {"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
+_HITS = {
+    "query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()
+}
 
 
 def top_k(
@@ -59,7 +61,9 @@ def top_k(
         ", ".join(f"{name} long" for name in _HITS),
     )
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 

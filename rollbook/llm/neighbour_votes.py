@@ -58,7 +58,9 @@ class Voters:
         terms, counts = bag.terms[is_cue], bag.counts[is_cue]
         frequencies = 1 + np.log(np.append(counts, max(bag.n_words - counts.sum(), 1)))
         values = frequencies * np.append(self._weights[terms], 1.0)
-        return np.append(terms, len(self._weights)).astype(np.int64), values / np.linalg.norm(values)
+        return np.append(terms, len(self._weights)).astype(np.int64), values / np.linalg.norm(
+            values
+        )
 
     def vote(self, bag: Bag) -> tuple[float, list[Neighbour]]:
         """The mean label of the ``k`` nearest examples, weighted by squared cosine, and these."""
@@ -71,7 +73,9 @@ class Voters:
         seats = np.diff(np.minimum(np.cumsum(self._sizes[rows]), self._k), prepend=0)
         say, labels = seats * cosines**2, self._labels[rows]
         vote = (say @ labels + _PRIOR_WEIGHT * self._base_rate) / (say.sum() + _PRIOR_WEIGHT)
-        return vote, list(map(Neighbour, self._ids[rows].tolist(), cosines.tolist(), labels.tolist()))
+        return vote, list(
+            map(Neighbour, self._ids[rows].tolist(), cosines.tolist(), labels.tolist())
+        )
 
 
 class Calibration(NamedTuple):
@@ -82,7 +86,7 @@ class Calibration(NamedTuple):
 
     @classmethod
     def fit(cls, votes: np.ndarray, labels: np.ndarray) -> Self | None:
-        """The curve for votes that were cast without knowing the labels; none if they tell nothing."""
+        """The curve for votes cast without knowing the labels; none if they tell nothing."""
         ones, zeros = labels.sum(), len(labels) - labels.sum()
         if not ones or not zeros or votes[labels == 1].mean() <= votes[labels == 0].mean():
             return None

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import end_to_end, portions, ranges
+from rollbook.llm.arrays import portions, ranges
 from rollbook.llm.groups import with_leader
 from rollbook.llm.hamming_trie import BITS, HammingTrie
 from rollbook.operators.components import connected_components, relabelled
@@ -61,7 +61,9 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
     classes = near_duplicates(docs, shingle_words, max_distance)
     return documents.keep_rows(docs, classes.where("kept"))
@@ -78,11 +80,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["data"]
-            parts = [_simhash(texts[some], shingle_words) for some in portions(texts, _PORTION_BYTES)]
+            parts = [
+                _simhash(texts[some], shingle_words) for some in portions(texts, _PORTION_BYTES)
+            ]
             column = np.concatenate([np.empty(0, np.int64), *parts])
             yield batch.drop_columns("data").append_column("fingerprint", pa.array(column))
 
-    texts = docs.select("doc_id", documents.row_key(), documents.text().cast("binary").alias("data"))
+    texts = docs.select(
+        "doc_id", documents.row_key(), documents.text().cast("binary").alias("data")
+    )
     return texts.mapInArrow(hashed, texts.drop("data").schema.add("fingerprint", "long"))
 
 

@@ -78,7 +78,9 @@ def remove_repeats(
     return marked.drop("row_key").mapInArrow(_cut, _CLEANED)
 
 
-def _repeated_windows(texts: DataFrame, length: int, bucket_size: int, max_sample: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, length: int, bucket_size: int, max_sample: int
+) -> DataFrame:
     spark = texts.sparkSession
     step = max(1, bucket_size // _SAMPLES_PER_BUCKET)
     sample = materialize(_sampled_keys(texts, length, step), "suffix-sample")

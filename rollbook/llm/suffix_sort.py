@@ -16,7 +16,9 @@ def tokens_of(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(data) - TOKEN + 1, 0), ">u8", data, strides=1)
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and the LCP array.
 
     ``lcp[i]`` is the number of bytes, up to ``depth``, that the suffix at place ``i`` shares with

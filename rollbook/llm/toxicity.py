@@ -118,7 +118,9 @@ def _candidate_cues(labelled: DataFrame, most: int) -> tuple[list[str], np.ndarr
     cell = 2 * F.col("fold") + F.col("toxic")
     tally = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS))).alias("tally")
     words = labelled.select("fold", "toxic", F.explode(F.array_distinct(_words())).alias("word"))
-    counted = words.groupBy("word").agg(tally, F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    counted = words.groupBy("word").agg(
+        tally, F.sum("toxic").alias("toxic"), F.count("*").alias("n")
+    )
     likely = counted.where("toxic >= 2 AND 3 * toxic >= n")
     best = likely.orderBy(F.expr("-toxic * toxic / n"), "word").limit(most).collect()
     seen = np.array([row.tally for row in best], float).reshape(-1, _FOLDS, 2)
@@ -161,7 +163,9 @@ def _bags(texts: DataFrame, cues: list[str]) -> DataFrame:
 
 def _each_bag(rows: pa.Table | pa.RecordBatch) -> Iterator[Bag]:
     ends = np.cumsum(pc.list_value_length(rows["terms"]).to_numpy())
-    terms, counts = (np.split(pc.list_flatten(rows[n]).to_numpy(), ends) for n in ("terms", "counts"))
+    terms, counts = (
+        np.split(pc.list_flatten(rows[n]).to_numpy(), ends) for n in ("terms", "counts")
+    )
     return map(Bag, terms, counts, rows["n_words"].to_pylist())
 
 

@@ -91,7 +91,7 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 def write_archives(
     chunks: DataFrame, folder: str, in_order: bool = False, archive_bytes: int = 1 << 30
 ) -> DataFrame:
-    """Write a chunk table as ``.warc.gz`` files; returns ``path``, ``records`` and ``bytes`` of each.
+    """Write a chunk table as ``.warc.gz`` files; returns their ``path``, ``records``, ``bytes``.
 
     Chunks are first brought together by ``record_id``, which must be unique, unless they are
     ``in_order`` as this module's other functions leave them. ``WARC-Record-ID`` is filled in. So is
@@ -117,12 +117,16 @@ def write_archives(
                     if (size := archive.tell()) >= archive_bytes:
                         break
             files.move(f"{directory}/.{name}", f"{directory}/{name}")
-            yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
+            yield pa.record_batch(
+                {"path": [f"{folder}/{name}"], "records": [records], "bytes": [size]}
+            )
 
     chunks = chunks.select(*Chunk._fields)
     if not in_order:
         chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    return materialize(chunks.mapInArrow(write, "path string, records long, bytes long"), "archives")
+    return materialize(
+        chunks.mapInArrow(write, "path string, records long, bytes long"), "archives"
+    )
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +139,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     """The chunk table of the plain or gzipped archives at each ``path``.
 
     An archive that is cut short or malformed is an error, and so is a whole payload that does not
-    match the SHA-256 that its record states. Null paths are skipped, and a repeated one is read once.
+    match the SHA-256 that its record states. Null paths are skipped; a repeated one is read once.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -211,7 +215,8 @@ def _parsed(head: bytes) -> Fields:
 
 def _check_stated_digest(stated: dict[str, str], last: Chunk) -> None:
     algorithm, _, value = stated.get("warc-payload-digest", "").lower().partition(":")
-    is_part = stated.get("warc-type") == "revisit" or {"warc-truncated", "warc-segment-number"} & {*stated}
+    is_cut = "warc-truncated" in stated or "warc-segment-number" in stated
+    is_part = is_cut or stated.get("warc-type") == "revisit"
     if algorithm == "sha256" and not is_part and value != last.payload_sha256:
         in_base32 = base64.b32encode(bytes.fromhex(last.payload_sha256)).decode().lower()
         if value.rstrip("=") != in_base32.rstrip("="):
@@ -262,7 +267,9 @@ def _unbatched(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
         for first in range(0, batch.num_rows, _BATCH_ROWS):
             some = batch.slice(first, _BATCH_ROWS)
-            columns = (_pairs(some) if n == "fields" else some[n].to_pylist() for n in Chunk._fields)
+            columns = (
+                _pairs(some) if n == "fields" else some[n].to_pylist() for n in Chunk._fields
+            )
             yield from map(Chunk, *columns)
 
 

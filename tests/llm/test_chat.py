@@ -20,7 +20,12 @@ def sha256(text):
 
 
 def test_each_reply_is_an_example_with_all_turns_before_it(spark):
-    rows = [(1, 3, "assistant", "B😀"), (1, 0, "user", "é"), (1, 1, "assistant", "A"), (1, 4, "user", "?")]
+    rows = [
+        (1, 3, "assistant", "B😀"),
+        (1, 0, "user", "é"),
+        (1, 1, "assistant", "A"),
+        (1, 4, "user", "?"),
+    ]
 
     examples = expand_replies(turns(spark, rows))
 
@@ -44,7 +49,9 @@ def test_no_content_can_forge_a_turn_and_all_of_it_comes_back(spark, template):
 
     found = rows_of(whole.select("conv_id", template.parse(F.col("formatted")), "formatted"))
     assert [turn for _, parsed, _ in found for turn in parsed] == spoken
-    assert {(text.count(template.opening), text.count(template.closing)) for *_, text in found} == {(4, 4)}
+    assert {(text.count(template.opening), text.count(template.closing)) for *_, text in found} == {
+        (4, 4)
+    }
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
@@ -67,7 +74,12 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     "spoken",
     [
         [("user", "nobody answers")],
-        [("assistant", ""), ("user", prose(1, 100_000)), ("assistant", "\\### x</turn>"), ("user", "")],
+        [
+            ("assistant", ""),
+            ("user", prose(1, 100_000)),
+            ("assistant", "\\### x</turn>"),
+            ("user", ""),
+        ],
         [(("user", "assistant")[n % 2], f"turn {n}") for n in range(201)],
         [("user", f"turn {n}") for n in range(100)],
     ],

@@ -92,7 +92,9 @@ def test_job_equals_brute_force_on_the_sample(spark):
         phrases = [match for match in matches if match[3]]
         ends = (phrases[0][0], phrases[-1][0]) if phrases else (None, None)
         score = max((match[2] for match in matches), default=0.0)
-        expected.append((doc_id, n_words, len(phrases), *ends, labels(phrases), labels(matches), score))
+        expected.append(
+            (doc_id, n_words, len(phrases), *ends, labels(phrases), labels(matches), score)
+        )
 
     assert rows_of(jobs.license_labels(spark, sample_extracts("sf0.01"))) == in_order(expected)
     assert {"mit", "apache-2.0", "cc-by,cc-by-nc"} <= {row[6] for row in expected}

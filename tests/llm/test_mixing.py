@@ -40,11 +40,16 @@ def test_every_prefix_is_less_than_one_block_from_the_targets(spark, weights, bl
 
     mixed = rows_of(placed.where("in_mix"), "position", "row.source", "release", "slot", "deadline")
     order = slot_by_slot(weights, {source: size // block_rows for source, size in sizes.items()})
-    assert [row[:2] for row in mixed] == list(enumerate(s for s in order for _ in range(block_rows)))
+    assert [row[:2] for row in mixed] == list(
+        enumerate(s for s in order for _ in range(block_rows))
+    )
     assert all(release <= slot < deadline for *_, release, slot, deadline in mixed)
     for slots in range(len(order) + 1):
         given = Counter(order[:slots])
-        assert all(abs(given[s] - Fraction(slots * w, sum(weights.values()))) < 1 for s, w in weights.items())
+        assert all(
+            abs(given[s] - Fraction(slots * w, sum(weights.values()))) < 1
+            for s, w in weights.items()
+        )
     assert placed.count() == sum(sizes.values())
     assert_runs_in_the_jvm(placed)
 
@@ -67,7 +72,9 @@ def test_odd_rows_each_get_a_position_and_unweighted_sources_none(spark):
 
     placed = schedule(docs, {"a": 1, "muted": 0, None: 1})
 
-    assert rows_of(placed, "position", "in_mix") == [(None, False)] * 2 + [(n, True) for n in range(8)]
+    assert rows_of(placed, "position", "in_mix") == [(None, False)] * 2 + [
+        (n, True) for n in range(8)
+    ]
 
 
 def test_a_weighted_source_without_rows_ends_the_mix(spark):
@@ -75,7 +82,9 @@ def test_a_weighted_source_without_rows_ends_the_mix(spark):
 
 
 def test_tempering_reins_in_a_large_source_and_pools_tiny_ones(spark):
-    assert tempered_weights(sourced(spark, {"big": 900, "small": 100})) == {"big": 750, "small": 100}
+    assert tempered_weights(sourced(spark, {"big": 900, "small": 100})) == {
+        "big": 750, "small": 100
+    }
 
     crowd = sourced(spark, {"big": 100, None: 1, **{f"host{n}": 1 for n in range(99)}})
     assert tempered_weights(crowd, exponent=1, period=20) == {"big": 10, None: 10}

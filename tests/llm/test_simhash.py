@@ -13,7 +13,9 @@ from rollbook.llm.simhash import close_pairs, drop_near_duplicates, fingerprints
 from tests.llm.corpora import corpus, prose, sample_table
 from tests.support import frame, in_order, rows_of, sample_extracts
 
-FEW_BITS = st.sets(st.sampled_from([0, 1, 2, 30, 31, 61, 62, 63])).map(lambda s: sum(1 << b for b in s))
+FEW_BITS = st.sets(st.sampled_from([0, 1, 2, 30, 31, 61, 62, 63])).map(
+    lambda s: sum(1 << b for b in s)
+)
 
 
 def simhash(text, width=3):
@@ -32,7 +34,9 @@ def close(values, budget):
 def test_trie_finds_each_close_pair_once(values, budget):
     leaves = np.array(sorted(values), np.uint64)
 
-    found = [tuple(sorted(pair)) for some in HammingTrie(leaves).pairs(budget) for pair in leaves[some.T]]
+    found = [
+        tuple(sorted(pair)) for some in HammingTrie(leaves).pairs(budget) for pair in leaves[some.T]
+    ]
 
     assert sorted(found) == sorted(close(values, budget))
 
@@ -46,11 +50,15 @@ def test_links_do_not_depend_on_the_shards_even_in_a_crowd(spark, shard_size):
 
     links = close_pairs(frame(spark, "fingerprint long", signed * 2), 2, shard_size).collect()
 
-    assert sorted(tuple(sorted(v % 2**64 for v in link)) for link in links) == sorted(close(values, 2))
+    assert sorted(tuple(sorted(v % 2**64 for v in link)) for link in links) == sorted(
+        close(values, 2)
+    )
 
 
 def test_fingerprints_follow_the_definition_on_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "TWO  words", "É é x\x1cy z", "a b c a b c", prose(1, 140_000)]
+    texts = [
+        None, "", " \t\n", "One", "TWO  words", "É é x\x1cy z", "a b c a b c", prose(1, 140_000)
+    ]
 
     prints = rows_of(fingerprints(corpus(spark, enumerate(texts))), "doc_id", "fingerprint")
 
@@ -59,7 +67,9 @@ def test_fingerprints_follow_the_definition_on_odd_texts(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = prose(1, 3000)
-    rows = [(3, long), (3, long), (None, long), (9, long + " more"), (4, None), (5, " "), (6, "alone")]
+    rows = [
+        (3, long), (3, long), (None, long), (9, long + " more"), (4, None), (5, " "), (6, "alone")
+    ]
     docs = corpus(spark, rows)
 
     classes = rows_of(near_duplicates(docs), "doc_id", "component_id", "component_size", "kept")
@@ -75,7 +85,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
         (9, 3, 4, False),
     ]
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text", "kept") == [(3, long, "kept"), (4, None, "kept"), (6, "alone", "kept")]
+    assert rows_of(kept, "doc_id", "text", "kept") == [
+        (3, long, "kept"), (4, None, "kept"), (6, "alone", "kept")
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -46,10 +46,20 @@ def test_calibration_recovers_the_true_probabilities():
 
 def test_odd_rows_are_scored_by_their_whole_text_with_evidence(spark):
     draw = random.Random(6)
-    rows = [(n, " ".join([prose(n, 60, 300), *draw.sample(INSULTS, 2 * (n % 5 == 0))])) for n in range(300)]
+    rows = [
+        (n, " ".join([prose(n, 60, 300), *draw.sample(INSULTS, 2 * (n % 5 == 0))]))
+        for n in range(300)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     rude = "You BLARG, you Grümp!"
-    odd = [(300, None), (301, ""), (302, rude), (302, rude), (None, rude), (303, prose(1, 100_000) + rude)]
+    odd = [
+        (300, None),
+        (301, ""),
+        (302, rude),
+        (302, rude),
+        (None, rude),
+        (303, prose(1, 100_000) + rude),
+    ]
 
     scores = score_toxicity(corpus(spark, rows + odd), labelled(spark, labels))
 
@@ -77,7 +87,9 @@ def test_job_is_accurate_on_held_out_labels(spark):
 
     scores = jobs.toxicity_scores(spark, sample_extracts("sf0.1")).where("held_out").collect()
 
-    tested = [(row.predicted, row.score, truth[row.doc_id]) for row in scores if row.doc_id in truth]
+    tested = [
+        (row.predicted, row.score, truth[row.doc_id]) for row in scores if row.doc_id in truth
+    ]
     predicted, score, toxic = np.array(tested).T
     assert predicted @ toxic / predicted.sum() > 0.9
     assert predicted @ toxic / toxic.sum() > 0.9
