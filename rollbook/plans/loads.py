@@ -183,17 +183,15 @@ class Loader:
             def count_unlinked(staged: DataFrame) -> None:
                 entry.counts["without_ssid"] = staged.where("ssid IS NULL").count()
 
-            def store() -> int:
-                with materialized(act.listed_sittings(roster), "sittings") as listed:
-                    sittings = act.sittings(listed, crosswalks)
-                    return self.warehouse.upsert(tables.ACT, sittings, inspect=count_unlinked)
-
-            self._run(
-                entry,
-                store,
-                lambda: self._quarantine(tables.ACT, screened.dropped()),
-                lambda: screened.counts(tables.ACT.key),
-            )
+            with materialized(act.cleaned(screened), "roster") as rows:
+                sittings = act.sittings(rows, crosswalks)
+                dropped = rows.where("raw IS NOT NULL").select("raw.*")
+                self._run(
+                    entry,
+                    lambda: self.warehouse.upsert(tables.ACT, sittings, inspect=count_unlinked),
+                    lambda: self._quarantine(tables.ACT, dropped),
+                    lambda: screened.counts_of(rows.groupBy("reason", *tables.ACT.key).count()),
+                )
 
     def aspire_plus(self) -> None:
         """Upsert the state test of grades 9 and 10."""

@@ -68,8 +68,8 @@ class Preview:
                 probes = monitoring.cleaned(sources.probes(), sources.school_aliases())
                 return monitoring.undisputed(monitoring.medians(probes))
             case tables.ACT:
-                listed = act.listed_sittings(sources.act_roster())
-                return act.sittings(listed, sources.act_crosswalks())
+                rows = act.cleaned(act.screen(sources.act_roster()))
+                return act.sittings(rows, sources.act_crosswalks())
             case tables.ASPIRE_PLUS:
                 rows = aspire_plus.results(sources.aspire_files(settings.state_test_years))
                 absent = {name: F.lit(None) for name in table.columns.keys() - set(rows.columns)}

@@ -10,7 +10,7 @@ from rollbook.functions.text import plain_id
 from rollbook.operators.columns import conform
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.ranking import with_standings
-from rollbook.operators.screening import Screened
+from rollbook.operators.screening import PASSED, Screened
 from rollbook.warehouse.tables import ACT
 
 COHORT = ("school_year", "school_org_number")
@@ -40,18 +40,19 @@ def state_ids(crosswalks: DataFrame) -> DataFrame:
     return first.select("act_id", "ssid")
 
 
-def listed_sittings(roster: DataFrame) -> DataFrame:
-    """The roster's usable rows, typed and with their school year; repeats are still among them."""
-    return typed(screen(roster).passed(), ACT.columns, csv=False).withColumn(
-        "school_year", label_of_year(year_of_month(month_index("test_date")))
-    )
+def cleaned(screened: Screened) -> DataFrame:
+    """The roster's rows, typed and with their ``reason``. A dropped one is also kept ``raw``."""
+    raw = F.when(F.col("reason") != PASSED, F.struct("*"))
+    rows = typed(screened.with_reason().select("*", raw.alias("raw")), ACT.columns, csv=False)
+    return rows.withColumn("school_year", label_of_year(year_of_month(month_index("test_date"))))
 
 
-def sittings(listed: DataFrame, crosswalks: DataFrame) -> DataFrame:
-    """One row per student and test date, from :func:`listed_sittings`.
+def sittings(rows: DataFrame, crosswalks: DataFrame) -> DataFrame:
+    """One row per student and test date, from :func:`cleaned` rows.
 
     A sitting that the roster lists twice is stored once, but both rows count in the ranks.
     """
+    listed = rows.where(F.col("reason") == PASSED).drop("raw")
     scores = {section: f"{section}_score" for section in ACT_SECTIONS}
     kept = keep_first(listed, ACT.key, "row_id")
     ranked = with_standings(kept, scores, COHORT, ACT.key, among=listed)
