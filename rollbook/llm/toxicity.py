@@ -45,9 +45,9 @@ def score_toxicity(
     Returns ``doc_id``, ``row_key``, the ``score`` from 0 to 1 and, as evidence, the text's ``cues``
     and its three nearest ``neighbours``. A score depends on nothing but the text.
 
-    The model is fitted on a random sample of the labelled documents. It has at most
-    ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cue words in all,
-    which bounds what is collected and broadcast. Document frequencies cover the whole corpus.
+    The model is fitted on a random sample of the labelled texts, in which copies count once. It has
+    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cue words
+    in all, which bounds what is collected and broadcast. Document frequencies cover all rows.
 
     Null and empty texts score like any without cue words, and long ones are read whole. Null labels
     and labels of absent documents are ignored, and of conflicting ones toxic wins. Without a toxic
@@ -56,12 +56,12 @@ def score_toxicity(
     """
     texts = docs.select(F.col("doc_id").cast("long"), documents.row_key(), "text")
     sample = F.broadcast(materialize(_sample(labels, texts, max_examples), "labelled-sample"))
-    cues, seen, totals = _candidate_cues(texts.join(sample, "doc_id"), max_cues)
+    cues, seen, totals = _candidate_cues(texts.join(sample, "row_key"), max_cues)
     bags = materialize(_bags(texts, cues), "cue-counts")
     idf = _inverse_frequencies(bags, len(cues))
 
     in_turn = Window.orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = bags.join(sample, "doc_id").orderBy("draw", "row_key").limit(max_examples)
+    labelled = bags.join(sample, "row_key").orderBy("draw", "row_key").limit(max_examples)
     labelled = labelled.withColumn("postings", F.sum(F.size("terms") + 1).over(in_turn))
     labelled = materialize(labelled.where(F.col("postings") <= max_postings), "examples")
     known = labelled.toArrow()
@@ -109,8 +109,10 @@ def _words() -> Column:
 def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
     agreed = given.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = agreed.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
-    return drawn.orderBy("draw").limit(size).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
+    drawn = texts.select("doc_id", "row_key", F.xxhash64(documents.text()).alias("draw"))
+    distinct = drawn.join(agreed, "doc_id").groupBy("draw", "toxic")
+    chosen = distinct.agg(F.min("row_key").alias("row_key")).orderBy("draw", "toxic").limit(size)
+    return chosen.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
 
 
 def _candidate_cues(labelled: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -118,9 +120,7 @@ def _candidate_cues(labelled: DataFrame, most: int) -> tuple[list[str], np.ndarr
     cell = 2 * F.col("fold") + F.col("toxic")
     tally = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS))).alias("tally")
     words = labelled.select("fold", "toxic", F.explode(F.array_distinct(_words())).alias("word"))
-    counted = words.groupBy("word").agg(
-        tally, F.sum("toxic").alias("toxic"), F.count("*").alias("n")
-    )
+    counted = words.groupBy("word").agg(tally, F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
     likely = counted.where("toxic >= 2 AND 3 * toxic >= n")
     best = likely.orderBy(F.expr("-toxic * toxic / n"), "word").limit(most).collect()
     seen = np.array([row.tally for row in best], float).reshape(-1, _FOLDS, 2)

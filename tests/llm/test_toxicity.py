@@ -72,6 +72,16 @@ def test_odd_rows_are_scored_by_their_whole_text_with_evidence(spark):
     assert {"blarg", "grümp"} <= set(rows[neighbours[0].doc_id][1].split())
 
 
+def test_many_copies_of_one_toxic_text_do_not_make_its_plain_words_cues(spark):
+    rows = [(n, prose(n, 30, 200) + " blarg" * (n < 20)) for n in range(200)]
+    rows += [(n, "blarg said the gardener") for n in range(200, 300)]
+    labels = [(n, int("blarg" in text)) for n, text in rows]
+
+    scores = score_toxicity(corpus(spark, [*rows, (300, "the gardener")]), labelled(spark, labels))
+
+    assert rows_of(scores.where("score >= 0.3"), "doc_id") == [(n,) for n, toxic in labels if toxic]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "blarg"), (2, None)]], ids=["no rows", "no labels"])
 def test_nothing_is_rejected_without_examples(spark, rows):
     docs = corpus(spark, rows, partitions=1)
