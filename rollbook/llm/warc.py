@@ -49,7 +49,7 @@ _ARROW_TYPES = (
 )
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 1024
-_MAX_HEAD_BYTES = 1 << 20
+_MAX_HEAD_BYTES = 64 << 20
 _GZIP_FRAMING = 31
 _NEW_LINE = b"\r\n"
 _FIELD_NAME = re.compile(r"[!-9;-~]+")
