@@ -36,5 +36,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 
     *filtered, mixed = inputs
     assert filtered == [{*texts}, {*clean, *copies}, {*clean, 121}, {*clean}]
-    assert set(range(10)) < mixed < set(clean) and len(mixed) == 10 + 75
+    # The weights are 15 to 2, so the small source's eleventh turn is slot 7 of the sixth period.
+    assert set(range(10)) < mixed < set(clean) and len(mixed) == 5 * 17 + 7
     assert {doc_id for (doc_id,) in rows_of(unpack(sequences), "doc_id")} == mixed
