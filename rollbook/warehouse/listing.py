@@ -29,12 +29,14 @@ class Listings:
 
     def __init__(self, spark: SparkSession, files: FileSystem, root: str):
         self._spark, self._files, self._root = spark, files, root
+        self._id = uuid.uuid5(uuid.NAMESPACE_URL, root).hex
 
     def add(self, prefix: str) -> None:
         """Create the databases if they are absent, and make them this warehouse's."""
         for namespace in (STAGING, WAREHOUSE):
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{namespace}`")
-            self._spark.sql(f"COMMENT ON DATABASE `{prefix}{namespace}` IS {_literal(self._root)}")
+        ours = f"SET DBPROPERTIES ('rollbook.warehouse' = '{self._id}')"
+        self._spark.sql(f"ALTER DATABASE `{prefix}{WAREHOUSE}` {ours}")
         if not self._files.exists(marker := f"{self._root}/catalogs/{prefix}{WAREHOUSE}{_MARKER}"):
             self._files.create(marker, "")
 
@@ -61,12 +63,15 @@ class Listings:
 
     def _prefixes(self) -> list[str]:
         """The recorded prefixes that this session's catalog has, and has for this warehouse."""
-        catalog, markers = self._spark.catalog, self._files.glob(self._root, f"catalogs/*{_MARKER}")
-        return [
-            name.removesuffix(WAREHOUSE)
-            for name in (marker.name.removesuffix(_MARKER) for marker in markers)
-            if catalog.databaseExists(name) and catalog.getDatabase(name).description == self._root
-        ]
+        markers = self._files.glob(self._root, f"catalogs/*{_MARKER}")
+        databases = (marker.name.removesuffix(_MARKER) for marker in markers)
+        return [name.removesuffix(WAREHOUSE) for name in databases if self._is_ours(name)]
+
+    def _is_ours(self, database: str) -> bool:
+        if not self._spark.catalog.databaseExists(database):
+            return False
+        described = self._spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()
+        return self._id in dict(described)["Properties"]
 
     def _register(self, folder: TableFolder, prefix: str) -> None:
         version, data = folder.current(), self._files.make_folder(folder.data)

@@ -120,6 +120,15 @@ def test_the_catalog_shows_each_load_to_other_sessions(spark, warehouse):
     assert warehouse.read(tables.ENROLLMENT).count() == 3
 
 
+def test_a_warehouse_leaves_names_alone_that_another_has_taken_over(spark, warehouse):
+    publish_to_catalog(warehouse, "east_")
+    publish_to_catalog(Warehouse(spark), "east_")
+
+    warehouse.upsert(tables.SCHOOLS, frame(spark, "school_id int", [(104,)]))
+
+    assert spark.table("east_warehouse.dim_schools").isEmpty()
+
+
 def test_views_follow_loads_that_other_jobs_run(spark, tmp_path, warehouse):
     screening = {"ssid": "70", "school_year": "2025-2026", "school_name": "Mesa"}
     screening |= {"file_name": "export/1", "benchmark_period": "End"}
