@@ -1,5 +1,7 @@
 """Turning texts into token ids inside a task, with a tokenizer of the ``tokenizers`` library."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,22 +11,26 @@ from rollbook.llm.arrays import portions
 
 _WORDS_PER_CALL = 512
 _TEXT_PER_CALL = 1 << 18
-_PROBE = "Two  words,\tthen\r\nmore: it's 12 \x0b\x0cend "
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<mark>[.,]?)\z"
+
+# A text, and the words into which the shortcut would break it.
+_PROBE = " Two  WÖRDS,\tthen.\r\nIt's 12 \x0b\x0cend "
+_PROBE_WORDS = ("two", "wörds", ",", "then", ".", "It's", "12", "end")
 
 
 class Encoder:
     """Encodes columns of text, without special tokens, truncation or padding.
 
-    A tokenizer that splits at white space and drops it gives a text the ids of its words in turn.
-    Each distinct word of a column is then encoded only once, which saves most of the work.
+    An uncased tokenizer that splits at white space and punctuation gives a text the ids of its
+    words in turn. Each distinct word of a column is then encoded only once, which saves most of the
+    work. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self._goes_by_word = self._by_word(probe).equals(self._by_text(probe))
+        self._goes_by_word = _goes_by_word(self._tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -41,8 +47,15 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
         first_words, words = words.offsets, words.flatten().dictionary_encode()
-        per_word = self._words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+        return _joined(self._spellings(words.dictionary).take(words.indices), first_words)
+
+    def _spellings(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; ``The``, ``the`` and ``the,`` share the work on their stem."""
+        stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        halves = pa.concat_arrays([pc.coalesce(pc.utf8_lower(stems), words), marks.fill_null("")])
+        halves = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel()).dictionary_encode()
+        each_pair = np.arange(0, len(halves) + 1, 2)
+        return _joined(self._words(halves.dictionary).take(halves.indices), each_pair)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [], [np.zeros(1, np.int64)]
@@ -53,3 +66,21 @@ class Encoder:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _joined(lists: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
+    """The lists from each of ``firsts`` up to the next as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+
+def _goes_by_word(tokenizer: Tokenizer) -> bool:
+    def pieces(*texts: str) -> list[str]:
+        cut = (tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text)) for text in texts)
+        return [piece for some in cut for piece, _ in some]
+
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    normalise = tokenizer.normalizer.normalize_str
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    could_be_broken = any(re.search(r"\s|^[\w.,]+$", token) for token in added)
+    return not could_be_broken and pieces(_PROBE) == pieces(*_PROBE_WORDS)
