@@ -1,14 +1,14 @@
 """Packing tokenised documents into training sequences, online and in bounded space.
 
 Each task streams its documents past a fixed number of open windows. A document goes to the window
-that it fits best. When none has room, the fullest is emitted to make way. The windows still open
-at the end are merged with those of other tasks, and they are all that is ever shuffled.
+that it fits best. When none has room, the fullest is emitted to make way. At the end a task merges
+its open windows, which leaves one unfilled. Only those are shuffled, to be merged with each other.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import batched
+from itertools import batched, chain
 from operator import attrgetter
 from pathlib import Path
 from typing import Self
@@ -28,7 +28,7 @@ ID_BYTES = 4
 
 _PORTION_BYTES = 40 << 20
 _SEQUENCES_PER_BATCH = 256
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 1024
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = (
     "sequence_id long, n_tokens long, token_ids binary, is_leftover boolean,"
@@ -91,14 +91,14 @@ class Packer:
             else:
                 yield window
 
-    def drain(self) -> Iterator[Window]:
-        """Close all windows. The emptiest are poured into the others until all but one are full."""
+    def merge(self) -> Iterator[Window]:
+        """Pour the emptiest windows into the others, and close all but the last one."""
         while len(self.windows) > 1 and self.windows[-2].room > self._max_padding:
             emptiest = self.windows.pop()
             self._limit = len(self.windows)
             for piece in emptiest.pieces:
                 yield from self.add(piece)
-        while self.windows:
+        while len(self.windows) > 1:
             yield self.windows.pop(0)
 
 
@@ -115,11 +115,11 @@ def pack(
 
     Returns ``sequence_id`` (unique, with gaps), ``n_tokens``, ``token_ids`` (little-endian unsigned
     32-bit ids, padded to ``max_tokens`` unless ``n_tokens`` is a power of two) and ``pieces``: the
-    ``doc_id``, ``start``, ``length`` and ``doc_tokens`` of each, and its ``offset`` in the sequence.
+    ``doc_id``, ``start``, ``length`` and ``doc_tokens`` of each, and its ``offset`` here.
 
     Each id lies in exactly one piece. A document is cut only if it is longer than a sequence, or to
     top up a window that would leave with more than ``max_padding`` ids unused. Just one sequence
-    per 64 input partitions may have more. The tokenizer file is read by the application alone.
+    per 1024 input partitions may have more. The tokenizer file is read by the application alone.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other.
     Of windows that fit equally well, the one that has had that much room longest is taken. Other
@@ -134,7 +134,7 @@ def pack(
         first_id = TaskContext.get().partitionId() << 33
         pieces = _tokenised(batches, Encoder(definition), end_id)
         closed = (window for piece in pieces for window in packer.add(piece))
-        yield from _as_batches(closed, first_id, pad_id, is_leftover=False)
+        yield from _as_batches(chain(closed, packer.merge()), first_id, pad_id, is_leftover=False)
         yield from _as_batches(packer.windows, first_id + (1 << 32), pad_id, is_leftover=True)
 
     def merged(leftovers: pa.Table) -> pa.Table:
@@ -142,10 +142,9 @@ def pack(
         leftovers = leftovers.sort_by("sequence_id")
         pieces = sorted(_pieces_of(leftovers), key=lambda piece: -len(piece.ids))
         closed = [window for piece in pieces for window in packer.add(piece)]
+        windows = [*closed, *packer.merge(), *packer.windows]
         first_id = leftovers["sequence_id"][0].as_py()
-        return pa.Table.from_batches(
-            _as_batches([*closed, *packer.drain()], first_id, pad_id, is_leftover=False)
-        )
+        return pa.Table.from_batches(_as_batches(windows, first_id, pad_id, is_leftover=False))
 
     texts = docs.select(F.col("doc_id").cast("long"), documents.text().alias("text"))
     # Written down, so that both branches see the same packing even if a task runs twice.

@@ -64,11 +64,13 @@ def test_space_and_padding_are_bounded_and_no_id_is_lost(lengths, open_windows,
 
     windows = feed(packer, lengths)
     assert len(packer.windows) <= open_windows
-    windows += packer.drain()
+    windows += [*packer.merge(), *packer.windows]
 
     placed = sorted((p.doc_id, int(i)) for window in windows for p in window.pieces for i in p.ids)
     assert placed == [(n, i) for n, length in enumerate(lengths) for i in range(length)]
-    assert all(sum(sizes) + w.room == 30 and w.room >= 0 for w, sizes in zip(windows, contents(windows)))
+    assert all(
+        sum(sizes) + w.room == 30 and w.room >= 0 for w, sizes in zip(windows, contents(windows))
+    )
     assert sum(window.room > max_padding for window in windows) <= 1
 
 
@@ -85,7 +87,9 @@ def test_odd_documents_come_back_whole_from_padded_sequences(spark):
         for pair in enumerate(np.frombuffer(ids, "<u4").tolist(), start)
     )
     expected = zip(rows, plain_ids(text for _, text in rows))
-    assert found == Counter((row[0], *pair) for row, ids in expected for pair in enumerate([*ids, 2]))
+    assert found == Counter(
+        (row[0], *pair) for row, ids in expected for pair in enumerate([*ids, 2])
+    )
     filled = rows_of(sequences, "sequence_id", "n_tokens", "token_ids")
     assert len({sequence_id for sequence_id, *_ in filled}) == len(filled)
     assert sum(used < 97 for _, used, _ in filled) <= 1
