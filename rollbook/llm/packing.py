@@ -170,8 +170,7 @@ def _tokenised(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int)
     end = np.array([end_id], "<u4")
     for batch in batches:
         for some in portions(batch["text"], _PORTION_BYTES):
-            encoded = encode(batch["text"][some])
-            each = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
+            each = encode(batch["text"][some])
             for doc_id, ids in zip(batch["doc_id"][some].to_pylist(), each, strict=True):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 

@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task, with a tokenizer of the ``tokenizers`` library."""
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.arrays import portions
 
 _WORDS_PER_CALL = 512
-_TEXT_PER_CALL = 1 << 18
+_PORTION_BYTES = 1 << 18
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<mark>[.,]?)\z"
 
 # A text, and the words into which the shortcut would break it.
@@ -32,22 +33,25 @@ class Encoder:
         self._tokenizer.no_padding()
         self._goes_by_word = _goes_by_word(self._tokenizer)
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text."""
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each non-null text in turn."""
         return self._by_word(texts) if self._goes_by_word else self._by_text(texts)
 
-    def _by_text(self, texts: pa.Array) -> pa.ListArray:
-        def encoded(some: slice) -> pa.ListArray:
-            encode = self._tokenizer.encode
-            ids = [encode(text, add_special_tokens=False).ids for text in texts[some].to_pylist()]
-            return pa.array(ids, pa.list_(pa.uint32()))
-
-        return pa.concat_arrays(map(encoded, portions(texts, _TEXT_PER_CALL)))
-
-    def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        first_words, words = words.offsets, words.flatten().dictionary_encode()
-        return _joined(self._spellings(words.dictionary).take(words.indices), first_words)
+    def _by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts:
+            encoding = self._tokenizer.encode(text.as_py(), add_special_tokens=False)
+            yield np.array(encoding.ids, np.uint32)
+
+    def _by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # All portions share one dictionary, but only one at a time is spelled out as ids.
+        split = [pc.ascii_split_whitespace(texts[some]) for some in portions(texts, _PORTION_BYTES)]
+        first_words = [portion.offsets for portion in split]
+        words = pa.chunked_array([portion.values for portion in split]).dictionary_encode()
+        del split
+        spellings = self._spellings(words.chunks[-1].dictionary)
+        for portion, firsts in zip(words.chunks, first_words, strict=True):
+            ids = _joined(spellings.take(portion.indices), firsts)
+            yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _spellings(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; ``The``, ``the`` and ``the,`` share the work on their stem."""

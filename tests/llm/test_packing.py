@@ -45,7 +45,13 @@ def test_encoder_gives_the_tokenizers_own_ids(name):
 
     encoded = Encoder(tokenizer_file(name).read_text())(pa.array(["skipped", *texts])[1:])
 
-    assert encoded.to_pylist() == plain_ids(texts, name)
+    assert [ids.tolist() for ids in encoded] == plain_ids(texts, name)
+
+
+def test_a_column_of_empty_texts_has_no_ids():
+    encoded = Encoder(tokenizer_file().read_text())(pa.array(["", ""]))
+
+    assert [len(ids) for ids in encoded] == [0, 0]
 
 
 def test_a_document_takes_the_best_fit_and_the_fullest_window_makes_way():
