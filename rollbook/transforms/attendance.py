@@ -27,10 +27,13 @@ TALLY_COLUMNS = {
 
 
 def as_tallies(marks: DataFrame) -> DataFrame:
-    """Each mark as a tally. The count of a flag is null where the flag is."""
+    """Each mark as a tally. The count of a flag is null where the flag is.
+
+    Its ``date`` keeps the time of day until the roll-up, so that filters on it reach the scan.
+    """
     return marks.selectExpr(
         "bigint(suniq) AS local_id",
-        "date(ddate) AS date",
+        "ddate AS date",
         "school_year",
         "termnum AS term",
         "bigint(trkuniq) AS school_id",
@@ -77,7 +80,7 @@ def days_without_values(tallies: DataFrame) -> DataFrame:
 
 
 def _by_student_day(tallies: DataFrame) -> GroupedData:
-    return filled(tallies, "local_id", "date").groupBy("local_id", "date")
+    return filled(tallies, "local_id", "date").groupBy("local_id", F.expr("date(date) AS date"))
 
 
 def _total(name: str) -> Column:
