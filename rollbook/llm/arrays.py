@@ -1,9 +1,40 @@
 """Helpers for the NumPy and Arrow code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs hand text to Python in small batches. Results are not affected.
+
+    An executor keeps several copies of the largest batch outside its heap, long after the task.
+    """
+    usual = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
+
+
+def in_groups(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Consecutive items, in lists that each end with the item that takes them to ``size``."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size_of(item)
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
 
 
 def end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import portions
+from rollbook.llm.arrays import in_groups, small_batches
 from rollbook.llm.tokens import Encoder
 from rollbook.session import materialize
 
 ID_BYTES = 4
 
-_PORTION_BYTES = 40 << 20
+_TEXT_ENCODED_TOGETHER = 32 << 20
 _SEQUENCES_PER_BATCH = 256
 _TASKS_PER_MERGE = 1024
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -148,7 +148,8 @@ def pack(
 
     texts = docs.select(F.col("doc_id").cast("long"), documents.text().alias("text"))
     # Written down, so that both branches see the same packing even if a task runs twice.
-    sequences = materialize(texts.mapInArrow(packed, _SEQUENCES), "sequences")
+    with small_batches(docs.sparkSession):
+        sequences = materialize(texts.mapInArrow(packed, _SEQUENCES), "sequences")
     leftovers = sequences.where("is_leftover").withColumn(
         "merge", F.expr(f"shiftright(sequence_id, 33) div {_TASKS_PER_MERGE}")
     )
@@ -168,11 +169,11 @@ def unpack(sequences: DataFrame) -> DataFrame:
 
 def _tokenised(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], "<u4")
-    for batch in batches:
-        for some in portions(batch["text"], _PORTION_BYTES):
-            each = encode(batch["text"][some])
-            for doc_id, ids in zip(batch["doc_id"][some].to_pylist(), each, strict=True):
-                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+    for gathered in in_groups(batches, attrgetter("nbytes"), _TEXT_ENCODED_TOGETHER):
+        docs = pa.Table.from_batches(gathered)
+        for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"]), strict=True):
+            yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+        pa.default_memory_pool().release_unused()
 
 
 def _pieces_of(sequences: pa.Table) -> Iterator[Piece]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.arrays import portions
 
 _WORDS_PER_CALL = 512
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = 4 << 20
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<mark>[.,]?)\z"
 
 # A text, and the words into which the shortcut would break it.
@@ -33,24 +33,27 @@ class Encoder:
         self._tokenizer.no_padding()
         self._goes_by_word = _goes_by_word(self._tokenizer)
 
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def __call__(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each non-null text in turn."""
         return self._by_word(texts) if self._goes_by_word else self._by_text(texts)
 
-    def _by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def _by_text(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         for text in texts:
             encoding = self._tokenizer.encode(text.as_py(), add_special_tokens=False)
             yield np.array(encoding.ids, np.uint32)
 
-    def _by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        # All portions share one dictionary, but only one at a time is spelled out as ids.
-        split = [pc.ascii_split_whitespace(texts[some]) for some in portions(texts, _PORTION_BYTES)]
-        first_words = [portion.offsets for portion in split]
-        words = pa.chunked_array([portion.values for portion in split]).dictionary_encode()
-        del split
-        spellings = self._spellings(words.chunks[-1].dictionary)
-        for portion, firsts in zip(words.chunks, first_words, strict=True):
-            ids = _joined(spellings.take(portion.indices), firsts)
+    def _by_word(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        # All portions share one vocabulary, but only one at a time is held as words or as ids.
+        split = (
+            pc.ascii_split_whitespace(chunk[some])
+            for chunk in texts.chunks
+            for some in portions(chunk, _PORTION_BYTES)
+        )
+        numbered = [(words.offsets, words.values.dictionary_encode()) for words in split]
+        shared = pa.chunked_array([words.dictionary for _, words in numbered]).dictionary_encode()
+        spellings = self._spellings(shared.chunks[-1].dictionary)
+        for (firsts, words), own in zip(numbered, shared.chunks, strict=True):
+            ids = _joined(spellings.take(own.indices.take(words.indices)), firsts)
             yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _spellings(self, words: pa.Array) -> pa.ListArray:

@@ -42,14 +42,15 @@ def test_encoder_gives_the_tokenizers_own_ids(name):
     pieces = [*" \t\n\x0b\x1c\x85  '.,!1aJtsΣİßÉ̌́😀\0", "<|endoftext|>", "'re", "The"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(20_000)]
     texts.append("<|ENDOFTEXT|> <|endoftext|>. It's, IT'S.")
+    column = pa.chunked_array([["skipped", *texts[:99]], [], texts[99:]], pa.string())[1:]
 
-    encoded = Encoder(tokenizer_file(name).read_text())(pa.array(["skipped", *texts])[1:])
+    encoded = Encoder(tokenizer_file(name).read_text())(column)
 
     assert [ids.tolist() for ids in encoded] == plain_ids(texts, name)
 
 
 def test_a_column_of_empty_texts_has_no_ids():
-    encoded = Encoder(tokenizer_file().read_text())(pa.array(["", ""]))
+    encoded = Encoder(tokenizer_file().read_text())(pa.chunked_array([["", ""]]))
 
     assert [len(ids) for ids in encoded] == [0, 0]
 
