@@ -16,6 +16,14 @@ def row_key() -> Column:
     return F.struct(*parts).alias("row_key")
 
 
+def twin() -> Column:
+    """What keeps rows with one :func:`row_key` apart while they are exploded and summed up again.
+
+    It may differ when a task runs again, so group by it only after shuffling by the key alone.
+    """
+    return F.monotonically_increasing_id()
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``row_key`` of ``kept``."""
     rows = docs.select(row_key(), F.struct("*").alias("row")).join(kept, "row_key", "left_semi")

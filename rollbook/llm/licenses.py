@@ -52,7 +52,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
     texts = docs.select(
         "doc_id",
         documents.row_key(),
-        F.monotonically_increasing_id().alias("twin"),
+        documents.twin().alias("twin"),
         F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
     )
     order = _rarest_first(texts, {word for wording in wordings for word in wording})
@@ -70,12 +70,11 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
     probes = blocks.select("*", F.posexplode_outer(prefix).alias("token_at", "token"))
     joined = probes.join(F.broadcast(index.drop("prefix")), _is_match(), "left")
 
-    # Shuffled by the key alone, since the numbers of twins may differ when a task runs again.
     found = joined.select(
-        "doc_id", "row_key", "twin", "n_words", _matches(stride).alias("matches")
+        "doc_id", "row_key", "twin", "n_words", F.explode_outer(_matches(stride)).alias("match")
     ).repartition("row_key")
     per_row = found.groupBy("row_key", "twin", "doc_id", "n_words").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches")
+        F.sort_array(F.collect_set("match")).alias("matches")
     )
     return per_row.select("doc_id", "n_words", "matches")
 
@@ -109,7 +108,9 @@ def _blocks(texts: DataFrame, stride: int, order: list[str], signatures: set[str
         return F.when(word.isin(*signatures), at - at % stride)
 
     def block(start: Column) -> Column:
-        words = F.slice("words", start + 1, 2 * stride)
+        # Inside a lambda, ``slice`` would copy all of a text's words for each block.
+        places = F.sequence(start, F.least(start + 2 * stride, F.size("words")) - 1)
+        words = F.transform(places, lambda at: F.get("words", at))
         return F.struct(start.alias("start"), words.alias("block"))
 
     hit = F.array_distinct(F.array_compact(F.transform("words", stride_of)))

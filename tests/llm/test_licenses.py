@@ -52,14 +52,14 @@ def test_odd_rows_each_get_their_own_result(spark):
         (3, "CC-BY, cc_by; by cc"),
         (None, "All\nRIGHTS reserved"),
         (4, "all rights reservedé, ALL RİGHTS RESERVED, cc by"),
-        (5, "cc by " * 100),
+        (5, "cc by " * 20_000),
         (6, prose(1, 100_000) + " General Public License"),
     ]
 
     scanned = rows_of(scan_licenses(corpus(spark, rows)))
 
     assert scanned == in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
-    assert [len(matches) for *_, matches in scanned] == [1, 0, 0, 2, 2, 0, 100, 1]
+    assert [len(matches) for *_, matches in scanned] == [1, 0, 0, 2, 2, 0, 20_000, 1]
 
 
 def test_a_reworded_passage_is_found_with_its_containment(spark):
