@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import documents
 from rollbook.llm.neighbour_votes import Bag, Calibration, Voters
-from rollbook.session import materialize
+from rollbook.session import materialize, small_frame
 
 _FOLDS = 4
 _SIGNIFICANT_CHI_SQUARE = 10.83
 _NEIGHBOURS_SHOWN = 3
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "label": pa.float64()})
-_IDENTITY = "doc_id long, row_key struct<id: long, hash: long>"
-_BAGS = f"{_IDENTITY}, terms array<long>, counts array<long>, n_words int"
 _SCORES = (
-    f"{_IDENTITY}, score double, cues array<string>,"
+    "doc_id long, row_key struct<id: long, hash: long>, score double, cues array<string>,"
     " neighbours array<struct<doc_id: long, cosine: double, label: double>>"
 )
 
@@ -139,34 +137,32 @@ def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: DataFrame, cues: list[str]) -> DataFrame:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pa.array(cues, pa.string())
-        for batch in batches:
-            n_words = batch["words"].value_lengths()
-            terms = pc.index_in(batch["words"].flatten(), vocabulary).fill_null(-1).to_numpy()
-            places = np.flatnonzero(terms >= 0)
-            rows = np.searchsorted(np.cumsum(n_words.to_numpy()), places, "right")
-            pairs, counts = np.unique(rows << 32 | terms[places], return_counts=True)
-            offsets = np.searchsorted(pairs >> 32, np.arange(batch.num_rows + 1))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "row_key": batch["row_key"],
-                    "terms": pa.ListArray.from_arrays(offsets, pairs & 0xFFFFFFFF),
-                    "counts": pa.ListArray.from_arrays(offsets, counts),
-                    "n_words": n_words,
-                }
-            )
-
-    return texts.select("doc_id", "row_key", _words().alias("words")).mapInArrow(counted, _BAGS)
+    """Each row's ``n_words``, and the ``terms`` and ``counts`` of the cues among them."""
+    numbered = ({"word": word, "term": term} for term, word in enumerate(cues))
+    vocabulary = small_frame(texts.sparkSession, numbered, "word string, term long")
+    row = ["doc_id", "row_key", "twin", "n_words"]
+    words = texts.withColumns({"twin": documents.twin(), "words": _words()})
+    words = words.withColumn("n_words", F.size("words"))
+    placed = words.select(*row, F.posexplode_outer("words").alias("place", "word"))
+    # The first word stays whatever it is, so that a text without cues keeps a row.
+    hits = placed.join(F.broadcast(vocabulary), "word", "left").where(
+        "term >= 0 OR nvl(place, 0) = 0"
+    )
+    counted = hits.select(*row, "term").repartition("row_key").groupBy(*row, "term").count()
+    found = F.sort_array(F.collect_list(F.when(F.col("term") >= 0, F.struct("term", "count"))))
+    return (
+        counted.groupBy(*row)
+        .agg(found.alias("found"))
+        .selectExpr("doc_id", "row_key", "n_words", "found.term AS terms", "found.count AS counts")
+    )
 
 
 def _each_bag(rows: pa.Table | pa.RecordBatch) -> Iterator[Bag]:
-    ends = np.cumsum(pc.list_value_length(rows["terms"]).to_numpy())
-    terms, counts = (
-        np.split(pc.list_flatten(rows[n]).to_numpy(), ends) for n in ("terms", "counts")
-    )
-    return map(Bag, terms, counts, rows["n_words"].to_pylist())
+    def each(column: str) -> list[np.ndarray]:
+        ends = np.cumsum(pc.list_value_length(rows[column]).to_numpy())
+        return np.split(pc.list_flatten(rows[column]).to_numpy(), ends)
+
+    return map(Bag, each("terms"), each("counts"), rows["n_words"].to_pylist())
 
 
 def _inverse_frequencies(bags: DataFrame, terms: int) -> np.ndarray:
