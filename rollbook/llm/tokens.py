@@ -13,6 +13,7 @@ from rollbook.llm.arrays import portions
 _WORDS_PER_CALL = 512
 _PORTION_BYTES = 4 << 20
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<mark>[.,]?)\z"
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 # A text, and the words into which the shortcut would break it.
 _PROBE = " Two  WÖRDS,\tthen.\r\nIt's 12 \x0b\x0cend "
@@ -23,15 +24,21 @@ class Encoder:
     """Encodes columns of text, without special tokens, truncation or padding.
 
     An uncased tokenizer that splits at white space and punctuation gives a text the ids of its
-    words in turn. Each distinct word of a column is then encoded only once, which saves most of the
-    work. Any other tokenizer gets whole texts.
+    words in turn. If it marks word ends, each distinct word of a column is encoded only once, which
+    saves most of the work. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._goes_by_word = _goes_by_word(self._tokenizer)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._goes_by_word = bool(suffix) and _goes_by_word(self._tokenizer)
+        if self._goes_by_word:
+            self._for_stems = Tokenizer(self._tokenizer.model)
+            self._for_stems.pre_tokenizer = self._tokenizer.pre_tokenizer
+            vocabulary = self._tokenizer.get_vocab().items()
+            self._word_ends = [number for token, number in vocabulary if token.endswith(suffix)]
 
     def __call__(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each non-null text in turn."""
@@ -59,10 +66,29 @@ class Encoder:
     def _spellings(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; ``The``, ``the`` and ``the,`` share the work on their stem."""
         stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        halves = pa.concat_arrays([pc.coalesce(pc.utf8_lower(stems), words), marks.fill_null("")])
-        halves = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel()).dictionary_encode()
-        each_pair = np.arange(0, len(halves) + 1, 2)
-        return _joined(self._words(halves.dictionary).take(halves.indices), each_pair)
+        stems = pc.utf8_lower(stems).dictionary_encode()
+        rests = pc.coalesce(marks, words).dictionary_encode()
+        halves = pa.concat_arrays(
+            [
+                self._stems(stems.dictionary).take(stems.indices),
+                self._words(rests.dictionary).take(rests.indices),
+            ]
+        )
+        in_pairs = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return _joined(in_pairs, np.arange(0, len(halves) + 1, 2))
+
+    def _stems(self, stems: pa.Array) -> pa.ListArray:
+        """Stems are normalised already, and their last ids show where they end."""
+        ids = [np.empty(0, np.uint32)]
+        for first in range(0, len(stems), _WORDS_PER_CALL):
+            line = " ".join(stems[first : first + _WORDS_PER_CALL].to_pylist())
+            [encoding] = self._for_stems.encode_batch_fast([line], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(ids)
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(stems):
+            return self._words(stems)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [], [np.zeros(1, np.int64)]
@@ -90,4 +116,5 @@ def _goes_by_word(tokenizer: Tokenizer) -> bool:
     normalise = tokenizer.normalizer.normalize_str
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     could_be_broken = any(re.search(r"\s|^[\w.,]+$", token) for token in added)
-    return not could_be_broken and pieces(_PROBE) == pieces(*_PROBE_WORDS)
+    keeps_stems = normalise(_LETTERS) == _LETTERS
+    return keeps_stems and not could_be_broken and pieces(_PROBE) == pieces(*_PROBE_WORDS)
