@@ -13,7 +13,7 @@ _PRIOR_WEIGHT = 0.25
 
 
 class Bag(NamedTuple):
-    """A text as the counts of its cue words, by ascending number, and its number of all words."""
+    """A text as the counts of its cues, by ascending number, and its number of all words."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -29,7 +29,7 @@ class Neighbour(NamedTuple):
 
 
 class Voters:
-    """Examples of id, label (0 or 1) and bag, indexed under the given weight of each cue word."""
+    """Examples of id, label (0 or 1) and bag, indexed under the given weight of each cue."""
 
     def __init__(self, examples: Iterable[tuple[int, int, Bag]], weights: np.ndarray, k: int):
         self._weights, self._k = weights, k

@@ -1,10 +1,11 @@
 """Scoring toxicity by the nearest labelled examples.
 
 What makes a text toxic is a few words among hundreds, so a cosine over all words would find texts
-on the same topic instead. The labelled sample therefore first names the *cue words*, those that go
-with the label beyond chance. A text's vector has the TF-IDF of each cue word, times the log odds of
-that word, and one term for all its other words. The nearest examples by exact cosine then vote, and
-a curve fitted to cross-validated votes turns the vote into a probability.
+on the same topic instead. The labelled sample therefore first names the *cues*, the words and stems
+that go with the label beyond chance. A stem such as ``insult-`` stands for all longer words that
+begin so, and catches inflections that no example has. A text's vector has the TF-IDF of each cue,
+times its log odds, and one term for all other words. The nearest examples by exact cosine then
+vote, and a curve fitted to cross-validated votes turns the vote into a probability.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
@@ -22,6 +23,7 @@ from rollbook.session import materialize, small_frame
 
 _FOLDS = 4
 _SIGNIFICANT_CHI_SQUARE = 10.83
+_STEM_LETTERS = range(3, 9)
 _NEIGHBOURS_SHOWN = 3
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "label": pa.float64()})
 _SCORES = (
@@ -44,10 +46,10 @@ def score_toxicity(
     and its three nearest ``neighbours``. A score depends on nothing but the text.
 
     The model is fitted on a random sample of the labelled texts, in which copies count once. It has
-    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cue words
-    in all, which bounds what is collected and broadcast. Document frequencies cover all rows.
+    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cues in
+    all, which bounds what is collected and broadcast. Document frequencies cover all rows.
 
-    Null and empty texts score like any without cue words, and long ones are read whole. Null labels
+    Null and empty texts score like any without cues, and long ones are read whole. Null labels
     and labels of absent documents are ignored, and of conflicting ones toxic wins. Without a toxic
     example all scores are 0. Examples that tie are taken in a fixed order. Null ids and repeated
     rows are scored like any other. Other columns are ignored, and no rows give no rows.
@@ -104,6 +106,15 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(documents.text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _forms(word: Column) -> Column:
+    """The word and its stems, with a null for each stem that it is too short for."""
+    stems = (
+        F.when(F.length(word) > letters, F.concat(F.substring(word, 1, letters), F.lit("-")))
+        for letters in _STEM_LETTERS
+    )
+    return F.array(word, *stems)
+
+
 def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
     agreed = given.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -114,20 +125,32 @@ def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
 
 def _candidate_cues(labelled: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words that may be cues, how many examples have each by fold and label, and how many exist."""
+    """Forms that may be cues, how many examples have each by fold and label, and how many exist."""
     cell = 2 * F.col("fold") + F.col("toxic")
     tally = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS))).alias("tally")
-    words = labelled.select("fold", "toxic", F.explode(F.array_distinct(_words())).alias("word"))
-    counted = words.groupBy("word").agg(tally, F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
+    distinct = F.array_distinct(F.flatten(F.transform(F.array_distinct(_words()), _forms)))
+    forms = labelled.select("fold", "toxic", F.explode(distinct).alias("form")).dropna()
+    counted = forms.groupBy("form").agg(tally, F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
     likely = counted.where("toxic >= 2 AND 3 * toxic >= n")
-    best = likely.orderBy(F.expr("-toxic * toxic / n"), "word").limit(most).collect()
+    best = _narrowest(likely.orderBy(F.expr("-toxic * toxic / n"), "form").limit(most).collect())
     seen = np.array([row.tally for row in best], float).reshape(-1, _FOLDS, 2)
     totals = np.array(labelled.agg(tally).first().tally, float).reshape(_FOLDS, 2)
-    return [row.word for row in best], seen, totals
+    return [row.form for row in best], seen, totals
+
+
+def _narrowest(candidates: list[Row]) -> list[Row]:
+    """Leave out each stem that is in no more toxic examples than one of the forms it covers."""
+    covered = {
+        (row.form[:letters] + "-", row.toxic)
+        for row in candidates
+        for letters in _STEM_LETTERS
+        if letters < len(row.form.removesuffix("-"))
+    }
+    return [row for row in candidates if (row.form, row.toxic) not in covered]
 
 
 def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each word, the log odds that an example with it is toxic; 0 if it is no cue."""
+    """For each form, the log odds that an example with it is toxic; 0 if it is no cue."""
     (clean, toxic), (all_clean, all_toxic) = seen.T, totals
     having, examples = clean + toxic, totals.sum()
     spread = np.maximum(having * (examples - having) * all_clean * all_toxic, 1)
@@ -138,14 +161,15 @@ def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def _bags(texts: DataFrame, cues: list[str]) -> DataFrame:
     """Each row's ``n_words``, and the ``terms`` and ``counts`` of the cues among them."""
-    numbered = ({"word": word, "term": term} for term, word in enumerate(cues))
-    vocabulary = small_frame(texts.sparkSession, numbered, "word string, term long")
+    numbered = ({"form": form, "term": term} for term, form in enumerate(cues))
+    vocabulary = small_frame(texts.sparkSession, numbered, "form string, term long")
     row = ["doc_id", "row_key", "twin", "n_words"]
     words = texts.withColumns({"twin": documents.twin(), "words": _words()})
     words = words.withColumn("n_words", F.size("words"))
     placed = words.select(*row, F.posexplode_outer("words").alias("place", "word"))
+    forms = placed.select(*row, "place", F.explode(_forms(F.col("word"))).alias("form"))
     # The first word stays whatever it is, so that a text without cues keeps a row.
-    hits = placed.join(F.broadcast(vocabulary), "word", "left").where(
+    hits = forms.join(F.broadcast(vocabulary), "form", "left").where(
         "term >= 0 OR nvl(place, 0) = 0"
     )
     counted = hits.select(*row, "term").repartition("row_key").groupBy(*row, "term").count()

@@ -82,6 +82,17 @@ def test_many_copies_of_one_toxic_text_do_not_make_its_plain_words_cues(spark):
     assert rows_of(scores.where("score >= 0.3"), "doc_id") == [(n,) for n, toxic in labels if toxic]
 
 
+def test_an_inflection_that_no_example_has_is_caught_by_its_stem(spark):
+    rows = [(n, prose(n, 30, 200) + f" snorf{chr(97 + n)}" * (n < 20)) for n in range(200)]
+    labels = [(n, int(n < 20)) for n, _ in rows]
+    unseen = [(200, "they are snorfing"), (201, "they are snoring"), (202, "a snorf")]
+
+    scores = score_toxicity(corpus(spark, rows + unseen), labelled(spark, labels))
+
+    found = scores.where("doc_id >= 200").selectExpr("doc_id", "score >= 0.3", "cues")
+    assert rows_of(found) == [(200, True, ["snorf-"]), (201, False, []), (202, False, [])]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "blarg"), (2, None)]], ids=["no rows", "no labels"])
 def test_nothing_is_rejected_without_examples(spark, rows):
     docs = corpus(spark, rows, partitions=1)
