@@ -14,7 +14,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
@@ -39,6 +39,7 @@ def score_toxicity(
     max_examples: int = 100_000,
     max_postings: int = 2_000_000,
     max_cues: int = 50_000,
+    max_stems: int = 1000,
 ) -> DataFrame:
     """Score every row of ``docs``, learning from ``labels`` (``doc_id``, and ``toxic`` 0 or 1).
 
@@ -46,8 +47,9 @@ def score_toxicity(
     and its three nearest ``neighbours``. A score depends on nothing but the text.
 
     The model is fitted on a random sample of the labelled texts, in which copies count once. It has
-    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cues in
-    all, which bounds what is collected and broadcast. Document frequencies cover all rows.
+    at most ``max_examples`` of them, with ``max_postings`` index entries, ``max_cues`` cue words
+    and ``max_stems`` stems in all, which bounds what is collected and broadcast. Document
+    frequencies cover all rows.
 
     Null and empty texts score like any without cues, and long ones are read whole. Null labels
     and labels of absent documents are ignored, and of conflicting ones toxic wins. Without a toxic
@@ -56,7 +58,7 @@ def score_toxicity(
     """
     texts = docs.select(F.col("doc_id").cast("long"), documents.row_key(), "text")
     sample = F.broadcast(materialize(_sample(labels, texts, max_examples), "labelled-sample"))
-    cues, seen, totals = _candidate_cues(texts.join(sample, "row_key"), max_cues)
+    cues = _candidate_cues(texts.join(sample, "row_key"), max_cues, max_stems)
     bags = materialize(_bags(texts, cues), "cue-counts")
     idf = _inverse_frequencies(bags, len(cues))
 
@@ -66,6 +68,7 @@ def score_toxicity(
     labelled = materialize(labelled.where(F.col("postings") <= max_postings), "examples")
     known = labelled.toArrow()
     examples = list(zip(known["doc_id"].to_pylist(), known["toxic"].to_pylist(), _each_bag(known)))
+    seen, totals = _tallies(known, cues)
 
     def voters(folds: np.ndarray) -> Voters:
         weights = idf * _log_odds(seen[:, folds].sum(axis=1), totals[folds].sum(axis=0))
@@ -106,15 +109,6 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(documents.text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _forms(word: Column) -> Column:
-    """The word and its stems, with a null for each stem that it is too short for."""
-    stems = (
-        F.when(F.length(word) > letters, F.concat(F.substring(word, 1, letters), F.lit("-")))
-        for letters in _STEM_LETTERS
-    )
-    return F.array(word, *stems)
-
-
 def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
     agreed = given.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -124,29 +118,49 @@ def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return chosen.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
 
 
-def _candidate_cues(labelled: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Forms that may be cues, how many examples have each by fold and label, and how many exist."""
-    cell = 2 * F.col("fold") + F.col("toxic")
-    tally = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS))).alias("tally")
-    distinct = F.array_distinct(F.flatten(F.transform(F.array_distinct(_words()), _forms)))
-    forms = labelled.select("fold", "toxic", F.explode(distinct).alias("form")).dropna()
-    counted = forms.groupBy("form").agg(tally, F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
-    likely = counted.where("toxic >= 2 AND 3 * toxic >= n")
-    best = _narrowest(likely.orderBy(F.expr("-toxic * toxic / n"), "form").limit(most).collect())
-    seen = np.array([row.tally for row in best], float).reshape(-1, _FOLDS, 2)
-    totals = np.array(labelled.agg(tally).first().tally, float).reshape(_FOLDS, 2)
-    return [row.form for row in best], seen, totals
-
-
-def _narrowest(candidates: list[Row]) -> list[Row]:
-    """Leave out each stem that is in no more toxic examples than one of the forms it covers."""
-    covered = {
-        (row.form[:letters] + "-", row.toxic)
-        for row in candidates
+def _candidate_cues(labelled: DataFrame, max_words: int, max_stems: int) -> list[str]:
+    """The forms that may be cues. A stem is nominated by the summed counts of its words."""
+    words = labelled.select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
+    counted = words.groupBy("word").agg(F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
+    forms = F.array("word", *(_stem(F.col("word"), letters) for letters in _STEM_LETTERS))
+    by_form = counted.withColumn("form", F.explode(forms)).dropna().groupBy("form")
+    summed = by_form.agg(F.expr("sum(toxic) toxic"), F.expr("sum(n) n"))
+    likely = materialize(summed.where("toxic >= 2 AND 3 * toxic >= n"), "likely-cues")
+
+    def best(kind: Column, most: int) -> list[str]:
+        ranked = likely.where(kind).orderBy(F.expr("-toxic * toxic / n"), "form")
+        return [row.form for row in ranked.take(most)]
+
+    is_stem = F.col("form").endswith("-")
+    return best(~is_stem, max_words) + best(is_stem, max_stems)
+
+
+def _stem(word: Column, letters: int) -> Column:
+    """The stem of that length; null unless the word is longer."""
+    return F.when(F.length(word) > letters, F.concat(F.substring(word, 1, letters), F.lit("-")))
+
+
+def _tallies(examples: pa.Table, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many examples have each form, by fold and label, and how many there are.
+
+    A stem does not count if it is in no more toxic examples than one of the forms that it covers.
+    """
+    seen, totals = np.zeros((len(cues), _FOLDS, 2)), np.zeros((_FOLDS, 2))
+    cells = examples["fold"].to_numpy(), examples["toxic"].to_numpy()
+    sizes = pc.list_value_length(examples["terms"]).to_numpy()
+    terms = pc.list_flatten(examples["terms"]).to_numpy()
+    np.add.at(totals, cells, 1)
+    np.add.at(seen, (terms, *np.repeat(cells, sizes, axis=1)), 1)
+
+    support = list(zip(cues, seen[:, :, 1].sum(axis=1)))
+    covering = {
+        (form[:letters] + "-", toxic)
+        for form, toxic in support
         for letters in _STEM_LETTERS
-        if letters < len(row.form.removesuffix("-"))
+        if letters < len(form.removesuffix("-"))
     }
-    return [row for row in candidates if (row.form, row.toxic) not in covered]
+    seen[np.array([pair in covering for pair in support], bool)] = 0
+    return seen, totals
 
 
 def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -163,13 +177,20 @@ def _bags(texts: DataFrame, cues: list[str]) -> DataFrame:
     """Each row's ``n_words``, and the ``terms`` and ``counts`` of the cues among them."""
     numbered = ({"form": form, "term": term} for term, form in enumerate(cues))
     vocabulary = small_frame(texts.sparkSession, numbered, "form string, term long")
+    # Stems are filed under their first letters, so that a word finds all of its own in one probe.
+    word, form, head = F.col("word"), F.col("form"), _STEM_LETTERS[0]
+    stem = F.when(form.endswith("-"), F.rtrim(form, F.lit("-")))
+    key = F.when(stem.isNull(), form).otherwise(_stem(form, head))
+    vocabulary = vocabulary.select("term", stem.alias("stem"), key.alias("key"))
+    is_hit = F.expr("probe = key AND (stem IS NULL OR startswith(word, stem) AND word != stem)")
+
     row = ["doc_id", "row_key", "twin", "n_words"]
     words = texts.withColumns({"twin": documents.twin(), "words": _words()})
     words = words.withColumn("n_words", F.size("words"))
     placed = words.select(*row, F.posexplode_outer("words").alias("place", "word"))
-    forms = placed.select(*row, "place", F.explode(_forms(F.col("word"))).alias("form"))
+    probes = placed.withColumn("probe", F.explode(F.array(word, _stem(word, head))))
     # The first word stays whatever it is, so that a text without cues keeps a row.
-    hits = forms.join(F.broadcast(vocabulary), "form", "left").where(
+    hits = probes.join(F.broadcast(vocabulary), is_hit, "left").where(
         "term >= 0 OR nvl(place, 0) = 0"
     )
     counted = hits.select(*row, "term").repartition("row_key").groupBy(*row, "term").count()
