@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import ranges
+from rollbook.llm.groups import spread
 
 _QUERIES_AT_ONCE = 256
 _LARGEST_SEGMENT = 4096
@@ -47,11 +48,13 @@ def top_k(
     vectors, queries = _usable(vectors), _usable(queries).distinct()
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
+    # Tiles grow with the product of both tables, so a task may have to take several in turn.
+    tasks = min(shards * blocks, spread(vectors))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
         placed = rows.withColumn(own, F.pmod("hash", F.lit(parts)).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     tiles = dealt(vectors, "shard", shards, "block", blocks).cogroup(
         dealt(queries, "block", blocks, "shard", shards)
