@@ -6,12 +6,13 @@ before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with th
 No deadline is then missed, so after any number of slots every source is less than one block away
 from its share (Baruah, Cohen, Plaxton and Varvel, Algorithmica 1996).
 
-With whole-number weights the schedule repeats after as many slots as they add up to. One period is
-worked out, and each block finds its slot by arithmetic. All of it is built-in SQL functions.
+With whole-number weights the schedule repeats after as many slots as they add up to. One period,
+which may be as long as the corpus, is worked out in many spans side by side, and each block looks
+up its slot there. All of it is built-in SQL functions.
 """
 
 from collections.abc import Mapping
-from math import gcd
+from math import gcd, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,34 +21,31 @@ from rollbook.llm import documents
 from rollbook.llm.groups import spread
 from rollbook.session import materialize, small_frame
 
-# Bounds the schedule, which is broadcast, and with it the number of weighted sources.
+# Weights in a mapping become part of the plan, so larger ones are refused. A table has no bound.
 MAX_PERIOD = 10_000
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, period: int = 4096) -> Weights:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that rein in large sources and never ask for a document twice.
 
-    A source's target share goes by its number of rows to the power of ``exponent``, and is lowered
-    where the source cannot supply that much. The weights add up to at most ``period``. Sources too
-    small for a slot of their own, and rows without a source, are pooled under the key ``None``.
+    Each ``source``, null included, has its quota of documents as its ``weight``. That goes by its
+    number of rows to the power of ``exponent``, and is lowered where the source cannot supply that
+    much. With blocks of one row, the mixture's first period holds every source's whole quota.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     sizes = materialize(sizes.withColumn("pull", F.pow("count", exponent)), "source-sizes")
     rows, pull = sizes.agg(F.sum("count"), F.sum("pull")).first()
-    if not rows:
-        return {}
-    rounds = -(-rows // period)
-    quota = F.least("count", F.round(F.col("pull") * (rows / pull)))
-    pooled = sizes.groupBy(F.when(quota >= rounds, F.col("source"))).agg(F.sum(quota)).collect()
-    return {source: int(total) // rounds for source, total in pooled if total >= rounds}
+    quota = F.least("count", F.round(F.col("pull") * (rows / pull if rows else 0)))
+    return sizes.select("source", quota.cast("long").alias("weight"))
 
 
 def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
     """Every row's place in the mixture. ``weights`` are whole numbers by ``source``.
 
-    The key ``None`` stands for all sources that are not named, null included. Returns the whole
+    They are a table of ``source`` and ``weight``, in which null is a source like any other, or a
+    mapping, whose key ``None`` stands for all sources that are not named. Returns the whole
     input ``row``, its source's ``target_share``, its ``block`` of ``block_rows`` rows, that block's
     ``release``, ``deadline`` and ``slot``, the row's ``position``, and ``in_mix``. The mixture ends
     at the first block that a source cannot fill; up to there, positions run from 0 without a gap.
@@ -56,41 +54,52 @@ def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int =
     source that sorts first. Null ids, null or long texts and repeated rows each get a position of
     their own. Any column names may occur in ``row``, and no rows give no rows.
     """
-    lanes = _lanes(docs, weights)
-    named = lanes.where("source IS NOT NULL").select("source", "lane")
+    lanes, lane = _lanes(docs, weights)
+    period, n_lanes = lanes.agg(F.expr("nvl(sum(weight), 1)"), F.count("*")).first()
+    timetable = materialize(_one_period(lanes, period, n_lanes), "timetable")
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col("source").cast("string").alias("source"),
+        lane,
         F.xxhash64(F.lit(seed), documents.row_key()).alias("draw"),
     )
-    rows = rows.join(F.broadcast(named), "source", "left").fillna(0, "lane")
+
+    def slotted(blocks: DataFrame) -> DataFrame:
+        turns = blocks.withColumn("turn", F.expr("block % weight"))
+        slot = F.expr(f"(block div weight) * {period} + slot")
+        return turns.join(timetable, ["lane", "turn"]).withColumn("slot", slot)
 
     # A source is ranked in many stretches of the random draw, each offset by those before it.
     rows = rows.withColumn("stretch", F.shiftright("draw", 64 - spread(docs).bit_length()))
     earlier = Window.partitionBy("lane").orderBy("stretch")
-    stretches = rows.groupBy("lane", "stretch").count()
+    stretches = rows.groupBy("lane", "stretch").count().join(lanes, "lane")
     stretches = materialize(stretches.withColumn("upto", F.sum("count").over(earlier)), "stretches")
-    place = F.row_number().over(Window.partitionBy("lane", "stretch").orderBy("draw", "row.doc_id"))
-    ranked = rows.join(stretches, ["lane", "stretch"]).select(
-        "row", "lane", (F.col("upto") - F.col("count") + place - 1).alias("rank")
-    )
 
-    timetable = materialize(_one_period(lanes), "timetable")
-    supply = stretches.groupBy("lane").agg(F.expr(f"sum(count) div {block_rows}").alias("blocks"))
-    first_gap = F.min(_slot(F.coalesce("blocks", F.lit(0))))
-    horizon = timetable.join(supply, "lane", "left").agg(first_gap).first()[0]
+    supply = stretches.groupBy("lane").agg(F.expr(f"sum(count) div {block_rows}").alias("block"))
+    first_gaps = slotted(lanes.join(supply, "lane", "left").fillna(0, "block"))
+    horizon = first_gaps.agg(F.min("slot")).first()[0]
+
+    # The slots are brought to the stretches, so that whole rows are shuffled only once.
+    ranks = stretches.repartition("lane", "stretch").withColumn(
+        "rank", F.expr("explode(sequence(upto - count, upto - 1))")
+    )
+    ranks = slotted(ranks.withColumn("block", F.expr(f"rank div {block_rows}")))
+    by_stretch = ranks.groupBy("lane", "stretch", "weight")
+    slots = by_stretch.agg(F.expr("min(rank) base"), F.expr("sort_array(collect_list(slot)) slots"))
+    place = F.row_number().over(Window.partitionBy("lane", "stretch").orderBy("draw", "row.doc_id"))
+    ranked = rows.withColumn("place", place - 1).join(slots, ["lane", "stretch"], "left")
 
-    block = F.expr(f"rank div {block_rows}")
-    weight, period = F.col("weight"), F.col("period")
-    return ranked.join(F.broadcast(timetable), "lane", "left").select(
+    # With one projection over the join, Spark shuffles only the fields of ``row`` that are used.
+    weight, rank, slot = F.col("weight"), F.expr("base + place"), F.expr("slots[place]")
+    block = F.call_function("div", rank, F.lit(block_rows))
+    return ranked.select(
         "row",
         (weight / period).alias("target_share"),
-        F.when(weight.isNotNull(), block).alias("block"),
+        block.alias("block"),
         _release(block, weight, period).alias("release"),
         _deadline(block, weight, period).alias("deadline"),
-        _slot(block).alias("slot"),
-        (_slot(block) * block_rows + F.col("rank") % block_rows).alias("position"),
-        F.coalesce(_slot(block) < F.lit(horizon or 0), F.lit(False)).alias("in_mix"),
+        slot.alias("slot"),
+        (slot * block_rows + rank % block_rows).alias("position"),
+        F.coalesce(slot < F.lit(horizon or 0), F.lit(False)).alias("in_mix"),
     )
 
 
@@ -100,57 +109,91 @@ def mix(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -
     return chosen.select("row", "position").orderBy("position").select("row.*")
 
 
-def _lanes(docs: DataFrame, weights: Weights) -> DataFrame:
-    """The weighted sources, numbered; lane 0 takes all others."""
-    if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
+def _lanes(docs: DataFrame, weights: Weights) -> tuple[DataFrame, Column]:
+    """Each ``lane`` that has a ``weight``, and a row's lane. Lanes sort like their sources."""
+    source = F.col("source").cast("string")
+    if isinstance(weights, Mapping):
+        if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
+            raise ValueError("weights must be whole numbers, 0 or more")
+        divisor = gcd(*weights.values()) or 1
+        if max(sum(weights.values()) // divisor, len(weights)) > MAX_PERIOD:
+            raise ValueError(f"weights must add up to at most {MAX_PERIOD} in lowest terms")
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+        given = ({"source": name, "weight": weight // divisor} for name, weight in weights.items())
+        weights = small_frame(docs.sparkSession, given, "source string, weight long")
+    elif not weights.where("(weight >= 0 AND weight % 1 = 0) IS NOT TRUE").isEmpty():
         raise ValueError("weights must be whole numbers, 0 or more")
-    divisor = gcd(*weights.values()) or 1
-    if max(sum(weights.values()) // divisor, len(weights)) > MAX_PERIOD:
-        raise ValueError(f"weights must add up to at most {MAX_PERIOD} in lowest terms")
-    sources = [None, *sorted(source for source in weights if source is not None)]
-    lanes = (
-        {"lane": lane, "source": source, "weight": weights.get(source, 0) // divisor}
-        for lane, source in enumerate(sources)
-    )
-    return small_frame(docs.sparkSession, lanes, "lane int, source string, weight long")
-
+    lane = F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("lane")
+    lanes = weights.where("weight > 0").groupBy(lane).agg(F.expr("bigint(sum(weight)) weight"))
+    return lanes, lane
 
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """Earliest deadline first over one period: the ``slots`` of each lane that has a weight."""
-    period = F.col("period")
 
-    def serve(state: Column, now: Column) -> Column:
-        def bid(lane: Column, index: Column) -> Column:
-            block = F.size(lane.slots)
-            offer = F.struct(_deadline(block, lane.weight, period), index.alias("index"))
-            return F.when(_release(block, lane.weight, period) <= now, offer)
+def _one_period(lanes: DataFrame, period: int, n_lanes: int) -> DataFrame:
+    """Earliest deadline first over one period: the ``slot`` of each ``turn`` of each ``lane``.
 
-        def award(winner: Column) -> Column:
-            def updated(lane: Column, index: Column) -> Column:
-                served = lane.withField("slots", F.array_append(lane.slots, now))
-                return F.when(index == winner["index"], served).otherwise(lane)
+    That is the same as letting the blocks, by deadline, each take the first free slot from their
+    release on. Which slots a set of blocks takes that way does not depend on their order, so the
+    slots that remain for the blocks due in one span of time are known without placing the others.
+    """
+    # At most one block a lane crosses a border, so about a period of rows is carried in all.
+    length = isqrt(period * n_lanes) + 1
+    last = (period - 1) // length
+    starts = lanes.withColumn("start", F.expr(f"explode(sequence(0L, weight - 1, {length}L))"))
+    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = starts.repartition(min(tasks, last + 1)).withColumn(
+        "turn", F.expr(f"explode(sequence(start, least(start + {length}, weight) - 1))")
+    )
+    share = F.col("turn"), F.col("weight"), period
+    blocks = turns.select(
+        "lane", "turn", _release(*share).alias("release"), _deadline(*share).alias("deadline")
+    )
+    slots = lanes.sparkSession.range(period).selectExpr("id AS release", "id + 1 AS deadline")
+    events = blocks.unionByName(slots, allowMissingColumns=True).selectExpr(
+        "*", "lane IS NULL AS is_slot", f"(deadline - 1) div {length} AS span"
+    )
 
-            return F.transform(state, updated)
+    crosses = F.expr(f"release div {length} < span")
+    spare = _mark_free(events.where(~crosses), "span").where("free").drop("free")
+    carried = spare.unionByName(events.where(crosses)).where(f"span < {last}")
+    carried = carried.withColumn("span", F.expr(f"explode(sequence(span + 1, {last}L))"))
+    events = events.unionByName(_mark_free(carried, "span").where("free").drop("free"))
+
+    # A slot learns its block's priority bit by bit: what the more urgent half of the blocks leaves
+    # free goes to the other half. Slots that are left for later spans end up with all bits set.
+    urgency = "row_number() OVER (PARTITION BY span ORDER BY is_slot, deadline, lane) - 1"
+    events = events.withColumn("priority", F.expr(f"if(is_slot, 0L, {urgency})"))
+    for bit in reversed(range((length + n_lanes).bit_length())):
+        events = events.withColumn("peers", F.shiftright("priority", bit + 1))
+        events = _mark_free(events, "span, peers", takes=f"getbit(priority, {bit}) = 0")
+        events = events.withColumn("priority", F.expr(f"priority + if(free, {1 << bit}, 0)"))
+    pairs = events.groupBy("span", "priority").agg(
+        F.max("lane").alias("lane"),
+        F.max("turn").alias("turn"),
+        F.max_by("release", "is_slot").alias("slot"),
+    )
+    return pairs.where("lane IS NOT NULL").select("lane", "turn", "slot")
 
-        # Passing the winner through an array has it worked out once, not once per lane.
-        return F.transform(F.array(F.array_min(F.transform(state, bid))), award)[0]
 
-    idle = F.struct("lane", "weight", F.array().cast("array<long>").alias("slots"))
-    together = lanes.where("weight > 0").agg(
-        F.sort_array(F.collect_list(idle)).alias("idle"), F.sum("weight").alias("period")
-    )
-    served = F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), F.col("idle"), serve)
-    return together.select("period", F.inline(served))
+def _mark_free(events: DataFrame, group: str, takes: str = "true") -> DataFrame:
+    """Adds ``free``: true for a slot at which no block of its group that ``takes`` one waits."""
+    since = f"PARTITION BY {group} ORDER BY release, is_slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    surplus = F.expr(f"sum(if(is_slot, 1, -int({takes}))) OVER ({since} CURRENT ROW)")
+    is_record = F.expr(f"surplus > greatest(max(surplus) OVER ({since} 1 PRECEDING), 0)")
+    return events.withColumn("surplus", surplus).withColumn("free", is_record).drop("surplus")
 
 
-def _release(block: Column, weight: Column, period: Column) -> Column:
-    return F.call_function("div", block * period, weight)
+def _release(block: Column, weight: Column, period: int) -> Column:
+    return _scaled(block, weight, period, F.lit(0))
 
 
-def _deadline(block: Column, weight: Column, period: Column) -> Column:
-    return F.call_function("div", (block + 1) * period + weight - 1, weight)
+def _deadline(block: Column, weight: Column, period: int) -> Column:
+    return _scaled(block + 1, weight, period, weight - 1)
 
 
-def _slot(block: Column) -> Column:
-    whole_periods = F.call_function("div", block, F.col("weight"))
-    return whole_periods * F.col("period") + F.get("slots", (block % F.col("weight")).cast("int"))
+def _scaled(blocks: Column, weight: Column, period: int, rounding: Column) -> Column:
+    """Decimals divide slowly, so they are used only where a long would overflow."""
+    narrow, wide = (
+        F.call_function("div", blocks.cast(kind) * period + rounding, weight)
+        for kind in ("long", "decimal(19)")
+    )
+    return F.when(blocks < 2**62 // period, narrow).otherwise(wide)

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from math import ceil, floor
 
@@ -81,13 +81,36 @@ def test_a_weighted_source_without_rows_ends_the_mix(spark):
     assert mix(sourced(spark, {"a": 9}), {"a": 3, "gone": 1}).count() == 3
 
 
-def test_tempering_reins_in_a_large_source_and_pools_tiny_ones(spark):
-    assert tempered_weights(sourced(spark, {"big": 900, "small": 100})) == {
+def test_tempering_reins_in_a_large_source_and_keeps_tiny_ones(spark):
+    assert dict(tempered_weights(sourced(spark, {"big": 900, "small": 100})).collect()) == {
         "big": 750, "small": 100
     }
 
-    crowd = sourced(spark, {"big": 100, None: 1, **{f"host{n}": 1 for n in range(99)}})
-    assert tempered_weights(crowd, exponent=1, period=20) == {"big": 10, None: 10}
+    crowd = {"big": 100, None: 1, **{f"host{n}": 1 for n in range(99)}}
+    assert dict(tempered_weights(sourced(spark, crowd), exponent=1).collect()) == crowd
+
+
+@pytest.mark.parametrize("hosts", [1, 300], ids=["one tiny source", "long tail"])
+def test_every_source_of_a_large_skewed_corpus_gets_its_quota_on_time(spark, hosts):
+    sizes = {"hot": 12_000, "warm": 2503, "mild": 1201, None: 1}
+    sizes |= {f"host{n}": 1 + n % 13 for n in range(hosts)}
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    quotas = {source: min(size, round(size**0.5 * scale)) for source, size in sizes.items()}
+    docs, period = sourced(spark, sizes), sum(quotas.values())
+
+    placed = schedule(docs, tempered_weights(docs))
+
+    mixed = rows_of(placed.where("in_mix"), "position", "row.source")
+    assert Counter(source for _, source in mixed[:period]) == quotas
+    assert [position for position, _ in mixed] == list(range(len(mixed)))
+    released, waiting = defaultdict(list), []
+    for source, quota in quotas.items():
+        for block in range(quota):
+            deadline = ceil(Fraction((block + 1) * period, quota))
+            released[block * period // quota].append((deadline, source or ""))
+    for slot, source in mixed[:period]:
+        waiting = sorted(waiting + released[slot])
+        assert waiting.pop(0)[1] == (source or "")
 
 
 def test_no_documents_give_no_rows(spark):
@@ -101,6 +124,12 @@ def test_unusable_weights_are_refused(spark, weights):
         schedule(sourced(spark, {}), weights)
 
 
+@pytest.mark.parametrize("weight", [0.5, -1.0, None])
+def test_unusable_weights_in_a_table_are_refused(spark, weight):
+    with pytest.raises(ValueError, match="weights"):
+        schedule(sourced(spark, {}), frame(spark, "source string, weight double", [("a", weight)]))
+
+
 def test_job_places_every_document_of_the_sample(spark):
     placed = jobs.mixture_schedule(spark, sample_extracts("sf0.001"))
 
