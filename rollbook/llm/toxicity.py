@@ -39,7 +39,6 @@ def score_toxicity(
     max_examples: int = 100_000,
     max_postings: int = 2_000_000,
     max_cues: int = 50_000,
-    max_stems: int = 1000,
 ) -> DataFrame:
     """Score every row of ``docs``, learning from ``labels`` (``doc_id``, and ``toxic`` 0 or 1).
 
@@ -47,9 +46,8 @@ def score_toxicity(
     and its three nearest ``neighbours``. A score depends on nothing but the text.
 
     The model is fitted on a random sample of the labelled texts, in which copies count once. It has
-    at most ``max_examples`` of them, with ``max_postings`` index entries, ``max_cues`` cue words
-    and ``max_stems`` stems in all, which bounds what is collected and broadcast. Document
-    frequencies cover all rows.
+    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cue words
+    in all. Every stem that can be a cue is kept. Document frequencies cover all rows.
 
     Null and empty texts score like any without cues, and long ones are read whole. Null labels
     and labels of absent documents are ignored, and of conflicting ones toxic wins. Without a toxic
@@ -58,7 +56,7 @@ def score_toxicity(
     """
     texts = docs.select(F.col("doc_id").cast("long"), documents.row_key(), "text")
     sample = F.broadcast(materialize(_sample(labels, texts, max_examples), "labelled-sample"))
-    cues = _candidate_cues(texts.join(sample, "row_key"), max_cues, max_stems)
+    cues = _candidate_cues(texts.join(sample, "row_key"), max_cues)
     bags = materialize(_bags(texts, cues), "cue-counts")
     idf = _inverse_frequencies(bags, len(cues))
 
@@ -118,8 +116,12 @@ def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return chosen.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
 
 
-def _candidate_cues(labelled: DataFrame, max_words: int, max_stems: int) -> list[str]:
-    """The forms that may be cues. A stem is nominated by the summed counts of its words."""
+def _candidate_cues(labelled: DataFrame, max_words: int) -> list[str]:
+    """The forms that may be cues. A stem is nominated by the summed counts of its words.
+
+    One that owes all its toxic counts to a single longer candidate is left out, as it could never
+    count in :func:`_tallies`. Significance is judged later, because it differs from fold to fold.
+    """
     words = labelled.select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
     counted = words.groupBy("word").agg(F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
     forms = F.array("word", *(_stem(F.col("word"), letters) for letters in _STEM_LETTERS))
@@ -127,12 +129,13 @@ def _candidate_cues(labelled: DataFrame, max_words: int, max_stems: int) -> list
     summed = by_form.agg(F.expr("sum(toxic) toxic"), F.expr("sum(n) n"))
     likely = materialize(summed.where("toxic >= 2 AND 3 * toxic >= n"), "likely-cues")
 
-    def best(kind: Column, most: int) -> list[str]:
-        ranked = likely.where(kind).orderBy(F.expr("-toxic * toxic / n"), "form")
-        return [row.form for row in ranked.take(most)]
-
-    is_stem = F.col("form").endswith("-")
-    return best(~is_stem, max_words) + best(is_stem, max_stems)
+    is_stem, best_first = F.col("form").endswith("-"), [F.expr("-toxic * toxic / n"), "form"]
+    whole = likely.where(~is_stem).orderBy(*best_first).limit(max_words)
+    stems = likely.where(is_stem)
+    shorter = F.array(*(_stem(F.rtrim("form", F.lit("-")), letters) for letters in _STEM_LETTERS))
+    covering = whole.union(stems).select(F.explode(shorter).alias("form"), "toxic")
+    stems = stems.join(covering, ["form", "toxic"], "left_anti").orderBy(*best_first)
+    return [row.form for row in whole.collect() + stems.collect()]
 
 
 def _stem(word: Column, letters: int) -> Column:

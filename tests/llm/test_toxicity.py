@@ -93,6 +93,19 @@ def test_an_inflection_that_no_example_has_is_caught_by_its_stem(spark):
     assert rows_of(found) == [(200, True, ["snorf-"]), (201, False, []), (202, False, [])]
 
 
+def test_a_rare_stem_is_a_cue_however_many_stronger_ones_there_are(spark):
+    common = [" ".join(f"z{n:04}{ending}" for n in range(1100)) for ending in "ab"]
+    toxic = [common[n % 2] for n in range(20)] + [f"snorf{ending}" for ending in "abcdefgh"]
+    rows = [(n, " ".join([prose(n, 30, 200), *toxic[n : n + 1]])) for n in range(200)]
+    labels = [(n, int(n < len(toxic))) for n, _ in rows]
+    unseen = [(200, "they are snorfing"), (201, "they are snoring")]
+
+    scores = score_toxicity(corpus(spark, rows + unseen), labelled(spark, labels))
+
+    found = scores.where("doc_id >= 200").selectExpr("doc_id", "score >= 0.3", "cues")
+    assert rows_of(found) == [(200, True, ["snorf-"]), (201, False, [])]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "blarg"), (2, None)]], ids=["no rows", "no labels"])
 def test_nothing_is_rejected_without_examples(spark, rows):
     docs = corpus(spark, rows, partitions=1)
