@@ -10,10 +10,13 @@ JOBS = {
     for job in (
         jobs.archived_pages,
         jobs.exact_copies,
+        jobs.hard_negatives,
         jobs.license_labels,
         jobs.mixture_schedule,
         jobs.nearest_vectors,
         jobs.packed_pieces,
+        jobs.periodic_runs,
+        jobs.quality_verdicts,
         jobs.repeated_passages,
         jobs.simhash_components,
         jobs.toxicity_scores,

@@ -1,10 +1,13 @@
 """Helpers for the NumPy and Arrow code that runs inside tasks."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -24,6 +27,13 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES, usual)
 
 
+def arrow_path(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and name for a path as Spark writes it."""
+    if "://" not in path and not path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def in_groups(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
     """Consecutive items, in lists that each end with the item that takes them to ``size``."""
     group, total = [], 0

@@ -13,7 +13,7 @@ from rollbook.llm.groups import with_leader
 from rollbook.session import materialize
 
 # Every run of white space but a lone space, which needs no replacing.
-_UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
 def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
@@ -29,7 +29,7 @@ def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
     """
 
     def hashed(rows: DataFrame) -> DataFrame:
-        content = F.regexp_replace("text", _UNEVEN_SPACE, " ").cast("binary")
+        content = F.regexp_replace("text", UNEVEN_SPACE, " ").cast("binary")
         return (
             rows.select("doc_id", "row_key", content.alias("content"))
             .withColumn("text_sha256", F.sha2("content", 256))

@@ -10,12 +10,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import crawl, maxscore, mixing, packing, warc
-from rollbook.llm.exact_dedup import exact_duplicates
+from rollbook.llm import crawl, maxscore, mixing, packing, quality, warc
+from rollbook.llm.exact_dedup import UNEVEN_SPACE, exact_duplicates
+from rollbook.llm.hard_negatives import mine_hard_negatives
 from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.periodic_runs import collapse_runs
 from rollbook.llm.simhash import near_duplicates
 from rollbook.llm.suffix_dedup import remove_repeats
 from rollbook.llm.toxicity import score_toxicity
+from rollbook.llm.vectors import quantised
 from rollbook.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -127,3 +130,49 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     vector = maxscore.quantised(F.col("embedding"), 64).alias("vector")
     vectors = read_table(spark, location, "embeddings").select("vec_id", vector)
     return maxscore.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, skip_own=True)
+
+
+def hard_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Training triplets from the labelled embeddings; see :func:`triplets_of`."""
+    return triplets_of(read_table(spark, location, "embeddings"))
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding and its 5 best positives, 3 negatives at 50 to 95% of those."""
+    rows = embeddings.select("vec_id", "label", quantised(F.col("embedding"), 256).alias("vector"))
+    anchors = rows.where("vec_id % 50 = 0")
+    return mine_hard_negatives(rows, anchors, positives=5, negatives=3, window_percent=(50, 95))
+
+
+def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's figures and verdict. Those labelled good are trusted, unless held out."""
+    docs = read_table(spark, location, "documents")
+    good = training_labels(spark, location).where("quality = 1")
+    log_ratios = quality.fit_log_ratios(docs, docs.join(good, "doc_id", "left_semi"))
+    return quality.judge_quality(docs, log_ratios)
+
+
+def periodic_runs(spark: SparkSession, location: str) -> DataFrame:
+    """The stretches in which each document repeats itself; see :func:`run_report`."""
+    return run_report(read_table(spark, location, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of 12 words or more: the longest, and digests of all and of the rest."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    listed = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    kept_words = F.trim(F.regexp_replace("text", UNEVEN_SPACE, " "))
+    return (
+        collapse_runs(docs, min_words=12)
+        .selectExpr("*", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+            F.sha2(F.array_join(F.expr(listed), ""), 256).alias("runs_sha256"),
+            F.sha2(kept_words, 256).alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped",
+        )
+    )
