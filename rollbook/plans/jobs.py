@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import KeyClash, RefreshFailed
 from rollbook.operators.columns import stack
+from rollbook.plans import intake
 from rollbook.plans.loads import Loader
 from rollbook.plans.preview import Preview
 from rollbook.plans.refresh import refresh
@@ -39,6 +40,13 @@ def load_students(
     return loader.warehouse.read(tables.STUDENTS)
 
 
+def offer_student_exports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the CSV student exports one by one, refusing damaged ones; reports on each file."""
+    return intake.offer_student_exports(Warehouse(spark, warehouse_dir), data_dir)
+
+
 def load_schools(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Catch the school dimension alone up on all student exports: one row per school."""
     with _loader(spark, data_dir, warehouse_dir) as loader:

@@ -9,7 +9,7 @@ from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The refresh runs more plans at once than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, listing some hundred day folders or CSV files takes a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -95,6 +97,11 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield materialize(rows, purpose, until=block)
 
 
+def observed(watch: Observation) -> dict[str, Any]:
+    """The figures that a finished job has taken; none if Spark saw that there were no rows."""
+    return watch.get if watch._jo.getRow().length() else {}
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side and return their results in order.
 

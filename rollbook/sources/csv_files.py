@@ -1,29 +1,34 @@
 """Reading CSV files by header name.
 
-Spark's reader goes by position, and silently puts values under the wrong column when the files
-of one scan differ in their headers. So headers are read first, and each row's cells are picked by
-the header of its own file. Files of every size take the same route, in one scan.
+Spark's reader goes by position, and silently puts values under the wrong column when the files of
+one scan differ in their headers. Here tasks find each file's header while they look for the borders
+of records (:mod:`rollbook.sources.csv_blocks`), and rows are joined to a table of those layouts.
+The application itself only lists the files, and opens none.
 """
 
-import codecs
-import csv
-import io
-import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem, as_glob
 from rollbook.functions.cells import typed
-from rollbook.operators.columns import require_columns
-from rollbook.sources.csv_records import DIALECT, records_of
+from rollbook.operators.columns import require_columns, stack
+from rollbook.session import materialize, observed, small_frame
+from rollbook.sources import csv_blocks
+from rollbook.sources.csv_grammar import as_record, cells_of, fault_of, line_flags
 
-_HEADER_BYTES = 2**16
 _PARTS = "part-*"
+_SERVER = re.compile("^[^/]*(//[^/]*)?")
+# A block's row takes about 128 bytes, so this covers 256 TB of files in blocks of 128 MB.
+_BLOCK_ROW_BYTES = 128
+_BROADCAST_BYTES = 256 << 20
 
 
 class CsvFile(NamedTuple):
@@ -31,7 +36,6 @@ class CsvFile(NamedTuple):
 
     name: str
     path: str
-    header: tuple[str, ...]
     skip_lines: int
     has_parts: bool
 
@@ -48,25 +52,17 @@ def find_csv(
     """The exports that match a glob, in name order. A name is the path below ``folder``.
 
     Args:
-        only: the names to take; the other files are not even opened.
+        only: the names to take; the other files are never opened.
         last_only: take just the greatest name, whatever the modification times.
         skip_lines: physical lines of preamble before the header; in a folder, of part 0 only.
     """
-    files = FileSystem(spark, folder)
     depth = pattern.count("/") + 1
-    matches = {
-        "/".join(entry.path.split("/")[-depth:]): entry for entry in files.glob(folder, pattern)
-    }
-    names = sorted(name for name in matches if only is None or name in only)
-    found = []
-    for name in names[-1:] if last_only else names:
-        entry = matches[name]
-        sample = files.last_match(entry.path, _PARTS) if entry.is_folder else entry
-        start = files.read_bytes(sample.path, _HEADER_BYTES) if sample else b""
-        is_later_part = entry.is_folder and sample and re.match("part-0*[1-9]", sample.name)
-        header = _header(start, 0 if is_later_part else skip_lines, name)
-        found.append(CsvFile(name, entry.path, header, skip_lines, entry.is_folder))
-    return found
+    matches = (
+        CsvFile("/".join(entry.path.split("/")[-depth:]), entry.path, skip_lines, entry.is_folder)
+        for entry in FileSystem(spark, folder).glob(folder, pattern)
+    )
+    found = sorted(file for file in matches if only is None or file.name in only)
+    return found[-1:] if last_only else found
 
 
 def read_csv(
@@ -74,98 +70,221 @@ def read_csv(
     files: Sequence[CsvFile],
     headings: Mapping[str, str],
     *,
-    optional: Collection[str] = (),
-    blanks_as_text: bool = False,
+    until: ExitStack | None = None,
+    **options,
 ) -> DataFrame:
-    """The files' rows as text, with ``file_name`` and a ``row_order`` that counts a file's rows.
+    """:meth:`Exports.read` for files whose headers the caller need not see first."""
+    return Exports(spark, files, until).read(headings, **options)
 
-    Args:
-        headings: for each wanted column, its heading. Other columns are not kept.
-        optional: columns that a file may lack; it gives nulls. One that all lack is left out.
-        blanks_as_text: read as a spreadsheet does, where a blank cell is empty text and ``NA``
-            is a word. Otherwise both are null.
-    """
-    needed = [heading for name, heading in headings.items() if name not in optional]
-    for file in files:
-        require_columns(file.header, needed, file.name)
-    present = {n: h for n, h in headings.items() if any(h in file.header for file in files)}
-    places = {
-        file.name: [file.header.index(h) if h in file.header else None for h in present.values()]
-        for file in files
-    }
-    rows = scan_cells(spark, files).withColumn("places", per_file(places, "array<int>"))
-    cell = "get(cells, places[{0}])"
-    if blanks_as_text:
-        cell = f"if(places[{{0}}] IS NULL, NULL, coalesce({cell}, ''))"
-    cells = (f"{cell.format(number)} AS `{name}`" for number, name in enumerate(present))
-    named = rows.selectExpr("file_name", "row_order", *cells)
-    return typed(named, dict.fromkeys(present, "string"), csv=not blanks_as_text)
-
-
-def scan_cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The ``file_name``, ``row_order`` and ``cells`` of each row of files that were found together.
-
-    A short row has nulls at its end. Too many cells, broken quoting, bytes that are not UTF-8 and
-    a part with another header each fail the job that reads them.
+
+class Exports:
+    """One or more exports that were found together, after a first pass over them.
+
+    What is read from them is landed as Parquet in the shared folder, and stays there until ``until``
+    is closed. Every record is thus checked, whichever rows and columns the caller goes on to use.
     """
-    paths = [as_glob(file.path) + f"/{_PARTS}" * file.has_parts for file in files]
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
-    )
-    depth = -files[0].name.count("/") - 1
-    own_name = F.substring_index("path", "/", depth)
-    is_single = own_name.isin([file.name for file in files if not file.has_parts])
-    folder_name = F.substring_index(F.substring_index("path", "/", depth - 1), "/", -depth)
-    part_no = F.expr(
-        "bigint('0' || regexp_extract(substring_index(path, '/', -1), '-([0-9]{0,18})'))"
-    )
-    records = records_of(
-        lines.withColumns(
-            {
-                "file_name": F.when(is_single, own_name).otherwise(folder_name),
-                "part": F.when(is_single, 0).otherwise(part_no),
-            }
-        ),
-        files[0].skip_lines,
+
+    def __init__(
+        self, spark: SparkSession, files: Sequence[CsvFile], until: ExitStack | None = None
+    ):
+        self._spark, self._until = spark, until
+        paths = [as_glob(file.path) + f"/{_PARTS}" * file.has_parts for file in files]
+        self._lines = spark.read.text(paths, lineSep="\n").selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS start",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start,"
+            " _metadata.file_block_length) AS block",
+            "binary(value) AS line",
+            *line_flags("value"),
+        )
+        self._blocks = materialize(_settled_blocks(self._lines, files[0]), "csv-blocks", until)
+        self._layouts = (
+            self._blocks.where("is_first")
+            .selectExpr("file_name", "problem", f"{as_record('header')} AS record")
+            .selectExpr(
+                "file_name",
+                f"{cells_of('record')} AS header",
+                f"""if({fault_of("record")} IS NULL, problem,
+                    format_string('{csv_blocks.NO_HEADER.format("%s")}', file_name)) AS problem""",
+            )
+        )
+        self._take_stock([file.name for file in files])
+
+    @property
+    def headings(self) -> set[str]:
+        """The headings that any of the exports has."""
+        return {heading for header in self._example_of for heading in header}
+
+    def require(self, headings: Iterable[str]) -> None:
+        """Fail, naming the export, if one is unreadable as a whole or lacks one of the headings."""
+        if self._problems:
+            raise SourceError(self._problems[min(self._problems)])
+        headings = list(headings)
+        for header, name in self._example_of.items():
+            require_columns(header, headings, name)
+
+    def read(
+        self,
+        headings: Mapping[str, str],
+        *,
+        optional: Collection[str] = (),
+        blanks_as_text: bool = False,
+    ) -> DataFrame:
+        """The rows as text, with ``file_name`` and a ``row_order`` that counts an export's rows.
+
+        A short row has nulls at its end. Surplus cells, even empty ones, broken quoting and bytes
+        that are not UTF-8 are a :class:`SourceError` that names the first such row.
+
+        Args:
+            headings: for each wanted column, its heading. Other columns are not kept.
+            optional: columns that a file may lack; it gives nulls. One that all lack is left out.
+            blanks_as_text: read as a spreadsheet does, where a blank cell is empty text and ``NA``
+                is a word. Otherwise both are null.
+        """
+        self.require(heading for name, heading in headings.items() if name not in optional)
+        offered = self.headings
+        present = {name: heading for name, heading in headings.items() if heading in offered}
+        cell = "get(cells, places[{0}])"
+        if blanks_as_text:
+            cell = f"if(places[{{0}}] < 0, NULL, coalesce({cell}, ''))"
+        picked = {name: F.expr(cell.format(number)) for number, name in enumerate(present)}
+
+        def columns(rows: DataFrame) -> DataFrame:
+            as_text = dict.fromkeys(present, "string")
+            return typed(rows.withColumns(picked), as_text, csv=not blanks_as_text)
+
+        return self.land(list(present.values()), columns, present)
+
+    def land(
+        self,
+        headings: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame],
+        columns: Collection[str],
+        strict: bool = True,
+    ) -> DataFrame:
+        """``file_name``, ``row_order`` and the ``columns`` that ``derive`` adds to each row.
+
+        It has the row's ``cells`` and ``fault`` to go by, its export's ``header``, and the
+        ``places`` of the headings in that, from 0, or -1. If ``strict``, any fault is an error.
+        """
+        wanted = F.lit(list(headings)).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        layouts = self._layouts.select("file_name", "header", places.alias("places"))
+        layouts, faults = F.broadcast(layouts) if self._is_small else layouts, []
+
+        def landed(records: DataFrame) -> DataFrame:
+            rows, watch = derive(_parsed(records, layouts)), Observation()
+            first = "min(if(fault IS NULL, NULL, struct(file_name, row_order, fault)))"
+            rows = rows.observe(watch, F.expr(f"{first} AS first"))
+            rows = rows.select("file_name", "row_order", *(f"`{n}`" for n in columns), "_piece")
+            rows = materialize(rows, "extract", self._until)
+            faults.extend(filter(None, observed(watch).values()))
+            return rows
+
+        parts = [landed(self._records())]
+        if self._has_cut_records:
+            parts.append(landed(_mended(parts[0].where("_piece IS NOT NULL"))))
+        if strict and faults:
+            file_name, row, fault = min(faults)
+            raise SourceError(f"{fault} in row {row} of {file_name}")
+        return stack(parts).where("_piece IS NULL").drop("_piece")
+
+    def audit(self) -> DataFrame:
+        """What :meth:`read` would say to each export, without stopping at the first fault.
+
+        Returns ``file_name``, its ``records``, how many of them are ``short_records`` and
+        ``surplus_records``, the row of the ``first_surplus`` and the first ``problem`` of any kind.
+        An export without a header or with an unclosed quote has no records that could be counted.
+        """
+        sizes = self.land(
+            [],
+            lambda rows: rows.withColumn("surplus", F.size("cells") - F.size("header")),
+            ["surplus", "fault"],
+            strict=False,
+        )
+        whole = ({"file_name": name, "fault": self._problems.get(name)} for name in self._names)
+        rows = stack([sizes, small_frame(self._spark, whole, "file_name string, fault string")])
+        located = "struct(row_order, concat_ws(' in row ', fault, string(row_order)) AS text)"
+        return rows.groupBy("file_name").agg(
+            F.expr("count(row_order) AS records"),
+            F.expr("count_if(surplus < 0) AS short_records"),
+            F.expr("count_if(surplus > 0) AS surplus_records"),
+            F.expr("min(row_order) FILTER (WHERE surplus > 0) AS first_surplus"),
+            F.expr(f"(min({located}) FILTER (WHERE fault IS NOT NULL)).text AS problem"),
+        )
+
+    def _take_stock(self, names: Sequence[str]) -> None:
+        """Fetch each distinct header and problem, and the size of the table of blocks."""
+        blocks = self._blocks.where("NOT is_first").select("starts_quoted")
+        kinds = (
+            stack([self._layouts, blocks])
+            .groupBy("header", "problem")
+            .agg(
+                F.expr("sort_array(collect_list(file_name)) AS names"),
+                F.expr("sum(octet_length(concat_ws(',', header))) AS header_bytes"),
+                F.expr("count(*) AS blocks"),
+                F.expr("bool_or(starts_quoted) AS is_cut"),
+            )
+        )
+        kinds = sorted(kinds.collect(), key=lambda kind: kind.names)
+        found = {name: kind.problem for kind in kinds for name in kind.names}
+        problems = {name: found.get(name, csv_blocks.NO_HEADER.format(name)) for name in names}
+        self._names = names
+        self._problems = {name: problem for name, problem in problems.items() if problem}
+        self._example_of = {tuple(kind.header): kind.names[0] for kind in kinds if kind.header}
+        self._has_cut_records = any(kind.is_cut for kind in kinds)
+        size = sum(kind.blocks * _BLOCK_ROW_BYTES + 2 * kind.header_bytes for kind in kinds)
+        self._is_small = size <= _BROADCAST_BYTES
+
+    def _records(self) -> DataFrame:
+        lines, key = self._lines.drop("path"), ["block", "start"]
+        blocks = self._blocks.drop("header", "problem", "is_first")
+        if self._is_small:
+            lines = lines.join(F.broadcast(blocks), key, "left")
+        else:
+            lines = lines.withColumn("place", F.monotonically_increasing_id())
+            lines = lines.join(blocks, key, "left").repartition("block")
+            lines = lines.sortWithinPartitions("block", "place")
+        if self._problems:
+            lines = lines.where(F.isnull("file_name") | ~F.col("file_name").isin(*self._problems))
+        return lines.mapInArrow(csv_blocks.join_lines, from_arrow_schema(csv_blocks.RECORDS))
+
+
+def _settled_blocks(lines: DataFrame, sample: CsvFile) -> DataFrame:
+    depth, preamble = sample.name.count("/") + 1, sample.skip_lines
+    above = _SERVER.sub("", sample.path).count("/") + 1 - depth
+
+    def locate(uri: str) -> tuple[str, int]:
+        steps = unquote(_SERVER.sub("", uri)).split("/")[above:]
+        number = re.match(r"(?:part-(\d+))?", "".join(steps[depth:]))[1]
+        return "/".join(steps[:depth]), int(number or 0)
+
+    # Only a file's first block can hold a header; of the others, the flags are enough.
+    flags = lines.withColumn("line", F.expr("if(start = 0, line, NULL)"))
+    summaries = flags.mapInArrow(
+        lambda batches: csv_blocks.summarise(batches, locate, preamble),
+        from_arrow_schema(csv_blocks.SUMMARIES),
     )
+    settled = from_arrow_schema(csv_blocks.SETTLED)
+    return summaries.groupBy("file_name").applyInArrow(csv_blocks.settle, settled)
+
 
-    positions = [f"_c{position}" for position in range(max(len(f.header) for f in files) + 1)]
-    parsed = F.from_csv("record", ", ".join(f"{name} string" for name in positions), DIALECT)
-    rows = records.select("file_name", "row_order", F.inline(F.array(parsed))).select(
+def _parsed(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Whole records with their layout, ``cells`` and ``fault``. A piece is kept as it is."""
+    rows = records.selectExpr(
         "file_name",
         "row_order",
-        F.expr(f"array({', '.join(positions)}) AS cells"),
-        per_file({file.name: file.header for file in files}, "array<string>").alias("header"),
+        "if(piece IS NULL, NULL, struct(piece, lines)) AS _piece",
+        f"if(piece IS NULL, {as_record('lines')}, NULL) AS record",
+    )
+    rows = rows.join(layouts, "file_name").withColumn("cells", F.expr(cells_of("record")))
+    surplus = "if(size(cells) > size(header), 'more cells than its header', NULL)"
+    return rows.withColumn("fault", F.expr(f"coalesce({fault_of('record')}, {surplus})"))
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """The records that crossed the border of a block, each put together from its pieces."""
+    in_order = F.sort_array(F.collect_list("_piece"))["lines"].cast("array<string>")
+    return pieces.groupBy("file_name", "row_order").agg(
+        F.array_join(in_order, "\n").cast("binary").alias("lines"), F.expr("bigint(NULL) AS piece")
     )
-    return rows.where(
-        """CASE
-            WHEN cells[size(header)] IS NOT NULL
-            THEN raise_error('a row of ' || file_name || ' has more cells than its header')
-            WHEN row_order IS NOT NULL THEN true
-            WHEN array_join(slice(cells, 1, size(header)), ',', '') = array_join(header, ',')
-            THEN false
-            ELSE raise_error('the header of a part of ' || file_name || ' differs')
-        END"""
-    ).drop("header")
-
-
-def per_file(values: Mapping[str, object], sql_type: str) -> Column:
-    """The value that belongs to each row's ``file_name``."""
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {sql_type}>")[F.col("file_name")]
-
-
-def _header(start: bytes, skip_lines: int, name: str) -> tuple[str, ...]:
-    """The headings, from the first bytes of a file."""
-    try:
-        lines = io.StringIO(codecs.getincrementaldecoder("utf-8-sig")().decode(start), "\n")
-        for _ in range(skip_lines):
-            lines.readline()
-        header = next(filter(None, csv.reader(iter(lines.readline, ""), strict=True)))
-    except (UnicodeDecodeError, csv.Error, StopIteration) as error:
-        raise SourceError(f"{name} is not a UTF-8 CSV file with a header") from error
-    if len(start) == _HEADER_BYTES and not lines.getvalue().endswith("\n", 0, lines.tell()):
-        raise SourceError(f"the header of {name} does not end within {_HEADER_BYTES} bytes")
-    return tuple(header)

@@ -15,6 +15,7 @@ see the same rows in the same order, and put no further strain on the source.
 import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from rollbook.assessments import RISE_MANIFEST, RISE_SUBJECTS, TOSCRF_WINDOWS
 from rollbook.errors import SourceError
 from rollbook.filesystem import FileSystem
-from rollbook.operators.columns import require_columns, stack
+from rollbook.operators.columns import stack
 from rollbook.operators.constraints import check_keys
 from rollbook.session import materialize, small_frame
 from rollbook.sources import extracts, headings
-from rollbook.sources.csv_files import CsvFile, find_csv, per_file, read_csv, scan_cells
+from rollbook.sources.csv_files import CsvFile, Exports, find_csv, read_csv
 from rollbook.sources.extracts import Extract, Sources
 from rollbook.sources.student_system import StudentSystem
 
@@ -38,11 +39,14 @@ ROSTER_PREAMBLE_LINES = 3
 
 
 def read_latest_roster(
-    spark: SparkSession, folder: str, columns: Mapping[str, str] = headings.ROSTER
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str] = headings.ROSTER,
+    until: ExitStack | None = None,
 ) -> DataFrame:
     """The roster with the greatest name; ``row_order`` counts its data rows from 1."""
     files = find_csv(spark, folder, "act_*.csv", last_only=True, skip_lines=ROSTER_PREAMBLE_LINES)
-    return read_csv(spark, _some(files, "roster file", folder), columns)
+    return read_csv(spark, _some(files, "roster file", folder), columns, until=until)
 
 
 def read_year_files(
@@ -51,23 +55,32 @@ def read_year_files(
     columns: Mapping[str, str],
     optional: Sequence[str] = (),
     years: Sequence[str] | None = None,
+    until: ExitStack | None = None,
 ) -> DataFrame:
     """All of a folder's files ``{year}.csv``, or those of the chosen years that exist."""
     chosen = None if years is None else [f"{year}.csv" for year in years]
     files = _some(find_csv(spark, folder, "*.csv", only=chosen), "yearly file", folder)
-    return read_csv(spark, files, columns, optional=optional)
+    return read_csv(spark, files, columns, optional=optional, until=until)
 
 
 class LiveSources(Sources):
-    """The exports under ``folder`` and, if it is given, the student system."""
+    """The exports under ``folder`` and, if it is given, the student system.
+
+    With ``chosen_exports``, student exports of other names are passed over.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, student_system: StudentSystem | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        student_system: StudentSystem | None = None,
+        chosen_exports: Collection[str] | None = None,
     ):
         super().__init__()
         self.spark = spark
         self.folder = folder
         self.student_system = student_system
+        self.chosen_exports = chosen_exports
 
     def whole(self, extract: Extract) -> DataFrame:
         match extract:
@@ -91,12 +104,16 @@ class LiveSources(Sources):
         }
         return readers[extract]()
 
+    def student_files(self) -> list[CsvFile]:
+        """The student exports, oldest first."""
+        return self._find("students", "*.csv", "student export", only=self.chosen_exports)
+
     def student_exports(self, latest_only: bool = False) -> DataFrame:
-        files = self._find("students", "*.csv", "student export", last_only=latest_only)
-        times = (part for file in files for part in (file.name, _export_time(file)))
+        files = self.student_files()[-1 if latest_only else 0 :]
+        times = (part for file in files for part in (file.name, export_time(file)))
         exported_at = F.create_map(*map(F.lit, times))[F.col("file_name")].cast("timestamp_ntz")
         rows = self._with_other_columns(files, headings.STUDENTS)
-        return self._landed(rows.withColumn("exported_at", exported_at))
+        return rows.withColumn("exported_at", exported_at)
 
     def homerooms(self) -> DataFrame:
         return self._landed(self._database().homerooms())
@@ -112,31 +129,30 @@ class LiveSources(Sources):
 
     def benchmark_exports(self, latest_only: bool = False) -> DataFrame:
         files = self._find("acadience", "export/*.csv", "benchmark export", last_only=latest_only)
-        rows = self._with_other_columns(files, headings.BENCHMARKS)
-        return self._landed(rows)
+        return self._with_other_columns(files, headings.BENCHMARKS)
 
     def benchmark_history(self) -> DataFrame:
         files = find_csv(self.spark, f"{self.folder}/acadience", "history/*.csv")
         if not files:
             return small_frame(self.spark, [], extracts.BENCHMARK_FILES.schema)
-        rows = read_csv(self.spark, files, headings.BENCHMARKS, optional=_MEASURE_COLUMNS)
-        return self._landed(rows)
+        return _numbered(self._open(files).read(headings.BENCHMARKS, optional=_MEASURE_COLUMNS))
 
     def probes(self) -> DataFrame:
         files = self._find("acadience", "monitoring.csv", "monitoring export")
-        return self._landed(read_csv(self.spark, files, headings.PROBES))
+        return _numbered(self._open(files).read(headings.PROBES))
 
     def act_roster(self) -> DataFrame:
-        return self._landed(read_latest_roster(self.spark, f"{self.folder}/act"))
+        folder = f"{self.folder}/act"
+        return _numbered(read_latest_roster(self.spark, folder, until=self._working_copies))
 
     def act_crosswalks(self) -> DataFrame:
         files = self._find("act", "crosswalk_*.csv", "crosswalk file")
-        return self._landed(read_csv(self.spark, files, headings.CROSSWALK))
+        return _numbered(self._open(files).read(headings.CROSSWALK))
 
     def aspire_files(self, years: Sequence[str] | None = None) -> DataFrame:
         folder, optional = f"{self.folder}/aspire_plus", extracts.ASPIRE_SCORE_COLUMNS
-        rows = read_year_files(self.spark, folder, headings.ASPIRE_PLUS, optional, years)
-        return self._landed(rows)
+        columns, until = headings.ASPIRE_PLUS, self._working_copies
+        return _numbered(read_year_files(self.spark, folder, columns, optional, years, until))
 
     def rise_files(
         self, years: Sequence[str] | None = None, subjects: Collection[str] = RISE_SUBJECTS
@@ -159,8 +175,7 @@ class LiveSources(Sources):
         files = find_csv(self.spark, self.folder, "school_aliases.csv")
         if not files:
             return small_frame(self.spark, [], extract.schema)
-        rows = read_csv(self.spark, files, {name: name for name in extract.required})
-        aliases = self._landed(rows)
+        aliases = _numbered(self._open(files).read({name: name for name in extract.required}))
         check_keys(aliases, ["alias_name"], ["canonical_name"]).enforce(extract.name)
         return aliases
 
@@ -173,21 +188,23 @@ class LiveSources(Sources):
         folder = f"{self.folder}/{subfolder}"
         return _some(find_csv(self.spark, folder, pattern, **choices), what, folder)
 
+    def _open(self, files: Sequence[CsvFile]) -> Exports:
+        return Exports(self.spark, files, until=self._working_copies)
+
     def _with_other_columns(self, files: Sequence[CsvFile], known: Mapping[str, str]) -> DataFrame:
         """The known columns, and for the staging snapshot all the others as ``other_*``."""
-        unknown = {heading for file in files for heading in file.header} - set(known.values())
-        others: dict[str, str] = {}
-        for heading in sorted(unknown):
+        exports, others = self._open(files), {}
+        for heading in sorted(exports.headings - set(known.values())):
             name = "other_" + re.sub(r"\W+", "_", heading.lower())
             while name in others:
                 name += "_"
             others[name] = heading
-        return read_csv(self.spark, files, {**known, **others}, optional=others)
+        return _numbered(exports.read({**known, **others}, optional=others))
 
     def _tabs(self, files: Sequence[CsvFile]) -> DataFrame:
         columns, optional = headings.FLUENCY_SHEETS, extracts.FLUENCY_SHEETS.optional
-        rows = read_csv(self.spark, files, columns, optional=optional, blanks_as_text=True)
-        return self._landed(
+        rows = self._open(files).read(columns, optional=optional, blanks_as_text=True)
+        return _numbered(
             rows.selectExpr(
                 "* EXCEPT (file_name)",
                 *(f"string(NULL) AS {name}" for name in optional if name not in rows.columns),
@@ -200,26 +217,16 @@ class LiveSources(Sources):
         """State test rows with their three fixed columns, and the others as ``cells``."""
         if not files:
             return small_frame(self.spark, [], extracts.RISE_FILES.schema)
-        layouts = {}
-        for file in files:
-            require_columns(file.header, headings.RISE.values(), file.name)
-            fixed = [file.header.index(heading) for heading in headings.RISE.values()]
-            layouts[file.name] = {"header": file.header, "fixed": fixed}
-        layout = per_file(layouts, "struct<header: array<string>, fixed: array<int>>")
-        named = "transform(layout.header, (heading, at) -> struct(heading, cells[at] AS cell))"
-        others = f"filter({named}, (cell, at) -> NOT array_contains(layout.fixed, at))"
-        rows = scan_cells(self.spark, files).withColumn("layout", layout)
-        return self._landed(
-            rows.selectExpr(
-                "file_name",
-                "row_order",
-                *(f"cells[layout.fixed[{at}]] AS {name}" for at, name in enumerate(headings.RISE)),
-                f"CAST({others} AS {extracts.RISE_FILES.columns['cells']}) AS cells",
-            )
-        )
+        exports, fixed = self._open(files), list(headings.RISE.values())
+        exports.require(fixed)
+        cell = "nullif(get(cells, {}), '')".format
+        named = f"transform(header, (heading, at) -> struct(heading, {cell('at')} AS cell))"
+        others = f"filter({named}, (cell, at) -> NOT array_contains(places, at))"
+        columns = {name: F.expr(cell(f"places[{at}]")) for at, name in enumerate(headings.RISE)}
+        columns["cells"] = F.expr(others).cast(extracts.RISE_FILES.columns["cells"])
+        return _numbered(exports.land(fixed, lambda rows: rows.withColumns(columns), columns))
 
     def _landed(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed("row_order", "row_id")
         return materialize(rows, "extract", until=self._working_copies)
 
 
@@ -227,13 +234,18 @@ class LiveSources(Sources):
 _MEASURE_COLUMNS = set(extracts.BENCHMARK_COLUMNS) - {"benchmark_period", *extracts.PROBES.required}
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("row_order", "row_id")
+
+
 def _some(found: list, what: str, folder: str) -> list:
     if not found:
         raise SourceError(f"there is no {what} in {folder}")
     return found
 
 
-def _export_time(file: CsvFile) -> str:
+def export_time(file: CsvFile) -> str:
+    """The time that a student export is named by."""
     try:
         return datetime.fromisoformat(file.name.removesuffix(".csv")).isoformat(" ")
     except ValueError as error:

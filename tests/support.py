@@ -3,8 +3,10 @@
 import math
 import os
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,31 @@ def run_ahead(request, check: Callable[[str], None]) -> Iterator[dict[str, Futur
     pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the totals of its jobs: ``inputRecords``, ``shuffleWriteBytes`` and so on."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        for name in ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
+            totals[name] += getattr(figures, name)()
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans its joins as it would for tables too large for a broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def sample_extracts(size: str) -> str:
     """The folder of sample extracts of one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

@@ -7,11 +7,12 @@ from contextlib import contextmanager, nullcontext
 import pytest
 
 from rollbook.errors import SourceError
+from rollbook.filesystem import FileSystem
 from rollbook.functions.cells import MISSING_TOKENS
-from rollbook.sources import live
-from rollbook.sources.csv_files import find_csv, read_csv
-from rollbook.sources.csv_records import DIALECT
-from tests.support import frame, in_order, rows_of
+from rollbook.sources import csv_files, live
+from rollbook.sources.csv_files import Exports, find_csv, read_csv
+from rollbook.sources.csv_grammar import DIALECT
+from tests.support import frame, in_order, rows_of, without_broadcasts, work_done
 
 ABC = {name: name.upper() for name in "abc"}
 PIECES = ('"', '""', ",", "\n", "\n\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "x", "é読", "NA")
@@ -44,13 +45,18 @@ def in_file_order(rows):
 
 @contextmanager
 def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    spark.conf.set("spark.sql.files.maxPartitionNum", 12)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 700,
+        "spark.sql.files.maxPartitionNum": 12,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 23,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.maxPartitionNum")
+        for name in settings:
+            spark.conf.unset(name)
 
 
 at_both_sizes = pytest.mark.parametrize("blocks", [nullcontext, small_blocks], ids=["one", "many"])
@@ -149,23 +155,77 @@ def test_blank_lines_are_skipped_and_short_rows_padded(spark, tmp_path):
 @pytest.mark.parametrize(
     "body, problem",
     [
-        (b"1,2,3,4\n", "more cells than its header"),
+        (b"1,2,3,4\n", "more cells than its header in row 20001 of export.csv"),
+        (b"1,2,3,,lost\n", "more cells than its header in row 20001"),
+        (b'1,2,3\n"1,","2\n",3,\n1,2,3,4', "more cells than its header in row 20002"),
+        (b'1,2,"' + b"3\n" * 2000 + b'",4', "more cells than its header in row 20001"),
         (b'1,"2,3\n4,5,6\n', "unclosed quote"),
         (b'1,2,"3\n4,"5",6\n', "text after a closing quote in row 20001"),
         ("1,Muñoz,3\n".encode("latin-1"), "not UTF-8 in row 20001"),
     ],
 )
 def test_a_broken_row_is_an_error_however_far_down(spark, tmp_path, body, problem):
-    with pytest.raises(Exception, match=problem), small_blocks(spark):
+    with pytest.raises(SourceError, match=problem), small_blocks(spark):
         read_all(spark, tmp_path, b"A,B,C\n" + b"1,2,3\n" * 20_000 + body)
 
 
-@pytest.mark.parametrize("content", [b"", b"\xff\xfeA\x00"])
+@pytest.mark.parametrize("content", [b"", b"\n\n", b"\xff\xfeA\x00"])
 def test_an_unreadable_file_is_an_error(spark, tmp_path, content):
-    (tmp_path / "export.csv").write_bytes(content)
-
     with pytest.raises(SourceError, match="export.csv is not a UTF-8 CSV file"):
-        find_csv(spark, str(tmp_path), "*.csv")
+        read_all(spark, tmp_path, content)
+
+
+def test_a_header_alone_gives_no_rows_and_may_span_lines(spark, tmp_path):
+    assert read_all(spark, tmp_path, b'A,"a ""long""\n\nheading",B,"C"') == []
+
+
+def test_an_audit_locates_the_faults_of_every_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('A,B\n1\n"1,2,3",4\n1,2,\n\n"x\ny",2,3,4\n')
+    (tmp_path / "b.csv").write_text("A,B\n1,2\n")
+    (tmp_path / "c.csv").write_text('A,B\n1,"2\n3,4\n')
+    (tmp_path / "d.csv").write_text("A,B\n")
+
+    assert rows_of(Exports(spark, find_csv(spark, str(tmp_path), "*.csv")).audit()) == [
+        ("a.csv", 4, 1, 2, 3, "more cells than its header in row 3"),
+        ("b.csv", 1, 0, 0, None, None),
+        ("c.csv", 0, 0, 0, None, "unclosed quote in c.csv"),
+        ("d.csv", 0, 0, 0, None, None),
+    ]
+
+
+@pytest.mark.parametrize("note", ["plain", 'two\n"lines"'], ids=["no quotes", "all multi-line"])
+def test_the_lines_of_a_file_are_not_shuffled(spark, tmp_path, note):
+    session, chance = without_broadcasts(spark), random.Random(1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    rows = [(str(n), note, f"{chance.getrandbits(128):x}") for n in range(40_000)]
+    write(tmp_path / "export.csv", ["ABC", *rows])
+
+    with work_done(session) as work:
+        read = read_csv(session, find_csv(session, str(tmp_path), "*.csv"), ABC)
+
+    assert work["shuffleWriteBytes"] < (tmp_path / "export.csv").stat().st_size / 100
+    assert rows_of(read, "row_order", *ABC) == [(n, *row) for n, row in enumerate(rows, 1)]
+
+
+def test_a_table_of_blocks_too_large_to_broadcast_gives_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_BROADCAST_BYTES", 0)
+    session, rows = without_broadcasts(spark), awkward_rows(150)
+    write(tmp_path / "export.csv", ["ABC", *rows])
+
+    with small_blocks(session):
+        read = read_csv(session, find_csv(session, str(tmp_path), "*.csv"), ABC)
+
+    assert in_file_order(read) == as_read(rows)
+
+
+def test_two_thousand_files_are_opened_by_tasks_alone(spark, tmp_path, monkeypatch):
+    for n in range(2000):
+        write(tmp_path / f"{n:04}.csv", [row[:: n % 2 or -1] for row in ("ABC", [n, "b", "c"])])
+    monkeypatch.delattr(FileSystem, "read_bytes")
+
+    read = read_csv(spark, find_csv(spark, str(tmp_path), "*.csv"), ABC)
+
+    assert in_file_order(read) == [(str(n), "b", "c") for n in range(2000)]
 
 
 def test_the_last_roster_by_name_is_read_past_its_preamble(spark, tmp_path):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollbook.errors import InvalidBatch, SourceError
+from rollbook.plans.jobs import offer_student_exports
 from rollbook.plans.loads import Loader
 from rollbook.plans.refresh import refresh
 from rollbook.quality import jobs as quality
@@ -225,3 +226,24 @@ def test_an_alias_may_be_listed_only_once(spark, tmp_path):
 
     with pytest.raises(InvalidBatch, match="repeated key"):
         LiveSources(spark, str(tmp_path)).school_aliases()
+
+
+def test_a_damaged_student_export_is_refused_whole_and_the_others_load(spark, tmp_path, warehouse):
+    endings = {1: "9\n", 2: "9" + "," * len(headings.STUDENTS) + "\n", 3: '9,"open\n', 4: ""}
+    for month, ending in endings.items():
+        path = tmp_path / f"students/2026-0{month}-01.csv"
+        write(path, [{"Student ID": month}], headings.STUDENTS.values())
+        path.write_text(path.read_text() + ending)
+
+    offers = offer_student_exports(spark, str(tmp_path), warehouse.root)
+
+    assert rows_of(offers) == [
+        (datetime(2026, 1, 1), 2, 1, 0, None, "success", 2, 2),
+        (datetime(2026, 2, 1), 2, 0, 1, 2, "failure", 2, 2),
+        (datetime(2026, 3, 1), 0, 0, 0, None, "failure", 2, 2),
+        (datetime(2026, 4, 1), 1, 0, 0, None, "success", 3, 3),
+    ]
+    assert rows_of(warehouse.log.read().where("status = 'failure'"), "error_message") == [
+        ("SourceError: more cells than its header in row 2 of 2026-02-01.csv",),
+        ("SourceError: unclosed quote in 2026-03-01.csv",),
+    ]
