@@ -1,8 +1,9 @@
 """Class rank, percent rank and quartile of a score within its cohort.
 
 A window over the students would sort a whole cohort in one task, and one cohort can be a third
-of the table. Here the window runs over each cohort's tally of distinct scores, which is no
-longer than the test's scale, and every student then looks their standing up by a join.
+of the table. Here the window runs over each cohort's tally of distinct scores, and every student
+then looks their standing up by a join. A long tally is cut into ranges at sampled scores. Each
+range is summed up by a task of its own, and offset by the totals of the ranges above it.
 
 Rank 1 is the highest score and ties share the best rank. The percent rank is the mean position
 of the tied students over the number scored, and quartile 4 is its top quarter: scores of 90, 90,
@@ -11,22 +12,29 @@ of the tied students over the number scored, and quartile 4 is its top quarter:
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import filled
 
+# One distinct score in so many is a border between ranges, up to a number that can be broadcast.
+_SPACING = 8192
+_MOST_BORDERS = 2**16 - 1
+# A cohort with fewer borders than this is not worth cutting.
+_FEWEST_BORDERS = 3
+
+
+def range_number(value: str, borders: str, most_borders: int) -> Column:
+    """How many of the ascending ``borders`` the value reaches, found by bisection."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(most_borders.bit_length())))
+    onward = f"_passed + if(get({borders}, _passed + _step - 1) <= {value}, _step, 0)"
+    return F.expr(f"aggregate(array({steps}), 0, (_passed, _step) -> {onward})")
+
 
 def standings(rows: DataFrame, score: str, cohort: Sequence[str]) -> DataFrame:
     """The standing of each distinct score of each cohort."""
     tally = filled(rows, *cohort, score).groupBy(*cohort, score).agg(F.expr("count(*) AS _tied"))
-    from_top = f"PARTITION BY {', '.join(cohort)} ORDER BY {score} DESC"
-    since_top = f"{from_top} ROWS BETWEEN UNBOUNDED PRECEDING"
-    positions = tally.selectExpr(
-        "*",
-        f"sum(_tied) OVER ({since_top} AND CURRENT ROW) AS _last",
-        f"sum(_tied) OVER ({since_top} AND UNBOUNDED FOLLOWING) AS cohort_size",
-    )
+    positions = _counted_from_top(tally, score, list(cohort))
     # Twice the mean position is a whole number, so quartile borders are decided exactly.
     twice_mean = "(2 * _last - _tied + 1)"
     return positions.selectExpr(
@@ -73,3 +81,34 @@ def with_standings(
         for figure in ("class_rank", "quartile")
     ]
     return rows.join(filled(ranked, "_score").groupBy(*key).agg(*wide_form), list(key), "left")
+
+
+def _counted_from_top(tally: DataFrame, score: str, cohort: list[str]) -> DataFrame:
+    """Adds ``_last``, the position of the last student with each score, and ``cohort_size``."""
+    # The sample follows from the rows alone, so every use of it sees the same borders. Hashing the
+    # count as well keeps it behind the tally's shuffle, which all these branches then share.
+    draw = F.xxhash64(*tally.columns)
+    sample = tally.where(draw % _SPACING == 0).orderBy(draw, *cohort, score).limit(_MOST_BORDERS)
+    borders = sample.groupBy(cohort).agg(F.sort_array(F.collect_list(score)).alias("_borders"))
+    borders = F.broadcast(borders.where(F.size("_borders") >= _FEWEST_BORDERS))
+    own_range = F.when(F.isnotnull("_borders"), range_number(score, "_borders", _MOST_BORDERS))
+
+    def running_sums(column: str, within: Sequence[str], order: str, *names: str) -> list[str]:
+        window = f"PARTITION BY {', '.join(within)} ORDER BY {order} DESC"
+        return [
+            f"sum({column}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}) AS {name}"
+            for end, name in zip(("CURRENT ROW", "UNBOUNDED FOLLOWING"), names)
+        ]
+
+    ranges = tally.join(borders, cohort).groupBy(*cohort, own_range.alias("_range"))
+    offsets = ranges.agg(F.expr("sum(_tied) AS _size")).selectExpr(
+        "*", *running_sums("_size", cohort, "_range", "_through_range", "_in_cohort")
+    )
+    ranged = tally.join(borders, cohort, "left").withColumn("_range", own_range).drop("_borders")
+    part = [*cohort, "_range"]
+    summed = ranged.selectExpr("*", *running_sums("_tied", part, score, "_through", "_in_range"))
+    return summed.join(F.broadcast(offsets), part, "left").selectExpr(
+        *tally.columns,
+        "_through + coalesce(_through_range - _size, 0) AS _last",
+        "coalesce(_in_cohort, _in_range) AS cohort_size",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import typed
 from rollbook.functions.text import is_blank
 from rollbook.operators.dedup import rows_sharing_key, sole_rows
+from rollbook.operators.medians import narrowed
 from rollbook.operators.screening import Screened
 from rollbook.transforms.school_names import with_canonical_school
 from rollbook.warehouse.tables import MONITORING
@@ -37,10 +38,11 @@ def medians(probes: DataFrame) -> DataFrame:
     """One row per key, school, grade and subject, from :func:`cleaned` probes.
 
     It has the exact median, rounded half to even, and the first level that the source gives.
-    Spark's median tallies distinct scores before the shuffle, so a hot key stays small.
     """
     first_level = "min_by(monitor_level, row_id) FILTER (WHERE monitor_level IS NOT NULL)"
-    return probes.groupBy(*KEY, "school_name", "grade", "subject").agg(
+    day = [*KEY, "school_name", "grade", "subject"]
+    by_day = narrowed(probes, day, "score").groupBy(day)
+    return by_day.agg(
         F.expr(f"{first_level} AS monitor_level"),
         F.expr("try_cast(rint(median(score)) AS INT) AS score"),
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import rows_sharing_key
 from rollbook.operators.lookup import fan_out, lookup
-from rollbook.operators.ranking import with_standing
+from rollbook.operators.medians import narrowed
+from rollbook.operators.ranking import standings, with_standing
 from rollbook.reports import jobs as reports
 from rollbook.sources.landed import LandedSources
-from tests.support import sample_extracts
+from tests.support import rows_of, sample_extracts
 
 ROWS = 90_000
 
@@ -59,6 +60,43 @@ def test_a_hot_cohort_is_ranked_by_many_tasks(crowded):
     assert largest_share(with_standing(crowded, "score", ["school"])) < 1 / 6
 
 
+def test_a_hot_cohort_of_distinct_scores_is_summed_up_by_many_tasks(crowded):
+    rows = crowded.sparkSession.range(ROWS).selectExpr("least(id % 50, 1) school", "sqrt(id) score")
+    tied = rows.union(rows.where("score < 100"))
+
+    ranked = standings(tied, "score", ["school"])
+
+    assert largest_share(ranked) < 1 / 2
+    in_one_task = tied.selectExpr(
+        "*",
+        "bigint(rank() OVER (PARTITION BY school ORDER BY score DESC)) AS class_rank",
+        "count(*) OVER (PARTITION BY school) AS cohort_size",
+    )
+    assert ranked.select(in_one_task.columns).exceptAll(in_one_task.distinct()).isEmpty()
+
+
+def test_narrowing_keeps_every_median_and_leaves_no_group_many_values(crowded):
+    values = {
+        "even": "sqrt(id)",
+        "odd": "if(id = 0, NULL, sin(id))",
+        "two heaps": "id + 1e9 * (id % 2)",
+        "one heavy value": "if(id % 3 = 0, 5e4, id)",
+        "few values": "id % 7",
+        None: "-id",
+    }
+    groups = ", ".join(f"nullif('{name}', 'None'), double({v})" for name, v in values.items())
+    rows = crowded.sparkSession.range(100_000).selectExpr(f"stack(6, {groups}) AS (name, score)")
+
+    def summary(scores: DataFrame) -> DataFrame:
+        figures = ("median(score) middle", "count(score) n", "count(DISTINCT score) different")
+        return scores.groupBy("name").agg(*map(F.expr, figures))
+
+    found = rows_of(summary(narrowed(rows, ["name"], "score")))
+
+    assert [row[:3] for row in found] == rows_of(summary(rows).drop("different"))
+    assert max(different for *_, different in found) < 15_000
+
+
 def test_a_hot_key_is_quarantined_by_many_tasks(crowded):
     assert largest_share(rows_sharing_key(crowded, ["school"])) < 1 / 6
 
