@@ -72,3 +72,50 @@ def transfer_flows(spells: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT local_id) AS students"),
         F.expr("avg(gap_days) AS mean_gap_days"),
     )
+
+
+def projection(spells: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The students expected at each school and grade in the year after ``last_year``.
+
+    Those ``enrolled`` at each place go on as its students did in earlier years, leavers included;
+    what arrives from all places is ``continuing``. ``newcomers`` is the yearly mean of those who had
+    no place the year before. Only moves that some student has made are ever paired up.
+    """
+    places = _places(spells.where(F.col("school_year").between(first_year, last_year)))
+    # A student has one row a year here, so this window is never long.
+    earlier = "OVER (PARTITION BY local_id ORDER BY school_year)"
+    origin = f"if(lag(school_year) {earlier} = school_year - 1, lag(place) {earlier}, NULL)"
+    moves = (
+        places.withColumn("origin", F.expr(origin))
+        .groupBy("origin", "place")
+        .agg(
+            F.expr("count(*) AS students"),
+            F.expr(f"count_if(school_year = {last_year:d}) AS enrolled"),
+            F.expr(f"count_if(origin IS NULL AND school_year > {first_year:d}) AS arrivals"),
+        )
+    )
+    growth = moves.groupBy(F.col("place").alias("origin")).agg(
+        F.expr("try_divide(sum(enrolled), sum(students - enrolled)) AS now_per_earlier")
+    )
+    return (
+        moves.join(growth, "origin", "left")
+        .groupBy("place.school_id", "place.grade")
+        .agg(
+            F.expr("sum(enrolled) AS enrolled"),
+            F.expr("coalesce(sum(students * now_per_earlier), 0) AS continuing"),
+            F.expr(f"sum(arrivals) / {max(last_year - first_year, 1):d} AS newcomers"),
+        )
+        .withColumn("projected", F.expr("continuing + newcomers"))
+    )
+
+
+def _places(spells: DataFrame) -> DataFrame:
+    """Each student's ``place`` in each year: school and grade of their last full-time spell."""
+    actual = full_time(spells).where("is_projected IS NOT TRUE")
+    numbered = actual.withColumn("school_id", whole_number("school_code", "int"))
+    latest_first = "struct(-unix_date(entry_date), school_id, grade)"
+    return (
+        filled(numbered, "local_id", "grade", "entry_date", "school_id")
+        .groupBy("local_id", "school_year")
+        .agg(F.expr(f"min_by(struct(school_id, grade), {latest_first}) AS place"))
+    )

@@ -70,6 +70,14 @@ def daily_enrollment_headcount(
     return enrollment.daily_headcount(spells)
 
 
+def project_enrollment(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Next year's students per school and grade, from how earlier ones advanced, left and came."""
+    spells = open_tables(spark, location, settings).read(tables.ENROLLMENT)
+    return enrollment.projection(spells, settings.first_year, settings.school_year)
+
+
 def school_transfer_flows(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

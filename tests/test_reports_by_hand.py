@@ -66,6 +66,24 @@ def test_proficiency_by_subgroup(stored):
     )
 
 
+def test_project_enrollment(stored):
+    names = "local_id school_year school_code grade"
+    advance = [(1, 2025, "9", 3), (1, 2026, "09", 4), (2, 2025, "9", 3), (2, 2026, "8", 4)]
+    leave, come_back = [(3, 2021, "9", 3)], [(4, 2023, "9", 3), (4, 2026, "9", 4)]
+    arrive = [(5, 2026, "9", 3), (5, 2026, "9", 3), (6, 2026, "9", 3), (6, 2026, "10", 1)]
+    stored.put(tables.ENROLLMENT, names, *advance, *leave, *come_back, *arrive, entry_date=march(2))
+    stored.put(tables.ENROLLMENT, names, (5, 2026, "7", 3), (7, 2026, "x", 3), entry_date=march(1))
+    for flag in ("is_projected", "is_part_time"):
+        stored.put(tables.ENROLLMENT, names, (6, 2026, "7", 3), entry_date=march(9), **{flag: True})
+
+    stored.expect(
+        jobs.project_enrollment,
+        (8, 4, 1, 0.5, 0.0, 0.5),
+        (9, 3, 2, 0.0, 1.0, 1.0),
+        (9, 4, 2, 0.5, 0.2, 0.7),
+    )
+
+
 def test_rise_participation(stored):
     spells = [(1, 70, 3, True), (1, 70, 3, True), (2, 70, 4, True), (3, None, 4, True)]
     spells += [(4, 70, 9, True), (5, 70, 4, False), (None, 70, 4, True)]
