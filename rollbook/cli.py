@@ -1,9 +1,10 @@
-"""The command line: ``python -m rollbook {refresh,backfill,follow,run,sql,tidy}``."""
+"""The command line: ``python -m rollbook {refresh,backfill,follow,retire,run,sql,tidy}``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,11 @@ from rollbook.reports import jobs as report_jobs
 from rollbook.session import start_session
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.opening import open_sources
-from rollbook.streaming.jobs import STREAMS, start_stream
+from rollbook.streaming.jobs import STAND_INS, STREAMS, retire_streams, start_stream
 from rollbook.warehouse import jobs as warehouse_jobs
 from rollbook.warehouse.catalog import publish_to_catalog
 from rollbook.warehouse.dashboards import Dashboards
-from rollbook.warehouse.store import Warehouse
+from rollbook.warehouse.store import RETENTION, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +70,11 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     start_stream(spark, options.stream, options.input, warehouse, options.every).awaitTermination()
 
 
+def _retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in retire_streams(_warehouse(spark, options), options.streams):
+        logger.info("%s now belongs to the batch loads", name)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, arguments = JOBS[options.job], {}
     parameters = inspect.signature(job).parameters
@@ -98,7 +104,7 @@ def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
             raise RollbookError(f"there is no table {name}")
         warehouse.compact(tables[name])
     for table in tables.values():
-        for folder in warehouse.superseded_folders(table):
+        for folder in warehouse.expire(table, timedelta(hours=options.keep_hours)):
             print(folder)
 
 
@@ -164,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="an interval like '10 minutes'; else stop when caught up")
     command.set_defaults(command=_follow)
 
+    command = commands.add_parser(
+        "retire", parents=[writing], help="hand the tables of streams back to the nightly refresh"
+    )
+    command.add_argument("streams", nargs="+", choices=STAND_INS)
+    command.set_defaults(command=_retire)
+
     command = commands.add_parser("run", parents=[showing, dated], help="run one job")
     command.add_argument("job", choices=sorted(JOBS), metavar="JOB", help=", ".join(sorted(JOBS)))
     command.add_argument("location", help="a warehouse, or an input folder")
@@ -175,7 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("query")
     command.set_defaults(command=_sql)
 
-    command = commands.add_parser("tidy", parents=[writing], help="list folders that may expire")
+    command = commands.add_parser("tidy", parents=[writing], help="expire superseded states")
     command.add_argument("--compact", nargs="+", default=(), metavar="TABLE")
+    command.add_argument(
+        "--keep-hours",
+        type=float,
+        default=RETENTION / timedelta(hours=1),
+        help="how long a superseded state stays for the queries that began with it",
+    )
     command.set_defaults(command=_tidy)
     return parser

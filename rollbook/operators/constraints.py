@@ -1,6 +1,6 @@
 """The primary key, not-null and foreign key checks that Parquet does not make."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidBatch
 from rollbook.operators.columns import filled
+from rollbook.operators.lookup import few
 
 
 class KeyCheck(NamedTuple):
@@ -53,5 +54,35 @@ def orphan_values(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame
     return filled(rows, column).groupBy(column).count().join(parents, column, "left_anti")
 
 
+def with_stored_key(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is stored already, joined to those stored rows.
+
+    Both sides are unique by ``key``. If that has a date, they are first counted by day, which the
+    calendar bounds. They seldom share a day, and then one of them has only a few mis-dated rows on
+    it. The keys of each such day's smaller side filter both sides where they are read, so neither
+    is shuffled, and Parquet skips what lies outside those days.
+    """
+    key = list(key)
+    day = next((name for name, kind in batch.dtypes if name in key and kind == "date"), None)
+    if day is None:
+        return batch.join(stored, key)
+
+    def per_day(rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(F.unix_date(day)).count().collect())
+
+    def on(rows: DataFrame, days: Iterable[int]) -> DataFrame:
+        listed = ", ".join(f"date_from_unix_date({number})" for number in days)
+        return rows.where(f"`{day}` IN ({listed})" if listed else "false")
+
+    offered = per_day(batch)
+    held = per_day(on(stored, offered))
+    rare_in_batch = {number for number in held if offered[number] <= held[number]}
+    suspects = on(batch, rare_in_batch).select(key)
+    suspects = suspects.union(on(stored, held.keys() - rare_in_batch).select(key))
+    at_most = sum(min(offered[number], held[number]) for number in held)
+    matches = on(stored, held).join(few(suspects, at_most), key, "left_semi")
+    return on(batch, held).join(few(matches, at_most), key)
+
+
 def _any_null(names: Sequence[str]) -> str:
     return " OR ".join(f"`{name}` IS NULL" for name in names) or "false"

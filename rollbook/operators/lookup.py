@@ -3,10 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # How many tasks share a hot key on the right of a left join.
 SLICES = 1024
 
+# The most keys that are sent to every executor; some 50 MB.
+FEW_KEYS = 1_000_000
+
+
+def few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for a broadcast if their proven number allows. Else the join shuffles."""
+    return F.broadcast(keys) if at_most <= FEW_KEYS else keys
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was just aggregated by ``key``, so that a hot key can be split.

@@ -4,11 +4,13 @@ A source states its rules once. The load keeps what passes, the run log and the
 count what does not, and so the figures cannot drift from the behaviour.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rollbook.session import observed
+
 PASSED = "passed"
 
 
@@ -41,6 +43,17 @@ class Screened:
         """The rows that some rule drops, with their ``reason``."""
         return self.with_reason().where(f"reason != '{PASSED}'")
 
+    def passed_counting(self, weight: str) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+        """:meth:`passed`, and a function that gives the :meth:`counts` once those are written.
+
+        The write itself does the counting, so nothing is read twice. Put no shuffle between the
+        two: Spark adds up the last stage's figures once, but those of a repeated earlier one twice.
+        """
+        watch, reasons = Observation(), (*self._rules, PASSED)
+        totals = (F.expr(f"sum(if(reason = '{r}', {weight}, 0)) AS {r}") for r in reasons)
+        rows = self.with_reason().observe(watch, *totals).where(f"reason = '{PASSED}'")
+        return rows.drop("reason"), lambda: {r: observed(watch).get(r) or 0 for r in reasons}
+
     def firsts(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
         """The first row of each ``reason`` and key, and the ``count`` of rows that it stands for.
 

@@ -5,11 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
-from rollbook.session import materialized, run_together, small_frame
+from rollbook.session import materialized, observed, run_together, small_frame
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.exports import each_export, latest_export
 from rollbook.sources.extracts import Sources
@@ -29,7 +30,7 @@ from rollbook.transforms import (
 from rollbook.warehouse import staging, tables
 from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.run_log import LogEntry
-from rollbook.warehouse.store import Warehouse
+from rollbook.warehouse.store import Replaced, Warehouse
 from rollbook.warehouse.tables import Table
 
 # The sources, by their names in the run log, and the tables that each of them fills.
@@ -111,23 +112,19 @@ class Loader:
                 incomplete = attendance.days_without_values(tallies).count()
                 if incomplete:
                     raise InvalidBatch(f"{incomplete} student-days lack a term, a track or a flag")
-            days = attendance.student_days(tallies)
-            self._run(
-                entry,
-                lambda: self._store_attendance(entry, days, years, refuse_clashes),
-                lambda: attendance.screen(tallies).counts(weight="periods"),
-            )
+            screened = attendance.screen(attendance.rolled_up(tallies))
+            days, counts = screened.passed_counting(weight="periods")
+            store_attendance(self.warehouse, entry, days, years, refuse_clashes)
+            entry.counts.update(counts())
 
     def enrollment(self, years: Sequence[int] | None = None) -> None:
         """Replace the current year, or the given ones, since spells have no key to merge by."""
         with self._load("enrollment") as entry:
             raw = self.sources.spells(self._years(years))
-            spells = enrollment.spells(raw, self.settings.full_year_days)
-            self._run(
-                entry,
-                lambda: self._replace_years(entry, tables.ENROLLMENT, spells),
-                lambda: {"full_year_rows": spells.where("enrolled_160_days").count()},
-            )
+            watch, full_years = Observation(), F.expr("count_if(enrolled_160_days) AS rows")
+            spells = enrollment.spells(raw, self.settings.full_year_days).observe(watch, full_years)
+            _log_replaced(entry, self.warehouse.replace_years(tables.ENROLLMENT, spells))
+            entry.counts["full_year_rows"] = observed(watch).get("rows", 0)
 
     def wida(self) -> None:
         """Upsert English-proficiency levels. A domain missing from the batch is left as stored."""
@@ -153,8 +150,12 @@ class Loader:
     def each_benchmark_export(self) -> None:
         """Load all screening exports, oldest first, each as a load of its own."""
         for export in each_export(self.sources.benchmark_exports(), "file_name"):
-            with self._load("acadience") as entry:
-                self._store_benchmarks(entry, export, archived=export)
+            self.benchmark_export(export)
+
+    def benchmark_export(self, export: DataFrame) -> None:
+        """Archive and load the rows of one screening export."""
+        with self._load("acadience") as entry:
+            self._store_benchmarks(entry, export, archived=export)
 
     def benchmark_history(self) -> None:
         """Upsert past years' screenings. The files are their own archive, so none is made."""
@@ -283,29 +284,6 @@ class Loader:
 
         self._run(entry, store, archive)
 
-    def _store_attendance(
-        self, entry: LogEntry, days: DataFrame, years: Sequence[int], refuse_clashes: bool
-    ) -> int:
-        warehouse, held = self.warehouse, staging.CLASHING_DAYS
-        loaded = small_frame(
-            warehouse.spark, ({"school_year": y} for y in years), "school_year int"
-        )
-
-        def quarantine(rows: DataFrame) -> None:
-            entry.counts["clashing_rows"] = warehouse.replace_matching(held, loaded, rows)
-
-        set_aside = None if refuse_clashes else quarantine
-        row_count = self._replace_years(entry, tables.ATTENDANCE, days, set_aside=set_aside)
-        if "clashing_rows" not in entry.counts and warehouse.folder(held).current().folders:
-            quarantine(warehouse.read(held).limit(0))
-        return row_count
-
-    def _replace_years(self, entry: LogEntry, table: Table, batch: DataFrame, **options) -> int:
-        replaced = self.warehouse.replace_years(table, batch, **options)
-        entry.counts["rows_deleted"] = replaced.rows_deleted
-        entry.counts["rows_inserted"] = replaced.rows_inserted
-        return replaced.rows_inserted
-
     def _report_misnamed_schools(self, exports: DataFrame) -> None:
         misnamed = students.schools_with_several_names(exports)
         self.warehouse.replace(staging.MISNAMED_SCHOOLS, misnamed)
@@ -315,3 +293,30 @@ class Loader:
 
     def _years(self, years: Sequence[int] | None) -> Sequence[int]:
         return [self.settings.school_year] if years is None else years
+
+
+def store_attendance(
+    warehouse: Warehouse,
+    entry: LogEntry,
+    days: DataFrame,
+    years: Sequence[int],
+    refuse_clashes: bool = False,
+) -> Replaced:
+    """Replace the years of some student-days, and what is quarantined for the loaded ``years``."""
+    held = staging.CLASHING_DAYS
+    loaded = small_frame(warehouse.spark, ({"school_year": y} for y in years), "school_year int")
+
+    def quarantine(rows: DataFrame) -> None:
+        entry.counts["clashing_rows"] = warehouse.replace_matching(held, loaded, rows)
+
+    set_aside = None if refuse_clashes else quarantine
+    replaced = warehouse.replace_years(tables.ATTENDANCE, days, set_aside=set_aside)
+    if "clashing_rows" not in entry.counts and warehouse.folder(held).current().folders:
+        quarantine(warehouse.read(held).limit(0))
+    _log_replaced(entry, replaced)
+    return replaced
+
+
+def _log_replaced(entry: LogEntry, replaced: Replaced) -> None:
+    entry.row_count = replaced.rows_inserted
+    entry.counts.update(rows_deleted=replaced.rows_deleted, rows_inserted=replaced.rows_inserted)

@@ -4,14 +4,15 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from rollbook.errors import SourceError
 from rollbook.operators.columns import stack
 from rollbook.session import settings_under
 from rollbook.settings import checked_years
 
-_FETCH_ROWS = 10_000
+BATCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -82,30 +83,51 @@ class Database:
             for year in checked_years(years)
         )
 
-    def append(self, rows: DataFrame, table: str, batch_rows: int = _FETCH_ROWS) -> None:
+    def count(self, spark: SparkSession, relation: str) -> int:
+        """The number of rows, which the database itself counts."""
+        return self.read(spark, f"(SELECT COUNT(*) AS n FROM {relation}) counted").collect()[0][0]
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._connected(spark) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 0 = 1")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def create(self, like: DataFrame, table: str, types: Mapping[str, str] | None = None) -> None:
+        """Make a new, empty table with the columns of some rows, a few perhaps in other ``types``."""
+        own_types = ", ".join(f"`{name}` {sql_type}" for name, sql_type in (types or {}).items())
+        options = {"createTableColumnTypes": own_types} if types else {}
+        self._writer(like.limit(0), table).options(**options).save()
+
+    def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows in batches, creating the table with the rows' types if it is absent."""
-        writer = rows.write.format("jdbc").mode("append").options(**self.options)
-        writer.options(
-            url=self.url, dbtable=table, batchsize=batch_rows, numPartitions=self.connections
-        ).save()
+        self._writer(rows, table).mode("append").option("batchsize", batch_rows).save()
 
-    def execute(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements as one transaction."""
-        properties = spark._jvm.java.util.Properties()
-        properties.update(self.options)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        with closing(connection):
+    def execute(self, spark: SparkSession, *statements: str) -> list[int]:
+        """Run statements as one transaction; returns how many rows each has changed."""
+        with self._connected(spark) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
+                changed = [connection.createStatement().executeUpdate(sql) for sql in statements]
             except Exception:
                 connection.rollback()
                 raise
             connection.commit()
+        return changed
+
+    def _connected(self, spark: SparkSession) -> closing:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(**self.options)
+        return writer.options(url=self.url, dbtable=table, numPartitions=self.connections)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        defaults = {"url": self.url, "fetchsize": _FETCH_ROWS, "preferTimestampNTZ": True}
+        defaults = {"url": self.url, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**{**defaults, **self.options})
 
 

@@ -11,14 +11,7 @@ from rollbook.streaming.deliveries import for_each_delivery
 from rollbook.transforms.attendance import as_tallies, student_days
 from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import (
-    ATTENDANCE,
-    ATTENDANCE_COUNTS,
-    STAGING,
-    Table,
-    alike,
-    buckets_of,
-)
+from rollbook.warehouse.tables import ATTENDANCE, ATTENDANCE_COUNTS, STAGING, Table, alike
 from rollbook.warehouse.versions import Receipt
 
 # The raw term number is kept too: one too large for ``term`` still outranks later, smaller ones.
@@ -33,8 +26,7 @@ ABSENCE_ALERTS = Table(
         "unexcused_days": "bigint",
     },
     key=("local_id", "school_year"),
-    parts=buckets_of("local_id"),
-)
+).streamed()
 
 # Each student's set of such days in a year, which the calendar bounds.
 UNEXCUSED_DAYS = Table(
@@ -42,8 +34,7 @@ UNEXCUSED_DAYS = Table(
     {**ABSENCE_ALERTS.types(*ABSENCE_ALERTS.key), "days": "array<date>"},
     key=ABSENCE_ALERTS.key,
     namespace=STAGING,
-    parts=ABSENCE_ALERTS.parts,
-)
+).streamed()
 
 LATE_MARKS = Table(
     "late_attendance_marks",
@@ -54,17 +45,12 @@ LATE_MARKS = Table(
         "max_delay_days": "int",
     },
     key=("track_id", "week_start"),
-    parts="week_start",
-)
+).streamed("week_start")
 
 _SEEN_COLUMNS = {**MARKS.columns, "entered_on": "date"}
 SEEN_MARKS = Table(
-    "seen_marks",
-    {**_SEEN_COLUMNS, "delivery": "string"},
-    namespace=STAGING,
-    by_year=False,
-    parts="entered_on",
-)
+    "seen_marks", {**_SEEN_COLUMNS, "delivery": "string"}, namespace=STAGING
+).streamed("entered_on")
 
 
 def follow_daily_attendance(

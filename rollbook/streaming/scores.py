@@ -5,7 +5,6 @@ the keys or cohorts that it touches, and recomputes those.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.columns import conform, stack
@@ -18,22 +17,21 @@ from rollbook.transforms import monitoring, toscrf
 from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.staging import quarantine_of
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table, buckets_of
+from rollbook.warehouse.tables import MONITORING, STAGING, TOSCRF, Table
 from rollbook.warehouse.versions import Receipt
 
 SINGLE_PROBES = Table(
     "single_probes",
     {**MONITORING.columns, "score": "double", "row_id": "bigint"},
     namespace=STAGING,
-    parts="assessment_date",
-)
+).streamed("assessment_date")
 LIVE_MONITORING = MONITORING.streamed("assessment_date")
 MONITORING_CONFLICTS = (
     quarantine_of(MONITORING).extended(**MONITORING.columns).streamed("assessment_date")
 )
 
 # Each row remembers its place in the sheet, since the topmost row of a student is the one to keep.
-LIVE_FLUENCY = TOSCRF.streamed(buckets_of(*toscrf.COHORT), row_id="bigint")
+LIVE_FLUENCY = TOSCRF.streamed(row_id="bigint")
 
 
 def follow_monitoring(
@@ -46,6 +44,7 @@ def follow_monitoring(
     claim(warehouse, [LIVE_MONITORING, MONITORING_CONFLICTS])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
+        warehouse.check_writer(LIVE_MONITORING)
         arrived = monitoring.cleaned(delivery, aliases)
         warehouse.append(SINGLE_PROBES, arrived, receipt)
         new_keys = arrived.select(*MONITORING.key).distinct()
@@ -70,16 +69,15 @@ def follow_fluency_ranks(
     claim(warehouse, [LIVE_FLUENCY])
 
     def apply(delivery: DataFrame, receipt: Receipt) -> None:
+        warehouse.check_writer(LIVE_FLUENCY)
         arrived = toscrf.entries(delivery)
-        years = [year for (year,) in arrived.select("school_year").distinct().collect()]
-        of_years = warehouse.read(LIVE_FLUENCY).where(F.col("school_year").isin(years))
+        of_years = warehouse.read(LIVE_FLUENCY, near=arrived)
         # A row can displace a student's earlier one, so the cohort that they leave changes too.
         leaving = of_years.join(arrived, list(TOSCRF.key), "left_semi")
         cohort = f"struct({', '.join(toscrf.COHORT)}) AS cohort"
         moving = stack([leaving, arrived])
         with materialized(moving.selectExpr(cohort).distinct(), "touched") as touched:
-            nearby = warehouse.read(LIVE_FLUENCY, near=touched.select("cohort.*"))
-            classmates = lookup(nearby.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
+            classmates = lookup(of_years.selectExpr("*", cohort), touched, ["cohort"], "left_semi")
             stored = conform(classmates, toscrf.ENTRY_COLUMNS)
             with materialized(toscrf.first_entries(stored.unionByName(arrived)), "cohorts") as rows:
                 ranked = toscrf.ranked(rows, LIVE_FLUENCY)

@@ -7,13 +7,13 @@ from rollbook.streaming.deliveries import for_each_delivery
 from rollbook.transforms import students
 from rollbook.warehouse.migrations import claim
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import SCHOOLS, STUDENTS, buckets_of
+from rollbook.warehouse.tables import SCHOOLS, STUDENTS
 from rollbook.warehouse.versions import Receipt
 
 # Each row remembers where it came from, so that an older export never overwrites a newer one.
 _ORIGIN = {"exported_at": "timestamp_ntz", "row_id": "bigint"}
-LIVE_SCHOOLS = SCHOOLS.streamed(buckets_of("school_id", count=1), **_ORIGIN)
-LIVE_STUDENTS = STUDENTS.streamed(buckets_of("local_id"), **_ORIGIN)
+LIVE_SCHOOLS = SCHOOLS.streamed(**_ORIGIN)
+LIVE_STUDENTS = STUDENTS.streamed(**_ORIGIN)
 
 
 def follow_students(exports: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:

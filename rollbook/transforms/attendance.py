@@ -53,6 +53,11 @@ def student_days(tallies: DataFrame, *further: Column) -> DataFrame:
 
     Where a day's marks disagree, the greatest value counts.
     """
+    return rolled_up(filled(tallies, *ATTENDANCE.key), *further)
+
+
+def rolled_up(tallies: DataFrame, *further: Column) -> DataFrame:
+    """:func:`student_days`, with rows for the marks that :func:`screen` has yet to drop."""
     return _by_student_day(tallies).agg(
         F.expr("max(school_year) AS school_year"),
         F.expr("max(school_id) AS school_id"),
@@ -69,7 +74,7 @@ def days_without_values(tallies: DataFrame) -> DataFrame:
     """
     names = ("term", "school_id", *FLAG_COUNTS)
     empty = ", ".join(f"if(count({name}) = 0, '{name}', NULL)" for name in names)
-    days = _by_student_day(tallies).agg(
+    days = _by_student_day(filled(tallies, *ATTENDANCE.key)).agg(
         F.expr("max(school_year) AS school_year"),
         _total("periods"),
         F.expr(f"array({empty}) AS null_columns"),
@@ -80,7 +85,7 @@ def days_without_values(tallies: DataFrame) -> DataFrame:
 
 
 def _by_student_day(tallies: DataFrame) -> GroupedData:
-    return filled(tallies, "local_id", "date").groupBy("local_id", F.expr("date(date) AS date"))
+    return tallies.groupBy("local_id", F.expr("date(date) AS date"))
 
 
 def _total(name: str) -> Column:

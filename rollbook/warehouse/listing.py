@@ -1,25 +1,22 @@
-"""Keeping the catalog's entries for a warehouse in step with its loads.
+"""Keeping the catalog's names for a warehouse in step with its loads.
 
-Each state of a table is registered as an external table over its folders, and a view under the
-table's own name points at the latest. Replacing that view is one step in the metastore, so its
-users see a load whole or not at all, and no session holds on to an old list of files. Dropping an
-external table removes no file.
+A table's name is a view of an external table over its current folders. Replacing that view is one
+step in the metastore, so its users see a load whole or not at all. A query that began before goes
+on with the earlier external table, which therefore stays until its retention is over.
 
 The warehouse itself records under which prefixes it is listed, so every job keeps them current.
 """
 
 import threading
 import uuid
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from rollbook.filesystem import FileSystem
-from rollbook.warehouse import run_log
 from rollbook.warehouse.tables import STAGING, WAREHOUSE
-from rollbook.warehouse.versions import TableFolder, year_of
+from rollbook.warehouse.versions import NO_PARTITION, TableFolder, Version
 
-_NO_YEAR = "none"
 _MARKER = ".listed"
 _updating = threading.Lock()
 
@@ -41,26 +38,35 @@ class Listings:
             self._files.create(marker, "")
 
     def update_table(self, folder: TableFolder) -> None:
+        """Point the table's name at its current version."""
         for prefix in self._prefixes():
             with _updating:
-                self._register(folder, prefix)
-
-    def update_log(self, path: str) -> None:
-        def create(files: str) -> str:
-            location = _literal(self._files.make_folder(path))
-            self._spark.sql(
-                f"CREATE TABLE {files} ({run_log.SCHEMA}) USING json LOCATION {location}"
-            )
-            return f"SELECT * FROM {files}"
-
+                version, table = folder.current(), folder.table
+                entry = f"`{prefix}{STAGING}`.{self._entry(folder, version)}"
+                folder.register(entry, version, version.folders)
+                self.replace_view(f"`{prefix}{table.namespace}`.{table.name}", _rows(entry, version))
+
+    def expire(self, folder: TableFolder, retention: timedelta) -> list[str]:
+        """Drop the table's entries that were superseded over ``retention`` ago; returns them."""
+        dropped = []
         for prefix in self._prefixes():
-            with _updating:
-                self._repoint(prefix, STAGING, run_log.NAME, create)
+            staging = f"`{prefix}{STAGING}`"
+            listed = self._spark.sql(f"SHOW TABLES IN {staging} LIKE '{folder.table.name}__v*'")
+            entries = {row.tableName for row in listed.collect()}
+            kept = {self._entry(folder, version) for version in folder.in_use(retention)}
+            dropped += [f"{staging}.{entry}" for entry in sorted(entries - kept)]
+        for entry in dropped:
+            self._spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        return dropped
 
     def replace_view(self, name: str, query: str) -> None:
         verb = "ALTER" if self._spark.catalog.tableExists(name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {name} AS {query}")
 
+    def _entry(self, folder: TableFolder, version: Version) -> str:
+        state = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._root}#{version.published_at}")
+        return f"{folder.table.name}__v{version.number}_{state.hex[:8]}"
+
     def _prefixes(self) -> list[str]:
         """The recorded prefixes that this session's catalog has, and has for this warehouse."""
         markers = self._files.glob(self._root, f"catalogs/*{_MARKER}")
@@ -73,43 +79,15 @@ class Listings:
         described = self._spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()
         return self._id in dict(described)["Properties"]
 
-    def _register(self, folder: TableFolder, prefix: str) -> None:
-        version, data = folder.current(), self._files.make_folder(folder.data)
-
-        def select(files: str, condition: str, **replaced: str) -> str:
-            columns = ", ".join(f"{replaced.get(name, '')} `{name}`" for name in version.public)
-            return f"SELECT {columns} FROM {files} WHERE year_folder {condition} '{_NO_YEAR}'"
-
-        def create(files: str) -> str:
-            self._spark.sql(
-                f"CREATE TABLE {files} ({version.schema}) USING parquet"
-                f" PARTITIONED BY (year_folder string, folder_no int) LOCATION {_literal(data)}"
-            )
-            if version.folders:
-                partitions = " ".join(
-                    f"PARTITION (year_folder = '{year_of(name) or _NO_YEAR}', folder_no = {number})"
-                    f" LOCATION {_literal(f'{data}/{name}')}"
-                    for number, name in enumerate(version.folders)
-                )
-                self._spark.sql(f"ALTER TABLE {files} ADD {partitions}")
-            if "school_year" not in version.columns:
-                return select(files, "=")
-            # Taking the year from the partition lets a filter on it prune folders.
-            year = f"try_cast(year_folder AS {version.columns['school_year']})"
-            return f"{select(files, '=')} UNION ALL {select(files, '!=', school_year=year)}"
-
-        self._repoint(prefix, folder.table.namespace, folder.table.name, create)
-
-    def _repoint(
-        self, prefix: str, namespace: str, name: str, create: Callable[[str], str]
-    ) -> None:
-        """Have ``create`` make a new external table, and point the name at the query it returns."""
-        staging, files = f"`{prefix}{STAGING}`", f"{name}__v{uuid.uuid4().hex[:12]}"
-        older = self._spark.sql(f"SHOW TABLES IN {staging} LIKE '{name}__v*'").collect()
-        self.replace_view(f"`{prefix}{namespace}`.{name}", create(f"{staging}.{files}"))
-        for table in older:
-            self._spark.sql(f"DROP TABLE IF EXISTS {staging}.{table.tableName}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _rows(entry: str, version: Version) -> str:
+    """The query for a version's rows. A filter on the partition column reaches the metastore."""
+
+    def select(condition: str, replaced: dict[str, str]) -> str:
+        columns = ", ".join(f"{replaced.get(name, '')} `{name}`" for name in version.public)
+        return f"SELECT {columns} FROM {entry} WHERE {version.level} {condition} '{NO_PARTITION}'"
+
+    if version.partition not in version.columns:
+        return select("=", {})
+    value = f"try_cast({version.level} AS {version.columns[version.partition]})"
+    return f"{select('=', {})} UNION ALL {select('!=', {version.partition: value})}"

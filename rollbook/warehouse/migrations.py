@@ -1,4 +1,4 @@
-"""Bringing stored tables in line with their declarations."""
+"""Bringing stored tables in line with their declarations, and changing who writes them."""
 
 from collections.abc import Collection, Iterable
 
@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from rollbook.operators.columns import conform
 from rollbook.operators.constraints import check_keys
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import Table
+from rollbook.warehouse.tables import HANDED_OVER, STREAM, Table
 
 
 def migrate(warehouse: Warehouse, table: Table) -> bool:
     """Create the table if it is absent, or give it its declared columns and key.
 
     No row is ever lost. A column without a default is added without touching the data; a
-    default, a retired column or a changed type rewrites it. A new key is checked first, and a
-    migration that fails leaves the table as it was. Stored columns that the declaration does not
-    mention are kept, and only an empty table can be given a stream's parts.
+    default, a retired column, a changed type or a new key rewrites it. The key is checked first,
+    and a migration that fails leaves the table as it was. Stored columns that the declaration does
+    not mention are kept, and only an empty table can be given to a stream.
     Returns whether there was anything to do.
     """
     with warehouse.change(table) as change:
@@ -26,11 +26,19 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
             for name, sql_type in before.columns.items()
             if name not in table.columns and name not in table.retired
         }
-        same_key = tuple(before.key) == table.key
-        layout = table if table.parts and not before.folders else before
-        if before.number and same_key and (columns, layout.parts) == (before.columns, before.parts):
+        same_key, declared = tuple(before.key) == table.key, warehouse.folder(table).declared()
+        goes_to_stream = table.writer == STREAM and before.writer != STREAM
+        if before.number and same_key and columns == before.columns and not goes_to_stream:
             return False
 
+        private = sorted({*before.private, *table.private})
+        change.declare(columns=columns, key=table.key, private=private)
+        if goes_to_stream:
+            warehouse.check_writer(table, before)
+            change.declare(writer=STREAM)
+        if goes_to_stream or not (same_key or before.is_by_day):
+            change.declare(partition=declared.partition, buckets=declared.buckets)
+
         added, replaced = [], []
         if before.folders:
             new_columns = {
@@ -38,15 +46,35 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
                 for name in columns
                 if name not in before.columns
             }
-            rows = conform(change.stored(before.folders).withColumns(new_columns), columns)
+            rows = conform(change.read(before.folders).withColumns(new_columns), columns)
             if table.key and not same_key:
                 check_keys(rows, table.key).enforce(table.name)
-            keeps_old_columns = before.columns.items() <= columns.items()
-            if not keeps_old_columns or new_columns.keys() & table.defaults.keys():
-                added, replaced = change.write(rows).folders, before.folders
-        private = sorted({*before.private, *table.private})
-        declared = {"columns": columns, "key": table.key, "parts": layout.parts, "private": private}
-        change.publish(added, replaced, **declared)
+            keeps_files = same_key and before.columns.items() <= columns.items()
+            if not keeps_files or new_columns.keys() & table.defaults.keys():
+                added, replaced = change.write(rows), before.folders
+        change.publish(added, replaced)
+    return True
+
+
+def hand_over(warehouse: Warehouse, table: Table) -> bool:
+    """Give a table that a stream has filled to the batch loads, which declare it as ``table``.
+
+    Every row is kept and the stream's own columns go. A table that went by day is rewritten by
+    year; any other keeps its files. It is one change like a load, so a failure leaves the table as
+    it was, and of this and a delivery under way only the first to finish takes effect. The stream
+    can never write the table again. Returns whether a stream had it.
+    """
+    with warehouse.change(table) as change:
+        before, declared = change.before, warehouse.folder(table).declared()
+        if before.writer != STREAM:
+            return False
+        columns = {name: before.columns[name] for name in before.public}
+        change.declare(columns=columns, private=(), writer=HANDED_OVER)
+        if before.is_by_day:
+            change.declare(partition=declared.partition, buckets=declared.buckets)
+            change.publish(change.write(change.read(before.folders, columns)), before.folders)
+        else:
+            change.publish()
     return True
 
 

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidBatch
-from rollbook.filesystem import FileSystem
+from rollbook.filesystem import FileSystem, as_glob
 from rollbook.session import small_frame
 
 logger = logging.getLogger(__name__)
@@ -54,12 +54,9 @@ class RunLog:
     and a failure is recorded even when the cluster is what failed.
     """
 
-    def __init__(
-        self, spark: SparkSession, files: FileSystem, path: str, on_append: Callable[[str], None]
-    ):
+    def __init__(self, spark: SparkSession, files: FileSystem, path: str):
         self._spark = spark
         self._files = files
-        self._on_append = on_append
         self.path = path
 
     @contextmanager
@@ -81,6 +78,11 @@ class RunLog:
             return small_frame(self._spark, [], SCHEMA)
         return self._spark.read.schema(SCHEMA).json(self.path)
 
+    def as_query(self) -> str:
+        """SQL for a view that shows the log as it is whenever the view is asked."""
+        folder = as_glob(self._files.make_folder(self.path)).replace("`", "``")
+        return f"SELECT inline(array(from_json(value, '{SCHEMA}'))) FROM text.`{folder}`"
+
     def finished_sources(self, run_id: str) -> set[str]:
         """The sources that a run has already loaded."""
         if not self._files.exists(self.path):
@@ -94,6 +96,5 @@ class RunLog:
         line = json.dumps(asdict(entry), default=datetime.isoformat)
         try:
             self._files.create(f"{self.path}/{entry.id}.json", line + "\n")
-            self._on_append(self.path)
         except Exception:
             logger.warning("could not write the run log for %s", entry.source, exc_info=True)

@@ -8,29 +8,28 @@ table as it was, and years that a batch does not touch are neither read nor rewr
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.errors import InvalidBatch, KeyClash, WrongWriter
+from rollbook.errors import KeyClash, WrongWriter
 from rollbook.filesystem import FileSystem
-from rollbook.operators.columns import conform
-from rollbook.operators.constraints import check_keys, orphan_values
+from rollbook.operators.columns import conform, stack
+from rollbook.operators.constraints import check_keys, with_stored_key
+from rollbook.operators.lookup import few
 from rollbook.operators.merge import overlay
 from rollbook.session import scratch_folder
 from rollbook.warehouse import run_log
 from rollbook.warehouse.listing import Listings
-from rollbook.warehouse.tables import STAGING, STAR_SCHEMA, WAREHOUSE, Table
-from rollbook.warehouse.versions import (
-    FIRST_VERSION,
-    Change,
-    Receipt,
-    TableFolder,
-    Version,
-    Written,
-)
+from rollbook.warehouse.rules import enforce_rules, fitted
+from rollbook.warehouse.tables import BATCH, STAGING, STAR_SCHEMA, STREAM, WAREHOUSE, Table
+from rollbook.warehouse.versions import FIRST_VERSION, Change, Receipt, TableFolder, Version
+
+# How long a query may go on with the state of a table that a load has since replaced.
+RETENTION = timedelta(hours=24)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Listener = Callable[[Table], None]
@@ -49,6 +48,14 @@ class Replaced(NamedTuple):
     inserted: DataFrame
 
 
+class Staged(NamedTuple):
+    """A batch that is on disk and has passed its checks, but is not yet part of the table."""
+
+    rows: DataFrame
+    folders: list[str]
+    row_count: int
+
+
 class Warehouse:
     """The tables stored under ``root``; without one, a new warehouse in the scratch folder."""
 
@@ -58,8 +65,7 @@ class Warehouse:
         self.files = FileSystem(spark, self.root)
         self._full_root = self.files.in_full(self.root)
         self.listings = Listings(spark, self.files, self._full_root)
-        log_folder = f"{self.root}/{STAGING}/{run_log.NAME}"
-        self.log = run_log.RunLog(spark, self.files, log_folder, self.listings.update_log)
+        self.log = run_log.RunLog(spark, self.files, f"{self.root}/{STAGING}/{run_log.NAME}")
 
     def exists(self) -> bool:
         return self.files.exists(f"{self.root}/{WAREHOUSE}")
@@ -78,14 +84,12 @@ class Warehouse:
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later loads do not disturb the returned rows.
 
-        With ``near``, only the years and parts in which such rows are stored.
+        With ``near``, only the years or days that such rows belong to.
         """
         folder = self.folder(table)
         version = folder.current()
-        folders = version.folders
-        if near is not None and folders:
-            folders = version.folders_at(folder.places_of(version, near))
-        return folder.scan(version.columns, folders).drop(*{*version.private} - {*table.private})
+        folders = version.folders if near is None else version.folders_for(near)
+        return folder.scan(version, folders).drop(*{*version.private} - {*table.private})
 
     def on_change(self, name: str, listener: Listener) -> None:
         """Call ``listener`` with each table that any job of this application goes on to load here.
@@ -110,9 +114,9 @@ class Warehouse:
     def check_writer(self, table: Table, version: Version | None = None) -> None:
         """Refuse a stream over rows that batch loads stored, or the reverse: both would count."""
         version = version or self.folder(table).current()
-        if (version.folders or version.parts) and bool(version.parts) != bool(table.parts):
-            owner = "a stream" if version.parts else "batch loads"
-            raise WrongWriter(f"{table.name} is fed by {owner}, and takes no other writer")
+        is_unclaimed = version.writer == BATCH and not version.folders
+        if (version.writer == STREAM) != (table.writer == STREAM) and not is_unclaimed:
+            raise WrongWriter(f"{table.name} is fed by {version.writer}, and takes no other writer")
 
     def upsert(
         self,
@@ -134,37 +138,32 @@ class Warehouse:
             before = change.before
             if before.has_applied(receipt):
                 return 0
-            key = list(before.key)
-            if not key:
+            if not before.key:
                 raise ValueError(f"{table.name} has no key to upsert by")
-            incoming, row_count = self._write_checked(change, table, batch)
+            staged = self._stage(change, table, batch)
             if inspect:
-                inspect(incoming.rows)
-            if not row_count:
+                inspect(staged.rows)
+            if staged.row_count:
+                touched = _folders_with_keys_of(change, staged)
+                change.publish(_merged(change, touched, staged, combine), touched, [receipt])
+            else:
                 change.publish(receipts=[receipt])
-                return 0
-            touched = change.folders_with_keys_of(incoming)
-            added = _merged(change, touched, incoming, combine) if touched else incoming.folders
-            change.publish(added, touched, [receipt])
-        return row_count
+        return staged.row_count
 
     def replace_matching(
         self, table: Table, scope: DataFrame, batch: DataFrame, on: Sequence[str] = ()
     ) -> int:
         """Delete the stored rows that match a row of ``scope`` and insert the batch instead.
 
-        Rows match ``on`` some columns, or on all of the scope's. It must have those that say in
-        which year and part such rows are stored.
+        Rows match ``on`` some columns, or on all of the scope's. It must have the column by which
+        the table is partitioned.
         """
         with self.change(table) as change:
-            incoming, row_count = self._write_checked(change, table, batch)
-            touched = change.folders_holding(scope, incoming)
-            added = incoming.folders
-            if touched:
-                untouched = change.stored(touched).join(scope, [*on] or scope.columns, "left_anti")
-                added = [*added, *change.write(untouched).folders]
-            change.publish(added, touched)
-        return row_count
+            staged = self._stage(change, table, batch)
+            touched = change.before.folders_for(scope)
+            staying = change.read(touched).join(scope, [*on] or scope.columns, "left_anti")
+            change.publish(_together(change, staying if touched else None, staged), touched)
+        return staged.row_count
 
     def replace_years(
         self,
@@ -172,34 +171,32 @@ class Warehouse:
         batch: DataFrame,
         *,
         set_aside: Callable[[DataFrame], None] | None = None,
-        key_spans_years: bool = True,
     ) -> Replaced:
         """Replace every school year that the batch has rows for; null counts as one year.
 
         A row whose key is stored under a year that stays refuses the batch. With ``set_aside``,
-        such rows are handed to it with that ``stored_year`` instead, and the rest is loaded. With
-        ``key_spans_years=False``, the key need only be unique within the batch.
+        such rows are handed to it with that ``stored_year`` instead, and the rest is loaded.
         """
-        if not table.by_year or table.columns.get("school_year") != "int":
+        if table.partition != "school_year" or table.columns["school_year"] != "int":
             raise ValueError(f"{table.name} does not have a folder for each integer year")
         with self.change(table) as change:
-            incoming, row_count = self._write_checked(change, table, batch, needs=["school_year"])
-            touched = change.before.folders_of(incoming.years)
-            staying = sorted({*change.before.folders} - {*touched})
-            if key_spans_years and table.key and row_count and staying:
-                clashing = _clashing(incoming.rows, change.stored(staying), table.key)
+            rows, added, row_count = self._stage(change, table, batch, needs=["school_year"])
+            before, key = change.before, list(table.key)
+            touched = before.folders_beside(added)
+            staying = sorted({*before.folders} - {*touched})
+            if key and row_count and staying:
+                held = change.read(staying).selectExpr(*key, "school_year AS stored_year")
+                clashing = with_stored_key(rows, held, key)
                 if clashes := clashing.count():
                     if not set_aside:
                         problem = f"{clashes} rows whose key is stored under another year"
                         raise KeyClash(f"{table.name} refuses {problem}", row_count)
                     set_aside(clashing)
-                    rest = incoming.rows.join(
-                        clashing.select(*table.key), [*table.key], "left_anti"
-                    )
-                    incoming, row_count = change.write(rest), row_count - clashes
-            change.publish(incoming.folders, touched)
-        deleted = change.stored(touched)
-        return Replaced(deleted.count() if touched else 0, row_count, deleted, incoming.rows)
+                    added = change.write(rows.join(few(clashing, clashes), key, "left_anti"))
+                    row_count -= clashes
+            change.publish(added, touched)
+        deleted, inserted = (self.folder(table).scan(before, own) for own in (touched, added))
+        return Replaced(deleted.count() if touched else 0, row_count, deleted, inserted)
 
     def append(self, table: Table, rows: DataFrame, *receipts: Receipt) -> None:
         """Add rows to a table without a key; columns that are new to it are added too.
@@ -207,38 +204,43 @@ class Warehouse:
         A receipt seen before makes this a no-op.
         """
         with self.change(table) as change:
+            self.check_writer(table, change.before)
             if change.before.key:
                 raise ValueError(f"{table.name} has a key, so it takes upserts, not appends")
             if not any(map(change.before.has_applied, receipts)):
                 columns = dict(change.before.columns)
                 columns |= {name: sql_type for name, sql_type in rows.dtypes if name not in columns}
-                added = change.write(conform(rows, columns)).folders
-                change.publish(added, receipts=receipts, columns=columns)
+                change.declare(columns=columns)
+                change.publish(change.write(conform(rows, columns)), receipts=receipts)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, with whatever columns they have, the whole content of the table."""
         with self.change(table) as change:
+            change.declare(columns=dict(rows.dtypes))
             written = change.write(rows)
-            if change.before.key:
-                check_keys(written.rows, change.before.key).enforce(table.name)
-            change.publish(written.folders, change.before.folders, columns=dict(rows.dtypes))
+            if key := change.before.key:
+                check_keys(change.read(written, change.after.columns), key).enforce(table.name)
+            change.publish(written, change.before.folders)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered into well-sized files."""
         with self.change(table) as change:
-            rows = change.stored(change.before.folders)
-            by_year = ["school_year"] if "school_year" in rows.columns else []
-            written = change.write(rows.hint("rebalance", *by_year))
-            change.publish(written.folders, change.before.folders)
+            before = change.before
+            rows = change.read(before.folders)
+            if not (before.buckets or before.is_by_day):
+                rows = rows.hint("rebalance", *filter(None, [before.partition]))
+            change.publish(change.write(rows), before.folders)
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Data folders that the table no longer uses, for a retention job to expire.
+    def expire(self, table: Table, retention: timedelta = RETENTION) -> list[str]:
+        """Give up the states of a table that were superseded more than ``retention`` ago.
 
-        They are not removed here, because a report that began earlier may still be reading them.
-        Ask while no load is running, since its unpublished folders would be listed too.
+        Their catalog entries are dropped. Returns the data folders that no later state uses, for a
+        retention job to remove. Ask while no load is running, since its unpublished folders would
+        be listed too.
         """
         folder = self.folder(table)
-        in_use = set(folder.current().folders)
+        in_use = {name for version in folder.in_use(retention) for name in version.folders}
+        self.listings.expire(folder, retention)
         partly_used = {str(parent) for name in in_use for parent in PurePosixPath(name).parents}
 
         def unused(above: str) -> Iterator[str]:
@@ -250,52 +252,62 @@ class Warehouse:
 
         return list(unused(""))
 
-    def _write_checked(
+    def _stage(
         self, change: Change, table: Table, batch: DataFrame, needs: Sequence[str] = ()
-    ) -> tuple[Written, int]:
-        """Stage a batch and enforce the table's rules on it; returns it with its size."""
-        before, offered = change.before, batch.columns
+    ) -> Staged:
+        """Write a batch and enforce the table's rules on it.
+
+        For a table that goes by day it is kept in one folder, as the days are written only once,
+        together with their stored rows.
+        """
+        before = change.before
         self.check_writer(table, before)
-        unknown = [name for name in offered if name not in before.columns]
-        if unknown:
-            raise InvalidBatch(f"{table.name} has no columns {', '.join(unknown)}; migrate it")
-        absent = [name for name in (*before.key, *table.required, *needs) if name not in offered]
-        if absent:
-            raise InvalidBatch(f"{table.name} needs the columns {', '.join(absent)}")
-
-        incoming = change.write(conform(batch, before.columns))
-        check = check_keys(incoming.rows, before.key, table.required)
-        check.enforce(table.name)
-        for column, parent in table.parents.items():
-            if column in offered:
-                orphan = orphan_values(incoming.rows, self.read(parent), column).first()
-                if orphan:
-                    problem = f"{column} {orphan[column]}, which is not in {parent.name}"
-                    raise InvalidBatch(f"{table.name} refuses {problem}", check.rows)
-        return incoming, check.rows
-
-
-def _clashing(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose key is stored, each with that row's ``stored_year``."""
-    # Years hardly overlap in time, so this lets Parquet skip nearly all of the stored ones.
-    for day in (name for name, sql_type in batch.dtypes if name in key and sql_type == "date"):
-        span = batch.selectExpr(f"unix_date(min({day}))", f"unix_date(max({day}))").first()
-        first, last = (F.date_from_unix_date(F.lit(number)) for number in span)
-        stored = stored.where(F.col(day).between(first, last))
-    shared = stored.join(batch.select(*key), [*key], "left_semi").groupBy(*key)
-    return batch.join(shared.agg(F.min("school_year").alias("stored_year")), [*key])
+        as_stored = replace(table, columns=before.columns, key=before.key)
+        batch = fitted(batch, as_stored, needs)
+        folders = change.write(batch, flat=before.is_by_day)
+        rows = change.read(folders, dict(batch.dtypes))
+        return Staged(rows, folders, enforce_rules(rows, as_stored, self.read))
+
+
+def _folders_with_keys_of(change: Change, staged: Staged) -> list[str]:
+    """The folders of the batch's partitions, and of any other that holds one of its keys."""
+    before = change.before
+    if before.is_by_day:
+        own = before.folders_for(staged.rows)
+    else:
+        own = before.folders_beside(staged.folders)
+    others = sorted({*before.folders} - {*own})
+    if before.partition in before.key or not others:
+        return own
+    return own + before.folders_for(change.read(others).join(staged.rows, [*before.key], "semi"))
 
 
 def _merged(
-    change: Change, touched: Sequence[str], incoming: Written, combine: Combine | None
+    change: Change, touched: Sequence[str], staged: Staged, combine: Combine | None
 ) -> list[str]:
     """Write what takes the place of the touched folders after an upsert; returns its folders."""
-    stored, batch, key = change.stored(touched), incoming.rows, list(change.before.key)
-    untouched = stored.join(batch, key, "left_anti")
+    if not touched:
+        return _together(change, None, staged)
+    before, stored, batch = change.before, change.read(touched), staged.rows
+    key = list(before.key)
+    # Bucket meets bucket, and each task writes the one that it has read.
+    keys = batch.select(key).hint("merge") if before.buckets else batch.select(key)
+    untouched = stored.join(keys, key, "left_anti")
     if combine:
-        combined = combine(stored.join(batch, key, "left_semi"), batch)
-        return change.write(untouched.unionByName(conform(combined, change.before.columns))).folders
+        combined = conform(combine(stored.join(keys, key, "left_semi"), batch), before.columns)
+        if before.buckets:
+            combined = combined.repartition(before.buckets, *key)
+        return change.write(untouched.unionByName(combined), in_buckets=True)
     if len(batch.columns) < len(stored.columns):
-        return change.write(overlay(stored, batch, key)).folders
-    # Whole rows are published as they were staged, so the batch is written only once.
-    return [*incoming.folders, *change.write(untouched).folders]
+        return change.write(overlay(stored, batch, key), in_buckets=True)
+    return _together(change, untouched, staged)
+
+
+def _together(change: Change, staying: DataFrame | None, staged: Staged) -> list[str]:
+    """The folders that hold both the stored rows that stay, if there are any, and the batch."""
+    parts = [] if staying is None else [staying]
+    if change.before.is_by_day:
+        return change.write(stack([*parts, staged.rows]))
+    # The batch is published as it was staged, so it is written only once.
+    rewritten = (name for rows in parts for name in change.write(rows, in_buckets=True))
+    return [*staged.folders, *rewritten]

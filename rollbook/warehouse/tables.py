@@ -15,6 +15,11 @@ from rollbook.assessments import (
 STAGING = "staging"
 WAREHOUSE = "warehouse"
 
+# Who writes a table. One that a stream has handed over never goes back to a stream.
+BATCH = "batch loads"
+STREAM = "a stream"
+HANDED_OVER = "batch loads since its stream handed it over"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -28,8 +33,11 @@ class Table:
         defaults: for a column, the value that stored rows get when a migration adds it.
         retired: columns that a migration removes.
         by_year: whether the table is partitioned by its ``school_year``, if it has one.
-        parts: for a table that a stream feeds, the SQL expression by which it is partitioned
-            further, so that a delivery rewrites little.
+        by_day: a date column by which a stream's table is partitioned instead, so that a delivery
+            rewrites little.
+        bucketed: whether a table with a key, unless it goes by day, is bucketed by that key.
+            An upsert then finds the stored rows without shuffling them.
+        writer: what kind of job feeds the table.
         private: columns that a stream keeps for itself and that readers do not see.
     """
 
@@ -42,9 +50,20 @@ class Table:
     retired: tuple[str, ...] = ()
     namespace: str = WAREHOUSE
     by_year: bool = True
-    parts: str | None = None
+    by_day: str | None = None
+    bucketed: bool = True
+    writer: str = BATCH
     private: tuple[str, ...] = ()
 
+    @property
+    def partition(self) -> str | None:
+        has_years = self.by_year and "school_year" in self.columns
+        return self.by_day or ("school_year" if has_years else None)
+
+    @property
+    def is_bucketed(self) -> bool:
+        return self.bucketed and bool(self.key) and not self.by_day
+
     def types(self, *names: str) -> dict[str, str]:
         """The types of some of the columns."""
         return {name: self.columns[name] for name in names}
@@ -53,14 +72,10 @@ class Table:
         """The same table with further columns."""
         return replace(self, columns={**self.columns, **columns})
 
-    def streamed(self, parts: str, **private: str) -> "Table":
-        """The same table as a stream writes it: in ``parts``, and with columns of its own."""
-        return replace(self.extended(**private), parts=parts, private=tuple(private))
-
-
-def buckets_of(*names: str, count: int = 32) -> str:
-    """The ``parts`` of a streamed table that has no day to go by."""
-    return f"pmod(xxhash64({', '.join(names)}), {count})"
+    def streamed(self, by_day: str | None = None, **private: str) -> "Table":
+        """The same table as a stream writes it, perhaps with columns of its own."""
+        extended = self.extended(**private)
+        return replace(extended, by_day=by_day, writer=STREAM, private=tuple(private))
 
 
 def alike(sql_type: str, names: Iterable[str] | str) -> dict[str, str]:
@@ -72,7 +87,9 @@ def _standing(prefix: str = "") -> dict[str, str]:
     return {f"{prefix}class_rank": "int", f"{prefix}quartile": "smallint"}
 
 
-SCHOOLS = Table("dim_schools", {"school_id": "int", "school_name": "string"}, key=("school_id",))
+SCHOOLS = Table(
+    "dim_schools", {"school_id": "int", "school_name": "string"}, key=("school_id",), bucketed=False
+)
 
 STUDENTS = Table(
     "dim_students",
@@ -124,6 +141,8 @@ ATTENDANCE = Table(
     },
     key=("local_id", "date"),
     required=("school_year", *ATTENDANCE_COUNTS),
+    # Whole years are replaced, so there is no merge that buckets would help.
+    bucketed=False,
 )
 
 # Students leave and come back, so a spell has no key.

@@ -2,20 +2,22 @@
 
 Overwriting partitions in place can stop half way, and destroys the rows that a merge is still
 reading. So Spark writes each load to a new folder, and one small JSON file then names the
-folders that make up the table::
+partitions that make up the table::
 
     fact_wida/data/load=3f9c.../year_folder=24-25/part-*.parquet
     fact_wida/versions/0000000002.json
 
-Readers follow the last version file. Whatever a stopped load leaves behind is named by no
-version and is never read. A table has one writer at a time. One that a stream feeds has a
-further level of folders, ``part_folder=...``.
+Readers follow the last version file. Whatever a stopped load leaves behind is named by no version
+and is never read. A table has one writer at a time. Partitions and buckets are Spark's own.
 """
 
 import json
+import time
+import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 from rollbook.errors import WriteConflict
 from rollbook.filesystem import FileSystem, OwnFolder, as_glob
 from rollbook.operators.columns import stack
-from rollbook.warehouse.tables import Table
+from rollbook.warehouse.tables import BATCH, Table
+
+BUCKETS_CONF = "spark.rollbook.buckets"
 
 _VERSION_FILE = "{:010d}.json"
 FIRST_VERSION = _VERSION_FILE.format(1)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NO_PARTITION = "none"
 
 
 class Receipt(NamedTuple):
@@ -38,13 +43,6 @@ class Receipt(NamedTuple):
     delivery: str
 
 
-class Place(NamedTuple):
-    """The year and the part that name a data folder, as far as any do."""
-
-    year: str | None
-    part: str | None
-
-
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that is not stored yet."""
@@ -54,8 +52,11 @@ class Version:
     key: Sequence[str]
     folders: Sequence[str] = ()
     receipts: Mapping[str, str] = field(default_factory=dict)
-    parts: str | None = None
+    partition: str | None = None
+    buckets: int = 0
+    writer: str = BATCH
     private: Sequence[str] = ()
+    published_at: float = 0
 
     @property
     def public(self) -> list[str]:
@@ -63,56 +64,48 @@ class Version:
 
     @property
     def schema(self) -> str:
-        return _schema(self.columns)
-
-    def has_applied(self, receipt: Receipt | None) -> bool:
-        return receipt is not None and self.receipts.get(receipt.writer) == receipt.delivery
-
-    def folders_of(self, years: Collection[str | None]) -> list[str]:
-        return [folder for folder in self.folders if year_of(folder) in years]
-
-    def folders_at(self, places: Collection[Place]) -> list[str]:
-        return [folder for folder in self.folders if place_of(folder) in places]
-
-
-class Written(NamedTuple):
-    """Rows that are on disk but not yet part of the table."""
-
-    rows: DataFrame
-    folders: list[str]
+        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
     @property
-    def years(self) -> set[str | None]:
-        return {year_of(folder) for folder in self.folders}
+    def is_by_day(self) -> bool:
+        return self.partition not in (None, "school_year")
 
     @property
-    def places(self) -> set[Place]:
-        return set(map(place_of, self.folders))
-
-
-def place_of(folder: str) -> Place:
-    levels = dict(level.split("=") for level in folder.split("/"))
-    names = levels.get("year_folder"), levels.get("part_folder")
-    return Place(*(None if name == _NULL_FOLDER else name for name in names))
+    def level(self) -> str:
+        """The name under which folders show the ``partition`` column."""
+        return "day_folder" if self.is_by_day else "year_folder"
 
+    @property
+    def folder_name(self) -> str:
+        """The expression that picks a row's partition.
 
-def year_of(folder: str) -> str | None:
-    return place_of(folder).year
+        Some sources hold free text as their year. Text that makes no safe folder name shares the
+        folder that Spark gives to null.
+        """
+        if self.columns.get(self.partition) != "string":
+            return self.partition or "NULL"
+        return r"CASE WHEN school_year RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
 
+    def has_applied(self, receipt: Receipt | None) -> bool:
+        return receipt is not None and self.receipts.get(receipt.writer) == receipt.delivery
 
-def _year_folder(sql_type: str) -> str:
-    """The expression that picks a row's folder.
+    def folders_beside(self, others: Iterable[str]) -> list[str]:
+        """The folders of the same partitions as some that are not published yet."""
+        partitions = set(map(partition_of, others))
+        return [folder for folder in self.folders if partition_of(folder) in partitions]
 
-    Some sources hold free text as their year. Text that makes no safe folder name shares the
-    folder that Spark gives to null.
-    """
-    if sql_type != "string":
-        return "school_year"
-    return r"CASE WHEN school_year RLIKE r'^\d{2,4}(-\d{2,4})?\z' THEN school_year END"
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that rows like these belong to."""
+        if not (self.partition and self.folders):
+            return list(self.folders)
+        names = rows.selectExpr(f"string({self.folder_name})").distinct()
+        partitions = {name for (name,) in names.collect()}
+        return [folder for folder in self.folders if partition_of(folder) in partitions]
 
 
-def _schema(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+def partition_of(folder: str) -> str | None:
+    name = folder.partition("/")[2].partition("=")[2]
+    return None if name in ("", _NULL_FOLDER) else name
 
 
 class TableFolder:
@@ -125,49 +118,57 @@ class TableFolder:
         self.data = f"{root}/{table.namespace}/{table.name}/data"
         self.versions = f"{root}/{table.namespace}/{table.name}/versions"
 
+    def declared(self) -> Version:
+        """The table as it would be created now; by default with a bucket for every core."""
+        table, cores = self.table, self.spark.sparkContext.defaultParallelism
+        buckets = int(self.spark.conf.get(BUCKETS_CONF, str(cores))) if table.is_bucketed else 0
+        layout = {"partition": table.partition, "buckets": buckets, "writer": table.writer}
+        return Version(0, {**table.columns}, table.key, private=table.private, **layout)
+
     def current(self) -> Version:
         latest = self.files.last_match(self.versions, "*.json")
-        if latest is None:
-            table = self.table
-            return Version(
-                0, {**table.columns}, table.key, parts=table.parts, private=table.private
-            )
-        return Version(**json.loads(self.files.read_bytes(latest.path)))
-
-    def scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
-        """The rows in some data folders. A filter on ``school_year`` prunes whole folders."""
+        return self._version(latest.path) if latest else self.declared()
+
+    def in_use(self, retention: timedelta) -> Iterator[Version]:
+        """The versions that a query may be reading if it began at most ``retention`` ago."""
+        version, since = self.current(), time.time() - retention.total_seconds()
+        yield version
+        while version.published_at > since:
+            earlier = f"{self.versions}/{_VERSION_FILE.format(version.number - 1)}"
+            yield (version := self._version(earlier) if version.number > 1 else self.declared())
+
+    def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows in some data folders. Spark prunes them by a filter on the partition column."""
         if not folders:
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+            columns = version.columns.items()
+            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns)
             return self.spark.range(0).selectExpr(*nulls)
-        schema = _schema(columns)
-        by_year = [as_glob(f"{self.data}/{folder}") for folder in folders if year_of(folder)]
-        others = [as_glob(f"{self.data}/{folder}") for folder in folders if not year_of(folder)]
-        scans = []
-        if by_year:
-            partitioned = f"{schema}, load string, year_folder {columns['school_year']}"
-            rows = self.spark.read.schema(partitioned).option("basePath", self.data)
-            rows = rows.parquet(*by_year).withColumn("school_year", F.expr("year_folder"))
-            scans.append(rows.drop("load", "year_folder", "part_folder"))
-        if others:
-            scans.append(self.spark.read.schema(schema).parquet(*others))
+        named = [as_glob(f"{self.data}/{folder}") for folder in folders if partition_of(folder)]
+        rest = [as_glob(f"{self.data}/{folder}") for folder in folders if not partition_of(folder)]
+        scans = [self.spark.read.schema(version.schema).parquet(*rest)] if rest else []
+        if named:
+            levels = f"load string, {version.level} {version.columns[version.partition]}"
+            reader = self.spark.read.schema(f"{version.schema}, {levels}")
+            rows = reader.option("basePath", self.data).parquet(*named)
+            rows = rows.withColumn(version.partition, F.col(version.level))
+            scans.append(rows.drop("load", version.level))
         return stack(scans)
 
-    def levels(self, version: Version, columns: Mapping[str, str]) -> dict[str, str]:
-        """For each level of folders, the expression that picks one for a row with these columns."""
-        levels = {}
-        if self.table.by_year and "school_year" in columns:
-            levels["year_folder"] = _year_folder(columns["school_year"])
-        if version.parts:
-            levels["part_folder"] = version.parts
-        return levels
-
-    def places_of(self, version: Version, rows: DataFrame) -> set[Place]:
-        """Where in the table rows like these are stored."""
-        if not (levels := self.levels(version, version.columns)):
-            return {Place(None, None)}
-        names = (f"string({levels.get(level, 'NULL')})" for level in ("year_folder", "part_folder"))
-        places = rows.selectExpr(*names).toDF(*Place._fields).distinct()
-        return {Place(*row) for row in places.collect()}
+    def register(self, name: str, version: Version, folders: Sequence[str]) -> None:
+        """Make folders an external table of the catalog. Dropping one removes no file."""
+        data, key = self.files.make_folder(self.data), ", ".join(version.key)
+        buckets = f"CLUSTERED BY ({key}) INTO {version.buckets} BUCKETS" if version.buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({version.schema}) USING parquet PARTITIONED BY"
+            f" ({version.level} string, folder_no int) {buckets} LOCATION {_literal(data)}"
+        )
+        if folders:
+            partitions = " ".join(
+                f"PARTITION ({version.level} = '{partition_of(folder) or NO_PARTITION}',"
+                f" folder_no = {number}) LOCATION {_literal(f'{data}/{folder}')}"
+                for number, folder in enumerate(folders)
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -176,84 +177,99 @@ class TableFolder:
         try:
             yield change
         except Exception:
-            change.discard_unpublished()
+            change.clean_up()
             raise
-        change.discard_unpublished()
+        change.clean_up()
+
+    def _version(self, path: str) -> Version:
+        return Version(**json.loads(self.files.read_bytes(path)))
 
 
 class Change:
-    """The step from one version of a table, ``before``, to the next."""
+    """The step from one version of a table, ``before``, to the next, ``after``."""
 
     def __init__(self, folder: TableFolder):
         self._folder = folder
         self._unpublished: list[OwnFolder] = []
-        self.before = folder.current()
+        self._entries = ExitStack()
+        self.before = self.after = folder.current()
         self.is_published = False
 
-    def stored(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that some of the table's folders hold before the change."""
-        return self._folder.scan(self.before.columns, folders)
-
-    def folders_holding(self, rows: DataFrame, incoming: Written) -> list[str]:
-        """The folders in which rows like these, or like the incoming ones, are stored."""
-        if not self.before.folders:
-            return []
-        return self.before.folders_at(incoming.places | self._folder.places_of(self.before, rows))
-
-    def folders_with_keys_of(self, incoming: Written) -> list[str]:
-        """The folders that take the incoming rows, and any other that holds one of their keys."""
-        before, key = self.before, list(self.before.key)
-        own, parts = before.folders_at(incoming.places), {part for _, part in incoming.places}
-        others = [name for name in {*before.folders} - {*own} if place_of(name).part in parts]
-        if "school_year" in key or not others:
-            return own
-        return self.folders_holding(
-            self.stored(others).join(incoming.rows, key, "left_semi"), incoming
-        )
-
-    def write(self, rows: DataFrame) -> Written:
-        """Write rows to a new folder, which no reader sees yet."""
-        files, columns = self._folder.files, dict(rows.dtypes)
-        load = files.new_folder(f"{self._folder.data}/load=")
+    def declare(self, **changes: object) -> None:
+        """Give the table other columns or another layout, for what is written from here on."""
+        self.after = replace(self.after, **changes)
+
+    def read(self, folders: Sequence[str], columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The rows in stored or newly written folders, for use until the change ends.
+
+        Spark knows buckets only through its catalog, so bucketed ones are listed there meanwhile.
+        """
+        version = replace(self.before, columns=columns or self.before.columns)
+        if not (version.buckets and folders):
+            return self._folder.scan(version, folders)
+        self._folder.register(name := self._new_entry(), version, folders)
+        return self._folder.spark.table(name).drop(version.level, "folder_no")
+
+    def write(self, rows: DataFrame, *, flat: bool = False, in_buckets: bool = False) -> list[str]:
+        """Write rows to new folders, which no reader sees yet.
+
+        Args:
+            flat: to a single folder, without partitions.
+            in_buckets: the rows come straight from the table's buckets, so they need no shuffle.
+        """
+        files, layout = self._folder.files, self.after
+        load = files.new_folder(f"{files.in_full(self._folder.data)}/load=")
         self._unpublished.append(load)
-        if levels := self._folder.levels(self.before, columns):
-            rows = rows.selectExpr("*", *(f"{pick} AS {level}" for level, pick in levels.items()))
-            if self.before.parts:
-                rows = rows.hint("rebalance", *levels)
-            rows.write.partitionBy(*levels).parquet(load.path)
-            made = files.glob(load.path, "/".join(f"{level}=*" for level in levels))
-            folders = ["/".join(entry.path.split("/")[-1 - len(levels) :]) for entry in made]
+        levels = [layout.level] if layout.partition in rows.columns and not flat else []
+        if layout.buckets and not in_buckets:
+            rows = rows.repartition(layout.buckets, *layout.key)
+        if levels:
+            rows = rows.withColumn(layout.level, F.expr(layout.folder_name))
+            rows = rows.hint("rebalance", layout.level) if layout.is_by_day else rows
+        writer = rows.write.partitionBy(levels)
+        if layout.buckets:
+            writer = writer.bucketBy(layout.buckets, list(layout.key)).sortBy(list(layout.key))
+            writer.saveAsTable(self._new_entry(), "parquet", path=load.path)
         else:
-            rows.write.parquet(load.path)
-            folders = [load.name]
-        return Written(self._folder.scan(columns, folders), folders)
+            writer.parquet(load.path)
+        if not levels:
+            return [load.name]
+        return [f"{load.name}/{made.name}" for made in files.glob(load.path, f"{layout.level}=*")]
 
     def publish(
         self,
         add: Sequence[str] = (),
         remove: Collection[str] = (),
         receipts: Iterable[Receipt | None] = (),
-        **declared: object,
     ) -> None:
-        """Make the whole change visible at once, with newly ``declared`` columns, key or parts."""
+        """Make the whole change visible at once."""
         before, remove = self.before, set(remove)
-        after = replace(
-            before,
+        self.declare(
             number=before.number + 1,
             folders=[*(folder for folder in before.folders if folder not in remove), *add],
             receipts={**before.receipts, **dict(filter(None, receipts))},
-            **declared,
+            published_at=time.time(),
         )
         # From here on the version file may exist even if its write reports an error.
         added = {folder.partition("/")[0] for folder in add}
         self._unpublished = [load for load in self._unpublished if load.name not in added]
-        path = f"{self._folder.versions}/{_VERSION_FILE.format(after.number)}"
+        path = f"{self._folder.versions}/{_VERSION_FILE.format(self.after.number)}"
         try:
-            self._folder.files.create(path, json.dumps(asdict(after)))
+            self._folder.files.create(path, json.dumps(asdict(self.after)))
         except FileExistsError as error:
             raise WriteConflict(f"{self._folder.table.name} changed during the load") from error
         self.is_published = True
 
-    def discard_unpublished(self) -> None:
+    def clean_up(self) -> None:
+        self._entries.close()
         while self._unpublished:
             self._unpublished.pop().remove()
+
+    def _new_entry(self) -> str:
+        name = f"{self._folder.table.name}__load_{uuid.uuid4().hex[:12]}"
+        self._entries.callback(self._folder.spark.sql, f"DROP TABLE IF EXISTS {name}")
+        return name
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

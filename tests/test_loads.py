@@ -1,6 +1,7 @@
 """What loads do besides storing rows, and what a second load does. All rows are made up."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import staging, tables
 from rollbook.warehouse.views import publish_views, students_accountability
-from tests.support import land, rows_of
+from tests.support import land, rows_of, work_done
 
 
 @pytest.fixture
@@ -93,6 +94,30 @@ def test_attendance_replaces_only_its_year_and_reports_it(loader, warehouse):
     assert counts == {"rows_deleted": 2, "rows_inserted": 1, "no_date": 1, "passed": 2}
 
 
+def test_attendance_and_enrollment_are_counted_in_their_only_scan(spark, loader, warehouse):
+    mark = {"suniq": 1, "ddate": datetime(2026, 1, 6), "school_year": 2026}
+    marks = loader(extracts.MARKS, *[mark] * 997, *[mark | {"suniq": None}] * 3)
+    spell = {"local_id": 1, "school_year": 2026}
+    spells = loader(extracts.SPELLS, *[spell] * 99, spell | {"membership": Decimal(160)})
+
+    with work_done(spark) as on_marks:
+        marks.attendance()
+    assert last_counts(warehouse) == {"passed": 997, "no_id": 3, "rows_inserted": 1}
+    with work_done(spark) as on_spells:
+        spells.enrollment()
+    assert last_counts(warehouse) == {"full_year_rows": 1, "rows_inserted": 100}
+
+    # Each load reads its source once, and what it has staged once to check it.
+    assert (on_marks["inputRecords"], on_spells["inputRecords"]) == (1000 + 1, 100 + 100)
+
+
+def test_a_year_without_rows_is_counted_as_none(loader, warehouse):
+    loader(extracts.MARKS).attendance()
+    loader(extracts.SPELLS, {"school_year": 2020}).enrollment()
+
+    assert rows_of(warehouse.log.read(), "status", "row_count") == [("success", 0)] * 2
+
+
 def test_a_day_stored_under_another_year_is_refused_or_quarantined(loader, warehouse):
     old = {"suniq": 1, "ddate": datetime(2025, 1, 6), "school_year": 2025}
     wrong, right = old | {"school_year": 2026}, old | {"suniq": 2, "school_year": 2026}

@@ -1,6 +1,6 @@
 """The nightly refresh, and reading the warehouse that it leaves."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -120,6 +120,30 @@ def test_the_catalog_shows_each_load_to_other_sessions(spark, warehouse):
     assert warehouse.read(tables.ENROLLMENT).count() == 3
 
 
+def test_a_planned_query_outlives_later_loads_until_its_state_expires(spark, warehouse):
+    def load(*ids):
+        spells = frame(spark, "local_id long, school_year int", [(n, 2026) for n in ids])
+        warehouse.replace_years(tables.ENROLLMENT, spells)
+        warehouse.upsert(tables.STUDENTS, spells.selectExpr("local_id", "true AS is_active"))
+
+    def entries():
+        return spark.sql("SHOW TABLES IN west_staging LIKE 'fact_enrollment__v*'").count()
+
+    load(1)
+    publish_to_catalog(warehouse, "west_")
+    reader, names = spark.newSession(), ("fact_enrollment", "v_students_accountability")
+    planned = [reader.sql(f"SELECT local_id FROM west_warehouse.{name}") for name in names]
+
+    load(2, 3)
+    load(4, 5, 6)
+    warehouse.listings.update_table(warehouse.folder(tables.ENROLLMENT))
+
+    assert warehouse.expire(tables.ENROLLMENT) == [] and entries() == 3
+    assert [rows_of(query) for query in planned] == [[(1,)], [(1,)]]
+    assert len(warehouse.expire(tables.ENROLLMENT, timedelta(0))) == 2 and entries() == 1
+    assert [reader.table(f"west_warehouse.{name}").count() for name in names] == [3, 6]
+
+
 def test_a_warehouse_leaves_names_alone_that_another_has_taken_over(spark, warehouse):
     publish_to_catalog(warehouse, "east_")
     publish_to_catalog(Warehouse(spark), "east_")

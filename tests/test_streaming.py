@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 
 from rollbook import cli
-from rollbook.errors import WrongWriter
-from rollbook.plans.jobs import backfill_attendance
+from rollbook.errors import WriteConflict, WrongWriter
+from rollbook.plans.jobs import backfill_attendance, load_attendance_daily, load_students
 from rollbook.sources import extracts
 from rollbook.streaming import attendance, scores, students
 from rollbook.streaming.deliveries import arrivals
-from rollbook.streaming.jobs import start_stream
+from rollbook.streaming.jobs import retire_streams, start_stream
 from rollbook.warehouse import tables
 from rollbook.warehouse.store import Warehouse
+from rollbook.warehouse.versions import Change
 from tests.support import frame, land, rows_of
 
 
@@ -86,7 +87,7 @@ def test_a_delivery_reads_and_rewrites_only_its_own_day(stream, warehouse):
 
     after = set(table.current().folders)
     assert len(others) == 2 and before & after == others and len(after) == 3
-    assert rows_of(table.scan(tables.ATTENDANCE.columns, [*after - others]), "periods") == [(2,)]
+    assert rows_of(table.scan(table.current(), [*after - others]), "periods") == [(2,)]
 
 
 def test_a_stream_takes_years_to_come_and_hides_its_own_columns(stream, warehouse):
@@ -109,6 +110,61 @@ def test_a_table_takes_either_a_stream_or_batch_loads(spark, tmp_path, stream, w
         start_stream(spark, "attendance", str(tmp_path), other)
 
 
+def test_a_retired_stream_leaves_its_rows_to_the_batch_loads(spark, tmp_path, stream, warehouse):
+    marks = stream(extracts.MARKS, attendance.follow_daily_attendance)
+    marks.deliver(mark(2, school_year=2025), mark(3), mark(4))
+    streamed = rows_of(warehouse.read(tables.ATTENDANCE))
+
+    assert retire_streams(warehouse) == [tables.ATTENDANCE.name]
+    handed = warehouse.folder(tables.ATTENDANCE).current()
+    assert retire_streams(warehouse) == []
+    assert warehouse.folder(tables.ATTENDANCE).current() == handed
+    with pytest.raises(Exception, match="handed it over"):
+        marks.deliver(mark(5))
+    assert rows_of(warehouse.read(tables.ATTENDANCE)) == streamed
+
+    land(tmp_path, extracts.MARKS, [mark(9)])
+    load_attendance_daily(spark, str(tmp_path), warehouse.root)
+    stored = rows_of(warehouse.read(tables.ATTENDANCE), "school_year", "date")
+    assert stored == [(2025, date(2026, 3, 2)), (2026, date(2026, 3, 9))]
+
+
+def test_handing_over_a_dimension_rewrites_nothing(spark, tmp_path, stream, warehouse):
+    listed = {"exported_at": datetime(2026, 1, 1), "school_id": "104", "ell": "Y"}
+    exports = stream(extracts.STUDENT_EXPORTS, students.follow_students)
+    exports.deliver(listed | {"local_id": 1}, listed | {"local_id": 2})
+    files = warehouse.read(tables.STUDENTS).inputFiles()
+
+    assert cli.main(["retire", "students", "--warehouse", warehouse.root]) == 0
+
+    assert warehouse.read(tables.STUDENTS).inputFiles() == files
+    land(tmp_path, extracts.STUDENT_EXPORTS, [listed | {"local_id": 2, "ell": None}])
+    stored = load_students(spark, str(tmp_path), warehouse.root)
+    assert rows_of(stored, "local_id", "ell") == [(1, "Y"), (2, None)]
+
+
+def test_a_failed_hand_over_leaves_the_table_to_its_stream(stream, warehouse, monkeypatch):
+    marks = stream(extracts.MARKS, attendance.follow_daily_attendance)
+    marks.deliver(mark(2))
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Change, "publish")
+        retire_streams(warehouse)
+    marks.deliver(mark(2))
+
+    assert rows_of(warehouse.read(tables.ATTENDANCE), "periods") == [(2,)]
+
+
+def test_neither_a_delivery_under_way_nor_a_restart_outlasts_a_hand_over(tmp_path, stream, warehouse):
+    stream(extracts.MARKS, attendance.follow_daily_attendance)
+
+    with pytest.raises(WriteConflict), warehouse.change(attendance.LIVE_ATTENDANCE) as delivery:
+        retire_streams(warehouse)
+        delivery.publish()
+    with pytest.raises(WrongWriter, match="handed it over"):
+        attendance.follow_daily_attendance(None, warehouse, str(tmp_path))
+
+
 def test_an_alert_comes_with_the_third_day_and_can_move_earlier(stream, warehouse):
     marks = stream(extracts.MARKS, attendance.follow_absence_alerts)
 
@@ -188,7 +244,7 @@ def test_the_command_line_resumes_a_stream_and_tidies_after_it(tmp_path, warehou
         land(folder, extracts.MARKS, [mark(2)])
         assert cli.main(["follow", "attendance", "--input", str(tmp_path), *where]) == 0
 
-    assert cli.main(["tidy", *where, "--compact", tables.ATTENDANCE.name]) == 0
+    assert cli.main(["tidy", *where, "--keep-hours", "0", "--compact", tables.ATTENDANCE.name]) == 0
 
     days, expired = warehouse.read(tables.ATTENDANCE), capsys.readouterr().out.split()
     assert rows_of(days, "periods") == [(2,)] and len(expired) == 2

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidBatch, WriteConflict
+from rollbook.operators import lookup
 from rollbook.warehouse.ledgers import offer_batch, year_ledger
 from rollbook.warehouse.migrations import migrate
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import SCHOOLS, STUDENTS, Table
 from rollbook.warehouse.versions import Receipt
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, without_broadcasts, work_done
 
 COLUMNS = {"id": "int", "school_year": "string", "a": "int", "b": "int"}
 SCORES = Table("scores", COLUMNS, key=("id", "school_year"))
@@ -75,6 +77,53 @@ def test_other_years_are_neither_rewritten_nor_scanned(loaded, scores):
     assert "PartitionFilters: [isnotnull(year_folder" in plan
 
 
+@pytest.mark.parametrize("mode", ["whole rows", "some columns", "combined"])
+def test_an_upsert_shuffles_no_stored_row(spark, tmp_path, mode):
+    session = without_broadcasts(spark)
+    warehouse = Warehouse(session, str(tmp_path))
+
+    def rows(first, beyond, a):
+        return session.range(first, beyond).selectExpr("id", "'25-26' school_year", f"{a} a", "0 b")
+
+    def added_up(stored, later):
+        sums = F.expr("sum(a) AS a"), F.expr("sum(b) AS b")
+        return stored.unionByName(later).groupBy(*SCORES.key).agg(*sums)
+
+    warehouse.upsert(SCORES, rows(0, 50_000, a=1))
+    batch = rows(49_900, 50_100, a=2).drop("b" if mode == "some columns" else "")
+    with work_done(session) as work:
+        for _ in range(2):
+            warehouse.upsert(SCORES, batch, combine=added_up if mode == "combined" else None)
+
+    assert work["shuffleWriteRecords"] < 2000
+    changed = [(4, 100), (5, 100)] if mode == "combined" else [(2, 200)]
+    assert rows_of(warehouse.read(SCORES).groupBy("a").count()) == [(1, 49_900), *changed]
+    assert session.sql("SHOW TABLES LIKE 'scores*'").isEmpty()
+
+
+@pytest.mark.parametrize("few_keys", [lookup.FEW_KEYS, 0], ids=["broadcast", "too many for that"])
+def test_misdated_rows_send_no_year_through_a_shuffle(spark, tmp_path, monkeypatch, few_keys):
+    monkeypatch.setattr(lookup, "FEW_KEYS", few_keys)
+    session, columns = without_broadcasts(spark), {**SPELLS.columns, "day": "date"}
+    warehouse = Warehouse(session, str(tmp_path))
+    table, clashes = Table("days", columns, key=("id", "day"), bucketed=False), []
+
+    def days(ids, year, day):
+        return session.range(*ids).selectExpr("id", f"{year} school_year", f"DATE '{day}' day")
+
+    stored = days([20_000], 2024, "2024-01-08").union(days([20_000], 2025, "2025-01-08"))
+    warehouse.replace_years(table, stored.union(days([7, 8], 2025, "2026-01-08")))
+    batch = days([300], 2026, "2026-01-08").union(days([19_999, 20_001], 2026, "2024-01-08"))
+    with work_done(session) as work:
+        warehouse.replace_years(
+            table, batch, set_aside=lambda rows: clashes.extend(rows_of(rows, "id", "stored_year"))
+        )
+
+    assert clashes == [(7, 2025), (19_999, 2024)]
+    assert warehouse.read(table).count() == 40_001 + 300
+    assert (work["shuffleWriteRecords"] < 1000) == bool(few_keys)
+
+
 def test_a_key_without_the_year_can_move_between_years(warehouse, scores):
     table = replace(SCORES, key=("id",))
     warehouse.upsert(table, scores((1, "24-25", 1, 1), (2, "24-25", 2, 2)))
@@ -144,7 +193,7 @@ def test_leftovers_of_a_killed_load_are_never_read(loaded, scores):
         raise KeyboardInterrupt
 
     assert rows_of(loaded.read(SCORES)) == STORED
-    assert len(loaded.superseded_folders(SCORES)) == 1
+    assert len(loaded.expire(SCORES)) == 1
 
 
 def test_a_reader_keeps_the_version_it_opened(loaded, scores):
@@ -153,14 +202,16 @@ def test_a_reader_keeps_the_version_it_opened(loaded, scores):
     loaded.upsert(SCORES, scores((1, "25-26", 0, 0)))
 
     assert rows_of(opened) == STORED
-    assert [Path(path).name for path in loaded.superseded_folders(SCORES)] == ["year_folder=25-26"]
+    assert loaded.expire(SCORES) == []
+    expired = loaded.expire(SCORES, retention=timedelta(0))
+    assert [Path(path).name for path in expired] == ["year_folder=25-26"]
 
 
 def test_the_slower_of_two_writers_is_told(loaded, scores):
     with pytest.raises(WriteConflict), loaded.change(SCORES) as slower:
         written = slower.write(scores((8, "25-26", 0, 0)))
         loaded.upsert(SCORES, scores((9, "25-26", 0, 0)))
-        slower.publish(written.folders)
+        slower.publish(written)
 
     assert rows_of(loaded.read(SCORES)) == [*STORED, (9, "25-26", 0, 0)]
 
