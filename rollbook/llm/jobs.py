@@ -148,7 +148,7 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Each document's figures and verdict. Those labelled good are trusted, unless held out."""
     docs = read_table(spark, location, "documents")
     good = training_labels(spark, location).where("quality = 1")
-    log_ratios = quality.fit_log_ratios(docs, docs.join(good, "doc_id", "left_semi"))
+    log_ratios = quality.fit_log_ratios(docs, quality.trusted_documents(docs, good))
     return quality.judge_quality(docs, log_ratios)
 
 

@@ -44,6 +44,17 @@ class Rules:
     min_score: float = -0.1
 
 
+def trusted_documents(docs: DataFrame, ids: DataFrame, max_trusted: int = 1_000_000) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``, for a corpus whose good texts are labelled.
+
+    Of more than ``max_trusted`` ids a fixed random sample is taken. They are broadcast, so that the
+    texts stay where they are. Null ids and those of absent documents select nothing.
+    """
+    distinct = ids.select("doc_id").dropna().distinct()
+    sample = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi")
+
+
 def fit_log_ratios(
     raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 30.0
 ) -> list[int]:

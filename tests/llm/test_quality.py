@@ -8,7 +8,13 @@ from itertools import pairwise
 import pytest
 
 from rollbook.llm import jobs
-from rollbook.llm.quality import Rules, drop_low_quality, fit_log_ratios, judge_quality
+from rollbook.llm.quality import (
+    Rules,
+    drop_low_quality,
+    fit_log_ratios,
+    judge_quality,
+    trusted_documents,
+)
 from rollbook.session import materialize
 from tests.llm.corpora import assert_runs_in_the_jvm, corpus, prose, sample_table
 from tests.support import assert_same_rows, frame, rows_of, sample_extracts
@@ -103,6 +109,17 @@ def test_the_score_does_not_grow_with_the_length_and_a_tie_stays(spark):
     assert rows_of(judge_quality(docs, [-1001]), "kept") == [(False,)] * 2
 
 
+def test_trusted_ids_count_once_and_are_sampled_alike_however_they_are_stored(spark):
+    docs = corpus(spark, [(n, "text") for n in (None, *range(9))])
+    ids = frame(spark, "doc_id long", zip([None, 99, 1, 1, 2, 3, 4, 5]))
+
+    def chosen(ids, *bound):
+        return rows_of(trusted_documents(docs, ids, *bound), "doc_id")
+
+    assert chosen(ids) == [(1,), (2,), (3,), (4,), (5,)]
+    assert chosen(ids, 3) == chosen(ids.repartition(5), 3) and len(chosen(ids, 3)) in (2, 3)
+
+
 def test_without_texts_on_either_side_only_the_rules_decide(spark):
     some, none = corpus(spark, [(1, prose(1, 60))]), corpus(spark, [])
 
