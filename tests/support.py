@@ -64,7 +64,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    totals["jobs"] = len(jobs)
     for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
         figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
         for name in ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
