@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote
 
 import numpy as np
@@ -10,21 +10,24 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give the session a setting for the jobs of the block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the block's jobs hand text to Python in small batches. Results are not affected.
 
     An executor keeps several copies of the largest batch outside its heap, long after the task.
     """
-    usual = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, "4m")
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, usual)
+    return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def arrow_path(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -55,6 +58,25 @@ def end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`end_to_end`, as binary strings."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def split_words(
+    data: np.ndarray, borders: np.ndarray, in_word: np.ndarray
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of texts that lie end to end, and the offset at which each word ends."""
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[borders] = False
+    starts = np.flatnonzero(in_word & ~goes_on[:-1])
+    ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    words = as_strings(data[in_word], np.append(0, np.cumsum(ends - starts)))
+    return words.dictionary_encode(), ends
+
+
 def portions(values: pa.Array, size: int) -> Iterator[slice]:
     """Slices of non-null strings that hold about ``size`` bytes each, plus at most one string."""
     begins = end_to_end(values)[1][:-1]

@@ -1,62 +1,107 @@
 """Exact nearest neighbours among sparse vectors, by a block-max inverted index.
 
 Vectors are numbered and cut into blocks, and each term's postings record their largest weight in
-every block (Ding and Suel, SIGIR 2011). These maxima bound what a block can score for a query.
-Blocks are read from the highest bound down, until none is left that could reach the k-th score.
+every block (Ding and Suel, SIGIR 2011). These maxima bound what a block can score for a query. Each
+query reads the blocks from its highest bound down, until none is left that could reach its k-th
+score. Many queries are searched at once, and those that are at the same block read it together.
 """
 
+from typing import NamedTuple, Self
+
 import numpy as np
 
-from rollbook.llm.arrays import changes, ranges
+from rollbook.llm.arrays import ranges
+
+# Scores are compared in steps of this size, so that the order of their sums decides no tie.
+RESOLUTION = 2.0**-30
+# A term that one vector in so many of a block has is stored with a weight for each of them.
+_DENSE_FROM = 24
+
+
+class Rows(NamedTuple):
+    """Sparse vectors. Vector ``i`` has the terms and values from ``starts[i]`` to the next."""
+
+    starts: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
 
-_FIRST_BLOCKS = 8
-_ROUNDING = 1e-12
+    @property
+    def count(self) -> int:
+        return len(self.starts) - 1
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(self.count), np.diff(self.starts))
+
+    def take(self, chosen: np.ndarray) -> Self:
+        sizes = np.diff(self.starts)[chosen]
+        own = ranges(self.starts[chosen], sizes)
+        return self._make((np.append(0, np.cumsum(sizes)), self.terms[own], self.values[own]))
 
 
 class BlockMaxIndex:
-    """An index of postings: vector ``rows[i]`` has the positive ``weights[i]`` for ``terms[i]``.
-
-    It prunes best if like vectors have neighbouring numbers.
-    """
-
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block: int = 64):
-        order = np.lexsort((rows, terms))
-        self._rows, self._weights = rows[order], weights[order]
-        self._block, self._blocks = block, rows.max(initial=0) // block + 1
-        # An entry is the part of one term's postings that lies in one block.
-        self._starts = np.flatnonzero(changes(terms[order], self._rows // block))
-        self._sizes = np.diff(self._starts, append=len(rows))
-        self._entry_terms = terms[order][self._starts]
-        self._entry_blocks = self._rows[self._starts] // block
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` vectors with the highest positive inner product, and those products.
-
-        The best comes first, and ties go to the lower number.
+    """An index of vectors with positive values. It prunes best if like ones are neighbours."""
+
+    def __init__(self, vectors: Rows, terms: int, block: int = 512):
+        self._count, self._block = vectors.count, block
+        cuts = np.split(np.arange(vectors.count), range(block, vectors.count, block))
+        self._blocks = [_Block(vectors.take(own), terms) for own in cuts]
+        self.blocks_read = 0
+
+    def nearest(self, queries: Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the ``k`` vectors with the highest inner product, and those products.
+
+        The best comes first, and ties go to the lower number. Where fewer than ``k`` share a term
+        with the query, the rest of its products are 0.
         """
-        first = np.searchsorted(self._entry_terms, terms)
-        counts = np.searchsorted(self._entry_terms, terms, "right") - first
-        entries, factors = ranges(first, counts), np.repeat(weights, counts)
-        blocks = self._entry_blocks[entries]
-        bounds = np.bincount(blocks, factors * self._maxima[entries], self._blocks)
-        by_bound = np.argsort(-bounds)
-        turns = np.argsort(by_bound)[blocks]
-
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        read, hopeful = 0, np.count_nonzero(bounds)
-        while read < hopeful:
-            upto = min(hopeful, 3 * read + _FIRST_BLOCKS)
-            now = np.flatnonzero((read <= turns) & (turns < upto))
-            sizes = self._sizes[entries[now]]
-            postings = ranges(self._starts[entries[now]], sizes)
-            cells = np.repeat(turns[now] * self._block, sizes) + self._rows[postings] % self._block
-            sums = np.bincount(cells, np.repeat(factors[now], sizes) * self._weights[postings])
-            cells = np.flatnonzero(sums >= scores[-1] if len(scores) == k else sums)
-            found = by_bound[cells // self._block] * self._block + cells % self._block
-            rows, scores = np.append(rows, found), np.append(scores, sums[cells])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, read = rows[best], scores[best], upto
-            if len(scores) == k:
-                hopeful = np.count_nonzero(bounds >= scores[-1] * (1 - _ROUNDING))
-        return rows, scores
+        owners, count = queries.owners(), max(self._count, 1)
+        most = (queries.values * block.maxima[queries.terms] for block in self._blocks)
+        bounds = np.column_stack([np.bincount(owners, own, queries.count) for own in most])
+        # A hit is one number that sorts by score and then by vector; the worst is in column 0.
+        best = np.zeros((queries.count, k), np.int64)
+        for turn in np.argsort(-bounds, axis=1).T:
+            bound = np.ceil(bounds[np.arange(queries.count), turn] / RESOLUTION)
+            hopeful = bound >= np.maximum(best[:, 0] // count, 1)
+            for number in np.unique(turn[hopeful]):
+                readers = np.flatnonzero(hopeful & (turn == number))
+                scores = self._blocks[number].products(queries.take(readers))
+                after = count - 1 - number * self._block - np.arange(scores.shape[1])
+                hits = np.rint(scores / RESOLUTION).astype(np.int64) * count + after
+                best[readers] = np.partition(np.hstack([best[readers], hits]), -k)[:, -k:]
+                self.blocks_read += len(readers)
+        scores, after = np.divmod(np.sort(best)[:, ::-1], count)
+        return count - 1 - after, scores * RESOLUTION
+
+
+class _Block:
+    """The postings of some consecutive vectors."""
+
+    def __init__(self, vectors: Rows, terms: int):
+        self._size, rows = vectors.count, vectors.owners()
+        self.maxima = np.zeros(terms)
+        np.maximum.at(self.maxima, vectors.terms, vectors.values)
+
+        lengths = np.bincount(vectors.terms, minlength=terms)
+        is_dense = lengths > self._size // _DENSE_FROM + 1
+        self._place = np.where(is_dense, np.cumsum(is_dense), 0).astype(np.int32)
+        # Row 0 stands for all other terms and stays empty.
+        self._dense = np.zeros((np.count_nonzero(is_dense) + 1, self._size))
+        self._dense[self._place[vectors.terms], rows] = vectors.values
+        self._dense[0] = 0
+
+        listed = np.flatnonzero(~is_dense[vectors.terms])
+        listed = listed[np.argsort(vectors.terms[listed])]
+        self._starts = np.append(0, np.cumsum(lengths * ~is_dense)).astype(np.int32)
+        self._rows, self._weights = rows[listed], vectors.values[listed]
+
+    def products(self, queries: Rows) -> np.ndarray:
+        owners = queries.owners()
+        factors = np.zeros((queries.count, len(self._dense)))
+        factors[owners, self._place[queries.terms]] = queries.values
+
+        first = self._starts[queries.terms]
+        lengths = self._starts[queries.terms + 1] - first
+        postings = ranges(first, lengths)
+        cells = np.repeat(owners * self._size, lengths) + self._rows[postings]
+        added = np.repeat(queries.values, lengths) * self._weights[postings]
+        listed = np.bincount(cells, added, queries.count * self._size)
+        return factors @ self._dense + listed.reshape(queries.count, self._size)

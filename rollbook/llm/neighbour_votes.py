@@ -1,81 +1,85 @@
 """Votes of the nearest labelled examples by TF-IDF cosine, and their calibration."""
 
-from collections import defaultdict
-from collections.abc import Iterable
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from rollbook.llm.block_max import BlockMaxIndex
+from rollbook.llm.block_max import BlockMaxIndex, Rows
+from rollbook.llm.vocabulary import Bags, Vocabulary, frequency
 
-# The vote of the base rate, which decides where no example is near: that of a cosine of a half.
-_PRIOR_WEIGHT = 0.25
+FOLDS = 4
 
+_SIGNIFICANT_CHI_SQUARE = 10.83
+# One more voter, who says clean with this weight, decides where no example is near.
+_PRESUMED_CLEAN = 0.25
 
-class Bag(NamedTuple):
-    """A text as the counts of its cues, by ascending number, and its number of all words."""
 
-    terms: np.ndarray
-    counts: np.ndarray
-    n_words: int
+class Examples(NamedTuple):
+    """Labelled texts: their ids, their labels (0 or 1), their folds and their words."""
 
+    ids: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    bags: Bags
 
-class Neighbour(NamedTuple):
-    """The examples that share one vector: the least of their ids, and their mean label."""
-
-    doc_id: int
-    cosine: float
-    label: float
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(column.take(chosen) for column in self)
 
 
 class Voters:
-    """Examples of id, label (0 or 1) and bag, indexed under the given weight of each cue."""
+    """Examples, indexed under a weight for each term and a last one for unknown words."""
 
-    def __init__(self, examples: Iterable[tuple[int, int, Bag]], weights: np.ndarray, k: int):
+    def __init__(self, examples: Examples, weights: np.ndarray, k: int):
         self._weights, self._k = weights, k
-        alike = defaultdict(list)
-        for doc_id, label, bag in examples:
-            terms, values = self.vector(bag)
-            alike[terms[values.argmax()], terms.tobytes(), values.tobytes()].append((doc_id, label))
-
-        # Vectors with the same strongest term lie together, which keeps the blocks' maxima tight.
-        vectors = sorted(alike)
-        groups = [np.array(alike[vector]).T for vector in vectors]
-        self._ids = np.array([ids.min() for ids, _ in groups], np.int64)
-        self._labels = np.array([labels.mean() for _, labels in groups])
-        self._sizes = np.array([len(ids) for ids, _ in groups], np.int64)
-        self._base_rate = self._labels @ self._sizes / max(self._sizes.sum(), 1)
-        self._index = BlockMaxIndex(
-            np.repeat(np.arange(len(vectors)), [len(terms) // 8 for _, terms, _ in vectors]),
-            np.frombuffer(b"".join(terms for _, terms, _ in vectors), np.int64),
-            np.frombuffer(b"".join(values for *_, values in vectors), np.float64),
-        )
-        self._without_cues = self._poll(np.array([len(weights)]), np.ones(1))
-
-    def vector(self, bag: Bag) -> tuple[np.ndarray, np.ndarray]:
-        """A unit vector with logarithmic term frequencies. All other words are one last term."""
-        is_cue = self._weights[bag.terms] > 0
-        terms, counts = bag.terms[is_cue], bag.counts[is_cue]
-        frequencies = 1 + np.log(np.append(counts, max(bag.n_words - counts.sum(), 1)))
-        values = frequencies * np.append(self._weights[terms], 1.0)
-        return np.append(terms, len(self._weights)).astype(np.int64), values / np.linalg.norm(
-            values
-        )
-
-    def vote(self, bag: Bag) -> tuple[float, list[Neighbour]]:
-        """The mean label of the ``k`` nearest examples, weighted by squared cosine, and these."""
-        if not self._weights[bag.terms].any():
-            return self._without_cues
-        return self._poll(*self.vector(bag))
-
-    def _poll(self, terms: np.ndarray, values: np.ndarray) -> tuple[float, list[Neighbour]]:
-        rows, cosines = self._index.nearest(terms, values, self._k)
-        seats = np.diff(np.minimum(np.cumsum(self._sizes[rows]), self._k), prepend=0)
-        say, labels = seats * cosines**2, self._labels[rows]
-        vote = (say @ labels + _PRIOR_WEIGHT * self._base_rate) / (say.sum() + _PRIOR_WEIGHT)
-        return vote, list(
-            map(Neighbour, self._ids[rows].tolist(), cosines.tolist(), labels.tolist())
-        )
+        vectors = self._vectors(examples.bags)
+        # Examples whose words weigh alike lie together, which keeps the blocks' maxima tight.
+        spread = np.bincount(vectors.owners(), vectors.values, vectors.count)
+        order = np.lexsort((spread, examples.labels))
+        self._ids, self._labels = (np.append(column[order], 0) for column in examples[:2])
+        self.index = BlockMaxIndex(vectors.take(order), len(weights))
+
+    def vote(self, bags: Bags, shown: int) -> tuple[np.ndarray, pa.ListArray]:
+        """Each text's share of toxic votes, weighted by cosine, and its ``shown`` nearest voters."""
+        rows, cosines = self.index.nearest(self._vectors(bags), self._k)
+        votes = (cosines * self._labels[rows]).sum(axis=1) / (cosines.sum(axis=1) + _PRESUMED_CLEAN)
+        is_shown = (cosines > 0) & (np.arange(self._k) < shown)
+        rows = rows[is_shown]
+        columns = self._ids[rows], cosines[is_shown], self._labels[rows].astype(np.int32)
+        nearest = pa.StructArray.from_arrays(columns, ("doc_id", "cosine", "label"))
+        return votes, pa.ListArray.from_arrays(np.append(0, is_shown.sum(axis=1).cumsum()), nearest)
+
+    def _vectors(self, bags: Bags) -> Rows:
+        counts, owners = bags.counts, bags.counts.owners()
+        values = frequency(counts.values) * self._weights[counts.terms]
+        known = np.bincount(owners, values**2, counts.count)
+        lengths = np.sqrt(known + bags.unknown * self._weights[-1] ** 2)
+        return counts._replace(values=values / lengths[owners])
+
+
+def cue_strengths(
+    vocabulary: Vocabulary, tallies: np.ndarray, totals: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The cues and their log odds: without each fold's labels in turn, and then with all labels.
+
+    ``totals`` counts the labelled texts by fold and label, and ``tallies`` those with each term. A
+    stem does not count if it is in no more toxic texts than one of the terms that it stands for.
+    """
+    tallies, totals = tallies.reshape(-1, FOLDS, 2), totals.reshape(FOLDS, 2)
+    support, is_needed = tallies[:, :, 1].sum(axis=1), np.ones(len(tallies), bool)
+    for stems, covered in vocabulary.coverings():
+        is_needed[stems[support[stems] == support[covered]]] = False
+    terms, found = np.flatnonzero(is_needed & (support >= 2)), []
+    for counted in np.arange(FOLDS) != np.arange(FOLDS + 1)[:, None]:
+        clean, toxic = tallies[terms][:, counted].sum(axis=1).T
+        all_clean, all_toxic = totals[counted].sum(axis=0)
+        having, texts = clean + toxic, all_clean + all_toxic
+        spread = np.maximum(having * (texts - having) * all_clean * all_toxic, 1)
+        excess = np.maximum(toxic * all_clean - clean * all_toxic, 0)
+        log_odds = np.log((toxic + 1) / (clean + 2))
+        is_cue = (texts * excess**2 / spread >= _SIGNIFICANT_CHI_SQUARE) & (log_odds > 0)
+        found.append((terms[is_cue], log_odds[is_cue]))
+    return found
 
 
 class Calibration(NamedTuple):
@@ -85,8 +89,11 @@ class Calibration(NamedTuple):
     intercept: float
 
     @classmethod
-    def fit(cls, votes: np.ndarray, labels: np.ndarray) -> Self | None:
-        """The curve for votes cast without knowing the labels; none if they tell nothing."""
+    def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> Self | None:
+        """The curve for votes cast without knowing the labels; none if they tell nothing.
+
+        Each vote ``counts`` for as many texts as its example was drawn from.
+        """
         ones, zeros = labels.sum(), len(labels) - labels.sum()
         if not ones or not zeros or votes[labels == 1].mean() <= votes[labels == 0].mean():
             return None
@@ -95,8 +102,8 @@ class Calibration(NamedTuple):
         design, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
         for _ in range(100):
             fitted = cls(*curve)(votes)
-            curvature = design.T * (fitted * (1 - fitted)) @ design
-            step = np.linalg.lstsq(curvature, design.T @ (targets - fitted))[0]
+            curvature = design.T * (counts * fitted * (1 - fitted)) @ design
+            step = np.linalg.lstsq(curvature, design.T @ (counts * (targets - fitted)))[0]
             curve += step / max(1, np.abs(design @ step).max() / 2)
         return cls(*curve.tolist())
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import changes, end_to_end, portions, ranges
+from rollbook.llm.arrays import as_strings, changes, end_to_end, portions, ranges, split_words
 from rollbook.llm.suffix_index import Blocks, SuffixIndex
 
 # Short texts share an index, which is quickest while it fits the processor's cache.
@@ -116,11 +116,11 @@ def _terms(
 
 def _collapse(texts: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     data, borders = end_to_end(texts["text"])
-    words, ends = _words(data, borders)
+    words, ends = split_words(data, borders, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
     first_words = np.searchsorted(ends, borders, "right")
     n_words = np.diff(first_words)
     # Each text gets symbols of its own, so that nothing matches across texts.
-    symbols = np.repeat(np.arange(len(texts)) * len(words), n_words) + words
+    symbols = np.repeat(np.arange(len(texts)) * len(words), n_words) + words.indices.to_numpy()
     start, length, period = find_runs(symbols, min_words)
     first_runs = np.searchsorted(start, first_words)
     runs = start - first_words[:-1].repeat(np.diff(first_runs)), length, period
@@ -136,23 +136,6 @@ def _collapse(texts: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
             "n_words": n_words,
             "n_dropped": np.diff(dropped_before),
             "runs": pa.ListArray.from_arrays(first_runs, pa.StructArray.from_arrays(runs, _FIELDS)),
-            "text": _strings(kept, borders - np.append(0, np.cumsum(sizes))[dropped_before]),
+            "text": as_strings(kept, borders - np.append(0, np.cumsum(sizes))[dropped_before]),
         }
     )
-
-
-def _words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each word, equal for equal words, and the offset at which the word ends."""
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    goes_on = np.zeros(len(data) + 1, bool)
-    goes_on[1:-1] = in_word[:-1] & in_word[1:]
-    goes_on[borders] = False
-    starts = np.flatnonzero(in_word & ~goes_on[:-1])
-    ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
-    words = _strings(data.compress(in_word), np.append(0, np.cumsum(ends - starts)))
-    return words.dictionary_encode().indices.to_numpy(), ends
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

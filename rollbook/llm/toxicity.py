@@ -1,34 +1,31 @@
 """Scoring toxicity by the nearest labelled examples.
 
-What makes a text toxic is a few words among hundreds, so a cosine over all words would find texts
-on the same topic instead. The labelled sample therefore first names the *cues*, the words and stems
-that go with the label beyond chance. A stem such as ``insult-`` stands for all longer words that
-begin so, and catches inflections that no example has. A text's vector has the TF-IDF of each cue,
-times its log odds, and one term for all other words. The nearest examples by exact cosine then
-vote, and a curve fitted to cross-validated votes turns the vote into a probability.
+Every text is a TF-IDF vector of its words, and is searched among the examples by exact cosine. The
+nearest vote by their cosine, and a curve fitted to cross-validated votes gives the probability.
+
+What makes a text toxic is a few words among hundreds, so plain weights find texts on the same topic
+instead. The *cues*, the terms that go with the label beyond chance, are therefore given more weight.
+A cue may be a stem such as ``insult-``, which catches inflections that no example has.
 """
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.neighbour_votes import Bag, Calibration, Voters
-from rollbook.session import materialize, small_frame
+from rollbook.llm.arrays import portions, small_batches
+from rollbook.llm.neighbour_votes import FOLDS, Calibration, Examples, Voters, cue_strengths
+from rollbook.llm.vocabulary import Vocabulary, counted_words, stems_of
+from rollbook.session import materialize
 
-_FOLDS = 4
-_SIGNIFICANT_CHI_SQUARE = 10.83
-_STEM_LETTERS = range(3, 9)
+_BYTES_AT_ONCE = 4 << 20
 _NEIGHBOURS_SHOWN = 3
-_NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "label": pa.float64()})
 _SCORES = (
-    "doc_id long, row_key struct<id: long, hash: long>, score double, cues array<string>,"
-    " neighbours array<struct<doc_id: long, cosine: double, label: double>>"
+    "doc_id long, row_key struct<id: long, hash: long>, score double, vote double,"
+    " cues array<string>, neighbours array<struct<doc_id: long, cosine: double, label: int>>"
 )
 
 
@@ -36,64 +33,83 @@ def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     k: int = 16,
-    max_examples: int = 100_000,
-    max_postings: int = 2_000_000,
-    max_cues: int = 50_000,
+    emphasis: float = 16.0,
+    max_labelled: int = 100_000,
+    max_examples: int = 4096,
+    max_example_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Score every row of ``docs``, learning from ``labels`` (``doc_id``, and ``toxic`` 0 or 1).
 
-    Returns ``doc_id``, ``row_key``, the ``score`` from 0 to 1 and, as evidence, the text's ``cues``
-    and its three nearest ``neighbours``. A score depends on nothing but the text.
-
-    The model is fitted on a random sample of the labelled texts, in which copies count once. It has
-    at most ``max_examples`` of them, with ``max_postings`` index entries and ``max_cues`` cue words
-    in all. Every stem that can be a cue is kept. Document frequencies cover all rows.
-
-    Null and empty texts score like any without cues, and long ones are read whole. Null labels
-    and labels of absent documents are ignored, and of conflicting ones toxic wins. Without a toxic
-    example all scores are 0. Examples that tie are taken in a fixed order. Null ids and repeated
-    rows are scored like any other. Other columns are ignored, and no rows give no rows.
+    Returns ``doc_id``, ``row_key``, the ``score`` from 0 to 1, the ``vote`` that it comes from and,
+    as evidence, the text's ``cues`` and its three nearest ``neighbours``. A score depends on nothing
+    but the text. A word weighs ``1 + ln(count)`` times its IDF over all rows. A cue, word or stem,
+    adds ``emphasis`` times its log odds times as much, so 0 gives plain TF-IDF. A word that no
+    example has can only lengthen a vector, and does so as a word of just one text.
+
+    The model is fitted on random samples of the labelled texts, in which copies count once. Cues
+    are learnt from up to ``max_labelled``. Up to ``max_examples`` of those, with at most
+    ``max_example_bytes``, are indexed as examples; each label gets half of both bounds.
+
+    A text that shares no word with an example, such as a null or empty one, has no neighbours and a
+    vote of 0. Long texts are read whole. Null labels and labels of absent documents are ignored,
+    and of conflicting ones toxic wins. Without a toxic example all scores are 0. Examples that tie
+    are taken in a fixed order. Null ids and repeated rows are scored like any other. Other columns
+    are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), documents.row_key(), "text")
-    sample = F.broadcast(materialize(_sample(labels, texts, max_examples), "labelled-sample"))
-    cues = _candidate_cues(texts.join(sample, "row_key"), max_cues)
-    bags = materialize(_bags(texts, cues), "cue-counts")
-    idf = _inverse_frequencies(bags, len(cues))
-
-    in_turn = Window.orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = bags.join(sample, "row_key").orderBy("draw", "row_key").limit(max_examples)
-    labelled = labelled.withColumn("postings", F.sum(F.size("terms") + 1).over(in_turn))
-    labelled = materialize(labelled.where(F.col("postings") <= max_postings), "examples")
-    known = labelled.toArrow()
-    examples = list(zip(known["doc_id"].to_pylist(), known["toxic"].to_pylist(), _each_bag(known)))
-    seen, totals = _tallies(known, cues)
-
-    def voters(folds: np.ndarray) -> Voters:
-        weights = idf * _log_odds(seen[:, folds].sum(axis=1), totals[folds].sum(axis=0))
-        return Voters(compress(examples, folds[known["fold"].to_numpy()]), weights, k)
-
-    calibration = _calibration(labelled, [voters(others) for others in ~np.eye(_FOLDS, dtype=bool)])
-    everyone = voters(np.ones(_FOLDS, bool))
-    is_cue = _log_odds(seen.sum(axis=1), totals.sum(axis=0)) > 0
+    spark, text = docs.sparkSession, F.make_valid_utf8(documents.text()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), documents.row_key(), text)
+    sample = materialize(_sample(labels, texts, max_labelled), "labelled-sample")
+    chosen = _examples(sample, max_examples // 2, max_example_bytes // 2)
+    known = texts.join(F.broadcast(chosen), "row_key").dropDuplicates(["row_key"]).toArrow()
+    known = known.sort_by([("draw", "ascending"), ("toxic", "ascending")])
+
+    vocabulary = _vocabulary(known)
+    rows, tallies = _tallies(texts, sample, vocabulary)
+    idf = 1 + np.log((1 + rows.sum()) / (1 + np.append(tallies.sum(axis=1), 1)))
+    strengths = cue_strengths(vocabulary, tallies[:, :-1], rows[:-1])
+    columns = (known[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
+    examples = Examples(*columns, vocabulary.bags(known["text"].combine_chunks()))
+
+    def voters(without_fold: int) -> Voters:
+        cues, strength = strengths[without_fold]
+        weights = idf.copy()
+        weights[len(vocabulary.words) : -1] = 0
+        weights[cues] += emphasis * strength * idf[cues]
+        return Voters(examples.take(np.flatnonzero(examples.folds != without_fold)), weights, k)
+
+    def cross_validated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            own = np.flatnonzero(examples.folds == fold)
+            votes, _ = voters(fold).vote(examples.bags.take(own), shown=0)
+            yield pa.record_batch({"example": own, "vote": votes})
+
+    cast = spark.range(FOLDS, numPartitions=FOLDS)
+    cast = cast.mapInArrow(cross_validated, "example long, vote double").toArrow()
+    votes = cast.sort_by("example")["vote"].to_numpy()
+    calibration = Calibration.fit(votes, examples.labels, known["stands_for"].to_numpy())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            votes, found, nearest = np.empty(batch.num_rows), [], []
-            for row, bag in enumerate(_each_bag(batch)):
-                votes[row], neighbours = everyone.vote(bag)
-                found.append([cues[term] for term in bag.terms if is_cue[term]])
-                nearest.append(neighbours[:_NEIGHBOURS_SHOWN])
+        everyone, spelled = voters(FOLDS), vocabulary.spelled()
+        for some in _portions(batches):
+            bags = vocabulary.bags(some["text"])
+            votes, neighbours = everyone.vote(bags, _NEIGHBOURS_SHOWN)
+            cues = np.flatnonzero(np.isin(bags.counts.terms, strengths[FOLDS][0]))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
-                    "row_key": batch["row_key"],
+                    "doc_id": some["doc_id"],
+                    "row_key": some["row_key"],
                     "score": calibration(votes) if calibration else votes,
-                    "cues": pa.array(found, pa.list_(pa.string())),
-                    "neighbours": pa.array(nearest, pa.list_(_NEIGHBOUR)),
+                    "vote": votes,
+                    "cues": pa.ListArray.from_arrays(
+                        np.searchsorted(cues, bags.counts.starts),
+                        spelled.take(bags.counts.terms[cues]),
+                    ),
+                    "neighbours": neighbours,
                 }
             )
 
-    return bags.mapInArrow(scored, _SCORES)
+    with small_batches(spark):
+        return materialize(texts.mapInArrow(scored, _SCORES), "toxicity")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
@@ -103,132 +119,62 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFram
     return rows.join(materialize(rejected, "rejected"), "row_key", "left_anti").select("row.*")
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(documents.text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
 def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
     agreed = given.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = texts.select("doc_id", "row_key", F.xxhash64(documents.text()).alias("draw"))
-    distinct = drawn.join(agreed, "doc_id").groupBy("draw", "toxic")
+    drawn = texts.selectExpr("doc_id", "row_key", "xxhash64(text) draw", "octet_length(text) bytes")
+    distinct = drawn.join(agreed, "doc_id").groupBy("draw", "toxic", "bytes")
     chosen = distinct.agg(F.min("row_key").alias("row_key")).orderBy("draw", "toxic").limit(size)
-    return chosen.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
-
-
-def _candidate_cues(labelled: DataFrame, max_words: int) -> list[str]:
-    """The forms that may be cues. A stem is nominated by the summed counts of its words.
-
-    One that owes all its toxic counts to a single longer candidate is left out, as it could never
-    count in :func:`_tallies`. Significance is judged later, because it differs from fold to fold.
-    """
-    words = labelled.select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
-    counted = words.groupBy("word").agg(F.expr("sum(toxic) toxic"), F.expr("count(*) n"))
-    forms = F.array("word", *(_stem(F.col("word"), letters) for letters in _STEM_LETTERS))
-    by_form = counted.withColumn("form", F.explode(forms)).dropna().groupBy("form")
-    summed = by_form.agg(F.expr("sum(toxic) toxic"), F.expr("sum(n) n"))
-    likely = materialize(summed.where("toxic >= 2 AND 3 * toxic >= n"), "likely-cues")
-
-    is_stem, best_first = F.col("form").endswith("-"), [F.expr("-toxic * toxic / n"), "form"]
-    whole = likely.where(~is_stem).orderBy(*best_first).limit(max_words)
-    stems = likely.where(is_stem)
-    shorter = F.array(*(_stem(F.rtrim("form", F.lit("-")), letters) for letters in _STEM_LETTERS))
-    covering = whole.union(stems).select(F.explode(shorter).alias("form"), "toxic")
-    stems = stems.join(covering, ["form", "toxic"], "left_anti").orderBy(*best_first)
-    return [row.form for row in whole.collect() + stems.collect()]
-
-
-def _stem(word: Column, letters: int) -> Column:
-    """The stem of that length; null unless the word is longer."""
-    return F.when(F.length(word) > letters, F.concat(F.substring(word, 1, letters), F.lit("-")))
-
-
-def _tallies(examples: pa.Table, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many examples have each form, by fold and label, and how many there are.
-
-    A stem does not count if it is in no more toxic examples than one of the forms that it covers.
-    """
-    seen, totals = np.zeros((len(cues), _FOLDS, 2)), np.zeros((_FOLDS, 2))
-    cells = examples["fold"].to_numpy(), examples["toxic"].to_numpy()
-    sizes = pc.list_value_length(examples["terms"]).to_numpy()
-    terms = pc.list_flatten(examples["terms"]).to_numpy()
-    np.add.at(totals, cells, 1)
-    np.add.at(seen, (terms, *np.repeat(cells, sizes, axis=1)), 1)
-
-    support = list(zip(cues, seen[:, :, 1].sum(axis=1)))
-    covering = {
-        (form[:letters] + "-", toxic)
-        for form, toxic in support
-        for letters in _STEM_LETTERS
-        if letters < len(form.removesuffix("-"))
-    }
-    seen[np.array([pair in covering for pair in support], bool)] = 0
-    return seen, totals
-
-
-def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each form, the log odds that an example with it is toxic; 0 if it is no cue."""
-    (clean, toxic), (all_clean, all_toxic) = seen.T, totals
-    having, examples = clean + toxic, totals.sum()
-    spread = np.maximum(having * (examples - having) * all_clean * all_toxic, 1)
-    excess = np.maximum(toxic * all_clean - clean * all_toxic, 0)
-    is_cue = (examples * excess**2 / spread >= _SIGNIFICANT_CHI_SQUARE) & (toxic > clean)
-    return np.where(is_cue & (toxic >= 2), np.log((toxic + 0.5) / (clean + 0.5)), 0)
-
-
-def _bags(texts: DataFrame, cues: list[str]) -> DataFrame:
-    """Each row's ``n_words``, and the ``terms`` and ``counts`` of the cues among them."""
-    numbered = ({"form": form, "term": term} for term, form in enumerate(cues))
-    vocabulary = small_frame(texts.sparkSession, numbered, "form string, term long")
-    # Stems are filed under their first letters, so that a word finds all of its own in one probe.
-    word, form, head = F.col("word"), F.col("form"), _STEM_LETTERS[0]
-    stem = F.when(form.endswith("-"), F.rtrim(form, F.lit("-")))
-    key = F.when(stem.isNull(), form).otherwise(_stem(form, head))
-    vocabulary = vocabulary.select("term", stem.alias("stem"), key.alias("key"))
-    is_hit = F.expr("probe = key AND (stem IS NULL OR startswith(word, stem) AND word != stem)")
-
-    row = ["doc_id", "row_key", "twin", "n_words"]
-    words = texts.withColumns({"twin": documents.twin(), "words": _words()})
-    words = words.withColumn("n_words", F.size("words"))
-    placed = words.select(*row, F.posexplode_outer("words").alias("place", "word"))
-    probes = placed.withColumn("probe", F.explode(F.array(word, _stem(word, head))))
-    # The first word stays whatever it is, so that a text without cues keeps a row.
-    hits = probes.join(F.broadcast(vocabulary), is_hit, "left").where(
-        "term >= 0 OR nvl(place, 0) = 0"
-    )
-    counted = hits.select(*row, "term").repartition("row_key").groupBy(*row, "term").count()
-    found = F.sort_array(F.collect_list(F.when(F.col("term") >= 0, F.struct("term", "count"))))
-    return (
-        counted.groupBy(*row)
-        .agg(found.alias("found"))
-        .selectExpr("doc_id", "row_key", "n_words", "found.term AS terms", "found.count AS counts")
-    )
-
-
-def _each_bag(rows: pa.Table | pa.RecordBatch) -> Iterator[Bag]:
-    def each(column: str) -> list[np.ndarray]:
-        ends = np.cumsum(pc.list_value_length(rows[column]).to_numpy())
-        return np.split(pc.list_flatten(rows[column]).to_numpy(), ends)
-
-    return map(Bag, each("terms"), each("counts"), rows["n_words"].to_pylist())
-
-
-def _inverse_frequencies(bags: DataFrame, terms: int) -> np.ndarray:
-    frequencies = np.zeros(terms)
-    for term, count in bags.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + bags.count()) / (1 + frequencies))
-
-
-def _calibration(labelled: DataFrame, without_fold: list[Voters]) -> Calibration | None:
-    """Fitted to the vote that each example gets from a model that has never seen its fold."""
-
-    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ballots = zip(batch["fold"].to_pylist(), _each_bag(batch))
-            votes = [without_fold[fold].vote(bag)[0] for fold, bag in ballots]
-            yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "toxic": batch["toxic"]})
-
-    cast = labelled.repartition(_FOLDS).mapInArrow(voted, "vote double, toxic int").toArrow()
-    cast = cast.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    return Calibration.fit(cast["vote"].to_numpy(), cast["toxic"].to_numpy())
+    return chosen.withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
+
+
+def _examples(sample: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+    """The first rows of each label within the bounds, and how many each ``stands_for``."""
+    alike = Window.partitionBy("toxic")
+    so_far = alike.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    fits = (F.count("*").over(so_far) <= most_rows) & (F.sum("bytes").over(so_far) <= most_bytes)
+    counted = sample.withColumn("peers", F.count("*").over(alike))
+    chosen = counted.where(F.col("bytes") <= most_bytes).withColumn("fits", fits).where("fits")
+    return chosen.withColumn("stands_for", F.col("peers") / F.count("*").over(alike))
+
+
+def _vocabulary(examples: pa.Table) -> Vocabulary:
+    """All words of the examples, and every stem whose words lean to the toxic ones."""
+    words, text, word, _ = counted_words(examples["text"].combine_chunks())
+    labels, stands_for = examples["toxic"].to_numpy(), examples["stands_for"].to_numpy()
+    figures = (labels, labels * stands_for, stands_for)
+    per_word = [np.bincount(word, figure[text], len(words)) for figure in figures]
+    stems = []
+    for own in stems_of(words):
+        has_one, encoded = np.asarray(own.is_valid()), own.drop_null().dictionary_encode()
+        seen, toxic, either = (np.bincount(encoded.indices, sums[has_one]) for sums in per_word)
+        stems.append(encoded.dictionary.filter((seen >= 2) & (3 * toxic >= either)))
+    return Vocabulary(words, pa.concat_arrays(stems))
+
+
+def _tallies(
+    texts: DataFrame, sample: DataFrame, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of rows, and of rows with each term, by fold and label and then for the rest."""
+    spark, kinds = texts.sparkSession, 2 * FOLDS + 1
+    cells = (vocabulary.size + 1) * kinds
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.int64)
+        for some in _portions(batches):
+            found, kind = vocabulary.bags(some["text"]).counts, some["kind"].to_numpy()
+            np.add.at(counts, np.append(kind, (found.terms + 1) * kinds + kind[found.owners()]), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "rows": counts[counts > 0]})
+
+    labelled = F.broadcast(sample.selectExpr("row_key", "2 * fold + toxic AS kind"))
+    sorted_out = texts.join(labelled, "row_key", "left").select("text", "kind").fillna(kinds - 1)
+    with small_batches(spark):
+        summed = sorted_out.mapInArrow(counted, "cell long, rows long").groupBy("cell").sum("rows")
+        cell, rows = (column.to_numpy() for column in summed.toArrow().columns)
+    tallies = np.bincount(cell, rows, cells).reshape(-1, kinds)
+    return tallies[0], tallies[1:]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[some] for some in portions(batch["text"], _BYTES_AT_ONCE))

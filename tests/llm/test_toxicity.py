@@ -1,14 +1,17 @@
 """The insults here are nonsense words made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import jobs
-from rollbook.llm.block_max import BlockMaxIndex
+from rollbook.llm.block_max import BlockMaxIndex, Rows
 from rollbook.llm.neighbour_votes import Calibration
 from rollbook.llm.toxicity import drop_toxic, score_toxicity
 from tests.llm.corpora import corpus, prose, sample_table
@@ -21,18 +24,63 @@ def labelled(spark, rows):
     return frame(spark, "doc_id long, toxic int", rows)
 
 
+def sparse(matrix):
+    starts = np.append(0, np.count_nonzero(matrix, axis=1).cumsum())
+    return Rows(starts, matrix.nonzero()[1], matrix[matrix > 0].astype(float))
+
+
 @given(st.integers(0, 10**6), st.integers(1, 12), st.integers(1, 9))
 @settings(deadline=None)
 def test_the_index_finds_the_same_neighbours_as_a_full_scan(seed, k, block):
     draw = np.random.default_rng(seed)
-    query, *vectors = draw.integers(1, 6, (200, 15)) * (draw.random((200, 15)) < 0.2)
-    vectors = np.array(vectors, float)
-    index = BlockMaxIndex(*vectors.nonzero(), vectors[vectors > 0], block)
+    matrix = draw.integers(1, 6, (200, 15)) * (draw.random((200, 15)) < 0.2)
+    queries, vectors = matrix[:9], matrix[9:]
+
+    found = BlockMaxIndex(sparse(vectors), 15, block).nearest(sparse(queries), k)
+
+    for query, rows, scores in zip(queries, *found):
+        ranked = sorted((-score, row) for row, score in enumerate(vectors @ query) if score)
+        assert list(zip(-scores[scores > 0], rows)) == ranked[:k]
+
+
+def test_blocks_that_cannot_win_are_not_read():
+    index = BlockMaxIndex(sparse(np.repeat(9 * np.eye(8) + 1, 10, axis=0)), 8, block=10)
+
+    rows, _ = index.nearest(sparse(np.eye(8)), 3)
+
+    assert rows[:, 0].tolist() == list(range(0, 80, 10)) and index.blocks_read == 8
+
+
+@pytest.mark.parametrize("emphasis", [0, 8])
+def test_neighbours_and_votes_equal_a_brute_force_over_all_words(spark, emphasis):
+    def text_of(n):
+        # Words of three letters have no stems, and the only cue is the one in every toxic text.
+        words = prose(n // 2, 20 + n, 90).upper() + " ugh" * (n % 2) + f", é{n % 7}—x{n % 100}"
+        return words + f" {n}" * 2
+
+    texts = {n: text_of(n) for n in range(160)}
+    labels = {n: n % 2 for n in range(120)}
+    bags = {n: Counter(regex.findall(r"\w+", text.lower())) for n, text in texts.items()}
+    having = Counter(word for bag in bags.values() for word in bag)
+
+    def vector(bag):
+        idf = {word: 1 + math.log(161 / (1 + having[word])) for word in bag}
+        weights = {word: (1 + math.log(count)) * idf[word] for word, count in bag.items()}
+        weights["ugh"] = weights.get("ugh", 0) * (1 + emphasis * math.log(61 / 2))
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
 
-    rows, scores = index.nearest(np.flatnonzero(query), query[query > 0], k)
+    docs = corpus(spark, [*texts.items()])
+    scores = score_toxicity(docs, labelled(spark, labels.items()), emphasis=emphasis).collect()
 
-    ranked = sorted((-score, row) for row, score in enumerate(vectors @ query) if score)
-    assert list(zip(-scores, rows)) == ranked[:k]
+    vectors = {n: vector(bag) for n, bag in bags.items()}
+    assert len(scores) == len(texts)
+    for row in scores:
+        own = vectors[row.doc_id].items()
+        cosines = {n: sum(x * vectors[n].get(word, 0) for word, x in own) for n in labels}
+        nearest = Counter(cosines).most_common(16)
+        vote = sum(labels[n] * x for n, x in nearest) / (sum(x for _, x in nearest) + 0.25)
+        assert row.vote == pytest.approx(vote, abs=1e-7)
+        assert row.neighbours == [(n, pytest.approx(x), labels[n]) for n, x in nearest[:3]]
 
 
 def test_calibration_recovers_the_true_probabilities():
@@ -67,6 +115,7 @@ def test_odd_rows_are_scored_by_their_whole_text_with_evidence(spark):
     rejected = [doc_id for doc_id, score, *_ in found if score >= 0.3]
     assert rejected == [None, *range(0, 300, 5), 302, 302, 303]
     assert len(found) == 306 and all(0 <= score <= 1 for _, score, *_ in found)
+    assert [row[2:] for row in found if row[0] in (300, 301)] == [([], [])] * 2
     _, score, cues, neighbours = found[0]
     assert (score, sorted(cues)) == (found[-2][1], ["blarg", "grümp"])
     assert {"blarg", "grümp"} <= set(rows[neighbours[0].doc_id][1].split())
