@@ -1,28 +1,24 @@
 """Exact top-k search by inner product, with MaxScore pruning (Turtle and Flood, 1995).
 
-Each dimension is a term, and a vector's component is its impact on that term. The vectors are cut
-into shards and the queries into blocks. A task searches one shard for one block, segment by segment
-in the order of the ids. For each query and segment, the terms whose bounds together cannot beat the
-k-th best score so far are non-essential. Only the postings of the essential terms are traversed.
-The others are probed, largest bound first, for as long as a candidate can still win. The shards'
-lists are merged at the end.
+Each dimension is a term, and a vector's component is its impact on that term. A task searches one
+shard of the vectors, segment by segment in the order of the ids. For each query and segment, the
+terms whose bounds together cannot beat the k-th best score so far are non-essential. Only the
+postings of the essential terms are traversed. The others are probed, largest bound first, for as
+long as a candidate can still win. :mod:`rollbook.llm.shards` deals the shards and merges their hits.
 """
 
+from functools import cache, partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import ranges
-from rollbook.llm.groups import spread
+from rollbook.llm.shards import Leaders, Search, as_queries, search_shards
+from rollbook.llm.vectors import NO_SCORE, exact_type, usable
 
-_QUERIES_AT_ONCE = 256
 _LARGEST_SEGMENT = 4096
-_NO_SCORE = -(2**62)
 _ROUNDING = 1e-9
-_HITS = {
-    "query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()
-}
 
 
 def top_k(
@@ -31,7 +27,7 @@ def top_k(
     k: int,
     skip_own: bool = False,
     shard_rows: int = 1 << 15,
-    block_rows: int = 1 << 10,
+    block_rows: int = 1 << 8,
 ) -> DataFrame:
     """The ``k`` highest inner products of each query, or all if there are fewer.
 
@@ -41,78 +37,33 @@ def top_k(
     vectors and ``block_rows`` queries.
 
     Rows with a null id, vector or component take no part. A short or empty vector is zero beyond
-    its end. Repeated candidates can each be found, while a repeated query is answered once, and one
-    id with several vectors gets a list for each. Other columns are ignored, and no rows give no
-    rows. Scores that may exceed 2**61 are an error.
+    its end, and very long ones get shards of their own. Repeated candidates can each be found, while
+    a repeated query is answered once, and one id with several vectors gets a list for each. Other
+    columns are ignored, and no rows give no rows. Scores that may exceed 2**61 are an error.
     """
-    vectors, queries = _usable(vectors), _usable(queries).distinct()
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // block_rows))
-    # Tiles grow with the product of both tables, so a task may have to take several in turn.
-    tasks = min(shards * blocks, spread(vectors))
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        placed = rows.withColumn(own, F.pmod("hash", F.lit(parts)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-    tiles = dealt(vectors, "shard", shards, "block", blocks).cogroup(
-        dealt(queries, "block", blocks, "shard", shards)
-    )
-    hits = tiles.applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, skip_own),
-        ", ".join(f"{name} long" for name in _HITS),
-    )
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    )
-    return ranked.where(F.col("rank") <= k)
-
-
-def quantised(vector: Column, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null or not finite."""
-
-    def level(component: Column) -> Column:
-        value = component.cast("double")
-        return F.when(F.abs(value) < float("inf"), F.floor(value * scale))
-
-    return F.transform(vector, level)
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.withColumn("hash", F.xxhash64("vec_id", "vector"))
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    found = [pa.schema(_HITS).empty_table()]
-    if not shard.num_rows or not block.num_rows or k < 1:
-        return found[0]
-    shard = shard.sort_by("vec_id")
-    ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    impacts, weights = _matrix(shard["vector"]), _matrix(block["vector"])
-    terms = min(impacts.shape[1], weights.shape[1])
-    impacts, weights = impacts[:, :terms], weights[:, :terms]
-    number = _exact_type(impacts, weights)
-
-    # Segments start small, as there is no threshold yet, and grow while it rises.
+    index, asked = partial(_index, k=k, skip_own=skip_own), as_queries(usable(queries))
+    return search_shards(usable(vectors), asked, k, index, shard_rows, block_rows).drop("query_hash")
+
+
+def _index(shard: pa.Table, impacts: np.ndarray, k: int, skip_own: bool) -> Search:
+    ids, extremes = shard["vec_id"].to_numpy(), np.stack([impacts.min(0), impacts.max(0)])
+    # Segments start small, as there may be no threshold yet, and grow while it rises.
     edges = [0]
     while edges[-1] < len(ids):
         edges.append(edges[-1] + min(max(8 * k, 3 * edges[-1]), _LARGEST_SEGMENT))
-    segments = [Segment(ids[a:b], impacts[a:b], number) for a, b in zip(edges, edges[1:])]
-
-    for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-        some = slice(first, first + _QUERIES_AT_ONCE)
-        best = _Leaders(len(query_ids[some]), k)
-        for segment in segments:
-            query, vec_id, score = segment.above(weights[some], best.thresholds())
-            allowed = vec_id != query_ids[some][query] if skip_own else slice(None)
+
+    @cache
+    def segments(number: type) -> list[Segment]:
+        return [Segment(ids[a:b], impacts[a:b], number) for a, b in pairwise(edges)]
+
+    def search(block: pa.Table, weights: np.ndarray, best: Leaders) -> None:
+        own_ids = block["query_id"].to_numpy()
+        for first, segment in zip(edges, segments(exact_type(extremes, weights))):
+            query, vec_id, score = segment.above(weights, best.to_beat(ids[first]))
+            allowed = vec_id != own_ids[query] if skip_own else slice(None)
             best.add(query[allowed], vec_id[allowed], score[allowed])
-        asked = block.take(first + best.query)
-        found.append(pa.table([asked["vec_id"], asked["hash"], best.vec_id, best.score], [*_HITS]))
-    return pa.concat_tables(found)
+
+    return search
 
 
 class Segment:
@@ -133,7 +84,7 @@ class Segment:
         # of their bounds, or by Cauchy-Schwarz their length times that of the longest vector.
         summed = np.cumsum(np.sort(bounds, axis=1), axis=1)
         by_length = np.sqrt(np.cumsum(np.square(weights, dtype=float), axis=1)) * self._longest
-        reach = np.minimum(summed, np.minimum(by_length, -_NO_SCORE).astype(np.int64))
+        reach = np.minimum(summed, np.minimum(by_length, -NO_SCORE).astype(np.int64))
         # Dense postings make every vector a candidate. Leaving the non-essential terms only half
         # of the threshold lets the essential ones rule out most before the first probe.
         non_essential = (reach <= thresholds[:, None] // 2).sum(axis=1)
@@ -160,43 +111,3 @@ class Segment:
             query, row, score, unread = (column[can_win] for column in (query, row, score, unread))
         query, row, score = map(np.concatenate, zip(*winners))
         return query, self._ids[row], score.astype(np.int64)
-
-
-class _Leaders:
-    """The best ``k`` hits so far of each of some queries."""
-
-    def __init__(self, queries: int, k: int):
-        self._queries, self._k = queries, k
-        self.query = self.vec_id = self.score = self._place = np.empty(0, np.int64)
-
-    def thresholds(self) -> np.ndarray:
-        """The score to beat. Later ids are larger, so they lose a tie."""
-        thresholds = np.full(self._queries, _NO_SCORE)
-        is_last = self._place == self._k - 1
-        thresholds[self.query[is_last]] = self.score[is_last]
-        return thresholds
-
-    def add(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
-        query, vec_id = np.append(self.query, query), np.append(self.vec_id, vec_id)
-        score = np.append(self.score, score)
-        place = ranges(0, np.bincount(query))
-        kept = np.lexsort((vec_id, -score, query))[place < self._k]
-        self.query, self.vec_id, self.score = query[kept], vec_id[kept], score[kept]
-        self._place = place[place < self._k]
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _exact_type(impacts: np.ndarray, weights: np.ndarray) -> type:
-    """The fastest type in which every partial score is still a whole number without rounding."""
-    largest = (np.abs(weights.astype(float)) @ np.abs(impacts.astype(float)).max(axis=0)).max()
-    for number, bits in ((np.float32, 23), (np.float64, 52), (np.int64, 61)):
-        if largest < 2**bits:
-            return number
-    raise OverflowError("inner products of these vectors may not fit in 64 bits")

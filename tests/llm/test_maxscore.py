@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import jobs
-from rollbook.llm.maxscore import quantised, top_k
+from rollbook.llm.maxscore import top_k
+from rollbook.llm.vectors import quantised
 from rollbook.plain_sql import plain_sql
 from tests.llm.corpora import with_clashes
-from tests.support import assert_matches_sql, frame, rows_of, sample_extracts
+from tests.support import assert_matches_sql, frame, rows_of, sample_extracts, work_done
 
 
 def table(spark, rows):
@@ -60,6 +61,34 @@ def test_odd_rows(spark):
     assert rows_of(found) == [(1, 1, 2, 6), (1, 2, 1, 5), (1, 3, 1, 5), (1, 4, 3, 0)]
 
 
+def test_the_shuffle_does_not_grow_with_shards_times_queries(spark):
+    draw = random.Random(1)
+    rows = [(n, [draw.randint(-2, 2) for _ in range(4)]) for n in range(2000)]
+    queries, shards = rows[::10], 100
+
+    with work_done(spark) as work:
+        found = top_k(table(spark, rows), table(spark, queries), 3, True, len(rows) // shards)
+
+    assert rows_of(found) == list(brute_force(rows, queries, 3))
+    assert work["shuffleWriteRecords"] < shards * len(queries)
+
+
+def test_one_very_long_vector_widens_no_other(spark):
+    rows = [(n, [n % 50, 1]) for n in range(30_000)] + [(-1, [1] * 200_000)]
+    queries = [rows[7], (-2, rows[-1][1])]
+
+    found = top_k(table(spark, rows), table(spark, queries), 2, skip_own=True)
+
+    assert rows_of(found) == sorted(brute_force(rows, queries, 2))
+
+
+def test_scores_that_may_overflow_are_an_error(spark):
+    huge = table(spark, [(1, [2**31, 2**31])])
+
+    with pytest.raises(Exception, match="may not fit in 64 bits"):
+        top_k(huge, huge, 1).collect()
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = table(spark, [(1, [1])]), table(spark, [])
     assert top_k(some, none, 3).count() == top_k(none, some, 3).count() == 0
