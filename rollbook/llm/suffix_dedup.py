@@ -2,7 +2,9 @@
 
 1. A sample of suffixes gives the splitters.
 2. Every suffix goes to the bucket between two splitters, by its leading tokens. See
-   :mod:`rollbook.llm.suffix_runs` for the order and for how suffixes share their bytes.
+   :mod:`rollbook.llm.suffix_runs` for the order and for how suffixes share their bytes. As in any
+   distribution sort, one pass has a limited fan-out, and buckets that it leaves too large are dealt
+   once more, all in the same job.
 3. Each bucket is sorted by multikey quicksort and neighbours are compared. The splitters on both
    sides are sorted with it. They are real suffixes, so this compares across the boundaries, and a
    passage with any number of copies may be spread over many buckets.
@@ -12,9 +14,7 @@ Bytes are compared, never hashes of them. See Lee et al., "Deduplicating trainin
 language models better" (ACL 2022) for why.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +26,21 @@ from rollbook.llm import documents
 from rollbook.llm.arrays import changes, end_to_end, portions
 from rollbook.llm.suffix_runs import RUN, Runs, joined_up, lead_frequencies, sorted_keys
 from rollbook.llm.suffix_sort import TOKEN
-from rollbook.session import materialize, scratch_folder
+from rollbook.session import materialize
 
 _SAMPLES_PER_BUCKET = 32
 _BLOCK_BYTES = 1 << 21
-
-# A parcel holds compressed runs for one bucket, or records of windows already known to repeat.
-_PARCELS = "bucket int, records binary, data binary, settled binary"
+_SUFFIXES_PER_TASK = 1 << 24
+
+# A parcel for a bucket holds compressed runs, or records of windows that are already known to
+# repeat, or one of the splitters that fence the bucket.
+_CONTENTS = ("records", "data", "settled", "fence")
+_PARCEL_TYPES = pa.schema({"bucket": pa.int64(), **dict.fromkeys(_CONTENTS, pa.binary())})
+_PARCELS = ", ".join(["bucket long", *(f"{name} binary" for name in _CONTENTS)])
+_SHARE = ("bucket", "share")
 _REPEATS = "id long, hash long, start int, count int"
 _CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
-_Unpacker = Callable[[pa.RecordBatch], Iterator[tuple[Runs, np.ndarray]]]
-
 
 def remove_repeats(
     docs: DataFrame,
@@ -52,8 +55,8 @@ def remove_repeats(
     Every occurrence goes, within one document too, and matches never cross documents.
 
     A task sorts about ``bucket_suffixes`` suffixes in some fifteen bytes of memory each. The
-    application fetches about ``max_sample`` sampled keys at a time and broadcasts no more. A corpus
-    with a larger sample is first cut into key ranges, which are then sorted one by one.
+    application fetches about ``max_sample`` sampled keys and broadcasts no more. The rest of the
+    sample stays in a table, and gives the splitters within the first buckets.
 
     A null text is empty. Shorter texts than ``min_length`` stay whole, and long ones are worked on
     in blocks. Ids may be null or repeated; repeated rows are copies of each other. Other columns
@@ -81,28 +84,28 @@ def remove_repeats(
 def _repeated_windows(
     texts: DataFrame, length: int, bucket_size: int, max_sample: int
 ) -> DataFrame:
-    spark = texts.sparkSession
-    step = max(1, bucket_size // _SAMPLES_PER_BUCKET)
+    spark, step = texts.sparkSession, max(1, bucket_size // _SAMPLES_PER_BUCKET)
     sample = materialize(_sampled_keys(texts, length, step), "suffix-sample")
-    from_texts = partial(_runs_of_texts, length)
-    if sample.count() <= max_sample:
-        splitters = _splitters(_fetched(sample, length), length)
-        return _sorted(_dealt(texts, from_texts, splitters), splitters, length)
-
-    thinned = sample.where(F.pmod(F.xxhash64("key"), F.lit(max_sample)) < _SAMPLES_PER_BUCKET)
-    borders = _fetched(thinned, length)[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].copy()
-    sample = materialize(sample.orderBy("key"), "suffix-sample")
-    folder = scratch_folder(spark, "suffix-ranges")
-    _dealt(texts, from_texts, borders).write.partitionBy("bucket").parquet(f"{folder}/parcels")
-    parcels = spark.read.schema(_PARCELS).parquet(f"{folder}/parcels")
-    limits = [b"", *_as_binary(borders).to_pylist(), b"\xff" * (borders.itemsize + 1)]
-    for number, (low, high) in enumerate(pairwise(limits)):
-        inner = _splitters(_fetched(sample.where(F.col("key").between(low, high)), length), length)
-        splitters = np.union1d(inner, _around(borders, number))
-        in_range = parcels.where(F.col("bucket") == number)
-        dealt = _dealt(in_range, partial(_runs_of_parcels, length), splitters)
-        _sorted(dealt, splitters, length).write.mode("append").parquet(f"{folder}/repeats")
-    return spark.read.schema(_REPEATS).parquet(f"{folder}/repeats")
+    sampled = sample.count()
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, sampled * step // _SUFFIXES_PER_TASK)
+
+    oversize = max(1, -(-sampled // max_sample))
+    fetched = sample.where(F.xxhash64("key") % oversize == 0).toArrow()
+    splitters = _splitters(_keys_of(fetched["key"], length), length)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for runs, settled in _runs_of_texts(length, batch):
+                yield _parcels(runs, settled, splitters)
+
+    parcels = texts.mapInArrow(deal, _PARCELS)
+    if oversize > 1:
+        parcels = _dealt_again(parcels, sample, splitters, length, oversize, tasks)
+    else:
+        parcels = parcels.union(spark.createDataFrame(pa.table(_fences(splitters)), _PARCELS))
+    buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda bucket: _repeats(bucket, length), _REPEATS)
 
 
 def _sampled_keys(texts: DataFrame, length: int, step: int) -> DataFrame:
@@ -122,8 +125,8 @@ def _sampled_keys(texts: DataFrame, length: int, step: int) -> DataFrame:
     return chosen.mapInArrow(keys, "key binary")
 
 
-def _fetched(sample: DataFrame, length: int) -> np.ndarray:
-    return sorted_keys(length, sample.toArrow()["key"].to_pylist())
+def _keys_of(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    return sorted_keys(length, column.drop_null().to_pylist())
 
 
 def _splitters(keys: np.ndarray, length: int) -> np.ndarray:
@@ -133,46 +136,76 @@ def _splitters(keys: np.ndarray, length: int) -> np.ndarray:
     return keys[is_chosen]
 
 
-def _dealt(rows: DataFrame, unpack: _Unpacker, splitters: np.ndarray) -> DataFrame:
-    """The suffixes in the rows, as parcels for the buckets between the splitters."""
-
-    def parcels(runs: Runs, settled: np.ndarray) -> Iterator[tuple]:
-        runs, buckets = runs.split_at(splitters)
-        order = np.argsort(buckets, kind="stable")
-        for members in np.split(order, np.flatnonzero(changes(buckets[order])))[1:]:
-            yield buckets[members[0]], *runs.only(members).to_bytes(), b""
-        if len(settled):
-            yield settled["hash"][0] % (len(splitters) + 1), b"", b"", joined_up(settled).tobytes()
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            for runs, settled in unpack(batch):
-                if made := list(parcels(runs, settled)):
-                    buckets, *contents = zip(*made)
-                    columns = [pa.array(map(compress, blobs), pa.binary()) for blobs in contents]
-                    names = ["bucket", "records", "data", "settled"]
-                    yield pa.record_batch([pa.array(buckets, pa.int32()), *columns], names)
-
-    return rows.mapInArrow(deal, _PARCELS)
-
-
-def _sorted(parcels: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
-    """Sort each bucket with the splitters around it; returns the windows that repeat."""
-
-    def repeats(bucket: pa.Table) -> pa.Table:
-        records, data = _opened(bucket["records"]), _opened(bucket["data"])
-        outer = Runs.of_keys(length, _around(splitters, bucket["bucket"][0].as_py()))
-        own = Runs.of_bytes(length, bytes(records), b"")
-        is_absent = np.array([not own.holds(window) for window in outer.records], bool)
-        more_records, more_data = outer.only(is_absent).to_bytes()
-        records += more_records
-        data += more_data
-        settled = np.frombuffer(_opened(bucket["settled"]), RUN)
-        found = np.concatenate([Runs.of_bytes(length, records, data).repeated(), settled])
-        return pa.table({name: found[name] for name in ("id", "hash", "start", "count")})
-
-    return parcels.groupBy("bucket").applyInArrow(repeats, _REPEATS)
+def _dealt_again(
+    parcels: DataFrame, sample: DataFrame, borders: np.ndarray, length: int, shares: int, tasks: int
+) -> DataFrame:
+    """Cut every bucket by the sampled keys that lie in it; ``shares`` tasks work on each."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in (_keys_of(batch["key"], length) for batch in batches):
+            buckets = np.searchsorted(borders, keys, "right")
+            yield pa.record_batch({"bucket": buckets, "key": _as_binary(keys)})
+
+    def chosen(own: pa.Table) -> pa.Table:
+        keys = _splitters(_keys_of(own["key"], length), length)
+        return pa.table({"bucket": own["bucket"][:1], "keys": [keys.tobytes()]})
+
+    def deal(group: tuple[pa.Scalar, ...], some: pa.Table, inner: pa.Table) -> pa.Table:
+        bucket, share = (part.as_py() for part in group)
+        splitters = np.union1d(_keys_of(inner["keys"], length), _around(borders, bucket))
+        runs = Runs.of_bytes(length, _opened(some["records"]), _opened(some["data"]))
+        settled = np.frombuffer(_opened(some["settled"]), RUN)
+        made = [_parcels(runs, settled, splitters, bucket << 32)]
+        # A bucket without a sampled key may have no first share, and has at most two fences.
+        if share == 0 or not inner.num_rows:
+            made.append(_fences(splitters, bucket << 32))
+        return pa.Table.from_batches(made)
+
+    keys = sample.mapInArrow(placed, "bucket long, key binary").groupBy("bucket")
+    inner = keys.applyInArrow(chosen, "bucket long, keys binary")
+    sides = (
+        parcels.withColumn("share", F.pmod(F.xxhash64("records", "settled"), F.lit(shares))),
+        inner.withColumn("share", F.expr(f"explode(sequence(0L, {shares - 1}L))")),
+    )
+    some, inner = (side.repartition(tasks, *_SHARE).groupBy(*_SHARE) for side in sides)
+    return some.cogroup(inner).applyInArrow(deal, _PARCELS)
+
+
+def _parcels(
+    runs: Runs, settled: np.ndarray, splitters: np.ndarray, first_bucket: int = 0
+) -> pa.RecordBatch:
+    """The suffixes, as parcels for the buckets between the splitters."""
+    runs, buckets = runs.split_at(splitters)
+    order, compress = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor(level=1).compress
+    made = []
+    for members in np.split(order, np.flatnonzero(changes(buckets[order])))[1:]:
+        records, data = map(compress, runs.only(members).to_bytes())
+        made.append({"bucket": first_bucket + buckets[members[0]], "records": records, "data": data})
+    if len(settled):
+        bucket = first_bucket + settled["hash"][0] % (len(splitters) + 1)
+        made.append({"bucket": bucket, "settled": compress(joined_up(settled).tobytes())})
+    return pa.RecordBatch.from_pylist(made, _PARCEL_TYPES)
+
+
+def _fences(splitters: np.ndarray, first_bucket: int = 0) -> pa.RecordBatch:
+    """Each splitter, as a parcel for the bucket on either side of it."""
+    numbered = enumerate(_as_binary(splitters).to_pylist(), first_bucket)
+    made = [{"bucket": below + side, "fence": key} for below, key in numbered for side in (0, 1)]
+    return pa.RecordBatch.from_pylist(made, _PARCEL_TYPES)
+
+
+def _repeats(bucket: pa.Table, length: int) -> pa.Table:
+    """Sort a bucket with the splitters around it; returns the windows that repeat."""
+    records, data = _opened(bucket["records"]), _opened(bucket["data"])
+    outer = Runs.of_keys(length, _keys_of(bucket["fence"], length))
+    own = Runs.of_bytes(length, bytes(records), b"")
+    is_absent = np.array([not own.holds(window) for window in outer.records], bool)
+    more_records, more_data = outer.only(is_absent).to_bytes()
+    records += more_records
+    data += more_data
+    settled = np.frombuffer(_opened(bucket["settled"]), RUN)
+    found = np.concatenate([Runs.of_bytes(length, records, data).repeated(), settled])
+    return pa.table({name: found[name] for name in ("id", "hash", "start", "count")})
 
 
 def _runs_of_texts(length: int, batch: pa.RecordBatch) -> Iterator[tuple[Runs, np.ndarray]]:
@@ -184,11 +217,6 @@ def _runs_of_texts(length: int, batch: pa.RecordBatch) -> Iterator[tuple[Runs, n
         yield Runs.of_texts(length, block, bounds - first, origins).without_twins()
 
 
-def _runs_of_parcels(length: int, batch: pa.RecordBatch) -> Iterator[tuple[Runs, np.ndarray]]:
-    runs = Runs.of_bytes(length, _opened(batch["records"]), _opened(batch["data"]))
-    yield runs, np.frombuffer(_opened(batch["settled"]), RUN)
-
-
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts for a shuffle, at little over half the size that Spark's default codec gives prose."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -247,6 +275,6 @@ def _as_binary(keys: np.ndarray) -> pa.Array:
 
 def _opened(blobs: pa.Array | pa.ChunkedArray) -> bytearray:
     content, decompress = bytearray(), zstandard.ZstdDecompressor().decompress
-    for blob in blobs:
+    for blob in blobs.drop_null():
         content += decompress(blob.as_buffer())
     return content

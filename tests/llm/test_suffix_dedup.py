@@ -14,7 +14,7 @@ from rollbook.llm.suffix_dedup import remove_repeats
 from rollbook.llm.suffix_runs import RUN, Runs
 from rollbook.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import corpus, prose, sample_table
-from tests.support import in_order, rows_of, sample_extracts
+from tests.support import in_order, rows_of, sample_extracts, work_done
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abab", b"aaaaaaa"])).map(b"".join)
 
@@ -93,6 +93,16 @@ def test_result_equals_brute_force_however_suffixes_are_dealt(spark, length, siz
     assert rows_of(cleaned) == in_order(brute_force(tangled_rows(), length))
 
 
+def test_more_key_ranges_take_no_more_jobs(spark):
+    def jobs_with(max_sample):
+        with work_done(spark) as work:
+            cleaned = rows_of(remove_repeats(corpus(spark, tangled_rows()), 50, 256, max_sample))
+        assert cleaned == in_order(brute_force(tangled_rows(), 50))
+        return work["jobs"]
+
+    assert jobs_with(max_sample=20) == jobs_with(max_sample=600)
+
+
 def test_a_repeat_needs_the_full_length_inside_one_document(spark):
     shared, other = prose(1, 60)[:200], prose(2, 60)[:199]
     rows = [(1, f"<{shared}>"), (2, shared), (3, f"({other})"), (4, other), (5, ")")]
