@@ -18,16 +18,16 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, count, islice
+from math import inf
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem, as_glob
+from rollbook.llm.arrays import arrow_path
 from rollbook.session import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -107,7 +107,7 @@ def write_archives(
     run = uuid.uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, directory = _resolved(folder)
+        files, directory = arrow_path(folder)
         task, rows = TaskContext.get(), _unbatched(batches)
         for number, first in enumerate(rows):
             name = f"{run}-{task.partitionId():05}-{task.taskAttemptId()}-{number:03}.warc.gz"
@@ -144,7 +144,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, name = _resolved(path)
+            files, name = arrow_path(path)
             with io.BufferedReader(files.open_input_stream(name, None), 1 << 20) as stream:
                 is_gzip = stream.peek(2).startswith(b"\x1f\x8b")
                 try:
@@ -184,26 +184,28 @@ def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a record cannot start with {line[:20]}")
-        fields = _parsed(_read_head(stream, _MAX_HEAD_BYTES))
+        fields = _parsed(_read_head(stream))
         stated = {name.lower(): value for name, value in fields}
         if not stated.get("content-length", "").isdecimal():
             raise ValueError("a record has no Content-Length")
         length, http_head = int(stated["content-length"]), b""
         if stated.get("content-type", "").lower().startswith("application/http"):
-            http_head = _read_head(stream, min(length, _MAX_HEAD_BYTES))
+            http_head = _read_head(stream, length)
         record_id, length = stated.get("warc-record-id"), length - len(http_head)
         for chunk in _chunks(record_id, fields, http_head, stream, length, chunk_bytes):
             yield chunk
         _check_stated_digest(stated, chunk)
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including an empty one, and at most ``limit`` bytes."""
+def _read_head(stream: BinaryIO, available: float = inf) -> bytes:
+    """Lines up to and including an empty one, or all the ``available`` bytes if they have none."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(min(available, _MAX_HEAD_BYTES + 1) - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
+    if len(head) > _MAX_HEAD_BYTES:
+        raise ValueError(f"a header does not end within {_MAX_HEAD_BYTES} bytes")
     return bytes(head)
 
 
@@ -277,10 +279,3 @@ def _pairs(batch: pa.RecordBatch) -> list[Fields]:
     """The fields of each row."""
     pairs = zip(*(column.to_pylist() for column in batch["fields"].flatten().flatten()))
     return [list(islice(pairs, size or 0)) for size in batch["fields"].value_lengths().to_pylist()]
-
-
-def _resolved(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and name for a path as Spark writes it."""
-    if "://" not in path and not path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
