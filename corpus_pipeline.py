@@ -2,11 +2,16 @@
 
 A stage takes the session, the documents that the stage before it kept and the folder of input
 tables. All but the last return whole documents, unchanged.
+
+In every stage a null text counts as empty, a long one is worked on whole, ids may be null, further
+columns of any name are carried along, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm import jobs, mixing
+from rollbook.llm import documents, jobs, mixing
 from rollbook.llm.exact_dedup import drop_exact_duplicates
 from rollbook.llm.simhash import drop_near_duplicates
 from rollbook.llm.toxicity import drop_toxic
@@ -14,28 +19,44 @@ from rollbook.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples reject."""
+    """Drop the documents that their nearest labelled examples reject.
+
+    Repeated rows share their fate, a score equal to the threshold goes, and without labels all stay.
+    """
     return drop_toxic(docs, jobs.training_labels(spark, sf_dir), jobs.TOXICITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep the one with the smallest id."""
+    """Of texts that are equal but for white space, keep the one with the smallest id.
+
+    A null id loses to any other, and of repeated rows exactly one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by close SimHash fingerprints, keep the one with the smallest id."""
+    """Of each group linked by close SimHash fingerprints, keep the one with the smallest id.
+
+    Texts without words form one group, and of repeated rows exactly one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights, leaving out the surplus of the large ones."""
-    return mixing.mix(docs, mixing.tempered_weights(docs))
+    """Interleave the sources to their target weights, in a mixture as long as the corpus.
+
+    Small sources are repeated and the surplus of large ones is left out. Null is a source like any
+    other, and equal deadlines go to the source that sorts first.
+    """
+    return mixing.mix(docs, jobs.target_weights(docs), slots=docs.count())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mixture and pack it into sequences of 4096 ids."""
-    return jobs.training_sequences(docs)
+    """Tokenise the stored mixture and pack it into sequences of 4096 ids, numbered in its order.
+
+    An empty text is the end id alone, and a row is packed as often as it comes.
+    """
+    return jobs.training_sequences(documents.in_stored_order(docs), order_by="position")
 
 
 STAGES = [
@@ -48,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet and read again, and is removed once the next one is written.
+    """
+    docs, stored = jobs.read_table(spark, sf_dir, "documents"), ExitStack()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with stored.pop_all():
+            docs = materialize(stage(spark, docs, sf_dir), name, until=stored)
     return docs

@@ -10,6 +10,7 @@ JOBS = {
     for job in (
         jobs.archived_pages,
         jobs.exact_copies,
+        jobs.formatted_conversations,
         jobs.hard_negatives,
         jobs.license_labels,
         jobs.mixture_schedule,

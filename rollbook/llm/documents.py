@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.lookup import few
+
 
 def text() -> Column:
     """A row's text; null counts as empty."""
@@ -31,3 +33,16 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     others = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(others))
     return rows.withColumn("place", place).where("place = 1").select("row.*")
+
+
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``position`` of rows that are read straight from Parquet files.
+
+    Spark writes sorted rows to files in the order of their names, but reads those in any order.
+    Positions count from 0 through the files by name, and so bring that order back.
+    """
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "text", place.file_path.alias("file"), place.row_index.alias("row"))
+    earlier = F.expr("sum(count) OVER (ORDER BY file) - count AS earlier")
+    files = few(rows.groupBy("file").count().select("file", earlier), len(docs.inputFiles()))
+    return rows.join(files, "file").selectExpr("doc_id", "text", "earlier + row AS position")

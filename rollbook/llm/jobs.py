@@ -1,7 +1,7 @@
 """Entry points of the form ``job(spark, location)``, over a folder of Parquet tables.
 
-The tables are ``documents``, ``labels``, ``pages`` and ``embeddings``. Each job applies one
-operator with its production settings to a whole table and reports on every row.
+The tables are ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``. Each job
+applies one operator with its production settings to a whole table and reports on every row.
 """
 
 import os
@@ -10,9 +10,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import crawl, maxscore, mixing, packing, quality, warc
+from rollbook.llm import chat, crawl, maxscore, mixing, packing, quality, warc
 from rollbook.llm.exact_dedup import UNEVEN_SPACE, exact_duplicates
 from rollbook.llm.hard_negatives import mine_hard_negatives
+from rollbook.llm.license_notices import PHRASE
 from rollbook.llm.licenses import scan_licenses
 from rollbook.llm.periodic_runs import collapse_runs
 from rollbook.llm.simhash import near_duplicates
@@ -24,6 +25,8 @@ from rollbook.session import scratch_folder
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TOXICITY_THRESHOLD = 0.3
+# Sources that the mixture should have more or less of than their size alone would give them.
+SOURCE_FACTORS = {"src1": 2.0, "src2": 1.5, "src3": 0.5}
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -50,10 +53,12 @@ def simhash_components(spark: SparkSession, location: str) -> DataFrame:
     return classes.withColumn("fingerprint", in_hex).drop("row_key")
 
 
-def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_sequences(
+    docs: DataFrame, tokenizer_dir: str | None = None, order_by: str | None = None
+) -> DataFrame:
     """Documents packed into sequences of 4096 ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER
-    return packing.pack(docs, tokenizer_file, END_OF_DOCUMENT, max_tokens=4096)
+    return packing.pack(docs, tokenizer_file, END_OF_DOCUMENT, max_tokens=4096, order_by=order_by)
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
@@ -65,11 +70,25 @@ def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def formatted_conversations(
+    spark: SparkSession, location: str, added: DataFrame | None = None
+) -> DataFrame:
+    """What is read back from the training examples of each conversation, and of any ``added``."""
+    turns = read_table(spark, location, "conversations")
+    if added is not None:
+        turns = turns.select(*added.columns).unionByName(added)
+    return chat.read_back(chat.expand_replies(turns, keep_unanswered=True))
+
+
+def target_weights(docs: DataFrame) -> DataFrame:
+    """Each source's weight: the square root of its size, times its factor if it has one."""
+    return mixing.tempered_weights(docs, exponent=0.5, factors=SOURCE_FACTORS)
+
+
 def mixture_schedule(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's slot in a mixture that weights sources by the square root of their size."""
+    """Each document's slots in a mixture as long as the corpus that keeps :func:`target_weights`."""
     docs = read_table(spark, location, "documents")
-    placed = mixing.schedule(docs, mixing.tempered_weights(docs))
-    return placed.select("row.doc_id", "row.source", "*").drop("row")
+    return mixing.schedule(docs, target_weights(docs), slots=docs.count())
 
 
 def is_held_out() -> Column:
@@ -113,7 +132,8 @@ def license_labels(spark: SparkSession, location: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(F.col(matches)["label"])), ",")
 
     scanned = scan_licenses(read_table(spark, location, "documents"))
-    return scanned.withColumn("phrases", F.filter("matches", lambda match: match.is_phrase)).select(
+    phrases = F.filter("matches", lambda match: match.kind == PHRASE)
+    return scanned.withColumn("phrases", phrases).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
@@ -127,7 +147,7 @@ def license_labels(spark: SparkSession, location: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
-    vector = maxscore.quantised(F.col("embedding"), 64).alias("vector")
+    vector = quantised(F.col("embedding"), 64).alias("vector")
     vectors = read_table(spark, location, "embeddings").select("vec_id", vector)
     return maxscore.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, skip_own=True)
 

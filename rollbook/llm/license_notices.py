@@ -2,40 +2,48 @@
 
 from typing import NamedTuple
 
+# The words of a passage may stand anywhere in a block. A few words prove nothing that way, so those
+# of a license's name, and of the three phrases that every report counts, must be consecutive.
+PASSAGE, NAME, PHRASE = "passage", "name", "phrase"
 
-class Notice(NamedTuple):
-    """A template. A block of text matches if it has at least ``threshold`` of its distinct words.
 
-    The words of a phrase must also stand consecutively, and each such place is reported.
-    """
+class Notice(NamedTuple):
+    """A template. A block of text matches if it has at least ``threshold`` of its distinct words."""
 
     label: str
     wording: str
     threshold: float = 1.0
-    is_phrase: bool = False
+    kind: str = PASSAGE
 
 
 PHRASES = (
-    Notice("cc-by", "CC BY", is_phrase=True),
-    Notice("gpl", "General Public License", is_phrase=True),
-    Notice("reserved", "All rights reserved", is_phrase=True),
+    Notice("cc-by", "CC BY", kind=PHRASE),
+    Notice("gpl", "General Public License", kind=PHRASE),
+    Notice("reserved", "All rights reserved", kind=PHRASE),
 )
 
-# Names of public licenses. One word tells them apart, so all words are needed, in any order.
+# The names under which public licenses are cited.
+_NAMES = {
+    "agpl": ("Affero General Public License", "GNU AGPL"),
+    "apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "bsd": ("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
+    "cc-by": ("Creative Commons Attribution",),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nd": ("CC BY-ND", "CC BY-NC-ND", "Creative Commons Attribution-NoDerivatives"),
+    "cc-by-sa": ("CC BY-SA", "CC BY-NC-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc0": ("CC0 1.0", "CC0 Public Domain"),
+    "gpl": ("GNU GPL",),
+    "isc": ("ISC License",),
+    "lgpl": ("Lesser General Public License", "GNU LGPL"),
+    "mit": ("MIT License",),
+    "mpl-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+}
+# The labels with which SPDX identifiers begin.
+_TAGGED = ("agpl", "apache-2.0", "bsd", "gpl", "isc", "lgpl", "mit", "mpl-2.0", "unlicense")
+
 NAMES = (
-    Notice("agpl", "GNU Affero General Public License"),
-    Notice("apache-2.0", "Apache License 2.0"),
-    Notice("bsd", "BSD License"),
-    Notice("cc-by", "Creative Commons Attribution"),
-    Notice("cc-by-nc", "CC BY-NC"),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Notice("cc0", "CC0 Public Domain"),
-    Notice("gpl", "GNU GPL"),
-    Notice("lgpl", "GNU Lesser General Public License"),
-    Notice("mit", "Released under the MIT License"),
-    Notice("mit", "SPDX-License-Identifier: MIT"),
-    Notice("mpl-2.0", "Mozilla Public License 2.0"),
+    *(Notice(label, name, kind=NAME) for label, names in _NAMES.items() for name in names),
+    *(Notice(label, f"SPDX-License-Identifier: {label}", kind=NAME) for label in _TAGGED),
 )
 
 # Sentences of the standard notices, which are often reworded a little.
@@ -76,7 +84,10 @@ PASSAGES = (
         0.8,
     ),
     Notice(
-        "unlicense", "This is free and unencumbered software released into the public domain", 0.8
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to"
+        " copy, modify, publish, use, compile, sell, or distribute this software",
+        0.8,
     ),
 )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.license_notices import STANDARD_NOTICES, Notice
+from rollbook.llm.license_notices import PASSAGE, STANDARD_NOTICES, Notice
 from rollbook.session import small_frame
 
 # Bounds the template index, which is broadcast.
@@ -34,8 +34,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased.
     A block has 64 words, or twice as many as the longest template. Returns ``doc_id``, ``n_words``
-    and the sorted ``matches``: ``word`` (from 0, where the phrase or else the block starts),
-    ``label``, ``containment`` (the share of the template's words in the block) and ``is_phrase``.
+    and the sorted ``matches``: ``word`` (from 0, where a phrase or name, or else the block, starts),
+    ``label``, ``containment`` (the share of the template's words in the block) and its ``kind``.
 
     A null or empty text has no words and no matches, and a long one is scanned whole. Templates
     that match equally well are all reported. Null ids and repeated rows each get their own result.
@@ -61,7 +61,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
     index = small_frame(
         docs.sparkSession,
         templates,
-        "label string, phrase array<string>, wanted array<int>, needed int, prefix array<int>",
+        "label string, kind string, phrase array<string>,"
+        " wanted array<int>, needed int, prefix array<int>",
     ).select("*", F.posexplode("prefix").alias("wanted_at", "signature"))
 
     blocks = _blocks(texts, stride, order, signatures)
@@ -91,7 +92,8 @@ def _template(notice: Notice, wording: list[str], order: list[str]) -> dict:
     needed = ceil(Fraction(str(notice.threshold)) * len(wanted))
     return {
         "label": notice.label,
-        "phrase": wording if notice.is_phrase else None,
+        "kind": notice.kind,
+        "phrase": None if notice.kind == PASSAGE else wording,
         "wanted": wanted,
         "needed": needed,
         "prefix": wanted[: len(wanted) - needed + 1],
@@ -153,7 +155,7 @@ def _matches(stride: int) -> Column:
             (F.col("start") + at).cast("long").alias("word"),
             "label",
             (_overlap() / F.size("wanted")).alias("containment"),
-            is_phrase.alias("is_phrase"),
+            "kind",
         )
 
     reported = F.transform(F.when(is_phrase, places).otherwise(F.array(F.lit(0))), match)

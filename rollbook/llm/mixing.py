@@ -6,9 +6,9 @@ before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with th
 No deadline is then missed, so after any number of slots every source is less than one block away
 from its share (Baruah, Cohen, Plaxton and Varvel, Algorithmica 1996).
 
-With whole-number weights the schedule repeats after as many slots as they add up to. One period,
-which may be as long as the corpus, is worked out in many spans side by side, and each block looks
-up its slot there. All of it is built-in SQL functions.
+The timetable, which may be as long as the corpus, is worked out in many spans side by side. A source
+whose share asks for more than it has is gone through again, in further epochs. All of it is built-in
+SQL functions, and only the last step touches the texts.
 """
 
 from collections.abc import Mapping
@@ -21,92 +21,113 @@ from rollbook.llm import documents
 from rollbook.llm.groups import spread
 from rollbook.session import materialize, small_frame
 
-# Weights in a mapping become part of the plan, so larger ones are refused. A table has no bound.
-MAX_PERIOD = 10_000
+# The sources of a mapping become part of the plan, so more are refused. A table has no bound.
+MAX_NAMED_SOURCES = 10_000
+
+# Tempered weights are rounded to this many parts of a source of one row.
+_PARTS = 1_000_000
 
 Weights = Mapping[str | None, int] | DataFrame
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """Weights that rein in large sources and never ask for a document twice.
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, factors: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Weights that rein in large sources: each one's number of rows to the power of ``exponent``.
 
-    Each ``source``, null included, has its quota of documents as its ``weight``. That goes by its
-    number of rows to the power of ``exponent``, and is lowered where the source cannot supply that
-    much. With blocks of one row, the mixture's first period holds every source's whole quota.
+    Null is a source like any other. ``factors`` raise or lower the weights of named sources. No rows
+    give no weights.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    sizes = materialize(sizes.withColumn("pull", F.pow("count", exponent)), "source-sizes")
-    rows, pull = sizes.agg(F.sum("count"), F.sum("pull")).first()
-    quota = F.least("count", F.round(F.col("pull") * (rows / pull if rows else 0)))
-    return sizes.select("source", quota.cast("long").alias("weight"))
+    named = (F.when(F.col("source") == name, factor) for name, factor in (factors or {}).items())
+    weight = F.round(F.pow("count", exponent) * F.coalesce(*named, F.lit(1)) * _PARTS)
+    return materialize(sizes.select("source", weight.cast("long").alias("weight")), "weights")
 
 
-def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
-    """Every row's place in the mixture. ``weights`` are whole numbers by ``source``.
+def schedule(
+    docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0, slots: int | None = None
+) -> DataFrame:
+    """Every row's places in the mixture. ``weights`` are whole numbers by ``source``.
 
     They are a table of ``source`` and ``weight``, in which null is a source like any other, or a
-    mapping, whose key ``None`` stands for all sources that are not named. Returns the whole
-    input ``row``, its source's ``target_share``, its ``block`` of ``block_rows`` rows, that block's
-    ``release``, ``deadline`` and ``slot``, the row's ``position``, and ``in_mix``. The mixture ends
-    at the first block that a source cannot fill; up to there, positions run from 0 without a gap.
-
-    A row of a source without weight has nulls and is not in the mix. Equal deadlines go to the
-    source that sorts first. Null ids, null or long texts and repeated rows each get a position of
-    their own. Any column names may occur in ``row``, and no rows give no rows.
+    mapping, whose key ``None`` stands for all sources that are not named. The mixture has that many
+    ``slots``, and repeats a source as often as its share needs. Without ``slots`` nothing is
+    repeated, and it ends at the first block that a source cannot fill. A weighted source without
+    any row ends it either way. Positions run from 0 without a gap.
+
+    Returns, for each use of a row, ``doc_id``, ``source``, its ``target_share``, the ``epoch`` (from
+    0), the source's ``block`` of ``block_rows`` rows, that block's ``release``, ``deadline`` and
+    ``slot``, the ``position``, and ``in_mix``. A row that is not used comes once, with nulls.
+
+    Equal deadlines go to the source that sorts first. Null ids, null or long texts and repeated rows
+    each get positions of their own. Other columns do no harm, and no rows give no rows.
     """
-    lanes, lane = _lanes(docs, weights)
-    period, n_lanes = lanes.agg(F.expr("nvl(sum(weight), 1)"), F.count("*")).first()
-    timetable = materialize(_one_period(lanes, period, n_lanes), "timetable")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        lane,
-        F.xxhash64(F.lit(seed), documents.row_key()).alias("draw"),
-    )
+    return _places(docs, weights, block_rows, seed, slots).drop("identity")
 
-    def slotted(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.expr("block % weight"))
-        slot = F.expr(f"(block div weight) * {period} + slot")
-        return turns.join(timetable, ["lane", "turn"]).withColumn("slot", slot)
 
-    # A source is ranked in many stretches of the random draw, each offset by those before it.
-    rows = rows.withColumn("stretch", F.shiftright("draw", 64 - spread(docs).bit_length()))
-    earlier = Window.partitionBy("lane").orderBy("stretch")
-    stretches = rows.groupBy("lane", "stretch").count().join(lanes, "lane")
-    stretches = materialize(stretches.withColumn("upto", F.sum("count").over(earlier)), "stretches")
+def mix(
+    docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0, slots: int | None = None
+) -> DataFrame:
+    """The rows that :func:`schedule` puts in the mix, unchanged and in its order.
+
+    Written as Parquet, they keep that order: see :func:`rollbook.llm.documents.in_stored_order`.
+    """
+    places = _places(docs, weights, block_rows, seed, slots).where("in_mix")
+    places = materialize(places.select("identity", "position"), "positions")
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    copy = F.expr("row_number() OVER (PARTITION BY identity ORDER BY identity)")
+    distinct = rows.withColumn("copy", copy).where("copy = 1")
+    return distinct.join(places, "identity").orderBy("position").select("row.*")
 
-    supply = stretches.groupBy("lane").agg(F.expr(f"sum(count) div {block_rows}").alias("block"))
-    first_gaps = slotted(lanes.join(supply, "lane", "left").fillna(0, "block"))
-    horizon = first_gaps.agg(F.min("slot")).first()[0]
 
-    # The slots are brought to the stretches, so that whole rows are shuffled only once.
-    ranks = stretches.repartition("lane", "stretch").withColumn(
-        "rank", F.expr("explode(sequence(upto - count, upto - 1))")
+def _places(
+    docs: DataFrame, weights: Weights, block_rows: int, seed: int, slots: int | None
+) -> DataFrame:
+    lanes, lane = _lanes(docs, weights)
+    draw = F.xxhash64(F.lit(seed), "identity")
+    rows = docs.select("doc_id", "source", lane, _identity()).withColumn("draw", draw)
+    # A source is ranked in many stretches of the random draw, each offset by those before it.
+    rows = rows.withColumn("stretch", F.shiftright("draw", 64 - spread(docs).bit_length()))
+    rows = materialize(rows, "draws")
+    sizes = rows.groupBy("lane").agg(F.count("*").alias("size"))
+    lanes = materialize(lanes.join(sizes, "lane", "left").fillna(0, "size"), "lanes")
+    period, n_lanes = lanes.agg(F.expr("nvl(sum(weight), 1)"), F.count("*")).first()
+    stretches = rows.groupBy("lane", "stretch").count().join(lanes, "lane", "left").selectExpr(
+        *("lane", "stretch", f"weight / {period} AS target_share"),
+        "sum(count) OVER (PARTITION BY lane ORDER BY stretch) - count AS earlier",
+    )
+    rank = "earlier + row_number() OVER (PARTITION BY lane, stretch ORDER BY draw, identity) - 1"
+    ranked = rows.join(stretches, ["lane", "stretch"]).withColumn("rank", F.expr(rank))
+
+    blocks = _filled_blocks(lanes, period, n_lanes, block_rows, slots)
+    number = f"(block * {block_rows} + nth)"
+    uses = blocks.withColumn("nth", F.expr(f"explode(sequence(0, {block_rows - 1}))")).selectExpr(
+        *("lane", f"{number} % size AS rank", f"{number} div size AS epoch"),
+        *("block", "release", "deadline", "slot", f"slot * {block_rows} + nth AS position"),
     )
-    ranks = slotted(ranks.withColumn("block", F.expr(f"rank div {block_rows}")))
-    by_stretch = ranks.groupBy("lane", "stretch", "weight")
-    slots = by_stretch.agg(F.expr("min(rank) base"), F.expr("sort_array(collect_list(slot)) slots"))
-    place = F.row_number().over(Window.partitionBy("lane", "stretch").orderBy("draw", "row.doc_id"))
-    ranked = rows.withColumn("place", place - 1).join(slots, ["lane", "stretch"], "left")
-
-    # With one projection over the join, Spark shuffles only the fields of ``row`` that are used.
-    weight, rank, slot = F.col("weight"), F.expr("base + place"), F.expr("slots[place]")
-    block = F.call_function("div", rank, F.lit(block_rows))
-    return ranked.select(
-        "row",
-        (weight / period).alias("target_share"),
-        block.alias("block"),
-        _release(block, weight, period).alias("release"),
-        _deadline(block, weight, period).alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_rows + rank % block_rows).alias("position"),
-        F.coalesce(slot < F.lit(horizon or 0), F.lit(False)).alias("in_mix"),
+    return (
+        ranked.join(uses, ["lane", "rank"], "left")
+        .select("doc_id", "source", "target_share", *uses.columns[2:], "identity")
+        .withColumn("in_mix", F.isnotnull("position"))
     )
 
 
-def mix(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
-    """The rows that :func:`schedule` puts in the mix, unchanged and in its order."""
-    chosen = schedule(docs, weights, block_rows, seed).where("in_mix")
-    return chosen.select("row", "position").orderBy("position").select("row.*")
+def _identity() -> Column:
+    """What tells rows apart unless they are alike in every column."""
+    rest = F.to_json(F.struct("*").withField("text", F.isnull("text")))
+    return F.struct(documents.row_key(), F.xxhash64(rest).alias("rest")).alias("identity")
+
+
+def _filled_blocks(
+    lanes: DataFrame, period: int, n_lanes: int, block_rows: int, slots: int | None
+) -> DataFrame:
+    """The blocks of the mixture with their slots, up to the first that its source cannot fill."""
+    supply = F.expr(f"size div {block_rows}" if slots is None else "if(size = 0, 0, NULL)")
+    if slots is None:
+        slots = lanes.agg(F.min(_deadline(supply, F.col("weight"), period))).first()[0] or 0
+    timetable = materialize(_timetable(lanes, period, n_lanes, slots), "timetable")
+    end = timetable.where(F.col("block") >= supply).agg(F.min("slot")).first()[0]
+    return timetable.where(F.col("slot") < (slots if end is None else end))
 
 
 def _lanes(docs: DataFrame, weights: Weights) -> tuple[DataFrame, Column]:
@@ -116,8 +137,8 @@ def _lanes(docs: DataFrame, weights: Weights) -> tuple[DataFrame, Column]:
         if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
             raise ValueError("weights must be whole numbers, 0 or more")
         divisor = gcd(*weights.values()) or 1
-        if max(sum(weights.values()) // divisor, len(weights)) > MAX_PERIOD:
-            raise ValueError(f"weights must add up to at most {MAX_PERIOD} in lowest terms")
+        if len(weights) > MAX_NAMED_SOURCES:
+            raise ValueError(f"weights for over {MAX_NAMED_SOURCES} sources must be a table")
         source = F.when(source.isin([name for name in weights if name is not None]), source)
         given = ({"source": name, "weight": weight // divisor} for name, weight in weights.items())
         weights = small_frame(docs.sparkSession, given, "source string, weight long")
@@ -128,28 +149,30 @@ def _lanes(docs: DataFrame, weights: Weights) -> tuple[DataFrame, Column]:
     return lanes, lane
 
 
-def _one_period(lanes: DataFrame, period: int, n_lanes: int) -> DataFrame:
-    """Earliest deadline first over one period: the ``slot`` of each ``turn`` of each ``lane``.
+def _timetable(lanes: DataFrame, period: int, n_lanes: int, horizon: int) -> DataFrame:
+    """Earliest deadline first: the ``lane`` and ``block`` of each ``slot`` before the horizon.
 
     That is the same as letting the blocks, by deadline, each take the first free slot from their
     release on. Which slots a set of blocks takes that way does not depend on their order, so the
     slots that remain for the blocks due in one span of time are known without placing the others.
     """
-    # At most one block a lane crosses a border, so about a period of rows is carried in all.
-    length = isqrt(period * n_lanes) + 1
-    last = (period - 1) // length
-    starts = lanes.withColumn("start", F.expr(f"explode(sequence(0L, weight - 1, {length}L))"))
+    # At most one block a lane crosses a border, so about one row per slot is carried in all.
+    length = isqrt(horizon * max(n_lanes, 1)) + 1
+    last = max(horizon - 1, 0) // length
+    released = _scaled(F.col("weight"), F.lit(period), max(horizon, 1), F.lit(period - 1))
+    starts = lanes.withColumn("released", released).withColumn(
+        "start", F.expr(f"explode(sequence(0L, released - 1, {length}L))")
+    )
     tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     turns = starts.repartition(min(tasks, last + 1)).withColumn(
-        "turn", F.expr(f"explode(sequence(start, least(start + {length}, weight) - 1))")
-    )
-    share = F.col("turn"), F.col("weight"), period
-    blocks = turns.select(
-        "lane", "turn", _release(*share).alias("release"), _deadline(*share).alias("deadline")
+        "block", F.expr(f"explode(sequence(start, least(start + {length}, released) - 1))")
     )
-    slots = lanes.sparkSession.range(period).selectExpr("id AS release", "id + 1 AS deadline")
+    share = F.col("block"), F.col("weight"), period
+    window = _release(*share).alias("release"), _deadline(*share).alias("deadline")
+    blocks = turns.select("lane", "size", "block", *window)
+    slots = lanes.sparkSession.range(horizon).selectExpr("id AS release", "id + 1 AS deadline")
     events = blocks.unionByName(slots, allowMissingColumns=True).selectExpr(
-        "*", "lane IS NULL AS is_slot", f"(deadline - 1) div {length} AS span"
+        "*", "lane IS NULL AS is_slot", f"least((deadline - 1) div {length}, {last}) AS span"
     )
 
     crosses = F.expr(f"release div {length} < span")
@@ -162,16 +185,15 @@ def _one_period(lanes: DataFrame, period: int, n_lanes: int) -> DataFrame:
     # free goes to the other half. Slots that are left for later spans end up with all bits set.
     urgency = "row_number() OVER (PARTITION BY span ORDER BY is_slot, deadline, lane) - 1"
     events = events.withColumn("priority", F.expr(f"if(is_slot, 0L, {urgency})"))
-    for bit in reversed(range((length + n_lanes).bit_length())):
+    for bit in reversed(range((length + 2 * n_lanes).bit_length())):
         events = events.withColumn("peers", F.shiftright("priority", bit + 1))
         events = _mark_free(events, "span, peers", takes=f"getbit(priority, {bit}) = 0")
         events = events.withColumn("priority", F.expr(f"priority + if(free, {1 << bit}, 0)"))
     pairs = events.groupBy("span", "priority").agg(
-        F.max("lane").alias("lane"),
-        F.max("turn").alias("turn"),
-        F.max_by("release", "is_slot").alias("slot"),
+        *(F.expr(f"max({name}) FILTER (WHERE NOT is_slot) AS {name}") for name in blocks.columns),
+        F.expr("max(release) FILTER (WHERE is_slot) AS slot"),
     )
-    return pairs.where("lane IS NOT NULL").select("lane", "turn", "slot")
+    return pairs.where("lane IS NOT NULL AND slot IS NOT NULL").drop("span", "priority")
 
 
 def _mark_free(events: DataFrame, group: str, takes: str = "true") -> DataFrame:

@@ -8,7 +8,7 @@ its open windows, which leaves one unfilled. Only those are shuffled, to be merg
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import batched, chain
+from itertools import batched
 from operator import attrgetter
 from pathlib import Path
 from typing import Self
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import in_groups, small_batches
+from rollbook.llm.arrays import in_groups, small_batches, with_setting
 from rollbook.llm.tokens import Encoder
 from rollbook.session import materialize
 
@@ -29,9 +29,13 @@ ID_BYTES = 4
 _TEXT_ENCODED_TOGETHER = 32 << 20
 _SEQUENCES_PER_BATCH = 256
 _TASKS_PER_MERGE = 1024
+# Sequence ids leave this much room after each task or, if they follow an order, each position.
+_TASK_BITS = 33
+_POSITION_BITS = 24
+_FILE_COST = "spark.sql.files.openCostInBytes"
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = (
-    "sequence_id long, n_tokens long, token_ids binary, is_leftover boolean,"
+    "sequence_id long, n_tokens long, token_ids binary, merge int,"
     f" pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 )
 _ROOM = attrgetter("room")
@@ -102,6 +106,17 @@ class Packer:
             yield self.windows.pop(0)
 
 
+@dataclass
+class _Numbering:
+    """Gives windows consecutive ids, from ``next`` on."""
+
+    next: int
+
+    def __call__(self, window: Window) -> tuple[int, Window]:
+        self.next += 1
+        return self.next - 1, window
+
+
 def pack(
     docs: DataFrame,
     tokenizer_file: str | Path,
@@ -110,6 +125,7 @@ def pack(
     open_windows: int = 64,
     max_padding: int = 16,
     pad_id: int = 0,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Tokenise documents, end each with ``end_id`` and pack them into sequences.
 
@@ -121,6 +137,10 @@ def pack(
     top up a window that would leave with more than ``max_padding`` ids unused. Just one sequence
     per 1024 input partitions may have more. The tokenizer file is read by the application alone.
 
+    ``order_by`` names a column of distinct positions from 0 by which the rows are stored. Sequence
+    ids then rise with it, as closely as the open windows allow: a sequence is numbered by the
+    document at which it was closed. Each task's last window goes to the end of its 1024 tasks.
+
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other.
     Of windows that fit equally well, the one that has had that much room longest is taken. Other
     columns are ignored, and no rows give no rows.
@@ -131,11 +151,18 @@ def pack(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(max_tokens, open_windows, max_padding)
-        first_id = TaskContext.get().partitionId() << 33
-        pieces = _tokenised(batches, Encoder(definition), end_id)
-        closed = (window for piece in pieces for window in packer.add(piece))
-        yield from _as_batches(chain(closed, packer.merge()), first_id, pad_id, is_leftover=False)
-        yield from _as_batches(packer.windows, first_id + (1 << 32), pad_id, is_leftover=True)
+        task = TaskContext.get().partitionId()
+        number = _Numbering(task << _TASK_BITS)
+
+        def closed() -> Iterator[Window]:
+            for position, piece in _tokenised(batches, Encoder(definition), end_id):
+                if order_by:
+                    number.next = position << _POSITION_BITS
+                yield from packer.add(piece)
+            yield from packer.merge()
+
+        yield from _as_batches(map(number, closed()), pad_id)
+        yield from _as_batches(map(number, packer.windows), pad_id, task // _TASKS_PER_MERGE)
 
     def merged(leftovers: pa.Table) -> pa.Table:
         packer = Packer(max_tokens, open_windows, max_padding)
@@ -143,18 +170,19 @@ def pack(
         pieces = sorted(_pieces_of(leftovers), key=lambda piece: -len(piece.ids))
         closed = [window for piece in pieces for window in packer.add(piece)]
         windows = [*closed, *packer.merge(), *packer.windows]
-        first_id = leftovers["sequence_id"][0].as_py()
-        return pa.Table.from_batches(_as_batches(windows, first_id, pad_id, is_leftover=False))
+        number = _Numbering(leftovers["sequence_id"][-1].as_py())
+        return pa.Table.from_batches(_as_batches(map(number, windows), pad_id))
 
-    texts = docs.select(F.col("doc_id").cast("long"), documents.text().alias("text"))
+    spark, position = docs.sparkSession, F.col(order_by) if order_by else F.lit(0)
+    texts = docs.select(F.col("doc_id").cast("long"), documents.text(), position.cast("long"))
+    # A task that read several files would carry its open windows across a gap in the order.
+    file_cost = spark.conf.get("spark.sql.files.maxPartitionBytes" if order_by else _FILE_COST)
     # Written down, so that both branches see the same packing even if a task runs twice.
-    with small_batches(docs.sparkSession):
-        sequences = materialize(texts.mapInArrow(packed, _SEQUENCES), "sequences")
-    leftovers = sequences.where("is_leftover").withColumn(
-        "merge", F.expr(f"shiftright(sequence_id, 33) div {_TASKS_PER_MERGE}")
-    )
-    repacked = leftovers.groupBy("merge").applyInArrow(merged, _SEQUENCES)
-    return sequences.where("NOT is_leftover").unionByName(repacked).drop("is_leftover")
+    with small_batches(spark), with_setting(spark, _FILE_COST, file_cost):
+        sequences = texts.toDF("doc_id", "text", "position").mapInArrow(packed, _SEQUENCES)
+        sequences = materialize(sequences, "sequences")
+    repacked = sequences.where("merge >= 0").groupBy("merge").applyInArrow(merged, _SEQUENCES)
+    return sequences.where("merge IS NULL").unionByName(repacked).drop("merge")
 
 
 def unpack(sequences: DataFrame) -> DataFrame:
@@ -167,12 +195,15 @@ def unpack(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
 
 
-def _tokenised(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Piece]:
+def _tokenised(
+    batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int
+) -> Iterator[tuple[int, Piece]]:
     end = np.array([end_id], "<u4")
     for gathered in in_groups(batches, attrgetter("nbytes"), _TEXT_ENCODED_TOGETHER):
         docs = pa.Table.from_batches(gathered)
-        for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"]), strict=True):
-            yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+        keys = docs["position"].to_pylist(), docs["doc_id"].to_pylist()
+        for position, doc_id, ids in zip(*keys, encode(docs["text"]), strict=True):
+            yield position, Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
         pa.default_memory_pool().release_unused()
 
 
@@ -185,8 +216,10 @@ def _pieces_of(sequences: pa.Table) -> Iterator[Piece]:
 
 
 def _as_batches(
-    windows: Iterable[Window], first_id: int, pad_id: int, is_leftover: bool
+    windows: Iterable[tuple[int, Window]], pad_id: int, merge: int | None = None
 ) -> Iterator[pa.RecordBatch]:
+    """Numbered windows as sequences. Leftovers name the ``merge`` that they are still to join."""
+
     def row(sequence_id: int, window: Window) -> tuple:
         pieces, used = [], 0
         for piece in window.pieces:
@@ -194,15 +227,15 @@ def _as_batches(
             used += len(piece.ids)
         padding = np.full(0 if used.bit_count() == 1 else window.room, pad_id, "<u4")
         ids = np.concatenate([*(piece.ids for piece in window.pieces), padding], dtype="<u4")
-        return sequence_id, used, ids.tobytes(), is_leftover, pieces
+        return sequence_id, used, ids.tobytes(), merge, pieces
 
     types = {
         "sequence_id": pa.int64(),
         "n_tokens": pa.int64(),
         "token_ids": pa.binary(),
-        "is_leftover": pa.bool_(),
+        "merge": pa.int32(),
         "pieces": pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS])),
     }
-    for some in batched(enumerate(windows, first_id), _SEQUENCES_PER_BATCH):
+    for some in batched(windows, _SEQUENCES_PER_BATCH):
         columns = zip(*(row(*numbered) for numbered in some))
         yield pa.record_batch(list(map(pa.array, columns, types.values())), list(types))

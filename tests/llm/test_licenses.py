@@ -4,7 +4,7 @@ import re
 import pytest
 
 from rollbook.llm import jobs
-from rollbook.llm.license_notices import PASSAGES, STANDARD_NOTICES, Notice
+from rollbook.llm.license_notices import PASSAGE, PASSAGES, PHRASE, STANDARD_NOTICES, Notice
 from rollbook.llm.licenses import scan_licenses
 from tests.llm.corpora import assert_runs_in_the_jvm, corpus, prose, sample_table
 from tests.support import in_order, rows_of, sample_extracts
@@ -17,15 +17,18 @@ def words_of(text):
 def brute_force(text):
     """Every template against every block."""
     words, matches = words_of(text), set()
-    for label, wording, threshold, is_phrase in STANDARD_NOTICES:
-        wanted = words_of(wording)
+    vocabulary = set(words)
+    for label, wording, threshold, kind in STANDARD_NOTICES:
+        wanted, is_phrase = words_of(wording), kind != PASSAGE
+        if not {*wanted} & vocabulary:
+            continue
         for at in range(0, len(words), 1 if is_phrase else 32):
             if is_phrase:
                 share = float(words[at : at + len(wanted)] == wanted)
             else:
                 share = len({*wanted} & {*words[at : at + 64]}) / len({*wanted})
             if share >= threshold:
-                matches.add((at, label, share, is_phrase))
+                matches.add((at, label, share, kind))
     return len(words), sorted(matches)
 
 
@@ -67,11 +70,28 @@ def test_a_reworded_passage_is_found_with_its_containment(spark):
     docs = corpus(spark, [(1, f"{text} and associated documentation files"), (2, text)])
 
     assert rows_of(scan_licenses(docs, PASSAGES), "doc_id", "matches") == [
-        (1, [(0, "mit", 16 / 19, False)]),
+        (1, [(0, "mit", 16 / 19, PASSAGE)]),
         (2, []),
     ]
 
 
+def test_a_name_counts_only_where_its_words_stand_together(spark):
+    expected = {
+        "The MIT professor released a study of drivers under 21 who lost their license.": [],
+        "An Apache pilot lost his license after the team won 2-0.": [],
+        "This software is free, and was released into the public domain of general use.": [],
+        "The gnu lost its license, said the BSD user on the public radio.": [],
+        "This photo is CC BY-SA 4.0": ["cc-by", "cc-by-sa"],
+        "This photo is CC BY-ND 4.0": ["cc-by", "cc-by-nd"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl"],
+        "Available under an MIT license.": ["mit"],
+    }
+
+    scanned = rows_of(scan_licenses(corpus(spark, enumerate(expected))), "doc_id", "matches.label")
+
+    assert [labels for _, labels in scanned] == list(expected.values())
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(corpus(spark, [])).count() == 0
 
@@ -89,7 +109,7 @@ def test_job_equals_brute_force_on_the_sample(spark):
     expected = []
     for doc_id, text in sample_table("documents", "doc_id", "text", size="sf0.01"):
         n_words, matches = brute_force(text)
-        phrases = [match for match in matches if match[3]]
+        phrases = [match for match in matches if match[3] == PHRASE]
         ends = (phrases[0][0], phrases[-1][0]) if phrases else (None, None)
         score = max((match[2] for match in matches), default=0.0)
         expected.append(

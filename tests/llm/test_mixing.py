@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from math import ceil, floor
 
+import numpy as np
 import pytest
 
 from rollbook.llm import jobs
@@ -38,7 +39,7 @@ def test_every_prefix_is_less_than_one_block_from_the_targets(spark, weights, bl
 
     placed = schedule(sourced(spark, sizes), weights, block_rows)
 
-    mixed = rows_of(placed.where("in_mix"), "position", "row.source", "release", "slot", "deadline")
+    mixed = rows_of(placed.where("in_mix"), "position", "source", "release", "slot", "deadline")
     order = slot_by_slot(weights, {source: size // block_rows for source, size in sizes.items()})
     assert [row[:2] for row in mixed] == list(
         enumerate(s for s in order for _ in range(block_rows))
@@ -81,44 +82,59 @@ def test_a_weighted_source_without_rows_ends_the_mix(spark):
     assert mix(sourced(spark, {"a": 9}), {"a": 3, "gone": 1}).count() == 3
 
 
-def test_tempering_reins_in_a_large_source_and_keeps_tiny_ones(spark):
-    assert dict(tempered_weights(sourced(spark, {"big": 900, "small": 100})).collect()) == {
-        "big": 750, "small": 100
-    }
+def test_tempered_weights_stay_in_proportion(spark):
+    docs = sourced(spark, {"big": 900, "small": 100, None: 1})
 
-    crowd = {"big": 100, None: 1, **{f"host{n}": 1 for n in range(99)}}
-    assert dict(tempered_weights(sourced(spark, crowd), exponent=1).collect()) == crowd
+    weights = dict(tempered_weights(docs).collect())
+
+    assert weights == {"big": 3 * weights["small"], "small": 10 * weights[None], None: 1_000_000}
+    assert len({*dict(tempered_weights(docs, 1, {"small": 9}).collect()).values()}) == 2
 
 
 @pytest.mark.parametrize("hosts", [1, 300], ids=["one tiny source", "long tail"])
-def test_every_source_of_a_large_skewed_corpus_gets_its_quota_on_time(spark, hosts):
+def test_every_prefix_of_a_skewed_corpus_keeps_the_square_root_shares(spark, hosts):
     sizes = {"hot": 12_000, "warm": 2503, "mild": 1201, None: 1}
     sizes |= {f"host{n}": 1 + n % 13 for n in range(hosts)}
-    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
-    quotas = {source: min(size, round(size**0.5 * scale)) for source, size in sizes.items()}
-    docs, period = sourced(spark, sizes), sum(quotas.values())
-
-    placed = schedule(docs, tempered_weights(docs))
-
-    mixed = rows_of(placed.where("in_mix"), "position", "row.source")
-    assert Counter(source for _, source in mixed[:period]) == quotas
-    assert [position for position, _ in mixed] == list(range(len(mixed)))
-    released, waiting = defaultdict(list), []
-    for source, quota in quotas.items():
-        for block in range(quota):
-            deadline = ceil(Fraction((block + 1) * period, quota))
-            released[block * period // quota].append((deadline, source or ""))
-    for slot, source in mixed[:period]:
+    docs, slots = sourced(spark, sizes), sum(sizes.values())
+    weights = tempered_weights(docs)
+
+    placed = rows_of(schedule(docs, weights, slots=slots), "position", "source", "doc_id", "epoch")
+
+    mixed = [row for row in placed if row[0] is not None]
+    assert [position for position, *_ in mixed] == list(range(slots))
+    assert len({row[2:] for row in placed}) == len(placed) and len({r[2] for r in placed}) == slots
+    order, all_roots = np.array([row[1] for row in mixed]), sum(n**0.5 for n in sizes.values())
+    for source, size in sizes.items():
+        due = np.arange(1, slots + 1) * size**0.5 / all_roots
+        assert np.abs(np.cumsum(order == source) - due).max() < 1.001
+    epochs = [epoch for _, source, _, epoch in mixed if source == "mild"]
+    assert epochs == [turn // 1201 for turn in range(len(epochs))]
+
+    weights, released, waiting = dict(weights.collect()), defaultdict(list), []
+    for source, weight in weights.items():
+        gap = Fraction(sum(weights.values()), weight)
+        for block in range(ceil(slots / gap)):
+            released[floor(block * gap)].append((ceil((block + 1) * gap), source or ""))
+    for slot, source, *_ in mixed:
         waiting = sorted(waiting + released[slot])
         assert waiting.pop(0)[1] == (source or "")
 
 
+def test_a_mix_of_given_length_repeats_rows_and_tells_apart_those_that_share_an_id(spark):
+    rows = [(1, "same", "a", "x"), (1, "same", "a", "x"), (1, "same", "a", "y"), (2, None, "b", "z")]
+    docs = frame(spark, "doc_id long, text string, source string, lang string", rows)
+
+    mixed = mix(docs, {"a": 3, "b": 1}, block_rows=2, slots=4)
+
+    assert Counter(row.lang for row in mixed.collect()) == {"x": 4, "y": 2, "z": 2}
+
+
 def test_no_documents_give_no_rows(spark):
     docs = sourced(spark, {})
     assert mix(docs, tempered_weights(docs)).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10_000, "b": 1}])
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {str(n): 1 for n in range(10_001)}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         schedule(sourced(spark, {}), weights)
@@ -133,4 +149,8 @@ def test_unusable_weights_in_a_table_are_refused(spark, weight):
 def test_job_places_every_document_of_the_sample(spark):
     placed = jobs.mixture_schedule(spark, sample_extracts("sf0.001"))
 
-    assert rows_of(placed, "position", "in_mix") == [(n, True) for n in range(200)]
+    assert rows_of(placed.where("in_mix"), "position") == [(n,) for n in range(200)]
+    assert placed.select("doc_id").distinct().count() == 200
+    shares = placed.groupBy("source", "target_share").agg({"position": "count"}).collect()
+    assert all(abs(given - 200 * share) < 1 for _, share, given in shares)
+    assert len({share for _, share, _ in shares}) > 1

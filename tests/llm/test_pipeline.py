@@ -1,12 +1,17 @@
 """The whole pipeline over a made-up corpus, whose insults are nonsense words."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from rollbook.llm.packing import unpack
-from tests.llm.corpora import prose
-from tests.support import rows_of
+from rollbook.session import materialize
+from tests.llm.corpora import prose, with_clashes
+from tests.support import frame, rows_of
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -24,7 +29,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     def watched(stage):
         def apply(spark, rows, sf_dir):
             assert rows.columns == docs.column_names
-            inputs.append({doc_id for (doc_id,) in rows_of(rows, "doc_id")})
+            inputs.append(Counter(doc_id for (doc_id,) in rows_of(rows, "doc_id")))
             return stage(spark, rows, sf_dir)
 
         return apply
@@ -35,7 +40,51 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     sequences = corpus_pipeline.run(spark, str(tmp_path))
 
     *filtered, mixed = inputs
-    assert filtered == [{*texts}, {*clean, *copies}, {*clean, 121}, {*clean}]
-    # The weights are 15 to 2, so the small source's eleventh turn is slot 7 of the sixth period.
-    assert set(range(10)) < mixed < set(clean) and len(mixed) == 5 * 17 + 7
-    assert {doc_id for (doc_id,) in rows_of(unpack(sequences), "doc_id")} == mixed
+    assert list(map(set, filtered)) == [{*texts}, {*clean, *copies}, {*clean, 121}, {*clean}]
+    # Sources of 10 and 90 documents weigh 1 to 3.
+    assert sorted(mixed[n] for n in range(10)) == [2] * 5 + [3] * 5
+    assert sorted(mixed[n] for n in range(10, 100)) == [0] * 15 + [1] * 75
+    packed = rows_of(unpack(sequences).where("start = 0"), "doc_id")
+    assert Counter(doc_id for (doc_id,) in packed) == mixed
+
+
+def test_sequences_follow_the_stored_order_across_many_files(spark, tmp_path):
+    # Later files are larger, and Spark reads the largest first.
+    for file in range(12):
+        ids = range(file * 1000, file * 1000 + 300 + 10 * file)
+        docs = pa.table({"doc_id": list(ids), "text": [prose(n, 100) for n in ids]})
+        pq.write_table(docs, tmp_path / f"part-{file:05}.parquet")
+
+    sequences = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), "")
+
+    files = [np.array(ids) // 1000 for _, ids in rows_of(sequences, "sequence_id", "pieces.doc_id")]
+    before_the_leftovers = np.concatenate(files[:-12])
+    assert (np.diff(before_the_leftovers) >= 0).all() and len({*before_the_leftovers}) == 12
+
+
+ODD_ROWS = [
+    (None, prose(1, 30), None),
+    (2, None, "a"),
+    (3, "", None),
+    (4, prose(4, 30), "a"),
+    (4, prose(4, 30), "a"),
+    (5, prose(5, 150_000), None),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, rows):
+    labels = pa.table({"doc_id": [2, 4, None], "toxic": [0, None, 1]})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    docs = given = with_clashes(frame(spark, "doc_id long, text string, source string", rows))
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    kept = []
+
+    for name, stage in filters:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        assert docs.dtypes == given.dtypes
+        kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
+    pieces = unpack(pack(spark, docs, str(tmp_path))).where("start = 0")
+    kept.append([doc_id for (doc_id,) in rows_of(pieces, "doc_id")])
+
+    assert kept == [[row[0] for row in rows], *[[None, 2, 4, 5] if rows else []] * 4]
