@@ -169,7 +169,7 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         return F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(3)))
 
     keys = F.transform(_from(hashes, 3), packed)
-    suspects = _with_twins(keys, lambda key: F.shiftright(key, _POSITION_BITS))
+    suspects = F.array_distinct(_with_twins(keys, lambda key: F.shiftright(key, _POSITION_BITS)))
     repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])
     return _sum(_let(F.sort_array(repeated["at"]), newly_covered))
 
