@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
@@ -130,12 +130,16 @@ def _sample(labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
 def _examples(sample: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
     """The first rows of each label within the bounds, and how many each ``stands_for``."""
-    alike = Window.partitionBy("toxic")
-    so_far = alike.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    fits = (F.count("*").over(so_far) <= most_rows) & (F.sum("bytes").over(so_far) <= most_bytes)
-    counted = sample.withColumn("peers", F.count("*").over(alike))
-    chosen = counted.where(F.col("bytes") <= most_bytes).withColumn("fits", fits).where("fits")
-    return chosen.withColumn("stands_for", F.col("peers") / F.count("*").over(alike))
+    sizes = dict(sample.groupBy("toxic").count().collect())
+
+    def first_of(label: int) -> DataFrame:
+        own = sample.where((F.col("toxic") == label) & (F.col("bytes") <= most_bytes))
+        first = own.orderBy("draw").limit(most_rows)
+        so_far = first.withColumn("bytes", F.expr("sum(bytes) OVER (ORDER BY draw)"))
+        stands_for = sizes.get(label, 0) / F.expr("count(*) OVER ()")
+        return so_far.where(F.col("bytes") <= most_bytes).withColumn("stands_for", stands_for)
+
+    return first_of(0).union(first_of(1))
 
 
 def _vocabulary(examples: pa.Table) -> Vocabulary:
