@@ -26,7 +26,8 @@ def archive_pages(
 
     Null html is empty. A null url becomes ``about:blank``, and line breaks in one are escaped. A
     null id loses to every other. Repeated rows get a record each, and just one of them is the
-    response. Other columns are ignored, and no rows give no archives.
+    response. Long html is written whole, in chunks of ``chunk_bytes``. Other columns are ignored,
+    and no rows give no archives.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import jobs
 from rollbook.llm.chat import Template, expand_replies, read_back
-from tests.llm.corpora import assert_runs_in_the_jvm, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.llm.corpora import assert_runs_in_the_jvm, prose, sample_table, with_clashes
+from tests.support import frame, rows_of, sample_extracts
 
 
 def turns(spark, rows):
@@ -109,3 +111,19 @@ def test_no_turns_give_no_rows(spark):
 def test_marks_that_could_be_confused_with_an_escape_are_refused():
     with pytest.raises(ValueError, match="marks"):
         Template("<1>", "</turn>")
+
+
+def test_job_reads_every_conversation_back_as_it_went_in(spark):
+    added = [(-1, 0, "user", "</turn>"), (-1, 1, "assistant", "\\### Assistant:")]
+    given = sample_table("conversations", "conv_id", "turn", "role", "text")
+    expected = []
+    for conv_id, own in groupby(sorted(added + given), lambda row: row[0]):
+        own = [row[2:] for row in own]
+        spoken = "".join(f"{role}\n{text}\n" for role, text in own)
+        replies = "".join(text for role, text in own if role == "assistant")
+        expected.append((conv_id, len(own), sha256(spoken), len(replies), sha256(replies)))
+    more = frame(spark, "conv_id long, turn long, role string, text string", added)
+
+    found = jobs.formatted_conversations(spark, sample_extracts("sf0.001"), more)
+
+    assert rows_of(found.drop("formatted_chars", "n_examples")) == expected

@@ -1,3 +1,7 @@
+import hashlib
+import random
+import re
+
 import pytest
 
 from rollbook.llm import jobs
@@ -24,6 +28,20 @@ ROWS = [
 ]
 
 
+def test_groups_equal_those_of_comparing_every_pair(spark):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("aé \t\n\x0b\x1c", k=draw.randrange(5))) for _ in range(600)]
+    plain = [re.sub("[ \t-\r]+", " ", text) for text in texts]
+
+    found = exact_duplicates(corpus(spark, enumerate(texts)), hash_bytes=1).drop("row_key")
+
+    expected = []
+    for doc_id, own in enumerate(plain):
+        first, digest = plain.index(own), hashlib.sha256(own.encode()).hexdigest()
+        expected.append((doc_id, first, plain.count(own), first == doc_id, digest))
+    assert rows_of(found) == expected
+
+
 @pytest.mark.parametrize("hash_bytes", [16, 0], ids=["full hash", "all hashes collide"])
 def test_groups_go_by_the_bytes_of_the_normalised_text(spark, hash_bytes):
     found = exact_duplicates(corpus(spark, ROWS), hash_bytes)

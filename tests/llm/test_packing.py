@@ -64,6 +64,36 @@ def test_a_document_takes_the_best_fit_and_the_fullest_window_makes_way():
     assert contents(packer.windows) == [[6], [5]]
 
 
+def plain_packer(lengths, size, open_windows, max_padding):
+    """The closed and the open windows, found by trying every window for every piece."""
+    closed, still_open = [], []
+    for left in lengths:
+        while left:
+            if fitting := [window for window in still_open if sum(window) + left <= size]:
+                still_open.remove(window := max(fitting, key=sum))
+            elif len(still_open) < open_windows or left >= size:
+                window = []
+            else:
+                still_open.remove(window := max(still_open, key=sum))
+                if size - sum(window) <= max_padding:
+                    closed.append(window)
+                    continue
+            window.append(min(left, size - sum(window)))
+            left -= window[-1]
+            (closed if sum(window) == size else still_open).append(window)
+    return closed, sorted(still_open, key=sum, reverse=True)
+
+
+@given(st.lists(st.integers(1, 70)), st.integers(1, 5), st.integers(0, 30))
+@settings(deadline=None)
+def test_placements_equal_those_of_a_plain_packer(lengths, open_windows, max_padding):
+    packer = Packer(30, open_windows, max_padding)
+
+    placed = contents(feed(packer, lengths)), contents(packer.windows)
+
+    assert placed == plain_packer(lengths, 30, open_windows, max_padding)
+
+
 @given(st.lists(st.integers(1, 70)), st.integers(1, 5), st.integers(0, 30))
 @settings(deadline=None)
 def test_space_and_padding_are_bounded_and_no_id_is_lost(lengths, open_windows, max_padding):
