@@ -21,7 +21,8 @@ from rollbook.session import materialize
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples reject.
 
-    Repeated rows share their fate, a score equal to the threshold goes, and without labels all stay.
+    Repeated rows share their fate, a score equal to the threshold goes, and without labels all
+    stay.
     """
     return drop_toxic(docs, jobs.training_labels(spark, sf_dir), jobs.TOXICITY_THRESHOLD)
 

@@ -42,7 +42,7 @@ def in_stored_order(docs: DataFrame) -> DataFrame:
     Positions count from 0 through the files by name, and so bring that order back.
     """
     place = docs.metadataColumn("_metadata")
-    rows = docs.select("doc_id", "text", place.file_path.alias("file"), place.row_index.alias("row"))
+    rows = docs.select("doc_id", "text", place.file_path.alias("file"), place.row_index.alias("n"))
     earlier = F.expr("sum(count) OVER (ORDER BY file) - count AS earlier")
     files = few(rows.groupBy("file").count().select("file", earlier), len(docs.inputFiles()))
-    return rows.join(files, "file").selectExpr("doc_id", "text", "earlier + row AS position")
+    return rows.join(files, "file").selectExpr("doc_id", "text", "earlier + n AS position")

@@ -86,7 +86,7 @@ def target_weights(docs: DataFrame) -> DataFrame:
 
 
 def mixture_schedule(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's slots in a mixture as long as the corpus that keeps :func:`target_weights`."""
+    """Each document's slots in a mixture as long as the corpus, by :func:`target_weights`."""
     docs = read_table(spark, location, "documents")
     return mixing.schedule(docs, target_weights(docs), slots=docs.count())
 

@@ -8,7 +8,7 @@ PASSAGE, NAME, PHRASE = "passage", "name", "phrase"
 
 
 class Notice(NamedTuple):
-    """A template. A block of text matches if it has at least ``threshold`` of its distinct words."""
+    """A template. A block matches if it has at least ``threshold`` of its distinct words."""
 
     label: str
     wording: str

@@ -34,8 +34,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased.
     A block has 64 words, or twice as many as the longest template. Returns ``doc_id``, ``n_words``
-    and the sorted ``matches``: ``word`` (from 0, where a phrase or name, or else the block, starts),
-    ``label``, ``containment`` (the share of the template's words in the block) and its ``kind``.
+    and the sorted ``matches``: ``word`` (from 0, where a phrase or name, or else the block,
+    starts), ``label``, ``containment`` (the share of the template's words in the block) and its
+    ``kind``.
 
     A null or empty text has no words and no matches, and a long one is scanned whole. Templates
     that match equally well are all reported. Null ids and repeated rows each get their own result.

@@ -4,7 +4,8 @@ Each dimension is a term, and a vector's component is its impact on that term. A
 shard of the vectors, segment by segment in the order of the ids. For each query and segment, the
 terms whose bounds together cannot beat the k-th best score so far are non-essential. Only the
 postings of the essential terms are traversed. The others are probed, largest bound first, for as
-long as a candidate can still win. :mod:`rollbook.llm.shards` deals the shards and merges their hits.
+long as a candidate can still win. :mod:`rollbook.llm.shards` deals the shards and merges their
+hits.
 """
 
 from functools import cache, partial
@@ -37,12 +38,13 @@ def top_k(
     vectors and ``block_rows`` queries.
 
     Rows with a null id, vector or component take no part. A short or empty vector is zero beyond
-    its end, and very long ones get shards of their own. Repeated candidates can each be found, while
-    a repeated query is answered once, and one id with several vectors gets a list for each. Other
-    columns are ignored, and no rows give no rows. Scores that may exceed 2**61 are an error.
+    its end, and very long ones get shards of their own. Repeated candidates can each be found,
+    while a repeated query is answered once, and one id with several vectors gets a list for each.
+    Other columns are ignored, and no rows give no rows. Scores that may exceed 2**61 are an error.
     """
     index, asked = partial(_index, k=k, skip_own=skip_own), as_queries(usable(queries))
-    return search_shards(usable(vectors), asked, k, index, shard_rows, block_rows).drop("query_hash")
+    hits = search_shards(usable(vectors), asked, k, index, shard_rows, block_rows)
+    return hits.drop("query_hash")
 
 
 def _index(shard: pa.Table, impacts: np.ndarray, k: int, skip_own: bool) -> Search:

@@ -6,15 +6,15 @@ before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with th
 No deadline is then missed, so after any number of slots every source is less than one block away
 from its share (Baruah, Cohen, Plaxton and Varvel, Algorithmica 1996).
 
-The timetable, which may be as long as the corpus, is worked out in many spans side by side. A source
-whose share asks for more than it has is gone through again, in further epochs. All of it is built-in
-SQL functions, and only the last step touches the texts.
+The timetable, which may be as long as the corpus, is worked out in many spans side by side. A
+source whose share asks for more than it has is gone through again, in further epochs. All of it is
+built-in SQL functions, and only the last step touches the texts.
 """
 
 from collections.abc import Mapping
 from math import gcd, isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
@@ -35,8 +35,8 @@ def tempered_weights(
 ) -> DataFrame:
     """Weights that rein in large sources: each one's number of rows to the power of ``exponent``.
 
-    Null is a source like any other. ``factors`` raise or lower the weights of named sources. No rows
-    give no weights.
+    Null is a source like any other. ``factors`` raise or lower the weights of named sources. No
+    rows give no weights.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     named = (F.when(F.col("source") == name, factor) for name, factor in (factors or {}).items())
@@ -55,12 +55,12 @@ def schedule(
     repeated, and it ends at the first block that a source cannot fill. A weighted source without
     any row ends it either way. Positions run from 0 without a gap.
 
-    Returns, for each use of a row, ``doc_id``, ``source``, its ``target_share``, the ``epoch`` (from
-    0), the source's ``block`` of ``block_rows`` rows, that block's ``release``, ``deadline`` and
-    ``slot``, the ``position``, and ``in_mix``. A row that is not used comes once, with nulls.
+    Returns, for each use of a row, ``doc_id``, ``source``, its ``target_share``, the ``epoch``
+    (from 0), the source's ``block`` of ``block_rows`` rows, that block's ``release``, ``deadline``
+    and ``slot``, the ``position``, and ``in_mix``. A row that is not used comes once, with nulls.
 
-    Equal deadlines go to the source that sorts first. Null ids, null or long texts and repeated rows
-    each get positions of their own. Other columns do no harm, and no rows give no rows.
+    Equal deadlines go to the source that sorts first. Null ids, null or long texts and repeated
+    rows each get positions of their own. Other columns do no harm, and no rows give no rows.
     """
     return _places(docs, weights, block_rows, seed, slots).drop("identity")
 

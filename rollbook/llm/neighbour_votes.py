@@ -40,7 +40,7 @@ class Voters:
         self.index = BlockMaxIndex(vectors.take(order), len(weights))
 
     def vote(self, bags: Bags, shown: int) -> tuple[np.ndarray, pa.ListArray]:
-        """Each text's share of toxic votes, weighted by cosine, and its ``shown`` nearest voters."""
+        """Each text's share of toxic votes, weighted by cosine, and its ``shown`` nearest."""
         rows, cosines = self.index.nearest(self._vectors(bags), self._k)
         votes = (cosines * self._labels[rows]).sum(axis=1) / (cosines.sum(axis=1) + _PRESUMED_CLEAN)
         is_shown = (cosines > 0) & (np.arange(self._k) < shown)
@@ -89,7 +89,9 @@ class Calibration(NamedTuple):
     intercept: float
 
     @classmethod
-    def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> Self | None:
+    def fit(
+        cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1
+    ) -> Self | None:
         """The curve for votes cast without knowing the labels; none if they tell nothing.
 
         Each vote ``counts`` for as many texts as its example was drawn from.

@@ -96,8 +96,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], rules: Rules = Rul
     ``kept`` (neither that nor below the least score) and the ``score``.
 
     Words are parted by ASCII white space. A null text is empty; it scores 0 and is too short. A
-    long text is read whole, in ``n log n`` steps. A text that just meets a limit stays. Null ids and
-    repeated rows get a row each. Other columns are ignored, and no rows give no rows.
+    long text is read whole, in ``n log n`` steps. A text that just meets a limit stays. Null ids
+    and repeated rows get a row each. Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(log_ratios, rules))))
 

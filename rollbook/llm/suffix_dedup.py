@@ -180,7 +180,8 @@ def _parcels(
     made = []
     for members in np.split(order, np.flatnonzero(changes(buckets[order])))[1:]:
         records, data = map(compress, runs.only(members).to_bytes())
-        made.append({"bucket": first_bucket + buckets[members[0]], "records": records, "data": data})
+        bucket = first_bucket + buckets[members[0]]
+        made.append({"bucket": bucket, "records": records, "data": data})
     if len(settled):
         bucket = first_bucket + settled["hash"][0] % (len(splitters) + 1)
         made.append({"bucket": bucket, "settled": compress(joined_up(settled).tobytes())})

@@ -4,8 +4,8 @@ Every text is a TF-IDF vector of its words, and is searched among the examples b
 nearest vote by their cosine, and a curve fitted to cross-validated votes gives the probability.
 
 What makes a text toxic is a few words among hundreds, so plain weights find texts on the same topic
-instead. The *cues*, the terms that go with the label beyond chance, are therefore given more weight.
-A cue may be a stem such as ``insult-``, which catches inflections that no example has.
+instead. The *cues*, the terms that go with the label beyond chance, are therefore given more
+weight. A cue may be a stem such as ``insult-``, which catches inflections that no example has.
 """
 
 from collections.abc import Iterator
@@ -41,10 +41,10 @@ def score_toxicity(
     """Score every row of ``docs``, learning from ``labels`` (``doc_id``, and ``toxic`` 0 or 1).
 
     Returns ``doc_id``, ``row_key``, the ``score`` from 0 to 1, the ``vote`` that it comes from and,
-    as evidence, the text's ``cues`` and its three nearest ``neighbours``. A score depends on nothing
-    but the text. A word weighs ``1 + ln(count)`` times its IDF over all rows. A cue, word or stem,
-    adds ``emphasis`` times its log odds times as much, so 0 gives plain TF-IDF. A word that no
-    example has can only lengthen a vector, and does so as a word of just one text.
+    as evidence, the text's ``cues`` and its three nearest ``neighbours``. A score depends on
+    nothing but the text. A word weighs ``1 + ln(count)`` times its IDF over all rows. A cue, word
+    or stem, adds ``emphasis`` times its log odds times as much, so 0 gives plain TF-IDF. A word
+    that no example has can only lengthen a vector, and does so as a word of just one text.
 
     The model is fitted on random samples of the labelled texts, in which copies count once. Cues
     are learnt from up to ``max_labelled``. Up to ``max_examples`` of those, with at most

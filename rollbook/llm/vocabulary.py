@@ -16,7 +16,7 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Bags(NamedTuple):
-    """Texts as the ``counts`` of known terms, and what their other words add to a squared length."""
+    """Texts as the ``counts`` of known terms, and what other words add to a squared length."""
 
     counts: Rows
     unknown: np.ndarray

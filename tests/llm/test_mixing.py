@@ -121,7 +121,7 @@ def test_every_prefix_of_a_skewed_corpus_keeps_the_square_root_shares(spark, hos
 
 
 def test_a_mix_of_given_length_repeats_rows_and_tells_apart_those_that_share_an_id(spark):
-    rows = [(1, "same", "a", "x"), (1, "same", "a", "x"), (1, "same", "a", "y"), (2, None, "b", "z")]
+    rows = [*((1, "same", "a", lang) for lang in "xxy"), (2, None, "b", "z")]
     docs = frame(spark, "doc_id long, text string, source string, lang string", rows)
 
     mixed = mix(docs, {"a": 3, "b": 1}, block_rows=2, slots=4)
