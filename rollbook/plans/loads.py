@@ -1,7 +1,7 @@
 """The load of each source: read, clean, store, report and log."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
-from rollbook.session import materialized, observed, run_together, small_frame
+from rollbook.session import materialize, materialized, observed, run_together, small_frame
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.exports import each_export, latest_export
 from rollbook.sources.extracts import Sources
@@ -129,13 +129,14 @@ class Loader:
     def wida(self) -> None:
         """Upsert English-proficiency levels. A domain missing from the batch is left as stored."""
         with self._load("wida") as entry:
-            scores = self.sources.wida_scores()
-            levels = wida.levels(scores)
-            self._run(
-                entry,
-                lambda: self.warehouse.upsert(tables.WIDA, levels, combine=wida.updated),
-                lambda: wida.screen(scores).counts([*tables.WIDA.key, "title"]),
-            )
+            screened = wida.screen(self.sources.wida_scores())
+            with materialized(wida.pivoted(screened.with_reason()), "levels") as pivoted:
+                levels = wida.accepted(pivoted)
+                self._run(
+                    entry,
+                    lambda: self.warehouse.upsert(tables.WIDA, levels, combine=wida.updated),
+                    lambda: screened.counts_of(wida.rows_per_domain(pivoted)),
+                )
 
     def benchmarks(self, latest_only: bool = True) -> None:
         """Archive the latest screening export and upsert the reading and math facts.
@@ -164,16 +165,18 @@ class Loader:
 
     def monitoring(self) -> None:
         """Upsert the daily median of each student's progress-monitoring probes."""
-        with self._load("acadience_pm") as entry:
-            raw = self.sources.probes()
-            probes = monitoring.cleaned(raw, self.sources.school_aliases())
-            with materialized(monitoring.medians(probes), "medians") as days:
-                self._run(
-                    entry,
-                    lambda: self.warehouse.upsert(tables.MONITORING, monitoring.undisputed(days)),
-                    lambda: self._quarantine(tables.MONITORING, monitoring.disputed(days)),
-                    lambda: monitoring.screen(raw).counts(monitoring.KEY),
-                )
+        with self._load("acadience_pm") as entry, ExitStack() as load:
+            raw, aliases = self.sources.probes(), self.sources.school_aliases()
+            probes = materialize(monitoring.judged(raw), "probes", load)
+            days = monitoring.medians(monitoring.accepted(probes, aliases), load)
+            days = materialize(days, "medians", load)
+            per_key = probes.groupBy("reason", *monitoring.KEY).count()
+            self._run(
+                entry,
+                lambda: self.warehouse.upsert(tables.MONITORING, monitoring.undisputed(days)),
+                lambda: self._quarantine(tables.MONITORING, monitoring.disputed(days)),
+                lambda: monitoring.screen(raw).counts_of(per_key),
+            )
 
     def act(self) -> None:
         """Upsert the sittings of the latest college-test roster."""

@@ -1,5 +1,7 @@
 """Progress monitoring. A student often reads several passages a day; their median is the score."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from rollbook.functions.cells import typed
 from rollbook.functions.text import is_blank
 from rollbook.operators.dedup import rows_sharing_key, sole_rows
 from rollbook.operators.medians import narrowed
-from rollbook.operators.screening import Screened
+from rollbook.operators.screening import PASSED, Screened
 from rollbook.transforms.school_names import with_canonical_school
 from rollbook.warehouse.tables import MONITORING
 
@@ -28,20 +30,30 @@ def screen(raw: DataFrame) -> Screened:
     )
 
 
+def judged(raw: DataFrame) -> DataFrame:
+    """Every probe, typed, with its ``row_id`` and the ``reason`` that :func:`screen` gives it."""
+    return screen(raw).with_reason().selectExpr(*MONITORING.columns, "row_id", "reason")
+
+
+def accepted(probes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The :func:`judged` probes that pass, under their school's proper name."""
+    passed = with_canonical_school(probes.where(F.col("reason") == PASSED), aliases)
+    return passed.selectExpr(*MONITORING.columns, "row_id")
+
+
 def cleaned(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The single probes, typed, each with its ``row_id``."""
-    probes = with_canonical_school(screen(raw).passed(), aliases)
-    return probes.selectExpr(*MONITORING.columns, "row_id")
+    return accepted(judged(raw), aliases)
 
 
-def medians(probes: DataFrame) -> DataFrame:
+def medians(probes: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """One row per key, school, grade and subject, from :func:`cleaned` probes.
 
     It has the exact median, rounded half to even, and the first level that the source gives.
     """
     first_level = "min_by(monitor_level, row_id) FILTER (WHERE monitor_level IS NOT NULL)"
     day = [*KEY, "school_name", "grade", "subject"]
-    by_day = narrowed(probes, day, "score").groupBy(day)
+    by_day = narrowed(probes, day, "score", until).groupBy(day)
     return by_day.agg(
         F.expr(f"{first_level} AS monitor_level"),
         F.expr("try_cast(rint(median(score)) AS INT) AS score"),

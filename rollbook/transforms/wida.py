@@ -1,13 +1,13 @@
 """English-proficiency levels: from a row per language domain to a row per student and year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.assessments import WIDA_DOMAINS, WIDA_TEST
 from rollbook.functions.cells import number, typed
 from rollbook.functions.school_years import label_of_year
 from rollbook.operators.merge import overlay
-from rollbook.operators.screening import Screened
+from rollbook.operators.screening import PASSED, Screened
 from rollbook.warehouse.tables import WIDA
 
 
@@ -35,11 +35,27 @@ def levels(scores: DataFrame) -> DataFrame:
 
     One aggregation both drops the repeats and pivots.
     """
-    firsts = (
-        F.expr(f"min_by(level, row_id) FILTER (WHERE title = '{title}') AS {domain}")
-        for domain, title in WIDA_DOMAINS.items()
+    return screen(scores).passed().groupBy(*WIDA.key).agg(*_first_levels())
+
+
+def pivoted(judged: DataFrame) -> DataFrame:
+    """:func:`levels` for every ``reason``, with the ``counts`` of the rows behind them.
+
+    One pass over the source thus serves both the load and its log.
+    """
+    counts = ", ".join(f"count_if(title = '{title}')" for title in WIDA_DOMAINS.values())
+    return judged.groupBy("reason", *WIDA.key).agg(
+        *_first_levels(),
+        F.expr(f"if(reason = '{PASSED}', array({counts}), array(count(*))) AS counts"),
     )
-    return screen(scores).passed().groupBy(*WIDA.key).agg(*firsts)
+
+
+def accepted(pivoted: DataFrame) -> DataFrame:
+    return pivoted.where(F.col("reason") == PASSED).drop("reason", "counts")
+
+
+def rows_per_domain(pivoted: DataFrame) -> DataFrame:
+    return pivoted.selectExpr("reason", "explode(counts) AS count").where("count > 0")
 
 
 def updated(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -47,3 +63,10 @@ def updated(stored: DataFrame, batch: DataFrame) -> DataFrame:
     sizes = batch.selectExpr(*(f"count({domain})" for domain in WIDA_DOMAINS)).first()
     absent = [domain for domain, size in zip(WIDA_DOMAINS, sizes) if not size]
     return overlay(stored, batch.drop(*absent), WIDA.key)
+
+
+def _first_levels() -> list[Column]:
+    return [
+        F.expr(f"min_by(level, row_id) FILTER (WHERE title = '{title}') AS {domain}")
+        for domain, title in WIDA_DOMAINS.items()
+    ]

@@ -163,6 +163,8 @@ def test_a_language_domain_missing_from_the_batch_keeps_its_values(loader, wareh
 
     stored = rows_of(warehouse.read(tables.WIDA), "local_id", "overall", "reading", "oral")
     assert stored == [(1, 3.5, None, 2.0), (2, None, 5.0, None)]
+    dropped, repeats = {"blank_score": 1, "no_score": 1}, {"repeated_keys": 1, "surplus_rows": 1}
+    assert last_counts(warehouse) == {"passed": 3, **dropped, **repeats}
 
 
 def test_probes_that_disagree_are_quarantined(loader, warehouse):
@@ -171,8 +173,10 @@ def test_probes_that_disagree_are_quarantined(loader, warehouse):
     other = probe | {"ssid": "2"}
 
     probes = (probe, probe | {"score": "12"}, other, other | {"grade": "K"})
-    loader(extracts.PROBES, *probes).monitoring()
+    loader(extracts.PROBES, *probes, probe | {"ssid": "x"}).monitoring()
 
+    counts = {"passed": 4, "no_id": 1, "repeated_keys": 2, "surplus_rows": 2}
+    assert last_counts(warehouse) == counts
     assert rows_of(warehouse.read(tables.MONITORING), "ssid", "score") == [(1, 12)]
     held = warehouse.read(staging.quarantine_of(tables.MONITORING))
     assert rows_of(held, "ssid", "grade") == [(2, None), (2, "K")]
