@@ -78,8 +78,8 @@ def projection(spells: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The students expected at each school and grade in the year after ``last_year``.
 
     Those ``enrolled`` at each place go on as its students did in earlier years, leavers included;
-    what arrives from all places is ``continuing``. ``newcomers`` is the yearly mean of those who had
-    no place the year before. Only moves that some student has made are ever paired up.
+    what arrives from all places is ``continuing``. ``newcomers`` is the yearly mean of those who
+    had no place the year before. Only moves that some student has made are ever paired up.
     """
     places = _places(spells.where(F.col("school_year").between(first_year, last_year)))
     # A student has one row a year here, so this window is never long.

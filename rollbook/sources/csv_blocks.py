@@ -2,9 +2,9 @@
 
 Spark's own reader gives a file to a single task if its cells may hold line breaks. Here files are
 read as lines, which any task can do for any block. A task cannot know whether its block starts
-inside a quoted cell, so a first pass follows both cases and sums the block up in one row. Those rows
-settle which case holds, and how many records come before. In the second pass each task joins its
-own lines into numbered records. Only a record that crosses a border leaves it in pieces.
+inside a quoted cell, so a first pass follows both cases and sums the block up in one row. Those
+rows settle which case holds, and how many records come before. In the second pass each task joins
+its own lines into numbered records. Only a record that crosses a border leaves it in pieces.
 
 This is the one step that needs a state from line to line, which SQL has only behind a shuffle. It
 sees the lines as bytes with the flags of :func:`rollbook.sources.csv_grammar.line_flags`.

@@ -80,8 +80,9 @@ def read_csv(
 class Exports:
     """One or more exports that were found together, after a first pass over them.
 
-    What is read from them is landed as Parquet in the shared folder, and stays there until ``until``
-    is closed. Every record is thus checked, whichever rows and columns the caller goes on to use.
+    What is read from them is landed as Parquet in the shared folder, and stays there until
+    ``until`` is closed. Every record is thus checked, whichever rows and columns the caller goes on
+    to use.
     """
 
     def __init__(

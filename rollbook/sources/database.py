@@ -96,7 +96,7 @@ class Database:
         return True
 
     def create(self, like: DataFrame, table: str, types: Mapping[str, str] | None = None) -> None:
-        """Make a new, empty table with the columns of some rows, a few perhaps in other ``types``."""
+        """Make an empty table with the columns of some rows, some perhaps in other ``types``."""
         own_types = ", ".join(f"`{name}` {sql_type}" for name, sql_type in (types or {}).items())
         options = {"createTableColumnTypes": own_types} if types else {}
         self._writer(like.limit(0), table).options(**options).save()

@@ -3,8 +3,8 @@
 Each ``follow_*`` function takes a streaming DataFrame and returns a writer for the caller to give
 a trigger and start. Rows may come in any order and none is ever too late, so there are no
 watermarks. What has to be remembered therefore lives in warehouse tables, where it costs no
-executor memory. Those tables are stored by day, or else by year and in buckets, and a delivery reads
-and rewrites only the days or years that it has rows for.
+executor memory. Those tables are stored by day, or else by year and in buckets, and a delivery
+reads and rewrites only the days or years that it has rows for.
 
 A table is fed either by its stream or by batch loads, and refuses the other. So skip a streamed
 source in the nightly refresh, until :func:`rollbook.streaming.jobs.retire_streams` hands its tables

@@ -44,7 +44,8 @@ class Listings:
                 version, table = folder.current(), folder.table
                 entry = f"`{prefix}{STAGING}`.{self._entry(folder, version)}"
                 folder.register(entry, version, version.folders)
-                self.replace_view(f"`{prefix}{table.namespace}`.{table.name}", _rows(entry, version))
+                name = f"`{prefix}{table.namespace}`.{table.name}"
+                self.replace_view(name, _rows(entry, version))
 
     def expire(self, folder: TableFolder, retention: timedelta) -> list[str]:
         """Drop the table's entries that were superseded over ``retention`` ago; returns them."""

@@ -26,7 +26,14 @@ from rollbook.warehouse import run_log
 from rollbook.warehouse.listing import Listings
 from rollbook.warehouse.rules import enforce_rules, fitted
 from rollbook.warehouse.tables import BATCH, STAGING, STAR_SCHEMA, STREAM, WAREHOUSE, Table
-from rollbook.warehouse.versions import FIRST_VERSION, Change, Receipt, TableFolder, Version
+from rollbook.warehouse.versions import (
+    FIRST_VERSION,
+    Change,
+    Receipt,
+    TableFolder,
+    Version,
+    bucket_count,
+)
 
 # How long a query may go on with the state of a table that a load has since replaced.
 RETENTION = timedelta(hours=24)
@@ -223,11 +230,13 @@ class Warehouse:
             change.publish(written, change.before.folders)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered into well-sized files."""
+        """Rewrite a table into well-sized files, or into as many buckets as a new one would get."""
         with self.change(table) as change:
             before = change.before
             rows = change.read(before.folders)
-            if not (before.buckets or before.is_by_day):
+            if before.buckets:
+                change.declare(buckets=bucket_count(self.spark))
+            elif not before.is_by_day:
                 rows = rows.hint("rebalance", *filter(None, [before.partition]))
             change.publish(change.write(rows), before.folders)
 

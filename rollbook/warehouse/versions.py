@@ -103,6 +103,11 @@ class Version:
         return [folder for folder in self.folders if partition_of(folder) in partitions]
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that a new table gets; by default, one for every core."""
+    return int(spark.conf.get(BUCKETS_CONF, str(spark.sparkContext.defaultParallelism)))
+
+
 def partition_of(folder: str) -> str | None:
     name = folder.partition("/")[2].partition("=")[2]
     return None if name in ("", _NULL_FOLDER) else name
@@ -119,9 +124,9 @@ class TableFolder:
         self.versions = f"{root}/{table.namespace}/{table.name}/versions"
 
     def declared(self) -> Version:
-        """The table as it would be created now; by default with a bucket for every core."""
-        table, cores = self.table, self.spark.sparkContext.defaultParallelism
-        buckets = int(self.spark.conf.get(BUCKETS_CONF, str(cores))) if table.is_bucketed else 0
+        """The table as it would be created now."""
+        table = self.table
+        buckets = bucket_count(self.spark) if table.is_bucketed else 0
         layout = {"partition": table.partition, "buckets": buckets, "writer": table.writer}
         return Version(0, {**table.columns}, table.key, private=table.private, **layout)
 

@@ -55,7 +55,7 @@ def run_ahead(request, check: Callable[[str], None]) -> Iterator[dict[str, Futur
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the totals of its jobs: ``inputRecords``, ``shuffleWriteBytes`` and so on."""
+    """After the block, the totals of its jobs, such as ``inputRecords``."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured")
     try:

@@ -155,7 +155,7 @@ def test_a_failed_hand_over_leaves_the_table_to_its_stream(stream, warehouse, mo
     assert rows_of(warehouse.read(tables.ATTENDANCE), "periods") == [(2,)]
 
 
-def test_neither_a_delivery_under_way_nor_a_restart_outlasts_a_hand_over(tmp_path, stream, warehouse):
+def test_no_delivery_under_way_and_no_restart_outlasts_a_hand_over(tmp_path, stream, warehouse):
     stream(extracts.MARKS, attendance.follow_daily_attendance)
 
     with pytest.raises(WriteConflict), warehouse.change(attendance.LIVE_ATTENDANCE) as delivery:

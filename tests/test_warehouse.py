@@ -12,7 +12,7 @@ from rollbook.warehouse.ledgers import offer_batch, year_ledger
 from rollbook.warehouse.migrations import migrate
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import SCHOOLS, STUDENTS, Table
-from rollbook.warehouse.versions import Receipt
+from rollbook.warehouse.versions import BUCKETS_CONF, Receipt
 from tests.support import frame, in_order, rows_of, without_broadcasts, work_done
 
 COLUMNS = {"id": "int", "school_year": "string", "a": "int", "b": "int"}
@@ -101,6 +101,19 @@ def test_an_upsert_shuffles_no_stored_row(spark, tmp_path, mode):
     assert session.sql("SHOW TABLES LIKE 'scores*'").isEmpty()
 
 
+def test_a_table_keeps_its_buckets_until_it_is_compacted(spark, loaded, scores):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_CONF, 3)
+    warehouse, usual = Warehouse(session, loaded.root), loaded.folder(SCORES).current().buckets
+
+    warehouse.upsert(SCORES, scores((1, "25-26", 0, 0)))
+    assert warehouse.folder(SCORES).current().buckets == usual
+    warehouse.compact(SCORES)
+    loaded.upsert(SCORES, scores(*STORED[1:]))
+
+    assert loaded.folder(SCORES).current().buckets == 3 and rows_of(loaded.read(SCORES)) == STORED
+
+
 @pytest.mark.parametrize("few_keys", [lookup.FEW_KEYS, 0], ids=["broadcast", "too many for that"])
 def test_misdated_rows_send_no_year_through_a_shuffle(spark, tmp_path, monkeypatch, few_keys):
     monkeypatch.setattr(lookup, "FEW_KEYS", few_keys)
