@@ -104,7 +104,10 @@ def _repeated_windows(
         parcels = _dealt_again(parcels, sample, splitters, length, oversize, tasks)
     else:
         parcels = parcels.union(spark.createDataFrame(pa.table(_fences(splitters)), _PARCELS))
-    buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    # Buckets are alike in size, so they go to the tasks in turn; a hash would heap them up.
+    task = F.expr(f"int(pmod(hash(shiftright(bucket, 32)) + (bucket & 4294967295), {tasks}))")
+    in_turn = parcels.withColumn("task", task).repartitionById(tasks, "task")
+    buckets = in_turn.groupBy("task", "bucket")
     return buckets.applyInArrow(lambda bucket: _repeats(bucket, length), _REPEATS)
 
 
