@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from rollbook.filesystem import FileSystem
 
 _STEPS_AT_ONCE = 16
 
+_innermost_block: ContextVar[ExitStack | None] = ContextVar("working_copies", default=None)
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,12 +82,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> DataFrame:
     """Compute rows once, as Parquet in the shared folder, where they outlive any executor.
 
-    They are removed when ``until`` is closed, and otherwise stay.
+    They are removed when ``until`` is closed, or else at the end of the enclosing block of
+    :func:`working_copies`. Without either, they stay.
     """
     spark = rows.sparkSession
     root = shared_folder(spark)
     folder = FileSystem(spark, root).new_folder(f"{root}/{purpose}-")
-    if until:
+    if until := until or _innermost_block.get():
         until.callback(folder.remove)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
@@ -97,6 +101,17 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield materialize(rows, purpose, until=block)
 
 
+@contextmanager
+def working_copies() -> Iterator[None]:
+    """What this thread materializes inside the block is removed at its end, even after an error.
+
+    An operator's result reads its working copies, so write that result before leaving the block.
+    """
+    with ExitStack() as block:
+        block.callback(_innermost_block.reset, _innermost_block.set(block))
+        yield
+
+
 def observed(watch: Observation) -> dict[str, Any]:
     """The figures that a finished job has taken; none if Spark saw that there were no rows."""
     return watch.get if watch._jo.getRow().length() else {}
