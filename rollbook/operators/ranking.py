@@ -22,6 +22,8 @@ _SPACING = 8192
 _MOST_BORDERS = 2**16 - 1
 # A cohort with fewer borders than this is not worth cutting.
 _FEWEST_BORDERS = 3
+# These types have at most 65,536 values, so a tally of them is never long.
+_NARROW_TYPES = ("tinyint", "smallint")
 
 
 def range_number(value: str, borders: str, most_borders: int) -> Column:
@@ -85,6 +87,9 @@ def with_standings(
 
 def _counted_from_top(tally: DataFrame, score: str, cohort: list[str]) -> DataFrame:
     """Adds ``_last``, the position of the last student with each score, and ``cohort_size``."""
+    if dict(tally.dtypes)[score] in _NARROW_TYPES:
+        return tally.selectExpr("*", *_running_sums("_tied", cohort, score, "_last", "cohort_size"))
+
     # The sample follows from the rows alone, so every use of it sees the same borders. Hashing the
     # count as well keeps it behind the tally's shuffle, which all these branches then share.
     draw = F.xxhash64(*tally.columns)
@@ -93,22 +98,24 @@ def _counted_from_top(tally: DataFrame, score: str, cohort: list[str]) -> DataFr
     borders = F.broadcast(borders.where(F.size("_borders") >= _FEWEST_BORDERS))
     own_range = F.when(F.isnotnull("_borders"), range_number(score, "_borders", _MOST_BORDERS))
 
-    def running_sums(column: str, within: Sequence[str], order: str, *names: str) -> list[str]:
-        window = f"PARTITION BY {', '.join(within)} ORDER BY {order} DESC"
-        return [
-            f"sum({column}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}) AS {name}"
-            for end, name in zip(("CURRENT ROW", "UNBOUNDED FOLLOWING"), names)
-        ]
-
     ranges = tally.join(borders, cohort).groupBy(*cohort, own_range.alias("_range"))
     offsets = ranges.agg(F.expr("sum(_tied) AS _size")).selectExpr(
-        "*", *running_sums("_size", cohort, "_range", "_through_range", "_in_cohort")
+        "*", *_running_sums("_size", cohort, "_range", "_through_range", "_in_cohort")
     )
     ranged = tally.join(borders, cohort, "left").withColumn("_range", own_range).drop("_borders")
     part = [*cohort, "_range"]
-    summed = ranged.selectExpr("*", *running_sums("_tied", part, score, "_through", "_in_range"))
+    summed = ranged.selectExpr("*", *_running_sums("_tied", part, score, "_through", "_in_range"))
     return summed.join(F.broadcast(offsets), part, "left").selectExpr(
         *tally.columns,
         "_through + coalesce(_through_range - _size, 0) AS _last",
         "coalesce(_in_cohort, _in_range) AS cohort_size",
     )
+
+
+def _running_sums(column: str, within: Sequence[str], order: str, *names: str) -> list[str]:
+    """The sum from the top down to each row, and the total, under the two ``names``."""
+    window = f"PARTITION BY {', '.join(within)} ORDER BY {order} DESC"
+    return [
+        f"sum({column}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}) AS {name}"
+        for end, name in zip(("CURRENT ROW", "UNBOUNDED FOLLOWING"), names)
+    ]

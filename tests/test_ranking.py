@@ -44,9 +44,10 @@ def as_frame(spark, scores):
     return frame(spark, "id int, school string, math double, reading double", scores.values)
 
 
-def test_worked_examples(spark):
+@pytest.mark.parametrize("score_type", ["smallint", "int"])
+def test_worked_examples(spark, score_type):
     expected = [(name, *row) for name, columns in EXAMPLES.items() for row in zip(*columns)]
-    rows = frame(spark, "cohort string, score int", [row[:2] for row in expected])
+    rows = frame(spark, f"cohort string, score {score_type}", [row[:2] for row in expected])
 
     ranked = with_standing(rows, "score", ["cohort"])
 
