@@ -15,7 +15,7 @@ from rollbook.llm import documents, jobs, mixing
 from rollbook.llm.exact_dedup import drop_exact_duplicates
 from rollbook.llm.simhash import drop_near_duplicates
 from rollbook.llm.toxicity import drop_toxic
-from rollbook.session import materialize
+from rollbook.session import materialize, working_copies
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +73,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``.
 
     Each result is written as Parquet and read again, and is removed once the next one is written.
+    A stage's working copies go as soon as its own result is written.
     """
     docs, stored = jobs.read_table(spark, sf_dir, "documents"), ExitStack()
     for name, stage in STAGES:
-        with stored.pop_all():
+        with stored.pop_all(), working_copies():
             docs = materialize(stage(spark, docs, sf_dir), name, until=stored)
     return docs

@@ -3,7 +3,7 @@
 import argparse
 
 from rollbook.llm import jobs
-from rollbook.session import start_session
+from rollbook.session import start_session, working_copies
 
 JOBS = {
     job.__name__: job
@@ -30,4 +30,5 @@ if __name__ == "__main__":
     parser.add_argument("location", help="folder of the input tables")
     parser.add_argument("output", help="new folder for the result")
     options = parser.parse_args()
-    JOBS[options.job](start_session(), options.location).write.parquet(options.output)
+    with working_copies():
+        JOBS[options.job](start_session(), options.location).write.parquet(options.output)

@@ -1,6 +1,7 @@
 """The whole pipeline over a made-up corpus, whose insults are nonsense words."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from rollbook.llm.packing import unpack
-from rollbook.session import materialize
+from rollbook.session import materialize, shared_folder
 from tests.llm.corpora import prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -36,6 +37,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    shared = Path(shared_folder(spark))
+    there_before = {*shared.iterdir()}
 
     sequences = corpus_pipeline.run(spark, str(tmp_path))
 
@@ -46,6 +49,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert sorted(mixed[n] for n in range(10, 100)) == [0] * 15 + [1] * 75
     packed = rows_of(unpack(sequences).where("start = 0"), "doc_id")
     assert Counter(doc_id for (doc_id,) in packed) == mixed
+    assert [left.name.split("-")[0] for left in {*shared.iterdir()} - there_before] == ["packing"]
 
 
 def test_sequences_follow_the_stored_order_across_many_files(spark, tmp_path):
