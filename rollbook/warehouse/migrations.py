@@ -8,6 +8,7 @@ from rollbook.operators.columns import conform
 from rollbook.operators.constraints import check_keys
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import HANDED_OVER, STREAM, Table
+from rollbook.warehouse.versions import Change, TableFolder
 
 
 def migrate(warehouse: Warehouse, table: Table) -> bool:
@@ -26,7 +27,7 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
             for name, sql_type in before.columns.items()
             if name not in table.columns and name not in table.retired
         }
-        same_key, declared = tuple(before.key) == table.key, warehouse.folder(table).declared()
+        same_key = tuple(before.key) == table.key
         goes_to_stream = table.writer == STREAM and before.writer != STREAM
         if before.number and same_key and columns == before.columns and not goes_to_stream:
             return False
@@ -37,7 +38,7 @@ def migrate(warehouse: Warehouse, table: Table) -> bool:
             warehouse.check_writer(table, before)
             change.declare(writer=STREAM)
         if goes_to_stream or not (same_key or before.is_by_day):
-            change.declare(partition=declared.partition, buckets=declared.buckets)
+            _lay_out_anew(change, warehouse.folder(table))
 
         added, replaced = [], []
         if before.folders:
@@ -65,13 +66,13 @@ def hand_over(warehouse: Warehouse, table: Table) -> bool:
     can never write the table again. Returns whether a stream had it.
     """
     with warehouse.change(table) as change:
-        before, declared = change.before, warehouse.folder(table).declared()
+        before = change.before
         if before.writer != STREAM:
             return False
         columns = {name: before.columns[name] for name in before.public}
         change.declare(columns=columns, private=(), writer=HANDED_OVER)
         if before.is_by_day:
-            change.declare(partition=declared.partition, buckets=declared.buckets)
+            _lay_out_anew(change, warehouse.folder(table))
             change.publish(change.write(change.read(before.folders, columns)), before.folders)
         else:
             change.publish()
@@ -89,3 +90,9 @@ def claim(warehouse: Warehouse, tables: Collection[Table]) -> None:
     for table in tables:
         warehouse.check_writer(table)
     provision(warehouse, tables)
+
+
+def _lay_out_anew(change: Change, folder: TableFolder) -> None:
+    """Go on with the declared partitions, and with the buckets that the stored rows call for."""
+    declared = folder.declared(folder.scan(change.before, change.before.folders))
+    change.declare(partition=declared.partition, buckets=declared.buckets)

@@ -23,17 +23,11 @@ from rollbook.operators.lookup import few
 from rollbook.operators.merge import overlay
 from rollbook.session import scratch_folder
 from rollbook.warehouse import run_log
+from rollbook.warehouse.buckets import bucket_count, is_outgrown
 from rollbook.warehouse.listing import Listings
 from rollbook.warehouse.rules import enforce_rules, fitted
 from rollbook.warehouse.tables import BATCH, STAGING, STAR_SCHEMA, STREAM, WAREHOUSE, Table
-from rollbook.warehouse.versions import (
-    FIRST_VERSION,
-    Change,
-    Receipt,
-    TableFolder,
-    Version,
-    bucket_count,
-)
+from rollbook.warehouse.versions import FIRST_VERSION, Change, Receipt, TableFolder, Version
 
 # How long a query may go on with the state of a table that a load has since replaced.
 RETENTION = timedelta(hours=24)
@@ -141,6 +135,7 @@ class Warehouse:
         gets the stored rows of the batch's keys. A ``receipt`` seen before makes this a no-op.
         ``inspect`` gets the batch once it is staged, to count in it without computing it again.
         """
+        self._make_room(table, batch)
         with self.change(table) as change:
             before = change.before
             if before.has_applied(receipt):
@@ -165,6 +160,7 @@ class Warehouse:
         Rows match ``on`` some columns, or on all of the scope's. It must have the column by which
         the table is partitioned.
         """
+        self._make_room(table, batch)
         with self.change(table) as change:
             staged = self._stage(change, table, batch)
             touched = change.before.folders_for(scope)
@@ -229,16 +225,16 @@ class Warehouse:
                 check_keys(change.read(written, change.after.columns), key).enforce(table.name)
             change.publish(written, change.before.folders)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into well-sized files, or into as many buckets as a new one would get."""
+    def compact(self, table: Table, *to_come: DataFrame) -> None:
+        """Rewrite a table into well-sized files, or into buckets with room for rows ``to_come``."""
         with self.change(table) as change:
             before = change.before
-            rows = change.read(before.folders)
+            rows = self.folder(table).scan(before, before.folders)
             if before.buckets:
-                change.declare(buckets=bucket_count(self.spark))
+                change.declare(buckets=bucket_count(self.spark, rows, *to_come))
             elif not before.is_by_day:
                 rows = rows.hint("rebalance", *filter(None, [before.partition]))
-            change.publish(change.write(rows), before.folders)
+            change.publish(change.write(rows) if before.folders else [], before.folders)
 
     def expire(self, table: Table, retention: timedelta = RETENTION) -> list[str]:
         """Give up the states of a table that were superseded more than ``retention`` ago.
@@ -261,6 +257,14 @@ class Warehouse:
 
         return list(unused(""))
 
+    def _make_room(self, table: Table, batch: DataFrame) -> None:
+        """Give a table more buckets before a batch that outgrows them. Its rows do not change."""
+        folder = self.folder(table)
+        now = folder.current()
+        if now.buckets and is_outgrown(now.buckets, folder.scan(now, now.folders), batch):
+            self.check_writer(table, now)
+            self.compact(table, batch)
+
     def _stage(
         self, change: Change, table: Table, batch: DataFrame, needs: Sequence[str] = ()
     ) -> Staged:

@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from rollbook.errors import WriteConflict
 from rollbook.filesystem import FileSystem, OwnFolder, as_glob
 from rollbook.operators.columns import stack
+from rollbook.warehouse.buckets import bucket_count
 from rollbook.warehouse.tables import BATCH, Table
 
-BUCKETS_CONF = "spark.rollbook.buckets"
-
 _VERSION_FILE = "{:010d}.json"
 FIRST_VERSION = _VERSION_FILE.format(1)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -103,11 +102,6 @@ class Version:
         return [folder for folder in self.folders if partition_of(folder) in partitions]
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets that a new table gets; by default, one for every core."""
-    return int(spark.conf.get(BUCKETS_CONF, str(spark.sparkContext.defaultParallelism)))
-
-
 def partition_of(folder: str) -> str | None:
     name = folder.partition("/")[2].partition("=")[2]
     return None if name in ("", _NULL_FOLDER) else name
@@ -123,10 +117,10 @@ class TableFolder:
         self.data = f"{root}/{table.namespace}/{table.name}/data"
         self.versions = f"{root}/{table.namespace}/{table.name}/versions"
 
-    def declared(self) -> Version:
-        """The table as it would be created now."""
+    def declared(self, *contents: DataFrame) -> Version:
+        """The table as it would be created now, to hold the given rows."""
         table = self.table
-        buckets = bucket_count(self.spark) if table.is_bucketed else 0
+        buckets = bucket_count(self.spark, *contents) if table.is_bucketed else 0
         layout = {"partition": table.partition, "buckets": buckets, "writer": table.writer}
         return Version(0, {**table.columns}, table.key, private=table.private, **layout)
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidBatch, WriteConflict
 from rollbook.operators import lookup
+from rollbook.warehouse.buckets import BUCKETS_CONF
 from rollbook.warehouse.ledgers import offer_batch, year_ledger
 from rollbook.warehouse.migrations import migrate
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.tables import SCHOOLS, STUDENTS, Table
-from rollbook.warehouse.versions import BUCKETS_CONF, Receipt
+from rollbook.warehouse.versions import Receipt
 from tests.support import frame, in_order, rows_of, without_broadcasts, work_done
 
 COLUMNS = {"id": "int", "school_year": "string", "a": "int", "b": "int"}
@@ -22,6 +23,14 @@ SPELLS = Table("spells", {"id": "int", "school_year": "int"})
 STORED = [(1, "24-25", 1, 2), (1, "25-26", 3, 4), (2, "25-26", 5, 6)]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_buckets(spark):
+    """Tables as small as these would get just one."""
+    spark.conf.set(BUCKETS_CONF, 8)
+    yield
+    spark.conf.unset(BUCKETS_CONF)
+
+
 @pytest.fixture
 def scores(spark):
     return lambda *rows: frame(spark, "id int, school_year string, a int, b int", rows)
@@ -78,8 +87,10 @@ def test_other_years_are_neither_rewritten_nor_scanned(loaded, scores):
 
 
 @pytest.mark.parametrize("mode", ["whole rows", "some columns", "combined"])
-def test_an_upsert_shuffles_no_stored_row(spark, tmp_path, mode):
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_an_upsert_shuffles_no_stored_row(spark, tmp_path, mode, buckets):
     session = without_broadcasts(spark)
+    session.conf.set(BUCKETS_CONF, buckets)
     warehouse = Warehouse(session, str(tmp_path))
 
     def rows(first, beyond, a):
