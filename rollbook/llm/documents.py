@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.lookup import few
+from rollbook.session import materialize
 
 
 def text() -> Column:
@@ -26,13 +27,26 @@ def twin() -> Column:
     return F.monotonically_increasing_id()
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` of ``kept``."""
-    rows = docs.select(row_key(), F.struct("*").alias("row")).join(kept, "row_key", "left_semi")
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows that stay, given the ``row_key`` of every row and whether it is ``kept``.
+
+    Only the keys that lose a row meet the documents, so no text is shuffled while those are few
+    enough to be broadcast. Of repeated rows that are partly kept, exactly one stays.
+    """
+    fates = verdicts.groupBy("row_key").agg(
+        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    )
+    losing = materialize(fates.where("NOT all_stay").drop("all_stay"), "losing-keys")
+    n_losing, n_thinned = losing.agg(F.count("*"), F.count_if("one_stays")).first()
+
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    untouched = rows.join(few(losing, n_losing), "row_key", "left_anti")
+    repeated = rows.join(few(losing.where("one_stays"), n_thinned), "row_key", "left_semi")
     # Rows with one key may still differ in other columns, and those need not have an order.
     others = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(others))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    thinned = repeated.withColumn("place", place).where("place = 1").drop("place")
+    return untouched.union(thinned).select("row.*")
 
 
 def in_stored_order(docs: DataFrame) -> DataFrame:

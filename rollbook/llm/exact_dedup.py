@@ -56,4 +56,4 @@ def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return documents.keep_rows(docs, exact_duplicates(docs).where("kept"))
+    return documents.keep_rows(docs, exact_duplicates(docs))

@@ -65,8 +65,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
-    classes = near_duplicates(docs, shingle_words, max_distance)
-    return documents.keep_rows(docs, classes.where("kept"))
+    return documents.keep_rows(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
