@@ -1,4 +1,4 @@
-"""A table's buckets follow its size. Splits are scaled down, so that a megabyte is a large table."""
+"""A table's buckets follow its size. Splits are scaled down, so a megabyte is a large table."""
 
 from dataclasses import replace
 
