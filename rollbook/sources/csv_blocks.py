@@ -116,7 +116,7 @@ def join_lines(lines: Batches) -> Batches:
     """The second pass, over lines that come with the settled row of their block."""
     for block, portions in _blocks(lines):
         if block["file_name"] is None:
-            raise RuntimeError("a CSV file changed, or was split otherwise, since the first pass")
+            raise RuntimeError("a CSV file has changed since the first pass")
         skipped, inside = block["skipped"], block["starts_quoted"]
         row, is_cut, waiting = block["rows_before"] + (not inside), inside, []
         for portion in portions:

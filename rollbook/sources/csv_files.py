@@ -25,6 +25,7 @@ from rollbook.sources import csv_blocks
 from rollbook.sources.csv_grammar import as_record, cells_of, fault_of, line_flags
 
 _PARTS = "part-*"
+_CORES = "spark.sql.leafNodeDefaultParallelism"
 _SERVER = re.compile("^[^/]*(//[^/]*)?")
 # A block's row takes about 128 bytes, so this covers 256 TB of files in blocks of 128 MB.
 _BLOCK_ROW_BYTES = 128
@@ -89,15 +90,7 @@ class Exports:
         self, spark: SparkSession, files: Sequence[CsvFile], until: ExitStack | None = None
     ):
         self._spark, self._until = spark, until
-        paths = [as_glob(file.path) + f"/{_PARTS}" * file.has_parts for file in files]
-        self._lines = spark.read.text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS start",
-            "xxhash64(_metadata.file_path, _metadata.file_block_start,"
-            " _metadata.file_block_length) AS block",
-            "binary(value) AS line",
-            *line_flags("value"),
-        )
+        self._lines = _lines_in_fixed_blocks(spark, files)
         self._blocks = materialize(_settled_blocks(self._lines, files[0]), "csv-blocks", until)
         self._layouts = (
             self._blocks.where("is_first")
@@ -251,6 +244,28 @@ class Exports:
         return lines.mapInArrow(csv_blocks.join_lines, from_arrow_schema(csv_blocks.RECORDS))
 
 
+def _lines_in_fixed_blocks(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Each line with its flags and its block, which is the same whenever the lines are read.
+
+    Spark sizes splits by the cores that it has at the moment, so an executor that comes or goes
+    between the two passes would move their borders. A scan follows the settings of the session that
+    opened it, so the files are opened by a copy of this one in which that number stands still.
+    """
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    opener.conf.set(_CORES, spark.conf.get(_CORES, None) or spark.sparkContext.defaultParallelism)
+    paths = [as_glob(file.path) + f"/{_PARTS}" * file.has_parts for file in files]
+    lines = opener.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start,"
+        " _metadata.file_block_length) AS block",
+        "binary(value) AS line",
+        *line_flags("value"),
+    )
+    # A union belongs to the session of its first side, which the optimizer then drops.
+    return small_frame(spark, [], ", ".join(map(" ".join, lines.dtypes))).limit(0).union(lines)
+
+
 def _settled_blocks(lines: DataFrame, sample: CsvFile) -> DataFrame:
     depth, preamble = sample.name.count("/") + 1, sample.skip_lines
     above = _SERVER.sub("", sample.path).count("/") + 1 - depth

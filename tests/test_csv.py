@@ -207,6 +207,21 @@ def test_the_lines_of_a_file_are_not_shuffled(spark, tmp_path, note):
     assert rows_of(read, "row_order", *ABC) == [(n, *row) for n, row in enumerate(rows, 1)]
 
 
+@pytest.mark.parametrize("cores_later", [3, 20], ids=["executors lost", "executors added"])
+def test_the_cluster_may_change_its_size_between_the_two_passes(spark, tmp_path, cores_later):
+    session, rows = spark.newSession(), awkward_rows(150)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 8)
+    write(tmp_path / "export.csv", ["ABC", *rows])
+    exports = Exports(session, find_csv(session, str(tmp_path), "*.csv"))
+
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", cores_later)
+    read = exports.read(ABC)
+
+    assert in_file_order(read) == as_read(rows)
+    assert read.sparkSession is session
+
+
 def test_a_table_of_blocks_too_large_to_broadcast_gives_the_same(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_BROADCAST_BYTES", 0)
     session, rows = without_broadcasts(spark), awkward_rows(150)
