@@ -8,6 +8,7 @@ The warehouse itself records under which prefixes it is listed, so every job kee
 """
 
 import threading
+import time
 import uuid
 from datetime import timedelta
 
@@ -48,14 +49,18 @@ class Listings:
                 self.replace_view(name, _rows(entry, version))
 
     def expire(self, folder: TableFolder, retention: timedelta) -> list[str]:
-        """Drop the table's entries that were superseded over ``retention`` ago; returns them."""
-        dropped = []
+        """Drop the table's entries that have had their ``retention``; returns them.
+
+        They are those of superseded states, and those that a killed load could not drop itself.
+        """
+        since = time.time() - retention.total_seconds()
+        of_loads = self._tables(f"LIKE '{folder.load_prefix()}*'")
+        dropped = [entry for entry in of_loads if int(entry.rpartition("_")[2]) <= since]
         for prefix in self._prefixes():
             staging = f"`{prefix}{STAGING}`"
-            listed = self._spark.sql(f"SHOW TABLES IN {staging} LIKE '{folder.table.name}__v*'")
-            entries = {row.tableName for row in listed.collect()}
+            entries = self._tables(f"IN {staging} LIKE '{folder.table.name}__v*'")
             kept = {self._entry(folder, version) for version in folder.in_use(retention)}
-            dropped += [f"{staging}.{entry}" for entry in sorted(entries - kept)]
+            dropped += [f"{staging}.{entry}" for entry in entries if entry not in kept]
         for entry in dropped:
             self._spark.sql(f"DROP TABLE IF EXISTS {entry}")
         return dropped
@@ -64,6 +69,9 @@ class Listings:
         verb = "ALTER" if self._spark.catalog.tableExists(name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {name} AS {query}")
 
+    def _tables(self, which: str) -> list[str]:
+        return sorted(row.tableName for row in self._spark.sql(f"SHOW TABLES {which}").collect())
+
     def _entry(self, folder: TableFolder, version: Version) -> str:
         state = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._root}#{version.published_at}")
         return f"{folder.table.name}__v{version.number}_{state.hex[:8]}"

@@ -169,6 +169,11 @@ class TableFolder:
             )
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
+    def load_prefix(self) -> str:
+        """How a running load's catalog entries begin. Each ends with the time when it was made."""
+        place = uuid.uuid5(uuid.NAMESPACE_URL, self.files.in_full(self.data))
+        return f"{self.table.name}__load_{place.hex[:12]}_"
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Begin a change. What it writes but does not publish is removed at the end."""
@@ -265,7 +270,7 @@ class Change:
             self._unpublished.pop().remove()
 
     def _new_entry(self) -> str:
-        name = f"{self._folder.table.name}__load_{uuid.uuid4().hex[:12]}"
+        name = f"{self._folder.load_prefix()}{uuid.uuid4().hex[:8]}_{int(time.time())}"
         self._entries.callback(self._folder.spark.sql, f"DROP TABLE IF EXISTS {name}")
         return name
 

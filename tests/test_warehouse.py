@@ -220,6 +220,25 @@ def test_leftovers_of_a_killed_load_are_never_read(loaded, scores):
     assert len(loaded.expire(SCORES)) == 1
 
 
+def test_catalog_entries_of_a_killed_load_expire_with_their_own_warehouse(spark, loaded, scores):
+    def entries() -> set[str]:
+        return {row.tableName for row in spark.sql("SHOW TABLES LIKE 'scores__load_*'").collect()}
+
+    earlier = entries()
+    with pytest.raises(KeyboardInterrupt), loaded.change(SCORES) as change:
+        change.write(change.read(change.before.folders))
+        raise KeyboardInterrupt
+    files = data_files(loaded)
+
+    loaded.expire(SCORES)
+    Warehouse(spark).expire(SCORES, retention=timedelta(0))
+    assert len(entries() - earlier) == 2
+
+    loaded.expire(SCORES, retention=timedelta(0))
+    assert entries() == earlier
+    assert data_files(loaded) == files
+
+
 def test_a_reader_keeps_the_version_it_opened(loaded, scores):
     opened = loaded.read(SCORES)
 
