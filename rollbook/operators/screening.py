@@ -4,7 +4,7 @@ A source states its rules once. The load keeps what passes, the run log and the
 count what does not, and so the figures cannot drift from the behaviour.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -54,12 +54,16 @@ class Screened:
         rows = self.with_reason().observe(watch, *totals).where(f"reason = '{PASSED}'")
         return rows.drop("reason"), lambda: {r: observed(watch).get(r) or 0 for r in reasons}
 
-    def firsts(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def firsts(
+        self, key: Sequence[str], order: Sequence[str], only: Collection[str] | None = None
+    ) -> DataFrame:
         """The first row of each ``reason`` and key, and the ``count`` of rows that it stands for.
 
-        One pass over the source thus serves both the load and its :meth:`counts_of`.
+        One pass over the source thus serves both the load and its :meth:`counts_of`. Given
+        ``only``, other columns stay behind.
         """
-        first = F.min_by(F.struct(*self.rows.columns), F.struct(*order))
+        columns = [name for name in self.rows.columns if only is None or name in only]
+        first = F.min_by(F.struct(*columns), F.struct(*order))
         per_key = self.with_reason().groupBy("reason", *key)
         return per_key.agg(first.alias("row"), F.count("*").alias("count")).select(
             "row.*", "reason", "count"

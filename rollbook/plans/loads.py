@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.assessments import RISE_SUBJECTS
 from rollbook.errors import InvalidBatch
+from rollbook.operators.screening import PASSED, Screened
 from rollbook.session import materialize, materialized, observed, run_together, small_frame
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.exports import each_export, latest_export
@@ -201,10 +202,8 @@ class Loader:
         """Upsert the state test of grades 9 and 10."""
         with self._load("aspire_plus") as entry:
             files = self.sources.aspire_files(self.settings.state_test_years)
-            self._run(
-                entry,
-                lambda: self.warehouse.upsert(tables.ASPIRE_PLUS, aspire_plus.results(files)),
-                lambda: aspire_plus.screen(files).counts(tables.ASPIRE_PLUS.key),
+            entry.row_count, entry.counts = self._upsert_firsts(
+                tables.ASPIRE_PLUS, aspire_plus.screen(files), aspire_plus.fact
             )
 
     def rise(self, subjects: Sequence[str] = RISE_SUBJECTS) -> None:
@@ -213,27 +212,22 @@ class Loader:
             files = self.sources.rise_files(self.settings.state_test_years, subjects)
 
             def store(subject: str) -> int:
-                return self.warehouse.upsert(tables.RISE[subject], rise.results(files, subject))
-
-            def count(subject: str) -> dict[str, int]:
-                counts = rise.screen(rise.subject_files(files, subject)).counts(rise.KEY)
-                return {f"{subject}_{name}": rows for name, rows in counts.items()}
+                rows, fact = rise.picked(files, subject), partial(rise.fact, subject=subject)
+                row_count, counts = self._upsert_firsts(
+                    tables.RISE[subject], rise.screen(rows), fact, rise.FILE_ORDER, rows.columns
+                )
+                entry.counts.update({f"{subject}_{name}": count for name, count in counts.items()})
+                return row_count
 
-            stores = [partial(store, subject) for subject in subjects]
-            self._run(
-                entry,
-                lambda: sum(run_together(self.warehouse.spark, *stores)),
-                *(partial(count, subject) for subject in subjects),
-            )
+            stores = (partial(store, subject) for subject in subjects)
+            entry.row_count = sum(run_together(self.warehouse.spark, *stores))
 
     def toscrf(self) -> None:
         """Upsert the reading-fluency workbooks."""
         with self._load("toscrf") as entry:
             sheets = self.sources.fluency_sheets(self.settings.fluency_workbooks)
-            self._run(
-                entry,
-                lambda: self.warehouse.upsert(tables.TOSCRF, toscrf.ranked(toscrf.entries(sheets))),
-                lambda: toscrf.screen(sheets).counts(tables.TOSCRF.key),
+            entry.row_count, entry.counts = self._upsert_firsts(
+                tables.TOSCRF, toscrf.screen(sheets), toscrf.fact
             )
 
     @contextmanager
@@ -248,6 +242,29 @@ class Loader:
         for counts in filter(None, findings):
             entry.counts.update(counts)
 
+    def _upsert_firsts(
+        self,
+        table: Table,
+        screened: Screened,
+        fact: Callable[[DataFrame], DataFrame],
+        order: Sequence[str] = ("row_id",),
+        columns: Sequence[str] = (),
+    ) -> tuple[int, dict[str, int]]:
+        """Upsert the ``fact`` of each key's first row; returns its size and the log's counts.
+
+        The source is scanned and shuffled once. Rows, ranks and counts all come from a working copy
+        of the ``columns`` that the fact needs, by default those of the table.
+        """
+        firsts = screened.firsts(table.key, order, only=columns or table.columns)
+        with materialized(firsts, table.name) as firsts:
+            batch = fact(firsts.where(F.col("reason") == PASSED))
+            row_count, counts = run_together(
+                self.warehouse.spark,
+                partial(self.warehouse.upsert, table, batch),
+                partial(screened.counts_of, firsts),
+            )
+        return row_count, counts
+
     def _store_students(self, entry: LogEntry, exports: DataFrame) -> None:
         def store() -> int:
             self.warehouse.upsert(tables.SCHOOLS, students.schools(exports))

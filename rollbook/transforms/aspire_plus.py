@@ -29,8 +29,12 @@ def results(files: DataFrame) -> DataFrame:
 
     A column that no file has is left out, so that an upsert keeps what is stored for it.
     """
-    first = keep_first(screen(files).passed(), ASPIRE_PLUS.key, "row_id")
-    rows = typed(first, ASPIRE_PLUS.columns, csv=False)
+    return fact(keep_first(screen(files).passed(), ASPIRE_PLUS.key, "row_id"))
+
+
+def fact(firsts: DataFrame) -> DataFrame:
+    """:func:`results` from the first row that passes for each key."""
+    rows = typed(firsts, ASPIRE_PLUS.columns, csv=False)
     scores = {subject: f"{subject}_scale_score" for subject in ASPIRE_SUBJECTS}
-    present = {subject: score for subject, score in scores.items() if score in files.columns}
+    present = {subject: score for subject, score in scores.items() if score in firsts.columns}
     return conform(with_standings(rows, present, COHORT, ASPIRE_PLUS.key), ASPIRE_PLUS.columns)

@@ -13,6 +13,7 @@ from rollbook.warehouse.tables import RISE, RISE_WRITING, alike
 
 KEY = RISE_WRITING.key
 COHORT = ("school_year", "school_name", "grade")
+FILE_ORDER = ("file_name", "row_id")
 
 # From 2025-26 a student writes to one of two prompts, which is scored on two traits.
 _PROMPT_SCORES = {
@@ -36,36 +37,45 @@ def subject_files(files: DataFrame, subject: str) -> DataFrame:
     )
 
 
+def picked(files: DataFrame, subject: str) -> DataFrame:
+    """A subject's rows, with a column for each cell that its fact is made from.
+
+    The cells are picked before any shuffle, so that the headings themselves never travel.
+    """
+    rows = subject_files(files, subject)
+    return rows.selectExpr("*", "cells.heading AS headings", "cells.cell AS texts").selectExpr(
+        *KEY,
+        "school_name",
+        *FILE_ORDER,
+        *(
+            f"get(texts, int(array_position(headings, {heading})) - 1) AS {name}"
+            for name, heading in _headings(subject).items()
+        ),
+    )
+
+
 def results(files: DataFrame, subject: str) -> DataFrame:
     """The fact of one subject: a student's first row for each year and grade."""
-    rows = screen(subject_files(files, subject)).passed()
-    fact = _writing(rows) if subject == "writing" else _scaled(rows, subject)
-    return conform(fact, RISE[subject].columns)
+    rows = screen(picked(files, subject)).passed()
+    return fact(keep_first(rows, KEY, ", ".join(FILE_ORDER)), subject)
+
+
+def fact(firsts: DataFrame, subject: str) -> DataFrame:
+    """:func:`results` from the first of the :func:`picked` rows that pass for each key."""
+    rows = _writing(firsts) if subject == "writing" else _scaled(firsts, subject)
+    return conform(rows, RISE[subject].columns)
 
 
 def _scaled(rows: DataFrame, subject: str) -> DataFrame:
     """A subject with a scale score, which is ranked, and a level for each strand."""
-    labels = {
-        "performance": _overall(subject, "Performance"),
-        **{
-            f"{strand}_performance": _quoted(f"{title} Performance")
-            for strand, title in RISE_STRANDS[subject].items()
-        },
-    }
-    first = _first_rows(rows, {"scale_score": _overall(subject, "Scale Score"), **labels})
-    ranked = with_standing(typed(first, {"scale_score": "double"}), "scale_score", COHORT)
+    ranked = with_standing(typed(rows, {"scale_score": "double"}), "scale_score", COHORT)
+    labels = (name for name in _headings(subject) if name.endswith("performance"))
     return ranked.withColumns({name: _level(name) for name in labels})
 
 
 def _writing(rows: DataFrame) -> DataFrame:
     """Both rubrics in one row. Flags such as ``Invalidated`` are no numbers and so give null."""
-    headings = {name: _quoted(title) for name, title in (WRITING_RUBRIC | _PROMPT_SCORES).items()}
-    headings["total"] = _overall("writing", "Score")
-    headings["scaled_total"] = _overall("writing", "Scale Score")
-    scores = typed(
-        _first_rows(rows, headings),
-        alike("smallint", WRITING_RUBRIC) | alike("double", _PROMPT_SCORES),
-    )
+    scores = typed(rows, alike("smallint", WRITING_RUBRIC) | alike("double", _PROMPT_SCORES))
     merged = scores.withColumn("total", F.coalesce(text("total"), text("scaled_total"))).selectExpr(
         "*",
         *(
@@ -80,19 +90,19 @@ def _writing(rows: DataFrame) -> DataFrame:
     return merged.withColumn("writing_score", added_up.otherwise(number("total")))
 
 
-def _first_rows(rows: DataFrame, headings: dict[str, str]) -> DataFrame:
-    """The first row per key, with a column for each heading, which is an SQL expression.
-
-    The cells are picked before the shuffle, so that the headings themselves never travel.
-    """
-    picked = rows.selectExpr("*", "cells.heading AS headings", "cells.cell AS texts").selectExpr(
-        "* EXCEPT (cells, headings, texts)",
-        *(
-            f"get(texts, int(array_position(headings, {heading})) - 1) AS {name}"
-            for name, heading in headings.items()
-        ),
-    )
-    return keep_first(picked, KEY, "file_name, row_id")
+def _headings(subject: str) -> dict[str, str]:
+    """The heading of each cell that a subject needs, as an SQL expression."""
+    if subject == "writing":
+        overall = {"total": "Score", "scaled_total": "Scale Score"}
+        titles = WRITING_RUBRIC | _PROMPT_SCORES
+    else:
+        overall = {"scale_score": "Scale Score", "performance": "Performance"}
+        strands = RISE_STRANDS[subject].items()
+        titles = {f"{strand}_performance": f"{title} Performance" for strand, title in strands}
+    return {
+        **{name: _overall(subject, figure) for name, figure in overall.items()},
+        **{name: _quoted(title) for name, title in titles.items()},
+    }
 
 
 def _overall(subject: str, figure: str) -> str:

@@ -32,10 +32,19 @@ def first_entries(entries: DataFrame) -> DataFrame:
 
 def entries(sheets: DataFrame) -> DataFrame:
     """One unranked row per student and window. Names and birthdays stay behind."""
-    absent = {name: F.lit(None) for name in SHEET_DETAIL_COLUMNS if name not in sheets.columns}
-    return first_entries(conform(screen(sheets).passed().withColumns(absent), ENTRY_COLUMNS))
+    return first_entries(_as_entries(screen(sheets).passed()))
 
 
 def ranked(rows: DataFrame, table: Table = TOSCRF) -> DataFrame:
     """Whole cohorts of :func:`entries`, ranked on the index score."""
     return conform(with_standing(rows, "index_score", COHORT), table.columns)
+
+
+def fact(firsts: DataFrame) -> DataFrame:
+    """The :func:`ranked` entries, from the first row that passes for each key."""
+    return ranked(_as_entries(firsts))
+
+
+def _as_entries(rows: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None) for name in SHEET_DETAIL_COLUMNS if name not in rows.columns}
+    return conform(rows.withColumns(absent), ENTRY_COLUMNS)

@@ -111,6 +111,36 @@ def test_attendance_and_enrollment_are_counted_in_their_only_scan(spark, loader,
     assert (on_marks["inputRecords"], on_spells["inputRecords"]) == (1000 + 1, 100 + 100)
 
 
+@pytest.mark.parametrize(
+    "source, extract, id_column, cells",
+    [
+        ("aspire_plus", extracts.ASPIRE_FILES, "local_id", {"file_name": "24-25.csv"}),
+        ("rise", extracts.RISE_FILES, "ssid", {"file_name": "24-25/math3.csv", "cells": []}),
+        (
+            "toscrf",
+            extracts.FLUENCY_SHEETS,
+            "local_id",
+            {"workbook_year": "25-26", "tab_name": "BOY", "descriptive_term": "Average"},
+        ),
+    ],
+    ids=["aspire_plus", "rise", "toscrf"],
+)
+def test_ranks_and_counts_come_from_one_scan(
+    spark, loader, warehouse, source, extract, id_column, cells
+):
+    row = cells | {"grade": "3", "school_name": "Mesa"}
+    files = loader(extract, *[row | {id_column: "7"}] * 19_997, *[row | {id_column: "x"}] * 3)
+    options, prefix = ({"subjects": ["math"]}, "math_") if source == "rise" else ({}, "")
+
+    with work_done(spark) as work:
+        getattr(files, source)(**options)
+
+    counts = {"passed": 19_997, "no_id": 3, "repeated_keys": 1, "surplus_rows": 19_996}
+    assert last_counts(warehouse) == {prefix + name: count for name, count in counts.items()}
+    # Seeing whether a file was delivered at all reads one more batch of rows.
+    assert 20_000 <= work["inputRecords"] < 25_000
+
+
 def test_a_year_without_rows_is_counted_as_none(loader, warehouse):
     loader(extracts.MARKS).attendance()
     loader(extracts.SPELLS, {"school_year": 2020}).enrollment()
