@@ -14,12 +14,14 @@ import numpy as np
 
 from rollbook.llm.arrays import changes, ranges
 from rollbook.llm.shards import Leaders
-from rollbook.llm.vectors import NO_SCORE, exact_type
+from rollbook.llm.vectors import exact_type
 
 # The ratio between the radii of two levels.
 _BASE = 1.3
 # More than rounding can take from an angle. Radii are widened by it, so no bound is too tight.
 _ROUNDING = 1e-5
+# A node's rows are scored in portions that double from the first size up to the second.
+_FIRST_PORTION, _LARGEST_PORTION = 128, 1024
 
 
 class Windows(NamedTuple):
@@ -71,7 +73,7 @@ class CoverTree:
         Every query descends best first: of its open nodes it takes those with the highest bound,
         twice as many in each round. Queries that take the same node visit it together.
         """
-        number = exact_type(self._extremes, windows.vectors)
+        exact = windows.vectors.astype(exact_type(self._extremes, windows.vectors))
         query = np.flatnonzero(windows.lowest <= windows.highest)
         node, bound = np.zeros_like(query), np.full(len(query), np.inf)
         taken, computed = 1, 0
@@ -79,7 +81,7 @@ class CoverTree:
             best_first, place = np.lexsort((-bound, query)), ranges(0, np.bincount(query))
             now, later = best_first[place < taken], best_first[place >= taken]
             now = now[np.argsort(node[now])]
-            still_open, hits = [(query[later], node[later], bound[later])], []
+            still_open = [(query[later], node[later], bound[later])]
             for visit in np.split(now, np.flatnonzero(changes(node[now]))[1:]):
                 own, visitors = self.nodes[node[visit[0]]], query[visit]
                 low, high = self._bounds(own, windows.vectors[visitors])
@@ -88,11 +90,8 @@ class CoverTree:
                 who, child = np.nonzero(meets & (own.nodes >= 0))
                 still_open.append((visitors[who], own.nodes[child], high[who, child]))
 
-                rows = own.rows[meets.any(axis=0)[own.child_of_row]]
-                askers = visitors[(meets & (own.nodes < 0)).any(axis=1)]
-                hits.append(self._verify(windows, askers, rows, leaders.k, number))
-                computed += len(askers) * len(rows)
-            leaders.add(*map(np.concatenate, zip(*hits)))
+                reach = np.where(meets, high, -np.inf)
+                computed += self._verify(own, reach, visitors, exact, windows, leaders)
             query, node, bound = map(np.concatenate, zip(*still_open))
             can_win = bound >= leaders.bar[query]
             query, node, bound = query[can_win], node[can_win], bound[can_win]
@@ -120,24 +119,51 @@ class CoverTree:
     def _bounds(self, node: Node, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each query can score in each child."""
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        angles = _angles(queries / np.maximum(lengths, 1) @ self.points[node.centres, :-1].T)
+        cos = np.clip(queries / np.maximum(lengths, 1) @ self.points[node.centres, :-1].T, -1, 1)
+        radii = np.minimum(node.radii, np.pi)
+        # The cosine of the angle to the centre plus or minus the radius, by the addition theorem.
+        middle, swing = cos * np.cos(radii), np.sqrt(1 - cos * cos) * np.sin(radii)
+        low = np.where(-cos >= np.cos(radii), -1, middle - swing) - _ROUNDING**2
+        high = np.where(cos >= np.cos(radii), 1, middle + swing) + _ROUNDING**2
         scale = lengths * self._length
-        low = np.cos(np.minimum(angles + node.radii, np.pi)) - _ROUNDING**2
-        high = np.cos(np.maximum(angles - node.radii, 0)) + _ROUNDING**2
         return scale * low, scale * high
 
     def _verify(
-        self, windows: Windows, queries: np.ndarray, rows: np.ndarray, k: int, number: type
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, id and exact score of each query's best ``k`` among the rows, with ties."""
-        products = windows.vectors[queries].astype(number) @ self._vectors[rows].T.astype(number)
-        scores = products.astype(np.int64)
-        fits = windows.allows(queries[:, None], rows) & (scores >= windows.lowest[queries, None])
-        fits &= scores <= windows.highest[queries, None]
-        if len(rows) > k:
-            fits &= scores >= np.partition(np.where(fits, scores, NO_SCORE), -k)[:, [-k]]
-        query, row = np.nonzero(fits)
-        return queries[query], self._ids[rows[row]], scores[query, row]
+        self,
+        node: Node,
+        reach: np.ndarray,
+        visitors: np.ndarray,
+        exact: np.ndarray,
+        windows: Windows,
+        leaders: Leaders,
+    ) -> int:
+        """Score the rows in a node's leaves exactly; returns how many scores that took.
+
+        ``reach`` is the most that each visitor can score in each child, and ``exact`` holds all
+        queries in a type that does not round. The leaves that most visitors hope most from go
+        first. Each portion raises the bars, so later leaves are skipped, or yield few hits.
+        """
+        favoured = np.bincount(reach.argmax(axis=1), minlength=len(node.centres))
+        waiting = np.lexsort((node.child_of_row, -favoured[node.child_of_row]))
+        waiting = waiting[np.isfinite(reach).any(axis=0)[node.child_of_row[waiting]]]
+        size, computed = _FIRST_PORTION, 0
+        while len(waiting):
+            now, waiting, size = waiting[:size], waiting[size:], min(2 * size, _LARGEST_PORTION)
+            leaves, leaf = np.unique(node.child_of_row[now], return_inverse=True)
+            needed = np.maximum(windows.lowest, leaders.bar)
+            can_win = reach[:, leaves] >= needed[visitors, None]
+            askers, rows = visitors[can_win.any(axis=1)], node.rows[now[can_win.any(axis=0)[leaf]]]
+
+            scores = exact[askers] @ self._vectors[rows].T.astype(exact.dtype)
+            # A limit that this type rounds lies beyond every score, and stays there.
+            fits = scores >= needed[askers, None].astype(exact.dtype)
+            fits &= scores <= windows.highest[askers, None].astype(exact.dtype)
+            query, row = np.unravel_index(np.flatnonzero(fits), fits.shape)
+            is_hit = windows.allows(askers[query], rows[row])
+            query, row = query[is_hit], row[is_hit]
+            leaders.add(askers[query], self._ids[rows[row]], scores[query, row].astype(np.int64))
+            computed += scores.size
+        return computed
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:

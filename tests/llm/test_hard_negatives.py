@@ -94,6 +94,18 @@ def test_most_of_a_clustered_table_is_never_scored(percent):
     assert computed < 0.1 * len(queries) * len(vectors)
 
 
+def test_hits_in_the_first_leaves_of_a_node_spare_its_other_leaves():
+    vectors = clustered(3, 8000, 16, 10)
+    tree = CoverTree(np.arange(8000), vectors, leaf_rows=8000)
+
+    leaders, computed = searched(tree, vectors[:1], np.array([NO_SCORE]), np.array([-NO_SCORE]), 3)
+
+    best_first = np.argsort(-(vectors @ vectors[0]), kind="stable")
+    assert leaders.vec_id.tolist() == best_first[best_first % 3 > 0][:3].tolist()
+    (root,) = tree.nodes
+    assert computed == np.count_nonzero(root.child_of_row == 0) < len(vectors)
+
+
 @pytest.mark.parametrize(
     "component, shard_rows",
     [
