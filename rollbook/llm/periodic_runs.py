@@ -29,6 +29,8 @@ _COLLAPSED = (
     " runs array<struct<start: long, length: long, period: long>>, text binary"
 )
 
+Candidates = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def collapse_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     """Find all runs of ``min_words`` or more in each text, and cut each down to its first period.
@@ -39,7 +41,7 @@ def collapse_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     if any run holds it after its first period; all other bytes stay as they were.
 
     Runs may overlap or lie within each other, and all are judged on the input. A null text is empty
-    and has none. A long text is indexed whole, at about 300 bytes a word. Null ids and repeated
+    and has none. A long text is indexed whole, at about 130 bytes a word. Null ids and repeated
     rows get a row each. Other columns are ignored, and no rows give no rows.
     """
     if min_words < 2:
@@ -64,18 +66,26 @@ def find_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
         start = at - index.match_before(at, at + period)
         length = at - start + period + index.match_after(at, at + period)
         is_run = length >= np.maximum(min_length, 2 * period)
-        found.append(np.stack([start, length, period])[:, is_run])
-    runs = np.hstack(found)
-    # A run is met by several blocks, and again under multiples of its period.
-    runs = runs[:, np.lexsort(runs[::-1])]
-    runs = runs[:, changes(runs[0], runs[1])]
+        found.append(_distinct(np.stack([start, length, period])[:, is_run]))
+    runs = _distinct(np.hstack(found))
     return runs[:, np.lexsort((runs[2], runs[0]))]
 
 
-def _candidates(index: SuffixIndex, first_level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Starts of blocks and the distances at which they come again, one window after another."""
-    blocks = index.repeated_blocks(first_level)
-    since = blocks.start + np.where(blocks.size == 1 << first_level, 1, 2 * blocks.size - 1)
+def _distinct(runs: np.ndarray) -> np.ndarray:
+    """Each run once. It is met by several blocks, and again under multiples of its period."""
+    runs = runs[:, np.lexsort(runs[::-1])]
+    return runs[:, changes(runs[0], runs[1])]
+
+
+def _candidates(index: SuffixIndex, first_level: int) -> Candidates:
+    """Starts of blocks and the distances at which they come again, a portion at a time."""
+    for blocks in index.repeated_blocks(first_level):
+        nearest = np.where(blocks.size == 1 << first_level, 1, 2 * blocks.size - 1)
+        yield from _recurrences(index, blocks, blocks.start + nearest)
+
+
+def _recurrences(index: SuffixIndex, blocks: Blocks, since: np.ndarray) -> Candidates:
+    """The candidates of some blocks from ``since`` on, one window after another."""
     while len(since):
         first = index.next_occurrence(blocks, since)
         is_near = first <= _horizon(blocks)

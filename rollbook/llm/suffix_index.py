@@ -5,6 +5,7 @@ the successor of a position among the values of that range, which a wavelet tree
 Kopelowitz, Landau Feibish and Lewenstein, 2014). Every method answers whole arrays of questions.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,11 @@ from rollbook.llm.arrays import changes
 
 NOWHERE = 2**40
 
+_BLOCKS_AT_ONCE = 1 << 16
+# Of so many doubling steps, one keeps its ranks.
+_KEPT_EVERY = 3
+_BITS_BELOW = np.array([(1 << bit) - 1 for bit in range(64)], np.uint64)
+
 
 class Blocks(NamedTuple):
     """Pieces of the text, and for each the range of the suffix array that starts with it."""
@@ -26,17 +32,29 @@ class Blocks(NamedTuple):
         return self._make(column[chosen] for column in self)
 
 
+class BitVector:
+    """Flags that can be counted up to any place in constant time, at two bits a flag."""
+
+    def __init__(self, flags: np.ndarray):
+        packed = np.packbits(flags, bitorder="little")
+        self._words = np.append(packed, np.zeros(8 - len(packed) % 8, np.uint8)).view("<u8")
+        counts = np.bitwise_count(self._words).astype(np.int64)
+        self._earlier, self.total = np.cumsum(counts) - counts, counts.sum()
+
+    def count_before(self, place: np.ndarray) -> np.ndarray:
+        word = place >> 6
+        return self._earlier[word] + np.bitwise_count(self._words[word] & _BITS_BELOW[place & 63])
+
+
 class WaveletTree:
-    """Non-negative integers, split bit by bit. The nodes of a level share one array."""
+    """Non-negative integers, split bit by bit. The nodes of a level share one bit vector."""
 
     def __init__(self, values: np.ndarray):
         self._beyond = int(values.max(initial=0)) + 1
         self._levels = []
         for bit in reversed(range(self._beyond.bit_length())):
             is_zero = values & (1 << bit) == 0
-            zeros_before = np.zeros(len(values) + 1, np.int32)
-            np.cumsum(is_zero, out=zeros_before[1:])
-            self._levels.append((1 << bit, zeros_before))
+            self._levels.append((1 << bit, BitVector(is_zero)))
             values = np.concatenate([values.compress(is_zero), values.compress(~is_zero)])
 
     def successor(self, low: np.ndarray, high: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -47,61 +65,41 @@ class WaveletTree:
         return found
 
     def _count_below(self, low: np.ndarray, high: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        count = np.zeros(len(low), np.int64)
-        for bit, zeros_before in self._levels:
-            is_one = limit & bit != 0
-            count += is_one * (zeros_before[high] - zeros_before[low])
-            low, high = _descend(zeros_before, low, is_one), _descend(zeros_before, high, is_one)
+        count, span = np.zeros(len(low), np.int64), np.stack([low, high])
+        for bit, level in self._levels:
+            zeros, is_one = level.count_before(span), limit & bit != 0
+            count += is_one * (zeros[1] - zeros[0])
+            span = np.where(is_one, level.total + span - zeros, zeros)
         return count
 
     def _select(self, low: np.ndarray, high: np.ndarray, skipped: np.ndarray) -> np.ndarray:
-        value = np.zeros(len(low), np.int64)
-        for bit, zeros_before in self._levels:
-            zeros = zeros_before[high] - zeros_before[low]
-            is_one = skipped >= zeros
-            value, skipped = value + is_one * bit, skipped - is_one * zeros
-            low, high = _descend(zeros_before, low, is_one), _descend(zeros_before, high, is_one)
+        value, span = np.zeros(len(low), np.int64), np.stack([low, high])
+        for bit, level in self._levels:
+            zeros = level.count_before(span)
+            smaller = zeros[1] - zeros[0]
+            is_one = skipped >= smaller
+            value, skipped = value + is_one * bit, skipped - is_one * smaller
+            span = np.where(is_one, level.total + span - zeros, zeros)
         return value
 
 
-def _descend(zeros_before: np.ndarray, place: np.ndarray, is_one: np.ndarray) -> np.ndarray:
-    zeros = zeros_before[place]
-    return np.where(is_one, zeros_before[-1] + (place - zeros), zeros)
-
-
 class SuffixIndex:
     """The suffix array of non-negative symbols, sorted by prefix doubling, under a wavelet tree.
 
-    The ranks of every doubling step are kept. Two pieces of ``2 ** level`` symbols are equal just
-    if their ranks at that level are, so comparisons are exact and need no hashing.
+    The ranks of some doubling steps are kept. Two pieces of such a step's size are equal just if
+    their ranks are, so comparisons are exact and need no hashing.
     """
 
     def __init__(self, symbols: np.ndarray):
-        keys = np.append(symbols, -1)
-        length = len(keys)
-        suffixes, tied_slots = np.arange(length, dtype=np.int32), np.arange(length)
-        rank = np.zeros(length, np.int32)
-        self._ranks, self._repeated = [], []
-        while len(tied_slots):
-            size, by_key = 1 << len(self._ranks), np.argsort(keys)
-            starts = suffixes[tied_slots] = suffixes[tied_slots[by_key]]
-            firsts = np.flatnonzero(changes(keys[by_key]))
-            counts = np.diff(firsts, append=len(starts))
-            low, count = np.repeat(tied_slots[firsts], counts), np.repeat(counts, counts)
-            rank = rank.copy()
-            rank[starts] = low
-            self._ranks.append(rank)
+        self._ranks: dict[int, np.ndarray] = {}
+        self._repeated: list[np.ndarray] = []
+        self._starts = WaveletTree(self._sort_suffixes(symbols))
 
-            tied = np.flatnonzero(count > 1)
-            aligned = tied[starts[tied] & (size - 1) == 0]
-            slots = low[aligned], low[aligned] + count[aligned]
-            self._repeated.append(np.stack([starts[aligned], np.full(len(aligned), size), *slots]))
-            tied_slots, keys = tied_slots[tied], low[tied] * length + rank[starts[tied] + size]
-        self._starts = WaveletTree(suffixes)
-
-    def repeated_blocks(self, first_level: int) -> Blocks:
-        """The dyadic blocks of ``2 ** first_level`` symbols or more that occur more than once."""
-        return Blocks(*np.hstack([np.empty((4, 0), np.int64), *self._repeated[first_level:]]))
+    def repeated_blocks(self, first_level: int) -> Iterator[Blocks]:
+        """In portions, the dyadic blocks of ``2 ** first_level`` symbols or more that recur."""
+        blocks = np.hstack([np.empty((4, 0), np.int32), *self._repeated[first_level:]])
+        for first in range(0, blocks.shape[1], _BLOCKS_AT_ONCE):
+            yield Blocks(*blocks[:, first : first + _BLOCKS_AT_ONCE].astype(np.int64))
 
     def next_occurrence(self, blocks: Blocks, since: np.ndarray) -> np.ndarray:
         """Where each block first occurs from ``since`` on, else ``NOWHERE``."""
@@ -109,15 +107,45 @@ class SuffixIndex:
 
     def match_after(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For how many symbols the text agrees from two different positions on."""
-        length = np.zeros(len(first), np.int64)
-        for level, rank in reversed(list(enumerate(self._ranks))):
-            length += (rank[first + length] == rank[second + length]) * (1 << level)
-        return length
+        return self._match(first, second, lambda matched, _: matched)
 
     def match_before(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
         """For how many symbols the text agrees going back from just before two positions."""
-        start, shift = earlier, later - earlier
-        for level, rank in reversed(list(enumerate(self._ranks))):
-            tried = np.where(start >= 1 << level, start - (1 << level), start)
-            start = np.where(rank[tried] == rank[tried + shift], tried, start)
-        return earlier - start
+        return self._match(earlier, later, lambda matched, size: -matched - size)
+
+    def _match(self, first: np.ndarray, second: np.ndarray, next_piece: Callable) -> np.ndarray:
+        """Extend matches by ever smaller pieces; ``next_piece`` gives the offset of each."""
+        matched = np.zeros(len(first), np.int64)
+        for size, rank in reversed(self._ranks.items()):
+            pairs = np.arange(len(first))
+            while len(pairs):
+                offset = next_piece(matched[pairs], size)
+                own, other = first[pairs] + offset, second[pairs] + offset
+                pairs = pairs[(own >= 0) & (rank[own.clip(0)] == rank[other.clip(0)])]
+                matched[pairs] += size
+        return matched
+
+    def _sort_suffixes(self, symbols: np.ndarray) -> np.ndarray:
+        """The suffix array. On the way, it notes ranks and the dyadic blocks that are tied."""
+        keys = np.append(symbols, -1)
+        length = len(keys)
+        suffixes, tied_slots, rank = (np.arange(length, dtype=np.int32) for _ in range(3))
+        while len(tied_slots):
+            level = len(self._repeated)
+            size, by_key = 1 << level, np.argsort(keys).astype(np.int32)
+            starts = suffixes[tied_slots] = suffixes[tied_slots[by_key]]
+            firsts = np.flatnonzero(changes(keys[by_key]))
+            counts = np.diff(firsts, append=len(starts)).astype(np.int32)
+            low, count = np.repeat(tied_slots[firsts], counts), np.repeat(counts, counts)
+            rank[starts] = low
+            if level % _KEPT_EVERY == 0:
+                self._ranks[size] = rank.copy()
+
+            tied = np.flatnonzero(count > 1)
+            aligned = tied[starts[tied] & (size - 1) == 0]
+            sizes = np.full(len(aligned), size, np.int32)
+            slots = low[aligned], low[aligned] + count[aligned]
+            self._repeated.append(np.stack([starts[aligned], sizes, *slots]))
+            tied_slots = tied_slots[tied]
+            keys = low[tied] * np.int64(length) + rank[starts[tied] + size]
+        return suffixes

@@ -3,15 +3,16 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import jobs, periodic_runs
+from rollbook.llm import jobs, periodic_runs, suffix_index
 from rollbook.llm.periodic_runs import collapse_runs, find_runs
-from rollbook.llm.suffix_index import NOWHERE, SuffixIndex, WaveletTree
+from rollbook.llm.suffix_index import NOWHERE, BitVector, SuffixIndex, WaveletTree
 from tests.llm.corpora import corpus, prose, sample_table
 from tests.support import in_order, rows_of, sample_extracts
 
@@ -64,6 +65,15 @@ nested_repeats = st.recursive(
 )
 
 
+@pytest.mark.parametrize("length", [0, 1, 57, 63, 64, 65, 128, 1000])
+def test_a_bit_vector_counts_up_to_every_place(length):
+    flags = np.random.default_rng(length).random(length) < 0.7
+
+    counts = BitVector(flags).count_before(np.arange(length + 1))
+
+    assert counts.tolist() == [0, *np.cumsum(flags)]
+
+
 @given(st.lists(st.integers(0, 70), max_size=40), st.integers(0, 80))
 @settings(deadline=None)
 def test_the_wavelet_tree_finds_the_successor_in_every_range(values, least):
@@ -114,6 +124,27 @@ def test_candidates_stay_linear_where_every_block_occurs_everywhere(unit):
     assert sum(len(periods) for _, periods in candidates) < 6 * len(symbols)
 
 
+def test_a_run_that_many_portions_of_blocks_meet_is_reported_once(monkeypatch):
+    monkeypatch.setattr(suffix_index, "_BLOCKS_AT_ONCE", 7)
+    symbols = fibonacci(11) + [0, 1] * 40
+
+    assert found(symbols, 4) == every_period_in_turn(symbols, 4)
+
+
+@pytest.mark.parametrize("period", [1, 100_000])
+def test_a_long_loop_needs_little_memory(period):
+    symbols = np.arange(300_000) % period
+
+    tracemalloc.start()
+    try:
+        runs, (_, peak) = find_runs(symbols, 12), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert runs.T.tolist() == [[0, len(symbols), period]]
+    assert peak < 160 * len(symbols)
+
+
 def test_collapsing_keeps_one_period_and_the_layout_around_it(spark):
     text = " Título\n\n" + "ja  nein\t" * 7 + "ja\nEnde\N{NO-BREAK SPACE}gut \n"
 
