@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,19 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
             totals[name] += getattr(figures, name)()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plan of each Parquet folder that is written inside the block, by whichever thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 def without_broadcasts(spark: SparkSession) -> SparkSession:
     """A session that plans its joins as it would for tables too large for a broadcast."""
     session = spark.newSession()

@@ -15,7 +15,7 @@ from rollbook.streaming.jobs import retire_streams, start_stream
 from rollbook.warehouse import tables
 from rollbook.warehouse.store import Warehouse
 from rollbook.warehouse.versions import Change
-from tests.support import frame, land, rows_of
+from tests.support import frame, land, rows_of, written_plans
 
 
 class Stream:
@@ -221,6 +221,21 @@ def test_a_median_is_over_all_deliveries_and_a_conflict_withdraws_it(spark, stre
     assert rows_of(held, "ssid", "grade") == [(2, None), (2, "K")]
 
 
+def test_the_keys_of_delivered_probes_are_never_broadcast(spark, stream, warehouse):
+    aliases = frame(spark, "alias_name string, canonical_name string", [])
+    probes = stream(extracts.PROBES, scores.follow_monitoring, aliases=aliases)
+    probe = {"ssid": "1", "school_year": "2025-2026", "assessment_date": "3/2/2026"}
+    probe |= {"measure": "PSF", "school_name": "Mesa"}
+    probes.deliver(probe | {"score": "2"})
+
+    with written_plans() as plans:
+        probes.deliver(probe | {"score": "6"})
+
+    over_stored_days = [plan for plan in plans if "load#" in plan]
+    assert over_stored_days and not [plan for plan in over_stored_days if "Broadcast" in plan]
+    assert rows_of(warehouse.read(tables.MONITORING), "score") == [(4,)]
+
+
 def test_a_student_who_changes_cohort_changes_the_ranks_of_both(stream, warehouse):
     sheets = stream(extracts.FLUENCY_SHEETS, scores.follow_fluency_ranks)
 
