@@ -82,6 +82,17 @@ def test_a_new_key_gets_the_buckets_that_the_stored_rows_call_for(district, note
     assert buckets_of(district) > 2 and district.read(NOTES).count() == 5000
 
 
+def test_a_replacement_gets_the_buckets_that_its_rows_call_for(district, notes):
+    district.replace(NOTES, notes(1, 30_000))
+    assert buckets_of(district) >= 30_000 * 16 / SPLIT_BYTES
+
+    with pytest.raises(InvalidBatch, match="2 rows with a repeated key"):
+        district.replace(NOTES, notes(2, 5000).union(notes(2, 1)))
+    district.upsert(NOTES, notes(3, 29_990, 30_010))
+
+    assert rows_of(district.read(NOTES).groupBy("night").count()) == [(1, 29_990), (3, 20)]
+
+
 def test_a_fixed_number_does_not_grow(district, notes):
     district.spark.conf.set(BUCKETS_CONF, 2)
 
