@@ -73,6 +73,20 @@ def test_typing_passes_other_columns_and_adds_none(spark):
     assert tuple(cells.typed(rows, types, csv=False).first()) == (7, "NA", "NA", 2)
 
 
+def test_a_wide_export_is_typed_by_methods_that_the_jvm_compiles(spark):
+    session, types = spark.newSession(), {f"score_{n}": "double" for n in range(60)}
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", 65535)
+    texts = session.range(1).selectExpr(*(f"string(id + {n}) AS score_{n}" for n in range(60)))
+
+    rows = cells.typed(texts, types)
+
+    debug = getattr(spark._jvm, "org.apache.spark.sql.execution.debug.package")
+    stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+    typing = [stages.apply(n) for n in range(stages.size()) if "RLIKE" in stages.apply(n)._1()]
+    assert all(0 < stage._3().maxMethodCodeSize() <= 8000 for stage in typing)
+    assert rows.dtypes == list(types.items()) and tuple(rows.first()) == tuple(range(60))
+
+
 def test_white_space_is_unicodes(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = {c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators}

@@ -14,7 +14,7 @@ from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.warehouse import staging, tables
 from rollbook.warehouse.views import publish_views, students_accountability
-from tests.support import land, rows_of, work_done
+from tests.support import land, rows_of, work_done, written_plans
 
 
 @pytest.fixture
@@ -141,6 +141,17 @@ def test_ranks_and_counts_come_from_one_scan(
     assert 20_000 <= work["inputRecords"] < 25_000
 
 
+def test_history_files_are_deduplicated_in_one_shuffle(loader, warehouse):
+    row = {"ssid": "1", "school_year": "2024-2025", "benchmark_period": "End", "school_name": "M"}
+    files = (row | {"file_name": f"history/{n}.csv", "fsf_score": n} for n in "21")
+
+    with written_plans() as plans:
+        loader(extracts.BENCHMARK_FILES, *files).benchmark_history()
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert rows_of(warehouse.read(tables.READING), "fsf_score") == [(1,)]
+
+
 def test_a_year_without_rows_is_counted_as_none(loader, warehouse):
     loader(extracts.MARKS).attendance()
     loader(extracts.SPELLS, {"school_year": 2020}).enrollment()
