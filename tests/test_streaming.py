@@ -7,6 +7,7 @@ import pytest
 
 from rollbook import cli
 from rollbook.errors import WriteConflict, WrongWriter
+from rollbook.operators import portions
 from rollbook.plans.jobs import backfill_attendance, load_attendance_daily, load_students
 from rollbook.sources import extracts
 from rollbook.streaming import attendance, scores, students
@@ -189,6 +190,18 @@ def test_a_mark_sent_again_counts_once(stream, warehouse):
     assert weeks == [(5, date(2026, 3, 2), 2, 1, 6), (5, date(2026, 3, 9), 1, 0, 0)]
 
 
+def test_marks_are_compared_and_stored_in_one_shuffle(stream, warehouse, monkeypatch):
+    monkeypatch.setattr(portions, "MOST_ROWS", 10)
+    marks = stream(extracts.MARKS, attendance.follow_late_marks)
+    marks.deliver(*(mark(2, suniq=n or None) for n in range(30)))
+
+    with written_plans() as plans:
+        marks.deliver(*(mark(2, suniq=n or None) for n in range(0, 60, 2)))
+
+    assert plans[0].count("Exchange") == 1
+    assert rows_of(warehouse.read(attendance.LATE_MARKS), "marks") == [(45,)]
+
+
 def test_an_older_export_never_overwrites_a_newer_one(stream, warehouse):
     exports = stream(extracts.STUDENT_EXPORTS, students.follow_students)
     new = {"exported_at": datetime(2026, 2, 1), "school_id": "704", "school_name": "New"}
