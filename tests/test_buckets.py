@@ -5,12 +5,14 @@ from dataclasses import replace
 import pytest
 
 from rollbook.errors import InvalidBatch, WrongWriter
+from rollbook.plans.jobs import view_reading_series
 from rollbook.session import materialize
+from rollbook.sources import extracts
 from rollbook.warehouse.buckets import BUCKETS_CONF, bucket_count
 from rollbook.warehouse.migrations import migrate
 from rollbook.warehouse.store import Warehouse
-from rollbook.warehouse.tables import STREAM, Table
-from tests.support import embedded_database, rows_of, without_broadcasts, work_done
+from rollbook.warehouse.tables import READING, STREAM, Table
+from tests.support import embedded_database, land, rows_of, without_broadcasts, work_done
 
 NOTES = Table("notes", {"id": "bigint", "night": "int", "note": "string"}, key=("id",))
 SPLIT_BYTES = 64 << 10
@@ -93,6 +95,20 @@ def test_a_replacement_gets_the_buckets_that_its_rows_call_for(district, notes):
     assert rows_of(district.read(NOTES).groupBy("night").count()) == [(1, 29_990), (3, 20)]
 
 
+def test_the_fact_behind_a_series_view_is_stored_by_many_tasks(district, tmp_path):
+    # Made-up screenings.
+    row = {"file_name": "export/1.csv", "school_year": "2025-2026", "benchmark_period": "End"}
+    row |= {"school_name": "Mesa", "fsf_date": "5/4/2026"}
+    land(tmp_path, extracts.BENCHMARK_FILES, (row | {"ssid": str(n)} for n in range(5000)))
+    for extract in (extracts.PROBES, extracts.STUDENT_EXPORTS, extracts.SCHOOL_ALIASES):
+        land(tmp_path, extract, [])
+
+    series = view_reading_series(district.spark, str(tmp_path))
+
+    assert len([path for path in series.inputFiles() if READING.name in path]) > 1
+    assert series.count() == 5000
+
+
 def test_a_fixed_number_does_not_grow(district, notes):
     district.spark.conf.set(BUCKETS_CONF, 2)
 
