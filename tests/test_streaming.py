@@ -91,6 +91,20 @@ def test_a_delivery_reads_and_rewrites_only_its_own_day(stream, warehouse):
     assert rows_of(table.scan(table.current(), [*after - others]), "periods") == [(2,)]
 
 
+def test_marks_are_added_to_a_large_day_in_one_shuffle(stream, warehouse, monkeypatch):
+    monkeypatch.setattr(portions, "MOST_ROWS", 10)
+    marks = stream(extracts.MARKS, attendance.follow_daily_attendance)
+    marks.deliver(*(mark(2, suniq=n) for n in range(30)))
+
+    with written_plans() as plans:
+        marks.deliver(*(mark(2, suniq=n, ddate=datetime(2026, 3, 2, 9)) for n in range(20, 40)))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    days = warehouse.read(tables.ATTENDANCE)
+    assert rows_of(days, "local_id", "periods") == [(n, 1 + (20 <= n < 30)) for n in range(40)]
+    assert len(days.inputFiles()) > 1
+
+
 def test_a_stream_takes_years_to_come_and_hides_its_own_columns(stream, warehouse):
     stream(extracts.MARKS, attendance.follow_daily_attendance).deliver(mark(2, school_year=2027))
 
