@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.models import forecasts, profiles, school_effects
 from rollbook.models.regression import Forecast
 from rollbook.plans.preview import open_tables
-from rollbook.session import small_frame
+from rollbook.session import in_session, small_frame, with_small_tasks
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.warehouse import tables
 from rollbook.warehouse.store import Warehouse
@@ -59,9 +59,10 @@ def predict_chronic_absence(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Who is likely to be chronically absent in a year, going by their earlier attendance."""
-    days = open_tables(spark, location, settings).read(tables.ATTENDANCE)
+    days = open_tables(with_small_tasks(spark), location, settings).read(tables.ATTENDANCE)
     forecast = forecasts.chronic_absence(days)
-    return _reported(forecast, "chronic_absence", Warehouse(spark, warehouse_dir))
+    scored = _reported(forecast, "chronic_absence", Warehouse(spark, warehouse_dir))
+    return in_session(spark, scored)
 
 
 def cluster_language_profiles(
