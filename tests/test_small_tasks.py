@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from rollbook.models.jobs import predict_chronic_absence
+from rollbook.quality.jobs import dq_batch_profile
 from rollbook.sources import extracts
 from rollbook.transforms import attendance
 from tests.support import land, rows_of
@@ -36,3 +37,14 @@ def test_the_absence_forecast_rolls_marks_up_in_small_tasks(spark, tmp_path, tas
 
     assert task_sizes == [str(8 << 20)] * 2 and forecast.sparkSession is spark
     assert rows_of(forecast, "local_id", "school_year") == [(1, 2026)]
+
+
+def test_the_batch_profile_rolls_marks_up_in_small_tasks(spark, tmp_path, task_sizes):
+    for extract in vars(extracts).values():
+        if isinstance(extract, extracts.Extract) and extract.name != extracts.MARKS.name:
+            land(tmp_path, extract, [])
+
+    profile = dq_batch_profile(spark, str(tmp_path))
+
+    assert task_sizes == [str(8 << 20)] * 2 and profile.sparkSession is spark
+    assert rows_of(profile.where("row_count > 0"), "row_count", "student_count") == [(2, 1)]
