@@ -1,8 +1,11 @@
 """Helpers for the NumPy and Arrow code that runs inside tasks."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import wraps
 from urllib.parse import quote
 
 import numpy as np
@@ -10,6 +13,8 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -30,6 +35,31 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def release_memory() -> None:
+    """Hand what this process has freed back to the system.
+
+    Arrow's allocator and the C library's each keep it, and neither can use what the other holds.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(step: BatchStep) -> BatchStep:
+    """A step for ``mapInArrow`` that begins and ends its task with :func:`release_memory`.
+
+    Spark uses its Python workers again, so each step would add to what those before it have left.
+    """
+
+    @wraps(step)
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from step(batches)
+        release_memory()
+
+    return released
+
+
 def arrow_path(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and name for a path as Spark writes it."""
     if "://" not in path and not path.startswith("file:"):

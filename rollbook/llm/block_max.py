@@ -10,12 +10,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from rollbook.llm.arrays import ranges
+from rollbook.llm.arrays import changes, ranges
 
 # Scores are compared in steps of this size, so that the order of their sums decides no tie.
 RESOLUTION = 2.0**-30
 # A term that one vector in so many of a block has is stored with a weight for each of them.
 _DENSE_FROM = 24
+# Queries are searched together up to about so many terms, each of which brings its postings.
+_TERMS_AT_ONCE = 1 << 16
 
 
 class Rows(NamedTuple):
@@ -53,6 +55,12 @@ class BlockMaxIndex:
         The best comes first, and ties go to the lower number. Where fewer than ``k`` share a term
         with the query, the rest of its products are 0.
         """
+        cuts = np.flatnonzero(changes(queries.starts[:-1] // _TERMS_AT_ONCE))[1:]
+        groups = np.split(np.arange(queries.count), cuts)
+        rows, products = zip(*(self._nearest(queries.take(own), k) for own in groups))
+        return np.vstack(rows), np.vstack(products)
+
+    def _nearest(self, queries: Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
         owners, count = queries.owners(), max(self._count, 1)
         most = (queries.values * block.maxima[queries.terms] for block in self._blocks)
         bounds = np.column_stack([np.bincount(owners, own, queries.count) for own in most])

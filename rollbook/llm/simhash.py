@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import portions, ranges
+from rollbook.llm.arrays import portions, ranges, releasing
 from rollbook.llm.groups import with_leader
 from rollbook.llm.hamming_trie import BITS, HammingTrie
 from rollbook.operators.components import connected_components, relabelled
@@ -76,6 +76,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     of over half the shingles, repeats included.
     """
 
+    @releasing
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["data"]

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import documents
-from rollbook.llm.arrays import portions, small_batches
+from rollbook.llm.arrays import portions, release_memory, releasing, small_batches
 from rollbook.llm.neighbour_votes import FOLDS, Calibration, Examples, Voters, cue_strengths
 from rollbook.llm.vocabulary import Vocabulary, counted_words, stems_of
 from rollbook.session import materialize
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _NEIGHBOURS_SHOWN = 3
 _SCORES = (
     "doc_id long, row_key struct<id: long, hash: long>, score double, vote double,"
@@ -77,6 +77,7 @@ def score_toxicity(
         weights[cues] += emphasis * strength * idf[cues]
         return Voters(examples.take(np.flatnonzero(examples.folds != without_fold)), weights, k)
 
+    @releasing
     def cross_validated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
             own = np.flatnonzero(examples.folds == fold)
@@ -88,8 +89,10 @@ def score_toxicity(
     votes = cast.sort_by("example")["vote"].to_numpy()
     calibration = Calibration.fit(votes, examples.labels, known["stands_for"].to_numpy())
 
+    @releasing
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everyone, spelled = voters(FOLDS), vocabulary.spelled()
+        release_memory()
         for some in _portions(batches):
             bags = vocabulary.bags(some["text"])
             votes, neighbours = everyone.vote(bags, _NEIGHBOURS_SHOWN)
@@ -163,6 +166,7 @@ def _tallies(
     spark, kinds = texts.sparkSession, 2 * FOLDS + 1
     cells = (vocabulary.size + 1) * kinds
 
+    @releasing
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for some in _portions(batches):
