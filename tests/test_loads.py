@@ -152,6 +152,17 @@ def test_history_files_are_deduplicated_in_one_shuffle(loader, warehouse):
     assert rows_of(warehouse.read(tables.READING), "fsf_score") == [(1,)]
 
 
+def test_a_single_export_is_deduplicated_in_one_shuffle(loader, warehouse):
+    row = {"ssid": "1", "school_year": "2025-2026", "benchmark_period": "End", "school_name": "M"}
+    files = (row | {"file_name": f"export/{n[0]}.csv", "fsf_score": n} for n in ("1", "22", "21"))
+
+    with written_plans() as plans:
+        loader(extracts.BENCHMARK_FILES, *files).each_benchmark_export()
+
+    assert sorted(plan.count("Exchange") for plan in plans) == [0, 0, 1, 1]
+    assert rows_of(warehouse.read(tables.READING), "fsf_score") == [(22,)]
+
+
 def test_a_year_without_rows_is_counted_as_none(loader, warehouse):
     loader(extracts.MARKS).attendance()
     loader(extracts.SPELLS, {"school_year": 2020}).enrollment()
