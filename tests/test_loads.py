@@ -163,6 +163,25 @@ def test_a_single_export_is_deduplicated_in_one_shuffle(loader, warehouse):
     assert rows_of(warehouse.read(tables.READING), "fsf_score") == [(22,)]
 
 
+def test_medians_are_parted_by_their_shared_keys_without_a_shuffle(loader, warehouse, monkeypatch):
+    probe = {"school_year": "2025-2026", "assessment_date": "3/2/2026", "measure": "PSF"}
+    listed = (("1", "Mesa"), ("2", "Mesa"), ("2", "Butte"))
+    probes = (probe | {"ssid": ssid, "school_name": school} for ssid, school in listed)
+    plans, upsert = [], warehouse.upsert
+
+    def noting(table, batch):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return upsert(table, batch)
+
+    monkeypatch.setattr(warehouse, "upsert", noting)
+    loader(extracts.PROBES, *probes).monitoring()
+
+    assert ["hashpartitioning" in plan for plan in plans] == [False]
+    assert rows_of(warehouse.read(tables.MONITORING), "ssid") == [(1,)]
+    held = warehouse.read(staging.quarantine_of(tables.MONITORING))
+    assert rows_of(held, "ssid", "school_name") == [(2, "Butte"), (2, "Mesa")]
+
+
 def test_a_year_without_rows_is_counted_as_none(loader, warehouse):
     loader(extracts.MARKS).attendance()
     loader(extracts.SPELLS, {"school_year": 2020}).enrollment()
