@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from rollbook.operators.screening import Screened
 from rollbook.sources import extracts
 from rollbook.sources.landed import LandedSources
 from rollbook.transforms import benchmarks
@@ -33,3 +34,19 @@ def test_screenings_are_typed_before_they_are_joined_to_their_ranks(spark, tmp_p
     assert into_join.schema().apply("orf_date").dataType().simpleString() == "date"
     ranks = rows_of(fact, "ssid", "reading_composite_class_rank", "orf_date")
     assert ranks == [(ssid, rank, date(2026, 5, 4)) for ssid, rank in ((1, 1), (2, 2), (3, None))]
+
+
+def test_first_rows_are_packed_before_they_are_compared(spark):
+    rows = [(2, 7, "later"), (1, 7, None), (3, None, "no id"), (4, 8, "alone")]
+    rows = frame(spark, "row_id bigint, id int, note string", rows)
+
+    firsts = Screened(rows, {"no_id": "id IS NULL"}).firsts(["id"], ["row_id"])
+
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "min_by(" in plan and "min_by(struct(" not in plan
+    assert firsts.columns == ["row_id", "id", "note", "reason", "count"]
+    assert rows_of(firsts) == [
+        (1, 7, None, "passed", 2),
+        (3, None, "no id", "no_id", 1),
+        (4, 8, "alone", "passed", 1),
+    ]
