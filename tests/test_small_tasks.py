@@ -7,6 +7,7 @@ import pytest
 from rollbook.models.jobs import predict_chronic_absence
 from rollbook.quality.jobs import dq_batch_profile
 from rollbook.sources import extracts
+from rollbook.sources.landed import LandedSources
 from rollbook.transforms import attendance
 from tests.support import land, rows_of
 
@@ -48,3 +49,22 @@ def test_the_batch_profile_rolls_marks_up_in_small_tasks(spark, tmp_path, task_s
 
     assert task_sizes == [str(8 << 20)] * 2 and profile.sparkSession is spark
     assert rows_of(profile.where("row_count > 0"), "row_count", "student_count") == [(2, 1)]
+
+
+def test_landed_marks_are_read_in_small_splits_whatever_the_session_says(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    marks = session.range(8, numPartitions=8).selectExpr(
+        "id AS suniq", "2026 AS school_year", "'kept' AS `an extra column`"
+    )
+    absent = session.createDataFrame([], extracts.MARKS.schema).limit(0)
+    marks = marks.unionByName(absent, allowMissingColumns=True)
+    marks.write.parquet(str(tmp_path / f"{extracts.MARKS.name}.parquet"))
+    sources = LandedSources(session, str(tmp_path))
+
+    tallies = sources.attendance([2026])
+
+    # Each file counts as 4 MB, so a split of the usual 128 MB would take all eight.
+    assert tallies.rdd.getNumPartitions() >= 4 and tallies.sparkSession is session
+    assert rows_of(tallies, "local_id") == [(number,) for number in range(8)]
+    assert sources.whole(extracts.MARKS).dtypes == marks.dtypes
